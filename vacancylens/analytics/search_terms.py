@@ -40,7 +40,8 @@ def term_overlap(finds: DataFrame, max_rare_finders: int = 32) -> DataFrame:
     rare, common = finds.where(~is_common & (F.col("finders") > 1)), finds.where(is_common)
 
     pairs = _rare_pairs(rare).unionByName(_nominees(common).withColumn("shared", F.lit(0)))
-    sets = common.groupBy("term_rank").agg(F.collect_list("link"))
+    sets = common.groupBy("term_rank").agg(F.collect_list("link").alias("links"))
+    sets = materialize(sets, "common-links")
     common_links = F.coalesce(F.array_size(F.array_intersect("own", "theirs")), F.lit(0))
     scored = (
         pairs.groupBy("term_rank", "other")

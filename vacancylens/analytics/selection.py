@@ -95,30 +95,58 @@ def status_of(market: DataFrame) -> Column:
     return F.when(age == 0, Status.ACTIVE.value).when(age > 0, Status.INACTIVE.value)
 
 
+def filter_published(postings: DataFrame) -> DataFrame:
+    return postings.where(F.col("publication_date").isNotNull())
+
+
+def filter_role(postings: DataFrame, role: str | None) -> DataFrame:
+    return postings if role in (None, ALL_ROLES) else postings.where(F.col("job_role") == role)
+
+
+def filter_cities(postings: DataFrame, cities: Sequence[str]) -> DataFrame:
+    return postings.where(F.col("location").isin(*cities)) if cities else postings
+
+
+def with_specific_tech(postings: DataFrame) -> DataFrame:
+    return postings.where(F.exists("technologies", lambda name: ~is_fallback(name)))
+
+
+def filter_status(postings: DataFrame, market: DataFrame, status: Status) -> DataFrame:
+    """Activity is judged against the whole market, whatever else has been filtered out."""
+    status = Status(status)
+    return postings if status is Status.ALL else postings.where(status_of(market) == status.value)
+
+
+def posting_timeline(postings: DataFrame, baseline: Baseline) -> DataFrame:
+    """Add ``start_date``, ``days_online`` and ``weekday_name``."""
+    start = start_date(baseline)
+    return postings.withColumns(
+        {
+            "start_date": start,
+            "days_online": days_online(start),
+            "weekday_name": F.date_format(start, "EEEE"),
+        }
+    )
+
+
+def exclude_current_day(postings: DataFrame, as_of: date) -> DataFrame:
+    """Keep what started before ``as_of``: a day still being collected would look like a slump."""
+    return postings.where(F.col("start_date") < F.lit(as_of))
+
+
 def select_postings(market: DataFrame, as_of: date, filters: Filters = NO_FILTERS) -> Selection:
-    """Apply the filters and add ``start_date``, ``days_online`` and ``weekday_name``.
-
-    Only postings that started before ``as_of`` are kept, because a day that is still being
-    collected would look like a slump.
-    """
-    start = start_date(filters.baseline)
-    keep = start < F.lit(as_of)
-    if filters.published_only:
-        keep &= F.col("publication_date").isNotNull()
-    if filters.role not in (None, ALL_ROLES):
-        keep &= F.col("job_role") == filters.role
+    """Apply every filter and add the timeline."""
+    postings = filter_published(market) if filters.published_only else market
+    postings = filter_cities(filter_role(postings, filters.role), filters.cities)
     if filters.named_technology_only:
-        keep &= F.exists("technologies", lambda name: ~is_fallback(name))
-    if filters.cities:
-        keep &= F.col("location").isin(*filters.cities)
-    if Status(filters.status) is not Status.ALL:
-        keep &= status_of(market) == str(filters.status)
-    timeline = {
-        "start_date": start,
-        "days_online": days_online(start),
-        "weekday_name": F.date_format(start, "EEEE"),
-    }
-    return Selection(market, market.where(keep).withColumns(timeline))
+        postings = with_specific_tech(postings)
+    postings = posting_timeline(filter_status(postings, market, filters.status), filters.baseline)
+    return Selection(market, exclude_current_day(postings, as_of))
+
+
+def distinct_roles(market: DataFrame) -> DataFrame:
+    roles = market.where(F.col("job_role").isNotNull()).groupBy("job_role")
+    return roles.agg(F.count("*").alias("postings"))
 
 
 def city_options(market: DataFrame, k: int = 20) -> DataFrame:
@@ -128,9 +156,9 @@ def city_options(market: DataFrame, k: int = 20) -> DataFrame:
 
 def filter_options(market: DataFrame, cities: int = 20) -> DataFrame:
     """Every role and the largest cities, with their numbers of postings."""
-    roles = market.groupBy("job_role").agg(F.count("*").alias("postings"))
     return (
-        roles.select(F.lit("role"), "job_role", "postings")
+        distinct_roles(market)
+        .select(F.lit("role"), "job_role", "postings")
         .union(city_options(market, cities).select(F.lit("city"), "city", "postings"))
         .toDF("filter_name", "choice", "postings")
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vacancylens.functions.text import SPACE, contains_word
-from vacancylens.functions.values import ColumnOrName, column, let
+from vacancylens.functions.text import SPACE
+from vacancylens.functions.values import ColumnOrName, column, let, string_array
+from vacancylens.functions.word_lists import first_label
 from vacancylens.vocabulary import NOT_SPECIFIED, REQUIREMENT_PARTS, TEXT_LEVEL_WORDS
 
 # Quantifiers are possessive so that long runs of digits or spaces take linear time.
@@ -44,8 +45,12 @@ def salary_midpoint(salary: ColumnOrName) -> Column:
     """The middle of a stored salary range in euros; null if it is malformed or reversed."""
     well_formed = column(salary).rlike("^" + _SALARY_FORMAT.format(_AMOUNT, _AMOUNT) + r"\z")
     amounts = F.regexp_extract_all(F.replace(salary, F.lit(".")), F.lit(r"\d+"), 0)
-    midpoint = let(amounts.cast("array<double>"), lambda a: F.when(a[0] <= a[1], (a[0] + a[1]) / 2))
-    return F.when(well_formed, midpoint)
+
+    def middle(ends: Column) -> Column:
+        low, high = F.get(ends, 0), F.get(ends, 1)
+        return F.when(low <= high, (low + high) / 2)
+
+    return F.when(well_formed, let(amounts.cast("array<double>"), middle))
 
 
 def extract_years(text: ColumnOrName) -> Column:
@@ -57,23 +62,21 @@ def extract_years(text: ColumnOrName) -> Column:
     return F.coalesce(F.array_max(F.concat(*stated).cast("array<double>")), F.lit(0.0))
 
 
-def text_level(text: ColumnOrName) -> Column:
-    """The experience level that the text's wording or years imply, or null if they imply none."""
-
-    def classify(read: Column) -> Column:
-        lowered, years = read["lowered"], read["years"]
-        says = {level: contains_word(lowered, words) for level, words in TEXT_LEVEL_WORDS.items()}
-        return (
-            F.when((years >= 7) | says["Lead"], "Lead")
-            .when((years >= 4) | says["Senior"], "Senior")
-            .when((years.between(1, 2) & lowered.contains("junior")) | says["Junior"], "Junior")
-        )
-
-    read = F.struct(F.lower(text).alias("lowered"), extract_years(text).alias("years"))
-    return let(read, classify)
+def text_level(text: str) -> Column:
+    """The highest experience level that the column's wording or years imply, or null."""
+    by_words = first_label(text, TEXT_LEVEL_WORDS, whole_words=True)
+    by_years = let(
+        extract_years(text),
+        lambda years: F.when(years >= 7, "Lead")
+        .when(years >= 4, "Senior")
+        .when(years.between(1, 2) & F.lower(text).contains("junior"), "Junior"),
+    )
+    highest_first = string_array(TEXT_LEVEL_WORDS)
+    return F.get(F.array_intersect(highest_first, F.array(by_words, by_years)), 0)
 
 
-def requirement_flags(matched: ColumnOrName) -> list[Column]:
-    """The ten flag columns, from the labels that ``REQUIREMENT_PHRASES`` matched. Never null."""
-    matched = F.coalesce(matched, F.array())
-    return [F.array_contains(matched, flag).alias(flag) for flag in REQUIREMENT_PARTS]
+def requirement_flags(matched: str) -> list[Column]:
+    """The ten flags, from the column of labels that ``REQUIREMENT_PHRASES`` matched. Never null."""
+    return [
+        F.expr(f"array_contains({matched}, '{flag}') IS TRUE AS {flag}") for flag in REQUIREMENT_PARTS
+    ]

@@ -7,7 +7,7 @@ from vacancylens.functions.text import whole_word
 from vacancylens.functions.values import ColumnOrName, column
 from vacancylens.vocabulary import AUSTRIA, GERMANY, SWITZERLAND, UNKNOWN_TOWN
 
-_POSTAL_CODE = whole_word(r"\d{4,5}")
+_POSTAL_CODE = whole_word(r"\d", r"\d{3,4}")
 
 
 def location_label(code: ColumnOrName, town: ColumnOrName) -> Column:

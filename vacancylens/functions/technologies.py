@@ -7,7 +7,7 @@ element; a *stack* is the set of real technologies, without the labels that mean
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vacancylens.functions.values import ColumnOrName, column
+from vacancylens.functions.values import ColumnOrName, column, string_array
 from vacancylens.vocabulary import FALLBACK_LABEL, FALLBACK_LABELS
 
 
@@ -31,5 +31,5 @@ def real_mentions(mentions: ColumnOrName) -> Column:
 
 def stack(mentions: ColumnOrName) -> Column:
     """The distinct technologies among the trimmed labels, sorted. Never null."""
-    ignored = F.lit([None, *FALLBACK_LABELS])
+    ignored = string_array([None, *FALLBACK_LABELS])
     return F.sort_array(F.array_except(F.coalesce(mentions, F.array()), ignored))

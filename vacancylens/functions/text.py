@@ -1,56 +1,23 @@
-"""White space, word boundaries and the visible text of stored markup."""
-
-import re
-from collections.abc import Iterable
+"""Unicode white space and word boundaries."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vacancylens.functions.values import ColumnOrName, column
+from vacancylens.functions.values import ColumnOrName
 
 # Java's \s and \b know little beyond ASCII, and advertisements are full of umlauts and no-break
 # spaces. Naming one letter beyond U+FFFF makes Java look behind by code point, not by UTF-16 unit.
 SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
 
-# The entities that are decoded. "&amp;" comes last so that "&amp;lt;" is decoded only once.
-_ENTITIES = {
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&nbsp;": " ",
-    "&euro;": "€",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&amp;": "&",
-}
-
-
-def _element(names: str) -> str:
-    return rf"({names})(?=[\s/>])[^>]*+>.*?</\1\s*+>"
-
-
-_COMMENT_SCRIPT_OR_STYLE = rf"(?s)<(?:!--.*?-->|(?i:{_element('script|style')}))"
-_HEAD = rf"(?s)<(?i:{_element('head')})"
-_TAG = r"<[A-Za-z/!][^>]*+>"
-
-
-def any_of(phrases: Iterable[str]) -> str:
-    """A pattern for any of the literal phrases. With none, it never matches."""
-    return "(?:" + ("|".join(map(re.escape, phrases)) or "(?!)") + ")"
 
+def whole_word(start: str, rest: str = "") -> str:
+    """A pattern for ``start`` plus ``rest`` where they touch no Unicode letter, digit or underscore.
 
-def whole_word(pattern: str) -> str:
-    """``pattern`` where it touches no Unicode letter, digit or underscore."""
-    return f"(?<!{WORD_CHARACTER}){pattern}(?!{WORD_CHARACTER})"
-
-
-def contains_any(text: ColumnOrName, phrases: Iterable[str]) -> Column:
-    return column(text).rlike(any_of(phrases))
-
-
-def contains_word(text: ColumnOrName, words: Iterable[str]) -> Column:
-    return column(text).rlike(whole_word(any_of(words)))
+    ``start`` must have a fixed length. It is matched first, so that the costly look behind happens
+    only at candidates.
+    """
+    return f"{start}(?<!{WORD_CHARACTER}{start}){rest}(?!{WORD_CHARACTER})"
 
 
 def collapse_spaces(text: ColumnOrName) -> Column:
@@ -60,13 +27,3 @@ def collapse_spaces(text: ColumnOrName) -> Column:
 def normalize_text(text: ColumnOrName) -> Column:
     """Lower-case the text and turn each run of white space into one space, without trimming."""
     return collapse_spaces(F.lower(text))
-
-
-def visible_text(html: ColumnOrName) -> Column:
-    """What a reader would see of the markup, on one line. Scripts and styles are not evaluated."""
-    text = F.regexp_replace(html, _COMMENT_SCRIPT_OR_STYLE, "")
-    text = F.regexp_replace(text, _HEAD, "")
-    text = F.regexp_replace(text, _TAG, " ")
-    for entity, character in _ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.trim(collapse_spaces(text))

@@ -1,59 +1,45 @@
-"""What a job title says about relevance, role, seniority and workplace."""
+"""What a job title says about relevance, role, seniority and workplace.
 
-from collections.abc import Callable, Iterable, Mapping
+Each function takes the name of the title column.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vacancylens import vocabulary as V
-from vacancylens.functions.text import contains_any, contains_word
 from vacancylens.functions.values import ColumnOrName
-
-
-def first_label(
-    text: ColumnOrName,
-    phrases_by_label: Mapping[str, Iterable[str]],
-    default: str | None = None,
-    matches: Callable[[Column, Iterable[str]], Column] = contains_any,
-) -> Column:
-    """The first label with a phrase in the lower-cased text. A null text takes the default."""
-    lowered = F.lower(text)
-    hits = [F.when(matches(lowered, parts), label) for label, parts in phrases_by_label.items()]
-    return F.coalesce(*hits, F.lit(default))
+from vacancylens.functions.word_lists import first_label, passes_lists
 
 
 def is_relevant_title(
-    title: ColumnOrName,
+    title: str,
     allowed: Iterable[str] = V.RELEVANT_TITLE_PARTS,
     denied: Iterable[str] = V.NOISE_TITLE_PARTS,
 ) -> Column:
-    """Whether the title holds an allowed substring and no denied one.
+    """Whether the title looks like a data job.
 
     Substrings cast a wide net on purpose, since German titles are compounds: "Datenanalyst" passes
     through "analyst", at the price of "Teamleiter" passing through "ml".
     """
-    lowered = F.lower(title)
-    return contains_any(lowered, allowed) & ~contains_any(lowered, denied)
+    return passes_lists(title, allowed, denied)
 
 
-def job_role(title: ColumnOrName) -> Column:
+def job_role(title: str) -> Column:
     return first_label(title, V.ROLE_PARTS, V.OTHER_ROLE)
 
 
-def seniority_tier(title: ColumnOrName) -> Column:
+def seniority_tier(title: str) -> Column:
     """The reports' three tiers. Coarser than the experience level, which also reads the text."""
     return first_label(title, V.TIER_PARTS, V.OTHER_TIER)
 
 
-def workplace_mode(title: ColumnOrName) -> Column:
+def workplace_mode(title: str) -> Column:
     return first_label(title, V.WORKPLACE_PARTS, V.OTHER_WORKPLACE)
 
 
-def title_level(title: ColumnOrName) -> Column:
-    """The experience level that a whole word of the title names, or null."""
-    return first_label(title, V.TITLE_LEVEL_WORDS, matches=contains_word)
-
-
-def experience_level(title: ColumnOrName, level_of_text: ColumnOrName) -> Column:
-    """Lead, Senior, Junior or Regular. The title outranks the text."""
-    return F.coalesce(title_level(title), level_of_text, F.lit(V.DEFAULT_LEVEL))
+def experience_level(title: str, level_of_text: ColumnOrName) -> Column:
+    """Lead, Senior, Junior or Regular. A whole word in the title outranks the text."""
+    level_of_title = first_label(title, V.TITLE_LEVEL_WORDS, whole_words=True)
+    return F.coalesce(level_of_title, level_of_text, F.lit(V.DEFAULT_LEVEL))

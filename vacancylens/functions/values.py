@@ -1,6 +1,7 @@
 """Blank values, lenient dates and ratios. Bad input gives null, also in ANSI mode."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -16,6 +17,16 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_string(value: str | None) -> str:
+    """The value as a literal of Spark SQL."""
+    return "NULL" if value is None else "'" + re.sub(r"['\\{]", r"\\\g<0>", value) + "'"
+
+
+def string_array(values: Iterable[str | None]) -> Column:
+    """An array literal, built with one call into the JVM rather than several per element."""
+    return F.expr(f"CAST(array({', '.join(map(sql_string, values))}) AS ARRAY<STRING>)")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly ``value`` evaluated once however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
@@ -23,7 +34,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def non_empty(text: ColumnOrName) -> Column:
     """The text, or null if it is empty."""
-    return F.when(column(text) != "", column(text))
+    value = column(text)
+    return F.when(value != "", value)
 
 
 def or_default(text: ColumnOrName, default: str) -> Column:

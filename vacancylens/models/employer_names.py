@@ -6,9 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.functions.geography import clean_city
-from vacancylens.functions.values import ColumnOrName, non_empty
+from vacancylens.functions.values import ColumnOrName, let, non_empty
 from vacancylens.operators.graph import connected_components
-from vacancylens.operators.relational import keep_first, salted_lookup, union_all
+from vacancylens.operators.relational import (
+    keep_first,
+    salted_lookup,
+    shuffle_partitions,
+    top_k,
+    union_all,
+)
 from vacancylens.sources.scratch import materialize
 from vacancylens.vocabulary import UNKNOWN_COMPANY
 
@@ -48,11 +54,10 @@ def resolve_names(*tables: DataFrame, dominance: int = 10) -> DataFrame:
     The stand-in for a missing name is no employer and is left out.
     """
     ads = union_all([table.select("company", "link", "title", "location") for table in tables])
-    ads = ads.where(non_empty("company") != UNKNOWN_COMPANY).distinct()
-    ads = materialize(ads.withColumn("key", name_key("company")), "spellings")
+    ads = ads.where(~F.col("company").isin("", UNKNOWN_COMPANY))
+    counted = ads.groupBy("company").agg(F.count_distinct(non_empty("link")).alias("postings"))
+    spellings = materialize(counted.withColumn("key", name_key("company")), "spellings")
 
-    spellings = ads.groupBy("key", "company").agg(F.count_distinct("link").alias("postings"))
-    spellings = materialize(spellings, "spellings")
     components = connected_components(_typo_edges(ads, spellings, dominance))
     members = spellings.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key")
@@ -82,21 +87,33 @@ def _typo_edges(ads: DataFrame, spellings: DataFrame, dominance: int) -> DataFra
     share such a variant form a block, and each is compared only with its block's most frequent.
     """
     key = F.col("key")
-    sizes = spellings.groupBy(key).agg(F.sum("postings").alias("postings"))
-    without_one = F.transform(F.sequence(F.lit(1), F.length(key) + 1), lambda n: F.overlay(key, F.lit(""), n, 1))
-    variants = sizes.where(F.length(key).between(MIN_TYPO_LENGTH, MAX_TYPO_LENGTH)).select(
-        key,
-        "postings",
-        # "Werk 1" and "Werk 2" are no typos of each other.
-        F.regexp_replace(key, r"\D", "").alias("digits"),
-        F.explode(F.array_distinct(without_one)).alias("variant"),
+    # Keys multiply into their variants, so Spark must not judge the tasks' size by the keys alone.
+    sizes = spellings.repartition(shuffle_partitions(spellings), key).groupBy(key)
+    sizes = sizes.agg(F.sum("postings").alias("postings"))
+    comparable = sizes.where(F.length(key).between(MIN_TYPO_LENGTH, MAX_TYPO_LENGTH))
+    # The digits are part of every variant: "Werk 1" and "Werk 2" are no typos of each other.
+    hashed = let(
+        F.regexp_replace(key, r"\D+", ""),
+        lambda digits: F.transform(
+            F.sequence(F.lit(1), F.length(key) + 1),
+            lambda place: F.xxhash64(digits, F.overlay(key, F.lit(""), place, 1)),
+        ),
     )
-    shared = variants.groupBy("variant", "digits").count().where(F.col("count") > 1)
-    suspects = variants.join(shared, ["variant", "digits"], "left_semi")
+    variants = comparable.withColumn("variant", F.explode(F.array_distinct(hashed)))
+    variants = materialize(variants, "variants")
+    uneven = variants.groupBy("variant").agg(
+        (F.max("postings") >= dominance * F.min("postings")).alias("uneven")
+    )
+    suspects = variants.join(uneven.where("uneven"), "variant", "left_semi")
 
-    offers = ads.select(key, F.lower("title").alias("title"), clean_city("location").alias("city"))
-    evidence = materialize(offers.dropna().join(suspects, "key").distinct(), "typos")
-    block = ["variant", "digits", "title", "city"]
+    offers = ads.select("company", "title", "location").distinct()
+    evidence = (
+        offers.join(spellings.select("company", key).join(suspects, "key"), "company")
+        .withColumns({"title": F.lower("title"), "city": clean_city("location")})
+        .drop("company", "location")
+    )
+    evidence = materialize(evidence.dropna().distinct(), "typos")
+    block = ["variant", "title", "city"]
     leaders = evidence.groupBy(*block).agg(F.max(F.struct("postings", key)).alias("leader"))
     dominated = salted_lookup(evidence, leaders, block, spread_by="key").where(
         F.col("leader.postings") >= dominance * F.greatest("postings", F.lit(1))
@@ -109,3 +126,12 @@ def apply_names(rows: DataFrame, names: DataFrame, spread_by: str) -> DataFrame:
     """Replace ``company`` by its employer from ``resolve_names``. Unknown spellings stay."""
     named = salted_lookup(rows, names.select("company", "employer"), ["company"], spread_by)
     return named.withColumn("company", F.coalesce("employer", "company")).select(*rows.columns)
+
+
+def rank_employers(postings: DataFrame, names: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` employers with most postings, and the number of spellings behind each."""
+    spellings = postings.groupBy("company").count()
+    totals = apply_names(spellings, names, spread_by="company").groupBy("company").agg(
+        F.sum("count").alias("postings"), F.count("*").alias("spellings")
+    )
+    return top_k(totals, "company", "postings", k).select("company", "rank", "postings", "spellings")

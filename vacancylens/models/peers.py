@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.analytics.tallies import explode_with_posting
+from vacancylens.functions.values import string_array
 from vacancylens.models.features import MAX_FEATURES, common_tokens, stored_stack
 from vacancylens.operators.relational import rank_within
 from vacancylens.schemas import INT, STRING, record
@@ -86,7 +87,7 @@ def similar_employers(
     found = at_home.unionByName(abroad).select(
         "company", F.inline(F.arrays_zip("peers", "similarities")).alias("peer", "similarity")
     )
-    return rank_within(found, ["company"], [F.desc("similarity"), "peer"], k).select(*_PEERS.names)
+    return rank_within(found, ["company"], [F.desc("similarity"), "peer"], k).selectExpr(*_PEERS.names)
 
 
 def skill_profiles(master: DataFrame, min_postings: int) -> DataFrame:
@@ -111,7 +112,7 @@ def skill_profiles(master: DataFrame, min_postings: int) -> DataFrame:
         .where(F.col("postings") >= max(min_postings, 1))
     )
     vector = F.transform(
-        F.lit(names).cast("array<string>"),
+        string_array(names),
         lambda label: F.coalesce(F.col("counts")[label], F.lit(0.0)) / F.col("length"),
     )
     return profiles.select("company", vector.alias("vector"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.functions.phrases import match_phrases
+from vacancylens.functions.values import string_array
 from vacancylens.operators.pages import FRAME, frame_texts
 from vacancylens.vocabulary import Phrase, technology_phrases
 
@@ -25,8 +26,7 @@ def _label_by_word(phrases: Sequence[Phrase], end: int) -> Column:
     """A map from each phrase's first (0) or last (-1) word to its label."""
     tokenized = ((re.findall(_TOKEN, entry.phrase), entry.label) for entry in phrases)
     labels = {words[end]: label for words, label in tokenized if words and words[end][0].isalnum()}
-    keys, values = (F.lit(list(part)).cast("array<string>") for part in (labels, labels.values()))
-    return F.map_from_arrays(keys, values)
+    return F.map_from_arrays(string_array(labels), string_array(labels.values()))
 
 
 def _listed_beside(tokens: Column, phrases: Sequence[Phrase]) -> Column:
@@ -115,7 +115,7 @@ def suggest_phrases(
             F.when(
                 F.col("frames") > 0,
                 F.col("phrase").rlike(r"\p{L}")
-                & ~F.col("phrase").isin(known_words)
+                & ~F.array_contains(string_array(known_words), F.col("phrase"))
                 & (F.size(already_matched["found"]) == 0),
             )
         )

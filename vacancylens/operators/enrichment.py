@@ -18,7 +18,7 @@ from vacancylens.functions.technologies import or_fallback
 from vacancylens.functions.titles import experience_level
 from vacancylens.functions.values import or_default
 from vacancylens.operators.pages import combine_frames, frame_texts, main_frames, pages_at, per_frame
-from vacancylens.operators.relational import salted_lookup
+from vacancylens.operators.relational import distinct_keys, salted_lookup
 from vacancylens.sources.scratch import materialize
 
 # An outside page of at most this many characters is a cookie wall or an error, not an advertisement.
@@ -52,10 +52,10 @@ def _needs_external_text() -> Column:
     return _is_web_address("external_url") & (on_partner_portal | ~informative.eqNullSafe(True))
 
 
-def _choose_page(
-    postings: DataFrame, pages: DataFrame, vocabulary: Sequence[V.Phrase], keep_text: bool
+def attach_pages(
+    postings: DataFrame, pages: DataFrame, vocabulary: Sequence[V.Phrase], keep_text: bool = False
 ) -> DataFrame:
-    """Add ``needs_external``, ``resolved_url``, ``salary_extracted`` and the ``chosen`` findings."""
+    """Add the findings on each posting's ``own`` and ``outside`` page; null where there is none."""
     postings = materialize(postings, "postings")
 
     own_pages = pages_at(main_frames(pages), postings.where(_is_web_address("link")), "link")
@@ -63,7 +63,7 @@ def _choose_page(
         F.col("url").alias("link"), _findings("page_text", vocabulary, keep_text).alias("own")
     )
 
-    portals = postings.where(_is_web_address("external_url")).select("external_url").distinct()
+    portals = distinct_keys(postings.where(_is_web_address("external_url")), "external_url")
     outside = (
         combine_frames(pages_at(pages, portals, "external_url"))
         .where(F.col("characters") > MAX_STUB_LENGTH)
@@ -73,11 +73,13 @@ def _choose_page(
         )
     )
 
-    candidates = (
-        salted_lookup(postings, outside, ["external_url"], spread_by="link")
-        .join(own.distinct(), "link", "left")
-        .withColumn("needs_external", _needs_external_text())
-    )
+    with_outside = salted_lookup(postings, outside, ["external_url"], spread_by="link")
+    return with_outside.join(own.distinct(), "link", "left")
+
+
+def choose_page(attached: DataFrame) -> DataFrame:
+    """Add ``needs_external``, ``resolved_url``, ``salary_extracted`` and the ``chosen`` findings."""
+    candidates = attached.withColumn("needs_external", _needs_external_text())
     outside_wins = F.col("needs_external") & F.col("outside").isNotNull()
     decided = candidates.withColumns(
         {
@@ -97,8 +99,8 @@ def resolve_text(
     The outside text wins if it is needed and long enough, even if it names no technology. A salary
     on the board's page survives either way.
     """
-    chosen = _choose_page(postings.select("link", "external_url"), pages, vocabulary, keep_text=True)
-    return chosen.select(
+    addresses = postings.select("link", "external_url")
+    return choose_page(attach_pages(addresses, pages, vocabulary, keep_text=True)).select(
         "link",
         "needs_external",
         "resolved_url",
@@ -122,7 +124,7 @@ def enrich_postings(
             "company": or_default("company", V.UNKNOWN_COMPANY),
         }
     )
-    records = _choose_page(named, pages, vocabulary, keep_text=False).select(
+    records = choose_page(attach_pages(named, pages, vocabulary)).select(
         "*",
         experience_level("title", "chosen.level").alias("experience_level"),
         or_fallback("chosen.labels.technologies").alias("technologies"),
@@ -130,7 +132,7 @@ def enrich_postings(
         F.localtimestamp().alias("processed_at"),
         F.col("first_seen").alias("last_seen"),
     )
-    return records.select(*schemas.MASTER.names)
+    return records.selectExpr(*schemas.MASTER.names)
 
 
 def classify_experience(postings: DataFrame, pages: DataFrame) -> DataFrame:

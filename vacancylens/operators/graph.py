@@ -50,7 +50,8 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _rename(rows: DataFrame, name: str, renaming: DataFrame) -> DataFrame:
     new_names = renaming.select(F.col("node").alias(name), F.col("component").alias("_new"))
-    return rows.join(new_names, name, "left").withColumn(name, F.coalesce("_new", name)).drop("_new")
+    renamed = rows.join(new_names, name, "left").withColumn(name, F.coalesce("_new", name))
+    return renamed.select(*rows.columns)
 
 
 def _union_find(edges: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def merge_runs(
     seen = group_by_link(one_per_run(sightings)).agg(
         F.max("extracted_at").alias("extracted_at"), *last_values
     )
-    return refresh_seen(drop_keyless(master).unionByName(added), seen).select(*schemas.MASTER.names)
+    return refresh_seen(drop_keyless(master).unionByName(added), seen).selectExpr(*schemas.MASTER.names)
 
 
 def merge_counts(sightings: DataFrame, master: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.functions import extraction
+from vacancylens.functions.markup import visible_text
 from vacancylens.functions.phrases import match_phrases
 from vacancylens.functions.technologies import or_fallback
-from vacancylens.functions.text import visible_text
+from vacancylens.operators.relational import distinct_keys
 from vacancylens.vocabulary import REQUIREMENT_PHRASES, Phrase, language_phrases, technology_phrases
 
 FRAME = ["url", "frame_index"]
@@ -79,7 +80,8 @@ def language_demand(
 ) -> DataFrame:
     """Per language, the number of distinct links whose own page asks for it."""
     matched = match_phrases("page_text", found=language_phrases(vocabulary))["found"]
-    frames = per_frame(pages_at(main_frames(pages), postings, "link"), matched.alias("languages"))
+    own_pages = pages_at(main_frames(pages), distinct_keys(postings, "link"), "link")
+    frames = per_frame(own_pages, matched.alias("languages"))
     counts = frames.select(F.explode_outer("languages").alias("language")).groupBy("language")
     return counts.agg(F.count("*").alias("mentions")).where(F.col("language").isNotNull())
 

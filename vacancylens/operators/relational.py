@@ -16,6 +16,10 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def rank_within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int
 ) -> DataFrame:
@@ -34,6 +38,15 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     return rank_within(rows, keys, order, 1).drop("rank")
 
 
+def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a column, as the right side of a semi-join.
+
+    Grouping on a hash as well leaves the join to shuffle this side by itself. Only then can
+    adaptive execution split a hot partition of the left side.
+    """
+    return rows.select(F.xxhash64(key), key).distinct().select(key)
+
+
 def top_k(totals: DataFrame, key: str, weight: str, k: int) -> DataFrame:
     """The ``k`` heaviest rows with their ``rank``. Null keys are left out; ties go to the smaller."""
     order = [F.desc(weight), F.asc(key)]
@@ -96,7 +109,7 @@ def salted_lookup(
     The rows of each key are spread over all shuffle partitions by ``spread_by``, and a lookup row
     is copied only to the salts that its key uses. ``rows`` is read twice.
     """
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(rows)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

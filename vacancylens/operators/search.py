@@ -55,22 +55,20 @@ def explode_listings(pages: DataFrame) -> DataFrame:
     rows = pages.select(
         *PAGE, "term", "fetched_at", F.posexplode_outer("results").alias("position", "listing")
     ).where(F.col("position").isNotNull())
-    address = F.get("listing.stellenlokationen", 0)["adresse"]
-    return rows.withColumns(
-        {
-            "title": F.col("listing.stellenangebotsTitel"),
-            "company": F.col("listing.firma"),
-            "ref_nr": F.col("listing.referenznummer"),
-            "external_url": F.col("listing.externeURL"),
-            "home_office": F.col("listing.homeofficemoeglich"),
-            "chiffrenummer": F.col("listing.chiffrenummer"),
-            "modification_date": F.col("listing.aenderungsdatum"),
-            "published_at": F.col("listing.veroeffentlichungszeitraum.von"),
-            "postal_code": address["plz"],
-            "town": address["ort"],
-            "locations": F.coalesce(F.array_size("listing.stellenlokationen"), F.lit(0)),
-        }
-    ).drop("listing")
+    return rows.selectExpr(
+        "* EXCEPT (listing)",
+        "listing.stellenangebotsTitel AS title",
+        "listing.firma AS company",
+        "listing.referenznummer AS ref_nr",
+        "listing.externeURL AS external_url",
+        "listing.homeofficemoeglich AS home_office",
+        "listing.chiffrenummer AS chiffrenummer",
+        "listing.aenderungsdatum AS modification_date",
+        "listing.veroeffentlichungszeitraum.von AS published_at",
+        "get(listing.stellenlokationen, 0).adresse.plz AS postal_code",
+        "get(listing.stellenlokationen, 0).adresse.ort AS town",
+        "coalesce(array_size(listing.stellenlokationen), 0) AS locations",
+    )
 
 
 def page_statuses(pages: DataFrame, rules: SearchRules = DEFAULT_RULES) -> DataFrame:
@@ -93,11 +91,8 @@ def page_statuses(pages: DataFrame, rules: SearchRules = DEFAULT_RULES) -> DataF
 
 
 def kept_pages(pages: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The pages that count. They are the first of their search, so one bound per search suffices."""
-    kept = statuses.where(F.col("status") == KEPT)
-    bounds = kept.groupBy(*SEARCH).agg(F.max("page").alias("last_kept_page"))
-    inside = pages.join(bounds, SEARCH).where(F.col("page") <= F.col("last_kept_page"))
-    return inside.drop("last_kept_page")
+    """The pages that count. Spark joins before it parses, so the others are not parsed again."""
+    return pages.join(statuses.where(F.col("status") == KEPT), PAGE, "left_semi")
 
 
 def filter_relevant_titles(listings: DataFrame, rules: SearchRules = DEFAULT_RULES) -> DataFrame:
@@ -141,11 +136,15 @@ def normalize_listings(accepted: DataFrame) -> DataFrame:
     )
 
 
-def raw_snapshots(accepted: DataFrame) -> DataFrame:
-    """One raw posting per run and link. The listing that the collector met last wins whole."""
+def dedup_listings(listings: DataFrame) -> DataFrame:
+    """One listing per run and link. The one that the collector met last wins whole."""
     met_last = [F.desc("term_rank"), F.desc("page"), F.desc("position")]
-    winners = keep_first(normalize_listings(accepted), ["extracted_at", "link"], met_last)
-    return winners.select(*schemas.SNAPSHOT.names)
+    return keep_first(listings, ["extracted_at", "link"], met_last)
+
+
+def raw_snapshots(accepted: DataFrame) -> DataFrame:
+    """The raw postings of every run."""
+    return dedup_listings(normalize_listings(accepted)).selectExpr(*schemas.SNAPSHOT.names)
 
 
 def search_counts(statuses: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from vacancylens.operators.relational import keep_first
 from vacancylens.vocabulary import NOT_SPECIFIED
 
 UNREADABLE_TECHNOLOGIES = "technologies is not a JSON array"
+_WAREHOUSE_NAMES = {"title": "job_title", "salary_extracted": "salary", "link": "job_link"}
 
 
 def vacancy_code() -> Column:
@@ -26,15 +27,13 @@ def staging_source(master: DataFrame, job_id: Column | None = None) -> DataFrame
     By default ``job_id`` is the vacancy code, or the link where there is no code: keyed by the
     stand-in, all postings without a code would collapse into one.
     """
-    return master.withColumns(
+    typed = master.withColumns(
         {
             "job_id": F.coalesce(vacancy_code(), "link") if job_id is None else job_id,
-            "job_title": F.col("title"),
-            "salary": F.col("salary_extracted"),
             "publication_date": leading_date("published_at"),
-            "job_link": F.col("link"),
         }
-    ).select(*schemas.STAGING_SOURCE.names)
+    )
+    return typed.withColumnsRenamed(_WAREHOUSE_NAMES).selectExpr(*schemas.STAGING_SOURCE.names)
 
 
 def latest_per_job(rows: DataFrame, *tie_breakers: Column) -> DataFrame:
@@ -53,7 +52,7 @@ def stage_vacancies(source: DataFrame) -> DataFrame:
         }
     )
     staged = located.withColumn("country", infer_country("postal_code"))
-    return staged.select(*schemas.STAGING.names)
+    return staged.selectExpr(*schemas.STAGING.names)
 
 
 def stage_master(master: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from vacancylens import schemas
 from vacancylens.functions.technologies import trimmed
 from vacancylens.functions.titles import job_role
+from vacancylens.functions.values import sql_string
 from vacancylens.vocabulary import REQUIREMENT_NAMES
 
 # Where a fact column is looked for in tables written by other tools, in order of preference.
@@ -24,16 +25,12 @@ _COLUMN_SOURCES = {
 
 
 def _requirements() -> Column:
-    named = [
-        F.when(
-            F.col(flag),
-            F.struct(
-                F.lit(name).alias("requirement_name"), F.lit(category).alias("requirement_category")
-            ),
-        )
+    if_asked = (
+        f"IF({flag}, array(named_struct('requirement_name', {sql_string(name)},"
+        f" 'requirement_category', {sql_string(category)})), array())"
         for flag, (name, category) in REQUIREMENT_NAMES.items()
-    ]
-    return F.array_compact(F.array(*named))
+    )
+    return F.expr(f"concat({', '.join(if_asked)})")
 
 
 def market_from_staging(staging: DataFrame) -> DataFrame:
@@ -50,7 +47,7 @@ def market_from_staging(staging: DataFrame) -> DataFrame:
 
 
 def fact_table(market: DataFrame) -> DataFrame:
-    return market.select(*schemas.FACT.names)
+    return market.selectExpr(*schemas.FACT.names)
 
 
 def technology_bridge(market: DataFrame) -> DataFrame:

@@ -4,53 +4,36 @@ A whole page reads a published star schema. A single panel models the history on
 cheaper than publishing tables for one question.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.analytics import deep_dive, overview, selection, weekly
-from vacancylens.analytics.selection import Baseline, Filters, Selection, Status
-from vacancylens.operators.staging import stage_master
-from vacancylens.operators.star import market_from_staging, with_bridge_sizes
+from vacancylens.analytics.selection import Baseline, Filters, Status
+from vacancylens.operators.star import with_bridge_sizes
 from vacancylens.plans import reports
-from vacancylens.plans.warehouse import build_star
-from vacancylens.sources.scratch import scratch_folder
-from vacancylens.sources.tables import Tables
-
-# The reporting day and the role that these presets look at. The jobs take both as arguments.
-AS_OF = date(2024, 3, 30)
-FOCUS_ROLE = "Data Engineer"
-
-
-def load_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market_from_staging(stage_master(Tables(spark, data_dir).master()))
-
-
-def default_selection(spark: SparkSession, data_dir: str) -> Selection:
-    return selection.select_postings(load_market(spark, data_dir), AS_OF)
-
-
-def _published_warehouse(spark: SparkSession, data_dir: str) -> str:
-    target = scratch_folder(spark, "warehouse")
-    build_star(spark, Tables(spark, data_dir).path("job_master"), target)
-    return target
+from vacancylens.queries.presets import (
+    AS_OF,
+    FOCUS_ROLE,
+    default_selection,
+    load_market,
+    published_warehouse,
+)
 
 
 def market_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page for the focus role."""
-    warehouse = _published_warehouse(spark, data_dir)
+    warehouse = published_warehouse(spark, data_dir)
     return reports.market_overview(spark, warehouse, AS_OF, Filters(role=FOCUS_ROLE))
 
 
 def weekly_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week-over-week page, counting from each posting's first sighting."""
-    warehouse = _published_warehouse(spark, data_dir)
+    warehouse = published_warehouse(spark, data_dir)
     return reports.weekly_trends(spark, warehouse, AS_OF, Filters(baseline=Baseline.FIRST_SEEN))
 
 
 def deep_dive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deep-dive page for the postings that name a technology."""
-    warehouse = _published_warehouse(spark, data_dir)
+    warehouse = published_warehouse(spark, data_dir)
     return reports.deep_dive_page(spark, warehouse, AS_OF, Filters(named_technology_only=True))
 
 

@@ -3,24 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens import schemas
-from vacancylens.analytics import employers, sightings
+from vacancylens.analytics import audits, employers, sightings
 from vacancylens.operators import enrichment, history
 from vacancylens.plans.history import backfill, merge_latest
-from vacancylens.sources.scratch import scratch_folder
+from vacancylens.queries.presets import merge_arguments
 from vacancylens.sources.tables import Tables
 
 
-def merge_arguments(tables: Tables) -> dict:
-    """Arguments for a merge that starts from the given history and publishes to scratch."""
-    return {
-        "snapshots": tables.path("job_snapshots"),
-        "pages": tables.path("job_pages"),
-        "master": scratch_folder(tables.spark, "master"),
-        "vocabulary": tables.vocabulary(),
-        "seed": tables.path("job_master"),
-    }
-
-
 def merge_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the daily upsert of the newest snapshot."""
     return merge_latest(spark, **merge_arguments(Tables(spark, data_dir)))
@@ -39,7 +28,7 @@ def backfill_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot, with the postings that the history lacks marked as new."""
     tables = Tables(spark, data_dir)
-    snapshot = history.latest_snapshot(tables.sightings()).select(*schemas.SNAPSHOT.names)
+    snapshot = history.latest_snapshot(tables.sightings()).selectExpr(*schemas.SNAPSHOT.names)
     return history.mark_new(snapshot, tables.master())
 
 
@@ -79,3 +68,8 @@ def approx_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_dominant_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employers that flood the search results."""
     return employers.dominant_employers(Tables(spark, data_dir).sightings())
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their run sightings arrive."""
+    return audits.landing_delays(Tables(spark, data_dir).sightings())

@@ -115,3 +115,8 @@ FROM starts WINDOW own AS (PARTITION BY link ORDER BY extracted_at)"""
 APPROX_DOMINANT_EMPLOYERS = """
 SELECT company, count(*) AS sightings FROM job_snapshots WHERE company <> '' GROUP BY company
 QUALIFY count(*) * 200 >= sum(count(*)) OVER ()"""
+
+LANDING_DELAYS = """
+SELECT *, 100.0 * sum(sightings) OVER (ORDER BY days_late) / sum(sightings) OVER () AS landed_pct
+FROM (SELECT (landed_at::DATE - extracted_at::DATE)::INT AS days_late, count(*) AS sightings
+      FROM (SELECT DISTINCT * FROM job_snapshots) GROUP BY 1)"""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacancylens.analytics import deep_dive, employers, technologies, vacancies, weekly
+from vacancylens.analytics import audits, deep_dive, employers, technologies, vacancies, weekly
 from vacancylens.operators.staging import stage_master
-from vacancylens.queries.dashboard import default_selection, load_market
+from vacancylens.queries.presets import default_selection, load_market
 from vacancylens.sources.tables import Tables
 
 
@@ -61,3 +61,13 @@ def repost_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def vacancy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertisements linked into vacancies through shared codes and outside addresses."""
     return vacancies.group_vacancies(Tables(spark, data_dir).master())
+
+
+def classify_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct title with its role, seniority tier and workplace mode."""
+    return audits.classify_titles(Tables(spark, data_dir).master())
+
+
+def portal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outside host, how many postings were read there and how many stayed untagged."""
+    return audits.portal_coverage(Tables(spark, data_dir).master())

@@ -1,5 +1,7 @@
 """DuckDB statements of the queries in ``market``."""
 
+from vacancylens import vocabulary as V
+from vacancylens.queries.common_sql import first_label, real_mentions
 from vacancylens.queries.dashboard_sql import CALENDAR, STOCK_COLUMNS, selection
 
 _STACKED = "SELECT *, unnest(list_distinct(real_names)) AS tech_name FROM"
@@ -106,3 +108,18 @@ reach(link, reached) AS (
 SELECT reach.link, min(reached) AS vacancy_id, count(*) AS advertisements,
        min(first_seen) AS opened, max(last_seen) AS last_online
 FROM reach JOIN job_master ON job_master.link = reached GROUP BY reach.link"""
+
+CLASSIFY_TITLES = f"""
+SELECT title, count(*) AS postings, count(*) FILTER (remote_status = '{V.REMOTE}') AS remote_postings,
+       {first_label("title", V.ROLE_PARTS, V.OTHER_ROLE)} AS job_role,
+       {first_label("title", V.TIER_PARTS, V.OTHER_TIER)} AS tier,
+       {first_label("title", V.WORKPLACE_PARTS, V.OTHER_WORKPLACE)} AS workplace_mode
+FROM job_master GROUP BY title"""
+
+PORTAL_COVERAGE = f"""
+SELECT coalesce(nullif(lower(regexp_extract(external_url, '^https?://([^/?#:]+)', 1)), ''), 'unknown')
+       AS host,
+       count(*) AS postings, count(*) FILTER (resolved_url = external_url) AS read_there,
+       count(*) FILTER (len(real_names) = 0) AS untagged, 100.0 * untagged / postings AS untagged_pct
+FROM (SELECT *, {real_mentions("technologies")} AS real_names FROM job_master)
+WHERE external_url ^@ 'http' GROUP BY 1"""

@@ -1,16 +1,15 @@
 """Predictions, clusters and suggestions."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.models import clusters, employer_names, forecast, peers, roles, salaries, skills
+from vacancylens.queries.presets import (
+    FIRST_HELD_OUT_DAY,
+    FORECAST_TRAINING_DAYS,
+    default_selection,
+)
 from vacancylens.sources.tables import Tables
 
-# The periods that these presets learn from. The models take them as arguments.
-FIRST_HELD_OUT_DAY = date(2024, 3, 10)
-FORECAST_TRAINING_DAYS = (date(2024, 1, 2), date(2024, 3, 16))
-
 
 def predict_job_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role that each recent advertisement's skills point to."""
@@ -48,3 +47,9 @@ def resolve_employer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of an employer, with the employer that it stands for."""
     tables = Tables(spark, data_dir)
     return employer_names.resolve_names(tables.master(), tables.sightings())
+
+
+def top_resolved_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten employers with most postings, once their spellings are merged."""
+    names = resolve_employer_names(spark, data_dir)
+    return employer_names.rank_employers(default_selection(spark, data_dir).postings, names)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.sources.scratch import scratch_folder
-from vacancylens.sources.tables import Tables
+from vacancylens.sources.tables import Tables, spread
 from vacancylens.streaming.demand import NewTechDemand
 from vacancylens.streaming.history import LiveHistory
 from vacancylens.streaming.ingest import DocumentLoader, LiveSnapshots
@@ -13,7 +13,7 @@ from vacancylens.streaming.volumes import CityWeeks, EmployerVolume
 
 
 def _sightings(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed.in_order_of(Tables(spark, data_dir).sightings(), "landed_at")
+    return Feed.in_order_of(spread(Tables(spark, data_dir).sightings()), "landed_at")
 
 
 def stream_master(spark: SparkSession, data_dir: str) -> DataFrame:

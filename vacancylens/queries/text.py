@@ -62,5 +62,5 @@ def phrase_hit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The languages that current advertisements ask for."""
     tables = Tables(spark, data_dir)
-    current = history.drop_keyless(history.newest_run(tables.sightings())).select("link").distinct()
+    current = history.drop_keyless(history.newest_run(tables.sightings()))
     return pages.language_demand(current, tables.pages(), tables.vocabulary())

@@ -9,7 +9,7 @@ from vacancylens.operators.relational import union_all
 from vacancylens.operators.staging import stage_master
 from vacancylens.plans import daily, warehouse
 from vacancylens.plans.history import merge_latest
-from vacancylens.queries.history import merge_arguments
+from vacancylens.queries.presets import merge_arguments, published_warehouse
 from vacancylens.sources.scratch import scratch_folder
 from vacancylens.sources.tables import Tables
 from vacancylens.vocabulary import EXPERIENCE_LEVELS
@@ -48,8 +48,7 @@ def build_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema, merge the newest snapshot, then upsert and report what changed."""
-    target = scratch_folder(spark, "warehouse")
-    warehouse.build_star(spark, _master(spark, data_dir), target)
+    target = published_warehouse(spark, data_dir)
     merge = merge_arguments(Tables(spark, data_dir))
     merge_latest(spark, **merge)
     return warehouse.refresh_star(spark, merge["master"], target)

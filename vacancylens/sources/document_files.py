@@ -46,8 +46,11 @@ def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     return scanned.unionByName(skipped, allowMissingColumns=True)
 
 
-def stream_document_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The files that land in a folder, as a stream of the same three columns."""
+def stream_document_folder(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The files that land in a folder, as a stream of the same three columns.
+
+    Spark's file stream passes over files of zero bytes; only ``read_document_folder`` shows them.
+    """
     return _as_documents(spark.readStream.options(**options).text(folder, wholetext=True))
 
 
@@ -56,7 +59,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> int:
 
     Spark's writers cannot name files, so tasks write through Arrow's file systems. A file gets its
     name only once it is complete, which makes repeated task attempts harmless. Names are
-    percent-encoded where they would leave the folder or be hidden from Spark.
+    percent-encoded where they would leave the folder, be hidden from Spark or suggest compression.
     """
     location = Location(archive.sparkSession, folder)
     location.make_folder()
@@ -66,7 +69,8 @@ def unpack_archive(archive: DataFrame, folder: str) -> int:
         files, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
-                safe = re.sub(r"^[._]", lambda m: f"%{ord(m[0]):X}", quote(name.as_py(), safe=""))
+                quoted = quote(name.as_py(), safe="")
+                safe = re.sub(r"^[._]|\.(?!json$)", lambda mark: f"%{ord(mark[0]):X}", quoted)
                 draft = f"{root}/_draft-{uuid.uuid4().hex}"
                 with files.open_output_stream(draft) as stream:
                     stream.write((content.as_py() or "").encode())

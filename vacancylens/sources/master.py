@@ -65,7 +65,7 @@ def export_master(master: DataFrame, location: str, source: str = DEFAULT_SOURCE
     spark = master.sparkSession
     versions = VersionedFolder(spark, location)
     folder = versions.new_folder()
-    write_json_lines(master.select(*schemas.MASTER.names), folder)
+    write_json_lines(master.selectExpr(*schemas.MASTER.names), folder)
     versions.publish([folder], **_manifest(source, spark.read.text(folder).count()))
 
 
@@ -77,7 +77,9 @@ def import_master(spark: SparkSession, location: str) -> DataFrame:
     """
     versions = VersionedFolder(spark, location)
     if not versions.root.is_file():
-        return read_json_lines(spark, versions.current.folders or [location], schemas.MASTER)
+        records = read_json_lines(spark, versions.current.folders or [location], schemas.MASTER)
+        no_record = F.raise_error(f"{location} holds a line that is no history record")
+        return records.withColumn("link", F.coalesce("link", no_record))
     text = spark.read.text(location, wholetext=True)
     if text.isEmpty():
         raise CorruptMasterError(f"{location} is empty")

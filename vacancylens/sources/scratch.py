@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vacancylens.sources.filesystem import Location
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
@@ -21,7 +21,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return str(Location(spark, _shared_root(spark)).make_temporary_child(f"vacancylens-{purpose}"))
+    return str(Location(spark, shared_root(spark)).make_temporary_child(f"vacancylens-{purpose}"))
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -25,23 +25,22 @@ def read_parquet(spark: SparkSession, paths: str | Sequence[str], schema: Struct
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
-def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table of long texts so that every core gets a share.
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a table that is costly per byte.
 
     Text compresses so well that a few file splits can hold minutes of parsing. A table with at
     least one split per core is not shuffled.
     """
-    rows = read_parquet(spark, path, schema)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def read_search_responses(spark: SparkSession, path: str) -> DataFrame:
-    return read_documents(spark, path, schemas.SEARCH_RESPONSES)
+    return spread(read_parquet(spark, path, schemas.SEARCH_RESPONSES))
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    return read_documents(spark, path, schemas.PAGES)
+    return spread(read_parquet(spark, path, schemas.PAGES))
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> list[Phrase]:
@@ -66,7 +65,7 @@ class Tables:
         return read_search_responses(self.spark, self.path("search_responses"))
 
     def snapshot_files(self) -> DataFrame:
-        return read_documents(self.spark, self.path("snapshot_files"), schemas.SNAPSHOT_FILES)
+        return spread(read_parquet(self.spark, self.path("snapshot_files"), schemas.SNAPSHOT_FILES))
 
     def sightings(self) -> DataFrame:
         return read_parquet(self.spark, self.path("job_snapshots"), schemas.SIGHTINGS)

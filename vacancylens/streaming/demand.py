@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from vacancylens.operators.history import drop_keyless, group_by_link, new_postings
 from vacancylens.operators.pages import frame_texts, main_frames, technology_labels
 from vacancylens.schemas import DATE, STRING, record
-from vacancylens.streaming.runtime import start_stream
-from vacancylens.streaming.volumes import Counters, this_batch
+from vacancylens.sources.versions import VersionedFolder, publish_table, read_published
+from vacancylens.streaming.runtime import start_stream, this_batch
+from vacancylens.streaming.tables import Counters
 from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
 
 
@@ -40,9 +41,7 @@ class NewTechDemand:
     ) -> StreamingQuery:
         batch = this_batch().alias("batch")
         day = F.col("extracted_at").cast("date").alias("day")
-        postings = new_postings(drop_keyless(sightings), self._master).select(
-            "link", F.struct(day, batch).alias("sighting")
-        )
+        postings = drop_keyless(sightings).select("link", F.struct(day, batch).alias("sighting"))
         labels = technology_labels("page_text", self._vocabulary).alias("labels")
         tagged = frame_texts(main_frames(pages)).select(
             F.col("url").alias("link"), F.struct(batch, labels).alias("page")
@@ -58,7 +57,8 @@ class NewTechDemand:
             F.struct(F.array_min("sightings.day").alias("first_seen"), F.lit(1).alias("postings")),
         )
         increments = (
-            links.select("page.labels", F.inline(moves))
+            new_postings(links, self._known_links())
+            .select("page.labels", F.inline(moves))
             .where(F.col("first_seen").isNotNull())
             .withColumn("tech_name", F.explode("labels"))
         )
@@ -66,3 +66,10 @@ class NewTechDemand:
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _known_links(self) -> DataFrame:
+        """The history's links at the job's first start. Later merges must not make a link old."""
+        spark, location = self._master.sparkSession, f"{self._table.location}/_known_links"
+        if VersionedFolder(spark, location).current:
+            return read_published(spark, location)
+        return publish_table(self._master.select("link"), location)

@@ -57,7 +57,7 @@ def fold_arrivals(
         **{name: F.coalesce(sighting["value"], name) for name, sighting in set_by.items()},
         **{_SET_BY[name]: sighting for name, sighting in set_by.items()},
     }
-    return known.join(seen, "link", "left").withColumns(updates).select(*TRACKED_MASTER.names)
+    return known.join(seen, "link", "left").withColumns(updates).selectExpr(*TRACKED_MASTER.names)
 
 
 class LiveHistory:

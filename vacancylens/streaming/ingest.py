@@ -16,7 +16,8 @@ from vacancylens.operators.snapshot_documents import (
     parse_documents,
 )
 from vacancylens.sources.snapshots import SnapshotStore
-from vacancylens.streaming.runtime import BatchTable, start_stream
+from vacancylens.streaming.runtime import start_stream
+from vacancylens.streaming.tables import BatchTable, RunLog
 
 _FILE_LOG = schemas.record(
     file_name=schemas.STRING,
@@ -39,7 +40,7 @@ class LiveSnapshots:
         self._spark = spark
         self._location = location
         self._rules = rules
-        self._pages = BatchTable(spark, f"{location}/_pages", schemas.SEARCH_PAGES)
+        self._pages = RunLog(spark, f"{location}/_pages", schemas.SEARCH_PAGES)
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_stream(responses, self._restate, self._location, interval)
@@ -50,7 +51,7 @@ class LiveSnapshots:
     def _restate(self, responses: DataFrame, batch_id: int) -> None:
         self._pages.add(search.parse_pages(responses), batch_id)
         runs = {row[0] for row in responses.select(run_name("extracted_at")).distinct().collect()}
-        pages = self._pages.read(runs)
+        pages = self._pages.read_runs(runs)
         statuses = search.page_statuses(pages, self._rules)
         snapshots = search.raw_snapshots(search.accepted_listings(pages, statuses, self._rules))
         SnapshotStore(self._spark, self._location).write(snapshots, replacing=runs)
@@ -63,8 +64,8 @@ class DocumentLoader:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._postings = BatchTable(spark, location, schemas.FILED_POSTINGS)
-        self._files = BatchTable(spark, f"{location}/_files", _FILE_LOG, fold=lambda rows: rows)
+        self._postings = RunLog(spark, location, schemas.FILED_POSTINGS)
+        self._files = BatchTable(spark, f"{location}/_files", _FILE_LOG)
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_stream(files, self._load, self._postings.location, interval)

@@ -1,17 +1,12 @@
-"""Starting a stream, and tables that take each of its batches exactly once."""
+"""Reading arrivals and starting a stream."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vacancylens.schemas import LONG, record
-from vacancylens.sources.snapshots import only_runs, write_by_run
-from vacancylens.sources.tables import read_parquet
-from vacancylens.sources.versions import VersionedFolder
-
 CHECKPOINT = "_checkpoint"
 
 # State is kept off the heap, and each batch checkpoints only what it changed.
@@ -24,7 +19,12 @@ _STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
+def this_batch() -> Column:
+    """Identifies the current batch by its time. Spark logs it, so a repeat sees the same value."""
+    return F.current_timestamp()
+
+
+def read_arrivals(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
     """The Parquet files that land anywhere under ``folder``, as a stream.
 
     Pass ``maxBytesPerTrigger`` to work off a backlog in batches of bounded size.
@@ -52,57 +52,3 @@ def start_stream(
     finally:
         for key in unset:
             conf.unset(key)
-
-
-class BatchTable:
-    """A table that grows by one set of files per batch, so a batch writes only its own rows.
-
-    ``fold`` turns the accumulated rows, which carry their ``batch_id``, into the table's content,
-    for example by summing increments. It also compacts the files every ``compact_after`` batches.
-    Without it, the table is a log that is kept run by run.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType,
-        fold: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int = 30,
-    ):
-        self.location = location
-        self._spark = spark
-        self._schema = schema
-        self._fold = fold
-        self._compact_after = compact_after
-
-    def read(self, runs: Collection[str] | None = None) -> DataFrame:
-        """The content as of the last complete batch. A log can be limited to some runs."""
-        folders = VersionedFolder(self._spark, self.location).current.folders
-        return self._content(only_runs(folders, runs))
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        versions = VersionedFolder(self._spark, self.location)
-        last_batch = versions.current.facts.get("batch_id", -1)
-        if batch_id < last_batch:
-            raise RuntimeError(f"{self.location} is ahead of its checkpoint")
-        if batch_id == last_batch:
-            # Spark repeats a batch that it could not confirm, and saves its state only if it runs.
-            rows.write.format("noop").mode("append").save()
-            return
-        folders = [*versions.current.folders, *self._write(rows, versions, batch_id)]
-        if self._fold and len(folders) > self._compact_after:
-            folders = self._write(self._content(folders), versions, batch_id)
-        versions.publish(folders, batch_id=batch_id)
-
-    def _content(self, folders: list[str]) -> DataFrame:
-        rows = read_parquet(self._spark, folders, record(self._schema, batch_id=LONG))
-        return (self._fold(rows) if self._fold else rows).select(*self._schema.names)
-
-    def _write(self, rows: DataFrame, versions: VersionedFolder, batch_id: int) -> list[str]:
-        folder = versions.new_folder()
-        stamped = rows.select(*self._schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
-        if not self._fold:
-            return write_by_run(stamped, folder)
-        stamped.write.parquet(folder)
-        return [folder]

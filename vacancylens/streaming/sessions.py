@@ -9,9 +9,9 @@ from pyspark.sql.types import ArrayType
 
 from vacancylens.functions.sequences import split_at_gaps
 from vacancylens.operators.history import drop_keyless, group_by_link
-from vacancylens.operators.relational import keep_first
 from vacancylens.schemas import LONG, STRING, TIMESTAMP, record
-from vacancylens.streaming.runtime import BatchTable, start_stream
+from vacancylens.streaming.runtime import start_stream
+from vacancylens.streaming.tables import LatestPerKey
 
 _SESSIONS = record(
     link=STRING, sessions=ArrayType(record(first=TIMESTAMP, last=TIMESTAMP, length=LONG))
@@ -26,11 +26,9 @@ class PostingSessions:
     sessions of the links in it, so a late row can still join two of them.
     """
 
-    def __init__(self, spark: SparkSession, location: str, max_gap: timedelta = timedelta(hours=72)):
+    def __init__(self, spark: SparkSession, location: str, max_gap: timedelta = timedelta(days=3)):
         self._max_gap = max_gap
-        self._table = BatchTable(
-            spark, location, _SESSIONS, lambda rows: keep_first(rows, ["link"], [F.desc("batch_id")])
-        )
+        self._table = LatestPerKey(spark, location, _SESSIONS, key="link")
 
     def start(self, sightings: DataFrame, interval: str | None = None) -> StreamingQuery:
         runs = F.sort_array(F.collect_set("extracted_at")).alias("runs")

@@ -2,78 +2,44 @@
 
 Streams offer no ``count_distinct``, and ``dropDuplicates`` sends every copy of a key to one task.
 An aggregate combines before the shuffle, so here the state remembers for each counted thing the
-batch that first brought it. A batch then adds to the result only what it was first to bring.
-"""
+batch that brought it. A batch then adds to the result only what it was first to bring.
 
-from collections.abc import Mapping, Sequence
+By default no row is too late, and the state grows with the history. With ``max_late_days``, a
+watermark drops a period's state, and any rows for it, once a run that long after its end has landed.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from vacancylens.functions.geography import clean_city
 from vacancylens.functions.values import or_default
 from vacancylens.operators.history import drop_keyless
-from vacancylens.schemas import DATE, LONG, STRING, record
-from vacancylens.streaming.runtime import BatchTable, start_stream
+from vacancylens.schemas import DATE, STRING, record
+from vacancylens.streaming.runtime import start_stream, this_batch
+from vacancylens.streaming.tables import Counters
 from vacancylens.vocabulary import REMOTE, UNKNOWN_COMPANY
 
-_DAY = 86_400
-
-
-def this_batch() -> Column:
-    """The batch's time. Spark logs it, so a repeated batch sees the same value."""
-    return F.current_timestamp()
-
+_SECONDS_PER_DAY = 86_400
+_WINDOW_DAYS = 7
+_WINDOWS_PER_STATE_ROW = 28
 
-class Counters(BatchTable):
-    """Sums per key. A batch adds its increments, and keys that fall back to zero disappear."""
-
-    def __init__(self, spark: SparkSession, location: str, keys: StructType, counts: Sequence[str]):
-        def total(rows: DataFrame) -> DataFrame:
-            sums = rows.groupBy(*keys.names).agg(*(F.sum(name).alias(name) for name in counts))
-            return sums.where(F.exists(F.array(*counts), lambda count: count != 0))
-
-        super().__init__(spark, location, record(keys, **dict.fromkeys(counts, LONG)), total)
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        super().add(self._fold(rows), batch_id)
 
+def _timed(sightings: DataFrame, max_late_days: int | None) -> DataFrame:
+    """Keyed sightings with their ``batch``, and their day as the event time ``midnight`` (UTC)."""
+    day = F.unix_date(F.col("extracted_at").cast("date")).cast("long")
+    timed = drop_keyless(sightings).withColumns(
+        {"midnight": F.timestamp_seconds(day * _SECONDS_PER_DAY), "batch": this_batch()}
+    )
+    return timed if max_late_days is None else timed.withWatermark("midnight", f"{max_late_days} days")
 
-def _count_new(
-    rows: DataFrame,
-    days: int,
-    identity: Sequence[str],
-    counts: Mapping[str, Column],
-    max_late_days: int | None,
-) -> DataFrame:
-    """Per ``window_start`` and identity: 1 for each condition that this batch is first to meet.
 
-    Windows are ``days`` long, and one starts every day. With ``max_late_days``, a window's state is
-    dropped once a run that much later than its end has been seen, and so are rows for it.
-    """
-    midnight = F.timestamp_seconds(F.unix_date(F.col("extracted_at").cast("date")).cast("long") * _DAY)
-    timed = rows.withColumns({"midnight": midnight, "batch": this_batch()})
-    if max_late_days is not None:
-        timed = timed.withWatermark("midnight", f"{max_late_days} days")
-    firsts = timed.groupBy(F.window("midnight", f"{days} days", "1 day"), *identity).agg(
-        *(F.min(F.when(met, F.col("batch"))).alias(name) for name, met in counts.items())
-    )
-    start = F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / _DAY).cast("int"))
-    return firsts.select(
-        start.alias("window_start"),
-        *identity,
-        *(F.col(name).eqNullSafe(this_batch()).cast("long").alias(name) for name in counts),
-    )
+def _day_number(midnight: str) -> Column:
+    return F.floor(F.unix_seconds(midnight) / _SECONDS_PER_DAY).cast("int")
 
 
 class EmployerVolume:
-    """Per day and employer: distinct sightings, postings and remote postings.
-
-    By default no row is too late, and the state grows with the history. Set ``max_late_days`` to
-    bound it.
-    """
+    """Per day and employer: distinct sightings, postings and remote postings."""
 
     def __init__(self, spark: SparkSession, location: str, max_late_days: int | None = None):
         counts = ["sightings", "postings", "remote_postings"]
@@ -83,23 +49,30 @@ class EmployerVolume:
     def start(self, sightings: DataFrame, interval: str | None = None) -> StreamingQuery:
         # Each sighting is counted under two identities: as a row and as a posting.
         identities = F.array(
-            F.struct("row_id", F.lit(None).cast("string").alias("link")),
-            F.struct(F.lit(None).cast("long").alias("row_id"), "link"),
+            F.struct("row_id", F.lit(None).alias("link")),
+            F.struct(F.lit(None).alias("row_id"), "link"),
         )
-        rows = drop_keyless(sightings).select(
-            "extracted_at",
+        rows = _timed(sightings, self._max_late_days).select(
+            "midnight",
+            "batch",
             "remote_status",
             or_default("company", UNKNOWN_COMPANY).alias("company"),
             F.inline(identities),
         )
         is_posting = F.col("link").isNotNull()
-        counts = {
+        counted = {
             "sightings": ~is_posting,
             "postings": is_posting,
             "remote_postings": is_posting & (F.col("remote_status") == REMOTE),
         }
-        new = _count_new(rows, 1, ["company", "row_id", "link"], counts, self._max_late_days)
-        increments = new.withColumnRenamed("window_start", "day")
+        firsts = rows.groupBy(F.window("midnight", "1 day"), "company", "row_id", "link").agg(
+            *(F.min(F.when(met, F.col("batch"))).alias(name) for name, met in counted.items())
+        )
+        increments = firsts.select(
+            F.date_from_unix_date(_day_number("window.start")).alias("day"),
+            "company",
+            *(F.col(name).eqNullSafe(this_batch()).cast("long").alias(name) for name in counted),
+        )
         return start_stream(increments, self._table.add, self._table.location, interval)
 
     def read(self) -> DataFrame:
@@ -109,18 +82,40 @@ class EmployerVolume:
 class CityWeeks:
     """Per city and sliding window of seven days: distinct postings.
 
-    ``max_late_days`` works as in ``EmployerVolume``.
+    A state row per window would take seven updates for each sighting. Instead one row holds a
+    posting's days for four weeks' worth of windows, and the windows are derived from those days.
     """
 
     def __init__(self, spark: SparkSession, location: str, max_late_days: int | None = None):
-        self._table = Counters(spark, location, record(window_start=DATE, city=STRING), ["postings"])
+        keys = record(window_start=DATE, city=STRING)
+        self._table = Counters(spark, location, keys, ["postings"])
         self._max_late_days = max_late_days
 
     def start(self, sightings: DataFrame, interval: str | None = None) -> StreamingQuery:
-        located = drop_keyless(sightings).where(F.col("location").isNotNull())
-        rows = located.withColumn("city", clean_city("location"))
-        new = _count_new(rows, 7, ["city", "link"], {"postings": F.lit(True)}, self._max_late_days)
-        return start_stream(new, self._table.add, self._table.location, interval)
+        rows = _timed(sightings.where(F.col("location").isNotNull()), self._max_late_days)
+        reach = _WINDOW_DAYS - 1
+        period = F.window(
+            "midnight", f"{_WINDOWS_PER_STATE_ROW + reach} days", f"{_WINDOWS_PER_STATE_ROW} days"
+        )
+        sighting = F.struct(_day_number("midnight").alias("day"), "batch")
+        postings = rows.groupBy(
+            F.xxhash64("link"), "link", clean_city("location").alias("city"), period
+        ).agg(F.collect_set(sighting).alias("seen"))
+
+        def windows(seen: Column) -> Column:
+            return F.flatten(F.transform(seen["day"], lambda day: F.sequence(day - reach, day)))
+
+        earlier = F.filter("seen", lambda seen: seen["batch"] != this_batch())
+        entered = postings.select(
+            "city",
+            _day_number("window.start").alias("period_start"),
+            F.explode(F.array_except(windows(F.col("seen")), windows(earlier))).alias("start"),
+        )
+        in_period = (F.col("start") - F.col("period_start")).between(0, _WINDOWS_PER_STATE_ROW - 1)
+        increments = entered.where(in_period).select(
+            F.date_from_unix_date("start").alias("window_start"), "city", F.lit(1).alias("postings")
+        )
+        return start_stream(increments, self._table.add, self._table.location, interval)
 
     def read(self) -> DataFrame:
         return self._table.read()
