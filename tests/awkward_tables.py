@@ -43,9 +43,9 @@ PORTALS = [
     *(f"http://Portal.example/{n}" for n in range(4)),
 ]
 SNIPPETS = [
-    "PySpark", "excellent", "geißelt", " R ", "git", "𝐀git", "_ml", "AWS", "Power \nBI", "(s)arima",
+    "PySpark", "excellent", "geißelt", " R ", "git", "𝐀git", "_ml", "AWS", "Power\u00a0\nBI", "(s)arima",
     "Kooperationspartner", "Scrum Master", "B.Sc.", "Deutsch", "deutsche", "ENGLISH", "junior",
-    "55.000 € BIS 70.000", "1100.000 €", "60.000€", "4.500 - 5.500 €", "3-5 Jahre", "2 plus years",
+    "55.000 € BIS\u00a070.000", "1100.000 €", "60.000€", "4.500 - 5.500 €", "3-5 Jahre", "2 plus years",
     "4+ Jahre", "99999999999999999999999 Jahre", "Berufserfahrung von:q6", "erste Erfahrungen",
     "erste\nErfahrungen", "Experten", "Expertin", "x" * 120, "🙂" * 40, "\r\n", "a < b > c",
 ]

@@ -6,8 +6,7 @@ from pyspark.errors import AnalysisException
 from tests.helpers import bag, day, land, listing, page, response, sighting, tuples, write_table
 from vacancylens import schemas
 from vacancylens.cli import main
-from vacancylens.sources.master import MasterStore
-from vacancylens.sources.versions import read_published
+from vacancylens.sources.versions import VersionedFolder, read_published
 from vacancylens.sources.warehouse import Warehouse
 from vacancylens.streaming.sessions import PostingSessions
 
@@ -60,6 +59,13 @@ def test_a_stream_works_off_its_backlog_in_bounded_batches(spark, tmp_path, cli)
     assert tuples(PostingSessions(spark, f"{tmp_path}/sessions").read(), "link", "runs") == [("a", 2)]
 
 
+def test_estimates_are_published_with_their_score(spark, tmp_path, cli, awkward_tables):
+    cli(f"estimate roles --master {awkward_tables}/job_master.parquet --target @roles --cutoff 2024-03-20")
+    evaluation = VersionedFolder(spark, f"{tmp_path}/roles").current.facts["evaluation"]
+    assert evaluation["held_out_rows"] == read_published(spark, f"{tmp_path}/roles").count() > 0
+    assert 0 < evaluation["baseline"] < 1
+
+
 def test_a_query_prints_its_rows(cli, awkward_tables, capsys):
     assert cli(f"query top_employers --tables {awkward_tables}") == 0
     assert "Acme" in capsys.readouterr().out

@@ -94,13 +94,16 @@ def greedy_cover(finds: DataFrame, steps: int = 10) -> DataFrame:
     Every step is one distributed aggregate from which a single row comes back.
     """
     picks, covered_links = [], 0
+    best_first = [F.desc("count"), F.asc("term_rank")]
     for step in range(1, steps + 1):
-        covered = finds.where(F.col("term_rank").isin([pick["term_rank"] for pick in picks]))
-        covered = covered.select("link")
-        if covered_links <= MAX_BROADCAST_ROWS:
-            covered = F.broadcast(covered)
-        gains = finds.join(covered, "link", "left_anti").groupBy("term_rank").count()
-        best = gains.orderBy(F.desc("count"), "term_rank").first()
+        uncovered = finds
+        if picks:
+            picked = ", ".join(str(pick["term_rank"]) for pick in picks)
+            covered = finds.where(f"term_rank IN ({picked})")
+            if covered_links <= MAX_BROADCAST_ROWS:
+                covered = F.broadcast(covered)
+            uncovered = finds.join(covered, "link", "left_anti")
+        best = uncovered.groupBy("term_rank").count().orderBy(best_first).first()
         if best is None:
             break
         covered_links += best["count"]

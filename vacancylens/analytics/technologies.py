@@ -1,8 +1,8 @@
 """What a technology pays, where it is wanted, how long it takes to hire and what it comes with."""
 
+import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +10,8 @@ from vacancylens.analytics.selection import Selection
 from vacancylens.analytics.tallies import named, tally
 from vacancylens.functions.extraction import salary_midpoint
 from vacancylens.functions.technologies import stack, trimmed
-from vacancylens.functions.values import percent
-from vacancylens.operators.relational import broadcast_if_small, rank_within
+from vacancylens.functions.values import percent, string_array
+from vacancylens.operators.relational import broadcast_if_small, rank_within, union_all
 from vacancylens.sources.scratch import materialize
 from vacancylens.vocabulary import UNKNOWN_LEVEL
 
@@ -69,15 +69,37 @@ def lifespan_quantiles(selection: Selection, accuracy: int = 1000) -> DataFrame:
 
 
 def frequent_stacks(market: DataFrame, min_support_pct: float = 2.0) -> DataFrame:
-    """Every set of two or more technologies that enough postings ask for together."""
-    stacks = materialize(market.select(stack("technologies").alias("items")), "stacks")
-    total = stacks.count()
-    # FP-growth takes a fraction and rounds its product up, so aim half a posting below the bound.
-    needed = max(-(-Fraction(str(min_support_pct)) * total // 100), 1)
-    mined = FPGrowth(minSupport=min((needed - 0.5) / max(total, 1), 1.0)).fit(stacks)
-    return mined.freqItemsets.where(F.size("items") > 1).select(
-        F.array_join(F.sort_array("items"), " + ").alias("stack"),
-        F.size("items").alias("size"),
-        F.col("freq").alias("postings"),
-        percent("freq", F.lit(total)).alias("support_pct"),
+    """Every set of two or more technologies that enough postings ask for together.
+
+    Sets grow by one name per pass. A row holds a set, the later names that accompany it and a
+    number of postings, so equal stacks and equal remainders are one row however common they are.
+    Unlike FP-growth, which keeps all of one name's stacks in one task's memory, every step is an
+    aggregate that can spill.
+    """
+    stacks = market.groupBy(stack("technologies").alias("rest")).agg(F.count("*").alias("postings"))
+    stacks = materialize(stacks, "stacks")
+    total = stacks.agg(F.sum("postings")).first()[0] or 0
+    needed = math.ceil(Fraction(str(min_support_pct)) * total / 100)
+    postings = F.sum("postings").alias("postings")
+
+    def grow(sets: DataFrame) -> DataFrame:
+        longer = sets.selectExpr("*", "posexplode(rest) AS (place, name)").selectExpr(
+            "array_append(names, name) AS names",
+            "slice(rest, place + 2, size(rest)) AS rest",
+            "postings",
+        )
+        return longer.groupBy("names", "rest").agg(postings)
+
+    def frequent(sets: DataFrame) -> DataFrame:
+        return sets.groupBy("names").agg(postings).where(f"postings >= {needed}")
+
+    sizes, sets = [], grow(stacks.withColumn("names", string_array([])))
+    while not sizes or not sizes[-1].isEmpty():
+        sizes.append(materialize(sets, "stacks"))
+        sets = grow(sizes[-1].join(frequent(sizes[-1]), "names", "left_semi"))
+    return frequent(union_all(sizes).where("size(names) > 1")).select(
+        F.array_join("names", " + ").alias("stack"),
+        F.size("names").alias("size"),
+        "postings",
+        percent("postings", F.lit(total)).alias("support_pct"),
     )

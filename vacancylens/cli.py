@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens import schemas
 from vacancylens.analytics.selection import Baseline, Filters, Status
+from vacancylens.models.roles import predict_roles
+from vacancylens.models.salaries import estimate_salaries
 from vacancylens.operators.search import DEFAULT_RULES, SearchRules
-from vacancylens.plans import daily, history, ingest, reports, warehouse
+from vacancylens.plans import daily, history, ingest, models, reports, warehouse
 from vacancylens.queries.catalog import QUERIES
 from vacancylens.session import build_session
 from vacancylens.sources.document_files import stream_document_folder
@@ -33,6 +35,7 @@ PAGES = {
     "weekly": reports.weekly_trends,
     "deep-dive": reports.deep_dive_page,
 }
+MODELS = {"roles": predict_roles, "salaries": estimate_salaries}
 
 _OPTIONS = {
     "--responses": {"required": True, "help": "Parquet table of stored search responses"},
@@ -65,6 +68,9 @@ _OPTIONS = {
     "--interval": {"help": "keep running, e.g. '5 minutes' (default: catch up and stop)"},
     "--batch-size": {"type": int, "default": 2**36, "help": "most input bytes per batch"},
     "--max-late-days": {"type": int, "help": "drop later rows and their state (default: never)"},
+    "--cutoff": {"type": date.fromisoformat, "required": True, "help": "first day not learned from"},
+    "--clusters": {"type": int, "default": 8, "help": "number of clusters"},
+    "model": {"choices": list(MODELS)},
     "page": {"choices": list(PAGES)},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -192,6 +198,18 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     _deliver(PAGES[args.page](spark, args.warehouse, args.as_of or date.today(), filters), args)
 
 
+@_command("estimate", "model --master --target --cutoff")
+def _estimate(spark: SparkSession, args: Arguments) -> None:
+    """Learn roles or salaries from older postings and publish estimates for the newer ones."""
+    models.publish_estimates(spark, MODELS[args.model], args.master, args.target, args.cutoff)
+
+
+@_command("cluster", "--master --target --clusters")
+def _cluster(spark: SparkSession, args: Arguments) -> None:
+    """Group postings into typical skill profiles."""
+    models.publish_clusters(spark, args.master, args.target, args.clusters)
+
+
 @_command("query", "name --tables --output")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of tables."""

@@ -28,3 +28,16 @@ def parse_json(text: ColumnOrName, schema: T.DataType) -> Column:
         return F.when(sound, read["parsed"][0])
 
     return let(F.from_json(wrapped, envelope, _STRICT), unwrap)
+
+
+def outline(schema: T.DataType) -> T.DataType:
+    """The schema without its text fields.
+
+    A text field accepts any value, so the outline rejects the same documents as the full schema,
+    and is faster where only a document's soundness and array sizes matter.
+    """
+    if isinstance(schema, T.ArrayType):
+        return T.ArrayType(outline(schema.elementType))
+    if isinstance(schema, T.StructType):
+        return record(**{f.name: outline(f.dataType) for f in schema if f.dataType != STRING})
+    return schema

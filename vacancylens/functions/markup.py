@@ -24,7 +24,7 @@ _ENTITIES = {
 _COMMENT = ("!--", "-->")
 _SCRIPT, _STYLE, _HEAD = ((rf"{n}(?=[\s/>])", rf"</{n}\s*+>") for n in ("script", "style", "head"))
 # A tag, or else one that never ends: the rest of the page is then text, captured in one match.
-_TAG_OR_REST = "<[a-z/!][^>]*+>|(<[a-z/!].*)"
+_TAG_OR_REST = "<(?=[a-z/!])(?:[^>]*+>|(?<=(<))(.*))"
 
 # Every part that is never closed costs a search to the end of the page. Below this many bytes that
 # takes milliseconds at worst; on longer pages such parts are masked first.
@@ -58,7 +58,8 @@ def visible_text(html: str) -> Column:
     Scripts and styles are not evaluated.
     """
     short, long = (_without_invisible_parts(html, way) for way in (_remove, _remove_in_linear_time))
-    text = _replace(f"IF(octet_length({html}) < {_SHORT_PAGE}, {short}, {long})", _TAG_OR_REST, "$1 ")
+    text = f"IF(octet_length({html}) < {_SHORT_PAGE}, {short}, {long})"
+    text = _replace(text, _TAG_OR_REST, "$1$2 ")
     for entity, character in _ENTITIES.items():
         text = f"replace({text}, {sql_string(entity)}, {sql_string(character)})"
     return F.trim(collapse_spaces(F.expr(text)))

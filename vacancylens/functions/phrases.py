@@ -5,6 +5,7 @@ phrase. An Aho-Corasick automaton reads it once whatever the vocabulary's size,
 pays for the trip through Arrow.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from typing import Iterator
@@ -31,12 +32,14 @@ def match_phrases(text: ColumnOrName, **vocabularies: Iterable[Phrase]) -> Colum
         for entry in phrases:
             rewards[entry.phrase].append((name, entry.label, entry.whole_word))
 
+    # Self-contained, so that executors need no copy of this package.
     @F.arrow_udf(record(**dict.fromkeys(names, STRINGS)))
     def find_labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()
         for phrase, earned in rewards.items():
             automaton.add_word(phrase, (len(phrase), earned))
         automaton.make_automaton()
+        in_word = re.compile(r"\w").search
 
         def labels(raw: bytes | None) -> dict[str, list[str]]:
             found = {name: set() for name in names}
@@ -45,8 +48,7 @@ def match_phrases(text: ColumnOrName, **vocabularies: Iterable[Phrase]) -> Colum
                 padded = " ".join(f"\0{raw.decode(errors='replace').lower()}\0".split())
                 for end, (length, earned) in automaton.iter(padded, 1, len(padded) - 1):
                     for name, label, whole_word in earned:
-                        neighbours = padded[end - length] + padded[end + 1] if whole_word else ""
-                        if not any(c.isalnum() or c == "_" for c in neighbours):
+                        if not (whole_word and in_word(padded[end - length] + padded[end + 1])):
                             found[name].add(label)
             return {name: sorted(hits) for name, hits in found.items()}
 

@@ -87,7 +87,7 @@ def _typo_edges(ads: DataFrame, spellings: DataFrame, dominance: int) -> DataFra
     share such a variant form a block, and each is compared only with its block's most frequent.
     """
     key = F.col("key")
-    # Keys multiply into their variants, so Spark must not judge the tasks' size by the keys alone.
+    # Keys multiply into their variants, so Spark must not size the tasks by the keys alone.
     sizes = spellings.repartition(shuffle_partitions(spellings), key).groupBy(key)
     sizes = sizes.agg(F.sum("postings").alias("postings"))
     comparable = sizes.where(F.length(key).between(MIN_TYPO_LENGTH, MAX_TYPO_LENGTH))

@@ -46,39 +46,30 @@ def similar_employers(
     busy_cores = min(spark.sparkContext.defaultParallelism, employers // _MIN_CELL_SIZE)
     cells = min(max(math.ceil(employers / block_size), busy_cores), MAX_CELLS)
     drawn = profiles.orderBy(F.xxhash64("company")).limit(cells).collect()
-    angles = _angles_to(np.array([row.vector for row in drawn]))
+    centres = np.array([row.vector for row in drawn])
 
-    placed = profiles.withColumn("angles", angles).select(
-        "company",
-        "vector",
-        F.array_min("angles").alias("angle"),
-        (F.array_position("angles", F.array_min("angles")) - 1).cast("int").alias("cell"),
-    )
+    placed = profiles.select("company", "vector", _nearest(centres).alias("nearest"))
+    placed = materialize(placed.select("company", "vector", "nearest.*"), "cells")
     sizes, radii = _per_cell(placed, cells, F.count("*"), F.max("angle"))
-    blocks = F.ceil(sizes[F.col("cell")] / block_size)
-    members = placed.select("company", "vector", "cell", _slot(blocks).alias("block"))
+    blocks = _slots(sizes, block_size)
+    members = placed.select("company", "vector", "cell", _own_slot(blocks).alias("block"))
     both_roles = members.withColumns({"asks": F.lit(True), "answers": F.lit(True)})
     at_home = materialize(_search(both_roles, ["cell", "block"], k), "peers")
 
     to_beat = F.coalesce(F.get("similarities", k - 1), F.lit(-1.0)) + tolerance
-    best_case = F.cos(F.greatest(F.col("angle") - radii[F.col("cell")], F.lit(0.0)))
-    visits = (
-        at_home.where(to_beat < 1)
-        .select(
-            "company",
-            "vector",
-            to_beat.alias("to_beat"),
-            F.struct("cell", "block").alias("home"),
-            F.posexplode(angles).alias("cell", "angle"),
-        )
-        .where(best_case > F.col("to_beat"))
+    visits = at_home.where(to_beat < 1).select(
+        "company",
+        "vector",
+        F.struct("cell", "block").alias("home"),
+        _worth_visiting(centres, radii, to_beat).alias("cell"),
     )
-    (visitors,) = _per_cell(visits, cells, F.count("*"))
-    lanes = F.ceil(visitors[F.col("cell")] / block_size)
+    visits = materialize(visits, "visits").withColumn("cell", F.explode("cell"))
+    # A cell's visitors are split into lanes, and each lane meets every block of the cell.
+    lanes = _slots(*_per_cell(visits, cells, F.count("*")), block_size)
     guests = (
         visits.withColumn("block", _every_slot(blocks))
         .where(F.struct("cell", "block") != F.col("home"))
-        .select(*members.columns, _slot(lanes).alias("lane"), F.lit(True).alias("asks"))
+        .select(*members.columns, _own_slot(lanes).alias("lane"), F.lit(True).alias("asks"))
     )
     hosts = members.withColumn("lane", _every_slot(lanes)).withColumn("asks", F.lit(False))
     meetings = guests.unionByName(hosts).withColumn("answers", ~F.col("asks"))
@@ -118,7 +109,20 @@ def skill_profiles(master: DataFrame, min_postings: int) -> DataFrame:
     return profiles.select("company", vector.alias("vector"))
 
 
-def _slot(slots: Column) -> Column:
+def _per_cell(rows: DataFrame, cells: int, *aggregates: Column) -> np.ndarray:
+    """Each aggregate as an array indexed by cell, with 0 for a cell without rows."""
+    values = np.zeros((len(aggregates), cells))
+    for cell, *results in rows.groupBy("cell").agg(*aggregates).collect():
+        values[:, cell] = results
+    return values
+
+
+def _slots(rows_per_cell: np.ndarray, rows_per_slot: int) -> Column:
+    """The number of parts into which the row's cell is split."""
+    return F.ceil(F.lit(rows_per_cell)[F.col("cell")] / rows_per_slot)
+
+
+def _own_slot(slots: Column) -> Column:
     return F.pmod(F.xxhash64("company"), slots)
 
 
@@ -126,22 +130,33 @@ def _every_slot(slots: Column) -> Column:
     return F.explode(F.when(slots > 0, F.sequence(F.lit(0), slots - 1)))
 
 
-def _per_cell(rows: DataFrame, cells: int, *aggregates: Column) -> list[Column]:
-    """Each aggregate as a literal array indexed by cell, with 0 for a cell without rows."""
-    values = np.zeros((len(aggregates), cells))
-    for cell, *results in rows.groupBy("cell").agg(*aggregates).collect():
-        values[:, cell] = results
-    return [F.lit(per_cell) for per_cell in values]
+def _nearest(centres: np.ndarray) -> Column:
+    @F.arrow_udf("cell int, angle double")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        cells, cosines = [], []
+        for vector in vectors.flatten().to_numpy().reshape(-1, centres.shape[1]):
+            to_centres = centres @ vector
+            cells.append(to_centres.argmax())
+            cosines.append(to_centres.max())
+        found = [pa.array(cells, pa.int32()), pa.array(np.arccos(np.clip(cosines, -1, 1)))]
+        return pa.StructArray.from_arrays(found, ["cell", "angle"])
+
+    return nearest("vector")
+
 
+def _worth_visiting(centres: np.ndarray, radii: np.ndarray, to_beat: Column) -> Column:
+    """The cells in which some member could be more similar to the row than ``to_beat``."""
 
-def _angles_to(centres: np.ndarray) -> Column:
-    @F.arrow_udf("array<double>")
-    def angles(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<int>")
+    def promising(vectors: pa.Array, bounds: pa.Array) -> pa.Array:
+        cells = []
         matrix = vectors.flatten().to_numpy().reshape(-1, centres.shape[1])
-        values = np.arccos(np.clip(matrix @ centres.T, -1, 1))
-        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(centres)), values.ravel())
+        for vector, bound in zip(matrix, bounds.to_numpy()):
+            closest_possible = np.arccos(np.clip(centres @ vector, -1, 1)) - radii
+            cells.append(np.flatnonzero(closest_possible < np.arccos(bound)))
+        return pa.array(cells, pa.list_(pa.int32()))
 
-    return angles("vector")
+    return promising("vector", to_beat)
 
 
 def _search(rows: DataFrame, keys: list[str], k: int) -> DataFrame:

@@ -17,6 +17,7 @@ from vacancylens.models.features import (
     skill_tokens,
     split_by_first_seen,
 )
+from vacancylens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +48,7 @@ def predict_roles(master: DataFrame, cutoff: date) -> Estimates:
         F.lit(roles)[F.col("prediction").cast("int")].alias("predicted_role"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
+    predictions = materialize(predictions, "predictions")
     scores = predictions.agg(
         F.count("*"),
         F.avg((F.col("job_role") == F.col("predicted_role")).cast("int")),

@@ -74,6 +74,7 @@ def estimate_salaries(master: DataFrame, cutoff: date, max_features: int = 512)
     predictions = model.transform(vectorizer.transform(held_out)).select(
         "link", stated, (median * F.exp(clipped)).alias("estimated_salary")
     )
+    predictions = materialize(predictions, "predictions")
     errors = predictions.where(stated.isNotNull()).agg(
         F.count("*"), F.avg(F.abs(stated - F.col("estimated_salary"))), F.avg(F.abs(stated - median))
     )

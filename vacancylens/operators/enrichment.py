@@ -17,8 +17,14 @@ from vacancylens.functions.phrases import match_phrases
 from vacancylens.functions.technologies import or_fallback
 from vacancylens.functions.titles import experience_level
 from vacancylens.functions.values import or_default
-from vacancylens.operators.pages import combine_frames, frame_texts, main_frames, pages_at, per_frame
-from vacancylens.operators.relational import distinct_keys, salted_lookup
+from vacancylens.operators.pages import (
+    frame_texts,
+    joined_text,
+    main_frames,
+    per_frame,
+    texts_in_order,
+)
+from vacancylens.operators.relational import salted_lookup
 from vacancylens.sources.scratch import materialize
 
 # An outside page of at most this many characters is a cookie wall or an error, not an advertisement.
@@ -52,29 +58,31 @@ def _needs_external_text() -> Column:
     return _is_web_address("external_url") & (on_partner_portal | ~informative.eqNullSafe(True))
 
 
+def _read_pages(
+    postings: DataFrame, pages: DataFrame, vocabulary: Sequence[V.Phrase], keep_text: bool
+) -> DataFrame:
+    """``url``, ``is_outside`` and ``findings`` for the pages that the postings name, in one scan."""
+    addresses = F.expr("stack(2, link, false, external_url, true) AS (url, is_outside)")
+    wanted = postings.select(addresses).where(_is_web_address("url")).distinct()
+    frames = frame_texts(pages.join(wanted, "url").where("is_outside OR frame_index = 0"))
+    # Grouping by a struct rather than by the join key leaves Spark free to split a skewed join.
+    grouped = frames.groupBy(F.xxhash64("url"), F.struct("url", "is_outside").alias("page"))
+    text = F.when(F.col("page.is_outside"), joined_text("texts")).otherwise(F.get("texts", 0))
+    texts = grouped.agg(texts_in_order().alias("texts")).select("page.*", text.alias("text"))
+    is_stub = F.col("is_outside") & (F.length("text") <= MAX_STUB_LENGTH)
+    findings = F.when(~is_stub, _findings("text", vocabulary, keep_text))
+    return texts.select("url", "is_outside", findings.alias("findings"))
+
+
 def attach_pages(
     postings: DataFrame, pages: DataFrame, vocabulary: Sequence[V.Phrase], keep_text: bool = False
 ) -> DataFrame:
     """Add the findings on each posting's ``own`` and ``outside`` page; null where there is none."""
     postings = materialize(postings, "postings")
-
-    own_pages = pages_at(main_frames(pages), postings.where(_is_web_address("link")), "link")
-    own = frame_texts(own_pages).select(
-        F.col("url").alias("link"), _findings("page_text", vocabulary, keep_text).alias("own")
-    )
-
-    portals = distinct_keys(postings.where(_is_web_address("external_url")), "external_url")
-    outside = (
-        combine_frames(pages_at(pages, portals, "external_url"))
-        .where(F.col("characters") > MAX_STUB_LENGTH)
-        .select(
-            F.col("url").alias("external_url"),
-            _findings("combined_text", vocabulary, keep_text).alias("outside"),
-        )
-    )
-
-    with_outside = salted_lookup(postings, outside, ["external_url"], spread_by="link")
-    return with_outside.join(own.distinct(), "link", "left")
+    read = materialize(_read_pages(postings, pages, vocabulary, keep_text), "findings")
+    own = read.where("NOT is_outside").selectExpr("url AS link", "findings AS own")
+    outside = read.where("is_outside").selectExpr("url AS external_url", "findings AS outside")
+    return salted_lookup(postings, outside, ["external_url"], "link").join(own, "link", "left")
 
 
 def choose_page(attached: DataFrame) -> DataFrame:

@@ -36,12 +36,14 @@ def group_by_link(rows: DataFrame) -> GroupedData:
     return rows.groupBy(F.xxhash64("link").alias("link_hash"), "link")
 
 
-def newest_run(sightings: DataFrame) -> DataFrame:
+def newest_run(sightings: DataFrame, required: bool = True) -> DataFrame:
     """The rows of the newest run, however late it landed. The filter reaches the scan."""
     newest = sightings.agg(F.max("extracted_at")).first()[0]
-    if newest is None:
+    if newest is not None:
+        return sightings.where(F.col("extracted_at") == timestamp_literal(newest))
+    if required:
         raise NoSnapshotError("no raw snapshot has been landed")
-    return sightings.where(F.col("extracted_at") == timestamp_literal(newest))
+    return sightings.limit(0)
 
 
 def one_per_run(sightings: DataFrame) -> DataFrame:
@@ -59,9 +61,9 @@ def last_sightings(sightings: DataFrame) -> DataFrame:
     return keep_first(drop_keyless(sightings), ["link"], [F.desc("extracted_at"), F.desc("row_id")])
 
 
-def latest_snapshot(sightings: DataFrame) -> DataFrame:
-    """The newest run with one row per link."""
-    return last_sightings(newest_run(sightings))
+def latest_snapshot(sightings: DataFrame, required: bool = True) -> DataFrame:
+    """The newest run with one row per link. Fails if there is none and one is ``required``."""
+    return last_sightings(newest_run(sightings, required))
 
 
 def one_per_link(master: DataFrame) -> DataFrame:

@@ -23,39 +23,41 @@ FRAME = ["url", "frame_index"]
 def frame_texts(pages: DataFrame) -> DataFrame:
     """Each frame's ``page_text``: the stored text, else the visible text of its markup, else ''."""
     return pages.select(
-        *FRAME,
+        "*",
         F.coalesce("text", visible_text("html"), F.lit("")).alias("page_text"),
-        (F.col("text").isNull() & F.col("html").isNotNull()).alias("from_html"),
-    )
+        F.expr("text IS NULL AND html IS NOT NULL").alias("from_html"),
+    ).drop("text", "html")
 
 
 def main_frames(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("frame_index") == 0)
 
 
-def pages_at(pages: DataFrame, postings: DataFrame, address: str) -> DataFrame:
-    """The pages that some posting names in its ``address`` column."""
-    return pages.join(postings.select(F.col(address).alias("url")), "url", "left_semi")
-
-
 def per_frame(pages: DataFrame, *findings: Column | str) -> DataFrame:
     """One row per distinct frame, with expressions over the columns of ``frame_texts``."""
     return frame_texts(pages).select(*FRAME, *findings).distinct()
 
 
-def combine_frames(pages: DataFrame) -> DataFrame:
-    """One text per address: its non-empty frames in order, each after a line feed.
+def texts_in_order() -> Column:
+    """Aggregates the rows of ``frame_texts`` into their non-empty texts, by frame index.
 
-    Outside portals often embed the advertisement in a frame. Collecting into a set removes copies
-    of a frame before the shuffle, so a group is never larger than the text it yields.
+    Collecting into a set removes copies of a frame before the shuffle, so a group is never larger
+    than the page that it stands for.
     """
     frames = F.collect_set(F.struct("frame_index", "page_text"))
-    texts = F.array_remove(F.sort_array(frames)["page_text"], "")
-    grouped = frame_texts(pages).groupBy("url").agg(texts.alias("texts"))
+    return F.array_remove(F.sort_array(frames)["page_text"], "")
+
+
+def joined_text(texts: str) -> Column:
+    """The texts as one, each after a line feed."""
+    return F.concat_ws("\n", F.lit(""), texts)
+
+
+def combine_frames(pages: DataFrame) -> DataFrame:
+    """One text per address. Outside portals often embed the advertisement in a frame."""
+    grouped = frame_texts(pages).groupBy("url").agg(texts_in_order().alias("texts"))
     combined = grouped.select(
-        "url",
-        F.concat_ws("\n", F.lit(""), "texts").alias("combined_text"),
-        F.size("texts").alias("frames"),
+        "url", joined_text("texts").alias("combined_text"), F.size("texts").alias("frames")
     )
     return combined.withColumn("characters", F.length("combined_text"))
 
@@ -80,7 +82,8 @@ def language_demand(
 ) -> DataFrame:
     """Per language, the number of distinct links whose own page asks for it."""
     matched = match_phrases("page_text", found=language_phrases(vocabulary))["found"]
-    own_pages = pages_at(main_frames(pages), distinct_keys(postings, "link"), "link")
+    links = distinct_keys(postings, "link")
+    own_pages = main_frames(pages).join(links, F.col("url") == F.col("link"), "left_semi")
     frames = per_frame(own_pages, matched.alias("languages"))
     counts = frames.select(F.explode_outer("languages").alias("language")).groupBy("language")
     return counts.agg(F.count("*").alias("mentions")).where(F.col("language").isNotNull())

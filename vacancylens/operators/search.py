@@ -9,10 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from vacancylens import schemas
 from vacancylens import vocabulary as V
-from vacancylens.functions.documents import parse_json
+from vacancylens.functions.documents import outline, parse_json
 from vacancylens.functions.geography import location_label
 from vacancylens.functions.titles import is_relevant_title
 from vacancylens.functions.values import let, non_empty, or_default
@@ -39,14 +40,25 @@ class SearchRules:
 DEFAULT_RULES = SearchRules()
 
 
-def parse_pages(responses: DataFrame) -> DataFrame:
-    """Replace each body by its ``results`` and their number, ``listings``; null if it failed."""
-    results = let(
-        parse_json("body", schemas.SEARCH_BODY),
+def _results(body_schema: DataType) -> Column:
+    return let(
+        parse_json("body", body_schema),
         lambda body: F.when(body.isNotNull(), F.coalesce(body["ergebnisliste"], F.array())),
     )
-    pages = responses.select(*PAGE, "term", "fetched_at", results.alias("results"))
-    return pages.withColumn("listings", F.array_size("results"))
+
+
+def parse_pages(responses: DataFrame) -> DataFrame:
+    """Replace each body by its ``results`` and their number, ``listings``; null if it failed.
+
+    A step that reads only ``listings`` pays only for a lighter parse.
+    """
+    return responses.select(
+        *PAGE,
+        "term",
+        "fetched_at",
+        _results(schemas.SEARCH_BODY).alias("results"),
+        F.array_size(_results(outline(schemas.SEARCH_BODY))).alias("listings"),
+    )
 
 
 def explode_listings(pages: DataFrame) -> DataFrame:

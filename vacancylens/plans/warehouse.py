@@ -10,7 +10,7 @@ from vacancylens import schemas
 from vacancylens.operators.quality import check_staging
 from vacancylens.operators.staging import stage_master, staging_source, type_loads
 from vacancylens.operators.star import diff_staging, fact_changes
-from vacancylens.sources.master import MasterStore, export_master, import_master
+from vacancylens.sources.master import export_master, import_master, read_existing_master
 from vacancylens.sources.scratch import materialize
 from vacancylens.sources.tables import read_parquet
 from vacancylens.sources.versions import publish_table
@@ -26,18 +26,10 @@ class Loaded(NamedTuple):
     rejected: DataFrame
 
 
-def _history(spark: SparkSession, master: str) -> DataFrame:
-    """The history, which must exist: a mistyped path should not publish an empty warehouse."""
-    store = MasterStore(spark, master)
-    if not store.exists():
-        raise FileNotFoundError(f"there is no history at {master}")
-    return store.read()
-
-
 def build_star(spark: SparkSession, master: str, target: str) -> Warehouse:
     """Model the history as staging, a fact table and two bridges, replacing all of them."""
     warehouse = Warehouse(spark, target)
-    warehouse.rebuild(stage_master(_history(spark, master)))
+    warehouse.rebuild(stage_master(read_existing_master(spark, master)))
     return warehouse
 
 
@@ -48,8 +40,9 @@ def build_and_check(spark: SparkSession, master: str, target: str) -> DataFrame:
     """
     staging = build_star(spark, master, target).staging()
     report = publish_table(check_staging(staging), f"{target}/{CHECK_REPORT}")
-    for check in report.where(~F.col("passed")).collect():
-        log.warning("check %s failed %d times", check.check_name, check.failures)
+    for check in report.collect():
+        level = logging.INFO if check.passed else logging.WARNING
+        log.log(level, "%s: %d failures in %d rows", check.check_name, check.failures, check.rows_checked)
     return report
 
 
@@ -60,7 +53,7 @@ def refresh_star(spark: SparkSession, master: str, target: str, max_patches: int
     the tables are rebuilt instead, which keeps reading them cheap.
     """
     warehouse = Warehouse(spark, target)
-    staging = stage_master(_history(spark, master))
+    staging = stage_master(read_existing_master(spark, master))
     diff = materialize(diff_staging(warehouse.staging(), staging), "changes")
     if not warehouse.is_built():
         warehouse.rebuild(staging)
@@ -75,7 +68,7 @@ def refresh_star(spark: SparkSession, master: str, target: str, max_patches: int
 
 def hand_over(spark: SparkSession, master: str, export: str) -> DataFrame:
     """Export the history as JSON and load that export as the typed staging source."""
-    export_master(_history(spark, master), export)
+    export_master(read_existing_master(spark, master), export)
     return staging_source(import_master(spark, export))
 
 

@@ -35,7 +35,8 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full history records for the postings that are new in the newest snapshot."""
     tables = Tables(spark, data_dir)
-    new = history.new_postings(history.latest_snapshot(tables.sightings()), tables.master())
+    snapshot = history.latest_snapshot(tables.sightings(), required=False)
+    new = history.new_postings(snapshot, tables.master())
     return enrichment.enrich_postings(new, tables.pages(), tables.vocabulary())
 
 

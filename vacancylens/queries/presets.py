@@ -40,5 +40,5 @@ def merge_arguments(tables: Tables) -> dict:
         "pages": tables.path("job_pages"),
         "master": scratch_folder(tables.spark, "master"),
         "vocabulary": tables.vocabulary(),
-        "seed": tables.path("job_master"),
+        "seed": tables.master_path(),
     }

@@ -24,7 +24,7 @@ def stream_master(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark, "master"),
         pages=tables.path("job_pages"),
         vocabulary=tables.vocabulary(),
-        seed=tables.path("job_master"),
+        seed=tables.master_path(),
     )
     replay(job.start, _sightings(spark, data_dir))
     return job.read().select(

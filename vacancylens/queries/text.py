@@ -49,7 +49,7 @@ def experience_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_posting_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each current posting, the page that describes it and the salary that survives."""
     tables = Tables(spark, data_dir)
-    snapshot = history.latest_snapshot(tables.sightings())
+    snapshot = history.latest_snapshot(tables.sightings(), required=False)
     return enrichment.resolve_text(snapshot, tables.pages(), tables.vocabulary())
 
 
@@ -62,5 +62,5 @@ def phrase_hit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The languages that current advertisements ask for."""
     tables = Tables(spark, data_dir)
-    current = history.drop_keyless(history.newest_run(tables.sightings()))
+    current = history.drop_keyless(history.newest_run(tables.sightings(), required=False))
     return pages.language_demand(current, tables.pages(), tables.vocabulary())

@@ -63,7 +63,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         pages=tables.path("job_pages"),
         lake=scratch_folder(spark, "lake"),
         vocabulary=tables.vocabulary(),
-        seed=tables.path("job_master"),
+        seed=tables.master_path(),
     )
     return refreshed.star.fact_with_bridge_sizes()
 

@@ -58,8 +58,9 @@ def unpack_archive(archive: DataFrame, folder: str) -> int:
     """Restore each row of an archive table as a file in ``folder``, and return their number.
 
     Spark's writers cannot name files, so tasks write through Arrow's file systems. A file gets its
-    name only once it is complete, which makes repeated task attempts harmless. Names are
-    percent-encoded where they would leave the folder, be hidden from Spark or suggest compression.
+    name only once it is complete and an existing one is left alone, which makes repeated task
+    attempts harmless. Names are percent-encoded where they would leave the folder, be hidden from
+    Spark or suggest compression.
     """
     location = Location(archive.sparkSession, folder)
     location.make_folder()
@@ -71,6 +72,8 @@ def unpack_archive(archive: DataFrame, folder: str) -> int:
             for name, content in zip(batch["file_name"], batch["content"]):
                 quoted = quote(name.as_py(), safe="")
                 safe = re.sub(r"^[._]|\.(?!json$)", lambda mark: f"%{ord(mark[0]):X}", quoted)
+                if files.get_file_info(f"{root}/{safe}").is_file:
+                    continue
                 draft = f"{root}/_draft-{uuid.uuid4().hex}"
                 with files.open_output_stream(draft) as stream:
                     stream.write((content.as_py() or "").encode())

@@ -34,12 +34,17 @@ class Location:
         return self._fs.isFile(self._path)
 
     def children(self) -> list[str]:
-        """Sorted names in the folder, without those that Spark hides. None if it is missing."""
+        """Sorted names in the folder, without those that Spark hides. Empty if it is missing."""
         if not self._fs.isDirectory(self._path):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_child(self, pattern: str) -> "Location | None":
+        """The last child by name that matches a glob pattern. Cheap even among very many."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -60,6 +60,14 @@ class MasterStore:
         self._versions.publish([folder], **_manifest(source, total))
 
 
+def read_existing_master(spark: SparkSession, location: str) -> DataFrame:
+    """The history for a job that only reads it: a mistyped path must not publish empty tables."""
+    store = MasterStore(spark, location)
+    if not store.exists():
+        raise FileNotFoundError(f"there is no history at {location}")
+    return store.read()
+
+
 def export_master(master: DataFrame, location: str, source: str = DEFAULT_SOURCE) -> None:
     """Publish the history as JSON lines, for a warehouse to load."""
     spark = master.sparkSession

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vacancylens import schemas
+from vacancylens.sources.filesystem import Location
 from vacancylens.vocabulary import Phrase
 
 # A vocabulary travels with every task, so a table beyond this size is taken for a mistake.
@@ -61,6 +62,11 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def master_path(self) -> str | None:
+        """Where a merge finds the history to start from; None before the first merge."""
+        path = self.path("job_master")
+        return path if Location(self.spark, path).exists() else None
+
     def search_responses(self) -> DataFrame:
         return read_search_responses(self.spark, self.path("search_responses"))
 

@@ -46,10 +46,10 @@ class VersionedFolder:
         self.current = self._newest()
 
     def _newest(self) -> Version:
-        names = self._manifests.children()
-        if not names:
+        manifest = self._manifests.last_child("[0-9]*.json")
+        if manifest is None:
             return Version()
-        facts = (self._manifests / names[-1]).read_json()
+        facts = manifest.read_json()
         folders = tuple(f"{self.root}/{folder}" for folder in facts.pop("folders"))
         return Version(facts.pop("version"), folders, facts)
 
@@ -73,12 +73,12 @@ class VersionedFolder:
         self.current = version
 
 
-def publish_table(rows: DataFrame, location: str) -> DataFrame:
+def publish_table(rows: DataFrame, location: str, **facts: Any) -> DataFrame:
     """Replace the Parquet table at ``location`` with ``rows``, and return it read back."""
     versions = VersionedFolder(rows.sparkSession, location)
     folder = versions.new_folder()
     rows.write.parquet(folder)
-    versions.publish([folder])
+    versions.publish([folder], **facts)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

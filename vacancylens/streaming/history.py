@@ -20,7 +20,7 @@ from vacancylens.sources.tables import read_pages
 from vacancylens.streaming.runtime import start_stream
 from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
 
-# To judge a late row, the history must remember which sighting set each refreshed field, and
+# To place a late row, the history must remember which sighting set each refreshed field, and
 # whether first_seen is the stream's own. Readers of the 26 fields never see these columns.
 _SET_BY = {name: f"{name}_set_by" for name in REFRESHED}
 _SIGHTING = schemas.record(extracted_at=schemas.TIMESTAMP, row_id=schemas.LONG, value=schemas.STRING)
