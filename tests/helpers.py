@@ -4,6 +4,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -101,6 +102,18 @@ def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Set ``spark.sql.*`` options that are otherwise unset, for the duration of a block."""
+    for key, value in values.items():
+        spark.conf.set(f"spark.sql.{key}", value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(f"spark.sql.{key}")
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution ended with."""
     rows.collect()

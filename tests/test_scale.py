@@ -2,30 +2,21 @@
 
 import random
 import re
-from contextlib import contextmanager
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, final_plan, run_sql, table, tuples
+from tests.helpers import bag, final_plan, run_sql, settings, table, tuples
 from vacancylens.analytics import search_terms, vacancies
-from vacancylens.operators import graph, relational
-from vacancylens.queries import market_sql
+from vacancylens.operators import graph, history, relational
+from vacancylens.plans.history import bucket_history, merge_latest
+from vacancylens.queries import history_sql, market_sql, presets
 from vacancylens.queries.catalog import QUERIES
 from vacancylens.schemas import LONG, STRING, record
+from vacancylens.sources.master import MasterStore
 from vacancylens.sources.tables import Tables
-
-
-@contextmanager
-def settings(spark, values: dict):
-    for key, value in values.items():
-        spark.conf.set(f"spark.sql.{key}", value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(f"spark.sql.{key}")
+from vacancylens.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -120,6 +111,28 @@ def test_term_overlap_is_exact_however_links_are_split(spark, max_rare_finders):
     assert tuples(search_terms.term_overlap(finds, max_rare_finders)) == expected
 
 
+def test_a_bucketed_history_is_merged_without_shuffling_it(spark, awkward_tables, tmp_path):
+    tables, location = Tables(spark, awkward_tables), str(tmp_path / "the history")
+    MasterStore(spark, location).publish(tables.master())
+    bucket_history(spark, location, 3)
+
+    with settings(spark, {"autoBroadcastJoinThreshold": "-1"}):
+        merged = merge_latest(spark, **presets.merge_arguments(tables) | {"master": location})
+        plan = final_plan(history.refresh_seen(merged, history.latest_snapshot(tables.sightings())))
+        assert history.new_postings(tables.master(), merged).count() == 1, "only the empty link"
+
+    assert "Exchange" not in plan[: plan.index("Bucketed: true")]
+    assert bag(merged.drop("processed_at")) == bag(run_sql(awkward_tables, history_sql.MERGE_MASTER)[1])
+    assert len(merged.inputFiles()) <= 2 * 3
+    assert spark.catalog.listTables() == []
+
+
+def test_an_unused_bridge_is_not_read(spark, awkward_tables):
+    market = Warehouse(spark, presets.published_warehouse(spark, awkward_tables)).star().market()
+    assert final_plan(market.select("company")).count("FileScan") == 1
+    assert final_plan(market.select("company", "technologies")).count("FileScan") == 2
+
+
 @pytest.mark.parametrize(
     "name, costly_step",
     [

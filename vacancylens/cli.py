@@ -68,6 +68,7 @@ _OPTIONS = {
     "--interval": {"help": "keep running, e.g. '5 minutes' (default: catch up and stop)"},
     "--batch-size": {"type": int, "default": 2**36, "help": "most input bytes per batch"},
     "--max-late-days": {"type": int, "help": "drop later rows and their state (default: never)"},
+    "--buckets": {"type": int, "required": True, "help": "about one per 500 MB of history"},
     "--cutoff": {"type": date.fromisoformat, "required": True, "help": "first day not learned from"},
     "--clusters": {"type": int, "default": 8, "help": "number of clusters"},
     "model": {"choices": list(MODELS)},
@@ -160,6 +161,12 @@ def _import_history(spark: SparkSession, args: Arguments) -> None:
     history.adopt_history(spark, args.json, args.master, args.source)
 
 
+@_command("bucket-history", "--master --buckets")
+def _bucket_history(spark: SparkSession, args: Arguments) -> None:
+    """Store the history bucketed by link, so that merges need not shuffle it."""
+    history.bucket_history(spark, args.master, args.buckets)
+
+
 @_command("export-history", "--master --json")
 def _export_history(spark: SparkSession, args: Arguments) -> None:
     """Export the history as JSON lines."""

@@ -6,11 +6,11 @@ and the two ``REFRESHED`` fields change, and a link that disappears stays as it
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from vacancylens import schemas
 from vacancylens.functions.values import non_empty, timestamp_literal
 from vacancylens.operators.enrichment import enrich_postings
 from vacancylens.operators.relational import keep_first
@@ -23,6 +23,13 @@ class NoSnapshotError(RuntimeError):
     """There is no raw snapshot to work on."""
 
 
+class Merged(NamedTuple):
+    """The history after a merge, in two parts: the links that it knew, and the new ones."""
+
+    known: DataFrame
+    added: DataFrame
+
+
 def has_link() -> Column:
     return F.coalesce(F.col("link") != "", F.lit(False))
 
@@ -97,15 +104,15 @@ def refresh_seen(master: DataFrame, seen: DataFrame) -> DataFrame:
 
 def merge_snapshot(
     master: DataFrame, snapshot: DataFrame, pages: DataFrame, vocabulary: Sequence[Phrase]
-) -> DataFrame:
+) -> Merged:
     """The history after one snapshot, which has one row per link."""
     added = enrich_postings(new_postings(snapshot, master), pages, vocabulary)
-    return refresh_seen(drop_keyless(master), snapshot).unionByName(added)
+    return Merged(refresh_seen(drop_keyless(master), snapshot), added)
 
 
 def merge_runs(
     master: DataFrame, sightings: DataFrame, pages: DataFrame, vocabulary: Sequence[Phrase]
-) -> DataFrame:
+) -> Merged:
     """The history after merging every run in turn, computed in one go.
 
     Of all that the runs say about a link, only its first sighting and the last non-empty value of
@@ -119,7 +126,7 @@ def merge_runs(
     seen = group_by_link(one_per_run(sightings)).agg(
         F.max("extracted_at").alias("extracted_at"), *last_values
     )
-    return refresh_seen(drop_keyless(master).unionByName(added), seen).selectExpr(*schemas.MASTER.names)
+    return Merged(refresh_seen(drop_keyless(master), seen), refresh_seen(added, seen))
 
 
 def merge_counts(sightings: DataFrame, master: DataFrame) -> DataFrame:

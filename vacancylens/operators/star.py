@@ -93,8 +93,13 @@ class StarSchema(NamedTuple):
         # collect_list skips nulls; inside a struct, a null name keeps its place.
         names = F.collect_list(F.struct("tech_name"))["tech_name"].alias("technologies")
         asked = F.collect_list(F.struct("requirement_name", "requirement_category"))
-        return self.fact.join(self.technologies.groupBy("job_id").agg(names), "job_id", "left").join(
-            self.requirements.groupBy("job_id").agg(asked.alias("requirements")), "job_id", "left"
+        # Ids share a long prefix and sort faster behind their hash.
+        key = ["id_hash", "job_id"]
+        fact, technologies, requirements = (t.withColumn("id_hash", F.xxhash64("job_id")) for t in self)
+        return (
+            fact.join(technologies.groupBy(key).agg(names), key, "left")
+            .join(requirements.groupBy(key).agg(asked.alias("requirements")), key, "left")
+            .drop("id_hash")
         )
 
     def fact_with_bridge_sizes(self) -> DataFrame:

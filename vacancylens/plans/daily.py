@@ -42,7 +42,8 @@ def daily_refresh(
 
     raw, history = SnapshotStore(spark, snapshots), MasterStore(spark, master, seed)
     pending = raw.sightings([run for run in raw.runs() if landed and run >= landed[0]])
-    history.publish(merge_runs(history.read(), pending, read_pages(spark, pages), vocabulary), source)
+    merged = merge_runs(history.read(), pending, read_pages(spark, pages), vocabulary)
+    history.publish_merge(*merged, source)
 
     checks = build_and_check(spark, master, warehouse)
     return Refreshed(Warehouse(spark, warehouse).star(), checks)

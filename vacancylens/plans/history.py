@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens import schemas
 from vacancylens.operators import history
-from vacancylens.sources.master import MasterStore, import_master
+from vacancylens.sources.master import MasterStore, import_master, read_existing_master
 from vacancylens.sources.snapshots import DEFAULT_SOURCE, read_sightings
 from vacancylens.sources.tables import empty_table, read_pages
 from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
@@ -32,7 +32,7 @@ def merge_latest(
     store = MasterStore(spark, master, seed)
     before = empty_table(spark, schemas.MASTER) if rebuild else store.read()
     merged = history.merge_snapshot(before, snapshot, read_pages(spark, pages), vocabulary)
-    store.publish(merged, source)
+    store.publish_merge(*merged, source)
     return store.read()
 
 
@@ -49,7 +49,7 @@ def backfill(
     store = MasterStore(spark, master, seed)
     sightings = read_sightings(spark, snapshots)
     merged = history.merge_runs(store.read(), sightings, read_pages(spark, pages), vocabulary)
-    store.publish(merged, source)
+    store.publish_merge(*merged, source)
     return store.read()
 
 
@@ -60,3 +60,9 @@ def adopt_history(
     store = MasterStore(spark, master)
     store.publish(history.one_per_link(import_master(spark, exported)), source)
     return store.read()
+
+
+def bucket_history(spark: SparkSession, master: str, buckets: int) -> None:
+    """Republish the history bucketed by link. From then on, no merge has to shuffle it."""
+    store = MasterStore(spark, master, buckets=buckets)
+    store.publish(read_existing_master(spark, master), store.manifest().get("source", DEFAULT_SOURCE))

@@ -1,0 +1,41 @@
+"""Parquet folders that are bucketed by a key, so that joins on it need not shuffle them.
+
+Spark knows about buckets only through its catalog. The folder is therefore registered as an external
+table of a unique name for just as long as it takes to write it or to plan a scan of it.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from vacancylens.functions.values import sql_string
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    name = f"vacancylens_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        # Dropping an external table leaves its files alone.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
+    """Each task writes a file for every bucket that it holds, so partition ``rows`` by ``key``."""
+    with _catalog_entry(rows.sparkSession) as name:
+        rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=folder)
+
+
+def read_bucketed(
+    spark: SparkSession, folder: str, schema: StructType, key: str, buckets: int
+) -> DataFrame:
+    with _catalog_entry(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
+            f" CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION {sql_string(folder)}"
+        )
+        return spark.table(name)

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on the session's Hadoop file systems."""
 
+import copy
 import json
 import posixpath
 import uuid
@@ -11,21 +12,26 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder. ``location / "name"`` is a child, and ``str(location)`` its full URI."""
 
-    def __init__(self, spark: SparkSession, path: "str | Location"):
-        self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
-        self._uri = self._path.toString()
+        self._uri = self._fs.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self._uri
 
-    def __repr__(self) -> str:
-        return f"Location({self._uri!r})"
-
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self._uri}/{name}")
+        return self._at(f"{self._uri}/{name}")
+
+    def _at(self, uri: str) -> "Location":
+        other = copy.copy(self)
+        other._uri = uri
+        return other
+
+    @property
+    def _path(self):
+        return self._new_path(self._uri)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -70,7 +76,7 @@ class Location:
 
     def create_json(self, value: Any) -> None:
         """Write a small new file that appears complete or not at all. Fails if it exists."""
-        draft = Location(self.spark, f"{posixpath.dirname(self._uri)}/_draft-{uuid.uuid4().hex}")
+        draft = self._at(f"{posixpath.dirname(self._uri)}/_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(json.dumps(value, indent=2).encode())

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from vacancylens import schemas
 from vacancylens.functions.documents import parse_json
+from vacancylens.sources.buckets import read_bucketed, write_bucketed
 from vacancylens.sources.json_lines import read_json_lines, write_json_lines
 from vacancylens.sources.snapshots import DEFAULT_SOURCE
 from vacancylens.sources.tables import empty_table, read_parquet
@@ -27,12 +28,21 @@ class MasterStore:
 
     Until the first version is published, the history is a plain Parquet table at ``location`` if
     there is one, else the one at ``seed``, else empty. Damaged data is never taken for empty.
+
+    With ``buckets``, the history is stored bucketed by link, and later merges shuffle only the
+    snapshot instead of the whole history. The choice is remembered in the manifest.
     """
 
-    def __init__(self, spark: SparkSession, location: str, seed: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, seed: str | None = None, buckets: int | None = None
+    ):
         self._spark = spark
         self._seed = seed
         self._versions = VersionedFolder(spark, location)
+        self.buckets = buckets or self._stored_buckets()
+
+    def _stored_buckets(self) -> int | None:
+        return self._versions.current.facts.get("buckets")
 
     def exists(self) -> bool:
         return bool(self._versions.current or self._seed) or self._versions.holds_plain_files()
@@ -43,7 +53,10 @@ class MasterStore:
 
     def read(self, schema: StructType = schemas.MASTER) -> DataFrame:
         if self._versions.current:
-            return read_parquet(self._spark, self._versions.current.folders, schema)
+            (folder,) = self._versions.current.folders
+            if buckets := self._stored_buckets():
+                return read_bucketed(self._spark, folder, schema, "link", buckets)
+            return read_parquet(self._spark, folder, schema)
         plain = str(self._versions.root) if self._versions.holds_plain_files() else self._seed
         if plain is None:
             return empty_table(self._spark, schema)
@@ -54,10 +67,26 @@ class MasterStore:
 
     def publish(self, master: DataFrame, source: str = DEFAULT_SOURCE) -> None:
         """Replace the history whole. ``master`` may be derived from ``read()``."""
+        self._write(self._by_bucket(master), source)
+
+    def publish_merge(self, known: DataFrame, added: DataFrame, source: str = DEFAULT_SOURCE) -> None:
+        """Like ``publish``, for ``known`` rows that come from ``read()`` and so need no shuffle."""
+        if self.buckets == self._stored_buckets():
+            self._write(known.unionByName(self._by_bucket(added)), source)
+        else:
+            self.publish(known.unionByName(added), source)
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, "link") if self.buckets else rows
+
+    def _write(self, master: DataFrame, source: str) -> None:
         folder = self._versions.new_folder()
-        master.write.parquet(folder)
+        if self.buckets:
+            write_bucketed(master, folder, "link", self.buckets)
+        else:
+            master.write.parquet(folder)
         total = read_parquet(self._spark, folder, schemas.MASTER).count()
-        self._versions.publish([folder], **_manifest(source, total))
+        self._versions.publish([folder], buckets=self.buckets, **_manifest(source, total))
 
 
 def read_existing_master(spark: SparkSession, location: str) -> DataFrame:

@@ -10,6 +10,7 @@ from vacancylens import schemas
 from vacancylens.operators.enrichment import enrich_postings
 from vacancylens.operators.history import (
     REFRESHED,
+    Merged,
     drop_keyless,
     first_sightings,
     group_by_link,
@@ -31,16 +32,14 @@ TRACKED_MASTER = schemas.record(
 
 def fold_arrivals(
     master: DataFrame, arrivals: DataFrame, pages: DataFrame, vocabulary: Sequence[Phrase]
-) -> DataFrame:
+) -> Merged:
     """The tracked history after some sightings.
 
     Every update is a minimum or a maximum, so neither order nor repetition matters.
     """
     unseen = first_sightings(new_postings(arrivals, master))
-    added = enrich_postings(unseen, pages, vocabulary).drop(*REFRESHED)
-    known = drop_keyless(master).unionByName(
-        added.withColumn("found_by_stream", F.lit(True)), allowMissingColumns=True
-    )
+    unset = {name: F.lit(None).cast(TRACKED_MASTER[name].dataType) for name in (*_SET_BY, *_SET_BY.values())}
+    added = enrich_postings(unseen, pages, vocabulary).withColumns({"found_by_stream": F.lit(True), **unset})
 
     def latest(name: str):
         sighting = F.struct("extracted_at", "row_id", F.col(name).alias("value"))
@@ -57,7 +56,11 @@ def fold_arrivals(
         **{name: F.coalesce(sighting["value"], name) for name, sighting in set_by.items()},
         **{_SET_BY[name]: sighting for name, sighting in set_by.items()},
     }
-    return known.join(seen, "link", "left").withColumns(updates).selectExpr(*TRACKED_MASTER.names)
+
+    def updated(rows: DataFrame) -> DataFrame:
+        return rows.join(seen, "link", "left").withColumns(updates).selectExpr(*TRACKED_MASTER.names)
+
+    return Merged(updated(drop_keyless(master)), updated(added))
 
 
 class LiveHistory:
@@ -89,4 +92,5 @@ class LiveHistory:
     def _merge(self, arrivals: DataFrame, batch_id: int) -> None:
         store = MasterStore(self._spark, self._location, self._seed)
         pages = read_pages(self._spark, self._pages)
-        store.publish(fold_arrivals(store.read(TRACKED_MASTER), arrivals, pages, self._vocabulary))
+        merged = fold_arrivals(store.read(TRACKED_MASTER), arrivals, pages, self._vocabulary)
+        store.publish_merge(*merged)
