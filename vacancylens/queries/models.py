@@ -2,29 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacancylens.models import clusters, employer_names, forecast, peers, roles, salaries, skills
+from vacancylens.models import employer_names, forecast, peers, roles, salaries, skills
+from vacancylens.plans.models import publish_clusters, publish_estimates
 from vacancylens.queries.presets import (
     FIRST_HELD_OUT_DAY,
     FORECAST_TRAINING_DAYS,
     default_selection,
 )
+from vacancylens.sources.scratch import scratch_folder
 from vacancylens.sources.tables import Tables
 
 
+def _locations(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The history that a model job reads, and the place that it publishes to."""
+    return Tables(spark, data_dir).path("job_master"), scratch_folder(spark, "model")
+
+
 def predict_job_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role that each recent advertisement's skills point to."""
-    return roles.predict_roles(Tables(spark, data_dir).master(), FIRST_HELD_OUT_DAY).predictions
+    return publish_estimates(spark, roles.predict_roles, *_locations(spark, data_dir), FIRST_HELD_OUT_DAY)
 
 
 def estimate_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated yearly pay for each recent advertisement."""
-    master = Tables(spark, data_dir).master()
-    return salaries.estimate_salaries(master, FIRST_HELD_OUT_DAY).predictions
+    model = salaries.estimate_salaries
+    return publish_estimates(spark, model, *_locations(spark, data_dir), FIRST_HELD_OUT_DAY)
 
 
 def cluster_tech_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertisements grouped into eight typical skill profiles."""
-    return clusters.cluster_stacks(Tables(spark, data_dir).master()).assignments
+    return publish_clusters(spark, *_locations(spark, data_dir))
 
 
 def forecast_tech_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from vacancylens.streaming.sessions import PostingSessions
 from vacancylens.streaming.volumes import CityWeeks, EmployerVolume
 
 
-def _sightings(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed.in_order_of(spread(Tables(spark, data_dir).sightings()), "landed_at")
+def _sightings(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
+    """Every sighting, with its run, its link and the other columns that a job reads."""
+    rows = Tables(spark, data_dir).sightings().select("landed_at", "extracted_at", "link", *columns)
+    return Feed.in_order_of(spread(rows), "landed_at")
 
 
 def stream_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def stream_master(spark: SparkSession, data_dir: str) -> DataFrame:
         vocabulary=tables.vocabulary(),
         seed=tables.master_path(),
     )
-    replay(job.start, _sightings(spark, data_dir))
+    replay(job.start, Feed.in_order_of(spread(tables.sightings()), "landed_at"))
     return job.read().select(
         "link",
         "first_seen",
@@ -57,14 +59,14 @@ def stream_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_employer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employer's sightings, postings and remote postings per day."""
     job = EmployerVolume(spark, scratch_folder(spark, "employer-volume"))
-    replay(job.start, _sightings(spark, data_dir))
+    replay(job.start, _sightings(spark, data_dir, "row_id", "company", "remote_status"))
     return job.read()
 
 
 def stream_city_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's postings in every window of seven days."""
     job = CityWeeks(spark, scratch_folder(spark, "city-weeks"))
-    replay(job.start, _sightings(spark, data_dir))
+    replay(job.start, _sightings(spark, data_dir, "location"))
     return job.read()
 
 
