@@ -1,11 +1,15 @@
 """The jobs end to end, as the command line runs them."""
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.helpers import bag, day, land, listing, page, response, sighting, tuples, write_table
 from vacancylens import schemas
 from vacancylens.cli import main
+from vacancylens.queries.catalog import QUERIES
 from vacancylens.sources.versions import VersionedFolder, read_published
 from vacancylens.sources.warehouse import Warehouse
 from vacancylens.streaming.sessions import PostingSessions
@@ -69,3 +73,8 @@ def test_estimates_are_published_with_their_score(spark, tmp_path, cli, awkward_
 def test_a_query_prints_its_rows(cli, awkward_tables, capsys):
     assert cli(f"query top_employers --tables {awkward_tables}") == 0
     assert "Acme" in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", documented, re.MULTILINE) == list(QUERIES)

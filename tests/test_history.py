@@ -1,18 +1,20 @@
 """Enrichment and the merges. Page texts are made up."""
 
 import json
+from collections import Counter
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.helpers import bag, day, page, sighting, table, tuples, write_table
 from vacancylens import schemas
 from vacancylens.operators import enrichment, history
+from vacancylens.operators.pages import compare_vocabularies, tag_technologies
 from vacancylens.plans.history import adopt_history, backfill, merge_latest
 from vacancylens.sources.master import CorruptMasterError, MasterStore, export_master, import_master
 from vacancylens.sources.tables import Tables
-from vacancylens.vocabulary import DEFAULT_VOCABULARY, FALLBACK_LABEL
+from vacancylens.vocabulary import DEFAULT_VOCABULARY, FALLBACK_LABEL, Phrase
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 A, B, C = (f"https://jobs.example/{name}" for name in "abc")
@@ -86,6 +88,19 @@ def test_which_page_describes_a_posting(spark):
     ]
 
 
+def test_a_vocabulary_change_is_measured_like_tagging_twice(spark, awkward_tables):
+    pages = Tables(spark, awkward_tables).pages()
+    edited = [p._replace(whole_word=True) for p in DEFAULT_VOCABULARY] + [Phrase("technology", "Scrum", "scrum")]
+    old, new = (
+        {(row.url, row.frame_index, name) for row in tagged.collect() for name in row.technologies}
+        for tagged in (tag_technologies(pages, DEFAULT_VOCABULARY), tag_technologies(pages, edited))
+    )
+    counts = [Counter(name for *_, name in tags) for tags in (old & new, new - old, old - new)]
+    assert all(counts)
+    expected = [(name, *(count[name] for count in counts)) for name in sorted(set().union(*counts))]
+    assert tuples(compare_vocabularies(pages, DEFAULT_VOCABULARY, edited)) == expected
+
+
 def test_daily_merges_refresh_three_fields_and_can_be_repeated(spark, locations):
     for days in (1, 2, 3):
         master = merge_latest(spark, **locations(days))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import tuples, write_table
 from vacancylens import schemas
+from vacancylens.session import default_settings
 from vacancylens.sources import scratch, tables
+from vacancylens.sources.filesystem import Location
 from vacancylens.sources.versions import (
     ConcurrentPublishError,
     VersionedFolder,
@@ -68,3 +70,27 @@ def test_an_oversized_vocabulary_is_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PHRASES", 2)
     with pytest.raises(ValueError, match="more than 2"):
         tables.read_vocabulary(spark, path)
+
+
+def test_a_scope_discards_only_its_own_scratch_folders(spark):
+    outside = scratch.scratch_folder(spark, "test")
+    with scratch.scratch_scope():
+        inside = scratch.scratch_folder(spark, "test")
+        assert Location(spark, inside).exists()
+    assert Location(spark, outside).exists() and not Location(spark, inside).exists()
+
+
+def test_a_folder_is_unused_only_if_no_part_of_it_is_current(spark, tmp_path):
+    versions = VersionedFolder(spark, str(tmp_path))
+    partly_used, unused = versions.new_folder(), versions.new_folder()
+    for folder in (partly_used, unused):
+        Location(spark, folder).make_folder()
+    versions.publish([f"{partly_used}/run=1"])
+    assert versions.unused_folders() == [unused]
+
+
+def test_default_settings_yield_to_the_users_and_are_undone(spark):
+    chosen, open_choice = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with default_settings(spark, {chosen: "1", open_choice: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(open_choice)) == ("8", "5")
+    assert (spark.conf.get(chosen), spark.conf.get(open_choice, None)) == ("8", None)

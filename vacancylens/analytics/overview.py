@@ -126,6 +126,20 @@ def top_education(selection: Selection, k: int = 5) -> DataFrame:
     return most_frequent(education, "requirement_name", "mentions", k)
 
 
+def requirement_penetration(selection: Selection) -> DataFrame:
+    """Per role, the share of postings that state each requirement, governance included."""
+    # The null element stands for the posting itself and gives each role's denominator.
+    stated = F.expr("concat(coalesce(requirements, array()), array(null))")
+    counts = (
+        selection.postings.select("job_role", F.explode(stated).alias("requirement"))
+        .groupBy("job_role", "requirement.requirement_name", "requirement.requirement_category")
+        .agg(F.count("*").alias("postings"))
+    )
+    is_total = F.col("requirement_name").isNull()
+    total = F.max(F.when(is_total, F.col("postings"))).over(Window.partitionBy("job_role"))
+    return counts.withColumn("penetration_pct", percent("postings", total)).where(~is_total)
+
+
 def bridge_languages(selection: Selection) -> DataFrame:
     """Language requirements in the bridge.
 

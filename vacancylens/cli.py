@@ -1,6 +1,7 @@
 """Run a job, a report, a stream or a ready-made query from the command line."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -19,7 +20,7 @@ from vacancylens.sources.document_files import stream_document_folder
 from vacancylens.sources.master import MasterStore
 from vacancylens.sources.snapshots import DEFAULT_SOURCE
 from vacancylens.sources.tables import read_vocabulary
-from vacancylens.sources.versions import publish_table
+from vacancylens.sources.versions import VersionedFolder, publish_table
 from vacancylens.streaming.demand import NewTechDemand
 from vacancylens.streaming.history import LiveHistory
 from vacancylens.streaming.ingest import DocumentLoader, LiveSnapshots
@@ -71,6 +72,7 @@ _OPTIONS = {
     "--buckets": {"type": int, "required": True, "help": "about one per 500 MB of history"},
     "--cutoff": {"type": date.fromisoformat, "required": True, "help": "first day not learned from"},
     "--clusters": {"type": int, "default": 8, "help": "number of clusters"},
+    "location": {"help": "any location that a job has published to"},
     "model": {"choices": list(MODELS)},
     "page": {"choices": list(PAGES)},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
@@ -223,6 +225,13 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(QUERIES[args.name](spark, args.tables), args)
 
 
+@_command("status", "location")
+def _status(spark: SparkSession, args: Arguments) -> None:
+    """Print a location's current manifest and the folders that it no longer uses."""
+    versions = VersionedFolder(spark, args.location)
+    print(json.dumps({**vars(versions.current), "unused": versions.unused_folders()}, indent=2))
+
+
 @_command("stream-snapshots", f"--arrivals {_STREAM} {_INGEST}")
 def _stream_snapshots(spark: SparkSession, args: Arguments) -> None:
     """Keep raw snapshots current as search responses land."""

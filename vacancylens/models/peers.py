@@ -1,190 +1,50 @@
-"""Employers that compete for the same skills: nearest neighbours by cosine similarity.
+"""Employers that compete for the same skills."""
 
-Employers are sorted into cells around a bounded number of centres, and each first searches its own
-block of its own cell. It then visits another cell only if the triangle inequality leaves room for a
-peer there that is better by more than the tolerance. The error is thus bounded for every employer,
-and the denser the market, the fewer visits are needed. Inside a block the search is one matrix
-product of bounded size, and only the best few peers leave the task.
-"""
-
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.analytics.tallies import explode_with_posting
 from vacancylens.functions.values import string_array
 from vacancylens.models.features import MAX_FEATURES, common_tokens, stored_stack
-from vacancylens.operators.relational import rank_within
-from vacancylens.schemas import INT, STRING, record
-from vacancylens.sources.scratch import materialize
-from vacancylens.sources.tables import empty_table
-
-MAX_CELLS = 4096
-_MIN_CELL_SIZE = 64
-_PEERS = record(company=STRING, rank=INT, peer=STRING).add("similarity", "double")
-
-
-def similar_employers(
-    master: DataFrame,
-    k: int = 5,
-    min_postings: int = 10,
-    tolerance: float = 0.05,
-    block_size: int = 4096,
-) -> DataFrame:
-    """The ``k`` most similar peers of each employer with enough postings that name a technology.
-
-    Similarities are exact, and the one at each rank is at most ``tolerance`` below the best possible.
-    """
-    spark = master.sparkSession
-    profiles = materialize(skill_profiles(master, min_postings), "profiles")
-    employers = profiles.count()
-    if employers < 2:
-        return empty_table(spark, _PEERS)
-    busy_cores = min(spark.sparkContext.defaultParallelism, employers // _MIN_CELL_SIZE)
-    cells = min(max(math.ceil(employers / block_size), busy_cores), MAX_CELLS)
-    drawn = profiles.orderBy(F.xxhash64("company")).limit(cells).collect()
-    centres = np.array([row.vector for row in drawn])
-
-    placed = profiles.select("company", "vector", _nearest(centres).alias("nearest"))
-    placed = materialize(placed.select("company", "vector", "nearest.*"), "cells")
-    sizes, radii = _per_cell(placed, cells, F.count("*"), F.max("angle"))
-    blocks = _slots(sizes, block_size)
-    members = placed.select("company", "vector", "cell", _own_slot(blocks).alias("block"))
-    both_roles = members.withColumns({"asks": F.lit(True), "answers": F.lit(True)})
-    at_home = materialize(_search(both_roles, ["cell", "block"], k), "peers")
-
-    to_beat = F.coalesce(F.get("similarities", k - 1), F.lit(-1.0)) + tolerance
-    visits = at_home.where(to_beat < 1).select(
-        "company",
-        "vector",
-        F.struct("cell", "block").alias("home"),
-        _worth_visiting(centres, radii, to_beat).alias("cell"),
-    )
-    visits = materialize(visits, "visits").withColumn("cell", F.explode("cell"))
-    # A cell's visitors are split into lanes, and each lane meets every block of the cell.
-    lanes = _slots(*_per_cell(visits, cells, F.count("*")), block_size)
-    guests = (
-        visits.withColumn("block", _every_slot(blocks))
-        .where(F.struct("cell", "block") != F.col("home"))
-        .select(*members.columns, _own_slot(lanes).alias("lane"), F.lit(True).alias("asks"))
-    )
-    hosts = members.withColumn("lane", _every_slot(lanes)).withColumn("asks", F.lit(False))
-    meetings = guests.unionByName(hosts).withColumn("answers", ~F.col("asks"))
-    abroad = _search(meetings, ["cell", "block", "lane"], k)
-
-    found = at_home.unionByName(abroad).select(
-        "company", F.inline(F.arrays_zip("peers", "similarities")).alias("peer", "similarity")
-    )
-    return rank_within(found, ["company"], [F.desc("similarity"), "peer"], k).selectExpr(*_PEERS.names)
+from vacancylens.operators.neighbours import nearest_neighbours
 
 
 def skill_profiles(master: DataFrame, min_postings: int) -> DataFrame:
     """Per ``company``, its postings per technology as a ``vector`` of length one."""
     stacks = master.where(F.col("company").isNotNull()).withColumn("tokens", stored_stack())
-    names = common_tokens(stacks, MAX_FEATURES + 1)
-    if len(names) > MAX_FEATURES:
+    labels = common_tokens(stacks, MAX_FEATURES + 1)
+    if len(labels) > MAX_FEATURES:
         raise ValueError(f"the history has more than {MAX_FEATURES} technology labels")
 
-    name = F.col("tech_name")
-    counts = explode_with_posting(stacks, F.col("tokens")).groupBy("company", name)
-    profiles = (
-        counts.agg(F.count_if(F.size("tokens") > 0).cast("double").alias("n"))
-        .groupBy("company")
-        .agg(
-            F.max(F.when(name.isNull(), F.col("n"))).alias("postings"),
-            F.sqrt(F.sum(F.when(name.isNotNull(), F.col("n") ** 2))).alias("length"),
-            F.map_from_entries(F.collect_list(F.when(name.isNotNull(), F.struct(name, "n")))).alias(
-                "counts"
-            ),
-        )
-        .where(F.col("postings") >= max(min_postings, 1))
+    name, n = F.col("tech_name"), F.col("n")
+    counts = explode_with_posting(stacks, F.col("tokens")).groupBy("company", name).agg(
+        F.count_if(F.size("tokens") > 0).cast("double").alias("n")
+    )
+    entries = F.collect_list(F.when(name.isNotNull(), F.struct(name, n)))
+    profiles = counts.groupBy("company").agg(
+        F.max(F.when(name.isNull(), n)).alias("postings"),
+        F.sqrt(F.sum(F.when(name.isNotNull(), n * n))).alias("length"),
+        F.map_from_entries(entries).alias("counts"),
     )
     vector = F.transform(
-        string_array(names),
+        string_array(labels),
         lambda label: F.coalesce(F.col("counts")[label], F.lit(0.0)) / F.col("length"),
     )
-    return profiles.select("company", vector.alias("vector"))
-
-
-def _per_cell(rows: DataFrame, cells: int, *aggregates: Column) -> np.ndarray:
-    """Each aggregate as an array indexed by cell, with 0 for a cell without rows."""
-    values = np.zeros((len(aggregates), cells))
-    for cell, *results in rows.groupBy("cell").agg(*aggregates).collect():
-        values[:, cell] = results
-    return values
+    qualified = profiles.where(F.col("postings") >= max(min_postings, 1))
+    return qualified.select("company", vector.alias("vector"))
 
 
-def _slots(rows_per_cell: np.ndarray, rows_per_slot: int) -> Column:
-    """The number of parts into which the row's cell is split."""
-    return F.ceil(F.lit(rows_per_cell)[F.col("cell")] / rows_per_slot)
-
-
-def _own_slot(slots: Column) -> Column:
-    return F.pmod(F.xxhash64("company"), slots)
-
-
-def _every_slot(slots: Column) -> Column:
-    return F.explode(F.when(slots > 0, F.sequence(F.lit(0), slots - 1)))
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    @F.arrow_udf("cell int, angle double")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        cells, cosines = [], []
-        for vector in vectors.flatten().to_numpy().reshape(-1, centres.shape[1]):
-            to_centres = centres @ vector
-            cells.append(to_centres.argmax())
-            cosines.append(to_centres.max())
-        found = [pa.array(cells, pa.int32()), pa.array(np.arccos(np.clip(cosines, -1, 1)))]
-        return pa.StructArray.from_arrays(found, ["cell", "angle"])
-
-    return nearest("vector")
-
-
-def _worth_visiting(centres: np.ndarray, radii: np.ndarray, to_beat: Column) -> Column:
-    """The cells in which some member could be more similar to the row than ``to_beat``."""
-
-    @F.arrow_udf("array<int>")
-    def promising(vectors: pa.Array, bounds: pa.Array) -> pa.Array:
-        cells = []
-        matrix = vectors.flatten().to_numpy().reshape(-1, centres.shape[1])
-        for vector, bound in zip(matrix, bounds.to_numpy()):
-            closest_possible = np.arccos(np.clip(centres @ vector, -1, 1)) - radii
-            cells.append(np.flatnonzero(closest_possible < np.arccos(bound)))
-        return pa.array(cells, pa.list_(pa.int32()))
-
-    return promising("vector", to_beat)
-
-
-def _search(rows: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """In each group, the ``k`` best rows that ``answers`` for every row that ``asks``."""
-
-    def best_peers(group: pa.Table) -> pa.Table:
-        asking, answering = group.filter(group["asks"]), group.filter(group["answers"])
-        width = len(group["vector"][0])
-        questions, candidates = (
-            side["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-            for side in (asking, answering)
-        )
-        names = answering["company"].to_pylist()
-        peers, similarities = [], []
-        for company, scores in zip(asking["company"].to_pylist(), questions @ candidates.T):
-            # One more than k, because an employer meets itself at home.
-            top = np.argpartition(scores, -k - 1)[-k - 1 :] if len(names) > k else range(len(names))
-            best = sorted((-scores[n], names[n]) for n in top if names[n] != company)[:k]
-            peers.append([name for _, name in best])
-            similarities.append([min(-score, 1.0) for score, _ in best])
-        return (
-            asking.select(["company", "vector", "cell", "block"])
-            .append_column("peers", pa.array(peers, pa.list_(pa.string())))
-            .append_column("similarities", pa.array(similarities, pa.list_(pa.float64())))
-        )
+def similar_employers(
+    master: DataFrame,
+    k: int = 5,
+    min_postings: int = 10,
+    tolerance: float = 0.05,
+    block_size: int = 4096,
+) -> DataFrame:
+    """The ``k`` most similar peers of each employer with enough postings that name a technology.
 
-    return rows.groupBy(*keys).applyInArrow(
-        best_peers,
-        "company string, vector array<double>, cell int, block long,"
-        " peers array<string>, similarities array<double>",
-    )
+    The cosine at each rank is at most ``tolerance`` below that of the truly best peer.
+    """
+    profiles = skill_profiles(master, min_postings).withColumnRenamed("company", "name")
+    peers = nearest_neighbours(profiles, k, tolerance, block_size)
+    return peers.withColumnsRenamed({"name": "company", "neighbour": "peer"})

@@ -120,3 +120,25 @@ def audit_phrases(pages: DataFrame, vocabulary: Sequence[Phrase]) -> DataFrame:
     columns = {name: pa.array(values, pa.string()) for name, values in {"key": keys, **fields}.items()}
     phrases = pages.sparkSession.createDataFrame(pa.table(columns))
     return phrases.join(counts, "key", "left").drop("key").fillna(0)
+
+
+def compare_vocabularies(pages: DataFrame, old: Sequence[Phrase], new: Sequence[Phrase]) -> DataFrame:
+    """Per technology, the frames that would keep, gain and lose its tag under a new vocabulary.
+
+    A link is tagged only once, so an edit shows up in the history as a sudden shift in demand.
+    This tells beforehand how large that shift will be.
+    """
+    matched = match_phrases("page_text", old=technology_phrases(old), new=technology_phrases(new))
+    tags = per_frame(pages, matched.alias("matched")).select(
+        or_fallback("matched.old").alias("old"), or_fallback("matched.new").alias("new")
+    )
+    before, after = (F.array_contains(side, F.col("tech_name")) for side in ("old", "new"))
+    return (
+        tags.withColumn("tech_name", F.explode(F.array_union("old", "new")))
+        .groupBy("tech_name")
+        .agg(
+            F.count_if(before & after).alias("kept"),
+            F.count_if(~before).alias("gained"),
+            F.count_if(~after).alias("lost"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacancylens.analytics import audits, deep_dive, employers, technologies, vacancies, weekly
+from vacancylens.analytics import audits, deep_dive, employers, overview, technologies, vacancies, weekly
 from vacancylens.operators.staging import stage_master
 from vacancylens.queries.presets import default_selection, load_market
 from vacancylens.sources.tables import Tables
@@ -71,3 +71,8 @@ def classify_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def portal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per outside host, how many postings were read there and how many stayed untagged."""
     return audits.portal_coverage(Tables(spark, data_dir).master())
+
+
+def requirement_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per role, the share of postings that state each education or governance requirement."""
+    return overview.requirement_penetration(default_selection(spark, data_dir))

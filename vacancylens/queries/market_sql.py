@@ -3,6 +3,7 @@
 from vacancylens import vocabulary as V
 from vacancylens.queries.common_sql import first_label, real_mentions
 from vacancylens.queries.dashboard_sql import CALENDAR, STOCK_COLUMNS, selection
+from vacancylens.queries.warehouse_sql import requirements
 
 _STACKED = "SELECT *, unnest(list_distinct(real_names)) AS tech_name FROM"
 
@@ -123,3 +124,9 @@ SELECT coalesce(nullif(lower(regexp_extract(external_url, '^https?://([^/?#:]+)'
        count(*) FILTER (len(real_names) = 0) AS untagged, 100.0 * untagged / postings AS untagged_pct
 FROM (SELECT *, {real_mentions("technologies")} AS real_names FROM job_master)
 WHERE external_url ^@ 'http' GROUP BY 1"""
+
+REQUIREMENT_PENETRATION = f"""{selection()}
+SELECT job_role, requirement_name, requirement_category, count(*) AS postings,
+       100.0 * count(*) / any_value(in_role) AS penetration_pct
+FROM (SELECT job_id, job_role, count(*) OVER (PARTITION BY job_role) AS in_role FROM chosen)
+JOIN ({requirements("chosen")}) USING (job_id) GROUP BY 1, 2, 3"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vacancylens.functions import extraction
 from vacancylens.operators import enrichment, history, pages
 from vacancylens.sources.tables import Tables
+from vacancylens.vocabulary import DEFAULT_VOCABULARY
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +65,9 @@ def language_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     current = history.drop_keyless(history.newest_run(tables.sightings(), required=False))
     return pages.language_demand(current, tables.pages(), tables.vocabulary())
+
+
+def vocabulary_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags kept, gained and lost by moving from the built-in vocabulary to the table's."""
+    tables = Tables(spark, data_dir)
+    return pages.compare_vocabularies(tables.pages(), DEFAULT_VOCABULARY, tables.vocabulary())

@@ -5,7 +5,7 @@ from pyspark.sql import types as T
 from vacancylens.vocabulary import REQUIREMENT_NAMES, REQUIREMENT_PARTS
 
 STRING, BOOLEAN, INT, LONG = T.StringType(), T.BooleanType(), T.IntegerType(), T.LongType()
-DATE, TIMESTAMP = T.DateType(), T.TimestampNTZType()
+DOUBLE, DATE, TIMESTAMP = T.DoubleType(), T.DateType(), T.TimestampNTZType()
 STRINGS = T.ArrayType(STRING)
 
 

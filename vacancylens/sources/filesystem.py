@@ -1,6 +1,5 @@
 """The few file operations that DataFrames lack, on the session's Hadoop file systems."""
 
-import copy
 import json
 import posixpath
 import uuid
@@ -25,8 +24,9 @@ class Location:
         return self._at(f"{self._uri}/{name}")
 
     def _at(self, uri: str) -> "Location":
-        other = copy.copy(self)
-        other._uri = uri
+        """Another place on the same file system, without resolving that again."""
+        other = Location.__new__(Location)
+        other._new_path, other._fs, other._uri = self._new_path, self._fs, uri
         return other
 
     @property
@@ -54,13 +54,6 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_child(self, prefix: str) -> "Location":
-        """Create a uniquely named folder in this one, to be removed when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        child.make_folder()
-        self._fs.deleteOnExit(child._path)
-        return child
-
     def move_to(self, target: "Location") -> None:
         if target.exists():
             raise FileExistsError(str(target))
@@ -83,3 +76,17 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+
+
+class TemporaryFolder(Location):
+    """A uniquely named folder that this object creates, and the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

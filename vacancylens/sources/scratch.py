@@ -2,13 +2,19 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacancylens.sources.filesystem import Location
+from vacancylens.sources.filesystem import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
@@ -20,8 +26,23 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return str(Location(spark, shared_root(spark)).make_temporary_child(f"vacancylens-{purpose}"))
+    """A new empty folder. It lasts until the enclosing ``scratch_scope`` or the application ends."""
+    folder = TemporaryFolder(spark, shared_root(spark), f"vacancylens-{purpose}")
+    _made_in_scope.get([]).append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made inside the block, for applications that keep running."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -57,6 +57,12 @@ class VersionedFolder:
         """Whether some other tool has put data directly at this location."""
         return self.root.is_file() or bool(set(self.root.children()) - {_DATA, _MANIFESTS})
 
+    def unused_folders(self) -> list[str]:
+        """Folders outside the current version: superseded, abandoned, or being written just now."""
+        prefix = f"{self.root}/{_DATA}/"
+        used = {folder.removeprefix(prefix).split("/")[0] for folder in self.current.folders}
+        return [prefix + name for name in (self.root / _DATA).children() if name not in used]
+
     def new_folder(self) -> str:
         """A path to write to. No reader sees it until it is published."""
         return f"{self.root}/{_DATA}/{uuid.uuid4().hex}"

@@ -17,6 +17,7 @@ from vacancylens.operators.history import (
     new_postings,
 )
 from vacancylens.sources.master import MasterStore
+from vacancylens.sources.scratch import scratch_scope
 from vacancylens.sources.tables import read_pages
 from vacancylens.streaming.runtime import start_stream
 from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
@@ -38,8 +39,13 @@ def fold_arrivals(
     Every update is a minimum or a maximum, so neither order nor repetition matters.
     """
     unseen = first_sightings(new_postings(arrivals, master))
-    unset = {name: F.lit(None).cast(TRACKED_MASTER[name].dataType) for name in (*_SET_BY, *_SET_BY.values())}
-    added = enrich_postings(unseen, pages, vocabulary).withColumns({"found_by_stream": F.lit(True), **unset})
+    not_set_yet = {
+        name: F.lit(None).cast(TRACKED_MASTER[name].dataType)
+        for name in (*REFRESHED, *_SET_BY.values())
+    }
+    added = enrich_postings(unseen, pages, vocabulary).withColumns(
+        {"found_by_stream": F.lit(True), **not_set_yet}
+    )
 
     def latest(name: str):
         sighting = F.struct("extracted_at", "row_id", F.col(name).alias("value"))
@@ -92,5 +98,6 @@ class LiveHistory:
     def _merge(self, arrivals: DataFrame, batch_id: int) -> None:
         store = MasterStore(self._spark, self._location, self._seed)
         pages = read_pages(self._spark, self._pages)
-        merged = fold_arrivals(store.read(TRACKED_MASTER), arrivals, pages, self._vocabulary)
-        store.publish_merge(*merged)
+        with scratch_scope():
+            merged = fold_arrivals(store.read(TRACKED_MASTER), arrivals, pages, self._vocabulary)
+            store.publish_merge(*merged)

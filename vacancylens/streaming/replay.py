@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vacancylens.session import default_settings
 from vacancylens.sources.filesystem import Location
 from vacancylens.sources.scratch import scratch_folder
 from vacancylens.streaming.runtime import read_arrivals
@@ -48,7 +49,11 @@ class Feed:
 
 def replay(start: Callable[..., StreamingQuery], *feeds: Feed) -> None:
     """Start a job on the feeds' streams, let it work off each wave in turn, and stop it."""
-    query = start(*(feed.stream for feed in feeds), interval="0 seconds")
+    spark = feeds[0].stream.sparkSession
+    # The state ends with the replay, so it needs no more partitions than there are cores now.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, one_per_core):
+        query = start(*(feed.stream for feed in feeds), interval="0 seconds")
     try:
         for wave in sorted(set().union(*(feed.waves for feed in feeds))):
             for feed in feeds:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from vacancylens.session import default_settings
+
 CHECKPOINT = "_checkpoint"
 
 # State is kept off the heap, and each batch checkpoints only what it changed.
@@ -43,12 +45,5 @@ def start_stream(
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     # A query copies the session's settings when it starts, so the session itself can be restored.
-    conf = stream.sparkSession.conf
-    unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-    try:
-        for key in unset:
-            conf.set(key, _STATE_SETTINGS[key])
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{location}/{CHECKPOINT}").start()
-    finally:
-        for key in unset:
-            conf.unset(key)
