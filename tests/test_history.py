@@ -90,7 +90,8 @@ def test_which_page_describes_a_posting(spark):
 
 def test_a_vocabulary_change_is_measured_like_tagging_twice(spark, awkward_tables):
     pages = Tables(spark, awkward_tables).pages()
-    edited = [p._replace(whole_word=True) for p in DEFAULT_VOCABULARY] + [Phrase("technology", "Scrum", "scrum")]
+    edited = [phrase._replace(whole_word=True) for phrase in DEFAULT_VOCABULARY]
+    edited.append(Phrase("technology", "Scrum", "scrum"))
     old, new = (
         {(row.url, row.frame_index, name) for row in tagged.collect() for name in row.technologies}
         for tagged in (tag_technologies(pages, DEFAULT_VOCABULARY), tag_technologies(pages, edited))

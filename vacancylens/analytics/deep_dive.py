@@ -1,6 +1,6 @@
 """How demand is structured: technologies together, by seniority, by workplace and over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.analytics.selection import Selection, initial_load
@@ -27,7 +27,7 @@ def tech_cooccurrence(selection: Selection, k: int = 10) -> DataFrame:
         .agg(F.count("*").alias("postings"))
     )
 
-    def times(name: str):
+    def times(name: str) -> Column:
         return F.size("held") - F.size(F.array_remove("held", F.col(name)))
 
     names = F.explode(F.array_distinct("held"))
@@ -66,6 +66,7 @@ def active_pool(selection: Selection) -> DataFrame:
 
 
 def active_pool_by_technology(selection: Selection) -> DataFrame:
+    """The same daily stock for each technology in the chosen postings' stacks."""
     postings = selection.postings.withColumn("tech_name", F.explode(stack("technologies")))
     return _daily_stock(selection, postings, "tech_name")
 

@@ -1,6 +1,6 @@
 """Employers. One staffing agency can dwarf all others, so everything here aggregates first."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.analytics.selection import Selection, latest_run
@@ -15,7 +15,7 @@ def employer_profiles(selection: Selection) -> DataFrame:
     )
     name, rows = F.col("tech_name"), F.col("rows")
 
-    def of_postings(column: str):
+    def of_postings(column: str) -> Column:
         return F.when(name.isNull(), F.col(column))
 
     # One row per employer and technology, and one without a technology per employer and city.
@@ -66,8 +66,8 @@ def peak_openings(master: DataFrame) -> DataFrame:
 def dominant_employers(sightings: DataFrame, min_share_pct: float = 0.5) -> DataFrame:
     """The employers with at least this share of all sightings that name one.
 
-    The counts are exact. Map-side combining makes that about as cheap as a frequent-items sketch,
-    and no single task has to merge every partition's sketch.
+    The counts are exact. Each task ships one row per employer that it saw, and unlike with a
+    frequent-items sketch, no single task has to merge the summaries of all partitions.
     """
     counted = sightings.where(F.col("company") != "")
     total = counted.select(F.count("*")).scalar()

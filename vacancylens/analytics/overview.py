@@ -59,6 +59,7 @@ def _one_row_each(rows: DataFrame, aggregates: dict[str, Column], *names: str) -
 
 
 def exclude_initial_load(selection: Selection) -> DataFrame:
+    """The chosen postings without the first run's backlog. An unknown ``first_seen`` stays."""
     return selection.postings.where(
         F.col("first_seen").isNull() | (F.col("first_seen") != initial_load(selection.market))
     )
@@ -76,6 +77,7 @@ def weekday_profile(selection: Selection) -> DataFrame:
 
 
 def lifespan_histogram(selection: Selection) -> DataFrame:
+    """Postings in each of the ``LIFESPAN_BINS``, empty bins included."""
     days = F.col("days_online")
     counts = {name: F.count_if(days.between(*bounds)) for name, bounds in LIFESPAN_BINS.items()}
     return _one_row_each(selection.postings, counts, "lifespan_bin", "bin_no", "postings")
@@ -101,6 +103,7 @@ def tech_penetration(selection: Selection, k: int = 15) -> DataFrame:
 
 
 def bi_penetration(selection: Selection) -> DataFrame:
+    """Mentions of each business-intelligence tool as a share of all chosen postings."""
     return _penetration(selection).where(F.col("tech_name").isin(*V.BI_TOOLS))
 
 
@@ -112,15 +115,18 @@ def cloud_share(selection: Selection) -> DataFrame:
 
 
 def top_employers(selection: Selection, k: int = 10) -> DataFrame:
+    """The ``k`` company names with most postings. Spellings are not merged."""
     return most_frequent(selection.postings, "company", "postings", k)
 
 
 def top_cities(selection: Selection, k: int = 10) -> DataFrame:
+    """The ``k`` cities with most postings."""
     cities = selection.postings.select(F.col("location").alias("city"))
     return most_frequent(cities, "city", "postings", k)
 
 
 def top_education(selection: Selection, k: int = 5) -> DataFrame:
+    """The ``k`` most stated requirements of an education category."""
     is_education = F.upper("requirement_category").isin(*V.EDUCATION_CATEGORIES)
     education = selection.requirements().where(is_education)
     return most_frequent(education, "requirement_name", "mentions", k)

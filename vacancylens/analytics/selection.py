@@ -61,6 +61,7 @@ class Selection:
         return requirement_bridge(self.postings)
 
     def latest_start(self) -> Column:
+        """The newest start among the chosen postings, where weeks and the pool's calendar end."""
         return self.postings.select(F.max("start_date")).scalar()
 
     def materialized(self, *columns: str) -> "Selection":
@@ -79,6 +80,7 @@ def latest_run(market: DataFrame) -> Column:
 
 
 def start_date(baseline: Baseline) -> Column:
+    """The day a posting went online. Without a publication date, its first sighting stands in."""
     if Baseline(baseline) is Baseline.FIRST_SEEN:
         return F.col("first_seen")
     return F.coalesce("publication_date", "first_seen")
@@ -100,14 +102,17 @@ def filter_published(postings: DataFrame) -> DataFrame:
 
 
 def filter_role(postings: DataFrame, role: str | None) -> DataFrame:
+    """Keep one role. No role means all."""
     return postings if role in (None, ALL_ROLES) else postings.where(F.col("job_role") == role)
 
 
 def filter_cities(postings: DataFrame, cities: Sequence[str]) -> DataFrame:
+    """Keep the listed cities. An empty list means all."""
     return postings.where(F.col("location").isin(*cities)) if cities else postings
 
 
 def with_specific_tech(postings: DataFrame) -> DataFrame:
+    """Keep the postings that name at least one real technology."""
     return postings.where(F.exists("technologies", lambda name: ~is_fallback(name)))
 
 
@@ -145,6 +150,7 @@ def select_postings(market: DataFrame, as_of: date, filters: Filters = NO_FILTER
 
 
 def distinct_roles(market: DataFrame) -> DataFrame:
+    """Every role that occurs, with its number of postings."""
     roles = market.where(F.col("job_role").isNotNull()).groupBy("job_role")
     return roles.agg(F.count("*").alias("postings"))
 

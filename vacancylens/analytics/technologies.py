@@ -93,11 +93,15 @@ def frequent_stacks(market: DataFrame, min_support_pct: float = 2.0) -> DataFram
     def frequent(sets: DataFrame) -> DataFrame:
         return sets.groupBy("names").agg(postings).where(f"postings >= {needed}")
 
-    sizes, sets = [], grow(stacks.withColumn("names", string_array([])))
-    while not sizes or not sizes[-1].isEmpty():
-        sizes.append(materialize(sets, "stacks"))
-        sets = grow(sizes[-1].join(frequent(sizes[-1]), "names", "left_semi"))
-    return frequent(union_all(sizes).where("size(names) > 1")).select(
+    by_size, seeds = [], stacks.withColumn("names", string_array([]))
+    while True:
+        sets = materialize(grow(seeds), "stacks")
+        by_size.append(sets)
+        survivors = broadcast_if_small(frequent(sets))
+        if survivors.isEmpty():
+            break
+        seeds = sets.join(survivors, "names", "left_semi")
+    return frequent(union_all(by_size).where("size(names) > 1")).select(
         F.array_join("names", " + ").alias("stack"),
         F.size("names").alias("size"),
         "postings",

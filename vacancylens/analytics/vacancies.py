@@ -1,6 +1,6 @@
 """The life of a vacancy: how long it stays open, and how often it is advertised again."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.analytics.selection import initial_load, latest_run
@@ -51,7 +51,7 @@ def find_reposts(master: DataFrame, max_gap_days: int = 30) -> DataFrame:
     group = [f"{name}_key" for name in fields]
     ads = comparable.withColumns({f"{name}_key": F.trim(F.lower(name)) for name in fields})
 
-    def block(day):
+    def block(day: Column | str) -> Column:
         return F.floor(F.unix_date(day) / max_gap_days)
 
     # Two links per day suffice: the second stands in when the first is the advertisement itself.
@@ -67,7 +67,7 @@ def find_reposts(master: DataFrame, max_gap_days: int = 30) -> DataFrame:
         .agg(F.sort_array(F.collect_list(latest_first)).alias("takedowns"))
     )
 
-    def precedes(other):
+    def precedes(other: Column) -> Column:
         gap = F.datediff("first_seen", other["last_seen"])
         return gap.between(1, max_gap_days) & (other["link"] != F.col("link"))
 

@@ -4,7 +4,7 @@ The current week is the seven days that end on the latest start among the chosen
 previous week the seven before.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.analytics.selection import Selection
@@ -37,7 +37,7 @@ def week_figures(selection: Selection) -> DataFrame:
         F.max("start_date").alias("last_start"), *(m.alias(name) for name, m in measures.items())
     )
 
-    def figures(weeks_ago: int):
+    def figures(weeks_ago: int) -> Column:
         own = {name: F.when(F.col("weeks_ago") == weeks_ago, F.col(name)) for name in measures}
         return F.struct(*(F.sum(value.otherwise(0)).alias(name) for name, value in own.items()))
 
@@ -74,11 +74,13 @@ def _shift(rows: DataFrame, key: str, count_as: str, k: int) -> DataFrame:
 
 
 def weekly_tech_shift(selection: Selection, k: int = 12) -> DataFrame:
+    """Mentions per period of the ``k`` technologies that lead over both weeks."""
     names = F.explode(real_mentions("technologies"))
     return _shift(label_weeks(selection).withColumn("tech_name", names), "tech_name", "mentions", k)
 
 
 def weekly_city_shift(selection: Selection, k: int = 8) -> DataFrame:
+    """Postings per period in the ``k`` cities that lead over both weeks."""
     cities = label_weeks(selection).withColumnRenamed("location", "city")
     return _shift(cities, "city", "postings", k)
 

@@ -11,6 +11,7 @@ _POSTAL_CODE = whole_word(r"\d", r"\d{3,4}")
 
 
 def location_label(code: ColumnOrName, town: ColumnOrName) -> Column:
+    """Postal code and town as one text, with the stand-in for a missing town."""
     return F.trim(F.concat_ws(" ", code, F.coalesce(town, F.lit(UNKNOWN_TOWN))))
 
 

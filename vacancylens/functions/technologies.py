@@ -12,6 +12,7 @@ from vacancylens.vocabulary import FALLBACK_LABEL, FALLBACK_LABELS
 
 
 def is_fallback(name: ColumnOrName) -> Column:
+    """Whether a trimmed label means that no technology was found. Null for a null label."""
     return column(name).isin(*FALLBACK_LABELS)
 
 
@@ -21,6 +22,7 @@ def or_fallback(labels: ColumnOrName) -> Column:
 
 
 def trimmed(labels: ColumnOrName) -> Column:
+    """The labels without surrounding spaces. Order, repeats and nulls stay."""
     return F.transform(labels, lambda name: F.trim(name))
 
 

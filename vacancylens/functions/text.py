@@ -21,6 +21,7 @@ def whole_word(start: str, rest: str = "") -> str:
 
 
 def collapse_spaces(text: ColumnOrName) -> Column:
+    """Turn each run of white space, no-break spaces included, into one space."""
     return F.regexp_replace(text, f"{SPACE}+", " ")
 
 

@@ -27,6 +27,7 @@ def is_relevant_title(
 
 
 def job_role(title: str) -> Column:
+    """One of five roles, by the first group of substrings that the title matches."""
     return first_label(title, V.ROLE_PARTS, V.OTHER_ROLE)
 
 
@@ -36,6 +37,7 @@ def seniority_tier(title: str) -> Column:
 
 
 def workplace_mode(title: str) -> Column:
+    """Remote, hybrid or on-site by the title alone, whatever ``remote_status`` says."""
     return first_label(title, V.WORKPLACE_PARTS, V.OTHER_WORKPLACE)
 
 

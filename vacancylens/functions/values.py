@@ -44,6 +44,7 @@ def or_default(text: ColumnOrName, default: str) -> Column:
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``part`` as a percentage of ``whole``; null if that is 0."""
     return F.try_divide(column(part) * 100.0, whole)
 
 

@@ -16,12 +16,16 @@ log = logging.getLogger(__name__)
 
 
 class Profile(NamedTuple):
+    """What one cluster is about."""
+
     cluster: int
     postings: int
     leading_technologies: list[str]
 
 
 class Clustering(NamedTuple):
+    """Each posting's ``link``, ``stack_size`` and ``cluster``, and a profile of every cluster."""
+
     assignments: DataFrame
     profiles: list[Profile]
 

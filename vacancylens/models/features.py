@@ -27,6 +27,8 @@ class Evaluation(NamedTuple):
 
 
 class Estimates(NamedTuple):
+    """One prediction per held-out link, and how good they are."""
+
     predictions: DataFrame
     evaluation: Evaluation
 
@@ -38,10 +40,12 @@ def split_by_first_seen(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataF
 
 
 def stored_stack() -> Column:
+    """The stack of a history record, whose labels are not trimmed yet."""
     return stack(trimmed("technologies"))
 
 
 def prefixed(prefix: str, tokens: Column) -> Column:
+    """Mark tokens with their origin, so that a title word and a technology never coincide."""
     return F.transform(tokens, lambda token: F.concat(F.lit(f"{prefix}="), token))
 
 

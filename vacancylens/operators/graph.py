@@ -58,7 +58,7 @@ def _union_find(edges: DataFrame) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
 
-        def root(node):
+        def root(node: str) -> str:
             while parent.setdefault(node, node) != node:
                 parent[node] = node = parent[parent[node]]
             return node

@@ -35,6 +35,7 @@ def has_link() -> Column:
 
 
 def drop_keyless(rows: DataFrame) -> DataFrame:
+    """Drop rows with a null or empty link. The stand-in for no link is a link like any other."""
     return rows.where(F.col("link") != "")
 
 
@@ -79,6 +80,7 @@ def one_per_link(master: DataFrame) -> DataFrame:
 
 
 def new_postings(postings: DataFrame, master: DataFrame) -> DataFrame:
+    """The rows whose link the history lacks."""
     return postings.join(master.select("link"), "link", "left_anti")
 
 

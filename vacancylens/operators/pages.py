@@ -1,7 +1,7 @@
 """Text analysis of stored pages, frame by frame.
 
-Stored frames may be repeated. Each operator analyses first and removes copies afterwards, so that
-only its small result is shuffled, never the pages.
+Stored frames may be repeated. An analysis runs first and removes copies afterwards, so that it
+shuffles its small result rather than the texts.
 """
 
 from collections.abc import Sequence
@@ -30,6 +30,7 @@ def frame_texts(pages: DataFrame) -> DataFrame:
 
 
 def main_frames(pages: DataFrame) -> DataFrame:
+    """The top frame of each page, which on the board itself holds the advertisement."""
     return pages.where(F.col("frame_index") == 0)
 
 
@@ -68,10 +69,12 @@ def technology_labels(text: Column | str, vocabulary: Sequence[Phrase]) -> Colum
 
 
 def tag_technologies(pages: DataFrame, vocabulary: Sequence[Phrase]) -> DataFrame:
+    """The ``technologies`` that each distinct frame names."""
     return per_frame(pages, technology_labels("page_text", vocabulary).alias("technologies"))
 
 
 def flag_requirements(pages: DataFrame) -> DataFrame:
+    """The ten education and governance flags of each distinct frame."""
     matched = match_phrases("page_text", found=REQUIREMENT_PHRASES)["found"]
     frames = per_frame(pages, matched.alias("matched"))
     return frames.select(*FRAME, *extraction.requirement_flags("matched"))

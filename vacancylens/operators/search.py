@@ -17,7 +17,7 @@ from vacancylens.functions.documents import outline, parse_json
 from vacancylens.functions.geography import location_label
 from vacancylens.functions.titles import is_relevant_title
 from vacancylens.functions.values import let, non_empty, or_default
-from vacancylens.operators.relational import keep_first, totals_before
+from vacancylens.operators.relational import broadcast_if_small, keep_first, totals_before
 from vacancylens.sources.scratch import materialize
 
 SEARCH = ["extracted_at", "term_rank"]
@@ -177,7 +177,7 @@ def search_counts(statuses: DataFrame, accepted: DataFrame) -> DataFrame:
     return (
         pages.join(relevant, SEARCH, "left")
         .join(won, SEARCH, "left")
-        .join(run_sizes, "extracted_at", "left")
+        .join(broadcast_if_small(run_sizes), "extracted_at", "left")
         .fillna(0, counts)
         .select(*SEARCH, *counts, "ended_by_failure")
     )

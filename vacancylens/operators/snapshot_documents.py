@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vacancylens import schemas
 from vacancylens.functions.documents import parse_json
 from vacancylens.functions.values import iso_timestamp, run_stamp
+from vacancylens.sources.scratch import materialize
 
 CORRUPT = "corrupt"
 
@@ -29,6 +30,15 @@ def parse_documents(files: DataFrame) -> DataFrame:
     ).drop("content", "document")
 
 
+def parse_once(files: DataFrame) -> DataFrame:
+    """The parsed documents, stored for several readers and clustered by run.
+
+    Rebalancing gathers small runs and splits large ones. Without it, a table partitioned by run
+    would get a tiny file from every task for every run.
+    """
+    return materialize(parse_documents(files).hint("rebalance", "extracted_at"), "documents")
+
+
 def explode_jobs(documents: DataFrame) -> DataFrame:
     """One typed row per job of parsed documents. Keyless and repeated jobs stay."""
     rows = documents.select(

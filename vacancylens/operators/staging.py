@@ -56,6 +56,7 @@ def stage_vacancies(source: DataFrame) -> DataFrame:
 
 
 def stage_master(master: DataFrame) -> DataFrame:
+    """The staging model straight from the history."""
     return stage_vacancies(staging_source(master))
 
 

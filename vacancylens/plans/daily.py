@@ -18,6 +18,8 @@ from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
 
 
 class Refreshed(NamedTuple):
+    """The published star schema and the report of its checks."""
+
     star: StarSchema
     checks: DataFrame
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from vacancylens.operators import search
 from vacancylens.operators.search import DEFAULT_RULES, SearchRules
-from vacancylens.operators.snapshot_documents import corrupt_files, explode_jobs, parse_documents
+from vacancylens.operators.snapshot_documents import corrupt_files, explode_jobs, parse_once
 from vacancylens.sources.document_files import read_document_folder
-from vacancylens.sources.scratch import materialize
 from vacancylens.sources.snapshots import (
     DEFAULT_SOURCE,
     SnapshotStore,
@@ -26,12 +25,16 @@ PAGE_REPORT, QUARANTINE = "_page_report", "_quarantine"
 
 
 class Ingested(NamedTuple):
+    """The names of the runs landed, their rows read back, and the pages that were unreadable."""
+
     runs: list[str]
     snapshots: DataFrame
     failed_pages: DataFrame
 
 
 class Imported(NamedTuple):
+    """The raw table read back, and the files that were set aside."""
+
     postings: DataFrame
     corrupt_files: DataFrame
 
@@ -65,7 +68,7 @@ def import_documents(spark: SparkSession, documents: str, raw_table: str) -> Imp
 
     A corrupt file loads nothing. Its name is published under ``<raw_table>/_quarantine``.
     """
-    parsed = materialize(parse_documents(read_document_folder(spark, documents)), "documents")
+    parsed = parse_once(read_document_folder(spark, documents))
     corrupt = publish_table(corrupt_files(parsed), f"{raw_table}/{QUARANTINE}")
     if failures := corrupt.count():
         log.warning("%d documents are corrupt; see %s/%s", failures, raw_table, QUARANTINE)

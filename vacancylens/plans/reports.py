@@ -4,7 +4,6 @@ A page selects its postings once, stores the few columns that its panels need, a
 panel from that.
 """
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,7 +76,7 @@ def weekly_trends(
     selection = _select(spark, warehouse, as_of, filters).materialized(
         "company", "location", "start_date", "days_online", "technologies"
     )
-    weeks: Mapping[str, str] = dict(zip(weekly.PERIODS, ("current", "previous")))
+    weeks = dict(zip(weekly.PERIODS, ("current", "previous")))
     figures = [
         _cell(panel="kpi", item=name, period=period, value=F.col(f"{week}.{name}").cast("double"))
         for period, week in weeks.items()

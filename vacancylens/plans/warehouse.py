@@ -22,6 +22,8 @@ CHECK_REPORT, QUARANTINE = "_check_report", "_quarantine"
 
 
 class Loaded(NamedTuple):
+    """The typed rows and the quarantine, both read back."""
+
     rows: DataFrame
     rejected: DataFrame
 

@@ -43,6 +43,7 @@ def postal_code(location: str) -> str:
 
 
 def city(location: str) -> str:
+    """Splits into words and the rest instead of looking around, which DuckDB's patterns cannot."""
     rest = f"[p FOR p IN {_pieces(location)} IF NOT regexp_full_match(p, '[0-9]{{4,5}}')]"
     joined = f"coalesce(list_aggregate({rest}, 'string_agg', ''), '')"
     return f"CASE WHEN {location} IS NOT NULL THEN trim({joined}, ' ') END"

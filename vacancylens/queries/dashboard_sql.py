@@ -9,6 +9,7 @@ from vacancylens.queries.warehouse_sql import BRIDGE_SIZES, FACT_COLUMNS, STG_JO
 
 
 def selection(keep: str = "true", start: str = "coalesce(publication_date, first_seen)") -> str:
+    """A ``WITH`` clause: all postings (``market``), the ``chosen`` ones, and views of those."""
     return f"""
 WITH market AS MATERIALIZED (
     SELECT {FACT_COLUMNS}, salary, technologies, {", ".join(V.REQUIREMENT_NAMES)},

@@ -13,6 +13,7 @@ QUALIFY row_number() OVER (PARTITION BY extracted_at, link ORDER BY row_id DESC)
 
 
 def enriched(postings: str) -> str:
+    """History records for the rows of the statement ``postings``."""
     return f"""
 SELECT link, title, company, external_url, resolved_url, location, remote_status, chiffrenummer,
        published_at, modification_date, {level("title", "resolved_text")} AS experience_level,

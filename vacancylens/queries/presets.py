@@ -19,10 +19,12 @@ FORECAST_TRAINING_DAYS = (date(2024, 1, 2), date(2024, 3, 16))
 
 
 def load_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market modelled from the given history, without publishing anything."""
     return market_from_staging(stage_master(Tables(spark, data_dir).master()))
 
 
 def default_selection(spark: SparkSession, data_dir: str) -> Selection:
+    """Every posting that started before the reporting day."""
     return select_postings(load_market(spark, data_dir), AS_OF)
 
 

@@ -39,11 +39,12 @@ def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     because a failed upload is just what an audit has to find.
     """
     files = spark.read.text(folder, wholetext=True)
-    scanned = _as_documents(files)
     names = pa.array([posixpath.basename(uri) for uri in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"name": names})).select(_document_name(F.col("name")))
-    skipped = listed.join(scanned, "file_name", "left_anti")
-    return scanned.unionByName(skipped, allowMissingColumns=True)
+    listed = spark.createDataFrame(pa.table({"name": names}))
+    # Unlike the text source, this one does not open a file if only its name is asked for.
+    with_content = spark.read.format("binaryFile").load(folder).selectExpr("_metadata.file_name AS name")
+    skipped = listed.join(with_content, "name", "left_anti").select(_document_name(F.col("name")))
+    return _as_documents(files).unionByName(skipped, allowMissingColumns=True)
 
 
 def stream_document_folder(spark: SparkSession, folder: str, **options) -> DataFrame:

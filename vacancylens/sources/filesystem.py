@@ -55,6 +55,7 @@ class Location:
         self._fs.mkdirs(self._path)
 
     def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. Fails rather than replace the target."""
         if target.exists():
             raise FileExistsError(str(target))
         if not self._fs.rename(self._path, target._path):

@@ -52,6 +52,7 @@ class MasterStore:
         return dict(self._versions.current.facts)
 
     def read(self, schema: StructType = schemas.MASTER) -> DataFrame:
+        """The current history. Columns of ``schema`` beyond the 26 fields are null if not stored."""
         if self._versions.current:
             (folder,) = self._versions.current.folders
             if buckets := self._stored_buckets():

@@ -48,6 +48,7 @@ class SnapshotStore:
         return {_run_of(folder): folder for folder in self._versions.current.folders}
 
     def manifest(self, run: str) -> dict:
+        """``source``, ``extracted_at`` and ``total_jobs`` of a run."""
         return (Location(self._spark, self.runs()[run]) / RUN_MANIFEST).read_json()
 
     def read(self, runs: Collection[str] | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
+    """Read with a declared schema. No paths give an empty table."""
     paths = [paths] if isinstance(paths, str) else paths
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 

@@ -2,4 +2,7 @@
 
 Each job owns one location, which holds its tables and its checkpoint. Starting it again on that
 location resumes where it stopped, losing and doubling nothing.
+
+Every job has ``start(*streams, interval=None)``, which returns the running query, and ``read()``,
+which returns the result so far. Without an interval, a job works off what has arrived and stops.
 """

@@ -39,6 +39,7 @@ class NewTechDemand:
     def start(
         self, sightings: DataFrame, pages: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
+        """Follow a stream of sightings and one of pages."""
         batch = this_batch().alias("batch")
         day = F.col("extracted_at").cast("date").alias("day")
         postings = drop_keyless(sightings).select("link", F.struct(day, batch).alias("sighting"))
@@ -65,6 +66,7 @@ class NewTechDemand:
         return start_stream(increments, self._table.add, self._table.location, interval)
 
     def read(self) -> DataFrame:
+        """The current ``postings`` per ``first_seen`` and ``tech_name``."""
         return self._table.read()
 
     def _known_links(self) -> DataFrame:

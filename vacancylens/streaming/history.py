@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,7 +47,7 @@ def fold_arrivals(
         {"found_by_stream": F.lit(True), **not_set_yet}
     )
 
-    def latest(name: str):
+    def latest(name: str) -> Column:
         sighting = F.struct("extracted_at", "row_id", F.col(name).alias("value"))
         return F.max(F.when(F.col(name) != "", sighting)).alias(name)
 
@@ -90,9 +90,11 @@ class LiveHistory:
         self._seed = seed
 
     def start(self, sightings: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of sightings."""
         return start_stream(sightings, self._merge, self._location, interval)
 
     def read(self) -> DataFrame:
+        """The last published history."""
         return MasterStore(self._spark, self._location, self._seed).read()
 
     def _merge(self, arrivals: DataFrame, batch_id: int) -> None:

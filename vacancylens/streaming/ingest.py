@@ -13,8 +13,9 @@ from vacancylens.operators.snapshot_documents import (
     CORRUPT,
     audit_documents,
     explode_jobs,
-    parse_documents,
+    parse_once,
 )
+from vacancylens.sources.scratch import materialize, scratch_scope
 from vacancylens.sources.snapshots import SnapshotStore
 from vacancylens.streaming.runtime import start_stream
 from vacancylens.streaming.tables import BatchTable, RunLog
@@ -43,18 +44,23 @@ class LiveSnapshots:
         self._pages = RunLog(spark, f"{location}/_pages", schemas.SEARCH_PAGES)
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of search responses."""
         return start_stream(responses, self._restate, self._location, interval)
 
     def read(self) -> DataFrame:
+        """The current raw postings of every run."""
         return SnapshotStore(self._spark, self._location).read()
 
     def _restate(self, responses: DataFrame, batch_id: int) -> None:
-        self._pages.add(search.parse_pages(responses), batch_id)
+        # The log keeps the results anyway, so counting them spares the lighter second parse.
+        parsed = search.parse_pages(responses).withColumn("listings", F.array_size("results"))
+        self._pages.add(parsed, batch_id)
         runs = {row[0] for row in responses.select(run_name("extracted_at")).distinct().collect()}
         pages = self._pages.read_runs(runs)
-        statuses = search.page_statuses(pages, self._rules)
-        snapshots = search.raw_snapshots(search.accepted_listings(pages, statuses, self._rules))
-        SnapshotStore(self._spark, self._location).write(snapshots, replacing=runs)
+        with scratch_scope():
+            statuses = materialize(search.page_statuses(pages, self._rules), "page-statuses")
+            snapshots = search.raw_snapshots(search.accepted_listings(pages, statuses, self._rules))
+            SnapshotStore(self._spark, self._location).write(snapshots, replacing=runs)
 
 
 class DocumentLoader:
@@ -68,12 +74,15 @@ class DocumentLoader:
         self._files = BatchTable(spark, f"{location}/_files", _FILE_LOG)
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of ``file_name``, ``landed_at`` and ``content``."""
         return start_stream(files, self._load, self._postings.location, interval)
 
     def postings(self) -> DataFrame:
+        """The raw table so far."""
         return self._postings.read()
 
     def quarantine(self) -> DataFrame:
+        """The corrupt files by name."""
         return self._files.read().where(F.col("status") == CORRUPT).select("file_name", "landed_at")
 
     def read(self) -> DataFrame:
@@ -87,9 +96,7 @@ class DocumentLoader:
         )
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
-        documents = parse_documents(files).persist()
-        try:
+        with scratch_scope():
+            documents = parse_once(files)
             self._postings.add(drop_keyless(explode_jobs(documents)), batch_id)
             self._files.add(audit_documents(documents), batch_id)
-        finally:
-            documents.unpersist()

@@ -43,6 +43,7 @@ class Feed:
         return cls(rows, arrival_wave(rows, arrived_at))
 
     def land(self, wave: int) -> None:
+        """Let all files of a wave appear at once."""
         if wave in self.waves:
             (self._waiting / f"wave={wave}").move_to(self._landed / f"wave-{wave}")
 

@@ -31,6 +31,7 @@ class PostingSessions:
         self._table = LatestPerKey(spark, location, _SESSIONS, key="link")
 
     def start(self, sightings: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of sightings."""
         runs = F.sort_array(F.collect_set("extracted_at")).alias("runs")
         seen = group_by_link(drop_keyless(sightings)).agg(runs)
         sessions = seen.select("link", split_at_gaps("runs", F.lit(self._max_gap)).alias("sessions"))

@@ -31,6 +31,7 @@ class BatchTable:
         return self._content(self._versions().current.folders)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Take one batch. Suits ``foreachBatch``."""
         versions = self._versions()
         last_batch = versions.current.facts.get("batch_id", -1)
         if batch_id < last_batch:
@@ -61,6 +62,7 @@ class RunLog(BatchTable):
     max_folders = None
 
     def read_runs(self, runs: Collection[str]) -> DataFrame:
+        """The rows of the named runs, without listing or opening the others' files."""
         return self._content(only_runs(self._versions().current.folders, runs))
 
     def _write(self, rows: DataFrame, folder: str, batch_id: int) -> list[str]:

@@ -47,6 +47,7 @@ class EmployerVolume:
         self._max_late_days = max_late_days
 
     def start(self, sightings: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of sightings."""
         # Each sighting is counted under two identities: as a row and as a posting.
         identities = F.array(
             F.struct("row_id", F.lit(None).alias("link")),
@@ -76,6 +77,7 @@ class EmployerVolume:
         return start_stream(increments, self._table.add, self._table.location, interval)
 
     def read(self) -> DataFrame:
+        """The current counts per ``day`` and ``company``."""
         return self._table.read()
 
 
@@ -92,6 +94,7 @@ class CityWeeks:
         self._max_late_days = max_late_days
 
     def start(self, sightings: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of sightings."""
         rows = _timed(sightings.where(F.col("location").isNotNull()), self._max_late_days)
         reach = _WINDOW_DAYS - 1
         period = F.window(
@@ -118,4 +121,5 @@ class CityWeeks:
         return start_stream(increments, self._table.add, self._table.location, interval)
 
     def read(self) -> DataFrame:
+        """The current ``postings`` per ``window_start`` and ``city``."""
         return self._table.read()
