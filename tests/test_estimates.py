@@ -13,7 +13,6 @@ from tests.helpers import day, page, read_rows, run_sql, sighting, table, tuples
 from vacancylens import schemas
 from vacancylens.analytics.technologies import frequent_stacks
 from vacancylens.models import clusters, employer_names, forecast, peers, roles, salaries, skills
-from vacancylens.models.features import NoTrainingDataError
 from vacancylens.queries import dashboard_sql, presets
 from vacancylens.queries.catalog import QUERIES
 from vacancylens.sources.tables import Tables
@@ -150,10 +149,15 @@ def test_one_training_salary_is_enough_and_held_out_ones_have_no_effect(spark):
     assert tuples(predictions) == [("00001", 900_000, 55_000), ("00002", None, 55_000)]
 
 
-@pytest.mark.parametrize("fit", [roles.predict_roles, salaries.estimate_salaries])
-def test_a_model_needs_training_rows(spark, fit):
-    with pytest.raises(NoTrainingDataError):
-        fit(history(spark, [{"first_seen": day(5)}]), day(2))
+@pytest.mark.parametrize(
+    "fit, guess",
+    [(roles.predict_roles, ("Other Data Professional", 0.2)), (salaries.estimate_salaries, (60_000,))],
+)
+def test_a_model_without_training_rows_guesses_and_warns(spark, caplog, fit, guess):
+    predictions, evaluation = fit(history(spark, [{"first_seen": day(5)}]), day(2))
+    assert predictions.first()[2:] == guess
+    assert evaluation.model == evaluation.baseline
+    assert "first seen before 2024-01-02" in caplog.text
 
 
 def test_clusters_explain_the_stacks(spark, tables):

@@ -167,25 +167,27 @@ def sample_postings(selection: Selection, n: int = 20) -> DataFrame:
 
 def filter_grid_kpis(market: DataFrame, as_of: date) -> DataFrame:
     """Postings, employers and mean lifespan for every choice of role, status and baseline."""
-    starts = F.create_map(*(part for b in Baseline for part in (F.lit(b.value), start_date(b))))
-    dated = market.select(
-        "job_role",
-        "company",
-        "last_seen",
-        status_of(market).alias("status"),
-        F.explode(starts).alias("baseline", "start_date"),
-    ).where(F.col("start_date") < F.lit(as_of))
-    # Reducing to employers first leaves few rows to be copied into the "all" cells.
-    per_employer = dated.groupBy("job_role", "status", "baseline", "company").agg(
-        F.count("*").alias("postings"), F.sum(days_online(F.col("start_date"))).alias("days")
+    choices = {f"{status}_{baseline}": (status, baseline) for status in Status for baseline in Baseline}
+
+    def days_if_chosen(status: Status, baseline: Baseline) -> Column:
+        start = start_date(baseline)
+        has_status = F.lit(True) if status is Status.ALL else F.col("status") == status.value
+        return F.when(has_status & (start < F.lit(as_of)), days_online(start))
+
+    rows = market.withColumn("status", status_of(market)).select(
+        "company", "job_role", *(days_if_chosen(*choice).alias(name) for name, choice in choices.items())
     )
-    cells = (
-        per_employer.withColumn("job_role", F.explode(F.array("job_role", F.lit(V.ALL_ROLES))))
-        .withColumn("status", F.explode(F.array("status", F.lit(Status.ALL.value))))
-        .where(F.col("status").isNotNull())
+    # With the choices as columns, one row per role and employer answers every distinct count.
+    per_employer = (
+        rows.withColumn("job_role", F.explode(F.array("job_role", F.lit(V.ALL_ROLES))))
+        .groupBy("job_role", "company")
+        .agg(*(F.expr(f"struct(count({name}) AS n, sum({name}) AS days) AS {name}") for name in choices))
     )
-    return cells.groupBy("job_role", "status", "baseline").agg(
-        F.sum("postings").alias("postings"),
-        F.count_distinct("company").alias("employers"),
-        F.floor(F.sum("days") / F.sum("postings")).alias("avg_lifespan"),
+    cells = ", ".join(
+        f"""struct('{status}' AS status, '{baseline}' AS baseline, sum({name}.n) AS postings,
+                   count_if({name}.n > 0 AND company IS NOT NULL) AS employers,
+                   floor(try_divide(sum({name}.days), sum({name}.n))) AS avg_lifespan)"""
+        for name, (status, baseline) in choices.items()
     )
+    grid = per_employer.groupBy("job_role").agg(F.expr(f"array({cells}) AS cells"))
+    return grid.select("job_role", F.inline_outer("cells")).where("postings > 0")

@@ -13,10 +13,6 @@ from vacancylens.vocabulary import REQUIREMENT_PARTS
 MAX_FEATURES = 4096
 
 
-class NoTrainingDataError(ValueError):
-    """Nothing before the cut-off day can be learned from."""
-
-
 class Evaluation(NamedTuple):
     """How a model did on the rows that it never saw, beside always giving the same answer."""
 

@@ -12,12 +12,12 @@ from vacancylens.functions.titles import job_role
 from vacancylens.models.features import (
     Estimates,
     Evaluation,
-    NoTrainingDataError,
     fit_vectorizer,
     skill_tokens,
     split_by_first_seen,
 )
 from vacancylens.sources.scratch import materialize
+from vacancylens.vocabulary import OTHER_ROLE, ROLE_PARTS
 
 log = logging.getLogger(__name__)
 
@@ -25,29 +25,23 @@ log = logging.getLogger(__name__)
 def predict_roles(master: DataFrame, cutoff: date) -> Estimates:
     """Learn from the postings first seen before ``cutoff`` and predict the role of all others.
 
-    The title gives the label and is never a feature. The model is Bernoulli naive Bayes, which
-    suits yes/no features and trains in one pass.
+    The title gives the label and is never a feature. With nothing to learn from, every posting gets
+    the default role and the confidence of a blind guess.
     """
     examples = master.select(
         "link", "first_seen", job_role("title").alias("job_role"), skill_tokens().alias("tokens")
     )
     training, held_out = split_by_first_seen(examples, cutoff)
     sizes = dict(training.groupBy("job_role").count().collect())
-    if not sizes:
-        raise NoTrainingDataError(f"no posting was first seen before {cutoff}")
-    roles = sorted(sizes, key=lambda role: (-sizes[role], role))
+    roles = sorted(sizes, key=lambda role: (-sizes[role], role)) or [OTHER_ROLE]
+    if sizes:
+        guessed = _classify(training, held_out, roles)
+    else:
+        log.warning("no posting was first seen before %s; roles are not predicted but guessed", cutoff)
+        blind = {"predicted_role": F.lit(OTHER_ROLE), "confidence": F.lit(1 / (len(ROLE_PARTS) + 1))}
+        guessed = held_out.withColumns(blind)
 
-    vectorizer = fit_vectorizer(training)
-    label = F.array_position(F.lit(roles), F.col("job_role")) - 1
-    labelled = vectorizer.transform(training).withColumn("label", label)
-    model = NaiveBayes(modelType="bernoulli").fit(labelled)
-
-    predictions = model.transform(vectorizer.transform(held_out)).select(
-        "link",
-        "job_role",
-        F.lit(roles)[F.col("prediction").cast("int")].alias("predicted_role"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+    predictions = guessed.select("link", "job_role", "predicted_role", "confidence")
     predictions = materialize(predictions, "predictions")
     scores = predictions.agg(
         F.count("*"),
@@ -57,3 +51,17 @@ def predict_roles(master: DataFrame, cutoff: date) -> Estimates:
     evaluation = Evaluation("accuracy", *scores.first())
     log.info("role model: %s", evaluation)
     return Estimates(predictions, evaluation)
+
+
+def _classify(training: DataFrame, held_out: DataFrame, roles: list[str]) -> DataFrame:
+    """Bernoulli naive Bayes, which suits yes/no features and trains in one pass."""
+    vectorizer = fit_vectorizer(training)
+    label = F.array_position(F.lit(roles), F.col("job_role")) - 1
+    labelled = vectorizer.transform(training).withColumn("label", label)
+    model = NaiveBayes(modelType="bernoulli").fit(labelled)
+    return model.transform(vectorizer.transform(held_out)).withColumns(
+        {
+            "predicted_role": F.lit(roles)[F.col("prediction").cast("int")],
+            "confidence": F.array_max(vector_to_array(F.col("probability"))),
+        }
+    )

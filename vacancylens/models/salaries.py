@@ -14,7 +14,6 @@ from vacancylens.functions.titles import job_role
 from vacancylens.models.features import (
     Estimates,
     Evaluation,
-    NoTrainingDataError,
     fit_vectorizer,
     prefixed,
     skill_tokens,
@@ -28,6 +27,8 @@ log = logging.getLogger(__name__)
 PLAUSIBLE_FACTOR = 4.0
 # Each coefficient is pulled towards zero as if this many postings had shown no effect.
 PRIOR_ROWS = 3.0
+# A placeholder in euros, given with a warning only when no training row states a salary.
+ASSUMED_SALARY = 60_000.0
 
 
 def _tokens() -> Column:
@@ -48,8 +49,7 @@ def _tokens() -> Column:
 def estimate_salaries(master: DataFrame, cutoff: date, max_features: int = 512) -> Estimates:
     """Learn from the salaries first seen before ``cutoff`` and estimate one for all other postings.
 
-    Ridge regression on the logarithm of pay, since level, place and role scale a salary rather than
-    add to it. The normal equations take one pass and ``max_features`` squared numbers.
+    With no salary to learn from, every estimate is ``ASSUMED_SALARY``.
     """
     examples = master.select(
         "link",
@@ -61,23 +61,34 @@ def estimate_salaries(master: DataFrame, cutoff: date, max_features: int = 512)
     training, held_out = split_by_first_seen(examples, cutoff)
     paid = materialize(training.where(stated > 0).select(stated, "tokens"), "salaries")
     rows, median = paid.agg(F.count("*"), F.percentile_approx(stated, 0.5)).first()
-    if not rows:
-        raise NoTrainingDataError(f"no posting first seen before {cutoff} states a salary")
+    if rows:
+        estimated = _regress(paid, held_out, median, PRIOR_ROWS / rows, max_features)
+    else:
+        median = ASSUMED_SALARY
+        log.warning("no salary was first seen before %s; assuming %.0f for all", cutoff, median)
+        estimated = held_out.withColumn("estimated_salary", F.lit(median))
 
-    bound = math.log(PLAUSIBLE_FACTOR)
-    plausible = paid.withColumn("label", F.log(stated / median)).where(F.abs("label") <= bound)
-    vectorizer = fit_vectorizer(plausible, max_features, min_rows=3)
-    ridge = LinearRegression(solver="normal", regParam=PRIOR_ROWS / rows, standardization=False)
-    model = ridge.fit(vectorizer.transform(plausible))
-
-    clipped = F.least(F.greatest("prediction", F.lit(-bound)), F.lit(bound))
-    predictions = model.transform(vectorizer.transform(held_out)).select(
-        "link", stated, (median * F.exp(clipped)).alias("estimated_salary")
-    )
-    predictions = materialize(predictions, "predictions")
+    predictions = materialize(estimated.select("link", stated, "estimated_salary"), "predictions")
     errors = predictions.where(stated.isNotNull()).agg(
         F.count("*"), F.avg(F.abs(stated - F.col("estimated_salary"))), F.avg(F.abs(stated - median))
     )
     evaluation = Evaluation("mean absolute error", *errors.first())
     log.info("salary model: %s", evaluation)
     return Estimates(predictions, evaluation)
+
+
+def _regress(
+    paid: DataFrame, held_out: DataFrame, median: float, penalty: float, max_features: int
+) -> DataFrame:
+    """Ridge regression on the logarithm of pay: level, place and role scale a salary.
+
+    The normal equations take one pass and ``max_features`` squared numbers.
+    """
+    bound = math.log(PLAUSIBLE_FACTOR)
+    labelled = paid.withColumn("label", F.log(F.col("stated_salary") / median))
+    plausible = labelled.where(F.abs("label") <= bound)
+    vectorizer = fit_vectorizer(plausible, max_features, min_rows=3)
+    ridge = LinearRegression(solver="normal", regParam=penalty, standardization=False)
+    model = ridge.fit(vectorizer.transform(plausible))
+    factor = F.exp(F.least(F.greatest("prediction", F.lit(-bound)), F.lit(bound)))
+    return model.transform(vectorizer.transform(held_out)).withColumn("estimated_salary", median * factor)

@@ -59,7 +59,8 @@ def select_focus_postings(spark: SparkSession, data_dir: str) -> DataFrame:
         named_technology_only=True,
     )
     postings = with_bridge_sizes(selection.select_postings(market, AS_OF, filters).postings)
-    return postings.withColumnRenamed("location", "city").select(
+    # A market without any city gives an empty list, which would mean "all cities".
+    return postings.withColumnRenamed("location", "city").dropna(subset="city").select(
         "job_id", "city", "start_date", "days_online", "tech_rows", "requirement_rows"
     )
 
