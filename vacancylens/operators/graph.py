@@ -16,6 +16,8 @@ MAX_TASK_EDGES = 200_000
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """Label the ends of undirected ``(a, b)`` edges: ``node`` and ``component``, one of its nodes.
 
+    Nodes are strings or longs.
+
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes
     the name of its lowest-hashing neighbour, which shrinks any graph by a constant factor, so even
     one long chain needs only a logarithmic number of passes. Every join is between stored tables,
@@ -55,10 +57,12 @@ def _rename(rows: DataFrame, name: str, renaming: DataFrame) -> DataFrame:
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
+    node_type = edges.schema["a"].dataType.simpleString()
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
 
-        def root(node: str) -> str:
+        def root(node: str | int) -> str | int:
             while parent.setdefault(node, node) != node:
                 parent[node] = node = parent[parent[node]]
             return node
@@ -70,4 +74,4 @@ def _union_find(edges: DataFrame) -> DataFrame:
         if nodes := list(parent):
             yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
 
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")
+    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")
