@@ -1,26 +1,36 @@
 """Each corpus operator applied to a whole table of a folder, with long outputs reduced to digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.llm.bpe import pack_ids
+from vacancylens.llm.chat import format_conversations, read_turns, text_messages, text_under_loss
 from vacancylens.llm.columns import utf8
 from vacancylens.llm.decontamination import find_contamination
 from vacancylens.llm.language import identify_languages, train_language_model
+from vacancylens.llm.pii import BASE_KINDS, find_personal_data, starter_model
 from vacancylens.llm.repeats import remove_repeats
+from vacancylens.llm.secret_scan import scan_secrets, starter_forest
 from vacancylens.llm.sharding import balance_shards, shard_manifest
 from vacancylens.llm.simhash import near_duplicate_groups
 from vacancylens.llm.tables import load_tokenizer, read_table
+from vacancylens.llm.vector_search import build_index, search
 from vacancylens.sources.scratch import scratch_folder
 
 SHARDS = 8
 FOLDS = 5
+NEIGHBOURS = 20
+QUERY_STRIDE = 20
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def _listed(spans: Column, label: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])), ",")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words lie in ten-word windows of benchmark items, and of which items."""
     found = find_contamination(_texts(spark, folder), read_table(spark, folder, "benchmark"))
@@ -34,6 +44,21 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of the pattern matches, and all spans as ``kind:start:end``."""
+    base = F.filter("pii.spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(_texts(spark, folder), starter_model()).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(_listed(base, "kind"), 256).alias("base_sha256"),
+        _listed(F.col("pii.spans"), "kind").alias("spans"),
+    )
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in eight shards of near-equal bytes. ``slot`` is its position there."""
     docs = _texts(spark, folder)
@@ -80,6 +105,39 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format plain-text conversations, and digest the turns and the trained text read back from them."""
+    examples = format_conversations(text_messages(turns)).select(
+        "conv_id",
+        read_turns(F.col("formatted")).alias("turns"),
+        text_under_loss(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return examples.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many candidates it has, and those judged to be secrets as ``rule:start:end``."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    secrets = F.filter("secrets", lambda candidate: candidate["is_secret"])
+    return scan_secrets(docs, starter_forest(spark), path="source").select(
+        "doc_id",
+        F.size("secrets").cast("long").alias("n_candidates"),
+        F.size(secrets).cast("long").alias("n_secrets"),
+        (F.size(secrets) > 0).alias("has_secret"),
+        F.array_max("secrets.probability").alias("top_probability"),
+        _listed(secrets, "rule").alias("spans"),
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, by a model that never saw the fifth marked ``held_out``.
 
@@ -95,3 +153,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "language.score",
         F.array_join("language.mixture.lang", ",").alias("languages"),
     )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is a multiple of 20, the 20 others with the largest inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
