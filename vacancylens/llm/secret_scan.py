@@ -39,28 +39,6 @@ class Forest:
     right: np.ndarray
     secret_share: np.ndarray
 
-    @classmethod
-    def from_mllib(cls, spark: SparkSession, model: RandomForestClassificationModel) -> "Forest":
-        """Read the trees from the model's saved form, a table of nodes numbered from 0 per tree."""
-        folder = f"{scratch_folder(spark, 'forest')}/model"
-        model.save(folder)
-        nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        is_leaf, counts = F.col("leftChild") < 0, F.col("impurityStats")
-        secrets = F.coalesce(F.get(counts, 1), F.lit(0.0))
-        table = nodes.select(
-            "treeID",
-            "id",
-            F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
-            F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
-            F.when(is_leaf, F.col("id")).otherwise(F.col("leftChild")).alias("left"),
-            F.when(is_leaf, F.col("id")).otherwise(F.col("rightChild")).alias("right"),
-            F.coalesce(F.try_divide(secrets, counts[0] + secrets), F.lit(THRESHOLD)).alias("secret_share"),
-        ).toArrow()
-        ordered = table.sort_by([("treeID", "ascending"), ("id", "ascending")]).drop_columns("treeID")
-        number, feature, threshold, left, right, secret_share = (values.to_numpy() for values in ordered.columns)
-        root = np.arange(len(number)) - number
-        return cls(np.unique(root), feature, threshold, root + left, root + right, secret_share)
-
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """For each row of features, the mean share of secrets in the leaves that it reaches."""
         nodes = np.tile(self.roots, (len(features), 1))
@@ -99,9 +77,31 @@ def fit_classifier(examples: DataFrame, trees: int = 40, depth: int = 10) -> Ran
         examples.unpersist()
 
 
+def export_forest(spark: SparkSession, model: RandomForestClassificationModel) -> Forest:
+    """Read the trees from the model's saved form, a table of nodes numbered from 0 per tree."""
+    folder = f"{scratch_folder(spark, 'forest')}/model"
+    model.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    is_leaf, counts = F.col("leftChild") < 0, F.col("impurityStats")
+    secrets = F.coalesce(F.get(counts, 1), F.lit(0.0))
+    table = nodes.select(
+        "treeID",
+        "id",
+        F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
+        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
+        F.when(is_leaf, F.col("id")).otherwise(F.col("leftChild")).alias("left"),
+        F.when(is_leaf, F.col("id")).otherwise(F.col("rightChild")).alias("right"),
+        F.coalesce(F.try_divide(secrets, counts[0] + secrets), F.lit(THRESHOLD)).alias("secret_share"),
+    ).toArrow()
+    ordered = table.sort_by([("treeID", "ascending"), ("id", "ascending")]).drop_columns("treeID")
+    number, feature, threshold, left, right, secret_share = (values.to_numpy() for values in ordered.columns)
+    root = np.arange(len(number)) - number
+    return Forest(np.unique(root), feature, threshold, root + left, root + right, secret_share)
+
+
 def train_forest(findings: DataFrame, max_findings: int = MAX_FINDINGS) -> Forest:
     """A forest from labelled findings, as ``finding_features`` describes them."""
-    return Forest.from_mllib(findings.sparkSession, fit_classifier(finding_features(findings, max_findings)))
+    return export_forest(findings.sparkSession, fit_classifier(finding_features(findings, max_findings)))
 
 
 def starter_forest(spark: SparkSession) -> Forest:
