@@ -33,7 +33,7 @@ def test_unseen_texts_get_exactly_their_language(spark, model):
 
 
 def test_the_shares_of_a_mixed_text_are_recovered(spark, model):
-    parts = {"cc": written_in("cc", 900)[:3000], "aa": written_in("aa", 900)[:1500], "bb": written_in("bb", 900)[:500]}
+    parts = {lang: written_in(lang, 900)[:size] for lang, size in (("cc", 3000), ("aa", 1500), ("bb", 500))}
     (verdict,) = verdicts(spark, model, [" ".join(reversed(parts.values()))])
     assert [part.lang for part in verdict.mixture] == list(parts)
     assert [part.share for part in verdict.mixture] == pytest.approx([0.6, 0.3, 0.1], abs=0.02)

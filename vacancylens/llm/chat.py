@@ -120,8 +120,8 @@ def format_conversations(
     pieces = _placed_pieces(rows, example, visitor)
 
     def in_order(*fields: str, where: Column = F.lit(True)) -> Column:
-        ordered = F.sort_array(F.collect_list(F.when(where, F.struct("message", "part", F.struct(*fields).alias("value")))))
-        return ordered["value"]
+        placed = F.struct("message", "part", F.struct(*fields).alias("value"))
+        return F.sort_array(F.collect_list(F.when(where, placed)))["value"]
 
     is_text = F.col("kind").isNull()
     trained = is_text & F.col("role").isin(list(trained_roles)) & (F.col("start") < F.col("end"))

@@ -10,12 +10,12 @@ from typing import NamedTuple
 KEY_PREFIXES = ("-----BEGIN", "AIza", "AKIA", "eyJ", "ghp_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-")
 
 # Words that announce a credential, and words that announce another kind of random string.
-SECRET_WORDS = frozenset(
-    "apikey auth authorization bearer credential credentials key pass passphrase passwd password pwd secret token".split()
-)
-HARMLESS_WORDS = frozenset(
-    "build checksum commit digest etag fingerprint guid hash id integrity md public request revision sha trace uuid".split()
-)
+SECRET_WORDS = frozenset("""
+    apikey auth authorization bearer credential credentials key pass passphrase passwd password pwd secret token
+""".split())
+HARMLESS_WORDS = frozenset("""
+    build checksum commit digest etag fingerprint guid hash id integrity md public request revision sha trace uuid
+""".split())
 
 # Parts of the paths that tend to hold live settings, and of those that hold samples or checksums.
 SETTINGS_PATH_WORDS = frozenset("conf config credentials deploy env ini prod secrets settings".split())

@@ -77,9 +77,8 @@ def _lookalike(invent: Inventor) -> tuple[tuple[str, str], str, tuple]:
 
 def _random_string(invent: Inventor) -> str:
     hexadecimal = invent.hex(invent.choice([24, 32, 40, 64]))
-    return invent.pick(
-        hexadecimal, hexadecimal, hexadecimal.upper(), invent.code(_BASE62, 20, 64), invent.code(_BASE62 + "+/", 43) + "="
-    )
+    base64 = invent.code(_BASE62 + "+/", 43) + "="
+    return invent.pick(hexadecimal, hexadecimal, hexadecimal.upper(), invent.code(_BASE62, 20, 64), base64)
 
 
 def _announced(invent: Inventor, names: frozenset[str]) -> tuple[str, str]:
@@ -90,4 +89,5 @@ def _announced(invent: Inventor, names: frozenset[str]) -> tuple[str, str]:
 
 
 def _in_url(invent: Inventor) -> tuple[str, str]:
-    return f"{invent.pick('https', 'postgres', 'redis')}://{invent.word()}:", f"@{invent.word()}.example/{invent.word()}"
+    scheme = invent.pick("https", "postgres", "redis")
+    return f"{scheme}://{invent.word()}:", f"@{invent.word()}.example/{invent.word()}"
