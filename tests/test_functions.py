@@ -196,6 +196,12 @@ def test_long_pages_are_reduced_like_short_ones(spark):
     assert [texts[padding + html] for html in short] == [texts[html] for html in short]
 
 
+def test_no_character_of_a_page_is_taken_for_a_mask(spark):
+    marks = ["a\uffff\ufffeb", "\uffff0\uffff1\uffff", "\uffff<!-- -->1"]
+    texts = evaluate(spark, markup.visible_text("text"), marks + [" " * 9000 + html for html in marks])
+    assert texts == {html: html.strip().replace("<!-- -->", "") for html in texts}
+
+
 def test_patterns_take_linear_time_on_hostile_text(spark):
     # Made-up worst cases: long runs that almost match.
     hostile = ["7" * 300_000, "55.000" + " " * 300_000, "1" + "\u00a0" * 300_000]

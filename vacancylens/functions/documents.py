@@ -1,11 +1,15 @@
 """Strict JSON parsing: a document is taken whole or not at all."""
 
+from collections.abc import Iterator
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vacancylens.functions.values import ColumnOrName, let
-from vacancylens.schemas import BOOLEAN, STRING, record
+from vacancylens.functions.values import ColumnOrName, column, let
+from vacancylens.schemas import STRING, record
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -14,27 +18,76 @@ _STRICT = {
 }
 
 
-def parse_json(text: ColumnOrName, schema: T.DataType) -> Column:
-    """The parsed value, or null unless the text is exactly one JSON value of that shape.
+def parse_json(text: ColumnOrName, schema: T.StructType | T.ArrayType) -> Column:
+    """The parsed object or list of texts, or null unless the text is exactly one such JSON value.
+
+    A text field accepts any JSON value and holds it as written; ``has_only_text`` is stricter.
 
     On its own, ``from_json`` keeps what it could read of a damaged document and ignores whatever
-    follows the first value. Parsing the text inside an envelope exposes both faults.
+    follows the first value. Parsing the text as the middle of three array elements exposes both
+    faults. The outer two hold the text's own digest, so the text cannot imitate them.
+    """
+    is_object = isinstance(schema, T.StructType)
+    opening, closing = ('{"_seal":"', '"}') if is_object else ('["', '"]')
+    envelope = record(parsed=T.ArrayType(record(schema, _seal=STRING) if is_object else schema), damaged=STRING)
+
+    def parse(digest: Column) -> Column:
+        def is_seal(element: Column) -> Column:
+            return digest == (element["_seal"] if is_object else F.get(element, 0))
+
+        def unwrap(read: Column) -> Column:
+            first, value, last = (F.get(read["parsed"], place) for place in range(3))
+            intact = read["damaged"].isNull() & is_seal(first) & is_seal(last)
+            return F.when(intact, value.dropFields("_seal") if is_object else value)
+
+        before = F.lit('{"parsed":[' + opening), digest, F.lit(closing + ",")
+        after = F.lit("," + opening), digest, F.lit(closing + "]}")
+        return let(F.from_json(F.concat(*before, text, *after), envelope, _STRICT), unwrap)
+
+    return let(F.sha2(text, 256), parse)
+
+
+def has_only_text(text: ColumnOrName, schema: T.StructType) -> Column:
+    """Whether every text field of a well-formed document holds a JSON string or null.
+
+    Telling takes a second, slower parse. A document is spared it if none of the fields' names is
+    followed by another kind of value and no letter is written as an escape.
     """
-    envelope = record(parsed=T.ArrayType(schema), complete=BOOLEAN, damaged=STRING)
-    wrapped = F.concat(F.lit('{"parsed":['), text, F.lit('],"complete":true}'))
+    names = "|".join(_text_fields(schema))
+    suspect = column(text).rlike(rf'"(?:{names})"\s*+:\s*+[^"n]') | column(text).rlike(r"\\u00[4-7]")
+    untyped = F.from_json(text, _with_variants(schema))
+    return F.when(suspect, let(untyped, lambda value: _holds_text(value, schema))).otherwise(True)
 
-    def unwrap(read: Column) -> Column:
-        sound = read["complete"] & read["damaged"].isNull() & (F.size(read["parsed"]) == 1)
-        return F.when(sound, read["parsed"][0])
 
-    return let(F.from_json(wrapped, envelope, _STRICT), unwrap)
+def _text_fields(schema: T.DataType) -> Iterator[str]:
+    if isinstance(schema, T.ArrayType):
+        yield from _text_fields(schema.elementType)
+    if isinstance(schema, T.StructType):
+        for field in schema:
+            yield from [field.name] if field.dataType == STRING else _text_fields(field.dataType)
+
+
+def _with_variants(schema: T.DataType) -> T.DataType:
+    if isinstance(schema, T.ArrayType):
+        return T.ArrayType(_with_variants(schema.elementType))
+    if isinstance(schema, T.StructType):
+        return record(**{field.name: _with_variants(field.dataType) for field in schema})
+    return T.VariantType() if schema == STRING else schema
+
+
+def _holds_text(value: Column, schema: T.DataType) -> Column:
+    if isinstance(schema, T.ArrayType):
+        return value.isNull() | F.forall(value, lambda element: _holds_text(element, schema.elementType))
+    if isinstance(schema, T.StructType):
+        return reduce(and_, (_holds_text(value[field.name], field.dataType) for field in schema))
+    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID") if schema == STRING else F.lit(True)
 
 
 def outline(schema: T.DataType) -> T.DataType:
     """The schema without its text fields.
 
-    A text field accepts any value, so the outline rejects the same documents as the full schema,
-    and is faster where only a document's soundness and array sizes matter.
+    ``parse_json`` rejects the same documents with either, and is faster with the outline where only
+    a document's soundness and array sizes matter.
     """
     if isinstance(schema, T.ArrayType):
         return T.ArrayType(outline(schema.elementType))

@@ -1,7 +1,5 @@
 """The visible text of stored HTML. The helpers here compose Spark SQL text."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,10 +24,10 @@ _SCRIPT, _STYLE, _HEAD = ((rf"{n}(?=[\s/>])", rf"</{n}\s*+>") for n in ("script"
 # A tag, or else one that never ends: the rest of the page is then text, captured in one match.
 _TAG_OR_REST = "<(?=[a-z/!])(?:[^>]*+>|(?<=(<))(.*))"
 
-# Every part that is never closed costs a search to the end of the page. Below this many bytes that
-# takes milliseconds at worst; on longer pages such parts are masked first.
-_SHORT_PAGE = 8192
-_MASK = "\uffff\ufffe"
+# Every part that is never closed would cost a search to the end of the page, so such parts are masked
+# first. A mark that the page itself holds is escaped meanwhile.
+_MARK = "\uffff"
+_ESCAPED_MARK, _MASK = f"{_MARK}0", f"{_MARK}1"
 
 
 def _replace(text: str, pattern: str, replacement: str) -> str:
@@ -37,18 +35,11 @@ def _replace(text: str, pattern: str, replacement: str) -> str:
 
 
 def _remove(text: str, *parts: tuple[str, str]) -> str:
-    return _replace(text, "<(?:" + "|".join(f"{start}.*?{end}" for start, end in parts) + ")", "")
-
-
-def _remove_in_linear_time(text: str, *parts: tuple[str, str]) -> str:
     for start, end in parts:
         # The first alternative skips past the last closer; the second finds the openers after it.
         text = _replace(text, f"^.*{end}|<(?={start}).", f"$0{_MASK}")
-    return f"replace({_remove(text, *parts)}, '{_MASK}')"
-
-
-def _without_invisible_parts(html: str, remove: Callable[..., str]) -> str:
-    return remove(remove(html, _COMMENT, _SCRIPT, _STYLE), _HEAD)
+    closed = "<(?:" + "|".join(f"{start}.*?{end}" for start, end in parts) + ")"
+    return f"replace({_replace(text, closed, '')}, '{_MASK}')"
 
 
 def visible_text(html: str) -> Column:
@@ -57,9 +48,9 @@ def visible_text(html: str) -> Column:
     Comments, scripts, styles and the head are dropped; one that is never closed loses only its tag.
     Scripts and styles are not evaluated.
     """
-    short, long = (_without_invisible_parts(html, way) for way in (_remove, _remove_in_linear_time))
-    text = f"IF(octet_length({html}) < {_SHORT_PAGE}, {short}, {long})"
-    text = _replace(text, _TAG_OR_REST, "$1$2 ")
+    escaped = f"replace({html}, '{_MARK}', '{_ESCAPED_MARK}')"
+    text = _remove(_remove(escaped, _COMMENT, _SCRIPT, _STYLE), _HEAD)
+    text = _replace(f"replace({text}, '{_ESCAPED_MARK}', '{_MARK}')", _TAG_OR_REST, "$1$2 ")
     for entity, character in _ENTITIES.items():
         text = f"replace({text}, {sql_string(entity)}, {sql_string(character)})"
     return F.trim(collapse_spaces(F.expr(text)))

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 
 from vacancylens import schemas
 from vacancylens import vocabulary as V
-from vacancylens.functions.documents import outline, parse_json
+from vacancylens.functions.documents import has_only_text, outline, parse_json
 from vacancylens.functions.geography import location_label
 from vacancylens.functions.titles import is_relevant_title
 from vacancylens.functions.values import let, non_empty, or_default
@@ -40,32 +40,34 @@ class SearchRules:
 DEFAULT_RULES = SearchRules()
 
 
-def _results(body_schema: DataType) -> Column:
+def _results(body_schema: DataType, well_typed: Column) -> Column:
     return let(
         parse_json("body", body_schema),
-        lambda body: F.when(body.isNotNull(), F.coalesce(body["ergebnisliste"], F.array())),
+        lambda body: F.when(body.isNotNull() & well_typed, F.coalesce(body["ergebnisliste"], F.array())),
     )
 
 
 def parse_pages(responses: DataFrame) -> DataFrame:
     """Replace each body by its ``results`` and their number, ``listings``; null if it failed.
 
+    A page has failed unless it is one JSON object in which every known field has its declared type.
     A step that reads only ``listings`` pays only for a lighter parse.
     """
+    well_typed = has_only_text("body", schemas.SEARCH_BODY)
     return responses.select(
         *PAGE,
         "term",
         "fetched_at",
-        _results(schemas.SEARCH_BODY).alias("results"),
-        F.array_size(_results(outline(schemas.SEARCH_BODY))).alias("listings"),
+        _results(schemas.SEARCH_BODY, well_typed).alias("results"),
+        F.array_size(_results(outline(schemas.SEARCH_BODY), well_typed)).alias("listings"),
     )
 
 
-def explode_listings(pages: DataFrame) -> DataFrame:
-    """One row per listing of parsed pages, with its values as the service wrote them."""
+def explode_listings(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per listing of parsed pages: its values as written, and the page's columns to ``keep``."""
     # A plain posexplode would make Spark infer a filter on the array and parse each body again.
     rows = pages.select(
-        *PAGE, "term", "fetched_at", F.posexplode_outer("results").alias("position", "listing")
+        *PAGE, "term", "fetched_at", *keep, F.posexplode_outer("results").alias("position", "listing")
     ).where(F.col("position").isNotNull())
     return rows.selectExpr(
         "* EXCEPT (listing)",
@@ -107,12 +109,15 @@ def kept_pages(pages: DataFrame, statuses: DataFrame) -> DataFrame:
     return pages.join(statuses.where(F.col("status") == KEPT), PAGE, "left_semi")
 
 
+def mark_relevant_titles(listings: DataFrame, rules: SearchRules = DEFAULT_RULES) -> DataFrame:
+    """Give a missing title the stand-in, and add whether the title is ``relevant``."""
+    relevant = is_relevant_title("title", rules.allowed_title_parts, rules.denied_title_parts)
+    return listings.withColumn("title", or_default("title", V.UNKNOWN_TITLE)).withColumn("relevant", relevant)
+
+
 def filter_relevant_titles(listings: DataFrame, rules: SearchRules = DEFAULT_RULES) -> DataFrame:
     """Keep the listings that look like data jobs. A missing title takes the stand-in first."""
-    titled = listings.withColumn("title", or_default("title", V.UNKNOWN_TITLE))
-    return titled.where(
-        is_relevant_title("title", rules.allowed_title_parts, rules.denied_title_parts)
-    )
+    return mark_relevant_titles(listings, rules).where("relevant").drop("relevant")
 
 
 def posting_link(rules: SearchRules = DEFAULT_RULES) -> Column:
@@ -148,10 +153,10 @@ def normalize_listings(accepted: DataFrame) -> DataFrame:
     )
 
 
-def dedup_listings(listings: DataFrame) -> DataFrame:
-    """One listing per run and link. The one that the collector met last wins whole."""
+def dedup_listings(listings: DataFrame, *preferred: Column) -> DataFrame:
+    """One listing per run and link. Of those first by ``preferred``, the one met last wins whole."""
     met_last = [F.desc("term_rank"), F.desc("page"), F.desc("position")]
-    return keep_first(listings, ["extracted_at", "link"], met_last)
+    return keep_first(listings, ["extracted_at", "link"], [*preferred, *met_last])
 
 
 def raw_snapshots(accepted: DataFrame) -> DataFrame:
