@@ -12,7 +12,7 @@ import pytest
 from tests.helpers import day, page, read_rows, run_sql, sighting, table, tuples, write_tables
 from vacancylens import schemas
 from vacancylens.analytics.technologies import frequent_stacks
-from vacancylens.models import clusters, employer_names, forecast, peers, roles, salaries, skills
+from vacancylens.models import clusters, employer_names, features, forecast, peers, roles, salaries, skills
 from vacancylens.queries import dashboard_sql, presets
 from vacancylens.queries.catalog import QUERIES
 from vacancylens.sources.tables import Tables
@@ -111,6 +111,33 @@ def test_few_employers_are_all_each_others_peers(spark):
     assert peers.similar_employers(history(spark, rows[:1]), min_postings=1).isEmpty()
 
 
+def test_one_rare_label_among_thousands_decides(spark):
+    def ad(company: str, title: str, thousands: int, labels: list[str], seen: int = 1) -> dict:
+        pay = f"{thousands}.000 € - {thousands}.000 € / Year"
+        fields = {"company": company, "title": title, "salary_extracted": pay, "technologies": labels}
+        return {**fields, "first_seen": day(seen)}
+
+    labels = [[f"label {n} {m}" for m in range(60)] for n in range(100)]
+    rows = [ad(str(n), title, 50, labels[n]) for n in range(100) for title in ("Analyst", "Analyst", "Data Engineer")]
+    rows += [ad("one", "Data Engineer", 100, ["rare"])] * 2 + [ad("two", "", 100, ["rare"], seen=2)]
+    master = history(spark, rows)
+
+    assert tuples(roles.predict_roles(master, day(2)).predictions, "predicted_role") == [("Data Engineer",)]
+    # Two postings at double pay pull the estimate part of the way, against the prior.
+    estimate = salaries.estimate_salaries(master, day(2)).predictions.first().estimated_salary
+    assert 65_000 < estimate < 100_000
+    found = tuples(peers.similar_employers(master, k=1, min_postings=1), "company", "peer", "similarity")
+    assert [row for row in found if row[2] > 0] == [("one", "two", 1.0), ("two", "one", 1.0)]
+    assert len(features.fit_vectorizer(master.selectExpr("technologies AS tokens")).vocabulary) > 6001
+
+
+def test_an_absurd_salary_hardly_moves_the_estimate(spark):
+    stated = [{"salary_extracted": "50.000 € - 50.000 € / Year", "first_seen": day(1)}] * 9
+    rows = [*stated, {"salary_extracted": "999.000 € - 999.000 € / Year", "first_seen": day(1)}, {}]
+    estimate = salaries.estimate_salaries(history(spark, rows), day(2)).predictions.first().estimated_salary
+    assert estimate == pytest.approx(50_000, rel=0.01)
+
+
 def test_the_role_model_beats_the_most_frequent_role(spark, sample_tables):
     result = roles.predict_roles(Tables(spark, sample_tables).master(), presets.FIRST_HELD_OUT_DAY)
     rows = result.predictions.collect()
@@ -225,6 +252,14 @@ def test_tools_listed_beside_known_ones_are_suggested(spark):
     ]
 
 
+def test_a_tool_of_two_words_is_suggested(spark):
+    # Made-up advertisements with a made-up tool name.
+    texts = ["Wir nutzen Kafka, Blue Otter und Airflow im Team.", "Mit Docker oder Blue Otter."]
+    pages = table(spark, schemas.PAGES, [page(str(n), text) for n, text in enumerate(texts)])
+    found = skills.suggest_phrases(pages, DEFAULT_VOCABULARY)
+    assert ("blue otter", 2, 3) in tuples(found, "phrase", "frames", "neighbour_labels")
+
+
 def test_spellings_merge_but_lookalikes_need_evidence(spark, tmp_path):
     # Made-up employers: each spelling with its number of postings and its town.
     usual = "Müller Großhandel GmbH & Co. KG"
@@ -259,6 +294,28 @@ def test_spellings_merge_but_lookalikes_need_evidence(spark, tmp_path):
     assert QUERIES["top_resolved_employers"](spark, folder).orderBy("rank").first() == (usual, 1, 23, 4)
 
 
+def test_short_names_and_lost_umlauts_merge_only_with_evidence(spark):
+    # Made-up employers: each spelling with its number of postings, its town and the employer meant.
+    spellings = {
+        "Nordlux AG": (20, "Wien", None),
+        "Nordlx AG": (1, "Wien", "Nordlux AG"),
+        "Aero GmbH": (20, "Wien", None),
+        "Aro GmbH": (1, "Graz", None),
+        "Blue GmbH": (2, "Wien", None),
+        "Blu AG": (1, "Wien", None),
+        "Kühl Söhne": (20, "Wien", None),
+        "Kuehl Soehne": (9, "Graz", "Kühl Söhne"),
+        "Kuhl Sohne": (1, "Wien", "Kühl Söhne"),
+    }
+    ads = [
+        {"company": name, "title": "Analyst", "location": town}
+        for name, (postings, town, _) in spellings.items()
+        for _ in range(postings)
+    ]
+    names = employer_names.resolve_names(history(spark, ads))
+    assert dict(tuples(names, "company", "employer")) == {name: row[2] or name for name, row in spellings.items()}
+
+
 def test_every_spelling_in_the_sample_joins_its_own_employer(spark, sample_tables):
     def first_word(name: str) -> str:
         return unicodedata.normalize("NFC", name).lower().split()[0]

@@ -18,14 +18,14 @@ from vacancylens.operators.relational import (
 from vacancylens.sources.scratch import materialize
 from vacancylens.vocabulary import UNKNOWN_COMPANY
 
-# Words of legal forms, as they look without dots and accents.
+# Words of legal forms, as they look without dots and with umlauts spelled out.
 LEGAL_FORM_WORDS = (
     "gmbh", "ggmbh", "mbh", "gesmbh", "ag", "se", "kg", "kgaa", "ohg", "gbr", "ug", "eg", "ev", "ek",
-    "und co", "co", "haftungsbeschrankt", "aktiengesellschaft", "ltd", "inc", "llc", "plc", "sa",
-    "sarl", "bv",
+    "und co", "co", "haftungsbeschraenkt", "haftungsbeschrankt", "aktiengesellschaft", "ltd", "inc",
+    "llc", "plc", "sa", "sarl", "bv",
 )
-# Keys outside these lengths are not matched loosely: short names differ by one letter by chance.
-MIN_TYPO_LENGTH, MAX_TYPO_LENGTH = 8, 120
+# How German is spelled where its own letters are not available.
+_SPELLED_OUT = {"ä": "ae", "ö": "oe", "ü": "ue", "ß": "ss"}
 
 # Every accented Latin letter, and its base letter.
 _ACCENTED = {
@@ -36,10 +36,15 @@ _ACCENTED = {
 
 
 def name_key(company: ColumnOrName) -> Column:
-    """What is left of a name without case, accents, punctuation, spacing and legal form."""
-    key = F.translate(F.lower(company), "".join(_ACCENTED), "".join(_ACCENTED.values()))
-    key = F.regexp_replace(F.replace(key, F.lit("ß"), F.lit("ss")), r"[\p{M}.]", "")
-    key = F.regexp_replace(key, "([aou])e", "$1")
+    """What is left of a name without case, accents, punctuation, spacing and legal form.
+
+    Umlauts are spelled out, so "Müller" and "Mueller" share a key, but "Muller" has another.
+    """
+    key = F.regexp_replace(F.lower(company), "(?<=[aou])\N{COMBINING DIAERESIS}", "e")
+    for letter, spelled_out in _SPELLED_OUT.items():
+        key = F.replace(key, F.lit(letter), F.lit(spelled_out))
+    key = F.translate(key, "".join(_ACCENTED), "".join(_ACCENTED.values()))
+    key = F.regexp_replace(key, r"[\p{M}.]", "")
     key = F.trim(F.regexp_replace(key, r"[^\p{L}\p{N}]+", " "))
     key = F.regexp_replace(key, f"(?: (?:{'|'.join(LEGAL_FORM_WORDS)})){{1,5}}$| ", "")
     return F.coalesce(F.nullif(key, F.lit("")), company)
@@ -49,8 +54,9 @@ def resolve_names(*tables: DataFrame, dominance: int = 10) -> DataFrame:
     """One row per spelling in the tables, with the ``employer`` that it stands for.
 
     Spellings with the same ``name_key`` are one employer, named after its most used spelling. A key
-    one typo away from another joins it only with corroboration: the other is ``dominance`` times as
-    frequent and advertises the same title in the same city. ``match`` says which rule applied.
+    of any length that is one typo away from another, or lacks its umlauts, joins it only with
+    corroboration: the other is ``dominance`` times as frequent and advertises the same title in the
+    same city. ``match`` says which rule applied.
     The stand-in for a missing name is no employer and is left out.
     """
     ads = union_all([table.select("company", "link", "title", "location") for table in tables])
@@ -90,7 +96,6 @@ def _typo_edges(ads: DataFrame, spellings: DataFrame, dominance: int) -> DataFra
     # Keys multiply into their variants, so Spark must not size the tasks by the keys alone.
     sizes = spellings.repartition(shuffle_partitions(spellings), key).groupBy(key)
     sizes = sizes.agg(F.sum("postings").alias("postings"))
-    comparable = sizes.where(F.length(key).between(MIN_TYPO_LENGTH, MAX_TYPO_LENGTH))
     # The digits are part of every variant: "Werk 1" and "Werk 2" are no typos of each other.
     hashed = let(
         F.regexp_replace(key, r"\D+", ""),
@@ -99,7 +104,8 @@ def _typo_edges(ads: DataFrame, spellings: DataFrame, dominance: int) -> DataFra
             lambda place: F.xxhash64(digits, F.overlay(key, F.lit(""), place, 1)),
         ),
     )
-    variants = comparable.withColumn("variant", F.explode(F.array_distinct(hashed)))
+    without_umlauts = F.xxhash64(F.regexp_replace(key, "([aou])e", "$1"))
+    variants = sizes.withColumn("variant", F.explode(F.array_union(hashed, F.array(without_umlauts))))
     variants = materialize(variants, "variants")
     uneven = variants.groupBy("variant").agg(
         (F.max("postings") >= dominance * F.min("postings")).alias("uneven")

@@ -3,14 +3,14 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.functions.technologies import stack, trimmed
 from vacancylens.vocabulary import REQUIREMENT_PARTS
 
-MAX_FEATURES = 4096
+_LONGEST_VECTOR = 2**31 - 1
 
 
 class Evaluation(NamedTuple):
@@ -51,17 +51,9 @@ def skill_tokens() -> Column:
     return F.concat(prefixed("technology", stored_stack()), flags)
 
 
-def common_tokens(rows: DataFrame, limit: int, min_rows: int = 1) -> list[str]:
-    """The most frequent elements of ``tokens``. Ties break by name, so a refit is repeatable."""
-    counts = rows.select(F.explode_outer("tokens").alias("token")).groupBy("token").count()
-    frequent = counts.where(F.col("token").isNotNull() & (F.col("count") >= min_rows))
-    return [row.token for row in frequent.orderBy(F.desc("count"), "token").limit(limit).collect()]
-
-
-def fit_vectorizer(
-    rows: DataFrame, max_features: int = MAX_FEATURES, min_rows: int = 1
-) -> CountVectorizerModel:
-    """A transformer from ``tokens`` to the 0/1 vector ``features``."""
+def fit_vectorizer(rows: DataFrame) -> CountVectorizerModel:
+    """A transformer from ``tokens`` to the sparse 0/1 vector ``features``, with a place for every token."""
     # A vectorizer needs at least one token, even if no row has any.
-    tokens = common_tokens(rows, max_features, min_rows) or [""]
-    return CountVectorizerModel.from_vocabulary(tokens, "tokens", "features", binary=True)
+    placeholder = rows.sparkSession.range(1, numPartitions=1).select(F.array(F.lit("")))
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=_LONGEST_VECTOR)
+    return vectorizer.fit(rows.select("tokens").union(placeholder))

@@ -4,34 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.analytics.tallies import explode_with_posting
-from vacancylens.functions.values import string_array
-from vacancylens.models.features import MAX_FEATURES, common_tokens, stored_stack
+from vacancylens.models.features import stored_stack
 from vacancylens.operators.neighbours import nearest_neighbours
 
 
 def skill_profiles(master: DataFrame, min_postings: int) -> DataFrame:
-    """Per ``company``, its postings per technology as a ``vector`` of length one."""
+    """Per ``company``, its postings per technology as a sparse vector of length one."""
     stacks = master.where(F.col("company").isNotNull()).withColumn("tokens", stored_stack())
-    labels = common_tokens(stacks, MAX_FEATURES + 1)
-    if len(labels) > MAX_FEATURES:
-        raise ValueError(f"the history has more than {MAX_FEATURES} technology labels")
-
     name, n = F.col("tech_name"), F.col("n")
     counts = explode_with_posting(stacks, F.col("tokens")).groupBy("company", name).agg(
         F.count_if(F.size("tokens") > 0).cast("double").alias("n")
     )
-    entries = F.collect_list(F.when(name.isNotNull(), F.struct(name, n)))
+    entry = F.struct(F.xxhash64(name).alias("label"), n)
     profiles = counts.groupBy("company").agg(
         F.max(F.when(name.isNull(), n)).alias("postings"),
         F.sqrt(F.sum(F.when(name.isNotNull(), n * n))).alias("length"),
-        F.map_from_entries(entries).alias("counts"),
-    )
-    vector = F.transform(
-        string_array(labels),
-        lambda label: F.coalesce(F.col("counts")[label], F.lit(0.0)) / F.col("length"),
+        F.sort_array(F.collect_list(F.when(name.isNotNull(), entry))).alias("entries"),
     )
+    weights = F.transform("entries.n", lambda count: count / F.col("length"))
     qualified = profiles.where(F.col("postings") >= max(min_postings, 1))
-    return qualified.select("company", vector.alias("vector"))
+    return qualified.select("company", F.col("entries.label").alias("labels"), weights.alias("weights"))
 
 
 def similar_employers(
@@ -39,7 +31,7 @@ def similar_employers(
     k: int = 5,
     min_postings: int = 10,
     tolerance: float = 0.05,
-    block_size: int = 4096,
+    block_size: int = 16_384,
 ) -> DataFrame:
     """The ``k`` most similar peers of each employer with enough postings that name a technology.
 

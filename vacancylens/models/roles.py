@@ -58,7 +58,8 @@ def _classify(training: DataFrame, held_out: DataFrame, roles: list[str]) -> Dat
     vectorizer = fit_vectorizer(training)
     label = F.array_position(F.lit(roles), F.col("job_role")) - 1
     labelled = vectorizer.transform(training).withColumn("label", label)
-    model = NaiveBayes(modelType="bernoulli").fit(labelled)
+    # With full smoothing, thousands of rare labels that a posting lacks would count against small roles.
+    model = NaiveBayes(modelType="bernoulli", smoothing=0.05).fit(labelled)
     return model.transform(vectorizer.transform(held_out)).withColumns(
         {
             "predicted_role": F.lit(roles)[F.col("prediction").cast("int")],

@@ -23,8 +23,9 @@ from vacancylens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Beyond this factor from the median, a "yearly" salary is monthly pay or no salary at all.
-PLAUSIBLE_FACTOR = 4.0
+# A salary this far from the median has half the weight. Much further out, a "yearly" salary is
+# monthly pay or no salary at all, and its weight fades.
+DOUBTFUL_FACTOR = 3.0
 # Each coefficient is pulled towards zero as if this many postings had shown no effect.
 PRIOR_ROWS = 3.0
 # A placeholder in euros, given with a warning only when no training row states a salary.
@@ -46,7 +47,7 @@ def _tokens() -> Column:
     )
 
 
-def estimate_salaries(master: DataFrame, cutoff: date, max_features: int = 512) -> Estimates:
+def estimate_salaries(master: DataFrame, cutoff: date) -> Estimates:
     """Learn from the salaries first seen before ``cutoff`` and estimate one for all other postings.
 
     With no salary to learn from, every estimate is ``ASSUMED_SALARY``.
@@ -62,7 +63,7 @@ def estimate_salaries(master: DataFrame, cutoff: date, max_features: int = 512)
     paid = materialize(training.where(stated > 0).select(stated, "tokens"), "salaries")
     rows, median = paid.agg(F.count("*"), F.percentile_approx(stated, 0.5)).first()
     if rows:
-        estimated = _regress(paid, held_out, median, PRIOR_ROWS / rows, max_features)
+        estimated = _regress(paid, held_out, median, PRIOR_ROWS / rows)
     else:
         median = ASSUMED_SALARY
         log.warning("no salary was first seen before %s; assuming %.0f for all", cutoff, median)
@@ -77,18 +78,21 @@ def estimate_salaries(master: DataFrame, cutoff: date, max_features: int = 512)
     return Estimates(predictions, evaluation)
 
 
-def _regress(
-    paid: DataFrame, held_out: DataFrame, median: float, penalty: float, max_features: int
-) -> DataFrame:
-    """Ridge regression on the logarithm of pay: level, place and role scale a salary.
+def _regress(paid: DataFrame, held_out: DataFrame, median: float, penalty: float) -> DataFrame:
+    """Weighted ridge regression on the logarithm of pay: level, place and role scale a salary.
 
-    The normal equations take one pass and ``max_features`` squared numbers.
+    Every salary and every token takes part. The solver is iterative, so it needs a few numbers per
+    token rather than one per pair of tokens.
     """
-    bound = math.log(PLAUSIBLE_FACTOR)
-    labelled = paid.withColumn("label", F.log(F.col("stated_salary") / median))
-    plausible = labelled.where(F.abs("label") <= bound)
-    vectorizer = fit_vectorizer(plausible, max_features, min_rows=3)
-    ridge = LinearRegression(solver="normal", regParam=penalty, standardization=False)
-    model = ridge.fit(vectorizer.transform(plausible))
-    factor = F.exp(F.least(F.greatest("prediction", F.lit(-bound)), F.lit(bound)))
-    return model.transform(vectorizer.transform(held_out)).withColumn("estimated_salary", median * factor)
+    label = F.log(F.col("stated_salary") / median)
+    weight = 1 / (1 + F.pow(label / math.log(DOUBTFUL_FACTOR), 8))
+    mean, mean_square = paid.agg(*(F.sum(weight * label**power) / F.sum(weight) for power in (1, 2))).first()
+    # MLlib divides the penalty by the labels' standard deviation.
+    scaled_penalty = penalty * math.sqrt(max(0, mean_square - mean**2))
+    vectorizer = fit_vectorizer(paid)
+    ridge = LinearRegression(
+        solver="l-bfgs", weightCol="weight", regParam=scaled_penalty, standardization=False, tol=1e-4
+    )
+    model = ridge.fit(vectorizer.transform(paid.withColumns({"label": label, "weight": weight})))
+    estimated = model.transform(vectorizer.transform(held_out))
+    return estimated.withColumn("estimated_salary", median * F.exp("prediction"))

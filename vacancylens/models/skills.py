@@ -1,7 +1,7 @@
 """Suggest tool names that the vocabulary lacks.
 
-Advertisements list tools together: "Spark, Kafka und Airflow". A word that mostly appears in such
-lists beside known technologies is most likely one too.
+Advertisements list tools together: "Spark, Kafka und Airflow". A word, or a list item of two
+words, that mostly appears in such lists beside known technologies is most likely one too.
 """
 
 import re
@@ -29,22 +29,32 @@ def _label_by_word(phrases: Sequence[Phrase], end: int) -> Column:
     return F.map_from_arrays(string_array(labels), string_array(labels.values()))
 
 
+def _two_words(tokens: Column, first: Column) -> Column:
+    """The token at ``first`` and the next, unless one of them is punctuation or a separator."""
+    left, right = F.get(tokens, first), F.get(tokens, first + 1)
+    return F.when(_is_word(left) & _is_word(right), F.concat_ws(" ", left, right))
+
+
+def _is_word(token: Column) -> Column:
+    return F.coalesce((F.length(token) > 1) & ~token.isin(*LIST_SEPARATORS), F.lit(False))
+
+
 def _listed_beside(tokens: Column, phrases: Sequence[Phrase]) -> Column:
-    """The distinct pairs of a ``word`` and the ``label`` of a list item next to it."""
+    """The distinct pairs of a ``word``, or a whole item of two, and the ``label`` of an item next to it."""
     starts, ends = _label_by_word(phrases, 0), _label_by_word(phrases, -1)
 
     def both_ways(place: Column) -> Column:
         left, right = F.get(tokens, place - 1), F.get(tokens, place + 1)
-        return F.array(
-            F.struct(left.alias("word"), starts[right].alias("label")),
-            F.struct(right.alias("word"), ends[left].alias("label")),
-        )
+        left_item = F.when(~_is_word(F.get(tokens, place - 3)), _two_words(tokens, place - 2))
+        right_item = F.when(~_is_word(F.get(tokens, place + 3)), _two_words(tokens, place + 1))
+        sides = (left, starts[right]), (left_item, starts[right]), (right, ends[left]), (right_item, ends[left])
+        return F.array(*(F.struct(word.alias("word"), label.alias("label")) for word, label in sides))
 
     joints = F.array_compact(
         F.transform(tokens, lambda token, place: F.when(token.isin(*LIST_SEPARATORS), place))
     )
     pairs = F.flatten(F.transform(joints, both_ways))
-    return F.array_distinct(F.filter(pairs, lambda pair: pair["label"].isNotNull()))
+    return F.array_distinct(F.filter(pairs, lambda pair: pair["label"].isNotNull() & pair["word"].isNotNull()))
 
 
 def suggest_phrases(
@@ -63,13 +73,14 @@ def suggest_phrases(
     known = technology_phrases(vocabulary)
     tokens = F.regexp_extract_all(F.lower("page_text"), F.lit(f"(?U){_TOKEN}"), 0)
     untagged = F.size(match_phrases("page_text", found=known)["found"]) == 0
+    word_pairs = F.transform("tokens", lambda _, place: _two_words(F.col("tokens"), place))
     frames = (
         frame_texts(pages)
         .select(*FRAME, tokens.alias("tokens"), untagged.alias("untagged"))
         .select(
             *FRAME,
             "untagged",
-            F.array_distinct("tokens").alias("words"),
+            F.array_union("tokens", F.array_compact(word_pairs)).alias("words"),
             _listed_beside(F.col("tokens"), known).alias("pairs"),
         )
         .distinct()

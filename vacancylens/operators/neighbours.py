@@ -1,175 +1,242 @@
-"""Nearest neighbours by cosine similarity, with a guaranteed bound on the error.
+"""Nearest neighbours of sparse vectors by cosine similarity, with a guaranteed bound on the error.
 
-Vectors are sorted into cells around a bounded number of centres, and each first searches its own
-block of its own cell. It then visits another cell only if the plane between the two cells is close
-enough to hide a neighbour that is better by more than the tolerance. The denser the data, the fewer
-visits are needed. Inside a block the search is a matrix product of bounded size, and only the few
-best neighbours leave the task.
+A vector's *sketch* has a fixed number of components, each the length of the vector's part in one
+group of labels. Two sketches are at least as similar as their vectors, so geometry on sketches can
+rule vectors out, however many labels there are.
+
+Sketches are sorted into small cells around centres. Each vector first searches its nearest cells,
+and then every other cell that could hold a neighbour better by more than the tolerance. Nearby cells
+form a *region*, to which a vector travels once for all of them.
 """
 
+import logging
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.operators.relational import rank_within
+from vacancylens.operators.relational import most_frequent, rank_within
 from vacancylens.schemas import DOUBLE, INT, STRING, record
 from vacancylens.sources.scratch import materialize
 from vacancylens.sources.tables import empty_table
 
-MAX_CELLS = 4096
-_MIN_CELL_SIZE = 64
+log = logging.getLogger(__name__)
+
+MAX_CELLS = 16_384
+_CELL_SIZE = 64
 _SAMPLES_PER_CELL = 16
+_OWN_COMPONENTS, _SHARED_COMPONENTS = 48, 16
+_NEAREST_CELLS = 8
 # Small enough for the scores to stay in the processor's cache.
-_ROWS_PER_PRODUCT = 64
+_ROWS_PER_PRODUCT = 256
 _NEIGHBOURS = record(name=STRING, rank=INT, neighbour=STRING, similarity=DOUBLE)
+_VECTOR = ["labels", "weights"]
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Per cell: its centre, its number of members, their largest angle to the centre, and its region."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    radii: np.ndarray
+    regions: np.ndarray
 
 
-def nearest_neighbours(
-    vectors: DataFrame, k: int, tolerance: float, block_size: int = 4096
-) -> DataFrame:
-    """For each unique ``name`` with a ``vector`` of length one, its ``k`` most similar others.
+def nearest_neighbours(vectors: DataFrame, k: int, tolerance: float, block_size: int = 16_384) -> DataFrame:
+    """For each unique ``name``, its ``k`` most similar others.
 
+    A vector has length one and is given as sorted ``labels`` (longs) with their ``weights``.
     Similarities are exact, and the one at each rank is at most ``tolerance`` below the best possible.
     """
-    spark = vectors.sparkSession
-    vectors = materialize(vectors.select("name", "vector"), "vectors")
+    vectors = materialize(vectors.select("name", *_VECTOR), "vectors")
     total = vectors.count()
     if total < 2:
-        return empty_table(spark, _NEIGHBOURS)
-    busy_cores = min(spark.sparkContext.defaultParallelism, total // _MIN_CELL_SIZE)
-    centres = _fit_centres(vectors, min(max(math.ceil(total / block_size), busy_cores), MAX_CELLS))
-
-    placed = materialize(vectors.withColumn("cell", _nearest_centre(centres)), "cells")
-    blocks = _slots(placed, len(centres), block_size)
-    members = placed.withColumn("block", _own_slot(blocks))
-    everyone_asks = members.withColumns({"answers": F.lit(True), "to_beat": F.lit(-math.inf)})
-    at_home = materialize(_search(everyone_asks, ["cell", "block"], k), "neighbours")
-
-    kth_best = F.coalesce(F.get("similarities", k - 1), F.lit(-math.inf))
-    travellers = at_home.where(kth_best + tolerance < 1).select(
-        "name",
-        "vector",
-        kth_best.alias("to_beat"),
-        F.struct("cell", "block").alias("home"),
-        _promising_cells(centres, kth_best + tolerance).alias("cells"),
-    )
-    visits = materialize(travellers, "visits").withColumn("cell", F.explode("cells"))
-    # A cell's visitors are split into lanes, and each lane meets every block of the cell.
-    lanes = _slots(visits, len(centres), block_size)
-    guests = (
-        visits.withColumn("block", _every_slot(blocks))
-        .where(F.struct("cell", "block") != F.col("home"))
-        .select(*members.columns, "to_beat", _own_slot(lanes).alias("lane"))
-    )
-    hosts = members.withColumn("lane", _every_slot(lanes)).withColumn("answers", F.lit(True))
-    meetings = guests.unionByName(hosts, allowMissingColumns=True)
-    abroad = _search(meetings, ["cell", "block", "lane"], k)
-
-    found = at_home.unionByName(abroad).select(
-        "name", F.inline(F.arrays_zip("neighbours", "similarities")).alias("neighbour", "similarity")
-    )
-    best = rank_within(found, ["name"], [F.desc("similarity"), "neighbour"], k)
-    return best.select(*_NEIGHBOURS.names)
-
-
-def _fit_centres(vectors: DataFrame, cells: int) -> np.ndarray:
-    """A few passes of k-means over a small sample. The centres affect speed, never the guarantee."""
-    drawn = vectors.orderBy(F.xxhash64("name")).limit(cells * _SAMPLES_PER_CELL).collect()
-    sample = np.array([row.vector for row in drawn])
-    centres = sample[:cells]
-    for _ in range(3):
-        sums = np.zeros_like(centres)
-        for vector in sample:
-            sums[(centres @ vector).argmax()] += vector
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
-    return centres
-
-
-def _slots(rows: DataFrame, cells: int, rows_per_slot: int) -> Column:
-    """The number of parts into which a row's cell must be split; 0 for a cell without ``rows``."""
-    slots = np.zeros(cells, np.int64)
-    for cell, size in rows.groupBy("cell").count().collect():
-        slots[cell] = math.ceil(size / rows_per_slot)
-    return F.lit(slots)[F.col("cell")]
-
-
-def _own_slot(slots: Column) -> Column:
-    return F.pmod(F.xxhash64("name"), slots)
-
-
-def _every_slot(slots: Column) -> Column:
-    return F.explode(F.when(slots > 0, F.sequence(F.lit(0), slots - 1)))
-
-
-def _nearest_centre(centres: np.ndarray) -> Column:
-    @F.arrow_udf("int")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        matrix = vectors.flatten().to_numpy().reshape(-1, centres.shape[1])
-        return pa.array([(centres @ vector).argmax() for vector in matrix], pa.int32())
-
-    return nearest("vector")
-
-
-def _promising_cells(centres: np.ndarray, threshold: Column) -> Column:
-    """The cells in which some member could be more similar to the row than ``threshold``.
-
-    A cell lies wholly beyond the plane halfway between its centre and the row's own. At distance
-    ``d`` from that plane, nothing beyond it has a cosine above ``sqrt(1 - d * d)``.
+        return empty_table(vectors.sparkSession, _NEIGHBOURS)
+    sketched = vectors.withColumn("sketch", _sketch(vectors))
+    centres = _fit_centres(sketched, total)
+    placed = materialize(sketched.withColumn("home", _nearest_cells(centres)), "cells")
+
+    # Of equal vectors, k + 1 are enough to answer for all.
+    hosts = rank_within(placed, _VECTOR, ["name"], k + 1)
+    hosts = materialize(hosts.selectExpr("name", *_VECTOR, "home.cells[0] AS cell", "home.angle"), "hosts")
+    sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+    for cell, size, radius in hosts.groupBy("cell").agg(F.count("*"), F.max("angle")).collect():
+        sizes[cell], radii[cell] = size, radius
+    cells = _Cells(centres, sizes, radii, regions=(np.cumsum(sizes) - sizes) // block_size)
+
+    def best(found: DataFrame) -> DataFrame:
+        return rank_within(found, ["name"], [F.desc("similarity"), "neighbour"], k)
+
+    unbeaten = F.lit(-math.inf)
+    near, near_pairs = _visit(placed.withColumn("to_beat", unbeaten), F.col("home.cells"), hosts, cells, k, block_size)
+    near = materialize(best(near), "neighbours")
+    kth_best = near.where(F.col("rank") == k).select("name", "similarity")
+    travellers = placed.join(kth_best, "name", "left").withColumn("to_beat", F.coalesce("similarity", unbeaten))
+    needed = F.col("to_beat") + tolerance
+    far, far_pairs = _visit(travellers.where(needed < 1), _promising_cells(cells, needed), hosts, cells, k, block_size)
+
+    log.info("scoring %.1f%% of all pairs of %d vectors", 100 * (near_pairs + far_pairs) / total**2, total)
+    return best(near.drop("rank").unionByName(far)).select(*_NEIGHBOURS.names)
+
+
+def _sketch(vectors: DataFrame) -> Column:
+    """The most frequent labels have a component each. All others share the rest by hash."""
+    labels = vectors.select(F.explode("labels").alias("label"))
+    frequent = most_frequent(labels, "label", "vectors", _OWN_COMPONENTS).toArrow()["label"].combine_chunks()
+
+    @F.arrow_udf("array<double>")
+    def sketch(labels: pa.Array, weights: pa.Array) -> pa.Array:
+        own = pc.index_in(labels.flatten(), frequent).fill_null(-1).to_numpy()
+        component = np.where(own >= 0, own, _OWN_COMPONENTS + labels.flatten().to_numpy() % _SHARED_COMPONENTS)
+        squares = np.zeros((len(labels), _OWN_COMPONENTS + _SHARED_COMPONENTS))
+        np.add.at(squares, (labels.value_parent_indices().to_numpy(), component), weights.flatten().to_numpy() ** 2)
+        return pa.array(list(np.sqrt(squares)), pa.list_(pa.float64()))
+
+    return sketch(*_VECTOR)
+
+
+def _fit_centres(sketched: DataFrame, total: int) -> np.ndarray:
+    """A few passes of k-means over a sample. The centres affect speed, never the guarantee."""
+    cells = min(max(2, total // _CELL_SIZE), MAX_CELLS)
+    one_in = total // (cells * _SAMPLES_PER_CELL) if cells > _SAMPLES_PER_CELL else 1
+    sample = sketched.where(F.xxhash64("name") % one_in == 0).select(array_to_vector("sketch").alias("features"))
+    model = KMeans(k=cells, initMode="random", maxIter=3, seed=0, solver="block").fit(sample)
+    centres = np.unique(model.clusterCenters(), axis=0)
+    return _nearby_in_a_row(centres / np.linalg.norm(centres, axis=1, keepdims=True))
+
+
+def _nearby_in_a_row(centres: np.ndarray) -> np.ndarray:
+    """Order centres by halving them again and again along their widest component."""
+    if len(centres) < 3:
+        return centres
+    ordered = centres[np.argsort(centres[:, centres.var(axis=0).argmax()])]
+    return np.vstack([_nearby_in_a_row(half) for half in np.array_split(ordered, 2)])
+
+
+def _nearest_cells(centres: np.ndarray) -> Column:
+    """The nearest ``cells``, the row's own first, and the ``angle`` to that one's centre."""
+
+    @F.arrow_udf("struct<cells array<int>, angle double>")
+    def nearest(sketches: pa.Array) -> pa.Array:
+        homes, count = [], min(_NEAREST_CELLS, len(centres))
+        matrix = sketches.flatten().to_numpy().reshape(-1, centres.shape[1])
+        for start in range(0, len(matrix), _ROWS_PER_PRODUCT):
+            for cosines in matrix[start : start + _ROWS_PER_PRODUCT] @ centres.T:
+                cells = np.argpartition(cosines, -count)[-count:]
+                homes.append((cells[np.argsort(-cosines[cells])], math.acos(min(1, cosines.max()))))
+        return pa.array(homes, pa.struct({"cells": pa.list_(pa.int32()), "angle": pa.float64()}))
+
+    return nearest("sketch")
+
+
+def _promising_cells(cells: _Cells, threshold: Column) -> Column:
+    """The cells, besides the nearest, in which a member could be more similar than ``threshold``.
+
+    Members lie within their cell's radius. They are also nearer to its centre than to any other, so
+    they lie beyond the plane between that centre and any mean of other centres. At distance ``d``
+    from such a plane, nothing beyond it has a cosine above ``sqrt(1 - d * d)``.
     """
+    centres, radii, occupied = cells.centres, cells.radii, cells.sizes > 0
 
     @F.arrow_udf("array<int>")
-    def promising(vectors: pa.Array, thresholds: pa.Array) -> pa.Array:
-        cells = []
-        matrix = vectors.flatten().to_numpy().reshape(-1, centres.shape[1])
-        for vector, needed in zip(matrix, thresholds.to_numpy()):
-            cosines = centres @ vector
-            own = cosines.argmax()
-            apart = np.sqrt(np.maximum(2 - 2 * (centres @ centres[own]), 1e-9))
-            distances = np.minimum((cosines[own] - cosines) / apart, 1)
-            cells.append(np.flatnonzero(np.sqrt(1 - distances**2) > needed))
-        return pa.array(cells, pa.list_(pa.int32()))
+    def promising(sketches: pa.Array, nearest: pa.Array, thresholds: pa.Array) -> pa.Array:
+        result = []
+        matrix = sketches.flatten().to_numpy().reshape(-1, centres.shape[1])
+        for sketch, near, needed in zip(matrix, nearest.to_pylist(), thresholds.to_numpy()):
+            cosines, reach = centres @ sketch, math.acos(max(needed, -1))
+            left = np.setdiff1d(np.flatnonzero(occupied & (np.arccos(cosines.clip(-1, 1)) - radii < reach)), near, True)
+            for count in (len(near), 4, 2, 1) if needed > 0 else ():
+                mean = centres[near[:count]].mean(axis=0)
+                apart = np.sqrt(np.maximum(1 + mean @ mean - 2 * (centres[left] @ mean), 1e-9))
+                left = left[mean @ sketch - cosines[left] < math.sin(reach) * apart]
+            result.append(left)
+        return pa.array(result, pa.list_(pa.int32()))
 
-    return promising("vector", threshold)
+    return promising("sketch", "home.cells", threshold)
 
 
-def _search(rows: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """In each group, for every row with a ``to_beat``: the best ``k`` answering rows that beat it."""
+def _look_up(values: np.ndarray, place: Column) -> Column:
+    return F.from_json(F.lit(str(values.tolist())), "array<long>")[place]
+
+
+def _visit(
+    askers: DataFrame, wanted: Column, hosts: DataFrame, cells: _Cells, k: int, block_size: int
+) -> tuple[DataFrame, int]:
+    """Each asker's best hosts in its ``wanted`` cells that exceed ``to_beat``, and the pairs scored.
+
+    A crowded region is split into blocks and its visitors into lanes. Each lane meets every block.
+    """
+    region_of, sizes = cells.regions, cells.sizes
+    visit = pa.struct({"region": pa.int32(), "cells": pa.list_(pa.int32()), "pairs": pa.int64()})
+
+    @F.arrow_udf("array<struct<region int, cells array<int>, pairs long>>")
+    def by_region(lists: pa.Array) -> pa.Array:
+        order = np.lexsort((flat := lists.flatten().to_numpy(), row := lists.value_parent_indices().to_numpy()))
+        flat, region = flat[order], region_of[flat[order]]
+        first = np.flatnonzero(np.diff(row * len(sizes) + region, prepend=-1))
+        parts = [region[first].astype(np.int32), pa.ListArray.from_arrays(np.append(first, len(flat)), flat)]
+        visits = pa.StructArray.from_arrays([*parts, np.add.reduceat(sizes[flat], first)], type=visit)
+        return pa.ListArray.from_arrays(np.searchsorted(row[first], np.arange(len(lists) + 1)), visits)
+
+    plans = materialize(askers.select("name", *_VECTOR, "to_beat", by_region(wanted).alias("visits")), "visits")
+    visits = plans.select("*", F.inline("visits")).drop("visits")
+    lanes, pairs = np.zeros(region_of[-1] + 1, np.int64), 0
+    for number, visitors, scored in visits.groupBy("region").agg(F.count("*"), F.sum("pairs")).collect():
+        lanes[number], pairs = math.ceil(visitors / block_size), pairs + scored
+    blocks = np.ceil(np.bincount(region_of, sizes) / (2 * block_size)).astype(np.int64)
+
+    def own(slots: np.ndarray) -> Column:
+        return F.pmod(F.xxhash64("name"), _look_up(np.maximum(slots, 1), F.col("region")))
+
+    def every(slots: np.ndarray) -> Column:
+        count = _look_up(slots, F.col("region"))
+        return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
+
+    guests = visits.select("*", own(lanes).alias("lane"), every(blocks).alias("block"))
+    hosts = hosts.withColumn("region", _look_up(region_of, F.col("cell")).cast("int"))
+    hosts = hosts.select("*", every(lanes).alias("lane"), own(blocks).alias("block"))
+    return _search(guests.unionByName(hosts, allowMissingColumns=True), k), pairs
+
+
+def _search(meetings: DataFrame, k: int) -> DataFrame:
+    def dense(rows: pa.Table, labels: np.ndarray) -> np.ndarray:
+        """The rows' weights for the given sorted labels."""
+        own, weights = (rows[name].combine_chunks() for name in _VECTOR)
+        row, label = own.value_parent_indices().to_numpy(), own.flatten().to_numpy()
+        place = np.searchsorted(labels, label) % len(labels)
+        known, matrix = labels[place] == label, np.zeros((len(rows), len(labels)))
+        matrix[row[known], place[known]] = weights.flatten().to_numpy()[known]
+        return matrix
 
     def best_neighbours(group: pa.Table) -> pa.Table:
-        asking, answering = group.filter(group["to_beat"].is_valid()), group.filter(group["answers"])
-        questions, candidates = (
-            side["vector"].combine_chunks().flatten().to_numpy().reshape(-1, len(group["vector"][0]))
-            for side in (asking, answering)
-        )
-        bars = asking["to_beat"].to_numpy()[:, None]
-        askers, names = asking["name"].to_pylist(), answering["name"].to_pylist()
-        improved, neighbours, similarities = [], [], []
-        for start in range(0, len(askers), _ROWS_PER_PRODUCT):
-            scores = questions[start : start + _ROWS_PER_PRODUCT] @ candidates.T
-            beats = scores > bars[start : start + _ROWS_PER_PRODUCT]
-            for row in np.flatnonzero(beats.any(axis=1)):
-                top = np.flatnonzero(beats[row])
-                if len(top) > k:
-                    # One more than k, because a row meets itself at home.
-                    top = top[np.argpartition(scores[row, top], -k - 1)[-k - 1 :]]
-                others = [n for n in top if names[n] != askers[start + row]]
-                best = sorted((-scores[row, n], names[n]) for n in others)[:k]
-                improved.append(start + row)
-                neighbours.append([name for _, name in best])
-                similarities.append([min(-score, 1.0) for score, _ in best])
-        return (
-            asking.select(["name", "vector", "cell", "block"])
-            .take(pa.array(improved, pa.int64()))
-            .append_column("neighbours", pa.array(neighbours, pa.list_(pa.string())))
-            .append_column("similarities", pa.array(similarities, pa.list_(pa.float64())))
-        )
-
-    return rows.groupBy(*keys).applyInArrow(
-        best_neighbours,
-        "name string, vector array<double>, cell int, block long,"
-        " neighbours array<string>, similarities array<double>",
-    )
+        guests, hosts = (group.filter(group[name].is_valid()).combine_chunks() for name in ("cells", "cell"))
+        wanted, bars = guests["cells"].combine_chunks(), guests["to_beat"].to_numpy()
+        visitor, visited = wanted.value_parent_indices().to_numpy(), wanted.flatten().to_numpy()
+        home, found = hosts["cell"].to_numpy(), [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        for cell in np.intersect1d(home, visited):
+            members, askers = np.flatnonzero(home == cell), visitor[visited == cell]
+            labels = np.unique(hosts["labels"].take(members).combine_chunks().flatten())
+            candidates = dense(hosts.select(_VECTOR).take(members), labels)
+            for part in np.array_split(askers, math.ceil(len(askers) / _ROWS_PER_PRODUCT)):
+                scores = dense(guests.select(_VECTOR).take(part), labels) @ candidates.T
+                # One more than k, because a row may meet itself.
+                top = np.argpartition(-scores, min(k, len(members) - 1), axis=1)[:, : k + 1]
+                rows, places = np.nonzero(np.take_along_axis(scores, top, axis=1) > bars[part, None])
+                found.append((part[rows], members[top[rows, places]], scores[rows, top[rows, places]]))
+
+        asker, host, score = map(np.concatenate, zip(*found))
+        order = np.lexsort((-score, asker))
+        order = order[np.arange(len(order)) - np.searchsorted(asker[order], asker[order]) <= k]
+        names = {"name": guests["name"].take(asker[order]), "neighbour": hosts["name"].take(host[order])}
+        return pa.table({**names, "similarity": np.minimum(score[order], 1.0)})
+
+    groups = meetings.groupBy("region", "block", "lane")
+    found = groups.applyInArrow(best_neighbours, "name string, neighbour string, similarity double")
+    return found.where(F.col("name") != F.col("neighbour"))
