@@ -7,15 +7,18 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import day, land, listing, page, response, run, sighting, table, tuples, write_table
 from vacancylens import schemas
+from vacancylens.plans.history import merge_latest
 from vacancylens.schemas import LONG, STRING, record
 from vacancylens.sources.document_files import stream_document_folder
+from vacancylens.sources.master import MasterStore
+from vacancylens.sources.snapshots import read_sightings
 from vacancylens.sources.versions import VersionedFolder
 from vacancylens.streaming.demand import NewTechDemand
 from vacancylens.streaming.history import LiveHistory
 from vacancylens.streaming.ingest import DocumentLoader, LiveSnapshots
 from vacancylens.streaming.runtime import read_arrivals
 from vacancylens.streaming.sessions import PostingSessions
-from vacancylens.streaming.tables import Counters, LatestPerKey
+from vacancylens.streaming.tables import BatchTable, Counters, LatestPerKey
 from vacancylens.streaming.volumes import CityWeeks, EmployerVolume
 from vacancylens.vocabulary import REMOTE
 
@@ -81,6 +84,60 @@ def test_the_history_is_the_same_whenever_a_row_lands(
     ]
 
 
+def test_a_batch_writes_only_the_records_that_it_changes(spark, tmp_path, target, deliver, monkeypatch):
+    monkeypatch.setattr(MasterStore, "max_patches", 2)
+    seed = write_table(tmp_path / "seed.parquet", schemas.MASTER, [{"link": str(n)} for n in range(100)])
+    job = LiveHistory(spark, target, write_table(tmp_path / "pages.parquet", schemas.PAGES, []), seed=seed)
+
+    def folder_sizes() -> list[int]:
+        return [spark.read.parquet(folder).count() for folder in VersionedFolder(spark, target).current.folders]
+
+    deliver(job, sighting(1, 1, "7"), sighting(2, 1, A))
+    deliver(job, sighting(3, 2, "7"), sighting(2, 1, A))
+    assert folder_sizes() == [100, 2, 1]
+
+    master = deliver(job, sighting(4, 3, "8"))
+    assert folder_sizes() == [100, 3]
+    assert master.count() == MasterStore(spark, target).manifest()["total_jobs"] == 101
+    assert tuples(master.dropna(subset="last_seen"), "link", "last_seen") == [("7", day(2)), ("8", day(3)), (A, day(1))]
+
+
+def test_a_batch_merge_between_two_stream_batches_keeps_the_order(spark, tmp_path, target, deliver):
+    pages = write_table(tmp_path / "pages.parquet", schemas.PAGES, [])
+    job = LiveHistory(spark, target, pages)
+    deliver(job, sighting(5, 5, A, modification_date="day 5", remote_status="day 5"))
+    sixth = [sighting(6, 6, A, modification_date="day 6"), sighting(7, 6, B, modification_date="day 6")]
+    merge_latest(spark, write_table(tmp_path / "sixth.parquet", schemas.SIGHTINGS, sixth), pages, target)
+
+    late = [sighting(n, 2, link, modification_date="day 2", remote_status="day 2") for n, link in enumerate((A, B))]
+    assert tuples(deliver(job, *late), "link", "modification_date", "remote_status", "first_seen", "last_seen") == [
+        (A, "day 6", "day 5", day(2), day(6)),
+        (B, "day 6", "day 2", day(2), day(6)),
+    ]
+
+
+def test_a_late_page_rewrites_only_the_links_that_it_concerns(spark, target, deliver, monkeypatch):
+    monkeypatch.setattr(BatchTable, "max_folders", 2)
+    job = LiveSnapshots(spark, target)
+    deliver(job, *(response(1, term, 2, [listing(str(term))]) for term in range(50)), schema=schemas.SEARCH_RESPONSES)
+    deliver(job, response(1, 7, 1, None), schema=schemas.SEARCH_RESPONSES)
+    written = spark.read.parquet(VersionedFolder(spark, target).current.folders[-1])
+    assert tuples(written, "source_term_match", "withdrawn") == [("term 7", True)]
+
+    deliver(job, response(1, 8, 1, [listing("7")]), schema=schemas.SEARCH_RESPONSES)
+    assert len(VersionedFolder(spark, target).current.folders) == 1
+    assert read_sightings(spark, target).count() == 50
+
+
+def test_a_file_of_zero_bytes_is_quarantined_once(spark, tmp_path, target):
+    (tmp_path / "documents" / "day").mkdir(parents=True)
+    job = DocumentLoader(spark, target)
+    for name, content in (("day/empty.json", ""), ("good.json", "{}")):
+        (tmp_path / "documents" / name).write_text(content)
+        job.watch(str(tmp_path / "documents")).awaitTermination()
+        assert tuples(job.quarantine(), "file_name") == [("empty.json",)]
+
+
 def test_a_late_failed_page_withdraws_the_pages_after_it(spark, target, deliver):
     job = LiveSnapshots(spark, target)
 

@@ -5,7 +5,7 @@ texts out of the posting shuffle, and it matters when a staffing agency sends a
 postings to the same outside page.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,14 +64,32 @@ def _read_pages(
     """``url``, ``is_outside`` and ``findings`` for the pages that the postings name, in one scan."""
     addresses = F.expr("stack(2, link, false, external_url, true) AS (url, is_outside)")
     wanted = postings.select(addresses).where(_is_web_address("url")).distinct()
+    is_stub = F.col("is_outside") & (F.length("text") <= MAX_STUB_LENGTH)
+    findings = F.when(~is_stub, _findings("text", vocabulary, keep_text))
+    return _page_texts(wanted, pages).select("url", "is_outside", findings.alias("findings"))
+
+
+def _page_texts(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ``text`` of each wanted ``url``: all frames if it ``is_outside``, else the main one."""
     frames = frame_texts(pages.join(wanted, "url").where("is_outside OR frame_index = 0"))
     # Grouping by a struct rather than by the join key leaves Spark free to split a skewed join.
     grouped = frames.groupBy(F.xxhash64("url"), F.struct("url", "is_outside").alias("page"))
     text = F.when(F.col("page.is_outside"), joined_text("texts")).otherwise(F.get("texts", 0))
-    texts = grouped.agg(texts_in_order().alias("texts")).select("page.*", text.alias("text"))
-    is_stub = F.col("is_outside") & (F.length("text") <= MAX_STUB_LENGTH)
-    findings = F.when(~is_stub, _findings("text", vocabulary, keep_text))
-    return texts.select("url", "is_outside", findings.alias("findings"))
+    return grouped.agg(texts_in_order().alias("texts")).select("page.*", text.alias("text"))
+
+
+def reread_pages(records: DataFrame, pages: DataFrame, analyse: Callable[[str], Column]) -> DataFrame:
+    """Add ``findings``: the analysis of the page that each history record was enriched from.
+
+    ``records`` has ``link`` and ``resolved_url``. Findings are null where that page is missing or
+    empty. Each page is analysed once, however many records point to it.
+    """
+    url = F.coalesce("resolved_url", "link")
+    addressed = records.withColumns({"url": url, "is_outside": url != F.col("link")})
+    page = ["url", "is_outside"]
+    texts = _page_texts(addressed.select(*page).distinct(), pages).where(F.col("text") != "")
+    findings = materialize(texts.select(*page, analyse("text").alias("findings")), "findings")
+    return salted_lookup(addressed, findings, page, "link").select(*records.columns, "findings")
 
 
 def attach_pages(
@@ -118,14 +136,15 @@ def resolve_text(
 
 
 def enrich_postings(
-    postings: DataFrame, pages: DataFrame, vocabulary: Sequence[V.Phrase]
+    postings: DataFrame, pages: DataFrame, vocabulary: Sequence[V.Phrase], keep: Sequence[str] = ()
 ) -> DataFrame:
     """A full history record for each raw posting, first and last seen on the day of its run.
 
     ``postings`` has one row per link. One without a page is treated as having an empty text.
+    Its columns named in ``keep`` follow the record's own.
     """
     copied = [name for name in schemas.RAW_POSTING.names if name in schemas.MASTER.names]
-    raw = postings.select(*copied, F.col("extracted_at").cast("date").alias("first_seen"))
+    raw = postings.select(*copied, *keep, F.col("extracted_at").cast("date").alias("first_seen"))
     named = raw.withColumns(
         {
             "title": or_default("title", V.UNKNOWN_TITLE),
@@ -140,7 +159,18 @@ def enrich_postings(
         F.localtimestamp().alias("processed_at"),
         F.col("first_seen").alias("last_seen"),
     )
-    return records.selectExpr(*schemas.MASTER.names)
+    return records.selectExpr(*schemas.MASTER.names, *keep)
+
+
+def language_rows(
+    staging: DataFrame, master: DataFrame, pages: DataFrame, vocabulary: Sequence[V.Phrase]
+) -> DataFrame:
+    """Rows for the requirement bridge: one per vacancy and language that its page asks for."""
+    vacancies = staging.select("job_id", F.col("job_link").alias("link"))
+    records = materialize(vacancies.join(master.select("link", "resolved_url"), "link"), "vacancies")
+    read = reread_pages(records, pages, lambda text: match_phrases(text, found=V.language_phrases(vocabulary)))
+    language = F.explode("findings.found").alias("requirement_name")
+    return read.select("job_id", language, F.lit(V.LANGUAGE_CATEGORY).alias("requirement_category"))
 
 
 def classify_experience(postings: DataFrame, pages: DataFrame) -> DataFrame:

@@ -11,12 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from vacancylens import schemas
 from vacancylens.functions.values import non_empty, timestamp_literal
 from vacancylens.operators.enrichment import enrich_postings
 from vacancylens.operators.relational import keep_first
 from vacancylens.vocabulary import Phrase
 
-REFRESHED = ("remote_status", "modification_date")
+REFRESHED = tuple(schemas.SET_BY)
+# A batch merge has seen its run whole, so no row of that run that is streamed later can outrank it.
+_LAST_ROW = 2**63 - 1
 
 
 class NoSnapshotError(RuntimeError):
@@ -24,7 +27,7 @@ class NoSnapshotError(RuntimeError):
 
 
 class Merged(NamedTuple):
-    """The history after a merge, in two parts: the links that it knew, and the new ones."""
+    """The tracked history after a merge, in two parts: the links that it knew, and the new ones."""
 
     known: DataFrame
     added: DataFrame
@@ -91,36 +94,54 @@ def mark_new(postings: DataFrame, master: DataFrame) -> DataFrame:
     return marked.select(*postings.columns, "is_new")
 
 
+def _set_by(name: str) -> Column:
+    """The place in time of a merged run, if it gave the field a value."""
+    order = F.struct("extracted_at", F.lit(_LAST_ROW).alias("row_id"))
+    return F.when(F.col(name) != "", order).alias(schemas.SET_BY[name])
+
+
 def refresh_seen(master: DataFrame, seen: DataFrame) -> DataFrame:
-    """Apply one sighting per link to the history. A null or empty value overwrites nothing."""
+    """Apply one sighting per link to the history. A null or empty value overwrites nothing.
+
+    A history that has the tracking columns gets them updated too.
+    """
     updates = seen.select(
         "link",
         F.struct(
             F.col("extracted_at").cast("date").alias("last_seen"),
             *(non_empty(name).alias(name) for name in REFRESHED),
+            *map(_set_by, REFRESHED),
         ).alias("update"),
     )
-    refreshed = {name: F.coalesce(f"update.{name}", name) for name in ("last_seen", *REFRESHED)}
+    fields = {"last_seen", *REFRESHED, *schemas.SET_BY.values()}
+    refreshed = {name: F.coalesce(f"update.{name}", name) for name in master.columns if name in fields}
     return master.join(updates, "link", "left").withColumns(refreshed).drop("update")
 
 
+def _new_records(
+    sightings: DataFrame, master: DataFrame, pages: DataFrame, vocabulary: Sequence[Phrase]
+) -> DataFrame:
+    records = enrich_postings(new_postings(sightings, master), pages, vocabulary, keep=["extracted_at"])
+    tracking = F.lit(True).alias("first_seen_is_sighted"), *map(_set_by, REFRESHED)
+    return records.select("*", *tracking).drop("extracted_at")
+
+
 def merge_snapshot(
     master: DataFrame, snapshot: DataFrame, pages: DataFrame, vocabulary: Sequence[Phrase]
 ) -> Merged:
-    """The history after one snapshot, which has one row per link."""
-    added = enrich_postings(new_postings(snapshot, master), pages, vocabulary)
-    return Merged(refresh_seen(drop_keyless(master), snapshot), added)
+    """The tracked history after one snapshot, which has one row per link."""
+    return Merged(refresh_seen(drop_keyless(master), snapshot), _new_records(snapshot, master, pages, vocabulary))
 
 
 def merge_runs(
     master: DataFrame, sightings: DataFrame, pages: DataFrame, vocabulary: Sequence[Phrase]
 ) -> Merged:
-    """The history after merging every run in turn, computed in one go.
+    """The tracked history after merging every run in turn, computed in one go.
 
     Of all that the runs say about a link, only its first sighting and the last non-empty value of
     each refreshed field leave a trace. The history is therefore joined once, not once per run.
     """
-    added = enrich_postings(new_postings(first_sightings(sightings), master), pages, vocabulary)
+    added = _new_records(first_sightings(sightings), master, pages, vocabulary)
     last_values = [
         F.max_by(name, F.when(F.col(name) != "", F.col("extracted_at"))).alias(name)
         for name in REFRESHED

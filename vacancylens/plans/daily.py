@@ -4,7 +4,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vacancylens import schemas
+from vacancylens.functions.values import run_name
 from vacancylens.operators.history import merge_runs
 from vacancylens.operators.search import DEFAULT_RULES, SearchRules
 from vacancylens.operators.star import StarSchema
@@ -12,10 +15,13 @@ from vacancylens.plans.ingest import ingest_responses
 from vacancylens.plans.warehouse import build_and_check
 from vacancylens.sources.master import MasterStore
 from vacancylens.sources.snapshots import DEFAULT_SOURCE, SnapshotStore
-from vacancylens.sources.tables import read_pages
+from vacancylens.sources.tables import read_pages, read_parquet
+from vacancylens.sources.versions import VersionedFolder
 from vacancylens.sources.warehouse import Warehouse
 from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
 
+MERGED_RUNS = "_merged_runs"
+
 
 class Refreshed(NamedTuple):
     """The published star schema and the report of its checks."""
@@ -36,16 +42,28 @@ def daily_refresh(
 ) -> Refreshed:
     """Update ``<lake>/snapshots``, ``<lake>/master`` and ``<lake>/warehouse``, in that order.
 
-    A stage that fails raises, so the later ones do not run. The merge takes the runs just landed
-    and all newer ones: reprocessing an old day must not turn back ``last_seen``.
+    A stage that fails raises, so the later ones do not run. A run is skipped if it was merged before
+    with the same rules and no page of it has been fetched since. The merge takes the runs just
+    landed and all newer ones: reprocessing an old day must not turn back ``last_seen``.
     """
     snapshots, master, warehouse = (f"{lake}/{n}" for n in ("snapshots", "master", "warehouse"))
-    landed = ingest_responses(spark, responses, snapshots, rules, source).runs
+    progress, fingerprints = VersionedFolder(spark, f"{lake}/{MERGED_RUNS}"), _fingerprints(spark, responses, rules)
+    merged_before = progress.current.facts.get("runs", {})
+    unchanged = [run for run, fingerprint in fingerprints.items() if merged_before.get(run) == fingerprint]
+    landed = ingest_responses(spark, responses, snapshots, rules, source, unchanged).runs
 
     raw, history = SnapshotStore(spark, snapshots), MasterStore(spark, master, seed)
     pending = raw.sightings([run for run in raw.runs() if landed and run >= landed[0]])
-    merged = merge_runs(history.read(), pending, read_pages(spark, pages), vocabulary)
+    merged = merge_runs(history.read_tracked(), pending, read_pages(spark, pages), vocabulary)
     history.publish_merge(*merged, source)
+    progress.publish([], runs={**merged_before, **fingerprints})
 
     checks = build_and_check(spark, master, warehouse)
     return Refreshed(Warehouse(spark, warehouse).star(), checks)
+
+
+def _fingerprints(spark: SparkSession, responses: str, rules: SearchRules) -> dict[str, str]:
+    """Per run, a value that changes with its pages or with the rules. Bodies are not read."""
+    page = F.xxhash64("term_rank", "page", "fetched_at", F.lit(repr(rules))).cast("decimal(20, 0)")
+    runs = read_parquet(spark, responses, schemas.SEARCH_RESPONSES).groupBy("extracted_at")
+    return dict(runs.agg(F.sum(page).cast("string").alias("pages")).select(run_name("extracted_at"), "pages").collect())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens import schemas
 from vacancylens.operators import history
-from vacancylens.sources.master import MasterStore, import_master, read_existing_master
+from vacancylens.sources.master import MasterStore, existing_master, import_master
 from vacancylens.sources.snapshots import DEFAULT_SOURCE, read_sightings
 from vacancylens.sources.tables import empty_table, read_pages
 from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
@@ -30,7 +30,7 @@ def merge_latest(
     """
     snapshot = history.latest_snapshot(read_sightings(spark, snapshots, skip_old_runs=True))
     store = MasterStore(spark, master, seed)
-    before = empty_table(spark, schemas.MASTER) if rebuild else store.read()
+    before = empty_table(spark, schemas.TRACKED_MASTER) if rebuild else store.read_tracked()
     merged = history.merge_snapshot(before, snapshot, read_pages(spark, pages), vocabulary)
     store.publish_merge(*merged, source)
     return store.read()
@@ -48,7 +48,7 @@ def backfill(
     """Catch up after an outage: publish the history as if every run had been merged on its day."""
     store = MasterStore(spark, master, seed)
     sightings = read_sightings(spark, snapshots)
-    merged = history.merge_runs(store.read(), sightings, read_pages(spark, pages), vocabulary)
+    merged = history.merge_runs(store.read_tracked(), sightings, read_pages(spark, pages), vocabulary)
     store.publish_merge(*merged, source)
     return store.read()
 
@@ -65,4 +65,4 @@ def adopt_history(
 def bucket_history(spark: SparkSession, master: str, buckets: int) -> None:
     """Republish the history bucketed by link. From then on, no merge has to shuffle it."""
     store = MasterStore(spark, master, buckets=buckets)
-    store.publish(read_existing_master(spark, master), store.manifest().get("source", DEFAULT_SOURCE))
+    store.publish(existing_master(spark, master).read_tracked(), store.source())

@@ -1,11 +1,13 @@
 """Jobs that fill the raw layer."""
 
 import logging
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylens.functions.values import run_name
 from vacancylens.operators import search
 from vacancylens.operators.search import DEFAULT_RULES, SearchRules
 from vacancylens.operators.snapshot_documents import corrupt_files, explode_jobs, parse_once
@@ -45,13 +47,15 @@ def ingest_responses(
     snapshots: str,
     rules: SearchRules = DEFAULT_RULES,
     source: str = DEFAULT_SOURCE,
+    skipped_runs: Collection[str] = (),
 ) -> Ingested:
-    """Land one filtered, deduplicated snapshot per run of the stored search responses.
+    """Land one filtered, deduplicated snapshot per run of the stored search responses, unless skipped.
 
-    A failed page ends its own search, not the run. The status of every page is published under
+    A failed page ends its own search, not the run. The status of every page read is published under
     ``<snapshots>/_page_report``.
     """
-    pages = search.parse_pages(read_search_responses(spark, responses))
+    stored = read_search_responses(spark, responses)
+    pages = search.parse_pages(stored.where(~run_name("extracted_at").isin(list(skipped_runs))))
     statuses = publish_table(search.page_statuses(pages, rules), f"{snapshots}/{PAGE_REPORT}")
     failed = statuses.where(F.col("listings").isNull())
     if failures := failed.count():

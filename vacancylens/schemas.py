@@ -32,15 +32,6 @@ LISTING = record(
     veroeffentlichungszeitraum=record(von=STRING),
 )
 SEARCH_BODY = record(ergebnisliste=T.ArrayType(LISTING))
-SEARCH_PAGES = record(
-    extracted_at=TIMESTAMP,
-    term_rank=LONG,
-    page=INT,
-    term=STRING,
-    fetched_at=TIMESTAMP,
-    results=T.ArrayType(LISTING),
-    listings=INT,
-)
 
 # Raw snapshots
 
@@ -59,6 +50,7 @@ RAW_POSTING = record(
     source_page=INT,
 )
 SNAPSHOT = record(record(extracted_at=TIMESTAMP), RAW_POSTING)
+SNAPSHOT_CHANGES = record(SNAPSHOT, withdrawn=BOOLEAN, batch_id=LONG)
 SIGHTINGS = record(record(row_id=LONG, landed_at=TIMESTAMP), SNAPSHOT)
 
 SNAPSHOT_FILES = record(file_name=STRING, landed_at=TIMESTAMP, content=STRING)
@@ -96,6 +88,12 @@ MASTER = record(
 )
 MASTER_DOCUMENT = record(jobs=T.ArrayType(MASTER))
 
+# To place a sighting that arrives late, the stored history remembers which sighting set each refreshed
+# field, and whether first_seen is the day of a sighting. Readers of the 26 fields never see these.
+SET_BY = {"remote_status": "remote_status_set_by", "modification_date": "modification_date_set_by"}
+SIGHTING_ORDER = record(extracted_at=TIMESTAMP, row_id=LONG)
+TRACKED_MASTER = record(MASTER, first_seen_is_sighted=BOOLEAN, **dict.fromkeys(SET_BY.values(), SIGHTING_ORDER))
+
 # Warehouse
 
 

@@ -1,17 +1,22 @@
 """Snapshot documents as files in a folder, and as rows of an archive table."""
 
-import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylens import schemas
+from vacancylens.operators.relational import shuffle_partitions, union_all
 from vacancylens.sources.filesystem import Location
+from vacancylens.sources.scratch import materialize
+from vacancylens.sources.tables import read_parquet, spread
+
+_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 
 def _unescape(name: Column) -> Column:
@@ -32,27 +37,58 @@ def _as_documents(files: DataFrame) -> DataFrame:
     )
 
 
+def _arrow_uri(location: Location) -> str:
+    return re.sub(r"^s3[an]:", "s3:", str(location).removeprefix("file:"))
+
+
 def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: ``file_name``, ``landed_at`` and ``content``.
+    """One row per file in or below the folder: ``file_name``, ``landed_at`` and ``content``."""
+    return _as_documents(spark.read.text(folder, **_WHOLE_FILES)).unionByName(empty_documents(spark, folder))
 
-    Spark lists files of zero bytes but does not scan them. They are added with null content,
-    because a failed upload is just what an audit has to find.
-    """
-    files = spark.read.text(folder, wholetext=True)
-    names = pa.array([posixpath.basename(uri) for uri in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"name": names}))
-    # Unlike the text source, this one does not open a file if only its name is asked for.
-    with_content = spark.read.format("binaryFile").load(folder).selectExpr("_metadata.file_name AS name")
-    skipped = listed.join(with_content, "name", "left_anti").select(_document_name(F.col("name")))
-    return _as_documents(files).unionByName(skipped, allowMissingColumns=True)
+
+def read_archive(spark: SparkSession, location: str) -> DataFrame:
+    """Documents from a folder of files, or from an archive table if the location ends in ``.parquet``."""
+    if location.endswith(".parquet"):
+        return spread(read_parquet(spark, location, schemas.SNAPSHOT_FILES))
+    return read_document_folder(spark, location)
 
 
 def stream_document_folder(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The files that land in a folder, as a stream of the same three columns.
+    """The files that land in or below a folder, as a stream, without the ``empty_documents``."""
+    return _as_documents(spark.readStream.options(**options).text(folder, **_WHOLE_FILES))
 
-    Spark's file stream passes over files of zero bytes; only ``read_document_folder`` shows them.
+
+def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes, with null content.
+
+    Spark's readers pass over them, but a failed upload is just what an audit has to find. Tasks
+    list the folders level by level and pass on only subfolders and empty files.
     """
-    return _as_documents(spark.readStream.options(**options).text(folder, wholetext=True))
+    uri = _arrow_uri(Location(spark, folder))
+    entries = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "modified": pa.timestamp("us", "UTC")})
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            found = [
+                {"path": entry.path, "is_file": entry.is_file, "modified": entry.mtime}
+                for entry in files.get_file_info(FileSelector(path or root))
+                if not entry.size and not entry.base_name.startswith(("_", "."))
+            ]
+            yield pa.RecordBatch.from_pylist(found, entries)
+
+    levels, folders, count = [], spark.sql("SELECT '' AS path"), 1
+    while count:
+        tasks = folders.repartition(min(count, shuffle_partitions(folders)))
+        listed = tasks.mapInArrow(list_folders, "path string, is_file boolean, modified timestamp")
+        levels.append(materialize(listed, "listing"))
+        folders = levels[-1].where("NOT is_file").select("path")
+        count = folders.count()
+    return union_all(levels).where("is_file").select(
+        _unescape(F.substring_index("path", "/", -1)).alias("file_name"),
+        F.col("modified").cast("timestamp_ntz").alias("landed_at"),
+        F.lit(None).cast("string").alias("content"),
+    )
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> int:
@@ -65,7 +101,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> int:
     """
     location = Location(archive.sparkSession, folder)
     location.make_folder()
-    uri = re.sub(r"^s3[an]:", "s3:", str(location).removeprefix("file:"))
+    uri = _arrow_uri(location)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)

@@ -1,5 +1,6 @@
 """The history ("master"): one row per link, with the days it was first and last seen."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from vacancylens import schemas
 from vacancylens.functions.documents import parse_json
+from vacancylens.operators.relational import keep_first, union_all
 from vacancylens.sources.buckets import read_bucketed, write_bucketed
 from vacancylens.sources.json_lines import read_json_lines, write_json_lines
 from vacancylens.sources.snapshots import DEFAULT_SOURCE
@@ -31,8 +33,12 @@ class MasterStore:
 
     With ``buckets``, the history is stored bucketed by link, and later merges shuffle only the
     snapshot instead of the whole history. The choice is remembered in the manifest.
+
+    A version is one whole history, followed by patches whose records replace those of their links.
     """
 
+    max_patches = 16
+
     def __init__(
         self, spark: SparkSession, location: str, seed: str | None = None, buckets: int | None = None
     ):
@@ -47,14 +53,37 @@ class MasterStore:
     def exists(self) -> bool:
         return bool(self._versions.current or self._seed) or self._versions.holds_plain_files()
 
+    def source(self) -> str:
+        """The job board that the published version names."""
+        return self.manifest().get("source", DEFAULT_SOURCE)
+
     def manifest(self) -> dict:
         """Source, update time and size of the published version."""
         return dict(self._versions.current.facts)
 
     def read(self, schema: StructType = schemas.MASTER) -> DataFrame:
         """The current history. Columns of ``schema`` beyond the 26 fields are null if not stored."""
+        base, patches = self._base(schema), self._versions.current.folders[1:]
+        if not patches:
+            return base
+        unpatched = base.join(read_parquet(self._spark, patches, schema), "link", "left_anti")
+        return unpatched.unionByName(self._by_bucket(self._newest_records(patches, schema)))
+
+    def read_tracked(self) -> DataFrame:
+        """The current history with its tracking columns. Every job that republishes it starts here."""
+        return self.read(schemas.TRACKED_MASTER)
+
+    def _newest_records(self, patches: Sequence[str], schema: StructType) -> DataFrame:
+        layers = [
+            read_parquet(self._spark, folder, schema).withColumn("patch", F.lit(number))
+            for number, folder in enumerate(patches)
+        ]
+        newest = keep_first(union_all(layers), ["link"], [F.desc("patch")]) if layers[1:] else layers[0]
+        return newest.drop("patch")
+
+    def _base(self, schema: StructType) -> DataFrame:
         if self._versions.current:
-            (folder,) = self._versions.current.folders
+            folder = self._versions.current.folders[0]
             if buckets := self._stored_buckets():
                 return read_bucketed(self._spark, folder, schema, "link", buckets)
             return read_parquet(self._spark, folder, schema)
@@ -77,6 +106,26 @@ class MasterStore:
         else:
             self.publish(known.unionByName(added), source)
 
+    def upsert(self, records: DataFrame, new_links: int, source: str = DEFAULT_SOURCE) -> None:
+        """Replace or add tracked records in a published history, writing only those.
+
+        More than ``max_patches`` patches are merged into one. The whole history is rewritten only
+        once that one is half its size, so over time the writes stay in proportion to the changes.
+        """
+        current, patch = self._versions.current, self._versions.new_folder()
+        records.write.parquet(patch)
+        facts = {"buckets": self._stored_buckets(), **_manifest(source, current.facts["total_jobs"] + new_links)}
+        self._versions.publish([*current.folders, patch], **facts)
+
+        base, *patches = self._versions.current.folders
+        if len(patches) > self.max_patches:
+            merged, folder = self._newest_records(patches, schemas.TRACKED_MASTER), self._versions.new_folder()
+            if 2 * merged.count() > facts["total_jobs"]:
+                self.publish(self.read_tracked(), source)
+            else:
+                merged.write.parquet(folder)
+                self._versions.publish([base, folder], **facts)
+
     def _by_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.buckets, "link") if self.buckets else rows
 
@@ -90,12 +139,16 @@ class MasterStore:
         self._versions.publish([folder], buckets=self.buckets, **_manifest(source, total))
 
 
-def read_existing_master(spark: SparkSession, location: str) -> DataFrame:
-    """The history for a job that only reads it: a mistyped path must not publish empty tables."""
-    store = MasterStore(spark, location)
+def existing_master(spark: SparkSession, location: str, seed: str | None = None) -> MasterStore:
+    """The store for a job that needs a history: a mistyped path must not publish empty tables."""
+    store = MasterStore(spark, location, seed)
     if not store.exists():
         raise FileNotFoundError(f"there is no history at {location}")
-    return store.read()
+    return store
+
+
+def read_existing_master(spark: SparkSession, location: str) -> DataFrame:
+    return existing_master(spark, location).read()
 
 
 def export_master(master: DataFrame, location: str, source: str = DEFAULT_SOURCE) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vacancylens import schemas
 from vacancylens.functions.values import run_name
+from vacancylens.operators.relational import keep_first
 from vacancylens.sources.filesystem import Location
 from vacancylens.sources.json_lines import read_json_lines, write_json_lines
 from vacancylens.sources.tables import empty_table, read_parquet
@@ -15,9 +16,11 @@ from vacancylens.sources.versions import VersionedFolder
 
 DEFAULT_SOURCE = "jobs.example"
 RUN_MANIFEST = "_manifest.json"
+CHANGES_FORMAT = "changes"
 
 
-def _run_of(folder: str) -> str:
+def run_of(folder: str) -> str:
+    """The name of the run that a folder holds."""
     return posixpath.basename(folder).removeprefix("run=")
 
 
@@ -27,7 +30,7 @@ def _run_folders(spark: SparkSession, parent: str) -> list[str]:
 
 def only_runs(folders: Iterable[str], runs: Collection[str] | None) -> list[str]:
     """The folders of the named runs, or all of them."""
-    return [folder for folder in folders if runs is None or _run_of(folder) in runs]
+    return [folder for folder in folders if runs is None or run_of(folder) in runs]
 
 
 def write_by_run(rows: DataFrame, folder: str) -> list[str]:
@@ -45,7 +48,7 @@ class SnapshotStore:
 
     def runs(self) -> dict[str, str]:
         """The folder of each run by its name, oldest first."""
-        return {_run_of(folder): folder for folder in self._versions.current.folders}
+        return {run_of(folder): folder for folder in self._versions.current.folders}
 
     def manifest(self, run: str) -> dict:
         """``source``, ``extracted_at`` and ``total_jobs`` of a run."""
@@ -71,7 +74,7 @@ class SnapshotStore:
         rows = snapshots.select(*schemas.SNAPSHOT.names, run_name("extracted_at").alias("run"))
         write_json_lines(rows, parent, partition_by=["run"])
 
-        landed = {_run_of(folder): folder for folder in _run_folders(self._spark, parent)}
+        landed = {run_of(folder): folder for folder in _run_folders(self._spark, parent)}
         if landed:
             lines = self._spark.read.schema("value string, run string").text(parent)
             for run, total in lines.groupBy("run").count().collect():
@@ -98,12 +101,23 @@ def read_raw_table(
     return read_parquet(spark, only_runs(folders, runs), schemas.FILED_POSTINGS)
 
 
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """Per run and link, the last change that a stream wrote."""
+    return keep_first(changes, ["extracted_at", "link"], [F.desc("batch_id")])
+
+
+def read_live_snapshots(spark: SparkSession, location: str) -> DataFrame:
+    """The current postings of snapshots that a stream keeps as a log of changes."""
+    changes = read_parquet(spark, VersionedFolder(spark, location).current.folders, schemas.SNAPSHOT_CHANGES)
+    return newest_changes(changes).where(~F.col("withdrawn")).selectExpr(*schemas.SNAPSHOT.names)
+
+
 def read_sightings(spark: SparkSession, location: str, skip_old_runs: bool = False) -> DataFrame:
     """Read any raw layer as sightings, in which ``row_id`` orders the rows of a run.
 
-    The location may be a plain Parquet table of sightings, a ``SnapshotStore``, or a table loaded
-    from snapshot documents. A missing one has no rows. ``skip_old_runs`` allows the reader to
-    leave out all runs but the newest where that saves parsing them.
+    The location may be a plain Parquet table of sightings, a ``SnapshotStore``, a stream's live
+    snapshots, or a table loaded from snapshot documents. A missing one has no rows. ``skip_old_runs``
+    allows the reader to leave out all runs but the newest where that saves parsing them.
     """
     versions = VersionedFolder(spark, location)
     if not versions.current:
@@ -113,5 +127,7 @@ def read_sightings(spark: SparkSession, location: str, skip_old_runs: bool = Fal
     if versions.current.facts.get("format") == "json":
         store = SnapshotStore(spark, location)
         return store.sightings(list(store.runs())[-1:] if skip_old_runs else None)
+    if versions.current.facts.get("format") == CHANGES_FORMAT:
+        return read_live_snapshots(spark, location).withColumn("row_id", F.lit(0))
     dated = read_raw_table(spark, location).where(F.col("extracted_at").isNotNull())
     return dated.withColumn("row_id", F.struct("file_name", "position"))

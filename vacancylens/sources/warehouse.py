@@ -49,9 +49,9 @@ class Warehouse:
         root = self._versions.root
         return StarSchema.conformed(*(self._spark.read.parquet(f"{root}/{t}") for t in STAR_TABLES))
 
-    def rebuild(self, staging: DataFrame) -> None:
-        """Replace every table with the model of ``staging``."""
-        self._versions.publish([self._write(staging, {})])
+    def rebuild(self, staging: DataFrame, more_requirements: DataFrame | None = None) -> None:
+        """Replace every table with the model of ``staging``, and any further rows of the requirement bridge."""
+        self._versions.publish([self._write(staging, {}, more_requirements)])
 
     def upsert(self, job_ids: DataFrame, staging: DataFrame) -> None:
         """In every table, replace the rows of ``job_ids`` with the model of ``staging``."""
@@ -69,11 +69,15 @@ class Warehouse:
             rows = unchanged.unionByName(self._read((patch,), table))
         return rows
 
-    def _write(self, staging: DataFrame, extra: dict[str, DataFrame]) -> str:
+    def _write(
+        self, staging: DataFrame, extra: dict[str, DataFrame], more_requirements: DataFrame | None = None
+    ) -> str:
         """Write staging once; the other tables are shuffle-free scans of it, run side by side."""
         folder = self._versions.new_folder()
         staging.write.parquet(f"{folder}/{STAGING_TABLE}")
         star = StarSchema.from_staging(self._read((folder,), STAGING_TABLE))
+        if more_requirements is not None:
+            star = star._replace(requirements=star.requirements.unionByName(more_requirements))
         tables = dict(zip(STAR_TABLES, star)) | extra
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [

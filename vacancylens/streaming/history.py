@@ -8,70 +8,57 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vacancylens import schemas
 from vacancylens.operators.enrichment import enrich_postings
-from vacancylens.operators.history import (
-    REFRESHED,
-    Merged,
-    drop_keyless,
-    first_sightings,
-    group_by_link,
-    new_postings,
-)
+from vacancylens.operators.history import REFRESHED, drop_keyless, group_by_link
 from vacancylens.sources.master import MasterStore
-from vacancylens.sources.scratch import scratch_scope
+from vacancylens.sources.scratch import materialize, scratch_scope
 from vacancylens.sources.tables import read_pages
 from vacancylens.streaming.runtime import start_stream
 from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
 
-# To place a late row, the history must remember which sighting set each refreshed field, and
-# whether first_seen is the stream's own. Readers of the 26 fields never see these columns.
-_SET_BY = {name: f"{name}_set_by" for name in REFRESHED}
-_SIGHTING = schemas.record(extracted_at=schemas.TIMESTAMP, row_id=schemas.LONG, value=schemas.STRING)
-TRACKED_MASTER = schemas.record(
-    schemas.MASTER, found_by_stream=schemas.BOOLEAN, **dict.fromkeys(_SET_BY.values(), _SIGHTING)
-)
 
-
-def fold_arrivals(
-    master: DataFrame, arrivals: DataFrame, pages: DataFrame, vocabulary: Sequence[Phrase]
-) -> Merged:
-    """The tracked history after some sightings.
-
-    Every update is a minimum or a maximum, so neither order nor repetition matters.
-    """
-    unseen = first_sightings(new_postings(arrivals, master))
-    not_set_yet = {
-        name: F.lit(None).cast(TRACKED_MASTER[name].dataType)
-        for name in (*REFRESHED, *_SET_BY.values())
-    }
-    added = enrich_postings(unseen, pages, vocabulary).withColumns(
-        {"found_by_stream": F.lit(True), **not_set_yet}
-    )
+def summarize_arrivals(arrivals: DataFrame) -> DataFrame:
+    """One row per link: its ``first`` sighting, and all else that the history needs as ``seen``."""
+    order = schemas.SIGHTING_ORDER.names
 
     def latest(name: str) -> Column:
-        sighting = F.struct("extracted_at", "row_id", F.col(name).alias("value"))
+        sighting = F.struct(F.struct(*order).alias("set_by"), F.col(name).alias("value"))
         return F.max(F.when(F.col(name) != "", sighting)).alias(name)
 
     day = F.col("extracted_at").cast("date")
-    summary = F.struct(F.min(day).alias("first"), F.max(day).alias("last"), *map(latest, REFRESHED))
-    seen = group_by_link(drop_keyless(arrivals)).agg(summary.alias("seen"))
+    seen = F.struct(F.min(day).alias("first"), F.max(day).alias("last"), *map(latest, REFRESHED))
+    first = F.min_by(F.struct(*schemas.SNAPSHOT.names), F.struct("extracted_at", F.bitwise_not("row_id")))
+    return group_by_link(drop_keyless(arrivals)).agg(first.alias("first"), seen.alias("seen")).drop("link_hash")
 
-    set_by = {name: F.greatest(_SET_BY[name], f"seen.{name}") for name in REFRESHED}
+
+def apply_seen(records: DataFrame) -> DataFrame:
+    """Those tracked records that their ``seen`` changes, as they are afterwards.
+
+    Every update is a minimum or a maximum, so neither order nor repetition matters.
+    """
     updates = {
-        "first_seen": F.least("first_seen", F.when(F.col("found_by_stream"), F.col("seen.first"))),
+        "first_seen": F.least("first_seen", F.when(F.col("first_seen_is_sighted"), F.col("seen.first"))),
         "last_seen": F.greatest("last_seen", "seen.last"),
-        **{name: F.coalesce(sighting["value"], name) for name, sighting in set_by.items()},
-        **{_SET_BY[name]: sighting for name, sighting in set_by.items()},
     }
+    for name, set_by in schemas.SET_BY.items():
+        sighting = F.col(f"seen.{name}")
+        updates[set_by] = F.greatest(set_by, sighting["set_by"])
+        updates[name] = F.when(updates[set_by] == sighting["set_by"], sighting["value"]).otherwise(F.col(name))
+    changed = F.struct(*updates) != F.struct(*(value.alias(name) for name, value in updates.items()))
+    return records.where(changed).withColumns(updates).selectExpr(*schemas.TRACKED_MASTER.names)
 
-    def updated(rows: DataFrame) -> DataFrame:
-        return rows.join(seen, "link", "left").withColumns(updates).selectExpr(*TRACKED_MASTER.names)
 
-    return Merged(updated(drop_keyless(master)), updated(added))
+def _first_records(unseen: DataFrame, pages: DataFrame, vocabulary: Sequence[Phrase]) -> DataFrame:
+    """Enriched records of new links, with the fields that ``apply_seen`` fills still empty."""
+    empty = ("last_seen", *REFRESHED, *schemas.SET_BY.values())
+    blanks = {name: F.lit(None).cast(schemas.TRACKED_MASTER[name].dataType) for name in empty}
+    records = enrich_postings(unseen.select("first.*", "seen"), pages, vocabulary, keep=["seen"])
+    return records.withColumns({"first_seen_is_sighted": F.lit(True), **blanks})
 
 
 class LiveHistory:
-    """Publishes the whole history at ``location`` after every batch of sightings.
+    """Publishes a new version of the history at ``location`` after every batch of sightings.
 
+    A batch writes only the records that it adds or changes, and reads pages only if a link is new.
     The history never expires, so it is its own state: there is no watermark and no state store.
     """
 
@@ -99,7 +86,14 @@ class LiveHistory:
 
     def _merge(self, arrivals: DataFrame, batch_id: int) -> None:
         store = MasterStore(self._spark, self._location, self._seed)
-        pages = read_pages(self._spark, self._pages)
+        if not store.manifest():
+            store.publish(drop_keyless(store.read_tracked()))
         with scratch_scope():
-            merged = fold_arrivals(store.read(TRACKED_MASTER), arrivals, pages, self._vocabulary)
-            store.publish_merge(*merged)
+            stored = store.read_tracked().select("link", F.struct("*").alias("stored"))
+            links = materialize(summarize_arrivals(arrivals).join(stored, "link", "left"), "arrivals")
+            unseen = links.where(F.col("stored.link").isNull())
+            patch = apply_seen(links.where(F.col("stored.link").isNotNull()).select("stored.*", "seen"))
+            if new_links := unseen.count():
+                pages = read_pages(self._spark, self._pages)
+                patch = patch.unionByName(apply_seen(_first_records(unseen, pages, self._vocabulary)))
+            store.upsert(patch, new_links, store.source())

@@ -15,11 +15,17 @@ from vacancylens.operators.snapshot_documents import (
     explode_jobs,
     parse_once,
 )
-from vacancylens.sources.scratch import materialize, scratch_scope
-from vacancylens.sources.snapshots import SnapshotStore
+from vacancylens.sources.document_files import empty_documents, stream_document_folder
+from vacancylens.sources.scratch import scratch_scope
+from vacancylens.sources.snapshots import read_live_snapshots
 from vacancylens.streaming.runtime import start_stream
-from vacancylens.streaming.tables import BatchTable, RunLog
+from vacancylens.streaming.tables import BatchTable, RunLog, SnapshotChanges
 
+_PAGE_IN_BATCH = schemas.record(term_rank=schemas.LONG, page=schemas.INT, batch_id=schemas.LONG)
+_LISTING_LOG = schemas.record(
+    schemas.SNAPSHOT, _PAGE_IN_BATCH, position=schemas.INT, listings=schemas.INT, relevant=schemas.BOOLEAN
+)
+_WITHDRAWN_PAGES = schemas.record(_PAGE_IN_BATCH, extracted_at=schemas.TIMESTAMP)
 _FILE_LOG = schemas.record(
     file_name=schemas.STRING,
     landed_at=schemas.TIMESTAMP,
@@ -30,18 +36,21 @@ _FILE_LOG = schemas.record(
 
 
 class LiveSnapshots:
-    """Keeps the ``SnapshotStore`` at ``location`` equal to a batch ingest of all pages so far.
+    """Keeps the raw snapshots at ``location`` equal to a batch ingest of all pages so far.
 
     A late page can withdraw listings as well as add them: if page 2 turns out to have failed,
-    page 3 no longer counts. Each page is therefore parsed once into a log, and a batch restates
-    just the runs that it touches.
+    page 3 no longer counts, and never will again. Each page is parsed once into a log. A batch then
+    judges only the searches that it touches, and writes a new winner only for the links on its own
+    pages and on the pages that it withdraws.
     """
 
     def __init__(self, spark: SparkSession, location: str, rules: SearchRules = DEFAULT_RULES):
         self._spark = spark
         self._location = location
         self._rules = rules
-        self._pages = RunLog(spark, f"{location}/_pages", schemas.SEARCH_PAGES)
+        self._listings = RunLog(spark, f"{location}/_listings", _LISTING_LOG)
+        self._withdrawn = RunLog(spark, f"{location}/_withdrawn_pages", _WITHDRAWN_PAGES)
+        self._changes = SnapshotChanges(spark, location, schemas.SNAPSHOT_CHANGES)
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of search responses."""
@@ -49,18 +58,40 @@ class LiveSnapshots:
 
     def read(self) -> DataFrame:
         """The current raw postings of every run."""
-        return SnapshotStore(self._spark, self._location).read()
+        return read_live_snapshots(self._spark, self._location)
 
     def _restate(self, responses: DataFrame, batch_id: int) -> None:
-        # The log keeps the results anyway, so counting them spares the lighter second parse.
-        parsed = search.parse_pages(responses).withColumn("listings", F.array_size("results"))
-        self._pages.add(parsed, batch_id)
+        batch, in_batch = F.lit(batch_id).cast("long"), F.col("batch_id") == batch_id
         runs = {row[0] for row in responses.select(run_name("extracted_at")).distinct().collect()}
-        pages = self._pages.read_runs(runs)
-        with scratch_scope():
-            statuses = materialize(search.page_statuses(pages, self._rules), "page-statuses")
-            snapshots = search.raw_snapshots(search.accepted_listings(pages, statuses, self._rules))
-            SnapshotStore(self._spark, self._location).write(snapshots, replacing=runs)
+        self._listings.add(self._log_rows(responses).withColumn("batch_id", batch), batch_id)
+        log = self._listings.read_runs(runs)
+
+        pages = log.where(F.col("position") == 0)
+        touched = pages.join(pages.where(in_batch).select(*search.SEARCH), search.SEARCH, "left_semi")
+        statuses = search.page_statuses(touched, self._rules)
+        dropped = statuses.where((F.col("status") != search.KEPT) & (F.col("listings") > 0))
+        dropped = dropped.join(self._withdrawn.read_runs(runs), search.PAGE, "left_anti")
+        self._withdrawn.add(dropped.withColumn("batch_id", batch), batch_id)
+
+        withdrawn = self._withdrawn.read_runs(runs).withColumnRenamed("batch_id", "withdrawn_in")
+        listings = log.where("relevant").join(withdrawn, search.PAGE, "left")
+        posting = ["extracted_at", "link"]
+        affected = listings.where(in_batch | (F.col("withdrawn_in") == batch_id)).select(*posting)
+        rivals = listings.join(affected, posting, "left_semi").withColumns(
+            {"withdrawn": F.col("withdrawn_in").isNotNull(), "batch_id": batch}
+        )
+        self._changes.add(search.dedup_listings(rivals, F.asc("withdrawn")), batch_id)
+
+    def _log_rows(self, responses: DataFrame) -> DataFrame:
+        """The relevant listings, and for every page a row at position 0 that gives its size."""
+        pages = search.parse_pages(responses).withColumn("listings", F.array_size("results"))
+        has_listings = F.coalesce(F.col("listings") > 0, F.lit(False))
+        padded = pages.withColumn("results", F.when(has_listings, F.col("results")).otherwise(F.array(F.lit(None))))
+        rows = search.explode_listings(padded, keep=["listings"])
+        rows = search.mark_relevant_titles(rows, self._rules).withColumns(
+            {"relevant": has_listings & F.col("relevant"), "link": search.posting_link(self._rules)}
+        )
+        return search.normalize_listings(rows.where("relevant OR position = 0"))
 
 
 class DocumentLoader:
@@ -70,6 +101,7 @@ class DocumentLoader:
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._postings = RunLog(spark, location, schemas.FILED_POSTINGS)
         self._files = BatchTable(spark, f"{location}/_files", _FILE_LOG)
 
@@ -77,6 +109,17 @@ class DocumentLoader:
         """Follow a stream of ``file_name``, ``landed_at`` and ``content``."""
         return start_stream(files, self._load, self._postings.location, interval)
 
+    def watch(self, folder: str, interval: str | None = None, **options) -> StreamingQuery:
+        """Follow the files that land in a folder. One of zero bytes is quarantined, once."""
+
+        def load(files: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                unreported = empty_documents(self._spark, folder).join(self.quarantine(), "file_name", "left_anti")
+                self._load(files.unionByName(unreported), batch_id)
+
+        files = stream_document_folder(self._spark, folder, **options)
+        return start_stream(files, load, self._postings.location, interval)
+
     def postings(self) -> DataFrame:
         """The raw table so far."""
         return self._postings.read()

@@ -1,6 +1,7 @@
 """Tables that take each batch of a stream exactly once, writing only that batch's rows."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from vacancylens.operators.relational import keep_first
 from vacancylens.schemas import LONG, record
-from vacancylens.sources.snapshots import only_runs, write_by_run
+from vacancylens.sources.snapshots import CHANGES_FORMAT, newest_changes, only_runs, run_of, write_by_run
 from vacancylens.sources.tables import read_parquet
 from vacancylens.sources.versions import VersionedFolder
 
@@ -19,7 +20,8 @@ class BatchTable:
     Once it consists of more than ``max_folders`` batches, they are compacted into one folder.
     """
 
-    max_folders: int | None = 30
+    max_folders = 30
+    facts: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         self.location = location
@@ -41,9 +43,12 @@ class BatchTable:
             rows.write.format("noop").mode("append").save()
             return
         folders = [*versions.current.folders, *self._write(rows, versions.new_folder(), batch_id)]
-        if self.max_folders and len(folders) > self.max_folders:
-            folders = self._write(self._content(folders), versions.new_folder(), batch_id)
-        versions.publish(folders, batch_id=batch_id)
+        versions.publish(self._compact(folders, versions, batch_id), batch_id=batch_id, **self.facts)
+
+    def _compact(self, folders: list[str], versions: VersionedFolder, batch_id: int) -> list[str]:
+        if len(folders) <= self.max_folders:
+            return folders
+        return self._write(self._content(folders), versions.new_folder(), batch_id)
 
     def _versions(self) -> VersionedFolder:
         return VersionedFolder(self._spark, self.location)
@@ -57,9 +62,7 @@ class BatchTable:
 
 
 class RunLog(BatchTable):
-    """Rows with an ``extracted_at``, kept in folders per run and never rewritten."""
-
-    max_folders = None
+    """Rows with an ``extracted_at``, kept in folders per run. Each run is compacted by itself."""
 
     def read_runs(self, runs: Collection[str]) -> DataFrame:
         """The rows of the named runs, without listing or opening the others' files."""
@@ -68,6 +71,21 @@ class RunLog(BatchTable):
     def _write(self, rows: DataFrame, folder: str, batch_id: int) -> list[str]:
         return write_by_run(rows.selectExpr(*self._schema.names), folder)
 
+    def _compact(self, folders: list[str], versions: VersionedFolder, batch_id: int) -> list[str]:
+        compacted = []
+        for _, of_run in groupby(sorted(folders, key=run_of), run_of):
+            compacted += super()._compact(list(of_run), versions, batch_id)
+        return compacted
+
+
+class SnapshotChanges(RunLog):
+    """Postings that replace, or withdraw, what earlier batches wrote for their run and link."""
+
+    facts = {"format": CHANGES_FORMAT}
+
+    def _content(self, folders: Sequence[str]) -> DataFrame:
+        return newest_changes(super()._content(folders))
+
 
 class Counters(BatchTable):
     """Sums per key. A batch adds its increments, and keys that fall back to zero disappear."""

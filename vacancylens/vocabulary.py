@@ -126,6 +126,7 @@ REQUIREMENT_NAMES = {
 }
 EDUCATION_CATEGORIES = ("EDUCATION", "DEGREE", "QUALIFICATION")
 LANGUAGE_MARK = "LANG"
+LANGUAGE_CATEGORY = "Language"
 
 # Labels that mean "no technology found". The first is written today; older history has the others.
 FALLBACK_LABELS = (
