@@ -147,11 +147,7 @@ def requirement_penetration(selection: Selection) -> DataFrame:
 
 
 def bridge_languages(selection: Selection) -> DataFrame:
-    """Language requirements in the bridge.
-
-    Enrichment puts none there, so this serves bridges that were extended elsewhere;
-    ``operators.pages.language_demand`` finds languages in the pages themselves.
-    """
+    """Language requirements in the bridge, which ``plans.warehouse.build_with_languages`` puts there."""
     is_language = F.upper("requirement_category").contains(V.LANGUAGE_MARK)
     languages = selection.requirements().where(is_language)
     return languages.groupBy(F.col("requirement_name").alias("language")).agg(

@@ -4,6 +4,8 @@ Both analyses take *finds*: the distinct pairs of ``term_rank`` and ``link``. Th
 the links of a term, but nothing bounds the terms that find one link.
 """
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from vacancylens.operators.relational import (
 )
 from vacancylens.sources.scratch import materialize
 
+_LINKS_PER_LIST = 4096
 _COVER = pa.schema(
     {"step": pa.int32(), "term_rank": pa.int64(), "new_links": pa.int64(), "covered_links": pa.int64()}
 )
@@ -30,37 +33,88 @@ def term_finds(accepted: DataFrame) -> DataFrame:
 def term_overlap(finds: DataFrame, max_rare_finders: int = 32) -> DataFrame:
     """Per term: its links, those only it finds, and the term with which it shares most.
 
-    The result is exact for any ``max_rare_finders``. A *rare* link has at most that many finders,
-    and its pairs are counted directly. A *common* link only nominates a few partners, whose common
-    links are then compared as sets.
+    The result is exact for any ``max_rare_finders``; see ``compared_pairs``.
     """
-    finders = finds.groupBy("link").agg(F.count("*").alias("finders"))
-    finds = materialize(salted_lookup(finds, finders, ["link"], spread_by="term_rank"), "finders")
-    is_common = F.col("finders") > max_rare_finders
-    rare, common = finds.where(~is_common & (F.col("finders") > 1)), finds.where(is_common)
-
-    pairs = _rare_pairs(rare).unionByName(_nominees(common).withColumn("shared", F.lit(0)))
-    sets = common.groupBy("term_rank").agg(F.collect_list("link").alias("links"))
-    sets = materialize(sets, "common-links")
-    common_links = F.coalesce(F.array_size(F.array_intersect("own", "theirs")), F.lit(0))
-    scored = (
-        pairs.groupBy("term_rank", "other")
-        .agg(F.sum("shared").alias("shared"))
-        .join(sets.toDF("other", "theirs"), "other", "left")
-        .join(sets.toDF("term_rank", "own"), "term_rank", "left")
-        .select(
-            "term_rank",
-            F.col("other").alias("closest_term_rank"),
-            (F.col("shared") + common_links).alias("shared_links"),
-        )
-    )
-    closest = keep_first(scored, ["term_rank"], [F.desc("shared_links"), "closest_term_rank"])
+    finds = numbered_finds(finds)
+    closest = _closest(compared_pairs(finds, max_rare_finders))
     sizes = finds.groupBy("term_rank").agg(
         F.count("*").alias("links"), F.count_if(F.col("finders") == 1).alias("exclusive_links")
     )
+    closest = closest.toDF("term_rank", "closest_term_rank", "shared_links")
     return sizes.join(closest, "term_rank", "left").fillna(0, "shared_links")
 
 
+def numbered_finds(finds: DataFrame) -> DataFrame:
+    """The finds with a number in place of each ``link``, and its count of ``finders``. Stored."""
+    links = finds.groupBy("link").agg(F.count("*").alias("finders"))
+    links = materialize(links.withColumn("number", F.monotonically_increasing_id()), "links")
+    numbered = salted_lookup(finds, links, ["link"], spread_by="term_rank")
+    return materialize(numbered.select("term_rank", F.col("number").alias("link"), "finders"), "finders")
+
+
+def compared_pairs(finds: DataFrame, max_rare_finders: int) -> DataFrame:
+    """``term_rank``, ``other`` and ``shared`` for some pairs, among them each term's closest.
+
+    A *rare* link has at most ``max_rare_finders`` finders, and its pairs are counted directly. For
+    the *common* links, list each term's from the most to the least found:
+
+    - If a link is the last that two terms share, their overlap depends only on their lists up to
+      it. Of all terms with the same list up to there, only the two smallest can win (two, as a term
+      is not its own partner). These are the link's *delegates*.
+    - That overlap is at most the link's place in either list. So once a term knows a partner, from
+      its rare links or its own delegates, the popular links early in its list need no look.
+    """
+    is_common = F.col("finders") > max_rare_finders
+    rare, common = _rare_pairs(finds.where(~is_common & (F.col("finders") > 1))), finds.where(is_common)
+    longest = common.groupBy("term_rank").count().agg(F.max("count")).first()[0]
+    if longest is None:
+        return _summed(rare)
+
+    most_found_first = Window.partitionBy("term_rank").orderBy(F.desc("finders"), "link")
+    places = {"place": F.row_number(), "list_so_far": F.bit_xor(F.xxhash64("link"))}
+    listed = common.withColumns({name: value.over(most_found_first) for name, value in places.items()})
+    listed = materialize(listed, "common-links")
+    same_list = ["link", "list_so_far"]
+    delegates = rank_within(listed, same_list, ["term_rank"], 2).select(
+        *same_list, F.col("term_rank").alias("other"), F.col("place").alias("other_place")
+    )
+    part = (F.xxhash64("link") % math.ceil(longest / _LINKS_PER_LIST)).alias("part")
+    lists = listed.groupBy("term_rank", part).agg(F.collect_list("link").alias("links"))
+
+    alike = salted_lookup(listed, delegates, same_list, spread_by="term_rank").where("other != term_rank")
+    most_alike = keep_first(alike, ["term_rank"], [F.desc("place"), "other"])
+    known = materialize(_with_common_links(rare.unionByName(_nominated(most_alike)), lists), "known-pairs")
+
+    hopeful = listed.join(_closest(known).toDF("term_rank", "best", "to_beat"), "term_rank", "left")
+    hopeful = hopeful.fillna(0, "to_beat").where("place >= to_beat").drop("list_so_far")
+    at_most = F.least("place", "other_place")
+    could_win = (at_most > F.col("to_beat")) | (at_most == F.col("to_beat")) & (F.col("other") < F.col("best"))
+    rivals = salted_lookup(hopeful, delegates, ["link"], spread_by="term_rank").where("other != term_rank")
+    # A rival that shares rare links too is undercounted here, but its full count is among the known.
+    return known.unionByName(_with_common_links(_nominated(rivals.where(could_win)), lists))
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    return keep_first(pairs, ["term_rank"], [F.desc("shared"), "other"])
+
+
+def _nominated(pairs: DataFrame) -> DataFrame:
+    return pairs.select("term_rank", "other", F.lit(0).alias("shared"))
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("term_rank", "other").agg(F.sum("shared").alias("shared"))
+
+
+def _with_common_links(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each distinct pair, with the common links of both terms added to its count."""
+    pairs = materialize(_summed(pairs), "pairs")
+    own = pairs.join(lists, "term_rank")
+    both = salted_lookup(own, lists.toDF("other", "part", "theirs"), ["other", "part"], spread_by="term_rank")
+    common = both.withColumn("shared", F.array_size(F.array_intersect("links", "theirs")))
+    return _summed(pairs.unionByName(common.select(*pairs.columns)))
+
+
 def _rare_pairs(rare: DataFrame) -> DataFrame:
     """Shared links per pair of terms. Links with the same finders are expanded only once."""
     finders = rare.groupBy("link").agg(F.sort_array(F.collect_list("term_rank")).alias("terms"))
@@ -73,21 +127,6 @@ def _rare_pairs(rare: DataFrame) -> DataFrame:
     return pairs.where(F.col("term_rank") != F.col("other"))
 
 
-def _nominees(common: DataFrame) -> DataFrame:
-    """Pairs of terms that include each term's best partner by common links alone.
-
-    List every term's links from the most to the least found. If ``link`` is the last that two
-    terms share, their overlap depends only on their lists up to it. Of all terms with the same list
-    up to there, only the two smallest can win (two, as a term is not its own partner). The most
-    found link thus nominates two terms, however many find it.
-    """
-    most_found_first = Window.partitionBy("term_rank").orderBy(F.desc("finders"), "link")
-    listed = common.withColumn("list_so_far", F.bit_xor(F.xxhash64("link")).over(most_found_first))
-    delegates = rank_within(listed, ["link", "list_so_far"], ["term_rank"], 2)
-    pairs = common.join(delegates.select("link", F.col("term_rank").alias("other")), "link")
-    return pairs.where(F.col("term_rank") != F.col("other")).select("term_rank", "other")
-
-
 def greedy_cover(finds: DataFrame, steps: int = 10) -> DataFrame:
     """Pick terms one at a time, each adding the most links that are not covered yet.
 

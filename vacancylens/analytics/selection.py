@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vacancylens.functions.technologies import is_fallback
 from vacancylens.operators.relational import most_frequent
-from vacancylens.operators.star import requirement_bridge, technology_bridge
+from vacancylens.operators.star import StarSchema, requirement_bridge, technology_bridge
 from vacancylens.sources.scratch import materialize
 from vacancylens.vocabulary import ALL_ROLES
 
@@ -149,6 +149,14 @@ def select_postings(market: DataFrame, as_of: date, filters: Filters = NO_FILTER
     return Selection(market, exclude_current_day(postings, as_of))
 
 
+def select_from_star(star: StarSchema, as_of: date, filters: Filters = NO_FILTERS) -> Selection:
+    """The same from published tables. Facts are filtered first, and only their bridge rows are nested."""
+    facts = select_postings(star.fact, as_of, replace(filters, named_technology_only=False)).postings
+    is_selective = filters.role not in (None, ALL_ROLES) or filters.cities or filters.status != Status.ALL
+    postings = (star.restricted_to(facts) if is_selective else star._replace(fact=facts)).market()
+    return Selection(star.fact, with_specific_tech(postings) if filters.named_technology_only else postings)
+
+
 def distinct_roles(market: DataFrame) -> DataFrame:
     """Every role that occurs, with its number of postings."""
     roles = market.where(F.col("job_role").isNotNull()).groupBy("job_role")

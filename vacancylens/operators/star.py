@@ -22,6 +22,13 @@ _COLUMN_SOURCES = {
     "first_seen": ("first_seen", "publication_date"),
     "last_seen": ("last_seen", "last_seen_at", "scraped_at"),
 }
+# Ids share a long prefix and sort faster behind their hash.
+_KEY = ["id_hash", "job_id"]
+
+
+def _keyed(table: DataFrame) -> DataFrame:
+    """Add the hash unless it is there, so that a table keeps the partitioning of an earlier join."""
+    return table if "id_hash" in table.columns else table.withColumn("id_hash", F.xxhash64("job_id"))
 
 
 def _requirements() -> Column:
@@ -85,6 +92,12 @@ class StarSchema(NamedTuple):
             _conform(requirements, schemas.REQUIREMENT_BRIDGE),
         )
 
+    def restricted_to(self, facts: DataFrame) -> "StarSchema":
+        """Some of the facts, with only their rows of each bridge."""
+        chosen = _keyed(facts.select("job_id"))
+        bridges = (_keyed(bridge).join(chosen, _KEY, "left_semi") for bridge in self[1:])
+        return StarSchema(facts, *bridges)
+
     def market(self) -> DataFrame:
         """Nest the bridges into the facts. Spark drops either join if its array goes unused.
 
@@ -93,12 +106,10 @@ class StarSchema(NamedTuple):
         # collect_list skips nulls; inside a struct, a null name keeps its place.
         names = F.collect_list(F.struct("tech_name"))["tech_name"].alias("technologies")
         asked = F.collect_list(F.struct("requirement_name", "requirement_category"))
-        # Ids share a long prefix and sort faster behind their hash.
-        key = ["id_hash", "job_id"]
-        fact, technologies, requirements = (t.withColumn("id_hash", F.xxhash64("job_id")) for t in self)
+        fact, technologies, requirements = map(_keyed, self)
         return (
-            fact.join(technologies.groupBy(key).agg(names), key, "left")
-            .join(requirements.groupBy(key).agg(asked.alias("requirements")), key, "left")
+            fact.join(technologies.groupBy(_KEY).agg(names), _KEY, "left")
+            .join(requirements.groupBy(_KEY).agg(asked.alias("requirements")), _KEY, "left")
             .drop("id_hash")
         )
 

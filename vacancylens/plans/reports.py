@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.analytics import deep_dive, overview, weekly
-from vacancylens.analytics.selection import NO_FILTERS, Filters, Selection, select_postings
+from vacancylens.analytics.selection import NO_FILTERS, Filters, Selection, select_from_star
 from vacancylens.operators.relational import union_all
 from vacancylens.sources.warehouse import Warehouse
 
 
 def _select(spark: SparkSession, warehouse: str, as_of: date, filters: Filters) -> Selection:
-    return select_postings(Warehouse(spark, warehouse).star().market(), as_of, filters)
+    return select_from_star(Warehouse(spark, warehouse).star(), as_of, filters)
 
 
 def _panel(name: str, rows: DataFrame, value: str, **labels: str) -> DataFrame:
@@ -69,6 +69,13 @@ def market_overview(
     )
 
 
+def language_panel(
+    spark: SparkSession, warehouse: str, as_of: date, filters: Filters = NO_FILTERS
+) -> DataFrame:
+    """The overview's ``language, mentions``. Empty unless the warehouse was built with languages."""
+    return overview.bridge_languages(_select(spark, warehouse, as_of, filters))
+
+
 def weekly_trends(
     spark: SparkSession, warehouse: str, as_of: date, filters: Filters = NO_FILTERS
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from vacancylens.analytics.selection import Selection, select_postings
 from vacancylens.operators.staging import stage_master
 from vacancylens.operators.star import market_from_staging
 from vacancylens.plans.warehouse import build_star
-from vacancylens.sources.scratch import scratch_folder
+from vacancylens.sources.scratch import materialize, scratch_folder
 from vacancylens.sources.tables import Tables
 
 # The jobs, analyses and models take all of these as arguments.
@@ -28,6 +28,17 @@ def default_selection(spark: SparkSession, data_dir: str) -> Selection:
     return select_postings(load_market(spark, data_dir), AS_OF)
 
 
+def stored_market(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The market's dates and these columns, computed once, for a panel that reads them several times."""
+    dates = "first_seen", "publication_date", "last_seen"
+    return materialize(load_market(spark, data_dir).select(*dates, *columns), "market")
+
+
+def stored_selection(spark: SparkSession, data_dir: str, *columns: str) -> Selection:
+    """The default selection over ``stored_market``."""
+    return select_postings(stored_market(spark, data_dir, *columns), AS_OF)
+
+
 def published_warehouse(spark: SparkSession, data_dir: str) -> str:
     """Build the star schema of the given history in scratch, and return its location."""
     target = scratch_folder(spark, "warehouse")
