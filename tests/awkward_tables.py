@@ -80,6 +80,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         job_master=[_record(rng, link) for link in LINKS[:200]],
         staged_jobs=[_load(rng, n) for n in range(120)],
         keyword_phrases=[phrase._asdict() for phrase in vocabulary],
+        edited_phrases=[phrase._asdict() | {"whole_word": len(phrase.phrase) < 5} for phrase in vocabulary[3:]],
     )
 
 

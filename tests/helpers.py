@@ -25,6 +25,7 @@ TABLE_SCHEMAS = {
     "job_master": schemas.MASTER,
     "staged_jobs": schemas.UNCHECKED_LOADS,
     "keyword_phrases": schemas.PHRASES,
+    "edited_phrases": schemas.PHRASES,
 }
 
 
@@ -96,8 +97,8 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """Columns and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 

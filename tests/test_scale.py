@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, final_plan, run_sql, settings, table, tuples
 from vacancylens.analytics import search_terms, vacancies
+from vacancylens.analytics.selection import Filters, select_from_star
 from vacancylens.operators import graph, history, relational
 from vacancylens.plans.history import bucket_history, merge_latest
 from vacancylens.queries import history_sql, market_sql, presets
@@ -111,6 +112,22 @@ def test_term_overlap_is_exact_however_links_are_split(spark, max_rare_finders):
     assert tuples(search_terms.term_overlap(finds, max_rare_finders)) == expected
 
 
+def test_term_pairs_grow_with_the_terms_when_related_terms_share_popular_links(spark):
+    def pairs_compared(terms: int) -> int:
+        rng = random.Random(terms)
+        rows = [
+            {"term_rank": term, "link": link}
+            for term in range(terms)
+            for link in [f"popular {n}" for n in rng.sample(range(50), 10)]
+            + [f"topic {term // 10}: {n}" for n in rng.sample(range(25), 18)]
+        ]
+        finds = search_terms.numbered_finds(table(spark, record(term_rank=LONG, link=STRING), rows))
+        return search_terms.compared_pairs(finds, max_rare_finders=32).count()
+
+    few, many = pairs_compared(250), pairs_compared(1000)
+    assert many < 4.5 * few and many < 0.02 * 1000**2
+
+
 def test_a_bucketed_history_is_merged_without_shuffling_it(spark, awkward_tables, tmp_path):
     tables, location = Tables(spark, awkward_tables), str(tmp_path / "the history")
     MasterStore(spark, location).publish(tables.master())
@@ -136,10 +153,6 @@ def test_an_unused_bridge_is_not_read(spark, awkward_tables):
 @pytest.mark.parametrize(
     "name, costly_step",
     [
-        ("parse_search_pages", "from_json("),
-        ("filter_relevant_titles", "from_json("),
-        ("limit_search_pages", "from_json("),
-        ("audit_snapshot_files", "from_json("),
         ("tag_technologies", "ArrowEvalPython"),
         ("phrase_hit_audit", "ArrowEvalPython"),
         ("language_requirements", "ArrowEvalPython"),
@@ -152,6 +165,25 @@ def test_costly_steps_run_once(spark, awkward_tables, name, costly_step):
     assert final_plan(QUERIES[name](spark, awkward_tables)).count(costly_step) == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["parse_search_pages", "filter_relevant_titles", "limit_search_pages", "audit_snapshot_files"]
+)
+def test_json_has_one_plain_parse_and_one_for_unusual_documents(spark, awkward_tables, name):
+    parses = re.findall(r"from_json\((.*?)Some\(", final_plan(QUERIES[name](spark, awkward_tables)))
+    assert sorted("VariantType" in schema for schema in parses) == [False, True]
+
+
+@pytest.mark.parametrize("name", ["active_pool", "tech_cooccurrence", "weekly_kpis", "select_focus_postings"])
+def test_a_panel_with_subqueries_deduplicates_the_history_beforehand(spark, awkward_tables, name):
+    assert not any("job_master" in path for path in QUERIES[name](spark, awkward_tables).inputFiles())
+
+
+def test_a_report_filters_the_bridges_before_it_nests_them(spark, awkward_tables):
+    star = Warehouse(spark, presets.published_warehouse(spark, awkward_tables)).star()
+    postings = select_from_star(star, presets.AS_OF, Filters(role=presets.FOCUS_ROLE)).postings
+    assert re.search(r"(?s)partial_collect_list.*LeftSemi", final_plan(postings.select("technologies")))
+
+
 def test_scans_read_only_what_is_needed(spark, awkward_tables):
     with settings(spark, {"maxMetadataStringLength": "1000"}):
         ranking = final_plan(QUERIES["top_employers"](spark, awkward_tables))

@@ -1,6 +1,7 @@
 """Every query that has a DuckDB statement returns the same rows as that statement."""
 
 import importlib.util
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -17,7 +18,10 @@ def _statement(name: str) -> str | None:
 
 
 STATEMENTS = {name: statement for name in QUERIES if (statement := _statement(name))}
-UNSTATED_COLUMNS = {"stream_master": {"title", "technologies", "experience_level", "salary_extracted"}}
+UNSTATED_COLUMNS = {
+    "stream_master": {"title", "technologies", "experience_level", "salary_extracted"},
+    "resume_enrichment": {"attempt"},
+}
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +32,8 @@ def results(request, spark):
         return QUERIES[name](spark, folder).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    if "TEST_DATA_DIR" not in os.environ:
+        cases = [case for case in cases if case["tables"] != "sample_tables"]
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(

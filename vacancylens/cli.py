@@ -13,10 +13,9 @@ from vacancylens.analytics.selection import Baseline, Filters, Status
 from vacancylens.models.roles import predict_roles
 from vacancylens.models.salaries import estimate_salaries
 from vacancylens.operators.search import DEFAULT_RULES, SearchRules
-from vacancylens.plans import daily, history, ingest, models, reports, warehouse
+from vacancylens.plans import daily, history, ingest, models, reports, upkeep, warehouse
 from vacancylens.queries.catalog import QUERIES
 from vacancylens.session import build_session
-from vacancylens.sources.document_files import stream_document_folder
 from vacancylens.sources.master import MasterStore
 from vacancylens.sources.snapshots import DEFAULT_SOURCE
 from vacancylens.sources.tables import read_vocabulary
@@ -33,6 +32,7 @@ Arguments = argparse.Namespace
 
 PAGES = {
     "overview": reports.market_overview,
+    "languages": reports.language_panel,
     "weekly": reports.weekly_trends,
     "deep-dive": reports.deep_dive_page,
 }
@@ -53,6 +53,11 @@ _OPTIONS = {
     "--page-arrivals": {"required": True, "help": "folder in which Parquet files of pages land"},
     "--target": {"required": True, "help": "location that the job publishes to"},
     "--vocabulary": {"help": "Parquet table of phrases (default: the built-in ones)"},
+    "--old-vocabulary": {"required": True, "help": "Parquet table of phrases before the edit"},
+    "--new-vocabulary": {"required": True, "help": "Parquet table of phrases after the edit"},
+    "--archive": {"required": True, "help": "folder of JSON snapshot documents, or a Parquet table of them"},
+    "--progress": {"required": True, "help": "location of the records that are finished"},
+    "--parts": {"type": int, "default": 16, "help": "how often to save"},
     "--seed": {"help": "plain Parquet history to start from"},
     "--rebuild": {"action": "store_true", "help": "discard the history and enrich afresh"},
     "--source": {"default": DEFAULT_SOURCE, "help": "name of the job board, for manifests"},
@@ -157,6 +162,26 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     history.backfill(spark, args.snapshots, args.pages, args.master, *settings)
 
 
+@_command("enrich-backlog", "--snapshots --pages --master --progress --vocabulary --parts")
+def _enrich_backlog(spark: SparkSession, args: Arguments) -> None:
+    """Enrich the links that the history lacks, resuming from saved progress."""
+    locations = args.snapshots, args.pages, args.master, args.progress
+    upkeep.EnrichmentBacklog(spark, *locations, _vocabulary(spark, args)).run(args.parts)
+
+
+@_command("retag", "--master --pages --old-vocabulary --new-vocabulary --output")
+def _retag(spark: SparkSession, args: Arguments) -> None:
+    """Re-tag the postings that a vocabulary edit concerns, and report the changes per label."""
+    retagged = upkeep.retag_history(spark, args.master, args.pages, args.old_vocabulary, args.new_vocabulary)
+    _deliver(retagged.labels, args)
+
+
+@_command("repair-dates", "--archive --master")
+def _repair_dates(spark: SparkSession, args: Arguments) -> None:
+    """Restore the history's first and last days from the snapshot archive."""
+    upkeep.repair_dates(spark, args.archive, args.master).links.groupBy("status").count().show()
+
+
 @_command("import-history", "--json --master --source")
 def _import_history(spark: SparkSession, args: Arguments) -> None:
     """Publish a history that was kept as JSON."""
@@ -181,6 +206,12 @@ def _build(spark: SparkSession, args: Arguments) -> int:
     return _exit_status(warehouse.build_and_check(spark, args.master, args.warehouse))
 
 
+@_command("build-with-languages", "--master --pages --warehouse --vocabulary")
+def _build_with_languages(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the star schema with the languages that each vacancy's page asks for."""
+    warehouse.build_with_languages(spark, args.master, args.pages, args.warehouse, _vocabulary(spark, args))
+
+
 @_command("refresh", "--master --warehouse --output")
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Upsert the changed vacancies into the star schema and report them."""
@@ -242,8 +273,8 @@ def _stream_snapshots(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-documents", f"--documents {_STREAM}")
 def _stream_documents(spark: SparkSession, args: Arguments) -> None:
     """Load JSON snapshot documents as they land."""
-    files = stream_document_folder(spark, args.documents, maxBytesPerTrigger=args.batch_size)
-    DocumentLoader(spark, args.target).start(files, args.interval).awaitTermination()
+    job = DocumentLoader(spark, args.target)
+    job.watch(args.documents, args.interval, maxBytesPerTrigger=args.batch_size).awaitTermination()
 
 
 @_command("stream-history", f"--arrivals {_STREAM} {_MERGE}")

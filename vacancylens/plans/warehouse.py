@@ -1,20 +1,23 @@
 """Jobs that build, update and load the warehouse."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens import schemas
+from vacancylens.operators.enrichment import language_rows
 from vacancylens.operators.quality import check_staging
 from vacancylens.operators.staging import stage_master, staging_source, type_loads
 from vacancylens.operators.star import diff_staging, fact_changes
 from vacancylens.sources.master import export_master, import_master, read_existing_master
 from vacancylens.sources.scratch import materialize
-from vacancylens.sources.tables import read_parquet
+from vacancylens.sources.tables import read_pages, read_parquet
 from vacancylens.sources.versions import publish_table
 from vacancylens.sources.warehouse import Warehouse
+from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +38,19 @@ def build_star(spark: SparkSession, master: str, target: str) -> Warehouse:
     return warehouse
 
 
+def build_with_languages(
+    spark: SparkSession, master: str, pages: str, target: str, vocabulary: Sequence[Phrase] = DEFAULT_VOCABULARY
+) -> Warehouse:
+    """Like ``build_star``, with each vacancy's languages read from its page into the requirement bridge.
+
+    The history does not hold languages, so a later plain build or refresh writes its rows without them.
+    """
+    history, warehouse = read_existing_master(spark, master), Warehouse(spark, target)
+    staging = stage_master(history)
+    warehouse.rebuild(staging, language_rows(staging, history, read_pages(spark, pages), vocabulary))
+    return warehouse
+
+
 def build_and_check(spark: SparkSession, master: str, target: str) -> DataFrame:
     """Build the star schema, then check its staging rows and publish the report.
 

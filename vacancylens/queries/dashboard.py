@@ -10,13 +10,18 @@ from vacancylens.analytics import deep_dive, overview, selection, weekly
 from vacancylens.analytics.selection import Baseline, Filters, Status
 from vacancylens.operators.star import with_bridge_sizes
 from vacancylens.plans import reports
+from vacancylens.plans.warehouse import build_with_languages
 from vacancylens.queries.presets import (
     AS_OF,
     FOCUS_ROLE,
     default_selection,
     load_market,
     published_warehouse,
+    stored_market,
+    stored_selection,
 )
+from vacancylens.sources.scratch import scratch_folder
+from vacancylens.sources.tables import Tables
 
 
 def market_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +30,13 @@ def market_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.market_overview(spark, warehouse, AS_OF, Filters(role=FOCUS_ROLE))
 
 
+def overview_language_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages that the selected postings ask for, from a warehouse built with language rows."""
+    tables, warehouse = Tables(spark, data_dir), scratch_folder(spark, "warehouse")
+    build_with_languages(spark, tables.path("job_master"), tables.path("job_pages"), warehouse, tables.vocabulary())
+    return reports.language_panel(spark, warehouse, AS_OF)
+
+
 def weekly_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week-over-week page, counting from each posting's first sighting."""
     warehouse = published_warehouse(spark, data_dir)
@@ -50,7 +62,7 @@ def select_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_focus_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filter at once: active, published focus-role postings in the largest cities."""
-    market = load_market(spark, data_dir)
+    market = stored_market(spark, data_dir, "job_id", "job_role", "location", "technologies", "requirements")
     filters = Filters(
         role=FOCUS_ROLE,
         cities=[row.city for row in selection.city_options(market).collect()],
@@ -72,7 +84,7 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average new postings per weekday."""
-    return overview.weekday_profile(default_selection(spark, data_dir))
+    return overview.weekday_profile(stored_selection(spark, data_dir))
 
 
 def lifespan_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,22 +134,22 @@ def sample_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, lifespan and employers of the last seven days against the seven before."""
-    return weekly.weekly_kpis(default_selection(spark, data_dir))
+    return weekly.weekly_kpis(stored_selection(spark, data_dir, "company"))
 
 
 def weekly_tech_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve leading technologies in the current and the previous week."""
-    return weekly.weekly_tech_shift(default_selection(spark, data_dir))
+    return weekly.weekly_tech_shift(stored_selection(spark, data_dir, "technologies"))
 
 
 def weekly_city_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight leading cities in the current and the previous week."""
-    return weekly.weekly_city_shift(default_selection(spark, data_dir))
+    return weekly.weekly_city_shift(stored_selection(spark, data_dir, "location"))
 
 
 def tech_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a posting that asks for one leading technology is to ask for another."""
-    return deep_dive.tech_cooccurrence(default_selection(spark, data_dir))
+    return deep_dive.tech_cooccurrence(stored_selection(spark, data_dir, "technologies"))
 
 
 def seniority_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +164,9 @@ def workplace_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open postings on each day, and the change from the day before."""
-    return deep_dive.active_pool(default_selection(spark, data_dir))
+    return deep_dive.active_pool(stored_selection(spark, data_dir))
 
 
 def filter_grid_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every choice of role, status and baseline."""
-    return overview.filter_grid_kpis(load_market(spark, data_dir), AS_OF)
+    return overview.filter_grid_kpis(stored_market(spark, data_dir, "job_role", "company"), AS_OF)

@@ -5,6 +5,7 @@ A panel is a statement over the tables that ``selection`` defines, so that pages
 
 from vacancylens import vocabulary as V
 from vacancylens.queries.common_sql import first_label, quoted, real_mentions
+from vacancylens.queries.text_sql import labels_from, record_texts
 from vacancylens.queries.warehouse_sql import BRIDGE_SIZES, FACT_COLUMNS, STG_JOBS, requirements
 
 
@@ -219,3 +220,12 @@ UNION ALL SELECT 'seniority_penetration', tech_name, tier, penetration_pct FROM
 UNION ALL SELECT 'workplace_mix', city, workplace_mode, share_pct FROM ({_WORKPLACES})
 UNION ALL SELECT 'active_pool', day::VARCHAR, 'active_total', active_total FROM pool
 UNION ALL SELECT 'active_pool', day::VARCHAR, 'net_change', net_change FROM pool"""
+
+_CHOSEN_RECORDS = f"""SELECT link, resolved_url FROM job_master JOIN ({STG_JOBS}) s ON job_link = link
+WHERE coalesce(publication_date, s.first_seen) < DATE '2024-03-30'"""
+
+OVERVIEW_LANGUAGE_PANEL = f"""
+SELECT language, count(*) AS mentions
+FROM (SELECT unnest({labels_from("SELECT * FROM keyword_phrases WHERE contains(upper(kind), 'LANG')")}) AS language
+      FROM ({record_texts(_CHOSEN_RECORDS)}))
+GROUP BY language"""

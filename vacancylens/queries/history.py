@@ -6,8 +6,11 @@ from vacancylens import schemas
 from vacancylens.analytics import audits, employers, sightings
 from vacancylens.operators import enrichment, history
 from vacancylens.plans.history import backfill, merge_latest
+from vacancylens.plans.upkeep import EnrichmentBacklog, repair_dates, retag_history
 from vacancylens.queries.presets import merge_arguments
+from vacancylens.sources.scratch import scratch_folder
 from vacancylens.sources.tables import Tables
+from vacancylens.vocabulary import REQUIREMENT_PARTS
 
 
 def merge_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +28,30 @@ def backfill_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(spark, **merge_arguments(Tables(spark, data_dir)))
 
 
+def retag_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting's technologies after a vocabulary edit, with the labels gained and lost."""
+    tables = Tables(spark, data_dir)
+    inputs = map(tables.path, ("job_pages", "keyword_phrases", "edited_phrases"))
+    return retag_history(spark, scratch_folder(spark, "master"), *inputs, seed=tables.master_path()).postings
+
+
+def repair_master_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link's first and last day after reconciling the history with the snapshot archive."""
+    tables = Tables(spark, data_dir)
+    master = scratch_folder(spark, "master")
+    return repair_dates(spark, tables.path("snapshot_files"), master, seed=tables.master_path()).links
+
+
+def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog of new postings, enriched by a job that is stopped half-way and started again."""
+    tables = Tables(spark, data_dir)
+    locations = *map(tables.path, ("job_snapshots", "job_pages", "job_master")), scratch_folder(spark, "progress")
+    next(EnrichmentBacklog(spark, *locations, tables.vocabulary()).saves(parts=2), None)
+    saved = EnrichmentBacklog(spark, *locations, tables.vocabulary()).run(parts=2)
+    findings = "resolved_url", "experience_level", "salary_extracted", "technologies", *REQUIREMENT_PARTS
+    return saved.select("link", "title", "company", *findings, "first_seen", "attempt")
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot, with the postings that the history lacks marked as new."""
     tables = Tables(spark, data_dir)

@@ -3,7 +3,19 @@
 ``processed_at`` is the time of the job, so statements about history records leave it out.
 """
 
-from vacancylens.queries.text_sql import FLAGS, LABELS, NEWEST_SNAPSHOT, level, normalized, resolved
+from vacancylens import vocabulary as V
+from vacancylens.queries.common_sql import real_mentions
+from vacancylens.queries.ingest_sql import READ_SNAPSHOT_FILES
+from vacancylens.queries.text_sql import (
+    FLAGS,
+    LABELS,
+    NEWEST_SNAPSHOT,
+    labels_from,
+    level,
+    normalized,
+    record_texts,
+    resolved,
+)
 
 _NEW = "link NOT IN (SELECT link FROM job_master)"
 
@@ -53,6 +65,44 @@ BACKFILL_MASTER = merged(_PER_RUN)
 
 ENRICH_POSTINGS = enriched(f"SELECT * FROM ({NEWEST_SNAPSHOT}) WHERE {_NEW}")
 
+_BACKLOG = f"""SELECT * FROM job_snapshots WHERE link <> '' AND {_NEW}
+QUALIFY row_number() OVER (PARTITION BY link ORDER BY extracted_at, row_id DESC) = 1"""
+
+RESUME_ENRICHMENT = f"""
+SELECT link, title, company, resolved_url, experience_level, salary_extracted, technologies,
+       {", ".join(V.REQUIREMENT_PARTS)}, first_seen
+FROM ({enriched(_BACKLOG)})"""
+
+_OLD, _EDITED = (f"SELECT * FROM {name} WHERE kind = 'technology'" for name in ("keyword_phrases", "edited_phrases"))
+
+RETAG_MASTER = f"""
+WITH judged AS (
+    SELECT link, technologies AS stored, {labels_from(_EDITED)} AS fresh,
+           {labels_from(f"({_OLD} EXCEPT {_EDITED}) UNION ({_EDITED} EXCEPT {_OLD})")} IS NOT NULL AS retagged
+    FROM ({record_texts("SELECT * FROM job_master WHERE link <> ''")})),
+stacks AS (
+    SELECT *, {real_mentions("stored")} AS was, {real_mentions("technologies")} AS becomes
+    FROM (SELECT *, CASE WHEN retagged THEN coalesce(fresh, ['{V.FALLBACK_LABEL}']) ELSE stored END AS technologies
+          FROM judged))
+SELECT link, retagged, technologies,
+       list_sort(list_distinct([t FOR t IN becomes IF NOT list_contains(was, t)])) AS gained,
+       list_sort(list_distinct([t FOR t IN was IF NOT list_contains(becomes, t)])) AS lost
+FROM stacks"""
+
+REPAIR_MASTER_DATES = f"""
+SELECT link, least(m.first_seen, earliest) AS first_seen, greatest(m.last_seen, latest) AS last_seen,
+       coalesce(runs, 0) AS archived_runs,
+       CASE WHEN m.link IS NULL THEN 'missing'
+            WHEN runs IS NULL THEN 'unarchived'
+            WHEN m.first_seen <= earliest AND m.last_seen >= latest THEN 'confirmed'
+            ELSE 'repaired' END AS status
+FROM job_master m FULL JOIN (
+    SELECT link, min(extracted_at)::DATE AS earliest, max(extracted_at)::DATE AS latest,
+           count(DISTINCT extracted_at) AS runs
+    FROM ({READ_SNAPSHOT_FILES}) WHERE extracted_at IS NOT NULL GROUP BY link) USING (link)
+WHERE link <> ''
+"""
+
 LATEST_SNAPSHOT = f"SELECT * EXCLUDE (row_id, landed_at), {_NEW} AS is_new FROM ({NEWEST_SNAPSHOT})"
 
 MERGE_RUN_COUNTS = f"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.analytics import search_terms
 from vacancylens.operators import search
+from vacancylens.operators.response_fields import audit_fields
 from vacancylens.operators.snapshot_documents import audit_documents, parse_documents
 from vacancylens.plans.ingest import import_documents, ingest_responses
 from vacancylens.sources.document_files import unpack_archive
@@ -53,6 +54,11 @@ def ingest_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_counts(*_statuses_and_accepted(spark, data_dir))
 
 
+def audit_response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON field and type in the search responses per run, unknown ones included."""
+    return audit_fields(Tables(spark, data_dir).search_responses())
+
+
 def search_term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which search terms find postings that no other finds, and which repeat another term."""
     return search_terms.term_overlap(_finds(spark, data_dir))

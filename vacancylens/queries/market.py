@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.analytics import audits, deep_dive, employers, overview, technologies, vacancies, weekly
 from vacancylens.operators.staging import stage_master
-from vacancylens.queries.presets import default_selection, load_market
+from vacancylens.queries.presets import default_selection, load_market, stored_selection
 from vacancylens.sources.tables import Tables
 
 
 def active_pool_by_technology(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily stock of open postings for every technology."""
-    return deep_dive.active_pool_by_technology(default_selection(spark, data_dir))
+    return deep_dive.active_pool_by_technology(stored_selection(spark, data_dir, "technologies"))
 
 
 def tech_demand_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def frequent_tech_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, open postings, reach, lifespan and favourite technology of every employer."""
-    return employers.employer_profiles(default_selection(spark, data_dir))
+    return employers.employer_profiles(stored_selection(spark, data_dir, "company", "location", "technologies"))
 
 
 def employer_peak_openings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,6 +98,22 @@ SELECT *, coalesce({salary("own_text")}, {salary("resolved_text")}, 'Not specifi
 FROM chosen"""
 
 
+def record_texts(records: str) -> str:
+    """The rows of the statement ``records``, with the normalized text of their page as ``plain``."""
+    text = "CASE WHEN coalesce(resolved_url, link) = link THEN page_text ELSE combined_text END"
+    return f"""
+WITH {FRAMES}
+SELECT r.*, {normalized(f"coalesce({text}, '')")} AS plain
+FROM ({records}) r
+LEFT JOIN (SELECT * FROM frames WHERE frame_index = 0) f ON f.url = link
+LEFT JOIN combined ON combined.url = resolved_url"""
+
+
+def labels_from(phrases: str) -> str:
+    """The sorted labels of the statement ``phrases`` that apply to ``plain``; null if there are none."""
+    return f"(SELECT list(DISTINCT label ORDER BY label) FROM ({phrases}) WHERE {_FIRES})"
+
+
 PAGE_TEXT = f"WITH {FRAMES} SELECT url, frame_index, page_text, from_html FROM frames"
 
 COMBINE_FRAMES = f"""
