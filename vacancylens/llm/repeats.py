@@ -181,7 +181,7 @@ def _fragment_repeats(fragments: DataFrame, band: int, search: _Search) -> DataF
     distinct = fragments.groupBy("bucket", "lead", "data").agg(F.sum("copies").alias("copies"))
     calm, crowded = store(distinct, "distinct-fragments").select("*", *_name("data")), None
     if band > 1:
-        calm, crowded = set_crowds_aside(calm, "bucket", search.max_bucket_fragments)
+        calm, crowded = set_crowds_aside(calm, "bucket", F.count("*") > search.max_bucket_fragments)
 
     members = F.collect_list(F.struct(*_OWNER, "data", "copies")).alias("members")
     buckets = calm.repartition("bucket").groupBy("bucket").agg(members)

@@ -1,9 +1,9 @@
 """Steps shared by the operators that compare documents with each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.operators.relational import broadcast_if_small
+from vacancylens.operators.relational import MAX_BROADCAST_ROWS
 from vacancylens.session import default_settings
 from vacancylens.sources.scratch import materialize
 
@@ -16,14 +16,18 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
-def set_crowds_aside(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows whose key has at most ``limit`` rows, and the others, or None if there are none.
+def set_crowds_aside(rows: DataFrame, key: str, is_crowded: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys for which the aggregate ``is_crowded`` is false, and the others, if any.
 
     ``rows`` should be stored: it is read three times, and adaptive execution can then split a hot
     key if the crowded keys are too many to broadcast.
     """
-    crowded = store(rows.groupBy(key).count().where(F.col("count") > limit).select(key), "crowded")
-    if crowded.isEmpty():
+    crowded = rows.groupBy(key).agg(is_crowded.alias("is_crowded")).where("is_crowded").select(key)
+    head = crowded.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if not head.num_rows:
         return rows, None
-    crowded = broadcast_if_small(crowded)
+    if head.num_rows <= MAX_BROADCAST_ROWS:
+        crowded = F.broadcast(rows.sparkSession.createDataFrame(head))
+    else:
+        crowded = store(crowded, "crowded")
     return rows.join(crowded, key, "left_anti"), rows.join(crowded, key, "left_semi")

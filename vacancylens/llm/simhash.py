@@ -26,7 +26,7 @@ from vacancylens.llm.columns import row_digest, unused_name
 from vacancylens.llm.shuffles import set_crowds_aside, store
 from vacancylens.llm.tasks import map_texts
 from vacancylens.operators.graph import connected_components
-from vacancylens.operators.relational import keep_first, salted_lookup, union_all
+from vacancylens.operators.relational import keep_first, union_all
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -76,9 +76,8 @@ def near_duplicate_groups(
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), simhash(text, shingle_words).alias("fingerprint"))
     grouped = _with_components(rows, max_distance)
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labelled = salted_lookup(grouped, smallest, ["component"], spread_by="doc_id")
-    return labelled.select("doc_id", "fingerprint", "component_id")
+    smallest = store(grouped.groupBy("component").agg(F.min("doc_id").alias("component_id")), "group-ids")
+    return grouped.join(smallest, "component").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -114,11 +113,14 @@ def drop_near_duplicates(
 
 
 def _with_components(rows: DataFrame, max_distance: int) -> DataFrame:
-    """Add ``component``: one fingerprint that stands for the row's whole group."""
+    """Add ``component``: one fingerprint that stands for the row's whole group.
+
+    Joins on a fingerprint or component are between stored tables, the case in which adaptive
+    execution splits the rows of a large group over many tasks.
+    """
     rows = store(rows, "fingerprints")
     components = connected_components(spanning_links(rows, max_distance))
-    components = components.withColumnRenamed("node", "fingerprint")
-    joined = salted_lookup(rows, components, ["fingerprint"], spread_by="doc_id")
+    joined = rows.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return store(joined.withColumn("component", F.coalesce("component", "fingerprint")), "groups")
 
 
@@ -136,7 +138,7 @@ def spanning_links(
 
     small_cells = []
     while members is not None and all(len(_bits(mask)) > max_distance for mask in unfixed):
-        calm, members = set_crowds_aside(store(members, "cells"), "cell", max_cell_size)
+        calm, members = set_crowds_aside(store(members, "cells"), "cell", F.count("*") > max_cell_size)
         small_cells.append(calm)
         if members is not None:
             members, unfixed = _split_cells(members, unfixed, max_distance)
@@ -145,7 +147,7 @@ def spanning_links(
 
     cells = union_all(small_cells).repartition("cell").groupBy("cell")
     cells = cells.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
-    return cells.select("members").mapInArrow(partial(_verify_cells, max_distance), "a long, b long")
+    return store(cells.select("members").mapInArrow(partial(_verify_cells, max_distance), "a long, b long"), "links")
 
 
 def _bits(mask: int) -> list[int]:
@@ -176,23 +178,18 @@ def _cell_members(rows: DataFrame, segments: list[int]) -> DataFrame:
     keyed = store(rows.select("fingerprint").distinct(), "distinct-fingerprints")
     keyed = keyed.withColumn("segment", F.explode(_longs(segments)))
     keyed = keyed.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("segment")))
-    values = keyed.select("segment", "value").distinct()
 
     wildcards = _lookup({segment: _bits(segment) for segment in segments}, "segment")
-    variants = values.withColumn("wildcard", F.explode(wildcards))
+    variants = keyed.withColumn("wildcard", F.explode(wildcards))
     variants = variants.withColumn("variant", F.col("value").bitwiseOR(F.col("wildcard")))
-    bit_is_set = F.col("value") == F.col("variant")
-    adjacent = variants.where(~bit_is_set).join(
-        variants.where(bit_is_set), ["variant", "wildcard"], "left_semi"
-    )
-
-    shared_cells = adjacent.select(
-        "segment",
-        F.xxhash64("segment", "variant", "wildcard").alias("cell"),
-        F.explode(F.array("value", "variant")).alias("value"),
-    )
-    cells = values.withColumn("cell", F.xxhash64("segment", "value")).unionByName(shared_cells)
-    members = keyed.join(cells, ["value", "segment"])
+    signature, bit_is_set = ["variant", "wildcard", "segment"], F.col("value") == F.col("variant")
+    with_zero, with_one = (variants.where(side).select(*signature).distinct() for side in (~bit_is_set, bit_is_set))
+    adjacent = store(with_zero.join(with_one, signature), "adjacent-values")
+
+    both_values = F.array("variant", F.col("variant").bitwiseXOR(F.col("wildcard")))
+    pair_cells = adjacent.select("segment", F.xxhash64(*signature).alias("cell"), F.explode(both_values).alias("value"))
+    in_own_cell = keyed.withColumn("cell", F.xxhash64("segment", "value"))
+    members = in_own_cell.unionByName(keyed.join(pair_cells, ["value", "segment"]))
     return members.select("cell", F.bitwise_not("segment").alias("unfixed"), "fingerprint")
 
 
