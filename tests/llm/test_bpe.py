@@ -7,9 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
-from vacancylens.llm.bpe import SPLIT_PATTERN, Vocabulary, encode_block, pack_ids
+from vacancylens.llm.bpe import SPLIT_PATTERN, Vocabulary, encode_block
 from vacancylens.llm.tables import RANK_FILE, load_tokenizer
 
+ASSIGNED_CHARACTERS = st.characters(exclude_categories=["Cs", "Cn"])
+
 
 def read_with_library(rank_file: str) -> tuple[Vocabulary, tiktoken.Encoding]:
     vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], rank_file))
@@ -23,7 +25,7 @@ def encoders(request):
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("a0 .=\n'st\x1c\x85é"), min_size=1))
+@given(st.lists(st.text(ASSIGNED_CHARACTERS) | st.text("a0 .=\n'st\x1c\x85é\u2003"), min_size=1))
 def test_the_replay_equals_word_by_word_encoding(encoders, texts):
     vocabulary, library = encoders
     ids = encode_block([text.encode() for text in texts], vocabulary).to_pylist()
@@ -34,13 +36,13 @@ def test_odd_texts_make_the_round_trip(spark):
     rows = [*ODD_ROWS, (1, "a" * 5001), (2, "-" * 333 + " <|endoftext|> it's"), (3, prose(1, 200_000))]
     tokenizer, (_, library) = load_tokenizer(spark), read_with_library(RANK_FILE)
     encoded = with_clashing_columns(documents(spark, rows)).withColumn("ids", tokenizer.encode("text"))
-    result = encoded.select("text", "ids", tokenizer.decode("ids"), pack_ids("ids")).collect()
+    result = encoded.select("text", "ids", tokenizer.decode("ids"), tokenizer.round_trip("text")).collect()
 
     assert len(result) == len(rows)
-    for text, ids, decoded, packed in result:
+    for text, ids, decoded, both in result:
         assert ids == library.encode_ordinary(text or "")
         assert decoded == (text or "").encode()
-        assert packed == struct.pack(f"<{len(ids)}I", *ids)
+        assert both == (struct.pack(f"<{len(ids)}I", *ids), decoded)
 
 
 def test_unknown_ids_decode_to_null(spark):

@@ -11,7 +11,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,14 +22,18 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.functions.values import ColumnOrName, column
-from vacancylens.llm.arrays import lengths_of, offsets_of, run_starts
+from vacancylens.llm.arrays import lengths_of, offsets_of, run_starts, slices_up_to
 from vacancylens.llm.tasks import BATCH_BYTES, broadcast, map_texts
 
 # Cuts a text into the words that merges stay within, as the 50k byte-level vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Whether a byte can begin a white-space character in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), [chr(point).encode()[0] for point in range(0x3001) if chr(point).isspace()])
+
 # Stands between words, and where a token was merged into its left neighbour.
 _GAP = (1 << 31) - 1
+_TOKENS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,7 @@ class Vocabulary:
         pairs, pair_ranks = np.array([*sorted(merges.items()), (np.iinfo(np.int64).max, _GAP)]).T
         return cls(
             tokens=[by_rank.get(rank) for rank in range(max(by_rank) + 1)],
-            byte_ids=np.array([ranks[bytes([byte])] for byte in range(256)]),
+            byte_ids=np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
             pairs=pairs.copy(),
             pair_ranks=pair_ranks.copy(),
         )
@@ -84,16 +88,18 @@ def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> int:
 class _MergeReplay:
     """Words as one doubly linked list of tokens, with an index from mergeable pair to positions."""
 
-    def __init__(self, words: Sequence[bytes], vocabulary: Vocabulary):
+    def __init__(self, words: pa.BinaryArray, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._word_gaps = offsets_of(lengths_of(words) + 1)
-        self._token = vocabulary.byte_ids[np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)]
+        self._word_gaps = offsets_of(pc.binary_length(words).to_numpy() + 1)
+        spaced = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b" ")[0].as_py()
+        self._token = vocabulary.byte_ids[np.frombuffer(b" %b " % spaced, np.uint8)]
         self._token[self._word_gaps] = _GAP
         positions = np.arange(len(self._token), dtype=np.int32)
         self._next, self._previous = positions + 1, positions - 1
         self._positions: dict[int, list[np.ndarray]] = defaultdict(list)
         self._queue: list[tuple[int, int]] = []
-        self._index(positions[:-1])
+        for part in np.array_split(positions[:-1], len(positions) // _TOKENS_AT_ONCE + 1):
+            self._index(part)
 
     def run(self) -> pa.ListArray:
         """Apply all merges in rank order, and return the ids of each word."""
@@ -101,10 +107,10 @@ class _MergeReplay:
             self._merge(*heapq.heappop(self._queue))
         alive = np.flatnonzero(self._token != _GAP)
         offsets = np.searchsorted(alive, self._word_gaps)
-        return pa.ListArray.from_arrays(offsets, self._token[alive].astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, self._token[alive])
 
     def _pairs_at(self, positions: np.ndarray) -> np.ndarray:
-        return _pair(self._token[positions], self._token[self._next[positions]])
+        return _pair(self._token.take(positions).astype(np.int64), self._token.take(self._next.take(positions)))
 
     def _index(self, positions: np.ndarray) -> None:
         pairs = self._pairs_at(positions)
@@ -143,19 +149,58 @@ def encode_block(
     texts: Sequence[bytes], vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
 ) -> pa.ListArray:
     """The ids of each text, from one replay over the distinct words of all."""
+    chunks, chunks_before = _cut_before_spaces(texts)
     split = regex.compile(pattern).findall
-    numbers = defaultdict(count().__next__)
-    numbered = [
-        np.fromiter(map(numbers.__getitem__, split(data.decode(errors="replace"))), np.int32)
-        for data in texts
-    ]
-    spellings = _MergeReplay([word.encode() for word in numbers], vocabulary).run()
-    words = spellings.take(np.concatenate(numbered))
-    return pa.ListArray.from_arrays(words.offsets.take(offsets_of(lengths_of(numbered))), words.values)
+    distinct_chunks = chunks.dictionary.to_numpy(zero_copy_only=False)
+    word_lists = pa.array([split(chunk.decode(errors="replace")) for chunk in distinct_chunks], pa.list_(pa.binary()))
+    words = word_lists.values.dictionary_encode()
+    word_ids = _MergeReplay(words.dictionary, vocabulary).run()
+    chunk_ids = _concatenate(word_ids.take(words.indices), word_lists.offsets)
+    return _concatenate(chunk_ids.take(chunks.indices), chunks_before)
+
+
+def _cut_before_spaces(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts in chunks of whole words, and the number of chunks before each text.
+
+    A space before a visible character always begins a word. Most chunks repeat, so the costly
+    pattern has to split only a small part of the text.
+    """
+    data, text_starts = np.frombuffer(b"".join(texts), np.uint8), offsets_of(lengths_of(texts))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]]
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    return _binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_starts)
+
+
+def _binaries(data: np.ndarray, byte_offsets: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(byte_offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(byte_offsets) - 1, buffers)
+
+
+def _concatenate(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
+    """One list for the lists between each two bounds."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
+
+def decode_block(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.BinaryArray:
+    """The bytes of each list of ids. Null if the list is null or holds a null or unknown id."""
+    tokens, decoded = pa.array(vocabulary.tokens, pa.binary()), [pa.array([], pa.binary())]
+    lengths = ids.value_lengths().fill_null(0).to_numpy()
+    for rows in slices_up_to(lengths, _TOKENS_AT_ONCE):
+        flat = ids[rows].flatten().fill_null(-1).to_numpy()
+        pieces = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
+        lists = pa.ListArray.from_arrays(offsets_of(lengths[rows]), pieces, mask=ids[rows].is_null())
+        decoded.append(pc.binary_join(lists, b""))
+    return pa.concat_arrays(decoded)
 
 
 class Tokenizer:
-    """Column expressions that encode and decode. ``pattern`` must have no capturing group."""
+    """Column expressions that encode and decode.
+
+    Like the usual ones, ``pattern`` must have no capturing group, and must begin a new word at every
+    space that stands before a visible character.
+    """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
         self._vocabulary, self._pattern = broadcast(spark, vocabulary), pattern
@@ -179,21 +224,20 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            tokens = pa.array(vocabulary.value.tokens, pa.binary())
-            flat = lists.flatten().fill_null(-1).to_numpy()
-            pieces = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+            return decode_block(lists, vocabulary.value)
 
         return decode_ids(column(ids))
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A text's ids ``packed`` for a training file, and the bytes ``decoded`` from them, in one call.
 
-def pack_ids(ids: ColumnOrName) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the form that training loaders map into memory."""
+        Packed ids are little-endian unsigned 32-bit integers, which loaders can map into memory.
+        """
+        vocabulary, pattern = self._vocabulary, self._pattern
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        rows = lists.to_numpy(zero_copy_only=False)
-        return pa.array([None if row is None else row.astype("<u4").tobytes() for row in rows], pa.binary())
+        def there_and_back(texts: list[bytes]) -> pa.Array:
+            ids = encode_block(texts, vocabulary.value, pattern)
+            packed = _binaries(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
+            return pa.StructArray.from_arrays([packed, decode_block(ids, vocabulary.value)], ["packed", "decoded"])
 
-    return pack(column(ids))
+        return map_texts(there_and_back, "struct<packed binary, decoded binary>", text, chunk_bytes=BATCH_BYTES)

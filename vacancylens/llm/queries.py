@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.llm.bpe import pack_ids
 from vacancylens.llm.chat import format_conversations, read_turns, text_messages, text_under_loss
 from vacancylens.llm.columns import utf8
 from vacancylens.llm.decontamination import find_contamination
@@ -77,13 +76,12 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number of its tokens, and digests of their ids and of the decoded bytes."""
-    tokenizer = load_tokenizer(spark)
-    encoded = _texts(spark, folder).select("doc_id", tokenizer.encode("text").alias("ids"))
+    encoded = _texts(spark, folder).select("doc_id", load_tokenizer(spark).round_trip("text").alias("tokens"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(pack_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("tokens.packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
