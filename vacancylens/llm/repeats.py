@@ -30,6 +30,7 @@ from vacancylens.llm.columns import replace_spans, unused_name, utf8
 from vacancylens.llm.shuffles import set_crowds_aside, store
 from vacancylens.llm.suffix_array import maximal_repeats
 from vacancylens.llm.tasks import map_texts
+from vacancylens.operators.relational import union_all
 
 MIN_LENGTH = 200
 MAX_BUCKET_FRAGMENTS = 1024
@@ -113,12 +114,23 @@ def _name(*content: Column | str) -> list[Column]:
     return [F.xxhash64(F.lit(half), *content).alias(half) for half in _OWNER]
 
 
+def _fragment_name() -> list[Column]:
+    return _name("bucket", "data")
+
+
 def _corpus_repeats(docs: DataFrame, doc_id: str, text: str, search: _Search) -> DataFrame:
     texts = docs.select(*_name(doc_id, utf8(text)), utf8(text).alias("data"))
     texts = texts.where(F.length("data") >= search.min_length)
     marked = texts.join(store(_lone_anchors(texts, search), "lone-anchors"), _OWNER, "left")
-    fragments = marked.mapInArrow(partial(_cut_fragments, search), _FRAGMENTS)
-    return _fragment_repeats(fragments.withColumn("copies", F.lit(1)), search.anchor_places, search)
+    fragments = store(marked.mapInArrow(partial(_cut_fragments, search), _FRAGMENTS), "fragments")
+
+    distinct = fragments.groupBy("bucket", "lead", "data").agg(F.count("*").alias("copies"))
+    distinct = store(distinct, "distinct-fragments").select("*", *_fragment_name(), F.lit(0).alias("start"))
+    whole, *pieces = _thin_out(distinct, search)
+    found = store(_scan(union_all([whole, *pieces]), search), "repeats")
+    if pieces:
+        found = found.unionByName(_hand_back(found, union_all(pieces)))
+    return _hand_back(found, fragments)
 
 
 def _anchors(data: bytes, search: _Search) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,28 +187,19 @@ def _cut_fragments(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield as_batch(rows)
 
 
-def _fragment_repeats(fragments: DataFrame, band: int, search: _Search) -> DataFrame:
-    """The repeats in fragments of at most ``band`` windows, placed in the fragments' owners."""
-    fragments = store(fragments, "fragments")
-    distinct = fragments.groupBy("bucket", "lead", "data").agg(F.sum("copies").alias("copies"))
-    calm, crowded = store(distinct, "distinct-fragments").select("*", *_name("data")), None
-    if band > 1:
-        calm, crowded = set_crowds_aside(calm, "bucket", F.count("*") > search.max_bucket_fragments)
-
-    members = F.collect_list(F.struct(*_OWNER, "data", "copies")).alias("members")
-    buckets = calm.repartition("bucket").groupBy("bucket").agg(members)
-    found = buckets.select("members").mapInArrow(partial(_scan_buckets, search), _REPEATS)
-    if crowded is not None:
+def _thin_out(fragments: DataFrame, search: _Search) -> Iterator[DataFrame]:
+    """The fragments whose buckets are small enough, then pieces of the others, ever shorter."""
+    # An estimate will do: it only chooses how a bucket is scanned, and does not vary between attempts.
+    is_crowded = F.approx_count_distinct("data", rsd=0.15) > search.max_bucket_fragments
+    band = search.anchor_places
+    while band > 1:
+        calm, crowded = set_crowds_aside(fragments, "bucket", is_crowded)
+        if crowded is None:
+            break
+        yield calm
         band = math.ceil(band / _SPLIT_FACTOR)
-        found = found.unionByName(_fragment_repeats(_split(crowded, band, search), band, search))
-
-    copies = fragments.select(*_name("data"), F.struct(*_OWNER, "start").alias("place"))
-    return copies.join(store(found, "repeats"), _OWNER).select(
-        *(f"place.{half}" for half in _OWNER),
-        (F.col("place.start") + F.col("start")).alias("start"),
-        "length",
-        "repeat_id",
-    )
+        fragments = store(_split(crowded, band, search), "pieces")
+    yield fragments
 
 
 def _split(fragments: DataFrame, band: int, search: _Search) -> DataFrame:
@@ -212,7 +215,7 @@ def _split(fragments: DataFrame, band: int, search: _Search) -> DataFrame:
     stretch = F.substring("data", latest + 1, F.lit(search.min_length - band + 1))
     return fragments.withColumn("group", F.explode(groups)).select(
         *_OWNER,
-        first.alias("start"),
+        (F.col("start") + first).alias("start"),
         F.xxhash64("bucket", "group", stretch).alias("bucket"),
         (lead - first).alias("lead"),
         F.substring("data", first + 1, last - first + search.min_length).alias("data"),
@@ -220,6 +223,14 @@ def _split(fragments: DataFrame, band: int, search: _Search) -> DataFrame:
     )
 
 
+def _scan(fragments: DataFrame, search: _Search) -> DataFrame:
+    """The repeats of all buckets, each placed in a distinct fragment."""
+    distinct = fragments.groupBy("bucket", "data").agg(F.sum("copies").alias("copies"))
+    members = F.collect_list(F.struct(*_fragment_name(), "data", "copies")).alias("members")
+    buckets = distinct.repartition("bucket").groupBy("bucket").agg(members)
+    return buckets.select("members").mapInArrow(partial(_scan_buckets, search), _REPEATS)
+
+
 def _scan_buckets(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Build and scan one suffix array for each block of whole buckets."""
     for batch in batches:
@@ -239,6 +250,17 @@ def _scan_buckets(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterato
             )
 
 
+def _hand_back(repeats: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Place the repeats of distinct fragments in the owner of each copy of those fragments."""
+    copies = fragments.select(*_fragment_name(), F.struct(*_OWNER, "start").alias("place"))
+    return copies.join(repeats, _OWNER).select(
+        *(f"place.{half}" for half in _OWNER),
+        (F.col("place.start") + F.col("start")).alias("start"),
+        "length",
+        "repeat_id",
+    )
+
+
 def _merge_overlaps(repeats: DataFrame) -> DataFrame:
     """Per document, the sorted maximal runs of bytes that its repeats cover."""
     in_order = Window.partitionBy(*_OWNER).orderBy("start", "end")
