@@ -109,5 +109,13 @@ def test_a_group_lists_every_occurrence_of_its_bytes(spark):
         assert sorted(places) == everywhere and len(places) > 1
 
 
+def test_a_long_passage_is_one_group(spark):
+    passage = prose(1, 400)
+    rows = [(i, f"{prose(10 + i, 20 * i)}{i}{passage}{i}") for i in range(3)]
+    groups = repeat_groups(documents(spark, rows)).collect()
+    assert len({row.repeat_id for row in groups}) == 1
+    assert sorted(row[1:] for row in groups) == [(len(passage), i, text.index(passage)) for i, text in rows]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

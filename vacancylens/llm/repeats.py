@@ -72,14 +72,15 @@ def repeat_groups(
     text: str = "text",
     max_bucket_fragments: int = MAX_BUCKET_FRAGMENTS,
 ) -> DataFrame:
-    """Every occurrence of every maximal repeat: ``repeat_id``, ``length``, ``doc_id``, ``start``.
+    """The repeats with all their occurrences: ``repeat_id``, ``length``, ``doc_id`` and ``start``.
 
-    The rows of one ``repeat_id`` are all the places in the corpus where those bytes stand. A repeat
-    is maximal within its fragment, so a longer passage appears as a chain of overlapping groups.
+    The rows of one ``repeat_id`` are all the places in the corpus where those bytes stand. Repeats
+    are maximal, with one exception: a passage comes as two groups, one on each side, if a stretch
+    in its middle that fills a whole fragment also occurs without it. That stretch is a group too.
     """
     search = _Search(min_length, max_bucket_fragments, nested=True)
     owners = docs.select(*_name(doc_id, utf8(text)), F.col(doc_id).alias("doc_id"))
-    found = _corpus_repeats(docs, doc_id, text, search).join(owners, _OWNER)
+    found = _join_across_fragments(_corpus_repeats(docs, doc_id, text, search)).join(owners, _OWNER)
     return found.select(F.lower(F.hex("repeat_id")).alias("repeat_id"), "length", "doc_id", "start")
 
 
@@ -99,7 +100,8 @@ def remove_repeats(
     character. ``max_bucket_fragments`` bounds the work of a task and never changes the result.
     """
     search = _Search(min_length, max_bucket_fragments, nested=False)
-    spans = store(_merge_overlaps(_corpus_repeats(docs, doc_id, text, search)), "repeat-spans")
+    runs = _merge_overlaps(_corpus_repeats(docs, doc_id, text, search)).groupBy(*_OWNER)
+    spans = store(runs.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "repeat-spans")
 
     high, low, cuts = (unused_name(docs, f"{output}_{name}") for name in spans.columns)
     named = docs.withColumns(dict(zip((high, low), _name(doc_id, utf8(text)))))
@@ -261,15 +263,27 @@ def _hand_back(repeats: DataFrame, fragments: DataFrame) -> DataFrame:
     )
 
 
+def _join_across_fragments(repeats: DataFrame) -> DataFrame:
+    """Join overlapping repeats that have the same occurrences, all shifted by the same distance."""
+    repeats = store(repeats.distinct(), "occurrences")
+    firsts = store(repeats.groupBy("repeat_id").agg(F.min("start").alias("first")), "first-occurrences")
+    shifted = repeats.join(firsts, "repeat_id").select(
+        "repeat_id", "length", F.col("first").alias("start"), *_name(*_OWNER, F.col("start") - F.col("first"))
+    )
+    # The name of a whole pattern of occurrences takes the place of an owner.
+    patterns = shifted.groupBy("repeat_id", "length", "start").agg(*(F.bit_xor(half).alias(half) for half in _OWNER))
+    joined = _merge_overlaps(patterns).select("repeat_id", (F.col("end") - F.col("start")).alias("length"))
+    return repeats.drop("length").join(store(joined, "joined-repeats"), "repeat_id")
+
+
 def _merge_overlaps(repeats: DataFrame) -> DataFrame:
-    """Per document, the sorted maximal runs of bytes that its repeats cover."""
+    """The maximal runs (``start``, ``end``) that each owner's repeats cover, with the first one's id."""
     in_order = Window.partitionBy(*_OWNER).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = (
-        repeats.select(*_OWNER, "start", (F.col("start") + F.col("length")).alias("end"))
+    return (
+        repeats.withColumn("end", F.col("start") + F.col("length"))
         .withColumn("opens", F.col("start") > reach)
         .withColumn("run", F.count_if("opens").over(in_order))
         .groupBy(*_OWNER, "run")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("repeat_id", "start").alias("repeat_id"))
     )
-    return runs.groupBy(*_OWNER).agg(F.sort_array(F.collect_list("span")).alias("spans"))
