@@ -36,7 +36,7 @@ def test_odd_texts_make_the_round_trip(spark):
     rows = [*ODD_ROWS, (1, "a" * 5001), (2, "-" * 333 + " <|endoftext|> it's"), (3, prose(1, 200_000))]
     tokenizer, (_, library) = load_tokenizer(spark), read_with_library(RANK_FILE)
     encoded = with_clashing_columns(documents(spark, rows)).withColumn("ids", tokenizer.encode("text"))
-    result = encoded.select("text", "ids", tokenizer.decode("ids"), tokenizer.round_trip("text")).collect()
+    result = encoded.select("text", "ids", tokenizer.decode("ids"), tokenizer.round_trip("text", packed=True)).collect()
 
     assert len(result) == len(rows)
     for text, ids, decoded, both in result:

@@ -228,16 +228,19 @@ class Tokenizer:
 
         return decode_ids(column(ids))
 
-    def round_trip(self, text: ColumnOrName) -> Column:
-        """A text's ids ``packed`` for a training file, and the bytes ``decoded`` from them, in one call.
+    def round_trip(self, text: ColumnOrName, packed: bool = False) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, in one call.
 
-        Packed ids are little-endian unsigned 32-bit integers, which loaders can map into memory.
+        ``packed`` ids are a binary of little-endian unsigned 32-bit integers, as in a training file.
         """
         vocabulary, pattern = self._vocabulary, self._pattern
 
         def there_and_back(texts: list[bytes]) -> pa.Array:
             ids = encode_block(texts, vocabulary.value, pattern)
-            packed = _binaries(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
-            return pa.StructArray.from_arrays([packed, decode_block(ids, vocabulary.value)], ["packed", "decoded"])
+            decoded = decode_block(ids, vocabulary.value)
+            if packed:
+                ids = _binaries(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-        return map_texts(there_and_back, "struct<packed binary, decoded binary>", text, chunk_bytes=BATCH_BYTES)
+        both = f"struct<ids {'binary' if packed else 'array<int>'}, decoded binary>"
+        return map_texts(there_and_back, both, text, chunk_bytes=BATCH_BYTES)

@@ -27,7 +27,7 @@ from vacancylens.llm.tasks import CHUNK_BYTES, broadcast, map_texts
 UNDETERMINED = "und"
 NGRAM_LENGTHS = (1, 2, 4)
 # Languages times hash buckets. Very many languages share fewer buckets, which bounds the broadcast.
-MAX_MODEL_CELLS = 1 << 25
+MAX_MODEL_CELLS = 1 << 24
 PENALTY = 2.0
 MIN_SCORE = 0.4
 

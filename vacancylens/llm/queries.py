@@ -76,11 +76,11 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number of its tokens, and digests of their ids and of the decoded bytes."""
-    encoded = _texts(spark, folder).select("doc_id", load_tokenizer(spark).round_trip("text").alias("tokens"))
-    return encoded.select(
+    tokens = load_tokenizer(spark).round_trip("text", packed=True)
+    return _texts(spark, folder).withColumn("tokens", tokens).select(
         "doc_id",
-        (F.length("tokens.packed") / 4).cast("long").alias("n_tokens"),
-        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        (F.length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
         F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
