@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.llm.columns import unused_name
+from vacancylens.llm.columns import unused_name, utf8
 from vacancylens.llm.decontamination import drop_contaminated
 from vacancylens.llm.language import keep_identified, train_language_model
 from vacancylens.llm.secret_scan import redact_secrets, starter_forest
@@ -49,9 +49,18 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per document: its id, language and source, ``token_ids`` and ``n_tokens`` (null text: 0)."""
-    encoded = docs.select("doc_id", "lang", "source", load_tokenizer(spark).encode("text").alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Per document: id, language, source, ``token_ids``, ``n_tokens``, and whether decoding is ``lossless``.
+
+    A null text has no tokens. Only a text that is not valid UTF-8 comes back changed.
+    """
+    return docs.withColumn("bpe", load_tokenizer(spark).round_trip("text")).select(
+        "doc_id",
+        "lang",
+        "source",
+        F.col("bpe.ids").alias("token_ids"),
+        F.size("bpe.ids").cast("long").alias("n_tokens"),
+        (F.col("bpe.decoded") == utf8("text")).alias("lossless"),
+    )
 
 
 STAGES = [
