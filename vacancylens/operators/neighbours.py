@@ -11,6 +11,7 @@ form a *region*, to which a vector travels once for all of them.
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +34,8 @@ _CELL_SIZE = 64
 _SAMPLES_PER_CELL = 16
 _OWN_COMPONENTS, _SHARED_COMPONENTS = 48, 16
 _NEAREST_CELLS = 8
-# Small enough for the scores to stay in the processor's cache.
 _ROWS_PER_PRODUCT = 256
+_MAX_DENSE_ENTRIES = 1 << 22
 _NEIGHBOURS = record(name=STRING, rank=INT, neighbour=STRING, similarity=DOUBLE)
 _VECTOR = ["labels", "weights"]
 
@@ -169,7 +170,7 @@ def _look_up(values: np.ndarray, place: Column) -> Column:
 def _visit(
     askers: DataFrame, wanted: Column, hosts: DataFrame, cells: _Cells, k: int, block_size: int
 ) -> tuple[DataFrame, int]:
-    """Each asker's best hosts in its ``wanted`` cells that exceed ``to_beat``, and the pairs scored.
+    """Each asker's best hosts in those ``wanted`` cells that exceed ``to_beat``, and the pairs scored.
 
     A crowded region is split into blocks and its visitors into lanes. Each lane meets every block.
     """
@@ -215,23 +216,30 @@ def _search(meetings: DataFrame, k: int) -> DataFrame:
         matrix[row[known], place[known]] = weights.flatten().to_numpy()[known]
         return matrix
 
-    def best_neighbours(group: pa.Table) -> pa.Table:
-        guests, hosts = (group.filter(group[name].is_valid()).combine_chunks() for name in ("cells", "cell"))
-        wanted, bars = guests["cells"].combine_chunks(), guests["to_beat"].to_numpy()
+    def matches(guests: pa.Table, hosts: pa.Table, first: int = 0) -> Iterator[tuple[np.ndarray, ...]]:
+        """Row numbers of guests and hosts with their scores: the best few of each cell visited."""
+        labels, half = np.unique(guests["labels"].combine_chunks().flatten()), len(guests) // 2
+        if half and len(guests) * len(labels) > _MAX_DENSE_ENTRIES:
+            yield from matches(guests[:half], hosts, first)
+            yield from matches(guests[half:], hosts, first + half)
+            return
+        questions, bars = dense(guests, labels), guests["to_beat"].to_numpy()
+        wanted, home = guests["cells"].combine_chunks(), hosts["cell"].to_numpy()
         visitor, visited = wanted.value_parent_indices().to_numpy(), wanted.flatten().to_numpy()
-        home, found = hosts["cell"].to_numpy(), [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
         for cell in np.intersect1d(home, visited):
             members, askers = np.flatnonzero(home == cell), visitor[visited == cell]
-            labels = np.unique(hosts["labels"].take(members).combine_chunks().flatten())
-            candidates = dense(hosts.select(_VECTOR).take(members), labels)
-            for part in np.array_split(askers, math.ceil(len(askers) / _ROWS_PER_PRODUCT)):
-                scores = dense(guests.select(_VECTOR).take(part), labels) @ candidates.T
+            for part in np.array_split(members, math.ceil(len(members) / _ROWS_PER_PRODUCT)):
+                scores = questions[askers] @ dense(hosts.select(_VECTOR).take(part), labels).T
+                gains = np.flatnonzero(scores.max(axis=1) > bars[askers])
                 # One more than k, because a row may meet itself.
-                top = np.argpartition(-scores, min(k, len(members) - 1), axis=1)[:, : k + 1]
-                rows, places = np.nonzero(np.take_along_axis(scores, top, axis=1) > bars[part, None])
-                found.append((part[rows], members[top[rows, places]], scores[rows, top[rows, places]]))
+                top = np.argpartition(-scores[gains], min(k, len(part) - 1), axis=1)[:, : k + 1]
+                rows, columns = np.repeat(gains, top.shape[1]), top.ravel()
+                yield first + askers[rows], part[columns], scores[rows, columns]
 
-        asker, host, score = map(np.concatenate, zip(*found))
+    def best_neighbours(group: pa.Table) -> pa.Table:
+        guests, hosts = (group.filter(group[name].is_valid()).combine_chunks() for name in ("cells", "cell"))
+        nothing = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        asker, host, score = map(np.concatenate, zip(nothing, *matches(guests, hosts)))
         order = np.lexsort((-score, asker))
         order = order[np.arange(len(order)) - np.searchsorted(asker[order], asker[order]) <= k]
         names = {"name": guests["name"].take(asker[order]), "neighbour": hosts["name"].take(host[order])}
