@@ -111,6 +111,12 @@ def test_few_employers_are_all_each_others_peers(spark):
     assert peers.similar_employers(history(spark, rows[:1]), min_postings=1).isEmpty()
 
 
+def test_employers_with_one_and_the_same_profile_are_each_others_peers(spark):
+    rows = [{"company": str(n), "technologies": ["a"]} for n in range(300)]
+    found = peers.similar_employers(history(spark, rows), min_postings=1).collect()
+    assert len(found) == 300 * 5 and {row.similarity for row in found} == {1.0}
+
+
 def test_one_rare_label_among_thousands_decides(spark):
     def ad(company: str, title: str, thousands: int, labels: list[str], seen: int = 1) -> dict:
         pay = f"{thousands}.000 € - {thousands}.000 € / Year"
@@ -203,7 +209,9 @@ def test_clusters_explain_the_stacks(spark, tables):
     assert sum(spread(vectors[labels == n]) for n in range(8)) <= 0.82 * spread(vectors)
 
 
-@pytest.mark.parametrize("stacks, used", [([], 0), (["a"] * 3, 1), (["ab"] * 500 + list("abcdefg"), 8)])
+@pytest.mark.parametrize(
+    "stacks, used", [([], 0), (["a"] * 3, 1), (list("abc"), 3), (["ab"] * 500 + list("abcdefg"), 8)]
+)
 def test_as_many_clusters_are_used_as_the_stacks_allow(spark, stacks, used):
     master = history(spark, [{}] + [{"technologies": list(stack)} for stack in stacks])
     assert clusters.cluster_stacks(master).assignments.select("cluster").distinct().count() == used
@@ -324,3 +332,25 @@ def test_every_spelling_in_the_sample_joins_its_own_employer(spark, sample_table
     names = employer_names.resolve_names(tables.master(), tables.sightings()).collect()
     assert all(first_word(row.company) == first_word(row.employer) for row in names)
     assert len({row.employer for row in names}) == len({first_word(row.company) for row in names})
+
+
+def test_hand_typed_names_find_the_employer_that_their_address_reveals(spark, sample_tables):
+    board = read_rows(sample_tables, "job_master") + read_rows(sample_tables, "job_snapshots")
+    employer_of = dict(tuples(QUERIES["resolve_employer_names"](spark, sample_tables), "company", "employer"))
+    at_address = defaultdict(set)
+    for row in board:
+        at_address[row["external_url"]].add(employer_of.get(row["company"]))
+    # The matcher never sees addresses, so one that a single employer uses is independent evidence.
+    true = {
+        row["company"]: next(iter(owners))
+        for row in read_rows(sample_tables, "partner_postings")
+        if len(owners := at_address[row["external_url"]]) == 1 and None not in owners
+    }
+
+    rows = QUERIES["match_partner_employers"](spark, sample_tables).collect()
+    misspelled = [row for row in rows if row.company in true and row.match != "same_key"]
+    right = sum(row.employer == true[row.company] for row in misspelled)
+
+    assert len({row.company for row in rows}) == len(rows)
+    assert right > 0.98 * sum(row.match == "typo" for row in misspelled)
+    assert right > 0.7 * len(misspelled)

@@ -44,7 +44,8 @@ def cluster_stacks(master: DataFrame, k: int = 8, seed: int = 1, max_passes: int
 
     vectorizer = fit_vectorizer(distinct)
     vectors = vectorizer.transform(distinct)
-    model = KMeans(k=k, weightCol="count", maxIter=max_passes, seed=seed).fit(vectors)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, weightCol="count", maxIter=max_passes, seed=seed, solver="row").fit(vectors)
     placed = model.transform(vectors)
     cluster = _fill_empty_clusters(placed, k)
 

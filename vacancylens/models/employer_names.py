@@ -86,27 +86,32 @@ def resolve_names(*tables: DataFrame, dominance: int = 10) -> DataFrame:
     )
 
 
-def _typo_edges(ads: DataFrame, spellings: DataFrame, dominance: int) -> DataFrame:
-    """Edges from a rare key to the frequent key that it misspells.
+def _variants(key: Column) -> Column:
+    """Hashes of a key without one of its characters, without none, and without its umlauts.
 
-    Two keys one typo apart become equal when a character is deleted from one or both. Keys that
-    share such a variant form a block, and each is compared only with its block's most frequent.
+    Two keys one typo apart share a variant. The digits are part of every variant, because "Werk 1"
+    and "Werk 2" are no typos of each other.
     """
-    key = F.col("key")
-    # Keys multiply into their variants, so Spark must not size the tasks by the keys alone.
-    sizes = spellings.repartition(shuffle_partitions(spellings), key).groupBy(key)
-    sizes = sizes.agg(F.sum("postings").alias("postings"))
-    # The digits are part of every variant: "Werk 1" and "Werk 2" are no typos of each other.
-    hashed = let(
+    shortened = let(
         F.regexp_replace(key, r"\D+", ""),
         lambda digits: F.transform(
             F.sequence(F.lit(1), F.length(key) + 1),
             lambda place: F.xxhash64(digits, F.overlay(key, F.lit(""), place, 1)),
         ),
     )
-    without_umlauts = F.xxhash64(F.regexp_replace(key, "([aou])e", "$1"))
-    variants = sizes.withColumn("variant", F.explode(F.array_union(hashed, F.array(without_umlauts))))
-    variants = materialize(variants, "variants")
+    return F.array_union(shortened, F.array(F.xxhash64(F.regexp_replace(key, "([aou])e", "$1"))))
+
+
+def _typo_edges(ads: DataFrame, spellings: DataFrame, dominance: int) -> DataFrame:
+    """Edges from a rare key to the frequent key that it misspells.
+
+    Keys that share a variant form a block, and each is compared only with its block's most frequent.
+    """
+    key = F.col("key")
+    # Keys multiply into their variants, so Spark must not size the tasks by the keys alone.
+    sizes = spellings.repartition(shuffle_partitions(spellings), key).groupBy(key)
+    sizes = sizes.agg(F.sum("postings").alias("postings"))
+    variants = materialize(sizes.withColumn("variant", F.explode(_variants(key))), "variants")
     uneven = variants.groupBy("variant").agg(
         (F.max("postings") >= dominance * F.min("postings")).alias("uneven")
     )
@@ -128,6 +133,43 @@ def _typo_edges(ads: DataFrame, spellings: DataFrame, dominance: int) -> DataFra
     return best.select(key.alias("a"), F.col("leader.key").alias("b"))
 
 
+def match_typed_names(typed: DataFrame, *board: DataFrame, min_shared: float = 0.5) -> DataFrame:
+    """One row per spelling in ``typed``, with the board's ``employer`` that it means, or null.
+
+    The board's own names are trusted, so frequency plays no part here. A spelling whose key the
+    board lacks is matched to a key one typo away if that one also advertises at least ``min_shared``
+    of the spelling's *offers*: its pairs of title and city. Ties go to the smaller key.
+    """
+
+    def offers(*tables: DataFrame) -> DataFrame:
+        ads = union_all([table.select("company", "title", "location") for table in tables]).dropna().distinct()
+        # Portals like to append a slogan after a dash.
+        title = F.substring_index(F.lower("title"), " - ", 1)
+        return ads.select(name_key("company"), title, clean_city("location")).distinct()
+
+    employers = resolve_names(*board).select(name_key("company").alias("meant"), "employer")
+    employers = materialize(employers.distinct(), "employers")
+    spellings = typed.where(~F.trim("company").isin("", UNKNOWN_COMPANY)).groupBy("company").count()
+    spellings = materialize(spellings.withColumn("key", name_key("company")), "spellings")
+
+    key, meant = F.col("key"), F.col("meant")
+    unknown = spellings.join(employers, key == meant, "left_anti").select(key).distinct()
+    near = unknown.withColumn("variant", F.explode(_variants(key))).join(
+        employers.select(meant, F.explode(_variants(meant)).alias("variant")), "variant"
+    )
+    claims = offers(typed).toDF("key", "title", "city").join(near.select(key, meant).distinct(), "key")
+    advertised = offers(*board).toDF("meant", "title", "city").withColumn("shared", F.lit(True))
+    support = claims.join(advertised, ["meant", "title", "city"], "left").groupBy(key, meant)
+    support = support.agg((F.count("shared") / F.count("*")).alias("share")).where(F.col("share") >= min_shared)
+    typos = keep_first(support, ["key"], [F.desc("share"), meant])
+
+    match = F.when(F.col("share").isNotNull(), "typo").when(F.col("employer").isNotNull(), "same_key")
+    matched = spellings.join(typos, "key", "left").withColumn("meant", F.coalesce(meant, key))
+    return matched.join(employers, "meant", "left").select(
+        "company", "employer", match.alias("match"), F.col("count").alias("postings")
+    )
+
+
 def apply_names(rows: DataFrame, names: DataFrame, spread_by: str) -> DataFrame:
     """Replace ``company`` by its employer from ``resolve_names``. Unknown spellings stay."""
     named = salted_lookup(rows, names.select("company", "employer"), ["company"], spread_by)

@@ -108,7 +108,7 @@ def _fit_centres(sketched: DataFrame, total: int) -> np.ndarray:
     cells = min(max(2, total // _CELL_SIZE), MAX_CELLS)
     one_in = total // (cells * _SAMPLES_PER_CELL) if cells > _SAMPLES_PER_CELL else 1
     sample = sketched.where(F.xxhash64("name") % one_in == 0).select(array_to_vector("sketch").alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=3, seed=0, solver="block").fit(sample)
+    model = KMeans(k=cells, initMode="random", maxIter=3, seed=0, solver="row").fit(sample)
     centres = np.unique(model.clusterCenters(), axis=0)
     return _nearby_in_a_row(centres / np.linalg.norm(centres, axis=1, keepdims=True))
 

@@ -60,3 +60,9 @@ def top_resolved_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten employers with most postings, once their spellings are merged."""
     names = resolve_employer_names(spark, data_dir)
     return employer_names.rank_employers(default_selection(spark, data_dir).postings, names)
+
+
+def match_partner_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hand-typed employer name on the partner portals, with the board's employer that it means."""
+    tables = Tables(spark, data_dir)
+    return employer_names.match_typed_names(tables.partner_postings(), tables.master(), tables.sightings())

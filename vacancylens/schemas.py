@@ -94,6 +94,8 @@ SET_BY = {"remote_status": "remote_status_set_by", "modification_date": "modific
 SIGHTING_ORDER = record(extracted_at=TIMESTAMP, row_id=LONG)
 TRACKED_MASTER = record(MASTER, first_seen_is_sighted=BOOLEAN, **dict.fromkeys(SET_BY.values(), SIGHTING_ORDER))
 
+PARTNER_POSTINGS = record(posting_id=LONG, company=STRING, title=STRING, location=STRING, external_url=STRING)
+
 # Warehouse
 
 

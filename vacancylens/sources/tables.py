@@ -83,6 +83,9 @@ class Tables:
     def master(self) -> DataFrame:
         return read_parquet(self.spark, self.path("job_master"), schemas.MASTER)
 
+    def partner_postings(self) -> DataFrame:
+        return read_parquet(self.spark, self.path("partner_postings"), schemas.PARTNER_POSTINGS)
+
     def unchecked_loads(self) -> DataFrame:
         return read_parquet(self.spark, self.path("staged_jobs"), schemas.UNCHECKED_LOADS)
 
