@@ -35,6 +35,7 @@ MAX_CELL_SIZE = 1024
 _SEED = 42
 _SLAB_SHINGLES = 1 << 15
 _BLOCK_MEMBERS = 1 << 13
+_FINGERPRINTS_PER_TASK = 1 << 17
 
 
 def simhash(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -175,12 +176,14 @@ def _longs(values: list[int]) -> Column:
 
 def _cell_members(rows: DataFrame, segments: list[int]) -> DataFrame:
     """Each distinct fingerprint with each of its cells, and the bits that the cell leaves open."""
-    keyed = store(rows.select("fingerprint").distinct(), "distinct-fingerprints")
-    keyed = keyed.withColumn("segment", F.explode(_longs(segments)))
+    distinct = store(rows.select("fingerprint").distinct(), "distinct-fingerprints")
+    keyed = distinct.withColumn("segment", F.explode(_longs(segments)))
     keyed = keyed.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("segment")))
 
     wildcards = _lookup({segment: _bits(segment) for segment in segments}, "segment")
-    variants = keyed.withColumn("wildcard", F.explode(wildcards))
+    # Each row becomes dozens of variants, so tasks are sized by rows rather than by stored bytes.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, distinct.count() // _FINGERPRINTS_PER_TASK)
+    variants = keyed.repartition(tasks).withColumn("wildcard", F.explode(wildcards))
     variants = variants.withColumn("variant", F.col("value").bitwiseOR(F.col("wildcard")))
     signature, bit_is_set = ["variant", "wildcard", "segment"], F.col("value") == F.col("variant")
     with_zero, with_one = (variants.where(side).select(*signature).distinct() for side in (~bit_is_set, bit_is_set))
