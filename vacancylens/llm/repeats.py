@@ -75,8 +75,8 @@ def repeat_groups(
     """The repeats with all their occurrences: ``repeat_id``, ``length``, ``doc_id`` and ``start``.
 
     The rows of one ``repeat_id`` are all the places in the corpus where those bytes stand. Repeats
-    are maximal, with one exception: a passage comes as two groups, one on each side, if a stretch
-    in its middle that fills a whole fragment also occurs without it. That stretch is a group too.
+    are maximal, with one exception: a group stops at a stretch that fills a whole fragment and also
+    occurs elsewhere. That stretch is a group of its own, with all of its occurrences.
     """
     search = _Search(min_length, max_bucket_fragments, nested=True)
     owners = docs.select(*_name(doc_id, utf8(text)), F.col(doc_id).alias("doc_id"))
