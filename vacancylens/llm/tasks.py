@@ -15,7 +15,7 @@ from vacancylens.llm.arrays import lengths_of, slices_up_to
 from vacancylens.llm.columns import utf8
 
 CHUNK_BYTES = 1 << 18
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -40,6 +40,8 @@ def map_texts(
         results = [pa.array([], arrow_type)]
         for rows in slices_up_to(lengths_of(columns[0]), chunk_bytes):
             results.append(pa.array(kernel(*(values[rows] for values in columns)), arrow_type))
+        # Workers outlive their tasks, and would hold on to this memory through later stages.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results)
 
     # The mark stops the optimizer from copying the call into filters, which would run it twice.
