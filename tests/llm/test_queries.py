@@ -10,7 +10,6 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark import cloudpickle
 
 import corpus_pipeline

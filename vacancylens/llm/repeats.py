@@ -280,10 +280,11 @@ def _merge_overlaps(repeats: DataFrame) -> DataFrame:
     """The maximal runs (``start``, ``end``) that each owner's repeats cover, with the first one's id."""
     in_order = Window.partitionBy(*_OWNER).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    first_id = F.min_by("repeat_id", "start")
     return (
         repeats.withColumn("end", F.col("start") + F.col("length"))
         .withColumn("opens", F.col("start") > reach)
         .withColumn("run", F.count_if("opens").over(in_order))
         .groupBy(*_OWNER, "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("repeat_id", "start").alias("repeat_id"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), first_id.alias("repeat_id"))
     )
