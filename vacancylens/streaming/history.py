@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vacancylens import schemas
 from vacancylens.operators.enrichment import enrich_postings
 from vacancylens.operators.history import REFRESHED, drop_keyless, group_by_link
+from vacancylens.operators.relational import broadcast_if_small
 from vacancylens.sources.master import MasterStore
 from vacancylens.sources.scratch import materialize, scratch_scope
 from vacancylens.sources.tables import read_pages
@@ -89,7 +90,9 @@ class LiveHistory:
         if not store.manifest():
             store.publish(drop_keyless(store.read_tracked()))
         with scratch_scope():
-            stored = store.read_tracked().select("link", F.struct("*").alias("stored"))
+            # For a small batch the semi-join is a filter on the scan, and the history is not shuffled.
+            touched = broadcast_if_small(arrivals.select("link").distinct())
+            stored = store.read_tracked().join(touched, "link", "left_semi").select("link", F.struct("*").alias("stored"))
             links = materialize(summarize_arrivals(arrivals).join(stored, "link", "left"), "arrivals")
             unseen = links.where(F.col("stored.link").isNull())
             patch = apply_seen(links.where(F.col("stored.link").isNotNull()).select("stored.*", "seen"))
