@@ -7,11 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
-from vacancylens.llm.bpe import SPLIT_PATTERN, Vocabulary, encode_block
+from vacancylens.llm.bpe import SPLIT_PATTERN, Vocabulary, encode_block, word_splitter
 from vacancylens.llm.tables import RANK_FILE, load_tokenizer
 
-ASSIGNED_CHARACTERS = st.characters(exclude_categories=["Cs", "Cn"])
-
 
 def read_with_library(rank_file: str) -> tuple[Vocabulary, tiktoken.Encoding]:
     vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], rank_file))
@@ -25,13 +23,22 @@ def encoders(request):
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.text(ASSIGNED_CHARACTERS) | st.text("a0 .=\n'st\x1c\x85é\u2003"), min_size=1))
+@given(st.lists(st.text() | st.text("a0 .=\n'st\x1c\x85é\u2003\u088f\U00011de0"), min_size=1))
 def test_the_replay_equals_word_by_word_encoding(encoders, texts):
     vocabulary, library = encoders
     ids = encode_block([text.encode() for text in texts], vocabulary).to_pylist()
     assert ids == [library.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_every_character_is_of_the_kind_that_the_library_takes_it_for(kind):
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point <= 0xDFFF)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    matched = library.decode(library.encode_ordinary(everything))
+    assert not set(word_splitter(kind)(everything.encode())) ^ set(matched)
+
+
 def test_odd_texts_make_the_round_trip(spark):
     rows = [*ODD_ROWS, (1, "a" * 5001), (2, "-" * 333 + " <|endoftext|> it's"), (3, prose(1, 200_000))]
     tokenizer, (_, library) = load_tokenizer(spark), read_with_library(RANK_FILE)

@@ -9,7 +9,7 @@ A word's tokens do not depend on its block, so nothing is shuffled.
 import base64
 import heapq
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -28,6 +28,16 @@ from vacancylens.llm.tasks import BATCH_BYTES, broadcast, map_texts
 # Cuts a text into the words that merges stay within, as the 50k byte-level vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode gained after version 16, as hexadecimal code points. The regex
+# module knows them, while tiktoken, whose ids models are served with, cuts them like symbols.
+_NEWER_THAN_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+
 # Whether a byte can begin a white-space character in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [chr(point).encode()[0] for point in range(0x3001) if chr(point).isspace()])
 
@@ -150,15 +160,22 @@ def encode_block(
 ) -> pa.ListArray:
     """The ids of each text, from one replay over the distinct words of all."""
     chunks, chunks_before = _cut_before_spaces(texts)
-    split = regex.compile(pattern).findall
     distinct_chunks = chunks.dictionary.to_numpy(zero_copy_only=False)
-    word_lists = pa.array([split(chunk.decode(errors="replace")) for chunk in distinct_chunks], pa.list_(pa.binary()))
+    word_lists = pa.array(list(map(word_splitter(pattern), distinct_chunks)), pa.list_(pa.binary()))
     words = word_lists.values.dictionary_encode()
     word_ids = _MergeReplay(words.dictionary, vocabulary).run()
     chunk_ids = _concatenate(word_ids.take(words.indices), word_lists.offsets)
     return _concatenate(chunk_ids.take(chunks.indices), chunks_before)
 
 
+def word_splitter(pattern: str) -> Callable[[bytes], list[str]]:
+    """A function that gives the pattern's matches, with the letters and digits of Unicode 16."""
+    newer = "".join("-".join(chr(int(point, 16)) for point in span.split("-")) for span in _NEWER_THAN_UNICODE_16)
+    pinned = regex.sub(r"\\p\{[LN]\}", lambda category: f"[{category[0]}--[{newer}]]", pattern)
+    split_ascii, split_any = regex.compile(pattern).findall, regex.compile(pinned, regex.VERSION1).findall
+    return lambda data: (split_ascii if data.isascii() else split_any)(data.decode(errors="replace"))
+
+
 def _cut_before_spaces(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts in chunks of whole words, and the number of chunks before each text.
 
