@@ -111,3 +111,10 @@ def test_a_new_kind_is_learned_from_annotations(spark):
 
     untrained = train_pii_model(documents(spark, [], ANNOTATED))
     assert spans_of(spark, untrained, ["badge B-9911 at 10.0.0.1"]) == [[("ip", 16, 24)]]
+
+
+def test_broken_bytes_do_not_shift_a_mask(spark):
+    # Deliberately corrupted: three bytes that each announce a longer character.
+    broken = documents(spark, [(b"\xf0\xe2\xc3 write to kato@mira.example soon",)], "data binary")
+    docs = broken.selectExpr("CAST(data AS STRING) AS text")
+    assert mask_personal_data(docs, starter_model()).first().text == "\ufffd\ufffd\ufffd write to [EMAIL] soon"

@@ -1,7 +1,5 @@
 """Column expressions that several corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,21 +28,18 @@ def row_digest(doc_id: ColumnOrName, text: ColumnOrName) -> Column:
     return F.unhex(F.substring(F.sha2(label, 256), 1, 32))
 
 
-def replace_spans(
-    text: Column, spans: Column, filler: Callable[[Column], Column] = lambda span: F.lit("")
-) -> Column:
-    """The text with ``filler(span)`` in place of each span. A null text stays null.
+def without_spans(text: ColumnOrName, spans: Column) -> Column:
+    """The text without some spans of its bytes. A null text stays null.
 
-    Spans are structs with ``start`` (from 0) and ``end`` (exclusive), sorted and disjoint. They
-    count bytes if ``text`` is binary and code points if it is a string.
+    Spans are structs with ``start`` (from 0) and ``end`` (exclusive), sorted and disjoint.
     """
 
-    def splice(whole: Column, cuts: Column) -> Column:
+    def splice(data: Column, cuts: Column) -> Column:
         def kept_before(index: Column, end: Column) -> Column:
             start = F.coalesce(F.get(cuts, index - 1)["end"], F.lit(0))
-            return F.substring(whole, start + 1, end - start).cast("string")
+            return F.substring(data, start + 1, end - start).cast("string")
 
-        pieces = F.transform(cuts, lambda cut, i: F.concat(kept_before(i, cut["start"]), filler(cut)))
-        return F.concat(F.array_join(pieces, ""), kept_before(F.size(cuts), F.length(whole)))
+        pieces = F.transform(cuts, lambda cut, i: kept_before(i, cut["start"]))
+        return F.concat(F.array_join(pieces, ""), kept_before(F.size(cuts), F.length(data)))
 
-    return let(text, lambda whole: let(spans, lambda cuts: splice(whole, cuts)))
+    return let(column(text).cast("binary"), lambda data: let(spans, lambda cuts: splice(data, cuts)))

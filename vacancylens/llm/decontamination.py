@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.llm.arrays import lengths_of, offsets_of, ranges, window_hashes
-from vacancylens.llm.columns import replace_spans, row_digest, unused_name, utf8
+from vacancylens.llm.columns import row_digest, unused_name, utf8, without_spans
 from vacancylens.llm.tasks import broadcast, map_texts
 from vacancylens.operators.relational import union_all
 from vacancylens.sources.scratch import materialize
@@ -81,8 +81,7 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     """All documents, each without its hit spans. Other texts, null included, stay as they are."""
     report = unused_name(docs, "contamination")
     scanned = find_contamination(docs, benchmark, text=text, output=report, **options)
-    cleaned = replace_spans(F.col(text).cast("binary"), F.col(report)["spans"])
-    return scanned.withColumn(text, cleaned).drop(report)
+    return scanned.withColumn(text, without_spans(text, F.col(report)["spans"])).drop(report)
 
 
 def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[_Item]]:

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.llm.arrays import slices_up_to
-from vacancylens.llm.columns import replace_spans, unused_name, utf8
+from vacancylens.llm.columns import utf8
 from vacancylens.llm.pii_examples import Example, Span, starter_examples
 from vacancylens.llm.pii_segments import Tokens, luhn_sum, passages
 from vacancylens.llm.semi_crf import SemiMarkovCrf, TrainingBatch
-from vacancylens.llm.tasks import broadcast, map_texts
+from vacancylens.llm.tasks import Edit, broadcast, edit_texts, map_texts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 MAX_EXAMPLES = 20_000
@@ -93,11 +93,13 @@ def find_personal_data(docs: DataFrame, model: PiiModel, text: str = "text", out
 
 def mask_personal_data(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
     """All documents, with a tag such as ``[EMAIL]`` in place of each finding. Null stays null."""
-    found = unused_name(docs, "pii")
-    masked = replace_spans(
-        F.col(text), F.col(found)["masks"], lambda mask: F.format_string("[%s]", F.upper(mask["kind"]))
-    )
-    return find_personal_data(docs, model, text, found).withColumn(text, masked).drop(found)
+    shared = broadcast(docs.sparkSession, model)
+
+    def tags(texts: Sequence[bytes]) -> list[list[Edit]]:
+        found = _find(texts, shared.value)
+        return [[(start, end, f"[{kind.upper()}]") for kind, start, end in masks] for _, masks in found]
+
+    return docs.withColumn(text, edit_texts(tags, text))
 
 
 def base_spans(text: str) -> Iterator[Span]:

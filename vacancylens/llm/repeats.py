@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.llm.arrays import run_starts, slices_up_to, window_hashes, window_minima
-from vacancylens.llm.columns import replace_spans, unused_name, utf8
+from vacancylens.llm.columns import unused_name, utf8, without_spans
 from vacancylens.llm.shuffles import set_crowds_aside, store
 from vacancylens.llm.suffix_array import maximal_repeats
 from vacancylens.llm.tasks import map_texts
@@ -106,7 +106,7 @@ def remove_repeats(
     high, low, cuts = (unused_name(docs, f"{output}_{name}") for name in spans.columns)
     named = docs.withColumns(dict(zip((high, low), _name(doc_id, utf8(text)))))
     removed = F.coalesce(F.col(cuts), F.array())
-    kept = replace_spans(utf8(text), removed).cast("binary")
+    kept = without_spans(utf8(text), removed).cast("binary")
     joined = named.join(spans.toDF(high, low, cuts), [high, low], "left")
     result = F.struct(removed.alias("removed"), kept.alias("kept"))
     return joined.withColumn(output, result).drop(high, low, cuts)

@@ -5,19 +5,19 @@ the forest on labelled findings. Its trees are then broadcast as plain arrays, s
 searched, judged and redacted in one task, without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.llm.columns import replace_spans, unused_name
 from vacancylens.llm.secret_candidates import describe, find_candidates
 from vacancylens.llm.secret_examples import starter_findings
-from vacancylens.llm.tasks import broadcast, map_texts
+from vacancylens.llm.tasks import Edit, broadcast, edit_texts, map_texts
 from vacancylens.sources.scratch import scratch_folder
 
 THRESHOLD = 0.5
@@ -25,6 +25,7 @@ MAX_FINDINGS = 100_000
 STARTER_FINDINGS = 4000
 REDACTED = "[SECRET]"
 
+_CANDIDATES_AT_ONCE = 4096
 _CANDIDATES = "array<struct<start long, end long, rule string, probability double, is_secret boolean>>"
 
 
@@ -126,26 +127,31 @@ def scan_secrets(
     shared = broadcast(docs.sparkSession, forest)
 
     def scan_texts(chunk: Sequence[bytes], paths: Sequence[str | None]) -> list[list[tuple]]:
-        return [_judge(data.decode(errors="replace"), at, shared.value, threshold) for data, at in zip(chunk, paths)]
+        return [list(_judge(data, at, shared.value, threshold)) for data, at in zip(chunk, paths)]
 
-    paths = (F.col(path) if path else F.lit(None)).cast("string")
-    return docs.withColumn(output, map_texts(scan_texts, _CANDIDATES, text, paths))
+    return docs.withColumn(output, map_texts(scan_texts, _CANDIDATES, text, _paths(path)))
 
 
 def redact_secrets(
     docs: DataFrame, forest: Forest, threshold: float = THRESHOLD, text: str = "text", path: str | None = None
 ) -> DataFrame:
     """All documents, with ``[SECRET]`` in place of each secret. Other texts, null included, stay as they are."""
-    found = unused_name(docs, "secrets")
-    secrets = F.filter(found, lambda candidate: candidate["is_secret"])
-    redacted = replace_spans(F.col(text), secrets, lambda secret: F.lit(REDACTED))
-    return scan_secrets(docs, forest, threshold, text, path, found).withColumn(text, redacted).drop(found)
-
-
-def _judge(text: str, path: str | None, forest: Forest, threshold: float) -> list[tuple]:
-    candidates = find_candidates(text)
-    if not candidates:
-        return []
-    features = np.array([describe(text, path, start, end) for start, end, _ in candidates])
-    chances = forest.probabilities(features).tolist()
-    return [(*candidate, chance, chance >= threshold) for candidate, chance in zip(candidates, chances)]
+    shared = broadcast(docs.sparkSession, forest)
+
+    def redactions(chunk: Sequence[bytes], paths: Sequence[str | None]) -> list[list[Edit]]:
+        judged = (_judge(data, at, shared.value, threshold) for data, at in zip(chunk, paths))
+        return [[(start, end, REDACTED) for start, end, *_, is_secret in found if is_secret] for found in judged]
+
+    return docs.withColumn(text, edit_texts(redactions, text, _paths(path)))
+
+
+def _paths(name: str | None) -> Column:
+    return (F.col(name) if name else F.lit(None)).cast("string")
+
+
+def _judge(data: bytes, path: str | None, forest: Forest, threshold: float) -> Iterator[tuple]:
+    text = data.decode(errors="replace")
+    for candidates in batched(find_candidates(text), _CANDIDATES_AT_ONCE):
+        features = np.array([describe(text, path, start, end) for start, end, _ in candidates])
+        for candidate, chance in zip(candidates, forest.probabilities(features).tolist()):
+            yield *candidate, chance, chance >= threshold

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from vacancylens.functions.values import ColumnOrName
+from vacancylens.functions.values import ColumnOrName, column
 from vacancylens.llm.arrays import lengths_of, slices_up_to
 from vacancylens.llm.columns import utf8
 
@@ -18,6 +18,9 @@ CHUNK_BYTES = 1 << 18
 BATCH_BYTES = 1 << 22
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Start and end of a span in code points, and the text to put there.
+Edit = tuple[int, int, str]
+
 
 def map_texts(
     kernel: Callable[..., Sequence | pa.Array],
@@ -48,6 +51,28 @@ def map_texts(
     return F.arrow_udf(run_kernel, spark_type).asNondeterministic()(utf8(text), *others)
 
 
+def edit_texts(find_edits: Callable[..., Sequence[Sequence[Edit]]], text: ColumnOrName, *others: Column) -> Column:
+    """The text after the sorted, disjoint edits that ``find_edits``, a kernel for ``map_texts``, gives it.
+
+    A text without edits, null included, stays as it is and is not sent back from Python. In an edited
+    one, bytes that are not UTF-8 become U+FFFD.
+    """
+
+    def edit_chunk(texts: list[bytes], *values: list) -> list[str | None]:
+        found = find_edits(texts, *values)
+        return [_splice(data.decode(errors="replace"), edits) if edits else None for data, edits in zip(texts, found)]
+
+    return F.coalesce(map_texts(edit_chunk, "string", text, *others), column(text))
+
+
+def _splice(text: str, edits: Sequence[Edit]) -> str:
+    pieces, kept_from = [], 0
+    for start, end, filler in edits:
+        pieces += text[kept_from:start], filler
+        kept_from = end
+    return "".join([*pieces, text[kept_from:]])
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Spark's default batch is too large for long documents. A size that the user chose stays."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
