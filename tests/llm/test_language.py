@@ -65,3 +65,12 @@ def test_empty_tables(spark, model):
     assert verdicts(spark, untrained, ["kato"])[0].lang == "und"
     assert keep_identified(documents(spark, [(1, "kato"), (2, "42")]), untrained).count() == 1
     assert verdicts(spark, model, []) == []
+
+
+def test_a_text_of_many_slabs_is_read_to_its_end(spark, model):
+    head, tail = (f"{written_in(lang, 2000)[:9999]} " for lang in ("aa", "bb"))
+    (verdict,) = verdicts(spark, model, [head * 120 + tail * 40])
+    assert dict(verdict.mixture) == pytest.approx({"aa": 0.75, "bb": 0.25}, abs=0.005)
+
+    late_script = documents(spark, [("aa", head * 120 + "письмо"), ("bb", tail)], LABELLED)
+    assert verdicts(spark, train_language_model(late_script), ["письмо"])[0].score > 0.9

@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ MIN_SCORE = 0.4
 _MAX_BUCKET_BITS = 18
 _SMOOTHING = 0.01
 _STRETCH_LETTERS = 32
+_SLAB_LETTERS = 1 << 19
 _EM_STEPS = 12
 _OPEN_COUNTERS = 32
 _VERDICT = "struct<lang string, score double, mixture array<struct<lang string, share double>>>"
@@ -114,26 +116,30 @@ def _letters(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The normalised code points of all texts in a row, and where each text begins."""
     padded = [f" {data.decode(errors='replace')} " for data in texts]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.int32)
-    present = np.flatnonzero(np.bincount(points))
-    folded = np.zeros(present[-1] + 1, np.int32)
+    folded = np.zeros(points.max() + 1, np.int32)
+    folded[points] = 1
+    present = np.flatnonzero(folded)
     folded[present] = [ord(char.lower()[0] if char.isalpha() else " ") for char in map(chr, present)]
     points = folded[points]
 
     kept, starts = points != ord(" "), offsets_of(lengths_of(padded))
     kept[1:] |= kept[:-1].copy()
     kept[starts[:-1]] = True
-    positions = np.flatnonzero(kept)
-    return points[positions], np.searchsorted(positions, starts)
+    return points[kept], offsets_of([np.count_nonzero(kept[first:end]) for first, end in pairwise(starts)])
 
 
-def _ngram_buckets(letters: np.ndarray, offsets: np.ndarray, bits: int) -> list[np.ndarray]:
-    """For each n-gram length, the bucket of the n-gram that starts at each letter."""
-    result = []
+def _ngram_buckets(letters: np.ndarray, offsets: np.ndarray, bits: int, first: int, end: int) -> list[np.ndarray]:
+    """For each n-gram length, the bucket of the n-gram that starts at each of ``letters[first:end]``.
+
+    Buckets take several times the memory of the letters, so a long text is hashed in such slabs.
+    """
+    result, without_letters = [], offsets[:-1][np.diff(offsets) == 1]
     for length in NGRAM_LENGTHS:
-        hashes = window_hashes(np.pad(letters, (0, length - 1)), length)
-        buckets = (hashes >> np.uint64(64 - bits)).view(np.int64)
-        for back in range(1, length):
-            buckets[np.maximum(offsets[1:] - back, offsets[:-1])] = 1 << bits
+        hashes = window_hashes(np.pad(letters[first : end + length - 1], (0, length - 1)), length)
+        buckets = (hashes[: end - first] >> np.uint64(64 - bits)).view(np.int64)
+        past_the_end = [np.maximum(offsets[1:] - back, offsets[:-1]) for back in range(1, length)]
+        void = np.concatenate([without_letters, *past_the_end])
+        buckets[void[(first <= void) & (void < end)] - first] = 1 << bits
         result.append(buckets)
     return result
 
@@ -153,25 +159,27 @@ def _count_ngrams(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             by_language[lang].append(data)
         for lang, texts in by_language.items():
             for rows in slices_up_to(lengths_of(texts), CHUNK_BYTES):
-                letters, offsets = _letters(texts[rows])
-                for buckets in _ngram_buckets(letters, offsets, bits):
-                    buckets[offsets[:-1][np.diff(offsets) == 1]] = 1 << bits
-                    np.add.at(counters[lang], buckets, 1)
+                _add_ngrams(counters[lang], texts[rows], bits)
             if len(counters) > _OPEN_COUNTERS:
                 yield from flush()
     yield from flush()
 
 
+def _add_ngrams(counts: np.ndarray, texts: Sequence[bytes], bits: int) -> None:
+    letters, offsets = _letters(texts)
+    for first in range(0, len(letters), _SLAB_LETTERS):
+        for buckets in _ngram_buckets(letters, offsets, bits, first, first + _SLAB_LETTERS):
+            np.add.at(counts, buckets, 1)
+
+
 def _identify(texts: Sequence[bytes], model: LanguageModel, penalty: float) -> list[tuple]:
     verdicts = [(UNDETERMINED, 0.0, [])] * len(texts)
     if not model.languages:
         return verdicts
     letters, offsets = _letters(texts)
-    lengths, ngrams = np.diff(offsets), _ngram_buckets(letters, offsets, model.bucket_bits)
-    stretches = _Stretches(ngrams, offsets, model)
+    lengths, stretches = np.diff(offsets), _Stretches(letters, offsets, model)
     shares = stretches.select_languages(penalty * np.log(lengths + 1))
-    familiar = np.add.reduceat(model.seen[ngrams[0]], offsets[:-1], dtype=np.int32) / lengths
-    scores = np.clip(stretches.mean(stretches.likelihood) * familiar, 0, 1)
+    scores = np.clip(stretches.mean(stretches.likelihood) * stretches.familiar, 0, 1)
 
     for row in np.flatnonzero(lengths > 1):
         ranked = np.argsort(-shares[:, row], kind="stable")[: np.count_nonzero(shares[:, row])]
@@ -181,19 +189,28 @@ def _identify(texts: Sequence[bytes], model: LanguageModel, penalty: float) -> l
 
 
 class _Stretches:
-    """The stretches of several texts. ``likelihood[language, stretch]`` sums to 1 per stretch."""
+    """The stretches of several texts. ``likelihood[language, stretch]`` sums to 1 per stretch.
+
+    ``familiar`` is the part of each text's letters that occurred in training.
+    """
 
-    def __init__(self, ngrams: list[np.ndarray], offsets: np.ndarray, model: LanguageModel):
+    def __init__(self, letters: np.ndarray, offsets: np.ndarray, model: LanguageModel):
         lengths = np.diff(offsets)
         self._counts = -(-lengths // _STRETCH_LETTERS)
         self._first = offsets_of(self._counts)[:-1]
         row = np.repeat(np.arange(len(lengths)), self._counts)
         starts = offsets[row] + ranges(0, self._counts) * lengths[row] // self._counts[row]
 
-        logs = np.zeros((len(model.languages), len(starts)))
-        for language, weights in enumerate(model.weights):
-            for buckets in ngrams:
-                logs[language] += np.add.reduceat(weights.take(buckets), starts)
+        bounds = np.append(starts, len(letters))
+        logs, seen = np.zeros((len(model.languages), len(starts))), np.zeros(len(starts), np.int64)
+        for slab in slices_up_to(np.diff(bounds), _SLAB_LETTERS):
+            ngrams = _ngram_buckets(letters, offsets, model.bucket_bits, bounds[slab.start], bounds[slab.stop])
+            cuts = starts[slab] - starts[slab.start]
+            seen[slab] = np.add.reduceat(model.seen[ngrams[0]], cuts, dtype=np.int32)
+            for language, weights in enumerate(model.weights):
+                for buckets in ngrams:
+                    logs[language, slab] += np.add.reduceat(weights.take(buckets), cuts)
+        self.familiar = np.add.reduceat(seen, self._first) / lengths
         # Overlapping n-grams count every letter this many times.
         logs /= sum(NGRAM_LENGTHS)
         self.likelihood = np.exp(np.maximum(logs - logs.max(axis=0), math.log(1e-30)))
