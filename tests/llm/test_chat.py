@@ -10,9 +10,11 @@ from vacancylens.llm.chat import (
     PartVisitor,
     format_conversations,
     read_turns,
+    set_long_conversations_aside,
     text_messages,
     text_under_loss,
 )
+from vacancylens.llm.queries import chat_round_trip
 
 TURNS = "conv_id long, turn long, role string, text string"
 PART = ", ".join(f"{name} {kind}" for name, kind in PART_FIELDS.items())
@@ -92,3 +94,18 @@ def test_the_plan_has_one_shuffle_and_no_python(spark):
     plan = examples._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow", plan)
     assert examples.collect() == []
+
+
+def test_a_long_conversation_gives_the_same_digests_in_segments(spark):
+    rows = [
+        (conv_id, turn, role, f"</turn> & é {turn}")
+        for conv_id in (1, None)
+        for turn in (*range(-5, 30), 7, None)
+        for role in ("user", "assistant")
+    ]
+    turns = with_clashing_columns(documents(spark, [*rows, (1, 40, None, None), (2, 0, "user", "short")], TURNS))
+    short, long = set_long_conversations_aside(turns, 4)
+    assert (short.count(), long.count()) == (1, len(rows) + 1)
+
+    in_segments, whole = (chat_round_trip(turns, size).collect() for size in (4, 1000))
+    assert len(in_segments) == 3 and set(in_segments) == set(whole)

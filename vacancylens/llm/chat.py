@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacancylens.functions.values import let
+from vacancylens.llm.columns import unused_name
+from vacancylens.sources.scratch import materialize
 
 # One part of a message. ``type`` is text, image, audio or document, and says which fields apply.
 PART_FIELDS = {
@@ -93,6 +95,19 @@ def text_messages(turns: DataFrame, text: str = "text") -> DataFrame:
     return turns.withColumn("parts", F.array(_record(PART_FIELDS, {"type": F.lit("text"), "text": F.col(text)})))
 
 
+def set_long_conversations_aside(messages: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the conversations with at most ``max_turns`` rows, and those of the longer ones.
+
+    Only counts are shuffled. The long ones' ids are stored, so Spark knows whether they are few enough
+    to broadcast. Rows with a null id form one conversation.
+    """
+    long_id = unused_name(messages, "long_id")
+    sizes = messages.groupBy(F.col("conv_id").alias(long_id)).count()
+    long_ids = materialize(sizes.where(F.col("count") > max_turns).select(long_id), "long-conversations")
+    is_long = F.col("conv_id").eqNullSafe(F.col(long_id))
+    return messages.join(long_ids, is_long, "left_anti"), messages.join(long_ids, is_long, "left_semi")
+
+
 def format_conversations(
     messages: DataFrame,
     visitor: PartVisitor = PartVisitor(),

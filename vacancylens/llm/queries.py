@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.llm.chat import format_conversations, read_turns, text_messages, text_under_loss
+from vacancylens.llm.chat import (
+    format_conversations,
+    read_turns,
+    set_long_conversations_aside,
+    text_messages,
+    text_under_loss,
+)
 from vacancylens.llm.columns import utf8
 from vacancylens.llm.decontamination import find_contamination
 from vacancylens.llm.language import identify_languages, train_language_model
@@ -20,6 +26,7 @@ SHARDS = 8
 FOLDS = 5
 NEIGHBOURS = 20
 QUERY_STRIDE = 20
+SEGMENT_TURNS = 1024
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,22 +110,41 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format plain-text conversations, and digest the turns and the trained text read back from them."""
-    examples = format_conversations(text_messages(turns)).select(
+def chat_round_trip(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """Format plain-text conversations, and digest the turns and the trained text read back from them.
+
+    A conversation beyond ``segment_turns`` is formatted and read back in segments, by many tasks. As a
+    digest cannot be computed in parts, the texts read back then meet in one row. The result is the same.
+    """
+    short, long = set_long_conversations_aside(text_messages(turns), segment_turns)
+    whole = _read_back(format_conversations(short))
+    segments = _read_back(format_conversations(long, turns_per_segment=segment_turns), "segment")
+
+    def in_order(name: str) -> Column:
+        placed = F.struct(F.col("segment").isNull(), "segment", name)
+        return F.array_join(F.sort_array(F.collect_list(placed))[name], "").alias(name)
+
+    totals = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    rejoined = segments.groupBy("conv_id").agg(in_order("transcript"), in_order("trained"), *totals)
+    return whole.unionByName(rejoined).select(
         "conv_id",
-        read_turns(F.col("formatted")).alias("turns"),
-        text_under_loss(F.col("formatted"), F.col("loss_spans")).alias("trained"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
+
+
+def _read_back(examples: DataFrame, *kept: str) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return examples.select(
+    return examples.withColumn("turns", read_turns(F.col("formatted"))).select(
         "conv_id",
+        *kept,
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.array_join(lines, "").alias("transcript"),
+        text_under_loss(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
     )
 
 
