@@ -101,11 +101,12 @@ def set_long_conversations_aside(messages: DataFrame, max_turns: int) -> tuple[D
     Only counts are shuffled. The long ones' ids are stored, so Spark knows whether they are few enough
     to broadcast. Rows with a null id form one conversation.
     """
-    long_id = unused_name(messages, "long_id")
-    sizes = messages.groupBy(F.col("conv_id").alias(long_id)).count()
-    long_ids = materialize(sizes.where(F.col("count") > max_turns).select(long_id), "long-conversations")
-    is_long = F.col("conv_id").eqNullSafe(F.col(long_id))
-    return messages.join(long_ids, is_long, "left_anti"), messages.join(long_ids, is_long, "left_semi")
+    long_id, size = unused_name(messages, "long_id"), unused_name(messages, "size")
+    sizes = messages.groupBy(F.col("conv_id").alias(long_id)).agg(F.count("*").alias(size))
+    long_ones = materialize(sizes.where(F.col(size) > max_turns), "long-conversations")
+    marked = messages.join(long_ones, F.col("conv_id").eqNullSafe(F.col(long_id)), "left").drop(long_id)
+    is_long = F.col(size).isNotNull()
+    return marked.where(~is_long).drop(size), marked.where(is_long).drop(size)
 
 
 def format_conversations(
