@@ -119,3 +119,9 @@ def test_a_long_passage_is_one_group(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_a_flood_of_equal_rows_loses_no_span(spark):
+    copied = prose(1, 90)
+    rows = [(None, copied)] * 300 + [(7, prose(2, 90))] * 5 + [(1, prose(3, 40) + copied[:250]), (2, prose(4, 90))]
+    assert removal(remove_repeats(documents(spark, rows)).collect()) == removal_by_brute_force(rows, 200)

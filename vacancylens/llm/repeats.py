@@ -16,6 +16,7 @@ Repeats are decided by comparing bytes. They never cross documents, but may lie
 
 import hashlib
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -168,15 +169,22 @@ def _lone_anchors(texts: DataFrame, search: _Search) -> DataFrame:
 
 
 def _cut_fragments(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The fragments that may hold a repeat. ``lead`` is how far into its fragment the anchor lies."""
+    """The fragments that may hold a repeat. ``lead`` is how far into its fragment the anchor lies.
+
+    Rows equal in id and text are one owner, and two of them prove all its repeats. A task cuts only
+    those two, so that a flood of such rows is no hot key later. All of them still get the spans.
+    """
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         names = [*_OWNER, "start", "bucket", "lead", "data"]
         return pa.record_batch([pa.array(values) for values in zip(*rows)], names)
 
-    rows = []
+    rows, times_met = [], Counter()
     for batch in batches:
         for high, low, data, lone in zip(*(array.to_pylist() for array in batch.columns)):
+            times_met[high, low] += 1
+            if times_met[high, low] > 2:
+                continue
             starts, places, hashes = _anchors(data, search)
             ends = np.append(starts[1:] + search.min_length - 1, len(data))
             shared = np.delete(np.stack([starts, ends, places, hashes], axis=1), lone or [], axis=0)
