@@ -11,6 +11,7 @@ DOCUMENTS = "doc_id long, text string"
 CLASHING_NAMES = (
     "digest", "copy", "rank", "component", "fingerprint", "owner_high", "data", "start", "spans", "shard",
     "virtual_slot", "language", "contamination", "deduplicated_spans", "secrets", "pii", "_salt", "a.b",
+    "parts", "size", "original", "bpe", "node", "depth", "slot", "tree", "leaf", "proof", "label", "_serial",
 )
 
 ODD_ROWS = [

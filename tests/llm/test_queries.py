@@ -16,9 +16,9 @@ import corpus_pipeline
 from tests.helpers import bag, read_rows, run_sql
 from tests.llm.corpus import ODD_ROWS, clashing_columns_survive, prose, with_clashing_columns
 from vacancylens.llm import queries
+from vacancylens.llm.forests import Forest
 from vacancylens.llm.pii import starter_model
 from vacancylens.llm.queries_sql import BENCHMARK_OVERLAP
-from vacancylens.llm.secret_scan import Forest
 from vacancylens.llm.tables import load_tokenizer, read_table
 
 # A made-up credential.

@@ -13,7 +13,10 @@ from vacancylens.llm.chat import (
 from vacancylens.llm.columns import utf8
 from vacancylens.llm.decontamination import find_contamination
 from vacancylens.llm.language import identify_languages, train_language_model
+from vacancylens.llm.merkle import DOCUMENT_FIELDS, build_manifest, fold_proof, leaf_digest
 from vacancylens.llm.pii import BASE_KINDS, find_personal_data, starter_model
+from vacancylens.llm.prefix_trie import build_trie, digest_ends
+from vacancylens.llm.quality import THRESHOLD, score_quality, train_rules
 from vacancylens.llm.repeats import remove_repeats
 from vacancylens.llm.secret_scan import scan_secrets, starter_forest
 from vacancylens.llm.sharding import balance_shards, shard_manifest
@@ -33,6 +36,11 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def _held_out() -> Column:
+    """Whether a document is in the fifth that models never learn from. Null for a null id."""
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+
+
 def _listed(spans: Column, label: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])), ",")
 
@@ -167,8 +175,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
     A row with a null id is in no fold: it is predicted, but not learned from.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", _held_out().alias("held_out"))
     model = train_language_model(docs.where(~F.col("held_out")))
     return identify_languages(docs.drop("lang"), model).select(
         "doc_id",
@@ -183,3 +190,42 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For each vector whose id is a multiple of 20, the 20 others with the largest inner product."""
     vectors = read_table(spark, folder, "embeddings")
     return search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' prefix trie with its totals, and a digest of the ids that end there."""
+    trie = build_trie(turns, conversations)
+    return trie.nodes.join(digest_ends(trie), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of each document, by rules that never saw the labels of the fifth marked ``held_out``."""
+    docs = _texts(spark, folder)
+    model = train_rules(docs, read_table(spark, folder, "labels").where(~_held_out()))
+    predicted = (F.col("quality.score") >= THRESHOLD).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", _held_out().alias("held_out"), "quality.score", predicted)
+
+
+def verified_documents(docs: DataFrame, received: str) -> DataFrame:
+    """Build the documents' manifest, and check against it each one's struct column of fields as ``received``."""
+    claimed = leaf_digest([F.col(received)[name] for name in DOCUMENT_FIELDS]).alias("claimed")
+    manifest = build_manifest(docs.select(*DOCUMENT_FIELDS, claimed), keep=["claimed"])
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    folded = manifest.entries.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        fold_proof("claimed").alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))

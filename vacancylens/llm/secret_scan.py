@@ -6,7 +6,6 @@ searched, judged and redacted in one task, without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
@@ -15,10 +14,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacancylens.llm.forests import Forest, export_forest
 from vacancylens.llm.secret_candidates import describe, find_candidates
 from vacancylens.llm.secret_examples import starter_findings
 from vacancylens.llm.tasks import Edit, broadcast, edit_texts, map_texts
-from vacancylens.sources.scratch import scratch_folder
 
 THRESHOLD = 0.5
 MAX_FINDINGS = 100_000
@@ -29,26 +28,6 @@ _CANDIDATES_AT_ONCE = 4096
 _CANDIDATES = "array<struct<start long, end long, rule string, probability double, is_secret boolean>>"
 
 
-@dataclass(frozen=True)
-class Forest:
-    """The nodes of all trees. A leaf is its own left and right child."""
-
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    secret_share: np.ndarray
-
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """For each row of features, the mean share of secrets in the leaves that it reaches."""
-        nodes = np.tile(self.roots, (len(features), 1))
-        while (self.left[nodes] != nodes).any():
-            goes_left = np.take_along_axis(features, self.feature[nodes], axis=1) <= self.threshold[nodes]
-            nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
-        return self.secret_share[nodes].mean(axis=1)
-
-
 def finding_features(findings: DataFrame, max_findings: int = MAX_FINDINGS) -> DataFrame:
     """``features`` and ``label`` of at most ``max_findings`` labelled findings, chosen by hash.
 
@@ -78,28 +57,6 @@ def fit_classifier(examples: DataFrame, trees: int = 40, depth: int = 10) -> Ran
         examples.unpersist()
 
 
-def export_forest(spark: SparkSession, model: RandomForestClassificationModel) -> Forest:
-    """Read the trees from the model's saved form, a table of nodes numbered from 0 per tree."""
-    folder = f"{scratch_folder(spark, 'forest')}/model"
-    model.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    is_leaf, counts = F.col("leftChild") < 0, F.col("impurityStats")
-    secrets = F.coalesce(F.get(counts, 1), F.lit(0.0))
-    table = nodes.select(
-        "treeID",
-        "id",
-        F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
-        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
-        F.when(is_leaf, F.col("id")).otherwise(F.col("leftChild")).alias("left"),
-        F.when(is_leaf, F.col("id")).otherwise(F.col("rightChild")).alias("right"),
-        F.coalesce(F.try_divide(secrets, counts[0] + secrets), F.lit(THRESHOLD)).alias("secret_share"),
-    ).toArrow()
-    ordered = table.sort_by([("treeID", "ascending"), ("id", "ascending")]).drop_columns("treeID")
-    number, feature, threshold, left, right, secret_share = (values.to_numpy() for values in ordered.columns)
-    root = np.arange(len(number)) - number
-    return Forest(np.unique(root), feature, threshold, root + left, root + right, secret_share)
-
-
 def train_forest(findings: DataFrame, max_findings: int = MAX_FINDINGS) -> Forest:
     """A forest from labelled findings, as ``finding_features`` describes them."""
     return export_forest(findings.sparkSession, fit_classifier(finding_features(findings, max_findings)))

@@ -1,9 +1,11 @@
 """Steps shared by the operators that compare documents with each other."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylens.operators.relational import MAX_BROADCAST_ROWS
+from vacancylens.operators.relational import MAX_BROADCAST_ROWS, broadcast_if_small
 from vacancylens.session import default_settings
 from vacancylens.sources.scratch import materialize
 
@@ -31,3 +33,20 @@ def set_crowds_aside(rows: DataFrame, key: str, is_crowded: Column) -> tuple[Dat
     else:
         crowded = store(crowded, "crowded")
     return rows.join(crowded, key, "left_anti"), rows.join(crowded, key, "left_semi")
+
+
+def number_rows(rows: DataFrame, group: str, order: Sequence[str], output: str, start: int = 0) -> DataFrame:
+    """Add ``output``: each row's place in its non-null ``group`` by ``order``, nulls first, from ``start``.
+
+    The rows are sorted across tasks, and each task's numbers are shifted by the rows before it. Many
+    tasks thus share a large group, and even a large tie, whose rows are numbered in any order.
+    """
+    serial, keys = F.monotonically_increasing_id(), [group, *order, "_serial"]
+    ordered = store(rows.withColumn("_serial", serial), "rows").repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ordered = store(ordered.withColumns({"_serial": serial, "_task": F.spark_partition_id()}), "sorted")
+
+    pieces = ordered.groupBy(group, "_task").agg(F.min("_serial").alias("first"), F.count("*").alias("size"))
+    rows_before = F.sum("size").over(Window.partitionBy(group).orderBy("_task")) - F.col("size")
+    shifts = pieces.select(group, "_task", (rows_before - F.col("first") + start).alias("_shift"))
+    place = (F.col("_serial") + F.col("_shift")).alias(output)
+    return ordered.join(broadcast_if_small(shifts), [group, "_task"]).select(*rows.columns, place)
