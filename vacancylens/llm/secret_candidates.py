@@ -24,27 +24,46 @@ SAMPLE_PATH_WORDS = frozenset("changelog doc docs example examples fixtures lock
 # The words that identifiers and placeholders are commonly made of.
 DICTIONARY = """
     access account admin api application auth build cache change class client config connection content context
-    controller data database default demo dummy enter env environ error event example factory fake file get goes
+    controller data database default demo dummy enter env environ error event example factory fake false file get goes
     handler here host index input insert item key list local manager message model module name none null object
     option output pass password path placeholder private process project provider public redacted replace request
     required resource response sample secret server service session settings source storage string system table
-    test text the this token type update user value version window with your
+    test text the this token true type update user value version window with your
 """.split()
 
 _NEIGHBOUR_WORDS = 4
 _NEIGHBOUR_CHARACTERS = 60
 
-# By precedence where they overlap. The candidate is the first group.
+_KEY_LINE = r"-{{4,5}} ?{} [A-Z0-9 ]{{0,20}}PRIVATE KEY(?: BLOCK)? ?-{{4,5}}"
+_UP_TO_ITS_END = rf"(?:[^-]++|-(?!-{{3,4}} ?(?:BEGIN|END) ))*+{_KEY_LINE.format('END')}"
+_LINE_BREAK = r"[ \t]*+(?:[\r\n]|\\++[rn])++[ \t]*+"
+# Headers and lines of base64, for a key that was cut off.
+_WITHOUT_AN_END = (
+    rf"(?:{_LINE_BREAK}[A-Za-z-]++: [^\n\\]*+)*+(?:(?:{_LINE_BREAK}| )?[A-Za-z0-9+/=]{{16,}}+)*+"
+    rf"(?:{_LINE_BREAK}[A-Za-z0-9+/=]++(?! ))?"
+)
+_QUOTED = "|".join(rf"{quote}{{1,3}}+(?=((?:[^{quote}\\\n]++|\\.)++){quote})" for quote in "\"'`")
+# The last two letters rule out most words before the whole ones are tried.
+_AFTER_A_SECRET_WORD = "(?i:(?<=(?:{}) )(?:{}))".format(
+    "|".join(sorted({word[-2:] for word in SECRET_WORDS})), "|".join(f"(?<={word} )" for word in sorted(SECRET_WORDS))
+)
+# Punctuation belongs to a bare value, unless the value ends there or the next setting follows.
+_STOPS = re.escape("\"'`,;&?)]}")
+_BARE = rf"(?:[^\s{_STOPS}]++|[{_STOPS}]++(?=\S)(?![\w.-]++(?: \w++)?=))++"
+
+# The candidate is the last group that matched. Of candidates with the same start, the first rule's counts.
 _RULES = {
-    "private_key": re.compile(
-        r"(-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s*+[A-Za-z0-9+/=]{16,})*+"
-        r"(?:\s*+[A-Za-z0-9+/=]*+\s*+-----END [A-Z ]*PRIVATE KEY-----)?)"
-    ),
-    "url_password": re.compile(r"://[^\s:/@]*+:([^\s/@]{3,}+)@"),
-    "assigned_value": re.compile(r"""[=:](?!//)[ \t]*+["']?([^\s"',;&]{8,}+)"""),
+    "private_key": re.compile(f"({_KEY_LINE.format('BEGIN')}(?:{_UP_TO_ITS_END}|{_WITHOUT_AN_END}))"),
+    "url_password": re.compile(r"://[^\s:/@]*+:([^\s/]+)@"),
+    "quoted_value": re.compile(rf'[=:]>?[ \t]*+(?!""[^"]|\'\'[^\'])(?:{_QUOTED}|\\"(?=([^"\n]+)\\"))'),
+    "bare_value": re.compile(rf"""[=:](?!//)>?[ \t]*+\\?["'`]*+({_BARE})"""),
+    "announced_value": re.compile(rf""" {_AFTER_A_SECRET_WORD}(?:is )?+["'`]*+({_BARE})"""),
     "random_token": re.compile(r"([A-Za-z0-9_+/-]{20,}+(?:\.[A-Za-z0-9_-]{10,}+)*+={0,2})"),
 }
+# Without an assignment, a plain word is no candidate.
+_RULES_FOR_PROSE = ("announced_value", "random_token")
 _IRREGULAR = re.compile(r"[0-9]|[a-z][A-Z]|^AKIA")
+_CLAUSE_END = re.compile(r"[\n,;&]")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DICTIONARY_WORD = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 
@@ -57,6 +76,8 @@ class Features(NamedTuple):
     digit_share: float
     upper_share: float
     symbol_share: float
+    space_share: float
+    is_quoted: float
     is_hex: float
     has_key_prefix: float
     dictionary_coverage: float
@@ -70,23 +91,25 @@ class Features(NamedTuple):
 
 
 def find_candidates(text: str) -> list[tuple[int, int, str]]:
-    """Disjoint ``(start, end, rule)`` in text order. The rules are generous on purpose."""
-    found, taken = [], bytearray(len(text))
+    """``(start, end, rule)`` in text order. The rules are generous on purpose, and ask for no length of a value.
+
+    A key block runs to its end line and a quoted value to its closing quote. Either may hold further
+    candidates, such as the password inside a connection string, but a mere beginning of one is none.
+    """
+    found = {}
     for rule, pattern in _RULES.items():
         for match in pattern.finditer(text):
-            start, end = match.span(1)
-            plain_word = rule == "random_token" and not _IRREGULAR.search(match[1])
-            if not plain_word and taken.find(1, start, end) < 0:
-                taken[start:end] = b"\1" * (end - start)
-                found.append((start, end, rule))
-    return sorted(found)
+            start, end = match.span(match.lastindex)
+            if rule not in _RULES_FOR_PROSE or _IRREGULAR.search(match[1]):
+                found.setdefault(start, (start, end, rule))
+    return sorted(found.values())
 
 
 def describe(text: str, path: str | None, start: int, end: int) -> Features:
     """The features of the non-empty candidate ``text[start:end]`` in a file at ``path``."""
     value = text[start:end]
-    classes = ["9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else "-" for c in value]
-    before = _words(text[max(0, start - _NEIGHBOUR_CHARACTERS) : start].rstrip().rpartition("\n")[2])[::-1]
+    classes = ["9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() or c == " " else "-" for c in value]
+    before = _words(_CLAUSE_END.split(text[max(0, start - _NEIGHBOUR_CHARACTERS) : start].rstrip())[-1])[::-1]
     after = _words(text[end : end + _NEIGHBOUR_CHARACTERS].partition("\n")[0])
     path_words, length = set(_words(path or "")), len(value)
     return Features(
@@ -97,6 +120,8 @@ def describe(text: str, path: str | None, start: int, end: int) -> Features:
         digit_share=classes.count("9") / length,
         upper_share=classes.count("A") / length,
         symbol_share=classes.count("-") / length,
+        space_share=value.count(" ") / length,
+        is_quoted=text[start - 1 : start] in ('"', "'", "`"),
         is_hex=bool(re.fullmatch("[0-9a-f]+|[0-9A-F]+", value)),
         has_key_prefix=value.startswith(KEY_PREFIXES),
         dictionary_coverage=sum(map(len, _DICTIONARY_WORD.findall(value.lower()))) / length,

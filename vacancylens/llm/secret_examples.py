@@ -1,6 +1,7 @@
 """Labelled findings to start from until a team has reviewed its own. Every credential here is made up."""
 
 import string
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,19 +29,31 @@ def starter_findings(spark: SparkSession, count: int, seed: int = 0) -> DataFram
 
 def _secret(invent: Inventor) -> tuple[tuple[str, str], str, tuple]:
     anywhere = _SETTINGS_PATHS + _SAMPLE_PATHS + _OTHER_PATHS * 2
-    body = "\n".join(invent.code(_BASE62 + "+/", 64) for _ in range(invent.randint(1, 6)))
-    private_key = f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----"
+    private_key = _private_key(invent)
     service_key = invent.choice(KEY_PREFIXES[1:]) + invent.code(invent.pick(_BASE62, _BASE62[26:]), 16, 60)
-    password = invent.pick(invent.code(_BASE62 + "!#$%*", 8, 20), invent.word().title() * 2 + invent.digits(2, 4))
+    password = invent.pick(
+        invent.code(_BASE62 + "!#$%*&;,", 8, 24),
+        invent.code(_BASE62, 3, 5) + invent.code(string.digits + "!#$%*&;", 1, 2) + invent.code(_BASE62, 1),
+        invent.pick(invent.word(), invent.word().title()) + invent.digits(1, 4) + invent.pick("", "!"),
+    )
+    passphrase = invent.pick(" ".join(invent.word() + invent.word() for _ in range(4)), f"{password} {invent.code(_BASE62, 6)}")
     options = [
         (_announced(invent, SECRET_WORDS), _random_string(invent), anywhere),
-        (_announced(invent, SECRET_WORDS), invent.pick(password, service_key), anywhere),
-        (_announced(invent, frozenset(DICTIONARY) | HARMLESS_WORDS), service_key, anywhere),
+        (_announced(invent, SECRET_WORDS), invent.pick(password, password, password, service_key), anywhere),
+        (_announced(invent, SECRET_WORDS, quotes="\"'"), passphrase, anywhere),
+        (_announced(invent, frozenset(DICTIONARY) | HARMLESS_WORDS), invent.pick(service_key, private_key), anywhere),
         (("", ""), invent.pick(service_key, service_key, private_key), anywhere),
         (_in_url(invent), password, anywhere),
         (_announced(invent, frozenset([invent.word()])), _random_string(invent), _SETTINGS_PATHS),
     ]
-    return invent.choices(options, [8, 4, 1, 3, 2, 1])[0]
+    return invent.choices(options, [6, 8, 1, 2, 3, 2, 1])[0]
+
+
+def _private_key(invent: Inventor) -> str:
+    label = invent.pick("PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
+    headers = invent.choice([[], [], [f"{invent.word().title()}: {invent.hex(4, 32).upper()}", ""]])
+    body = [invent.code(_BASE62 + "+/", 64) for _ in range(invent.choice([1, 3, 6, 25]))]
+    return invent.pick("\n", "\\n").join([f"-----BEGIN {label}-----", *headers, *body, f"-----END {label}-----"])
 
 
 def _lookalike(invent: Inventor) -> tuple[tuple[str, str], str, tuple]:
@@ -63,16 +76,20 @@ def _lookalike(invent: Inventor) -> tuple[tuple[str, str], str, tuple]:
         invent.fill("20##-0#-1#T##:##:##Z", "##.###.#.##:####", "################", "#.##.#-beta"),
         f"{invent.word()}.{invent.digits(2)}@{invent.word()}.org",
         invent.word() + invent.word() + invent.word(),
+        invent.pick(invent.word(), invent.word().title()) + invent.pick("", ".", "!!", invent.digits(1, 2)),
+        invent.pick(invent.digits(1, 6), invent.hex(1, 7), f"+{invent.digits(1, 2)}", invent.prose(2, 9)),
     )
+    setting = invent.pick(*words, words[0].title(), " ".join(words).capitalize(), invent.digits(1, 3), *"-*?")
     options = [
         (_announced(invent, HARMLESS_WORDS), _random_string(invent), anywhere),
-        (_announced(invent, SECRET_WORDS), placeholder, anywhere),
+        (_announced(invent, SECRET_WORDS), invent.pick(placeholder, placeholder, setting), anywhere),
+        (_announced(invent, SECRET_WORDS, quotes=[""]), invent.prose(1, 1).strip(), anywhere),
         (_announced(invent, frozenset(DICTIONARY) - SECRET_WORDS), invent.pick(placeholder, ordinary), anywhere),
         (("", ""), invent.pick(placeholder, ordinary, _random_string(invent)), elsewhere),
         (_in_url(invent), invent.pick("password", "pass", "secret", placeholder), anywhere),
         (_announced(invent, frozenset([invent.word()])), invent.pick(_random_string(invent), ordinary), elsewhere),
     ]
-    return invent.choices(options, [5, 6, 3, 3, 1, 2])[0]
+    return invent.choices(options, [4, 7, 1, 4, 3, 1, 4])[0]
 
 
 def _random_string(invent: Inventor) -> str:
@@ -81,10 +98,10 @@ def _random_string(invent: Inventor) -> str:
     return invent.pick(hexadecimal, hexadecimal, hexadecimal.upper(), invent.code(_BASE62, 20, 64), base64)
 
 
-def _announced(invent: Inventor, names: frozenset[str]) -> tuple[str, str]:
+def _announced(invent: Inventor, names: frozenset[str], quotes: Sequence[str] = ('"', "'", "")) -> tuple[str, str]:
     """The text on either side of a value that one of ``names`` introduces."""
     name = invent.pick("", "", f"{invent.word()}_", "api_", "client-") + invent.choice(sorted(names))
-    quote = invent.pick('"', "'", "")
+    quote = invent.choice(quotes)
     return invent.pick(name, name, name.upper()) + invent.pick(" = ", "=", ": ", " ", " is ") + quote, quote
 
 

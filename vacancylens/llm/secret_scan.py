@@ -21,7 +21,7 @@ from vacancylens.llm.tasks import Edit, broadcast, edit_texts, map_texts
 
 THRESHOLD = 0.5
 MAX_FINDINGS = 100_000
-STARTER_FINDINGS = 4000
+STARTER_FINDINGS = 6000
 REDACTED = "[SECRET]"
 
 _CANDIDATES_AT_ONCE = 4096
@@ -77,7 +77,7 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``output``: every candidate's ``start``, ``end``, ``rule``, ``probability`` and ``is_secret``.
 
-    Candidates are disjoint, in text order and measured in code points. One exactly at the threshold
+    Candidates are in text order, measured in code points, and may overlap. One exactly at the threshold
     is a secret. ``path`` names the column with the file's path or origin; a null there is no
     evidence either way. Null and empty texts have no candidates.
     """
@@ -92,16 +92,28 @@ def scan_secrets(
 def redact_secrets(
     docs: DataFrame, forest: Forest, threshold: float = THRESHOLD, text: str = "text", path: str | None = None
 ) -> DataFrame:
-    """All documents, with ``[SECRET]`` in place of each secret. Other texts, null included, stay as they are."""
+    """All documents, with ``[SECRET]`` in place of each secret, or of overlapping ones.
+
+    Other texts, null included, stay as they are.
+    """
     shared = broadcast(docs.sparkSession, forest)
 
     def redactions(chunk: Sequence[bytes], paths: Sequence[str | None]) -> list[list[Edit]]:
-        judged = (_judge(data, at, shared.value, threshold) for data, at in zip(chunk, paths))
-        return [[(start, end, REDACTED) for start, end, *_, is_secret in found if is_secret] for found in judged]
+        return [_redactions(_judge(data, at, shared.value, threshold)) for data, at in zip(chunk, paths)]
 
     return docs.withColumn(text, edit_texts(redactions, text, _paths(path)))
 
 
+def _redactions(judged: Iterator[tuple]) -> list[Edit]:
+    edits = []
+    for start, end, *_, is_secret in judged:
+        if is_secret and edits and start < edits[-1][1]:
+            edits[-1] = edits[-1][0], max(end, edits[-1][1]), REDACTED
+        elif is_secret:
+            edits.append((start, end, REDACTED))
+    return edits
+
+
 def _paths(name: str | None) -> Column:
     return (F.col(name) if name else F.lit(None)).cast("string")
 
