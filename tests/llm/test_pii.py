@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_ROWS, clashing_columns_survive, documents, prose, with_clashing_columns
 from vacancylens.llm.pii import base_spans, find_personal_data, mask_personal_data, starter_model, train_pii_model
 from vacancylens.llm.pii_examples import starter_examples
+from vacancylens.llm.pii_segments import lay_out, token_slabs
 from vacancylens.llm.semi_crf import Segments, SemiMarkovCrf, TrainingBatch
 
 ANNOTATED = "text string, spans array<struct<kind string, start long, end long>>"
@@ -86,6 +87,11 @@ def test_the_model_adds_to_the_patterns_and_leaves_lookalikes(spark):
         "Ask Dr. Quillfeather, or call (212) 555-0147 now": "Ask Dr. [PERSON], or call [PHONE] now",
         "Mary Ashgrove was born on 1984-03-12 and is well": "[PERSON] was born on [BIRTH_DATE] and is well",
         "log in as root@10.0.0.7 please": "log in as [EMAIL] please",
+        "I met Priya Raghunathan and Wei Zhang": "I met [PERSON] and [PERSON]",
+        "Ask Mr. McDonald today": "Ask Mr. [PERSON] today",
+        "Sie wohnt in der Hauptstraße 12, 10115 Berlin seit Mai": "Sie wohnt in der [ADDRESS] seit Mai",
+        "pay to GB29 NWBK 6016 1331 9268 19 now": "pay to [IBAN] now",
+        "the United States and the New York Times": None,
         "Apache License, Version 2.0, released on 2004-01-15": None,
         "The The The costs $120.50 on 14 of 1,250 pages": None,
     }
@@ -108,11 +114,47 @@ def test_a_new_kind_is_learned_from_annotations(spark):
     rows += [(None, None), ("room 5", [None, (None, 5, 6), ("badge", 90, 99)])]
     model = train_pii_model(documents(spark, rows, ANNOTATED))
     assert spans_of(spark, model, ["lost badge B-9911 in room 12"]) == [[("badge", 11, 17)]]
+    assert model.skipped_annotations == 3
 
     untrained = train_pii_model(documents(spark, [], ANNOTATED))
     assert spans_of(spark, untrained, ["badge B-9911 at 10.0.0.1"]) == [[("ip", 16, 24)]]
 
 
+def test_plain_words_anywhere_in_a_text_can_be_learned(spark):
+    names = [prose(n, 1) for n in range(600)]
+    rows = [(f"my name is {name}, hello", [("person", 11, 11 + len(name))]) for name in names[:500]]
+    model, lead = train_pii_model(documents(spark, rows, ANNOTATED)), "hello, " * 300 + "my name is "
+    found = spans_of(spark, model, [f"{lead}{name}, hello" for name in names])
+    assert found == [[("person", len(lead), len(lead + name))] for name in names] and not model.skipped_annotations
+
+
+def test_the_bound_on_an_entity_is_a_parameter(spark, caplog):
+    serials = ["-".join(f"{n:012d}") for n in range(60)]
+    rows = documents(spark, [(f"serial {serial} ok", [("serial", 7, 30)]) for serial in serials], ANNOTATED)
+    assert train_pii_model(rows).skipped_annotations == 60 and "60 annotations cannot be learned" in caplog.text
+    assert train_pii_model(rows, epochs=9, max_tokens=24).spans([f"serial {serials[0]} ok"]) == [[("serial", 7, 30)]]
+
+
+def test_pruning_by_the_ceiling_keeps_the_best_path():
+    texts = [text for text, _ in starter_examples(300, seed=2)]
+    assert starter_model().spans(texts) == starter_model().spans(texts, prune=False)
+
+
+@pytest.mark.parametrize("size", [1, 7, 200])
+def test_slabs_give_every_segment_once_with_the_same_features(size):
+    laid_out, _ = lay_out([text for text, _ in starter_examples(8)] + ["x" * 500 + " " * 500 + "y_z", ""], 4)
+
+    def segments(size: int) -> list[tuple]:
+        rows = []
+        for tokens in token_slabs(laid_out, 4, size):
+            first = np.array(tokens.firsts)
+            features = tokens.segment_features(first, first + 4), tokens.token_features()[first + 3]
+            rows += np.column_stack([tokens.start[first], *features]).tolist()
+        return rows
+
+    assert segments(size) == segments(len(laid_out))
+
+
 def test_broken_bytes_do_not_shift_a_mask(spark):
     # Deliberately corrupted: three bytes that each announce a longer character.
     broken = documents(spark, [(b"\xf0\xe2\xc3 write to kato@mira.example soon",)], "data binary")

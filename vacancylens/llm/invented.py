@@ -33,9 +33,11 @@ class Inventor(random.Random):
         return "".join(self.choice("bcdfghklmnprstvw") + self.choice("aeiou") for _ in range(self.randint(1, 4)))
 
     def prose(self, fewest: int, most: int) -> str:
+        """Filler text. No two capitalised words follow each other, as those would read like a name."""
         words = []
         for _ in range(self.randint(fewest, most)):
             word = self.choice(FUNCTION_WORDS) if self.random() < 0.5 else self.word()
-            word = self.choices([word, word.title(), word.upper()], [16, 3, 1])[0]
+            after_capital = bool(words) and words[-1].istitle() and words[-1].isalpha()
+            word = self.choices([word, word.title(), word.upper()], [16, 0 if after_capital else 3, 1])[0]
             words.append(word + self.choices(["", ",", ".", ".\n", ":", "!", " |"], [30, 3, 3, 1, 1, 1, 1])[0])
         return " ".join(words)

@@ -1,10 +1,11 @@
 """Find and mask personal data.
 
 Four fixed patterns give the *base* spans, which always stay. A semi-Markov conditional random field
-then chooses the boundaries and kinds of further spans, such as names, national phone numbers and
-disguised addresses. The model is broadcast and the corpus is not shuffled.
+then reads the whole text and chooses the boundaries and kinds of further spans, such as names, national
+phone numbers and disguised addresses. The model is broadcast and the corpus is not shuffled.
 """
 
+import logging
 import re
 import string
 from collections.abc import Iterator, Sequence
@@ -15,19 +16,24 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.llm.arrays import slices_up_to
+from vacancylens.llm.arrays import lengths_of, slices_up_to
 from vacancylens.llm.columns import utf8
 from vacancylens.llm.pii_examples import Example, Span, starter_examples
-from vacancylens.llm.pii_segments import Tokens, luhn_sum, passages
-from vacancylens.llm.semi_crf import SemiMarkovCrf, TrainingBatch
+from vacancylens.llm.pii_segments import Tokens, lay_out, luhn_sum, token_slabs
+from vacancylens.llm.semi_crf import OUTSIDE, Ceiling, Segments, SemiMarkovCrf, TokenBatch, TrainingBatch
 from vacancylens.llm.tasks import Edit, broadcast, edit_texts, map_texts
 
+log = logging.getLogger(__name__)
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 MAX_EXAMPLES = 20_000
 STARTER_EXAMPLES = 3000
 EPOCHS = 4
+MAX_TOKENS = 16
 
-_BATCH_CHARACTERS = 4096
+_BATCH_CHARACTERS = 8192
+_EXAMPLE_OVERHEAD = 128
+_DIGIT_OR_AT = re.compile("[0-9@]")
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -41,37 +47,62 @@ _FINDINGS = (
 
 @dataclass(frozen=True)
 class PiiModel:
-    """A trained field, whose label ``n`` is ``kinds[n - 1]``."""
+    """A trained field, whose label ``n`` is ``kinds[n - 1]``, and how many annotations it had to skip."""
 
     kinds: Sequence[str]
+    ceiling: Ceiling
     field: SemiMarkovCrf
+    skipped_annotations: int
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], epochs: int = EPOCHS) -> "PiiModel":
-        kinds = sorted({kind for _, spans in examples for kind, _, _ in spans})
-        pieces = [((text, *bounds), spans) for text, spans in examples for bounds in passages(text)]
-        sizes = np.array([min(end, len(text)) - start for (text, start, end), _ in pieces])
-        pieces = [pieces[i] for i in np.argsort(sizes, kind="stable")]
-        batches = [_training_batch(pieces[rows], kinds) for rows in slices_up_to(np.sort(sizes), _BATCH_CHARACTERS)]
-        usable = [batch for batch in batches if kinds and len(batch.labels)]
-        return cls(kinds, SemiMarkovCrf.fit(usable, len(kinds), epochs))
-
-
-def train_pii_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, epochs: int = EPOCHS) -> PiiModel:
+    def fit(cls, examples: Sequence[Example], epochs: int = EPOCHS, max_tokens: int = MAX_TOKENS) -> "PiiModel":
+        groups = slices_up_to(lengths_of([text for text, _ in examples]) + _EXAMPLE_OVERHEAD, _BATCH_CHARACTERS)
+        annotated = [_annotate(examples[rows], max_tokens) for rows in groups]
+        kinds = sorted({kind for _, entities in annotated for kind in entities.values()})
+        skipped = sum(len(spans) for _, spans in examples) - sum(len(entities) for _, entities in annotated)
+        if skipped:
+            log.warning("%d annotations cannot be learned; see train_pii_model for the reasons", skipped)
+
+        bounds = [(_token_batch(tokens), np.array([*entities], int).reshape(-1, 2).T) for tokens, entities in annotated]
+        ceiling = Ceiling.fit(bounds, max_tokens, epochs)
+        batches = [_training_batch(tokens, entities, ceiling, kinds) for tokens, entities in annotated if kinds]
+        return cls(kinds, ceiling, SemiMarkovCrf.fit([*filter(None, batches)], len(kinds), epochs), skipped)
+
+    def spans(self, texts: Sequence[str], prune: bool = True) -> list[list[Span]]:
+        """The entities of each text's best segmentation. Without ``prune`` they are the same, only slower."""
+        (laid_out, text_starts), span_ends = lay_out(texts, self.ceiling.max_tokens), {}
+
+        def candidates() -> Iterator[Segments]:
+            # Across slabs, a boundary is known by the place of the token after it.
+            for tokens in token_slabs(laid_out, self.ceiling.max_tokens):
+                first, end, ceiling = self.ceiling.above(_token_batch(tokens), self.field.floor() if prune else -np.inf)
+                if len(first):
+                    span_ends.update(zip(tokens.start[end].tolist(), tokens.end[end - 1].tolist()))
+                    yield Segments(tokens.start[first], tokens.start[end], tokens.segment_features(first, end), ceiling)
+
+        found = [[] for _ in texts]
+        for start, boundary, label in self.field.decode(candidates()):
+            row = np.searchsorted(text_starts, start, "right") - 1
+            offset = int(text_starts[row])
+            found[row].append((self.kinds[label - 1], start - offset, span_ends[boundary] - offset))
+        return found
+
+
+def train_pii_model(
+    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, epochs: int = EPOCHS, max_tokens: int = MAX_TOKENS
+) -> PiiModel:
     """Fit a model on at most ``max_examples`` annotated sentences or paragraphs, chosen by hash.
 
     ``labelled`` has ``text`` and ``spans`` (``kind``, ``start``, ``end``, in code points). A null
-    list is empty. A span with a null in it, or one that is no candidate segment, is not learned.
-    Without any span the model finds nothing, which leaves the base patterns.
+    list is empty. An entity has at most ``max_tokens`` tokens. A span that is longer, has a null in
+    it, cuts through a token or overlaps an earlier one is counted in ``skipped_annotations``, with a
+    warning. Without any span the model finds nothing, which leaves the base patterns.
     """
     spans = F.transform("spans", lambda span: F.struct(span["kind"], span["start"], span["end"]))
     rows = labelled.select(utf8("text").alias("text"), spans.alias("spans"))
     sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
-    examples = [
-        (data.decode(errors="replace"), [tuple(span) for span in found or () if None not in tuple(span)])
-        for data, found in sample
-    ]
-    return PiiModel.fit(examples, epochs)
+    examples = [(data.decode(errors="replace"), [*map(tuple, found or ())]) for data, found in sample]
+    return PiiModel.fit(examples, epochs, max_tokens)
 
 
 @cache
@@ -104,6 +135,8 @@ def mask_personal_data(docs: DataFrame, model: PiiModel, text: str = "text") ->
 
 def base_spans(text: str) -> Iterator[Span]:
     """Per kind, the leftmost non-overlapping matches that pass the kind's test, in linear time."""
+    if not _DIGIT_OR_AT.search(text):
+        return
     yield from _emails(text)
     for match in _IP.finditer(text):
         parts = [part.lstrip("0") for part in match[0].split(".")]
@@ -128,28 +161,40 @@ def _emails(text: str) -> Iterator[Span]:
         floor = domain.end() if start < domain.start() else domain.start()
 
 
-def _training_batch(pieces: Sequence[tuple[tuple[str, int, int], list[Span]]], kinds: list[str]) -> TrainingBatch:
-    tokens = Tokens([passage for passage, _ in pieces])
-    (segments,) = tokens.candidates(slab_tokens=None)
-    start, end = tokens.start[segments.first], tokens.end[segments.end - 1]
-    bounds = [*np.searchsorted(segments.first, tokens.passage_starts), len(start)]
-    labels = np.zeros(len(start), np.int64)
-    for (_, spans), low, high in zip(pieces, bounds, bounds[1:]):
-        for kind, span_start, span_end in _disjoint(spans):
-            labels[low:high][(start[low:high] == span_start) & (end[low:high] == span_end)] = kinds.index(kind) + 1
-    return TrainingBatch(segments, tokens.passage_starts, labels)
+def _token_batch(tokens: Tokens) -> TokenBatch:
+    return TokenBatch(tokens.token_features(), tokens.is_gap, tokens.firsts)
+
+
+def _annotate(examples: Sequence[Example], max_tokens: int) -> tuple[Tokens, dict[tuple[int, int], str]]:
+    """The tokens of the examples, and the kind of each learnable span by its first token and end."""
+    laid_out, text_starts = lay_out([text for text, _ in examples], max_tokens)
+    (tokens,) = token_slabs(laid_out, max_tokens, len(laid_out))
+    first_at, last_at = ({place: number for number, place in enumerate(at.tolist())} for at in (tokens.start, tokens.end))
+    entities, reach = {}, 0
+    for offset, (text, spans) in zip(text_starts, examples):
+        for kind, start, end in sorted((span for span in spans if None not in span), key=lambda span: span[1:]):
+            first, after = first_at.get(offset + start, -1), last_at.get(offset + end, -1) + 1
+            if 0 <= start < end <= len(text) and reach <= first < after <= first + max_tokens:
+                entities[first, after], reach = kind, after
+    return tokens, entities
+
+
+def _training_batch(
+    tokens: Tokens, entities: dict[tuple[int, int], str], ceiling: Ceiling, kinds: Sequence[str]
+) -> TrainingBatch | None:
+    """The entities and their rivals. Where no candidate bridges two tokens, a new sequence starts."""
+    bounds = sorted({*entities, *zip(*(at.tolist() for at in ceiling.rivals(_token_batch(tokens))))})
+    if not bounds:
+        return None
+    first, end = np.array(bounds).T
+    labels = np.array([kinds.index(entities[pair]) + 1 if pair in entities else OUTSIDE for pair in bounds])
+    sequence_starts = first[np.append(True, first[1:] > np.maximum.accumulate(end)[:-1])]
+    return TrainingBatch(Segments(first, end, tokens.segment_features(first, end)), sequence_starts, labels)
 
 
 def _find(chunk: Sequence[bytes], model: PiiModel) -> list[tuple[list, list]]:
     texts = [data.decode(errors="replace") for data in chunk]
-    places = [(row, *bounds) for row, text in enumerate(texts) for bounds in passages(text)]
-    tokens = Tokens([(texts[row], start, end) for row, start, end in places])
-    proposed = {row: [] for row, _, _ in places}
-    for first, end, label in model.field.decode(tokens.candidates()):
-        row = places[np.searchsorted(tokens.passage_starts, first, "right") - 1][0]
-        proposed[row].append((model.kinds[label - 1], int(tokens.start[first]), int(tokens.end[end - 1])))
-    # Every base span holds a digit or an at sign, so a text without passages has none.
-    return [_combine(text, proposed[row]) if row in proposed else ([], []) for row, text in enumerate(texts)]
+    return [*map(_combine, texts, model.spans(texts))]
 
 
 def _combine(text: str, proposed: Sequence[Span]) -> tuple[list, list]:

@@ -1,7 +1,10 @@
 """Labelled sentences to start from until a team has annotated its own. All data in them is made up."""
 
+from string import ascii_uppercase
+from textwrap import wrap
+
 from vacancylens.llm.invented import Inventor
-from vacancylens.llm.pii_segments import GIVEN_NAMES, TITLES, luhn_sum
+from vacancylens.llm.pii_segments import COMMON_WORDS, GIVEN_NAMES, TITLES, luhn_sum
 
 Span = tuple[str, int, int]
 Example = tuple[str, list[Span]]
@@ -13,7 +16,7 @@ def starter_examples(count: int, seed: int = 0) -> list[Example]:
     for _ in range(count):
         text, spans = invent.prose(0, invent.choice([3, 3, 3, 14])), []
         for _ in range(invent.choice([1, 1, 2])):
-            kind = invent.choice(list(_ENTITIES)) if invent.random() < 0.6 else None
+            kind = invent.choice([*_ENTITIES, "person", "address"]) if invent.random() < 0.6 else None
             cue, value = _ENTITIES[kind](invent) if kind else ("", _lookalike(invent))
             opening, closing = invent.choices([("", ""), ("", ","), ("", "."), "()", "<>", '""'], [9, 3, 4, 1, 1, 1])[0]
             text = f"{text} {cue}{opening}".lstrip()
@@ -59,10 +62,9 @@ def _ssn(invent: Inventor) -> tuple[str, str]:
 
 
 def _iban(invent: Inventor) -> tuple[str, str]:
-    number = invent.fill(
-        "DE## #### #### #### #### ##", "ES## #### #### #### #### ####", "FR## #### #### #### #### #### ###"
-    )
-    return invent.pick("", "IBAN ", "account: "), invent.pick(number, number.replace(" ", ""))
+    country, bank = invent.code(ascii_uppercase, 2), invent.pick(invent.code(ascii_uppercase, 4), invent.digits(4))
+    number = country + invent.digits(2) + bank + invent.digits(invent.choice([8, 10, 12, 13, 14, 14, 16, 19]))
+    return invent.pick("", "IBAN ", "account: "), invent.pick(number, " ".join(wrap(number, 4)))
 
 
 def _birth_date(invent: Inventor) -> tuple[str, str]:
@@ -70,16 +72,26 @@ def _birth_date(invent: Inventor) -> tuple[str, str]:
 
 
 def _address(invent: Inventor) -> tuple[str, str]:
-    street = f"{_capitalised(invent, 1, 2)} {invent.pick('Street', 'Avenue', 'Road', 'Lane', 'Drive')}"
-    return invent.pick("", "lives at ", "address: "), f"{invent.digits(1, 4)} {street}"
+    name, number, town = _capitalised(invent, 1, 1), invent.digits(1, 3), _capitalised(invent, 1, 1)
+    english = f"{invent.digits(1, 4)} {_capitalised(invent, 1, 2)} {invent.pick('Street', 'Avenue', 'Road', 'Lane', 'Drive')}"
+    continental = invent.pick(
+        f"{name}{invent.pick('straße', 'strasse', 'weg', 'platz', 'gasse', 'allee')} {number}",
+        f"{name}{invent.pick('straße', 'er Straße', 'str.')} {number}",
+        f"{number} {invent.pick('rue', 'avenue', 'boulevard')} {invent.pick('', 'de ', 'de la ')}{name}",
+        f"{invent.pick('Calle', 'Avenida', 'Via')} {name} {number}",
+    )
+    with_town = f"{continental}, {invent.digits(4, 5)} {town}"
+    return invent.pick("", "", "lives at ", "address: "), invent.pick(english, continental, with_town)
 
 
 def _person(invent: Inventor) -> tuple[str, str]:
-    known = f"{invent.choice(GIVEN_NAMES)} {_capitalised(invent, 1, 1)}"
+    prefix = invent.choices(["", "Mc", "O'", "van ", f"{_capitalised(invent, 1, 1)}-"], [16, 1, 1, 1, 1])[0]
+    surname = prefix + _capitalised(invent, 1, 1)
+    given = invent.pick(invent.choice(GIVEN_NAMES), _capitalised(invent, 1, 1), _capitalised(invent, 1, 1))
     title = invent.choice(TITLES) + invent.pick(" ", ". ")
     cue = invent.pick("my name is ", "Name: ", "Dear ", "signed by ")
-    unknown = [(title, _capitalised(invent, 1, 2)), (cue, _capitalised(invent, 2, 2))]
-    return invent.choice([("", known), (invent.pick(title, cue), known), *unknown])
+    alone = [(title, surname), (cue, given)]
+    return invent.choice([*alone, *((lead, f"{given} {surname}") for lead in ("", "", "", title, cue))])
 
 
 def _date(invent: Inventor) -> str:
@@ -91,18 +103,22 @@ def _capitalised(invent: Inventor, fewest: int, most: int) -> str:
 
 
 def _lookalike(invent: Inventor) -> str:
-    unchecked = invent.digits(15, 16)
+    unchecked, too_large = invent.digits(15, 16), str(invent.randint(256, 10 ** invent.choice([3, 5, 30])))
+    thing = [invent.choice(COMMON_WORDS), invent.pick(invent.choice(COMMON_WORDS), _capitalised(invent, 1, 1))]
     return invent.pick(
         _date(invent),
         f"{invent.pick('released on', 'updated', 'date:', 'since', 'am')} {_date(invent)}",
         invent.fill("version #.#", "v#.##.#", "#.#.#", "$###.##", "#,###,###", "##%", "##:##:##", "19##-20##"),
         invent.fill("ISBN 978-#-###-#####-#", "order ##########", "pages ###-###", "3##.9##.#.7##", "## ## ## ##"),
         invent.digits(1, 12),
+        ".".join(invent.sample([too_large, *(invent.digits(1, 2) for _ in range(3))], 4)),
         unchecked if luhn_sum(unchecked) % 10 else invent.digits(4),
         invent.hex(7, 40),
-        f"{invent.digits(1, 3)} {_capitalised(invent, 1, 3)}",
-        _capitalised(invent, 2, 6),
-        invent.prose(3, 7).title(),
+        f"{invent.digits(1, 3)} {_capitalised(invent, 1, 1)}",
+        " ".join(thing),
+        " ".join(reversed(thing)),
+        _capitalised(invent, 4, 7),
+        invent.prose(4, 7).title(),
         " ".join([invent.prose(1, 1).title()] * invent.randint(2, 6)),
         f"@{invent.word()}",
     )

@@ -1,25 +1,16 @@
-"""The segments of a text that might be personal data, and their whole-span features.
+"""The tokens of a text, and the features of single tokens and of whole segments.
 
-A token is a run of letters and digits, or one other visible character. A candidate is at most
-``MAX_TOKENS`` tokens of one line. It holds a digit or an at sign, or else is a few capitalised words.
+A token is a run of letters and digits, a line break, or one other visible character. Any run of
+tokens up to a bounded length is a segment.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count
-from typing import NamedTuple
 
 import numpy as np
-import regex
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 
-from vacancylens.llm.arrays import offsets_of
-from vacancylens.llm.semi_crf import FEATURE_BITS, Segments
-
-MAX_TOKENS = 16
-MAX_NAME_TOKENS = 4
+from vacancylens.llm.arrays import lengths_of, offsets_of
+from vacancylens.llm.semi_crf import FEATURE_BITS
 
 # Common given names in English, German, French and Spanish, and titles that precede a surname.
 GIVEN_NAMES = """
@@ -30,23 +21,26 @@ GIVEN_NAMES = """
 """.split()
 TITLES = ("Dr", "Frau", "Herr", "Mme", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
 
-_MARGIN = 120
-_SLAB_TOKENS = 4096
-_CONTEXT_TOKENS = 3
-_TOKEN = re.compile(r"[^\W_]+|\S|\n")
-_NUMBER_OR_AT = re.compile(r"[0-9@\[(](?:(?<=[0-9@])|(?i:at)[\])])")
-_NAME = regex.compile(rf"\p{{Lu}}\p{{Ll}}++(?:(?<=\b(?:{'|'.join(TITLES)}))\.)? (?=\p{{Lu}}\p{{Ll}})")
-_GIVEN = frozenset(GIVEN_NAMES)
-_MIXERS = np.random.default_rng(0).integers(1 << 62, size=MAX_TOKENS) * 2 + 1
-
+# Words that are often capitalised, in headings and in the names of things, and seldom part of a person's name.
+COMMON_WORDS = """
+    A About Act Agreement All An And Apache As At Attribution Bank Board By Center Chapter City College Commons
+    Company Contact Copyright Corporation Council County Court Creative Das Data Dear Department Der Die East El
+    European For Foundation Free From General Group Hello Home Hospital House If In Inc Institute International
+    Is It Kingdom La Lake Le Les Library Licence License Los Ltd Machine More Name National New News North Of
+    Office On Open Our Page Park Policy Press Privacy Project Public Read Republic Reserved Rights River School
+    Science Section Service Services Software Source South State States System Systems Table Terms That The This
+    Times To Union United University Use Version We West With World Your
+""".split()
 
-def passages(text: str) -> list[tuple[int, int]]:
-    """Disjoint ranges around every digit, at sign, titled name and pair of capitalised words."""
-    found = []
-    for at in sorted(match.start() for pattern in (_NUMBER_OR_AT, _NAME) for match in pattern.finditer(text)):
-        start = found.pop()[0] if found and at - _MARGIN <= found[-1][1] else max(0, at - _MARGIN)
-        found.append((start, at + _MARGIN))
-    return found
+_GAP = "\0"
+_TOKENS_BEFORE, _TOKENS_AFTER = 3, 2
+_SLAB_CHARACTERS = 1 << 16
+_TOKEN = r"[^\S\n]*+(?:[^\W_]++|\S|\n)"
+_SPACE, _MARK, _LOWER, _UPPER, _DIGIT = range(5)
+_GIVEN, _TITLE, _COMMON, _SPELLED_SIGN = 1, 2, 4, 8
+_LEXICON_BITS = 19
+# An odd multiplier: 2^64 divided by the golden ratio.
+_MIXER = 0x9E3779B97F4A7C15
 
 
 def luhn_sum(digits: str) -> int:
@@ -54,153 +48,180 @@ def luhn_sum(digits: str) -> int:
     return sum(sum(divmod(int(digit) << (place % 2), 10)) for place, digit in enumerate(reversed(digits)))
 
 
-class _Traits(NamedTuple):
-    """What is known about a token, as integers; or about many tokens, as arrays."""
-
-    word: int
-    shape: int
-    outline: int
-    is_word: int
-    is_break: int
-    is_anchor: int
-    can_open: int
-    capitalised: int
-    given_name: int
-    title: int
-    digits: int
-    above_byte: int
-    luhn: int
-    luhn_shifted: int
-
-
-def _shape(token: str) -> str:
-    if not token.isalnum() or token.lower() in ("at", "dot"):
-        return token.lower()
-    if token.isdigit():
-        return f"digits {min(len(token), 24)}"
-    if token.isalpha():
-        return "Word" if token.istitle() else "WORD" if token.isupper() else "word"
-    if re.fullmatch("[A-Z]{2}[0-9]{2}[A-Z0-9]*", token):
-        return f"code {len(token) > 4}"
-    return "hex" if re.fullmatch("[0-9a-f]{1,4}", token) else f"mixed {len(token) > 16}"
-
-
-def _traits(token: str) -> _Traits:
-    digits = re.sub("[^0-9]", "", token)
-    return _Traits(
-        word=xxhash.xxh32_intdigest(re.sub("[0-9]", "0", token.lower()).encode()),
-        shape=xxhash.xxh32_intdigest(_shape(token).encode()),
-        outline=ord("0" if token.isdigit() else "a" if token.isalnum() else token[0]),
-        is_word=token.isalnum(),
-        is_break=token == "\n",
-        is_anchor=bool(digits) or token.lower() in ("@", "at"),
-        can_open=token.isalnum() or token in "+(",
-        capitalised=token.isalpha() and token.istitle(),
-        given_name=token in _GIVEN,
-        title=token in TITLES,
-        digits=len(digits),
-        above_byte=len(digits) > 3 or int(digits or 0) > 255,
-        luhn=luhn_sum(digits),
-        luhn_shifted=luhn_sum(digits + "0"),
-    )
+def lay_out(texts: Sequence[str], max_tokens: int) -> tuple[str, np.ndarray]:
+    """The texts in a row, with gaps that no segment may cross, and where each text starts."""
+    before, after = _GAP * _TOKENS_BEFORE, _GAP * (max_tokens + _TOKENS_AFTER)
+    return before + before.join(texts) + after, offsets_of(lengths_of(texts) + len(before))[:-1] + len(before)
+
+
+def token_slabs(laid_out: str, max_tokens: int, size: int = _SLAB_CHARACTERS) -> Iterator["Tokens"]:
+    """All tokens, in slabs that overlap just so far that every segment lies in one with its context."""
+    one, overlap = (re.compile(f"(?:{_TOKEN}){{0,{n}}}") for n in (1, _TOKENS_BEFORE + max_tokens + _TOKENS_AFTER))
+    offset = 0
+    while True:
+        cut = one.match(laid_out, min(offset + size, len(laid_out))).end()
+        end = overlap.match(laid_out, cut).end()
+        yield Tokens(laid_out[offset:end], offset, max_tokens)
+        if end == len(laid_out):
+            return
+        offset = cut
+
+
+def _mix(*parts: np.ndarray | int) -> np.ndarray:
+    mixed = np.ones(1, np.uint64)
+    for part in parts:
+        mixed = (mixed ^ (mixed >> np.uint64(29)) ^ np.asarray(part).astype(np.uint64)) * np.uint64(_MIXER)
+    return mixed
+
+
+def _hashed(features: Sequence[tuple], rows: int) -> np.ndarray:
+    columns = np.empty((len(features), rows), np.int32)
+    for number, parts in enumerate(features):
+        columns[number] = _mix(number + 2, *parts) >> np.uint64(64 - FEATURE_BITS)
+    return columns.T
+
+
+def _describe(char: str) -> tuple[int, int]:
+    """A character's kind, and the code point that stands for it in a word."""
+    if "0" <= char <= "9":
+        return _DIGIT, ord("0")
+    if char.isalnum():
+        return _UPPER if char.isupper() else _LOWER, ord(char.lower()[0])
+    return (_MARK, ord("\n")) if char in ("\n", _GAP) else (_SPACE, 0) if char.isspace() else (_MARK, ord(char))
+
+
+class _Words:
+    """Where the tokens of a text ``start`` and ``end``, and a hash of each that ignores case and which digits it has."""
+
+    def __init__(self, text: str):
+        self.points = np.frombuffer(text.encode("utf-32-le"), np.int32)
+        present = np.flatnonzero(np.bincount(self.points))
+        table = np.zeros((2, present[-1] + 1), np.uint32)
+        table[:, present] = np.array([_describe(chr(point)) for point in present]).T
+        self.kinds, self.folded = table[0].astype(np.uint8)[self.points], table[1][self.points]
+
+        visible, in_word = self.kinds != _SPACE, self.kinds >= _LOWER
+        continues = np.append(False, in_word[1:] & in_word[:-1])
+        self.start = np.flatnonzero(visible & ~continues)
+        self.end = np.flatnonzero(visible & ~np.roll(continues, -1)) + 1
+        pairs = (self.folded + np.roll(self.folded, 1) * continues * np.uint32(8191)) * np.uint32(_MIXER >> 32)
+        self.word = self.per_token(pairs * (pairs >> np.uint32(13)))
+
+    def per_token(self, values: np.ndarray) -> np.ndarray:
+        """Sums over each token's characters, of values that are 0 for white space."""
+        sums = np.cumsum(values, dtype=np.uint32)[self.end - 1]
+        return np.diff(sums, prepend=np.uint32(0))
+
+
+def _lexicon(lists: dict[int, Sequence[str]]) -> np.ndarray:
+    """The flags of the lists that a word is on, by the high bits of its hash."""
+    flags = np.zeros(1 << _LEXICON_BITS, np.uint8)
+    for flag, words in lists.items():
+        flags[_Words(" ".join(words)).word >> (32 - _LEXICON_BITS)] |= flag
+    return flags
+
+
+_LEXICON = _lexicon({_GIVEN: GIVEN_NAMES, _TITLE: TITLES, _COMMON: COMMON_WORDS, _SPELLED_SIGN: ("at", "dot")})
 
 
 class Tokens:
-    """The tokens of several passages in a row, with line breaks between the passages.
+    """The tokens of a slab, with their ``start`` and ``end`` in code points of the laid-out text.
 
-    ``start`` and ``end`` give each token's code points in its text, and ``passage_starts`` the
-    number of each passage's first token.
+    The slab answers for the segments that begin at one of its tokens ``firsts``; the others are context.
     """
 
-    def __init__(self, ranges: Sequence[tuple[str, int, int]]):
-        numbers = defaultdict(count().__next__)
-        gap = [(numbers["\n"], -1, -1)]
-        tokens, passage_starts = [], []
-        for text, start, end in ranges:
-            tokens += gap * _CONTEXT_TOKENS
-            passage_starts.append(len(tokens))
-            tokens += [(numbers[match[0]], *match.span()) for match in _TOKEN.finditer(text, start, end)]
-        self._count, self.passage_starts = len(tokens), np.array(passage_starts)
-
-        kind, self.start, self.end = np.array(tokens + gap * MAX_TOKENS).T
-        self._traits = _Traits(*np.array([_traits(token) for token in numbers], np.uint32).T[:, kind])
-        self._attached = self.start == np.roll(self.end, 1)
-
-    def candidates(self, slab_tokens: int | None = _SLAB_TOKENS) -> Iterator[Segments]:
-        """All candidates, for ``slab_tokens`` first tokens at a time, or for all at once."""
-        step = slab_tokens or max(1, self._count)
-        for base in range(0, self._count - _CONTEXT_TOKENS, step):
-            slab = slice(base, base + _CONTEXT_TOKENS + step + MAX_TOKENS + 1)
-            traits = _Traits(*(values[slab].astype(np.int64) for values in self._traits))
-            first, end = _candidate_bounds(traits, min(step, self._count - _CONTEXT_TOKENS - base))
-            yield Segments(base + first, base + end, _features(traits, self._attached[slab], first, end))
-
-
-def _candidate_bounds(token: _Traits, starts: int) -> tuple[np.ndarray, np.ndarray]:
-    def ahead(values: np.ndarray) -> np.ndarray:
-        return sliding_window_view(values > 0, MAX_TOKENS)[_CONTEXT_TOKENS : _CONTEXT_TOKENS + starts]
-
-    def so_far(values: np.ndarray) -> np.ndarray:
-        return np.logical_or.accumulate(ahead(values), axis=1)
-
-    name = ~so_far(1 - token.capitalised) & (np.arange(MAX_TOKENS) < MAX_NAME_TOKENS)
-    well_formed = ahead(token.can_open)[:, :1] & ahead(token.is_word) & ~so_far(token.is_break)
-    first, extra = np.nonzero(well_formed & (so_far(token.is_anchor) | name))
-    return first + _CONTEXT_TOKENS, first + _CONTEXT_TOKENS + extra + 1
-
-
-def _features(token: _Traits, attached: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    width, last = end - first, end - 1
-
-    def total(values: np.ndarray) -> np.ndarray:
-        sums = offsets_of(values)
-        return sums[end] - sums[first]
-
-    def pattern(values: np.ndarray) -> np.ndarray:
-        """A hash of the span's values and of the spaces between its tokens."""
-        hashes = np.cumsum(sliding_window_view(2 * values + attached, MAX_TOKENS) * _MIXERS, axis=1)
-        return hashes[first, width - 1] - attached[first] * _MIXERS[0]
-
-    digits, words = np.minimum(total(token.digits), 34), total(token.is_word)
-    spaces = total(~attached) - ~attached[first]
-    at_signs, dots, colons = (total(token.outline == ord(mark)) for mark in "@.:")
-    parity = np.cumsum(token.digits) % 2
-    luhn = np.choose(parity[last], [total(np.where(parity == p, token.luhn, token.luhn_shifted)) for p in (0, 1)])
-    shapes, outline = pattern(token.shape), pattern(token.outline)
-    loose_words = total((token.outline == ord("a")) & (token.capitalised == 0) & ~attached)
-    name_length = np.where(total(token.capitalised) == width, width, 0)
-    titled = token.title[first - 1] | token.title[first - 2] & (1 - token.is_word[first - 1])
-
-    features = [
-        (),
-        (width,),
-        (np.minimum(loose_words, 2), spaces > 0),
-        (shapes,),
-        (outline,),
-        (outline, total(token.above_byte) > 0),
-        (digits, luhn % 10 == 0),
-        (digits, total(token.outline == ord("a"))),
-        (at_signs, spaces, dots > 0),
-        (colons, spaces, words),
-        (spaces, words, width),
-        (name_length, token.given_name[first], titled),
-        (name_length > 0, token.given_name[first] | titled, token.capitalised[end]),
-        (token.word[first],),
-        (token.word[last],),
-        (token.shape[first], token.shape[last]),
-        (token.shape[last], token.shape[last - 1], width > 1),
-        (attached[first], token.shape[first - 1]),
-        (attached[first], token.outline[first - 1], attached[first - 1], token.outline[first - 2]),
-        (attached[end], token.shape[end]),
-        (attached[end], token.outline[end], attached[end + 1], token.outline[end + 1]),
-        (token.word[first - 1],),
-        (token.word[first - 2], token.is_word[first - 1]),
-        (token.word[first - 3], token.is_word[first - 1]),
-    ]
-    hashed = np.empty((len(first), len(features)), np.int32)
-    for number, parts in enumerate(features):
-        mixed = np.full(len(first), number + 1) * _MIXERS[0]
-        for part in parts:
-            mixed = (mixed ^ (mixed >> 29) ^ part) * _MIXERS[1]
-        hashed[:, number] = mixed.view(np.uint64) >> np.uint64(64 - FEATURE_BITS)
-    return hashed
+    def __init__(self, text: str, offset: int, max_tokens: int):
+        words = _Words(text)
+        self.start, self.end = words.start + offset, words.end + offset
+        self.firsts = range(_TOKENS_BEFORE, len(self.start) - max_tokens - _TOKENS_AFTER)
+        self.is_gap = words.points[words.start] == ord(_GAP)
+
+        length, opener = words.end - words.start, words.kinds[words.start]
+        digits, uppers = (words.per_token(words.kinds == kind).astype(np.int64) for kind in (_DIGIT, _UPPER))
+        self._word, self._digits, self._is_word = words.word, digits, opener >= _LOWER
+        self._suffix = _mix(*(words.folded[np.maximum(words.end - back, words.start)] for back in (1, 2, 3)))
+        self._flags = _LEXICON[words.word >> (32 - _LEXICON_BITS)]
+        self._attached = words.start == np.roll(words.end, 1)
+        self._capitalised = (opener == _UPPER) & (digits == 0) & (uppers < length)
+        self._outline = np.where(self._is_word & (digits < length), ord("a"), words.folded[words.start])
+        self._digit_values = words.points[words.kinds == _DIGIT] - ord("0")
+
+        # Numbers and codes are told apart by their length, words only by their case.
+        size = np.where(digits == length, np.minimum(length, 24), (digits > 0) * (25 + (length > 4) + (length > 14)))
+        form = opener + 8 * (uppers + digits == length) + 16 * size
+        self._shape = np.where(self._is_word & (self._flags & _SPELLED_SIGN == 0), form, words.word)
+
+    def token_features(self) -> np.ndarray:
+        """Hashed features of every token among its neighbours."""
+        shape, word, attached = self._shape, self._word, self._attached
+        features = [
+            (shape, attached, np.roll(shape, 1)),
+            (shape, np.roll(attached, -1), np.roll(shape, -1)),
+            (shape, np.roll(word, 1)),
+            (self._digits > 0, self._capitalised, self._is_word),
+            (word,),
+        ]
+        return _hashed(features, len(word))
+
+    def segment_features(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashed features of each whole segment from token ``first`` up to ``end``."""
+        word, shape, outline, attached = self._word, self._shape, self._outline, self._attached
+        is_word, capitalised, flags = self._is_word, self._capitalised, self._flags
+        width, last, bounds = end - first, end - 1, offsets_of(end - first)
+        place = np.arange(bounds[-1]) - np.repeat(bounds[:-1], width)
+        inner = np.repeat(first, width) + place
+        spaced = ~attached[inner] & (place > 0)
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values.astype(np.uint64), bounds[:-1])
+
+        words, spaces = total(is_word[inner]), total(spaced)
+        shapes, outlines = (total(_mix(place, spaced, values[inner], 0)) for values in (shape, outline))
+        at_signs, dots, colons, lettered = (total(outline[inner] == ord(mark)) for mark in "@.:a")
+        loose_words = total((outline[inner] == ord("a")) & ~capitalised[inner] & spaced)
+        digits, passes_luhn, above_byte = self._numbers(first, end)
+
+        name_length = np.where(total(capitalised[inner]) == words, np.minimum(spaces + 1, 4), 0)
+        titled = (flags[first - 1] | flags[first - 2] * ~is_word[first - 1]) & _TITLE
+        given, common = flags[first] & _GIVEN, total(flags[inner] & (_COMMON | _TITLE)) > 0
+        in_heading, repeats = capitalised[first - 1] & (titled == 0) | capitalised[end], word[first] == word[first + 1]
+        features = [
+            (),
+            (width,),
+            (np.minimum(loose_words, 2), spaces > 0),
+            (shapes,),
+            (outlines,),
+            (outlines, total(above_byte[inner]) > 0),
+            (digits, passes_luhn),
+            (digits, lettered),
+            (at_signs, spaces, dots > 0),
+            (colons, spaces, words),
+            (spaces, words, width),
+            (name_length, given, titled),
+            (name_length, common, in_heading, repeats),
+            (name_length > 0, common | in_heading | repeats),
+            (word[first],),
+            (word[last],),
+            (self._suffix[first], capitalised[first], outline[first + 1]),
+            (shape[first], shape[last]),
+            (shape[last], shape[last - 1], width > 1),
+            (attached[first], shape[first - 1]),
+            (attached[first], outline[first - 1], attached[first - 1], outline[first - 2]),
+            (attached[end], shape[end]),
+            (attached[end], outline[end], attached[end + 1], outline[end + 1]),
+            (word[first - 1],),
+            (word[first - 2], is_word[first - 1]),
+            (word[first - 3], is_word[first - 1]),
+        ]
+        return _hashed(features, len(first))
+
+    def _numbers(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each segment's number of digits and whether they pass the Luhn test, and which tokens exceed 255."""
+        values, before = self._digit_values, offsets_of(self._digits)
+        doubled, odd = 2 * values - 9 * (values > 4), np.arange(len(values)) % 2
+        sums = np.stack([offsets_of(np.where(odd == parity, doubled, values)) for parity in (0, 1)])
+        checksum = sums[before[end] % 2, before[end]] - sums[before[end] % 2, before[first]]
+
+        above_byte, three = self._digits > 3, np.flatnonzero(self._digits == 3)
+        above_byte[three] = values[before[three, None] + np.arange(3)] @ [100, 10, 1] > 255
+        return np.minimum(before[end] - before[first], 34), checksum % 10 == 0, above_byte

@@ -1,8 +1,12 @@
 """A semi-Markov conditional random field (Sarawagi and Cohen, 2004).
 
 A labelling cuts a token sequence into segments. Label 0 is a single token outside any entity and
-scores 0. An entity is a candidate segment of bounded length, scored by features of the whole
-segment, and each change of label adds a transition score.
+scores 0. An entity is any segment of bounded length, scored by features of the whole segment, and
+each change of label adds a transition score.
+
+Whole-segment features are costly, so an entity's score is capped by a learned *ceiling* that is a sum
+over its tokens. A segment whose ceiling is too low cannot be on the best path, and its features are
+never computed.
 """
 
 from bisect import bisect_left
@@ -12,20 +16,87 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from vacancylens.llm.arrays import window_minima
 
 OUTSIDE = 0
 FEATURE_BITS = 17
 
 _IMPOSSIBLE = -1e9
 _LEARNING_RATE = 0.4
+# True entities are trained to have at least this ceiling, and other segments at most its negative.
+_CEILING_MARGIN = 20.0
+# A high ceiling on another segment only costs time, so it weighs this little against a low one on an entity.
+_FALSE_HOPE_WEIGHT = 0.002
 
 
 class Segments(NamedTuple):
-    """Candidate ``i`` is the tokens ``first[i]`` up to ``end[i]``, with hashed ``features[i]``."""
+    """Candidate ``i`` is the tokens ``first[i]`` up to ``end[i]``, with hashed ``features[i]`` and a ``ceiling[i]``."""
 
     first: np.ndarray
     end: np.ndarray
     features: np.ndarray
+    ceiling: np.ndarray | float = np.inf
+
+
+class TokenBatch(NamedTuple):
+    """Each token's hashed ``features``, which of them are ``barred`` from segments, and where segments may begin."""
+
+    features: np.ndarray
+    barred: np.ndarray
+    firsts: range
+
+
+@dataclass(frozen=True)
+class Ceiling:
+    """``weights[feature]`` has a token's share in the ceiling of a segment that it opens, closes or lies in."""
+
+    weights: np.ndarray
+    max_tokens: int
+
+    @classmethod
+    def fit(cls, batches: Sequence[tuple[TokenBatch, np.ndarray]], max_tokens: int, epochs: int) -> "Ceiling":
+        """Minimise a hinge loss over all segments with AdaGrad. Each batch has its entities' ``first`` and ``end``."""
+        model = cls(np.zeros((1 << FEATURE_BITS, 3), np.float32), max_tokens)
+        history = np.ones_like(model.weights)
+        for _ in range(epochs):
+            for tokens, (true_first, true_end) in batches:
+                first, end, _ = model.above(tokens, -_CEILING_MARGIN)
+                false = ~np.isin(first * max_tokens + end - first, true_first * max_tokens + true_end - true_first)
+                opening, closing = model._halves(tokens)
+                low = opening[true_first] + closing[true_end - 1] < _CEILING_MARGIN
+                first, end = np.append(first[false], true_first[low]), np.append(end[false], true_end[low])
+                pull = np.repeat([-_FALSE_HOPE_WEIGHT, 1], [false.sum(), low.sum()])
+
+                opens, closes = (np.bincount(at, pull, len(opening)) for at in (first, end - 1))
+                by_token = np.column_stack([opens, closes, np.cumsum(opens - closes) + closes])
+                features, position = np.unique(tokens.features, return_inverse=True)
+                slope = np.zeros((len(features), 3))
+                np.add.at(slope, position, by_token[:, None])
+                history[features] += slope**2
+                model.weights[features] += _CEILING_MARGIN / 10 * slope / np.sqrt(history[features])
+        return model
+
+    def above(self, tokens: TokenBatch, floor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``first`` token, ``end`` and ceiling of every segment whose ceiling exceeds ``floor``."""
+        opening, closing = self._halves(tokens)
+        own = slice(tokens.firsts.start, tokens.firsts.stop)
+        hopeful = own.start + np.flatnonzero(opening[own] - window_minima(-closing, self.max_tokens)[own] > floor)
+        ceilings = opening[hopeful, None] + sliding_window_view(closing, self.max_tokens)[hopeful]
+        crosses_gap = np.logical_or.accumulate(sliding_window_view(tokens.barred, self.max_tokens)[hopeful], axis=1)
+        rows, extra = np.nonzero((ceilings > floor) & ~crosses_gap)
+        return hopeful[rows], hopeful[rows] + extra + 1, ceilings[rows, extra]
+
+    def rivals(self, tokens: TokenBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The segments that whole-segment features have to tell from the true ones."""
+        return self.above(tokens, -_CEILING_MARGIN / 2)[:2]
+
+    def _halves(self, tokens: TokenBatch) -> tuple[np.ndarray, np.ndarray]:
+        """A segment's ceiling is the first array at its first token plus the second at its last."""
+        opens, closes, inside = sum(self.weights.take(column, axis=0) for column in tokens.features.T).T
+        so_far = np.cumsum(inside, dtype=np.float64)
+        return opens + inside - so_far, closes + so_far
 
 
 class TrainingBatch(NamedTuple):
@@ -59,7 +130,12 @@ class SemiMarkovCrf:
         return model
 
     def scores(self, segments: Segments) -> np.ndarray:
-        return sum(self.weights.take(column, axis=0) for column in segments.features.T)
+        uncapped = sum(self.weights.take(column, axis=0) for column in segments.features.T)
+        return np.minimum(uncapped, np.reshape(segments.ceiling, (-1, 1)))
+
+    def floor(self) -> float:
+        """An entity that scores no more than this is never better than leaving its tokens outside."""
+        return -self._kindest_neighbours().max(initial=-np.inf)
 
     def gradient(self, batch: TrainingBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Observed less expected counts: the features in use, their slopes, and the transitions'."""
@@ -146,12 +222,15 @@ class SemiMarkovCrf:
             number = previous[number]
         return path[::-1]
 
+    def _kindest_neighbours(self) -> np.ndarray:
+        """For each entity label, the most that its two transitions can gain over those of outside tokens."""
+        change = self.transitions
+        return ((change - change[:, [OUTSIDE]]).max(axis=0) + (change - change[OUTSIDE]).max(axis=1))[1:]
+
     def _contenders(self, segments: Segments) -> Iterable[tuple[int, int, int, float]]:
         """The entities that beat leaving their tokens outside, given the kindest neighbours."""
-        change = self.transitions
-        kindest = (change - change[:, [OUTSIDE]]).max(axis=0) + (change - change[OUTSIDE]).max(axis=1)
         scores = self.scores(segments)
-        rows, kinds = np.nonzero(scores + kindest[1:] > 0)
+        rows, kinds = np.nonzero(scores + self._kindest_neighbours() > 0)
         columns = segments.end[rows], segments.first[rows], kinds + 1, scores[rows, kinds]
         return zip(*(column.tolist() for column in columns))
 
