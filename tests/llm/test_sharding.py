@@ -2,6 +2,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from tests.llm.corpus import ODD_ROWS, clashing_columns_survive, documents, prose, with_clashing_columns
 from vacancylens.llm.sharding import assign_shards, balance_shards, read_slot_map, shard_manifest, write_shards
@@ -32,11 +33,35 @@ def test_shards_are_even_and_numbered_without_gaps(spark, tmp_path):
     assert all(len(shards) == 1 for shards in shards_of_text.values())
 
 
-def test_a_group_of_copies_that_would_overfill_a_shard_is_scattered(spark, tmp_path):
-    docs = documents(spark, ROWS + [(10_000 + i, prose(1, 30)) for i in range(1500)])
-    slot_map = balance_shards(docs, str(tmp_path), 8)
-    assert slot_map.scattered
-    assert heaviest_over_mean(shard_manifest(docs, slot_map).collect(), 8) < 1.01
+@pytest.mark.parametrize("shards", [8, 48])
+def test_only_a_group_that_alone_overfills_a_shard_is_scattered(spark, tmp_path, shards):
+    heavy, large = prose(1, 30), prose(2, 30)
+    ordinary = ROWS + [(20_000 + i, large) for i in range(40)]
+    docs = documents(spark, ordinary + [(10_000 + i, heavy) for i in range(1500)])
+    slot_map = balance_shards(docs, str(tmp_path), shards)
+    manifest = shard_manifest(docs, slot_map).collect()
+    assert heaviest_over_mean(manifest, shards) < 1.01
+    places = Counter(checksum for checksum, _ in {(row.text_crc32, row.shard) for row in manifest})
+    assert [checksum for checksum, count in places.items() if count > 1] == [zlib.crc32(heavy.encode())]
+
+    shrunk = balance_shards(documents(spark, ordinary + [(1, heavy), (2, heavy)]), str(tmp_path), shards)
+    assert not shrunk.scattered and shrunk.moved_groups(slot_map) == list(slot_map.scattered)
+
+
+@pytest.mark.parametrize("rows", [ROWS, [(n, f"{n:03d}") for n in range(50)]], ids=["uneven", "tied"])
+def test_a_first_map_equals_a_plain_greedy_one(spark, tmp_path, rows):
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    slots, sizes = [xxhash.xxh64_intdigest(data, 42) % 4096 for _, data in encoded], Counter()
+    for slot, (_, data) in zip(slots, encoded):
+        sizes[slot] += len(data) + 1
+    loads, shard_of = [0] * 8, {}
+    for slot in sorted(sizes, key=lambda slot: (-sizes[slot], slot)):
+        shard_of[slot] = loads.index(min(loads))
+        loads[shard_of[slot]] += sizes[slot]
+
+    docs = documents(spark, rows)
+    placed = assign_shards(docs, balance_shards(docs, str(tmp_path), 8)).collect()
+    assert [tuple(row.place) for row in placed] == [(slot, shard_of[slot]) for slot in slots]
 
 
 def test_rebalancing_edits_as_little_as_it_must(spark, tmp_path):

@@ -3,8 +3,8 @@
 A document's text hashes to one of thousands of slots, and a small versioned map sends slots to
 shards. Rebalancing edits the map, so only the documents of the edited slots move.
 
-Equal texts share a slot, and thus a shard, as long as balance permits. Where a group of copies is
-too heavy for that, its slot is marked as *scattered* and its rows are hashed again by id.
+Equal texts share a slot, and thus a shard. Only a group of copies that alone would overfill a shard is
+*scattered*: its rows are hashed again by id.
 """
 
 import heapq
@@ -27,19 +27,17 @@ _LANES = 64
 
 @dataclass(frozen=True)
 class SlotMap:
-    """``shard_of[slot]`` for a number of ``shards``, and the slots whose rows are scattered."""
+    """``shard_of[slot]`` for a number of ``shards``, and the hashes of the texts whose copies are ``scattered``."""
 
     shards: int
     shard_of: Sequence[int]
     scattered: Sequence[int] = ()
 
     def slot(self, doc_id: str, text: str) -> Column:
-        slots = F.lit(len(self.shard_of))
-        by_text = F.pmod(F.xxhash64(utf8(text)), slots)
-        if not self.scattered:
-            return by_text.cast("int")
-        by_id = F.pmod(F.xxhash64(utf8(text), doc_id), slots)
-        return F.when(by_text.isin(list(self.scattered)), by_id).otherwise(by_text).cast("int")
+        key = _text_hash(text)
+        if self.scattered:
+            key = F.when(key.isin(list(self.scattered)), F.xxhash64(utf8(text), doc_id)).otherwise(key)
+        return F.pmod(key, F.lit(len(self.shard_of))).cast("int")
 
     def shard(self, slot: Column) -> Column:
         # One JSON literal is folded into an array while planning; thousands of literals are slow to send.
@@ -55,6 +53,14 @@ class SlotMap:
     def moved_slots(self, earlier: "SlotMap") -> list[int]:
         return [slot for slot, shard in enumerate(self.shard_of) if shard != earlier.shard_of[slot]]
 
+    def moved_groups(self, earlier: "SlotMap") -> list[int]:
+        """The hashes of the texts whose copies have changed slots, as they are newly or no longer scattered."""
+        return sorted(set(self.scattered) ^ set(earlier.scattered))
+
+
+def _text_hash(text: str) -> Column:
+    return F.xxhash64(utf8(text))
+
 
 def document_size(text: str) -> Column:
     """The bytes of a text and one separator, so that null and empty texts weigh something too."""
@@ -84,24 +90,21 @@ def balance_shards(
 
     The first version fixes the number of slots. Nothing moves while all shards are within
     ``tolerance`` of the mean, and a shard gives up no more than its excess. Ties go to the smaller
-    slot and shard. Rows that are equal in both id and text always share a shard.
+    slot and shard. Which groups are scattered is decided anew each time, and rows that are equal in
+    both id and text always share a shard.
     """
     if not 0 < shards <= slots:
         raise ValueError("shards must be between 1 and the number of slots")
     versions = VersionedFolder(docs.sparkSession, location)
-    before = replace(_stored_map(versions) or SlotMap(shards, (_UNPLACED,) * slots), shards=shards)
+    before = replace(_stored_map(versions) or SlotMap(shards, (_UNPLACED,) * slots), shards=shards, scattered=())
 
     slot_bytes = _weigh_slots(docs, before, doc_id, text)
+    capacity = (1 + tolerance) * sum(slot_bytes) / shards
+    if overfull := [slot for slot, size in enumerate(slot_bytes) if size > capacity]:
+        suspects = docs.where(before.slot(doc_id, text).isin(overfull))
+        before = replace(before, scattered=_oversized_groups(suspects, capacity, text))
+        slot_bytes = _weigh_slots(docs, before, doc_id, text)
     after = _edit_map(before, slot_bytes, tolerance)
-    slack = tolerance * sum(slot_bytes) / shards
-    if max(after.loads(slot_bytes)) > sum(slot_bytes) / shards + slack:
-        heavy = {slot for slot, size in enumerate(slot_bytes) if size > slack}
-        before = replace(before, scattered=tuple(sorted(heavy.union(before.scattered))))
-        scattered_bytes = _weigh_slots(docs, before, doc_id, text)
-        scattered = _edit_map(before, scattered_bytes, tolerance)
-        if max(scattered.loads(scattered_bytes)) + slack < max(after.loads(slot_bytes)):
-            after, slot_bytes = scattered, scattered_bytes
-
     versions.publish([], **asdict(after), shard_bytes=after.loads(slot_bytes))
     return after
 
@@ -111,6 +114,13 @@ def _weigh_slots(docs: DataFrame, slot_map: SlotMap, doc_id: str, text: str) ->
     return [totals.get(slot, 0) for slot in range(len(slot_map.shard_of))]
 
 
+def _oversized_groups(docs: DataFrame, capacity: float, text: str) -> tuple[int, ...]:
+    """The hashes of the copied texts that exceed a shard's capacity. They are fewer than the shards."""
+    is_oversized = (F.sum(document_size(text)) > capacity) & (F.count("*") > 1)
+    groups = docs.groupBy(_text_hash(text)).agg(is_oversized.alias("is_oversized")).where("is_oversized")
+    return tuple(sorted(row[0] for row in groups.collect()))
+
+
 def _edit_map(slot_map: SlotMap, slot_bytes: Sequence[int], tolerance: float) -> SlotMap:
     """Take the excess off overloaded shards, then give each free slot to the lightest shard."""
     heaviest_first = sorted(range(len(slot_bytes)), key=lambda slot: -slot_bytes[slot])
