@@ -25,9 +25,9 @@ from vacancylens.session import build_session
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letters, or are mostly in no language that ``lang`` names.
 
-    The model learns from all rows that have a ``lang``; rows without one are judged like the others.
+    The model learns from all rows that have a ``lang``; a kept row without one gets the language found.
     """
-    return keep_identified(docs, train_language_model(docs))
+    return keep_identified(docs, train_language_model(docs), fill="lang")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +36,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop documents that hold ten words in a row of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and the copies of a repeated row stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a tag, with ``source`` as the path. Changed texts get a new ``n_chars``."""
+    """Replace secrets by a tag, with ``source`` as the path. Changed texts get a new ``n_chars``.
+
+    No row is dropped: null and empty texts stay as they are, and each copy of a repeated row is redacted.
+    """
     original = unused_name(docs, "original")
     redacted = redact_secrets(docs.withColumn(original, F.col("text")), starter_forest(spark), path="source")
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))

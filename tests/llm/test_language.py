@@ -1,3 +1,8 @@
+import math
+from collections import Counter
+from itertools import combinations, pairwise
+
+import numpy as np
 import pytest
 
 from tests.llm.corpus import clashing_columns_survive, documents, prose, with_clashing_columns
@@ -74,3 +79,54 @@ def test_a_text_of_many_slabs_is_read_to_its_end(spark, model):
 
     late_script = documents(spark, [("aa", head * 120 + "письмо"), ("bb", tail)], LABELLED)
     assert verdicts(spark, train_language_model(late_script), ["письмо"])[0].score > 0.9
+
+
+def plain_mixture(text: str) -> dict[str, float]:
+    """Without hashing, with EM run to convergence, and over every set of languages."""
+
+    def ngrams(letters: str, first: int, end: int) -> list[str]:
+        return [letters[i : i + n] for n in (1, 2, 4) for i in range(first, min(end, len(letters) - n + 1))]
+
+    rates = {}
+    for lang in SYLLABLES:
+        texts = [f" {written_in(lang, 200, seed)} " for seed in [*range(10), *[0] * (lang == "aa")]]
+        counts = Counter(gram for letters in texts for gram in ngrams(letters, 0, len(letters)))
+        rates[lang] = Counter({gram: count / counts.total() for gram, count in counts.items()})
+
+    def weight(lang: str, gram: str) -> float:
+        background = sum(own[gram] for own in rates.values()) / len(rates)
+        return math.log(0.99 * rates[lang][gram] / background + 0.01) if background else 0
+
+    letters = f" {text} "
+    count = math.ceil(len(letters) / 32)
+    stretches = [ngrams(letters, *bounds) for bounds in pairwise(n * len(letters) // count for n in range(count + 1))]
+    likelihood = {lang: np.exp([sum(weight(lang, gram) for gram in own) / 7 for own in stretches]) for lang in rates}
+
+    fits = []
+    for chosen in (subset for size in (1, 2, 3) for subset in combinations(rates, size)):
+        shares = np.full((len(chosen), 1), 1 / len(chosen))
+        for _ in range(200):
+            joint = shares * [likelihood[lang] for lang in chosen]
+            shares = (joint / joint.sum(axis=0)).mean(axis=1, keepdims=True)
+        value = np.log(joint.sum(axis=0)).sum() - len(chosen) * 2 * math.log(len(letters) + 1)
+        fits.append((value, dict(zip(chosen, shares.ravel()))))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def test_mixtures_equal_a_plain_search_over_all_sets_of_languages(spark, model):
+    sizes = [(200, 0, 0), (200, 2, 0), (100, 30, 0), (40, 0, 160), (60, 50, 40), (3, 90, 25), (1, 1, 6)]
+    texts = [" ".join(written_in(lang, words) for lang, words in zip(SYLLABLES, own) if words) for own in sizes]
+    for verdict, text in zip(verdicts(spark, model, texts), texts):
+        assert dict(verdict.mixture) == pytest.approx(plain_mixture(text), abs=0.005)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    twins = train_language_model(documents(spark, [(lang, written_in("aa", 99)) for lang in "zmq"], LABELLED))
+    assert [tuple(part) for part in verdicts(spark, twins, [written_in("aa", 50)])[0].mixture] == [("m", 1.0)]
+
+
+def test_many_labels_do_not_coarsen_the_model_and_too_many_are_refused(spark, model):
+    strays = documents(spark, [(f"stray {n}", prose(n, 3)) for n in range(70)], LABELLED)
+    assert train_language_model(strays).weights.shape == (70, model.weights.shape[1])
+    with pytest.raises(ValueError, match="70 languages, but only 64 fit"):
+        train_language_model(strays, max_model_bytes=64 << 20)

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark import cloudpickle
 
 import corpus_pipeline
@@ -72,7 +73,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         **dict.fromkeys(["decontamination", "secret_scan", "byte_bpe"], Counter([1, 5, 6, None, 10])),
     }
     assert all(row.n_chars == len(row.text) for row in kept["secret_scan"])
-    assert all(row.lossless for row in kept["byte_bpe"])
+    assert all(row.lossless and row.lang == "ka" for row in kept["byte_bpe"])
     for doc_id, decoded in docs.select("doc_id", load_tokenizer(spark).decode("token_ids")).collect():
         assert decoded.decode() == dict(TEXTS)[doc_id].replace(SECRET, 'token = "[SECRET]"')
 
@@ -97,10 +98,21 @@ def test_digests_worked_out_by_hand(spark, tmp_path):
     assert personal[1] == (2, 1, 0, 0, sha256(base), f"{base},phone:40:52")
     assert personal[900] == (0, 0, 0, 0, sha256(""), "")
     assert tokens[2] == (2, sha256(np.array([15496, 995], "<u4").tobytes()), sha256("Hello world"))
-    assert rows(queries.leaked_secrets)[1][-1] == "assigned_value:63:103"
+    assert rows(queries.leaked_secrets)[1][-1] == "quoted_value:63:103"
     assert rows(queries.balanced_shards)[2][:3] == (12, zlib.crc32(b"Hello world"), "bytes")
 
 
+def test_the_deduplication_queries_worked_out_by_hand(spark, tmp_path):
+    passage = prose(1, 60)[:300]
+    texts = [(1, f"é{passage}"), (2, f"{passage}|x|{passage}"), (3, None), (4, "Hello world"), (5, "hello  WORLD")]
+    folder = write_corpus(tmp_path, texts, [])
+
+    removed = sorted(queries.repeated_passages(spark, folder).collect())
+    assert removed[:3] == [(1, 302, 300, 1, sha256("é")), (2, 603, 600, 2, sha256("|x|")), (3, 0, 0, 0, sha256(""))]
+    hello = xxhash.xxh64_hexdigest(b"hello world", 42)
+    assert sorted(queries.near_duplicates(spark, folder).collect())[2:] == [(3, "0" * 16, 3), (4, hello, 4), (5, hello, 4)]
+
+
 def test_benchmark_overlap_equals_its_statement(spark, sample_tables):
     _, expected = run_sql(sample_tables, BENCHMARK_OVERLAP)
     assert any(row[-1] for row in expected)

@@ -17,7 +17,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +26,11 @@ from vacancylens.llm.tasks import CHUNK_BYTES, broadcast, map_texts
 
 UNDETERMINED = "und"
 NGRAM_LENGTHS = (1, 2, 4)
-# Languages times hash buckets. Very many languages share fewer buckets, which bounds the broadcast.
-MAX_MODEL_CELLS = 1 << 24
+BUCKET_BITS = 18
+MAX_MODEL_BYTES = 256 << 20
 PENALTY = 2.0
 MIN_SCORE = 0.4
 
-_MAX_BUCKET_BITS = 18
 _SMOOTHING = 0.01
 _STRETCH_LETTERS = 32
 _SLAB_LETTERS = 1 << 19
@@ -54,24 +52,34 @@ class LanguageModel:
     seen: np.ndarray
 
 
-def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Count the n-grams of every row that has a language. Rows without letters teach nothing."""
+def train_language_model(
+    labelled: DataFrame,
+    text: str = "text",
+    lang: str = "lang",
+    bucket_bits: int = BUCKET_BITS,
+    max_model_bytes: int = MAX_MODEL_BYTES,
+) -> LanguageModel:
+    """Count the n-grams of every row that has a language. Rows without letters teach nothing.
+
+    Each language has ``2 ** bucket_bits`` weights of four bytes, however many languages there are.
+    The model is broadcast, so labels that would make it exceed ``max_model_bytes`` are refused.
+    """
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), utf8(text).alias("text"))
     rows = rows.where(F.col("lang").isNotNull())
-    cells_each = MAX_MODEL_CELLS // max(1, rows.select("lang").distinct().count())
-    bits = max(1, min(_MAX_BUCKET_BITS, cells_each.bit_length() - 1))
+    labels, most = rows.select("lang").distinct().count(), max_model_bytes // (4 << bucket_bits)
+    if labels > most:
+        raise ValueError(f"{labels} languages, but only {most} fit: drop stray labels or raise max_model_bytes")
 
-    partial_counts = rows.mapInArrow(partial(_count_ngrams, bits), "lang string, bucket long, n long")
-    counts = partial_counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    languages = pc.unique(counts["lang"]).sort()
-    rates = np.zeros((len(languages), (1 << bits) + 1), np.float32)
-    rates[pc.index_in(counts["lang"], languages).to_numpy(), counts["bucket"].to_numpy()] = counts["n"]
-    rates /= rates.sum(axis=1, keepdims=True)
+    partial_counts = rows.mapInArrow(partial(_count_ngrams, bucket_bits), "lang string, bucket long, n long")
+    counts = partial_counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).groupBy("lang")
+    packed = counts.applyInArrow(lambda own: _pack_rates(own, bucket_bits), "lang string, rates binary")
+    languages = dict(sorted(packed.collect()))
+    rates = np.frombuffer(b"".join(languages.values()), np.float32).reshape(-1, (1 << bucket_bits) + 1)
 
     background = rates.sum(axis=0) / max(1, len(languages))
     ratios = np.divide(rates, background, out=np.ones_like(rates), where=background > 0)
     weights = np.log((1 - _SMOOTHING) * ratios + _SMOOTHING)
-    return LanguageModel(languages.to_pylist(), bits, weights, background > 0)
+    return LanguageModel(list(languages), bucket_bits, weights, background > 0)
 
 
 def identify_languages(
@@ -99,9 +107,11 @@ def keep_identified(
     languages: Sequence[str] | None = None,
     min_score: float = MIN_SCORE,
     text: str = "text",
+    fill: str | None = None,
 ) -> DataFrame:
     """The documents whose main language is one of ``languages`` (default: any) with ``min_score``.
 
+    Nulls in the column ``fill`` are replaced by that language.
     A model without languages cannot judge, so it rejects only the texts without letters.
     """
     if not model.languages:
@@ -109,6 +119,8 @@ def keep_identified(
     verdict = unused_name(docs, "language")
     wanted = F.col(verdict)["lang"].isin(list(model.languages if languages is None else languages))
     identified = identify_languages(docs, model, text=text, output=verdict)
+    if fill:
+        identified = identified.withColumn(fill, F.coalesce(fill, F.col(verdict)["lang"]))
     return identified.where(wanted & (F.col(verdict)["score"] >= min_score)).drop(verdict)
 
 
@@ -165,6 +177,12 @@ def _count_ngrams(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     yield from flush()
 
 
+def _pack_rates(counts: pa.Table, bits: int) -> pa.Table:
+    """One row for a language, which has at most a count per bucket: each bucket's share of its n-grams."""
+    rates = np.bincount(counts["bucket"], counts["n"], (1 << bits) + 1)
+    return pa.table({"lang": counts["lang"][:1], "rates": [(rates / rates.sum()).astype(np.float32).tobytes()]})
+
+
 def _add_ngrams(counts: np.ndarray, texts: Sequence[bytes], bits: int) -> None:
     letters, offsets = _letters(texts)
     for first in range(0, len(letters), _SLAB_LETTERS):
