@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, clashing_columns_survive, documents, prose, with_clashing_columns
+from vacancylens.llm import repeats
 from vacancylens.llm.repeats import remove_repeats, repeat_groups
 from vacancylens.llm.suffix_array import maximal_repeats
 
@@ -97,13 +98,13 @@ def test_splitting_crowded_buckets_loses_nothing(spark, length):
 def test_a_group_lists_every_occurrence_of_its_bytes(spark):
     passage = prose(1, 30)
     texts = [f"{prose(10 + i, 8)}{i}{passage[i * 7 :]}{i}{prose(20 + i, 8)}" for i in range(5)]
-    texts += [texts[0], passage + passage]
+    texts += [texts[0], passage + passage, "<" + "-=" * 90 + ">"]
     groups = defaultdict(list)
     for row in repeat_groups(documents(spark, list(enumerate(texts))), 40).collect():
         groups[row.repeat_id, texts[row.doc_id][row.start : row.start + row.length]].append((row.doc_id, row.start))
 
     assert len({name for name, _ in groups}) == len(groups)
-    assert max(map(len, groups.values())) == 8
+    assert max(len(places) for (_, repeat), places in groups.items() if repeat in passage) == 8
     for (_, repeat), places in groups.items():
         everywhere = [(i, at) for i, text in enumerate(texts) for at in range(len(text)) if text.startswith(repeat, at)]
         assert sorted(places) == everywhere and len(places) > 1
@@ -125,3 +126,20 @@ def test_a_flood_of_equal_rows_loses_no_span(spark):
     copied = prose(1, 90)
     rows = [(None, copied)] * 300 + [(7, prose(2, 90))] * 5 + [(1, prose(3, 40) + copied[:250]), (2, prose(4, 90))]
     assert removal(remove_repeats(documents(spark, rows)).collect()) == removal_by_brute_force(rows, 200)
+
+
+def test_a_run_of_one_byte_gives_no_more_fragments_than_prose():
+    search = repeats._Search(200, 1024, nested=False)
+    dashes, words = (repeats._anchors(text[:1_000_000].encode(), search) for text in ("-" * 10**6, prose(1, 200_000)))
+    assert dashes.shape[1] < 200 < words.shape[1]
+
+
+@pytest.mark.parametrize("length, max_bucket_fragments", [(12, 2), (200, 1024)])
+def test_periodic_stretches_equal_brute_force(spark, length, max_bucket_fragments):
+    choose, units = random.Random(length), ["-", "\0", "ab", "é", "0123456", prose(1, 9), prose(2, 20)]
+    rows = [
+        (i, "".join(f"{prose(9 * i + n, 2)}{(unit * 900)[: choose.randrange(4 * length)]}" for n in range(choose.randint(1, 3))))
+        for i, unit in enumerate(units * 2 + [chr(0x100 + n) * choose.randint(1, 3) + "." for n in range(30)])
+    ]
+    result = remove_repeats(documents(spark, rows), length, max_bucket_fragments=max_bucket_fragments).collect()
+    assert removal(result) == removal_by_brute_force(rows, length)

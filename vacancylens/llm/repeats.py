@@ -4,7 +4,8 @@ A *window* is ``min_length`` consecutive bytes of a document. Its *anchor* is it
 substring of a quarter of that length, so equal windows have equal anchors. The suffix array is cut
 by the anchor of each suffix's first window: no common-prefix interval that is deep enough to matter
 then spans two *buckets*, and each bucket can be scanned alone. Neighbouring windows mostly share an
-anchor and travel together as one *fragment*.
+anchor and travel together as one *fragment*. In a periodic stretch, such as a run of dashes, the same
+fragment follows itself many times, and one row stands for all of them.
 
 1. Count the anchors. One that occurs once rules out its fragment, which is most of a corpus.
 2. Cut out the other fragments and merge equal ones, keeping their number.
@@ -43,7 +44,7 @@ _SPLIT_FACTOR = 6
 
 # The 128-bit name of what a fragment or repeat lies in: a document or a longer fragment.
 _OWNER = ["owner_high", "owner_low"]
-_FRAGMENTS = "owner_high long, owner_low long, start long, bucket long, lead long, data binary"
+_FRAGMENTS = "owner_high long, owner_low long, start long, bucket long, lead long, data binary, times long"
 _REPEATS = "owner_high long, owner_low long, start long, length long, repeat_id binary"
 
 
@@ -127,17 +128,22 @@ def _corpus_repeats(docs: DataFrame, doc_id: str, text: str, search: _Search) ->
     marked = texts.join(store(_lone_anchors(texts, search), "lone-anchors"), _OWNER, "left")
     fragments = store(marked.mapInArrow(partial(_cut_fragments, search), _FRAGMENTS), "fragments")
 
-    distinct = fragments.groupBy("bucket", "lead", "data").agg(F.count("*").alias("copies"))
+    distinct = fragments.groupBy("bucket", "lead", "data").agg(F.sum("times").alias("copies"))
     distinct = store(distinct, "distinct-fragments").select("*", *_fragment_name(), F.lit(0).alias("start"))
     whole, *pieces = _thin_out(distinct, search)
     found = store(_scan(union_all([whole, *pieces]), search), "repeats")
     if pieces:
         found = found.unionByName(_hand_back(found, union_all(pieces)))
-    return _hand_back(found, fragments)
+    period = F.length("data") - search.min_length + 1
+    if search.nested:
+        starts = F.sequence("start", F.col("start") + (F.col("times") - 1) * period, period.cast("long"))
+        return _hand_back(found, fragments.withColumn("start", F.explode(starts)))
+    # A fragment that follows itself is a repeat as a whole, and so is the stretch that its copies cover.
+    return _hand_back(found, fragments, extension=(F.col("times") - 1) * period)
 
 
-def _anchors(data: bytes, search: _Search) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each fragment of a text: its first window, its anchor's position and its anchor's hash."""
+def _anchors(data: bytes, search: _Search) -> np.ndarray:
+    """Per fragment of a text: its start and end, its anchor's position and hash, and how often it stands in a row."""
     slabs = []
     for base in range(0, len(data) - search.min_length + 1, _SLAB_WINDOWS):
         slab = np.frombuffer(data[base : base + _SLAB_WINDOWS + search.min_length - 1], np.uint8)
@@ -149,7 +155,20 @@ def _anchors(data: bytes, search: _Search) -> tuple[np.ndarray, np.ndarray, np.n
         slabs.append((base + windows, base + places, hashes[places]))
     windows, places, hashes = map(np.concatenate, zip(*slabs))
     first = run_starts(places)
-    return windows[first], places[first], hashes[first]
+    ends = np.append(windows[first[1:]] + search.min_length - 1, len(data))
+    return _collapse_runs(data, np.stack([windows[first], ends, places[first], hashes[first], np.ones_like(ends)]))
+
+
+def _collapse_runs(data: bytes, fragments: np.ndarray) -> np.ndarray:
+    """Replace each run of equal consecutive fragments by its first, with their number."""
+    (starts, ends, _, hashes, times), values = fragments, np.frombuffer(data, np.uint8)
+    like_next = np.append((np.diff(hashes) == 0) & (np.diff(ends - starts) == 0), False)
+    for first, last in np.flatnonzero(np.diff(like_next, prepend=False)).reshape(-1, 2):
+        stretch, period = values[starts[first] : ends[last]], starts[first + 1] - starts[first]
+        periodic_end = starts[first + 1] + np.argmax(np.append(stretch[period:] != stretch[:-period], True))
+        copies = np.searchsorted(ends[first + 1 : last + 1], periodic_end, "right")
+        times[first], times[first + 1 : first + 1 + copies] = 1 + copies, 0
+    return fragments[:, times > 0]
 
 
 def _lone_anchors(texts: DataFrame, search: _Search) -> DataFrame:
@@ -158,7 +177,7 @@ def _lone_anchors(texts: DataFrame, search: _Search) -> DataFrame:
     Asking for these rather than for the shared ones takes one aggregation and no join on anchors,
     so a passage in a third of all documents costs one row per task.
     """
-    hashes = map_texts(lambda chunk: [_anchors(data, search)[2] for data in chunk], "array<long>", "data")
+    hashes = map_texts(lambda chunk: [_anchors(data, search)[3] for data in chunk], "array<long>", "data")
     anchors = texts.select(*_OWNER, hashes.alias("hashes"))
     anchors = anchors.select(*_OWNER, F.posexplode("hashes").alias("number", "anchor"))
     counted = anchors.groupBy("anchor").agg(
@@ -176,7 +195,7 @@ def _cut_fragments(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterat
     """
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        names = [*_OWNER, "start", "bucket", "lead", "data"]
+        names = [*_OWNER, "start", "bucket", "lead", "data", "times"]
         return pa.record_batch([pa.array(values) for values in zip(*rows)], names)
 
     rows, times_met = [], Counter()
@@ -185,11 +204,10 @@ def _cut_fragments(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterat
             times_met[high, low] += 1
             if times_met[high, low] > 2:
                 continue
-            starts, places, hashes = _anchors(data, search)
-            ends = np.append(starts[1:] + search.min_length - 1, len(data))
-            shared = np.delete(np.stack([starts, ends, places, hashes], axis=1), lone or [], axis=0)
-            for start, end, place, bucket in map(np.ndarray.tolist, shared):
-                rows.append((high, low, start, bucket, place - start, data[start:end]))
+            fragments, lone = _anchors(data, search).T, np.array(lone or [], np.int64)
+            shared = np.delete(fragments, lone[fragments[lone, -1] == 1], axis=0)
+            for start, end, place, bucket, times in map(np.ndarray.tolist, shared):
+                rows.append((high, low, start, bucket, place - start, data[start:end], times))
                 if len(rows) == _BATCH_FRAGMENTS:
                     yield as_batch(rows)
                     rows = []
@@ -260,13 +278,14 @@ def _scan_buckets(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterato
             )
 
 
-def _hand_back(repeats: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Place the repeats of distinct fragments in the owner of each copy of those fragments."""
-    copies = fragments.select(*_fragment_name(), F.struct(*_OWNER, "start").alias("place"))
+def _hand_back(repeats: DataFrame, fragments: DataFrame, extension: Column | int = 0) -> DataFrame:
+    """Place the repeats of distinct fragments, made longer by ``extension``, in the owner of each copy."""
+    place = F.struct(*_OWNER, "start", F.lit(extension).alias("extension"))
+    copies = fragments.select(*_fragment_name(), place.alias("place"))
     return copies.join(repeats, _OWNER).select(
         *(f"place.{half}" for half in _OWNER),
         (F.col("place.start") + F.col("start")).alias("start"),
-        "length",
+        (F.col("place.extension") + F.col("length")).alias("length"),
         "repeat_id",
     )
 
