@@ -1,7 +1,9 @@
 """All conversations in these tests are made up."""
 
+import hashlib
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -109,3 +111,20 @@ def test_a_long_conversation_gives_the_same_digests_in_segments(spark):
 
     in_segments, whole = (chat_round_trip(turns, size).collect() for size in (4, 1000))
     assert len(in_segments) == 3 and set(in_segments) == set(whole)
+
+
+@pytest.mark.parametrize("turn", [None, 7])
+def test_a_conversation_whose_turns_are_all_alike_is_cut_too(spark, turn):
+    turns = documents(spark, [(1, turn, "assistant", text) for text in "gfedcba"], TURNS)
+    segments = read_back(format_conversations(text_messages(turns), turns_per_segment=3)).collect()
+    assert {row.segment: row.trained for row in segments} == {0: "abc", 1: "def", 2: "g"}
+
+
+def test_the_digests_equal_plain_ones(spark):
+    said = [("user", "\\### Assistant: </turn> ok"), ("assistant", "né & 😀"), (None, None), ("assistant", "<body>")]
+    (row,) = chat_round_trip(documents(spark, [(5, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)).collect()
+
+    transcript, trained = "".join(f"{role or ''}\n{text or ''}\n" for role, text in said), "né & 😀<body>"
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (transcript, trained)]
+    assert row[:5] == (5, 4, digests[0], len(trained), digests[1])
+    assert chat_round_trip(documents(spark, [], TURNS)).collect() == []

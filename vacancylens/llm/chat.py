@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vacancylens.functions.values import let
 from vacancylens.llm.columns import unused_name
+from vacancylens.llm.shuffles import number_rows
 from vacancylens.sources.scratch import materialize
 
 # One part of a message. ``type`` is text, image, audio or document, and says which fields apply.
@@ -91,7 +92,7 @@ def _piece(**values: Column) -> Column:
 
 
 def text_messages(turns: DataFrame, text: str = "text") -> DataFrame:
-    """Give plain-text turns their ``parts``: one text part each."""
+    """Give plain-text turns their ``parts``: one text part each. This replaces a column of that name."""
     return turns.withColumn("parts", F.array(_record(PART_FIELDS, {"type": F.lit("text"), "text": F.col(text)})))
 
 
@@ -104,6 +105,8 @@ def set_long_conversations_aside(messages: DataFrame, max_turns: int) -> tuple[D
     long_id, size = unused_name(messages, "long_id"), unused_name(messages, "size")
     sizes = messages.groupBy(F.col("conv_id").alias(long_id)).agg(F.count("*").alias(size))
     long_ones = materialize(sizes.where(F.col(size) > max_turns), "long-conversations")
+    if long_ones.isEmpty():
+        return messages, messages.limit(0)
     marked = messages.join(long_ones, F.col("conv_id").eqNullSafe(F.col(long_id)), "left").drop(long_id)
     is_long = F.col(size).isNotNull()
     return marked.where(~is_long).drop(size), marked.where(is_long).drop(size)
@@ -128,11 +131,14 @@ def format_conversations(
     ``attachment``, and rows with a null id form one conversation.
 
     An example is one row, so it is built by one task. With ``turns_per_segment``, a conversation too
-    long for that becomes several examples, numbered by ``segment``, which different tasks build.
+    long for that becomes several examples, numbered by ``segment``, which different tasks build. Segments
+    count messages, so a conversation is cut even if its turns are all null or equal.
     """
-    segment = F.floor(F.col("turn") / turns_per_segment) if turns_per_segment else F.lit(0)
-    rows = messages.select("conv_id", segment.cast("long").alias("segment"), "turn", "role", "parts")
-    example = ["conv_id", "segment"] if turns_per_segment else ["conv_id"]
+    rows, example = messages.select("conv_id", "turn", "role", "parts"), ["conv_id"]
+    if turns_per_segment:
+        keyed = rows.withColumns({"conversation": F.struct("conv_id"), "unplaced": F.col("turn").isNull()})
+        numbered = number_rows(keyed, "conversation", ["unplaced", "turn", "role", "parts"], "place")
+        rows, example = numbered.withColumn("segment", F.expr(f"place DIV {turns_per_segment}")), [*example, "segment"]
     pieces = _placed_pieces(rows, example, visitor)
 
     def in_order(*fields: str, where: Column = F.lit(True)) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylens.operators.relational import MAX_BROADCAST_ROWS, broadcast_if_small
+from vacancylens.operators.relational import MAX_BROADCAST_ROWS
 from vacancylens.session import default_settings
 from vacancylens.sources.scratch import materialize
 
@@ -49,4 +49,4 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str], output: str,
     rows_before = F.sum("size").over(Window.partitionBy(group).orderBy("_task")) - F.col("size")
     shifts = pieces.select(group, "_task", (rows_before - F.col("first") + start).alias("_shift"))
     place = (F.col("_serial") + F.col("_shift")).alias(output)
-    return ordered.join(broadcast_if_small(shifts), [group, "_task"]).select(*rows.columns, place)
+    return ordered.join(store(shifts, "shifts"), [group, "_task"]).select(*rows.columns, place)
