@@ -89,8 +89,8 @@ def resolve_names(*tables: DataFrame, dominance: int = 10) -> DataFrame:
 def _variants(key: Column) -> Column:
     """Hashes of a key without one of its characters, without none, and without its umlauts.
 
-    Two keys one typo apart share a variant. The digits are part of every variant, because "Werk 1"
-    and "Werk 2" are no typos of each other.
+    Two keys one typo apart share a variant, as do some that are two apart. The digits are part of every
+    variant, because "Werk 1" and "Werk 2" are no typos of each other.
     """
     shortened = let(
         F.regexp_replace(key, r"\D+", ""),
@@ -102,6 +102,17 @@ def _variants(key: Column) -> Column:
     return F.array_union(shortened, F.array(F.xxhash64(F.regexp_replace(key, "([aou])e", "$1"))))
 
 
+def _one_typo_apart(one: Column, other: Column) -> Column:
+    """Whether a letter was added, dropped or replaced, two neighbours were swapped, or umlauts were lost."""
+
+    def is_swap(place: Column) -> Column:
+        return F.overlay(one, F.reverse(F.substring(one, place, 2)), place, 2) == other
+
+    plain_one, plain_other = (F.regexp_replace(key, "([aou])e", "$1") for key in (one, other))
+    swapped = F.exists(F.sequence(F.lit(1), F.length(one)), is_swap)
+    return (F.levenshtein(one, other, 1) >= 0) | (plain_one == plain_other) | swapped
+
+
 def _typo_edges(ads: DataFrame, spellings: DataFrame, dominance: int) -> DataFrame:
     """Edges from a rare key to the frequent key that it misspells.
 
@@ -129,7 +140,7 @@ def _typo_edges(ads: DataFrame, spellings: DataFrame, dominance: int) -> DataFra
     dominated = salted_lookup(evidence, leaders, block, spread_by="key").where(
         F.col("leader.postings") >= dominance * F.greatest("postings", F.lit(1))
     )
-    best = keep_first(dominated, ["key"], [F.desc("leader")])
+    best = keep_first(dominated.where(_one_typo_apart(key, F.col("leader.key"))), ["key"], [F.desc("leader")])
     return best.select(key.alias("a"), F.col("leader.key").alias("b"))
 
 
@@ -157,7 +168,8 @@ def match_typed_names(typed: DataFrame, *board: DataFrame, min_shared: float = 0
     near = unknown.withColumn("variant", F.explode(_variants(key))).join(
         employers.select(meant, F.explode(_variants(meant)).alias("variant")), "variant"
     )
-    claims = offers(typed).toDF("key", "title", "city").join(near.select(key, meant).distinct(), "key")
+    near = near.where(_one_typo_apart(key, meant)).select(key, meant).distinct()
+    claims = offers(typed).toDF("key", "title", "city").join(near, "key")
     advertised = offers(*board).toDF("meant", "title", "city").withColumn("shared", F.lit(True))
     support = claims.join(advertised, ["meant", "title", "city"], "left").groupBy(key, meant)
     support = support.agg((F.count("shared") / F.count("*")).alias("share")).where(F.col("share") >= min_shared)
