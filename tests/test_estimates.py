@@ -134,7 +134,14 @@ def test_one_rare_label_among_thousands_decides(spark):
     assert 65_000 < estimate < 100_000
     found = tuples(peers.similar_employers(master, k=1, min_postings=1), "company", "peer", "similarity")
     assert [row for row in found if row[2] > 0] == [("one", "two", 1.0), ("two", "one", 1.0)]
-    assert len(features.fit_vectorizer(master.selectExpr("technologies AS tokens")).vocabulary) > 6001
+
+
+@pytest.mark.parametrize("buckets, fewest_places", [(features.TOKEN_BUCKETS, 5970), (64, 64)])
+def test_every_token_has_a_place_in_a_vector_of_bounded_size(spark, buckets, fewest_places):
+    rows = spark.range(6001).selectExpr("array('label ' || id) AS tokens")
+    vectors = [row.features for row in features.fit_vectorizer(rows, buckets)(rows).collect()]
+    assert all(len(vector.indices) == 1 and vector.size <= buckets + 1 for vector in vectors)
+    assert len({vector.indices[0] for vector in vectors}) >= fewest_places
 
 
 def test_an_absurd_salary_hardly_moves_the_estimate(spark):
@@ -354,3 +361,15 @@ def test_hand_typed_names_find_the_employer_that_their_address_reveals(spark, sa
     assert len({row.company for row in rows}) == len(rows)
     assert right > 0.98 * sum(row.match == "typo" for row in misspelled)
     assert right > 0.7 * len(misspelled)
+
+
+def test_a_name_two_edits_away_is_no_typo(spark):
+    def ads(*names: str):
+        rows = [{"link": str(n), "company": name, "title": "Analyst", "location": "Wien"} for n, name in enumerate(names)]
+        return table(spark, schemas.MASTER, rows)
+
+    # Made-up employers.
+    board, meant = ["KAP SE", "BMX AG"] * 10, {"APO GmbH": None, "MXB GmbH": None, "KAB": "KAP SE", "BXM AG": "BMX AG"}
+    assert dict(tuples(employer_names.match_typed_names(ads(*meant), ads(*board)), "company", "employer")) == meant
+    resolved = dict(tuples(employer_names.resolve_names(ads(*board, *meant)), "company", "employer"))
+    assert all(resolved[name] == (employer or name) for name, employer in meant.items())

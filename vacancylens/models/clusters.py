@@ -42,8 +42,8 @@ def cluster_stacks(master: DataFrame, k: int = 8, seed: int = 1, max_passes: int
     if distinct.isEmpty():
         return Clustering(stacks.select(*described, F.lit(0).alias("cluster")), [])
 
-    vectorizer = fit_vectorizer(distinct)
-    vectors = vectorizer.transform(distinct)
+    vectorize = fit_vectorizer(distinct)
+    vectors = vectorize(distinct)
     # The block solver fails when there are fewer distinct points than clusters.
     model = KMeans(k=k, weightCol="count", maxIter=max_passes, seed=seed, solver="row").fit(vectors)
     placed = model.transform(vectors)
@@ -52,7 +52,7 @@ def cluster_stacks(master: DataFrame, k: int = 8, seed: int = 1, max_passes: int
     profiles = _profiles(placed.withColumn("cluster", cluster))
     for profile in profiles:
         log.info("skill cluster: %s", profile)
-    assigned = model.transform(vectorizer.transform(stacks))
+    assigned = model.transform(vectorize(stacks))
     return Clustering(assigned.select(*described, cluster.alias("cluster")), profiles)
 
 

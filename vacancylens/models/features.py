@@ -1,16 +1,17 @@
 """Features and the time split that the models share. A feature is a token that a posting has."""
 
+from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.functions.technologies import stack, trimmed
 from vacancylens.vocabulary import REQUIREMENT_PARTS
 
-_LONGEST_VECTOR = 2**31 - 1
+TOKEN_BUCKETS = 1 << 20
 
 
 class Evaluation(NamedTuple):
@@ -51,9 +52,15 @@ def skill_tokens() -> Column:
     return F.concat(prefixed("technology", stored_stack()), flags)
 
 
-def fit_vectorizer(rows: DataFrame) -> CountVectorizerModel:
-    """A transformer from ``tokens`` to the sparse 0/1 vector ``features``, with a place for every token."""
+def fit_vectorizer(rows: DataFrame, buckets: int = TOKEN_BUCKETS) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the sparse 0/1 vector ``features`` for a table's ``tokens``.
+
+    Tokens are hashed into ``buckets``, and each bucket in use gets a place. That bounds the models,
+    which are broadcast, and drops no token however rare it is.
+    """
+    hashed = F.transform("tokens", lambda token: F.pmod(F.xxhash64(token), F.lit(buckets)).cast("string"))
     # A vectorizer needs at least one token, even if no row has any.
     placeholder = rows.sparkSession.range(1, numPartitions=1).select(F.array(F.lit("")))
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, vocabSize=_LONGEST_VECTOR)
-    return vectorizer.fit(rows.select("tokens").union(placeholder))
+    vectorizer = CountVectorizer(inputCol="buckets", outputCol="features", binary=True, vocabSize=buckets + 1)
+    model = vectorizer.fit(rows.select(hashed.alias("buckets")).union(placeholder))
+    return lambda table: model.transform(table.withColumn("buckets", hashed)).drop("buckets")

@@ -55,12 +55,12 @@ def predict_roles(master: DataFrame, cutoff: date) -> Estimates:
 
 def _classify(training: DataFrame, held_out: DataFrame, roles: list[str]) -> DataFrame:
     """Bernoulli naive Bayes, which suits yes/no features and trains in one pass."""
-    vectorizer = fit_vectorizer(training)
+    vectorize = fit_vectorizer(training)
     label = F.array_position(F.lit(roles), F.col("job_role")) - 1
-    labelled = vectorizer.transform(training).withColumn("label", label)
+    labelled = vectorize(training).withColumn("label", label)
     # With full smoothing, thousands of rare labels that a posting lacks would count against small roles.
     model = NaiveBayes(modelType="bernoulli", smoothing=0.05).fit(labelled)
-    return model.transform(vectorizer.transform(held_out)).withColumns(
+    return model.transform(vectorize(held_out)).withColumns(
         {
             "predicted_role": F.lit(roles)[F.col("prediction").cast("int")],
             "confidence": F.array_max(vector_to_array(F.col("probability"))),

@@ -89,10 +89,10 @@ def _regress(paid: DataFrame, held_out: DataFrame, median: float, penalty: float
     mean, mean_square = paid.agg(*(F.sum(weight * label**power) / F.sum(weight) for power in (1, 2))).first()
     # MLlib divides the penalty by the labels' standard deviation.
     scaled_penalty = penalty * math.sqrt(max(0, mean_square - mean**2))
-    vectorizer = fit_vectorizer(paid)
+    vectorize = fit_vectorizer(paid)
     ridge = LinearRegression(
         solver="l-bfgs", weightCol="weight", regParam=scaled_penalty, standardization=False, tol=1e-4
     )
-    model = ridge.fit(vectorizer.transform(paid.withColumns({"label": label, "weight": weight})))
-    estimated = model.transform(vectorizer.transform(held_out))
+    model = ridge.fit(vectorize(paid.withColumns({"label": label, "weight": weight})))
+    estimated = model.transform(vectorize(held_out))
     return estimated.withColumn("estimated_salary", median * F.exp("prediction"))
