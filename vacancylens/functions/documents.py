@@ -1,96 +1,117 @@
-"""Strict JSON parsing: a document is taken whole or not at all."""
+"""Strict JSON parsing: a document is taken whole or not at all. Of a repeated key the last value counts."""
 
-from collections.abc import Iterator
-from functools import reduce
-from operator import and_
+import secrets
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vacancylens.functions.values import ColumnOrName, column, let
-from vacancylens.schemas import STRING, record
+from vacancylens.schemas import BOOLEAN, STRING, STRINGS, record
 
+# A name that is drawn anew for each application, so no stored text can hold it.
+_SEAL = f"_{secrets.token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
+# Spark's parser refuses longer keys, and no option lifts that limit.
+_MAX_KEY_LENGTH = 50_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_KEY_OR_STRING = rf'"(?:{_CHARACTER}{{1000,}}+(?="\s*+:)|((?:[^"\\]++|\\.)*+))"'
 
 
 def parse_json(text: ColumnOrName, schema: T.StructType | T.ArrayType) -> Column:
     """The parsed object or list of texts, or null unless the text is exactly one such JSON value.
 
-    A text field accepts any JSON value and holds it as written; ``has_only_text`` is stricter.
+    A text field accepts any JSON value and holds it as JSON; ``parse_typed`` is stricter. Unknown
+    fields are skipped, however large or deeply nested.
 
     On its own, ``from_json`` keeps what it could read of a damaged document and ignores whatever
-    follows the first value. Parsing the text as the middle of three array elements exposes both
-    faults. The outer two hold the text's own digest, so the text cannot imitate them.
+    follows the first value. Parsing the text as an array element that a seal follows exposes both faults.
     """
     is_object = isinstance(schema, T.StructType)
-    opening, closing = ('{"_seal":"', '"}') if is_object else ('["', '"]')
-    envelope = record(parsed=T.ArrayType(record(schema, _seal=STRING) if is_object else schema), damaged=STRING)
+    seal = f'{{"{_SEAL}":true}}' if is_object else f'["{_SEAL}"]'
+    sealed = record(schema, **{_SEAL: BOOLEAN}) if is_object else schema
 
-    def parse(digest: Column) -> Column:
-        def is_seal(element: Column) -> Column:
-            return digest == (element["_seal"] if is_object else F.get(element, 0))
+    def unwrap(read: Column) -> Column:
+        value, following = F.get(read[_SEAL], 0), F.get(read[_SEAL], 1)
+        intact = read["damaged"].isNull() & (following[_SEAL] if is_object else F.get(following, 0) == _SEAL)
+        return F.when(intact, value.dropFields(_SEAL) if is_object else value)
 
-        def unwrap(read: Column) -> Column:
-            first, value, last = (F.get(read["parsed"], place) for place in range(3))
-            intact = read["damaged"].isNull() & is_seal(first) & is_seal(last)
-            return F.when(intact, value.dropFields("_seal") if is_object else value)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), _without_long_keys(column(text)), F.lit(f",{seal}]}}"))
+    return let(F.from_json(wrapped, record(**{_SEAL: T.ArrayType(sealed)}, damaged=STRING), _STRICT), unwrap)
 
-        before = F.lit('{"parsed":[' + opening), digest, F.lit(closing + ",")
-        after = F.lit("," + opening), digest, F.lit(closing + "]}")
-        return let(F.from_json(F.concat(*before, text, *after), envelope, _STRICT), unwrap)
 
-    return let(F.sha2(text, 256), parse)
+def parse_typed(text: ColumnOrName, schema: T.StructType) -> Column:
+    """Like ``parse_json``, and in one parse too, but null if a text field holds anything but a string or null.
+
+    Each text field has a twin that accepts no other value, and a key that is followed by one is
+    renamed to its twin. The twins remain in the result as null fields, so select fields by name.
+    """
+    twinned = _map_text_fields(schema, lambda name: {name: STRING, name + _SEAL: T.BinaryType()})
+    return parse_json(F.regexp_replace(text, _keys(_text_fields(schema), '[^"n]'), f'"$1{_SEAL}"'), twinned)
 
 
-def has_only_text(text: ColumnOrName, schema: T.StructType) -> Column:
-    """Whether every text field of a well-formed document holds a JSON string or null.
+def parse_leniently(text: ColumnOrName, schema: T.StructType) -> Column:
+    """Any well-formed object, for a schema of objects and arrays of objects that hold text fields.
 
-    Telling takes a second, slower parse. A document is spared it if none of the fields' names is
-    followed by another kind of value and no letter is written as an escape.
+    A value that should be an array and is none counts as null, and one that should be an object has
+    no fields. Only a document with such a value is parsed again, each object from its own text. Spark
+    cannot copy text that is nested over 1,000 deep; a document that calls for that fails the job.
     """
-    names = "|".join(_text_fields(schema))
-    suspect = column(text).rlike(rf'"(?:{names})"\s*+:\s*+[^"n]') | column(text).rlike(r"\\u00[4-7]")
-    untyped = F.from_json(text, _with_variants(schema))
-    return F.when(suspect, let(untyped, lambda value: _holds_text(value, schema))).otherwise(True)
+    arrays = [field.name for field in schema if isinstance(field.dataType, T.ArrayType)]
+    # Keys are marked, so that an element which merely quotes an object does not pass for one.
+    marked = F.regexp_replace(text, _keys(_text_fields(schema)), f'"$1{_SEAL}"')
+    marked = F.regexp_replace(marked, _keys(arrays, r"[^\[]"), '$0:null,""')
 
+    def read(raw: Column, kind: T.DataType) -> Column:
+        if isinstance(kind, T.ArrayType):
+            return F.transform(raw, lambda element: read(element, kind.elementType))
+        return F.from_json(raw, _map_text_fields(kind, lambda name: {name + _SEAL: STRING}), _STRICT).cast(kind)
 
-def _text_fields(schema: T.DataType) -> Iterator[str]:
-    if isinstance(schema, T.ArrayType):
-        yield from _text_fields(schema.elementType)
-    if isinstance(schema, T.StructType):
-        for field in schema:
-            yield from [field.name] if field.dataType == STRING else _text_fields(field.dataType)
+    def read_all(raw: Column) -> Column:
+        return F.when(raw.isNotNull(), F.struct(*(read(raw[f.name], f.dataType).alias(f.name) for f in schema)))
 
+    as_texts = parse_json(marked, record(**{name: STRINGS if name in arrays else STRING for name in schema.names}))
+    one_by_one = F.coalesce(let(as_texts, read_all), F.raise_error("a well-formed document is nested too deeply"))
+    is_well_formed = parse_json(text, record(**{f"{_SEAL}_": BOOLEAN})).isNotNull()
+    return F.coalesce(parse_json(text, schema), F.when(is_well_formed, one_by_one))
 
-def _with_variants(schema: T.DataType) -> T.DataType:
-    if isinstance(schema, T.ArrayType):
-        return T.ArrayType(_with_variants(schema.elementType))
-    if isinstance(schema, T.StructType):
-        return record(**{field.name: _with_variants(field.dataType) for field in schema})
-    return T.VariantType() if schema == STRING else schema
 
+def _keys(names: Iterable[str], value_start: str = "") -> str:
+    """A pattern for these keys, in any spelling with escapes, before a value that starts as given."""
+    spellings = ("".join(rf"(?:{char}|\\u(?i:{ord(char):04x}))" for char in name) for name in names)
+    return rf'"(?=[^"]*+"\s*+:\s*+{value_start})({"|".join(spellings)})"'
 
-def _holds_text(value: Column, schema: T.DataType) -> Column:
-    if isinstance(schema, T.ArrayType):
-        return value.isNull() | F.forall(value, lambda element: _holds_text(element, schema.elementType))
-    if isinstance(schema, T.StructType):
-        return reduce(and_, (_holds_text(value[field.name], field.dataType) for field in schema))
-    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID") if schema == STRING else F.lit(True)
 
+def _without_long_keys(text: Column) -> Column:
+    """The text with overlong keys emptied. They are unknown fields either way."""
 
-def outline(schema: T.DataType) -> T.DataType:
-    """The schema without its text fields.
+    def shorten(value: Column) -> Column:
+        suspect = (F.octet_length(value) > _MAX_KEY_LENGTH) & value.rlike('"[^"]{1000}')
+        return F.when(suspect, F.regexp_replace(value, _LONG_KEY_OR_STRING, '"$1"')).otherwise(value)
 
-    ``parse_json`` rejects the same documents with either, and is faster with the outline where only
-    a document's soundness and array sizes matter.
-    """
+    return let(text, shorten)
+
+
+def _text_fields(schema: T.DataType) -> Iterator[str]:
     if isinstance(schema, T.ArrayType):
-        return T.ArrayType(outline(schema.elementType))
+        yield from _text_fields(schema.elementType)
     if isinstance(schema, T.StructType):
-        return record(**{f.name: outline(f.dataType) for f in schema if f.dataType != STRING})
-    return schema
+        for field in schema:
+            yield from [field.name] if field.dataType == STRING else _text_fields(field.dataType)
+
+
+def _map_text_fields(schema: T.DataType, replace: Callable[[str], dict[str, T.DataType]]) -> T.DataType:
+    if isinstance(schema, T.ArrayType):
+        return T.ArrayType(_map_text_fields(schema.elementType, replace))
+    if not isinstance(schema, T.StructType):
+        return schema
+    fields = {}
+    for name, kind in ((field.name, field.dataType) for field in schema):
+        fields |= replace(name) if kind == STRING else {name: _map_text_fields(kind, replace)}
+    return record(**fields)

@@ -1,7 +1,9 @@
 """What the search service really sends, to catch format changes that stand-ins would hide."""
 
 import json
+import sys
 from collections import Counter
+from json.scanner import py_make_scanner
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,10 +25,22 @@ def field_counts(body: str) -> Column:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    def decode(text: str) -> object:
+        decoder, limit = json.JSONDecoder(parse_int=float, parse_constant=refuse), sys.getrecursionlimit()
+        try:
+            return decoder.decode(text)
+        except RecursionError:
+            # The slower scanner recurses on the heap, so it can go as deep as the text does.
+            decoder.scan_once = py_make_scanner(decoder)
+            sys.setrecursionlimit(limit + 2 * len(text))
+            return decoder.decode(text)
+        finally:
+            sys.setrecursionlimit(limit)
+
     def count_fields(text: str | None) -> list[tuple]:
         try:
-            root = json.loads(text or "", parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
+            root = decode(text or "")
+        except ValueError:
             return []
         found, containers = Counter(), [("$", root)] if isinstance(root, dict) else []
         while containers:

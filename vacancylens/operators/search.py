@@ -9,11 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from vacancylens import schemas
 from vacancylens import vocabulary as V
-from vacancylens.functions.documents import has_only_text, outline, parse_json
+from vacancylens.functions.documents import parse_typed
 from vacancylens.functions.geography import location_label
 from vacancylens.functions.titles import is_relevant_title
 from vacancylens.functions.values import let, non_empty, or_default
@@ -40,27 +39,17 @@ class SearchRules:
 DEFAULT_RULES = SearchRules()
 
 
-def _results(body_schema: DataType, well_typed: Column) -> Column:
-    return let(
-        parse_json("body", body_schema),
-        lambda body: F.when(body.isNotNull() & well_typed, F.coalesce(body["ergebnisliste"], F.array())),
-    )
-
-
 def parse_pages(responses: DataFrame) -> DataFrame:
     """Replace each body by its ``results`` and their number, ``listings``; null if it failed.
 
     A page has failed unless it is one JSON object in which every known field has its declared type.
-    A step that reads only ``listings`` pays only for a lighter parse.
     """
-    well_typed = has_only_text("body", schemas.SEARCH_BODY)
-    return responses.select(
-        *PAGE,
-        "term",
-        "fetched_at",
-        _results(schemas.SEARCH_BODY, well_typed).alias("results"),
-        F.array_size(_results(outline(schemas.SEARCH_BODY), well_typed)).alias("listings"),
+    results = let(
+        parse_typed("body", schemas.SEARCH_BODY),
+        lambda body: F.when(body.isNotNull(), F.coalesce(body["ergebnisliste"], F.array())),
     )
+    pages = responses.select(*PAGE, "term", "fetched_at", results.alias("results"))
+    return pages.withColumn("listings", F.array_size("results"))
 
 
 def explode_listings(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -104,11 +93,6 @@ def page_statuses(pages: DataFrame, rules: SearchRules = DEFAULT_RULES) -> DataF
     return counted.select(*PAGE, "listings", "listings_before", status.alias("status"))
 
 
-def kept_pages(pages: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The pages that count. Spark joins before it parses, so the others are not parsed again."""
-    return pages.join(statuses.where(F.col("status") == KEPT), PAGE, "left_semi")
-
-
 def mark_relevant_titles(listings: DataFrame, rules: SearchRules = DEFAULT_RULES) -> DataFrame:
     """Give a missing title the stand-in, and add whether the title is ``relevant``."""
     relevant = is_relevant_title("title", rules.allowed_title_parts, rules.denied_title_parts)
@@ -126,12 +110,23 @@ def posting_link(rules: SearchRules = DEFAULT_RULES) -> Column:
     return F.coalesce(detail_page, non_empty("external_url"))
 
 
-def accepted_listings(
-    pages: DataFrame, statuses: DataFrame, rules: SearchRules = DEFAULT_RULES
-) -> DataFrame:
-    """The relevant listings of the kept pages, with their ``link``. Repeated pages repeat them."""
-    listings = filter_relevant_titles(explode_listings(kept_pages(pages, statuses)), rules)
-    return listings.withColumn("link", posting_link(rules))
+def screen_responses(responses: DataFrame, rules: SearchRules = DEFAULT_RULES) -> DataFrame:
+    """All that later steps need of the bodies, from one parse of each.
+
+    These are the ``relevant`` listings with their ``link``, and for every page a row at position 0,
+    relevant or not, that gives its number of ``listings``.
+    """
+    has_listings = F.coalesce(F.col("listings") > 0, F.lit(False))
+    results = F.when(has_listings, F.col("results")).otherwise(F.array(F.lit(None)))
+    rows = explode_listings(parse_pages(responses).withColumn("results", results), keep=["listings"])
+    marks = {"relevant": has_listings & F.col("relevant"), "link": posting_link(rules)}
+    return mark_relevant_titles(rows, rules).withColumns(marks).where("relevant OR position = 0")
+
+
+def accepted_listings(screened: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The relevant listings of the kept pages. Repeated pages repeat them."""
+    discarded = statuses.where((F.col("status") != KEPT) & (F.col("listings") > 0)).select(*PAGE)
+    return screened.where("relevant").join(broadcast_if_small(discarded), PAGE, "left_anti")
 
 
 def normalize_listings(accepted: DataFrame) -> DataFrame:

@@ -2,39 +2,23 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from vacancylens import schemas
-from vacancylens.functions.documents import parse_json
-from vacancylens.functions.values import iso_timestamp, let, run_stamp
+from vacancylens.functions.documents import parse_leniently
+from vacancylens.functions.values import iso_timestamp, run_stamp
 from vacancylens.sources.scratch import materialize
 
 CORRUPT = "corrupt"
 
 
-def _document(content: str) -> Column:
-    """Any well-formed object. A job that is no object has no fields, and ``jobs`` that is no array is none.
-
-    The slower parse, which looks at each job alone, runs only where the plain one fails.
-    """
-    jobs = schemas.SNAPSHOT_DOCUMENT["jobs"].dataType
-    job_by_job = let(
-        parse_json(content, schemas.record(metadata=schemas.STRING, jobs=VariantType())),
-        lambda document: document.withField("jobs", document["jobs"].try_cast(jobs)),
-    )
-    return F.coalesce(parse_json(content, schemas.SNAPSHOT_DOCUMENT), job_by_job)
-
-
 def parse_documents(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by ``extracted_at``, ``declared_jobs`` and ``jobs``.
 
-    ``jobs`` is null exactly if the file is corrupt. The run's time comes from the manifest, else
-    from the file's name.
+    ``jobs`` is null exactly if the file is corrupt. A job that is no object has no fields, and ``jobs``
+    that is no array holds none. The run's time comes from the manifest, else from the file's name.
     """
-    parsed = files.withColumn("document", _document("content"))
-    stamp, total = (
-        F.get_json_object("document.metadata", path) for path in ("$.extracted_at", "$.total_jobs")
-    )
+    parsed = files.withColumn("document", parse_leniently("content", schemas.SNAPSHOT_DOCUMENT))
+    stamp, total = F.col("document.metadata.extracted_at"), F.col("document.metadata.total_jobs")
     return parsed.withColumns(
         {
             "extracted_at": F.coalesce(run_stamp(stamp), run_stamp("file_name", embedded=True)),

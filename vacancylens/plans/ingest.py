@@ -12,6 +12,7 @@ from vacancylens.operators import search
 from vacancylens.operators.search import DEFAULT_RULES, SearchRules
 from vacancylens.operators.snapshot_documents import corrupt_files, explode_jobs, parse_once
 from vacancylens.sources.document_files import read_document_folder
+from vacancylens.sources.scratch import materialize
 from vacancylens.sources.snapshots import (
     DEFAULT_SOURCE,
     SnapshotStore,
@@ -54,15 +55,15 @@ def ingest_responses(
     A failed page ends its own search, not the run. The status of every page read is published under
     ``<snapshots>/_page_report``.
     """
-    stored = read_search_responses(spark, responses)
-    pages = search.parse_pages(stored.where(~run_name("extracted_at").isin(list(skipped_runs))))
-    statuses = publish_table(search.page_statuses(pages, rules), f"{snapshots}/{PAGE_REPORT}")
+    stored = read_search_responses(spark, responses).where(~run_name("extracted_at").isin(list(skipped_runs)))
+    screened = materialize(search.screen_responses(stored, rules), "listings")
+    statuses = publish_table(search.page_statuses(screened, rules), f"{snapshots}/{PAGE_REPORT}")
     failed = statuses.where(F.col("listings").isNull())
     if failures := failed.count():
         log.warning("%d search pages failed; see %s/%s", failures, snapshots, PAGE_REPORT)
 
     store = SnapshotStore(spark, snapshots)
-    runs = store.write(search.raw_snapshots(search.accepted_listings(pages, statuses, rules)), source)
+    runs = store.write(search.raw_snapshots(search.accepted_listings(screened, statuses)), source)
     log.info("landed %d snapshots in %s", len(runs), snapshots)
     return Ingested(runs, store.read(runs), failed)
 

@@ -17,9 +17,9 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _statuses_and_accepted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    pages = _pages(spark, data_dir)
-    statuses = materialize(search.page_statuses(pages), "page-statuses")
-    return statuses, search.accepted_listings(pages, statuses)
+    screened = materialize(search.screen_responses(Tables(spark, data_dir).search_responses()), "listings")
+    statuses = materialize(search.page_statuses(screened), "page-statuses")
+    return statuses, search.accepted_listings(screened, statuses)
 
 
 def _finds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ SIGHTINGS = record(record(row_id=LONG, landed_at=TIMESTAMP), SNAPSHOT)
 SNAPSHOT_FILES = record(file_name=STRING, landed_at=TIMESTAMP, content=STRING)
 # Everything is read as text and typed afterwards, so that one bad value does not cost the file.
 SNAPSHOT_DOCUMENT = record(
-    metadata=STRING, jobs=T.ArrayType(record(**dict.fromkeys(RAW_POSTING.names, STRING)))
+    metadata=record(extracted_at=STRING, total_jobs=STRING),
+    jobs=T.ArrayType(record(**dict.fromkeys(RAW_POSTING.names, STRING))),
 )
 FILED_POSTINGS = record(record(file_name=STRING, position=INT), SNAPSHOT)
 
@@ -86,7 +87,7 @@ MASTER = record(
     first_seen=DATE,
     last_seen=DATE,
 )
-MASTER_DOCUMENT = record(jobs=T.ArrayType(MASTER))
+MASTER_DOCUMENT = record(jobs=T.ArrayType(MASTER), metadata=record(source=STRING, total_jobs=STRING))
 
 # To place a sighting that arrives late, the stored history remembers which sighting set each refreshed
 # field, and whether first_seen is the day of a sighting. Readers of the 26 fields never see these.
@@ -124,6 +125,8 @@ STAGING = record(
     clean_city=STRING,
     country=STRING,
 )
+# As stored, staging also names the page that describes each vacancy.
+STORED_STAGING = record(STAGING, resolved_url=STRING)
 FACT = record(
     job_id=STRING,
     job_title=STRING,

@@ -63,7 +63,8 @@ class LiveSnapshots:
     def _restate(self, responses: DataFrame, batch_id: int) -> None:
         batch, in_batch = F.lit(batch_id).cast("long"), F.col("batch_id") == batch_id
         runs = {row[0] for row in responses.select(run_name("extracted_at")).distinct().collect()}
-        self._listings.add(self._log_rows(responses).withColumn("batch_id", batch), batch_id)
+        screened = search.normalize_listings(search.screen_responses(responses, self._rules))
+        self._listings.add(screened.withColumn("batch_id", batch), batch_id)
         log = self._listings.read_runs(runs)
 
         pages = log.where(F.col("position") == 0)
@@ -82,17 +83,6 @@ class LiveSnapshots:
         )
         self._changes.add(search.dedup_listings(rivals, F.asc("withdrawn")), batch_id)
 
-    def _log_rows(self, responses: DataFrame) -> DataFrame:
-        """The relevant listings, and for every page a row at position 0 that gives its size."""
-        pages = search.parse_pages(responses).withColumn("listings", F.array_size("results"))
-        has_listings = F.coalesce(F.col("listings") > 0, F.lit(False))
-        padded = pages.withColumn("results", F.when(has_listings, F.col("results")).otherwise(F.array(F.lit(None))))
-        rows = search.explode_listings(padded, keep=["listings"])
-        rows = search.mark_relevant_titles(rows, self._rules).withColumns(
-            {"relevant": has_listings & F.col("relevant"), "link": search.posting_link(self._rules)}
-        )
-        return search.normalize_listings(rows.where("relevant OR position = 0"))
-
 
 class DocumentLoader:
     """Appends the jobs of each arriving document to the raw table at ``location``.
