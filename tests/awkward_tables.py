@@ -60,6 +60,7 @@ BROKEN_JSON = [
     '{"ergebnisliste": null, "jobs": null, "metadata": null}',
 ]
 LINKS = ["", "No Link", *(f"https://jobs.example/jobdetail/{n}" for n in range(240))]
+UNFETCHED = [PORTALS[-1], *LINKS[214:220]]
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
@@ -76,7 +77,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         search_responses=_with_copies(rng, _responses(rng)),
         snapshot_files=_snapshot_files(rng),
         job_snapshots=_with_copies(rng, _sightings(rng)),
-        job_pages=_with_copies(rng, _pages(rng)),
+        job_pages=[frame for frame in _with_copies(rng, _pages(rng)) if frame["url"] not in UNFETCHED],
         job_master=[_record(rng, link) for link in LINKS[:200]],
         staged_jobs=[_load(rng, n) for n in range(120)],
         keyword_phrases=[phrase._asdict() for phrase in vocabulary],

@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -121,6 +121,25 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+def bytes_read(spark: SparkSession, job: Callable[[], object], options: dict[str, str] | None = None) -> int:
+    """How many bytes of tables a job reads in this local session, with these options of the Parquet reader."""
+
+    def so_far() -> int:
+        return sum(counter.getBytesRead() for counter in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    # Vectored reads bypass the counters.
+    options = {"parquet.hadoop.vectored.io.enabled": "false", **(options or {})}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    before = so_far()
+    try:
+        job()
+    finally:
+        for key in options:
+            spark.conf.unset(key)
+    return so_far() - before
+
+
 def listing(number: str | None, title: str | None = "Data Engineer", **fields) -> dict:
     return {"referenznummer": number, "stellenangebotsTitel": title, **fields}
 

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from tests.helpers import bag, day, land, listing, page, response, sighting, tuples, write_table
 from vacancylens import schemas
 from vacancylens.cli import main
+from vacancylens.operators.history import NoSnapshotError
 from vacancylens.queries.catalog import QUERIES
 from vacancylens.sources.versions import VersionedFolder, read_published
 from vacancylens.sources.warehouse import Warehouse
@@ -49,6 +50,20 @@ def test_the_daily_job_stops_at_a_failed_stage_and_can_be_rerun(spark, tmp_path,
     assert ("postings", 2) in tuples(current, "item", "value")
 
 
+def test_the_work_list_empties_as_pages_are_added(spark, tmp_path, cli):
+    plan = "plan-fetches --snapshots @raw --master @none --pages @store --target @list"
+    with pytest.raises(NoSnapshotError):
+        cli(plan)
+
+    land(tmp_path / "raw", schemas.SIGHTINGS, [sighting(1, 1, "http://a", external_url="http://out")])
+    cli(plan)
+    assert tuples(read_published(spark, f"{tmp_path}/list")) == [("http://a", 1, False, 1), ("http://out", 1, True, 2)]
+
+    land(tmp_path / "fetched", schemas.PAGES, [page("http://a", "Kafka")])
+    assert cli("add-pages --fetched @fetched --pages @store") == cli(plan) == 0
+    assert read_published(spark, f"{tmp_path}/list").isEmpty()
+
+
 def test_a_failed_check_gives_exit_status_one(tmp_path, cli, capsys):
     write_table(tmp_path / "history.parquet", schemas.MASTER, [{"link": "nowhere"}])
     assert cli("build --master @history.parquet --warehouse @star") == 1

@@ -7,15 +7,16 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, final_plan, run_sql, settings, table, tuples
+from tests.helpers import bag, bytes_read, final_plan, listing, response, run_sql, settings, table, tuples, write_table
+from vacancylens import schemas
 from vacancylens.analytics import search_terms, vacancies
 from vacancylens.analytics.selection import Filters, select_from_star
-from vacancylens.operators import graph, history, relational
-from vacancylens.plans.history import bucket_history, merge_latest
-from vacancylens.queries import history_sql, market_sql, presets
+from vacancylens.operators import graph, relational, search
+from vacancylens.operators.quality import check_staging
+from vacancylens.plans.ingest import ingest_responses
+from vacancylens.queries import market_sql, presets
 from vacancylens.queries.catalog import QUERIES
 from vacancylens.schemas import LONG, STRING, record
-from vacancylens.sources.master import MasterStore
 from vacancylens.sources.tables import Tables
 from vacancylens.sources.warehouse import Warehouse
 
@@ -128,22 +129,6 @@ def test_term_pairs_grow_with_the_terms_when_related_terms_share_popular_links(s
     assert many < 4.5 * few and many < 0.02 * 1000**2
 
 
-def test_a_bucketed_history_is_merged_without_shuffling_it(spark, awkward_tables, tmp_path):
-    tables, location = Tables(spark, awkward_tables), str(tmp_path / "the history")
-    MasterStore(spark, location).publish(tables.master())
-    bucket_history(spark, location, 3)
-
-    with settings(spark, {"autoBroadcastJoinThreshold": "-1"}):
-        merged = merge_latest(spark, **presets.merge_arguments(tables) | {"master": location})
-        plan = final_plan(history.refresh_seen(merged, history.latest_snapshot(tables.sightings())))
-        assert history.new_postings(tables.master(), merged).count() == 1, "only the empty link"
-
-    assert "Exchange" not in plan[: plan.index("Bucketed: true")]
-    assert bag(merged.drop("processed_at")) == bag(run_sql(awkward_tables, history_sql.MERGE_MASTER)[1])
-    assert len(merged.inputFiles()) <= 2 * 3
-    assert spark.catalog.listTables() == []
-
-
 def test_an_unused_bridge_is_not_read(spark, awkward_tables):
     market = Warehouse(spark, presets.published_warehouse(spark, awkward_tables)).star().market()
     assert final_plan(market.select("company")).count("FileScan") == 1
@@ -165,12 +150,26 @@ def test_costly_steps_run_once(spark, awkward_tables, name, costly_step):
     assert final_plan(QUERIES[name](spark, awkward_tables)).count(costly_step) == 1
 
 
-@pytest.mark.parametrize(
-    "name", ["parse_search_pages", "filter_relevant_titles", "limit_search_pages", "audit_snapshot_files"]
-)
-def test_json_has_one_plain_parse_and_one_for_unusual_documents(spark, awkward_tables, name):
-    parses = re.findall(r"from_json\((.*?)Some\(", final_plan(QUERIES[name](spark, awkward_tables)))
-    assert sorted("VariantType" in schema for schema in parses) == [False, True]
+@pytest.mark.parametrize("name", ["parse_search_pages", "filter_relevant_titles", "limit_search_pages"])
+def test_a_search_page_is_parsed_once(spark, awkward_tables, name):
+    assert final_plan(QUERIES[name](spark, awkward_tables)).count("from_json(") == 1
+
+
+def test_an_ingest_reads_and_parses_each_body_once(spark, tmp_path):
+    noise = random.Random(0).randbytes
+    rows = [response(1, term, 1, [listing("a", unknown=noise(50_000).hex())]) for term in range(20)]
+    responses = write_table(tmp_path / "responses.parquet", schemas.SEARCH_RESPONSES, rows)
+    assert final_plan(search.screen_responses(spark.read.parquet(responses))).count("from_json(") == 1
+
+    stored = (tmp_path / "responses.parquet").stat().st_size
+    assert stored < bytes_read(spark, lambda: ingest_responses(spark, responses, f"{tmp_path}/raw")) < 1.2 * stored
+
+
+def test_with_tallies_from_the_write_the_checks_read_one_column_once(spark, awkward_tables):
+    warehouse = Warehouse(spark, presets.published_warehouse(spark, awkward_tables))
+    checks = check_staging(warehouse.staging(), warehouse.manifest()["tallies"])
+    assert re.findall(r"ReadSchema: (.*)", final_plan(checks)) == ["struct<job_id:string>"]
+    assert bag(checks) == bag(check_staging(warehouse.staging()))
 
 
 @pytest.mark.parametrize("name", ["active_pool", "tech_cooccurrence", "weekly_kpis", "select_focus_postings"])

@@ -8,6 +8,7 @@ from vacancylens.operators.quality import check_staging
 from vacancylens.operators.staging import UNREADABLE_TECHNOLOGIES, stage_master
 from vacancylens.plans import warehouse as jobs
 from vacancylens.schemas import STRING, record
+from vacancylens.sources.master import MasterStore
 from vacancylens.sources.warehouse import Warehouse
 
 
@@ -118,6 +119,29 @@ def test_upserts_equal_a_rebuild_and_are_idempotent(spark, history, tmp_path):
     assert contents(spark, target) == original
 
 
+def test_a_refresh_after_a_merge_compares_only_the_touched_vacancies(spark, tmp_path, monkeypatch):
+    master, target, rebuilt = (str(tmp_path / name) for name in ("master", "star", "rebuilt"))
+    store, dormant = MasterStore(spark, master), [advertisement(f"dormant {n}") for n in range(50)]
+    contested = [advertisement("undated", "shared", None), advertisement("rival", "shared", 5, title="Rival")]
+    store.publish(table(spark, schemas.MASTER, dormant + contested))
+    jobs.build_star(spark, master, target)
+
+    changes = advertisement("undated", "shared", 3), advertisement("new", None, 3)
+    store.merge(*(table(spark, schemas.TRACKED_MASTER, [row]) for row in changes))
+    compared, diff_staging = [], jobs.diff_staging
+    monkeypatch.setattr(jobs, "diff_staging", lambda *sides: compared.append(sides) or diff_staging(*sides))
+    assert tuples(jobs.refresh_star(spark, master, target), "job_id", "change", "new_title") == [
+        ("new", "inserted", None),
+        ("shared", "updated", "Rival"),
+    ]
+    assert [side.count() for side in compared[0]] == [1, 2]
+    jobs.build_star(spark, master, rebuilt)
+    assert contents(spark, target) == contents(spark, rebuilt)
+
+    store.publish(store.read().where("link != 'dormant 7'"))
+    assert tuples(jobs.refresh_star(spark, master, target), "job_id", "change") == [("dormant 7", "deleted")]
+
+
 def test_tables_from_another_tool_are_conformed(spark, tmp_path):
     foreign = {
         "fact_job_postings": {

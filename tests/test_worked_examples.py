@@ -246,6 +246,65 @@ FIELDS_ANSWERS = {
     "audit_response_fields": [(run(1), *row) for row in SEEN_FIELDS] + [(run(2), *row[:2], 0, 0) for row in SEEN_FIELDS]
 }
 
+# Well-formed JSON that few parsers take: 1,100 levels, 1,100 digits, and a key of 60,000 characters.
+EXTREME = f'"deep": {"[" * 1100}{"]" * 1100}, "long": {"7" * 1100}, "{"k" * 60_000}": 1'
+UNUSUAL = {
+    "search_responses": [
+        response(1, 1, 1, '{"ergebnisliste":[{"firma":{"a":1,"a":2}}]}'),
+        response(1, 2, 1, '{"ergebnisliste":[{"stellenangebotsTitel":"Koch","stellenangebotsTitel":"BI"}]}'),
+        response(1, 3, 1, f'{{"ergebnisliste":[{{{EXTREME},"stellenangebotsTitel":"ML \\"firma\\": 1"}}]}}'),
+        response(1, 4, 1, '{"ergebnisliste":[{"stellenlokationen":[{"adresse":{"p\\u006Cz" :\n1010}}]}]}'),
+    ],
+    "snapshot_files": [
+        document("repeated", '{"jobs":[{"link":"a","title":"x","title":"y"},5,"{\\"link\\":\\"b\\"}",[{"link":"c"}]]}'),
+        document("extreme", f'{{"metadata":{{{EXTREME},"total_jobs":1}},"jobs":[{{{EXTREME},"link":"d"}}]}}'),
+        document("odd parts", '{"metadata":[1],"jobs":"[{}]"}'),
+    ],
+}
+UNUSUAL_ANSWERS = {
+    "limit_search_pages": [(run(1), term, 1, None, 0, "failed") for term in (1, 4)]
+    + [(run(1), term, 1, 1, 0, "kept") for term in (2, 3)],
+    "filter_relevant_titles": [(run(1), 2, 1, 0, "BI"), (run(1), 3, 1, 0, 'ML "firma": 1')],
+    "audit_snapshot_files": [("repeated", "no_manifest", None, 4, 3, 1), ("extreme", "ok", 1, 1, 0, 1)]
+    + [("odd parts", "no_manifest", None, 0, 0, 0)],
+    "read_snapshot_files": [("repeated", 0, None, "y", None, "a", *[None] * 9), ("extreme", 0, *[None] * 3, "d", *[None] * 9)]
+    + [("repeated", position, *[None] * 13) for position in (1, 2, 3)],
+}
+
+DEEP = {"search_responses": [response(1, 1, 1, '{"":' * 12_000 + "1" + "}" * 12_000)]}
+DEEP_ANSWERS = {
+    "audit_response_fields": [(run(1), "$" + "." * n, "object" if n < 12_000 else "number", 1, 1) for n in range(1, 12_001)]
+}
+
+FETCHES = {
+    "job_master": [{"link": "http://known"}],
+    "job_snapshots": [
+        sighting(n, 2, link, external_url=outside)
+        for n, (link, outside) in enumerate(
+            [
+                ("http://known", "http://not-new"),
+                ("http://tagged", "http://needless"),
+                ("http://blank", "http://shared"),
+                ("http://absent", "http://replaced"),
+                ("http://absent", "http://shared"),
+                ("http://waits", "http://later"),
+                ("http://self", "http://self"),
+                ("http://points", "http://waits"),
+                ("No Link", "http://at-once"),
+                ("http://framed", "http://blank"),
+            ]
+        )
+    ]
+    + [sighting(99, 1, "http://older")],
+    "job_pages": [page("http://tagged", "SQL"), page("http://blank", None), page("http://framed", "SQL", 3)],
+    "keyword_phrases": [phrase("technology", "SQL", "sql")],
+}
+FETCHES_ANSWERS = {
+    "plan_page_fetches": [("http://absent", 1, False, 1), ("http://points", 1, False, 1), ("http://shared", 2, True, 1)]
+    + [("http://waits", 2, True, 1), ("http://later", 1, True, 2), ("http://self", 1, True, 1)]
+    + [("http://at-once", 1, True, 1)]
+}
+
 UNCHANGED_PHRASES = [phrase("technology", "SQL", "sql"), phrase("language", "Deutsch", "deutsch")]
 UPKEEP = {
     "job_master": [
@@ -285,6 +344,9 @@ EXAMPLES = {
     "searches": (SEARCHES, SEARCHES_ANSWERS),
     "damage": (DAMAGE, DAMAGE_ANSWERS),
     "fields": (FIELDS, FIELDS_ANSWERS),
+    "unusual": (UNUSUAL, UNUSUAL_ANSWERS),
+    "deep": (DEEP, DEEP_ANSWERS),
+    "fetches": (FETCHES, FETCHES_ANSWERS),
     "upkeep": (UPKEEP, UPKEEP_ANSWERS),
 }
 

@@ -147,7 +147,7 @@ def requirement_penetration(selection: Selection) -> DataFrame:
 
 
 def bridge_languages(selection: Selection) -> DataFrame:
-    """Language requirements in the bridge, which ``plans.warehouse.build_with_languages`` puts there."""
+    """Language requirements in the bridge, which a build puts there if it is given the pages."""
     is_language = F.upper("requirement_category").contains(V.LANGUAGE_MARK)
     languages = selection.requirements().where(is_language)
     return languages.groupBy(F.col("requirement_name").alias("language")).agg(

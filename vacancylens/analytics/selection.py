@@ -47,7 +47,7 @@ NO_FILTERS = Filters()
 
 @dataclass(frozen=True)
 class Selection:
-    """The chosen ``postings`` with their timeline, and the unfiltered ``market`` behind them."""
+    """The chosen ``postings`` with their timeline, and the days on which the unfiltered ``market`` was seen."""
 
     market: DataFrame
     postings: DataFrame
@@ -139,22 +139,31 @@ def exclude_current_day(postings: DataFrame, as_of: date) -> DataFrame:
     return postings.where(F.col("start_date") < F.lit(as_of))
 
 
-def select_postings(market: DataFrame, as_of: date, filters: Filters = NO_FILTERS) -> Selection:
-    """Apply every filter and add the timeline."""
+def select_postings(
+    market: DataFrame, as_of: date, filters: Filters = NO_FILTERS, period: DataFrame | None = None
+) -> Selection:
+    """Apply every filter and add the timeline.
+
+    If ``market`` is only a part of all postings, ``period`` has the earliest ``first_seen`` and the
+    latest ``last_seen`` of them all.
+    """
+    whole = market if period is None else period
     postings = filter_published(market) if filters.published_only else market
     postings = filter_cities(filter_role(postings, filters.role), filters.cities)
     if filters.named_technology_only:
         postings = with_specific_tech(postings)
-    postings = posting_timeline(filter_status(postings, market, filters.status), filters.baseline)
-    return Selection(market, exclude_current_day(postings, as_of))
+    postings = posting_timeline(filter_status(postings, whole, filters.status), filters.baseline)
+    return Selection(whole, exclude_current_day(postings, as_of))
 
 
-def select_from_star(star: StarSchema, as_of: date, filters: Filters = NO_FILTERS) -> Selection:
+def select_from_star(
+    star: StarSchema, as_of: date, filters: Filters = NO_FILTERS, period: DataFrame | None = None
+) -> Selection:
     """The same from published tables. Facts are filtered first, and only their bridge rows are nested."""
-    facts = select_postings(star.fact, as_of, replace(filters, named_technology_only=False)).postings
+    facts = select_postings(star.fact, as_of, replace(filters, named_technology_only=False), period)
     is_selective = filters.role not in (None, ALL_ROLES) or filters.cities or filters.status != Status.ALL
-    postings = (star.restricted_to(facts) if is_selective else star._replace(fact=facts)).market()
-    return Selection(star.fact, with_specific_tech(postings) if filters.named_technology_only else postings)
+    postings = (star.restricted_to(facts.postings) if is_selective else star._replace(fact=facts.postings)).market()
+    return replace(facts, postings=with_specific_tech(postings) if filters.named_technology_only else postings)
 
 
 def distinct_roles(market: DataFrame) -> DataFrame:

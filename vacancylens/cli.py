@@ -17,6 +17,7 @@ from vacancylens.plans import daily, history, ingest, models, reports, upkeep, w
 from vacancylens.queries.catalog import QUERIES
 from vacancylens.session import build_session
 from vacancylens.sources.master import MasterStore
+from vacancylens.sources.pages import PageStore
 from vacancylens.sources.snapshots import DEFAULT_SOURCE
 from vacancylens.sources.tables import read_vocabulary
 from vacancylens.sources.versions import VersionedFolder, publish_table
@@ -42,7 +43,8 @@ _OPTIONS = {
     "--responses": {"required": True, "help": "Parquet table of stored search responses"},
     "--documents": {"required": True, "help": "folder of JSON snapshot documents"},
     "--snapshots": {"required": True, "help": "location of the raw snapshots"},
-    "--pages": {"required": True, "help": "Parquet table of stored pages"},
+    "--pages": {"required": True, "help": "page store, or plain Parquet table of pages"},
+    "--fetched": {"required": True, "help": "Parquet table, or another page store, with the pages to add"},
     "--master": {"required": True, "help": "location of the history"},
     "--json": {"required": True, "help": "location of the history as JSON"},
     "--warehouse": {"required": True, "help": "location of the star schema"},
@@ -74,7 +76,6 @@ _OPTIONS = {
     "--interval": {"help": "keep running, e.g. '5 minutes' (default: catch up and stop)"},
     "--batch-size": {"type": int, "default": 2**36, "help": "most input bytes per batch"},
     "--max-late-days": {"type": int, "help": "drop later rows and their state (default: never)"},
-    "--buckets": {"type": int, "required": True, "help": "about one per 500 MB of history"},
     "--cutoff": {"type": date.fromisoformat, "required": True, "help": "first day not learned from"},
     "--clusters": {"type": int, "default": 8, "help": "number of clusters"},
     "location": {"help": "any location that a job has published to"},
@@ -91,7 +92,7 @@ _commands: dict[str, tuple[Callable, list[str]]] = {}
 
 
 def _command(name: str, options: str) -> Callable:
-    """Register a command. It may return an exit status."""
+    """Register a command, with a question mark after an option that it can do without. It may return a status."""
 
     def register(run: Callable[[SparkSession, Arguments], int | None]) -> Callable:
         _commands[name] = run, options.split()
@@ -148,6 +149,19 @@ def _import_documents(spark: SparkSession, args: Arguments) -> None:
     ingest.import_documents(spark, args.documents, args.snapshots)
 
 
+@_command("plan-fetches", "--snapshots --master --pages --target --vocabulary")
+def _plan_fetches(spark: SparkSession, args: Arguments) -> None:
+    """List the pages that new postings need and the page store lacks."""
+    history.plan_fetches(spark, args.snapshots, args.master, args.pages, args.target, _vocabulary(spark, args))
+
+
+@_command("add-pages", "--fetched --pages")
+def _add_pages(spark: SparkSession, args: Arguments) -> None:
+    """Add fetched pages to a page store, from which jobs read only the pages that they need."""
+    added = PageStore(spark, args.pages, missing_ok=True).add(PageStore(spark, args.fetched).read())
+    print(f"{added} frames added")
+
+
 @_command("merge", f"--snapshots --master {_MERGE} --rebuild --source")
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge the newest snapshot into the history."""
@@ -182,16 +196,16 @@ def _repair_dates(spark: SparkSession, args: Arguments) -> None:
     upkeep.repair_dates(spark, args.archive, args.master).links.groupBy("status").count().show()
 
 
-@_command("import-history", "--json --master --source")
+@_command("import-history", "--json --master --source?")
 def _import_history(spark: SparkSession, args: Arguments) -> None:
-    """Publish a history that was kept as JSON."""
+    """Publish a history that was kept as JSON lines, or as one document of any size."""
     history.adopt_history(spark, args.json, args.master, args.source)
 
 
-@_command("bucket-history", "--master --buckets")
-def _bucket_history(spark: SparkSession, args: Arguments) -> None:
-    """Store the history bucketed by link, so that merges need not shuffle it."""
-    history.bucket_history(spark, args.master, args.buckets)
+@_command("compact-history", "--master")
+def _compact_history(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the history in evenly filled partitions."""
+    history.compact_history(spark, args.master)
 
 
 @_command("export-history", "--master --json")
@@ -200,22 +214,17 @@ def _export_history(spark: SparkSession, args: Arguments) -> None:
     warehouse.hand_over(spark, args.master, args.json)
 
 
-@_command("build", "--master --warehouse")
+@_command("build", "--master --warehouse --pages? --vocabulary")
 def _build(spark: SparkSession, args: Arguments) -> int:
-    """Rebuild the star schema and check it. Exits with 1 if a check fails."""
-    return _exit_status(warehouse.build_and_check(spark, args.master, args.warehouse))
-
-
-@_command("build-with-languages", "--master --pages --warehouse --vocabulary")
-def _build_with_languages(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the star schema with the languages that each vacancy's page asks for."""
-    warehouse.build_with_languages(spark, args.master, args.pages, args.warehouse, _vocabulary(spark, args))
+    """Rebuild the star schema, with languages if given the pages, and check it. Exits with 1 if a check fails."""
+    checks = warehouse.build_and_check(spark, args.master, args.warehouse, args.pages, _vocabulary(spark, args))
+    return _exit_status(checks)
 
 
-@_command("refresh", "--master --warehouse --output")
+@_command("refresh", "--master --warehouse --pages? --vocabulary --output")
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Upsert the changed vacancies into the star schema and report them."""
-    _deliver(warehouse.refresh_star(spark, args.master, args.warehouse), args)
+    _deliver(warehouse.refresh_star(spark, args.master, args.warehouse, args.pages, _vocabulary(spark, args)), args)
 
 
 @_command("load", "--loads --target")
@@ -319,7 +328,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            flag, optional, _ = option.partition("?")
+            command.add_argument(flag, **_OPTIONS[flag] | ({"required": False, "default": None} if optional else {}))
     return parser
 
 

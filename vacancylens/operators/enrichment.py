@@ -25,6 +25,7 @@ from vacancylens.operators.pages import (
     texts_in_order,
 )
 from vacancylens.operators.relational import salted_lookup
+from vacancylens.sources.pages import Pages, frames_for
 from vacancylens.sources.scratch import materialize
 
 # An outside page of at most this many characters is a cookie wall or an error, not an advertisement.
@@ -33,7 +34,7 @@ MAX_STUB_LENGTH = 200
 _PLACEHOLDER = [V.Phrase("placeholder", V.PLACEHOLDER_WORD, V.PLACEHOLDER_WORD)]
 
 
-def _is_web_address(name: str) -> Column:
+def is_web_address(name: str) -> Column:
     return F.coalesce(F.col(name).startswith("http"), F.lit(False))
 
 
@@ -55,30 +56,34 @@ def _needs_external_text() -> Column:
         F.array_size("own.labels.placeholder") == 0
     )
     on_partner_portal = F.col("external_url").contains(V.PARTNER_PORTAL)
-    return _is_web_address("external_url") & (on_partner_portal | ~informative.eqNullSafe(True))
+    return is_web_address("external_url") & (on_partner_portal | ~informative.eqNullSafe(True))
+
+
+def page_addresses(postings: DataFrame, *keep: str) -> DataFrame:
+    """Each distinct ``url`` that the postings name, whether it ``is_outside``, and the columns to ``keep``."""
+    addresses = F.expr("stack(2, link, false, external_url, true) AS (url, is_outside)")
+    return postings.select(addresses, *keep).where(is_web_address("url")).distinct()
 
 
 def _read_pages(
-    postings: DataFrame, pages: DataFrame, vocabulary: Sequence[V.Phrase], keep_text: bool
+    postings: DataFrame, pages: Pages, vocabulary: Sequence[V.Phrase], keep_text: bool
 ) -> DataFrame:
     """``url``, ``is_outside`` and ``findings`` for the pages that the postings name, in one scan."""
-    addresses = F.expr("stack(2, link, false, external_url, true) AS (url, is_outside)")
-    wanted = postings.select(addresses).where(_is_web_address("url")).distinct()
     is_stub = F.col("is_outside") & (F.length("text") <= MAX_STUB_LENGTH)
     findings = F.when(~is_stub, _findings("text", vocabulary, keep_text))
-    return _page_texts(wanted, pages).select("url", "is_outside", findings.alias("findings"))
+    return _page_texts(page_addresses(postings), pages).select("url", "is_outside", findings.alias("findings"))
 
 
-def _page_texts(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+def _page_texts(wanted: DataFrame, pages: Pages) -> DataFrame:
     """The ``text`` of each wanted ``url``: all frames if it ``is_outside``, else the main one."""
-    frames = frame_texts(pages.join(wanted, "url").where("is_outside OR frame_index = 0"))
+    frames = frame_texts(frames_for(wanted, pages).join(wanted, "url").where("is_outside OR frame_index = 0"))
     # Grouping by a struct rather than by the join key leaves Spark free to split a skewed join.
     grouped = frames.groupBy(F.xxhash64("url"), F.struct("url", "is_outside").alias("page"))
     text = F.when(F.col("page.is_outside"), joined_text("texts")).otherwise(F.get("texts", 0))
     return grouped.agg(texts_in_order().alias("texts")).select("page.*", text.alias("text"))
 
 
-def reread_pages(records: DataFrame, pages: DataFrame, analyse: Callable[[str], Column]) -> DataFrame:
+def reread_pages(records: DataFrame, pages: Pages, analyse: Callable[[str], Column]) -> DataFrame:
     """Add ``findings``: the analysis of the page that each history record was enriched from.
 
     ``records`` has ``link`` and ``resolved_url``. Findings are null where that page is missing or
@@ -93,7 +98,7 @@ def reread_pages(records: DataFrame, pages: DataFrame, analyse: Callable[[str],
 
 
 def attach_pages(
-    postings: DataFrame, pages: DataFrame, vocabulary: Sequence[V.Phrase], keep_text: bool = False
+    postings: DataFrame, pages: Pages, vocabulary: Sequence[V.Phrase], keep_text: bool = False
 ) -> DataFrame:
     """Add the findings on each posting's ``own`` and ``outside`` page; null where there is none."""
     postings = materialize(postings, "postings")
@@ -103,6 +108,14 @@ def attach_pages(
     return salted_lookup(postings, outside, ["external_url"], "link").join(own, "link", "left")
 
 
+def mark_external_need(postings: DataFrame, pages: Pages, vocabulary: Sequence[V.Phrase]) -> DataFrame:
+    """Add ``needs_external`` as ``choose_page`` would, reading only the board's own pages."""
+    texts = _page_texts(page_addresses(postings).where("NOT is_outside"), pages)
+    labels = match_phrases("text", technologies=V.technology_phrases(vocabulary), placeholder=_PLACEHOLDER)
+    own = texts.select(F.col("url").alias("link"), F.struct(labels.alias("labels")).alias("own"))
+    return postings.join(own, "link", "left").select(*postings.columns, _needs_external_text().alias("needs_external"))
+
+
 def choose_page(attached: DataFrame) -> DataFrame:
     """Add ``needs_external``, ``resolved_url``, ``salary_extracted`` and the ``chosen`` findings."""
     candidates = attached.withColumn("needs_external", _needs_external_text())
@@ -118,7 +131,7 @@ def choose_page(attached: DataFrame) -> DataFrame:
 
 
 def resolve_text(
-    postings: DataFrame, pages: DataFrame, vocabulary: Sequence[V.Phrase]
+    postings: DataFrame, pages: Pages, vocabulary: Sequence[V.Phrase]
 ) -> DataFrame:
     """Per posting, the text that describes it: the board's own page or the outside portal's.
 
@@ -136,7 +149,7 @@ def resolve_text(
 
 
 def enrich_postings(
-    postings: DataFrame, pages: DataFrame, vocabulary: Sequence[V.Phrase], keep: Sequence[str] = ()
+    postings: DataFrame, pages: Pages, vocabulary: Sequence[V.Phrase], keep: Sequence[str] = ()
 ) -> DataFrame:
     """A full history record for each raw posting, first and last seen on the day of its run.
 
@@ -162,15 +175,14 @@ def enrich_postings(
     return records.selectExpr(*schemas.MASTER.names, *keep)
 
 
-def language_rows(
-    staging: DataFrame, master: DataFrame, pages: DataFrame, vocabulary: Sequence[V.Phrase]
-) -> DataFrame:
-    """Rows for the requirement bridge: one per vacancy and language that its page asks for."""
-    vacancies = staging.select("job_id", F.col("job_link").alias("link"))
-    records = materialize(vacancies.join(master.select("link", "resolved_url"), "link"), "vacancies")
-    read = reread_pages(records, pages, lambda text: match_phrases(text, found=V.language_phrases(vocabulary)))
+def language_rows(vacancies: DataFrame, pages: Pages, vocabulary: Sequence[V.Phrase]) -> DataFrame:
+    """Each vacancy once per language that its page asks for, with the columns of the requirement bridge added.
+
+    ``vacancies`` has the ``link`` and ``resolved_url`` of each one's winning record.
+    """
+    read = reread_pages(vacancies, pages, lambda text: match_phrases(text, found=V.language_phrases(vocabulary)))
     language = F.explode("findings.found").alias("requirement_name")
-    return read.select("job_id", language, F.lit(V.LANGUAGE_CATEGORY).alias("requirement_category"))
+    return read.select(*vacancies.columns, language, F.lit(V.LANGUAGE_CATEGORY).alias("requirement_category"))
 
 
 def classify_experience(postings: DataFrame, pages: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A *sighting* is a raw posting with the ``extracted_at`` of its run and a ``row_id`` that orders the
 rows of that run. A link is enriched once, when it is first seen. From then on only ``last_seen``
-and the two ``REFRESHED`` fields change, and a link that disappears stays as it was.
+and the two ``REFRESHED`` fields change, and a link that disappears stays as it was. A merge
+therefore needs only the records of the sighted links, and gives back as much of the history as it got.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from vacancylens import schemas
 from vacancylens.functions.values import non_empty, timestamp_literal
 from vacancylens.operators.enrichment import enrich_postings
 from vacancylens.operators.relational import keep_first
+from vacancylens.sources.pages import Pages
 from vacancylens.vocabulary import Phrase
 
 REFRESHED = tuple(schemas.SET_BY)
@@ -100,26 +102,28 @@ def _set_by(name: str) -> Column:
     return F.when(F.col(name) != "", order).alias(schemas.SET_BY[name])
 
 
+def _updates(sightings: DataFrame) -> DataFrame:
+    """What each sighting would write into its link's record; null where it leaves a field alone."""
+    day = F.col("extracted_at").cast("date").alias("last_seen")
+    return sightings.select("link", day, *(non_empty(name).alias(name) for name in REFRESHED), *map(_set_by, REFRESHED))
+
+
+def _apply_updates(master: DataFrame, updates: DataFrame) -> DataFrame:
+    fields = [name for name in updates.columns if name in master.columns and name != "link"]
+    joined = master.join(updates.select("link", F.struct(*fields).alias("update")), "link", "left")
+    return joined.withColumns({name: F.coalesce(f"update.{name}", name) for name in fields}).drop("update")
+
+
 def refresh_seen(master: DataFrame, seen: DataFrame) -> DataFrame:
     """Apply one sighting per link to the history. A null or empty value overwrites nothing.
 
     A history that has the tracking columns gets them updated too.
     """
-    updates = seen.select(
-        "link",
-        F.struct(
-            F.col("extracted_at").cast("date").alias("last_seen"),
-            *(non_empty(name).alias(name) for name in REFRESHED),
-            *map(_set_by, REFRESHED),
-        ).alias("update"),
-    )
-    fields = {"last_seen", *REFRESHED, *schemas.SET_BY.values()}
-    refreshed = {name: F.coalesce(f"update.{name}", name) for name in master.columns if name in fields}
-    return master.join(updates, "link", "left").withColumns(refreshed).drop("update")
+    return _apply_updates(master, _updates(seen))
 
 
 def _new_records(
-    sightings: DataFrame, master: DataFrame, pages: DataFrame, vocabulary: Sequence[Phrase]
+    sightings: DataFrame, master: DataFrame, pages: Pages, vocabulary: Sequence[Phrase]
 ) -> DataFrame:
     records = enrich_postings(new_postings(sightings, master), pages, vocabulary, keep=["extracted_at"])
     tracking = F.lit(True).alias("first_seen_is_sighted"), *map(_set_by, REFRESHED)
@@ -127,14 +131,14 @@ def _new_records(
 
 
 def merge_snapshot(
-    master: DataFrame, snapshot: DataFrame, pages: DataFrame, vocabulary: Sequence[Phrase]
+    master: DataFrame, snapshot: DataFrame, pages: Pages, vocabulary: Sequence[Phrase]
 ) -> Merged:
     """The tracked history after one snapshot, which has one row per link."""
     return Merged(refresh_seen(drop_keyless(master), snapshot), _new_records(snapshot, master, pages, vocabulary))
 
 
 def merge_runs(
-    master: DataFrame, sightings: DataFrame, pages: DataFrame, vocabulary: Sequence[Phrase]
+    master: DataFrame, sightings: DataFrame, pages: Pages, vocabulary: Sequence[Phrase]
 ) -> Merged:
     """The tracked history after merging every run in turn, computed in one go.
 
@@ -142,14 +146,12 @@ def merge_runs(
     each refreshed field leave a trace. The history is therefore joined once, not once per run.
     """
     added = _new_records(first_sightings(sightings), master, pages, vocabulary)
-    last_values = [
-        F.max_by(name, F.when(F.col(name) != "", F.col("extracted_at"))).alias(name)
-        for name in REFRESHED
-    ]
-    seen = group_by_link(one_per_run(sightings)).agg(
-        F.max("extracted_at").alias("extracted_at"), *last_values
+    updates = group_by_link(_updates(one_per_run(sightings))).agg(
+        F.max("last_seen").alias("last_seen"),
+        *(F.max_by(name, set_by).alias(name) for name, set_by in schemas.SET_BY.items()),
+        *(F.max(set_by).alias(set_by) for set_by in schemas.SET_BY.values()),
     )
-    return Merged(refresh_seen(drop_keyless(master), seen), refresh_seen(added, seen))
+    return Merged(_apply_updates(drop_keyless(master), updates), _apply_updates(added, updates))
 
 
 def merge_counts(sightings: DataFrame, master: DataFrame) -> DataFrame:

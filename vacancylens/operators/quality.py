@@ -1,8 +1,8 @@
 """Data-quality checks. Each returns what violates it, so no rows means that it passed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.operators.relational import union_all
@@ -32,18 +32,33 @@ def check_accepted_values(rows: DataFrame, column: str, accepted: Sequence[str])
     return others.withColumnRenamed(column, "bad_value")
 
 
-def check_staging(staging: DataFrame) -> DataFrame:
-    """One row for each of the four checks that guard the warehouse."""
-    violations = {
-        "unique_job_id": check_unique(staging, "job_id"),
-        "not_null_job_id": check_not_null(staging, "job_id"),
-        "not_null_clean_city": check_not_null(staging, "clean_city"),
-        "accepted_values_country": check_accepted_values(staging, "country", COUNTRIES),
+def staging_tallies() -> list[Column]:
+    """The aggregates behind the checks that look at one row at a time. They can be observed during a write."""
+    return [
+        F.count("*").alias("rows"),
+        F.count_if(F.col("job_id").isNull()).alias("null_job_ids"),
+        F.count_if(F.col("clean_city").isNull()).alias("null_cities"),
+        F.count_if(~F.col("country").isin(*COUNTRIES)).alias("rows_of_other_countries"),
+    ]
+
+
+def check_staging(staging: DataFrame, tallies: Mapping[str, int] | None = None) -> DataFrame:
+    """One row for each of the four checks that guard the warehouse.
+
+    Given the ``staging_tallies``, only ``job_id`` is read, and ``country`` if there is a wrong one.
+    """
+    tallies = tallies or staging.agg(*staging_tallies()).first().asDict()
+    countries = check_accepted_values(staging, "country", COUNTRIES)
+    counts = {
+        "rows_checked": tallies["rows"],
+        "not_null_job_id": tallies["null_job_ids"],
+        "not_null_clean_city": tallies["null_cities"],
+        "accepted_values_country": tallies["rows_of_other_countries"] and countries.count(),
     }
-    failures = {name: rows.select(F.count("*")).scalar() for name, rows in violations.items()}
     return (
-        staging.agg(F.count("*").alias("rows_checked"))
-        .withColumns(failures)
-        .unpivot("rows_checked", list(failures), "check_name", "failures")
+        check_unique(staging, "job_id")
+        .agg(F.count("*").alias("unique_job_id"))
+        .withColumns({name: F.lit(count).cast("long") for name, count in counts.items()})
+        .unpivot("rows_checked", None, "check_name", "failures")
         .select("check_name", "rows_checked", "failures", (F.col("failures") == 0).alias("passed"))
     )

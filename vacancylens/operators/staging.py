@@ -1,5 +1,7 @@
 """From history records to warehouse staging rows: one per vacancy, typed and located."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ def vacancy_code() -> Column:
     return F.when(~code.isin("", NOT_SPECIFIED), code)
 
 
-def staging_source(master: DataFrame, job_id: Column | None = None) -> DataFrame:
-    """History records under their warehouse names and types, not yet deduplicated.
+def staging_source(master: DataFrame, job_id: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """History records under their warehouse names and types, not yet deduplicated, and the fields to ``keep``.
 
     By default ``job_id`` is the vacancy code, or the link where there is no code: keyed by the
     stand-in, all postings without a code would collapse into one.
@@ -33,7 +35,7 @@ def staging_source(master: DataFrame, job_id: Column | None = None) -> DataFrame
             "publication_date": leading_date("published_at"),
         }
     )
-    return typed.withColumnsRenamed(_WAREHOUSE_NAMES).selectExpr(*schemas.STAGING_SOURCE.names)
+    return typed.withColumnsRenamed(_WAREHOUSE_NAMES).selectExpr(*schemas.STAGING_SOURCE.names, *keep)
 
 
 def latest_per_job(rows: DataFrame, *tie_breakers: Column) -> DataFrame:
@@ -42,7 +44,7 @@ def latest_per_job(rows: DataFrame, *tie_breakers: Column) -> DataFrame:
     return keep_first(rows, ["job_id"], order)
 
 
-def stage_vacancies(source: DataFrame) -> DataFrame:
+def stage_vacancies(source: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The staging model: one row per vacancy, with postal code, city and country."""
     located = latest_per_job(source).withColumns(
         {
@@ -52,12 +54,12 @@ def stage_vacancies(source: DataFrame) -> DataFrame:
         }
     )
     staged = located.withColumn("country", infer_country("postal_code"))
-    return staged.selectExpr(*schemas.STAGING.names)
+    return staged.selectExpr(*schemas.STAGING.names, *keep)
 
 
-def stage_master(master: DataFrame) -> DataFrame:
-    """The staging model straight from the history."""
-    return stage_vacancies(staging_source(master))
+def stage_master(master: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The staging model straight from the history, followed by the winning record's fields to ``keep``."""
+    return stage_vacancies(staging_source(master, keep=keep), keep)
 
 
 def type_loads(loads: DataFrame) -> tuple[DataFrame, DataFrame]:

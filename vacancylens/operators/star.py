@@ -57,15 +57,15 @@ def fact_table(market: DataFrame) -> DataFrame:
     return market.selectExpr(*schemas.FACT.names)
 
 
-def technology_bridge(market: DataFrame) -> DataFrame:
+def technology_bridge(market: DataFrame, *keep: str) -> DataFrame:
     """One row per element of ``technologies``: repeats, nulls and fallback labels included."""
-    rows = market.select("job_id", F.posexplode_outer("technologies").alias("place", "tech_name"))
+    rows = market.select("job_id", *keep, F.posexplode_outer("technologies").alias("place", "tech_name"))
     return rows.where(F.col("place").isNotNull()).drop("place")
 
 
-def requirement_bridge(market: DataFrame) -> DataFrame:
+def requirement_bridge(market: DataFrame, *keep: str) -> DataFrame:
     """One row per vacancy and requirement that it states."""
-    rows = market.select("job_id", F.inline_outer("requirements"))
+    rows = market.select("job_id", *keep, F.inline_outer("requirements"))
     return rows.where(F.col("requirement_name").isNotNull())
 
 
@@ -77,9 +77,10 @@ class StarSchema(NamedTuple):
     requirements: DataFrame
 
     @classmethod
-    def from_staging(cls, staging: DataFrame) -> "StarSchema":
+    def from_staging(cls, staging: DataFrame, *keep: str) -> "StarSchema":
+        """The model of the staging rows. The bridges also get the fact columns to ``keep``."""
         market = market_from_staging(staging)
-        return cls(fact_table(market), technology_bridge(market), requirement_bridge(market))
+        return cls(fact_table(market), technology_bridge(market, *keep), requirement_bridge(market, *keep))
 
     @classmethod
     def conformed(
@@ -145,8 +146,8 @@ def with_bridge_sizes(market: DataFrame) -> DataFrame:
 
 def diff_staging(old: DataFrame, new: DataFrame) -> DataFrame:
     """The vacancies whose staging row differs, with both rows as structs (null where missing)."""
-    before = old.select("job_id", F.struct(*schemas.STAGING.names).alias("old"))
-    after = new.select("job_id", F.struct(*schemas.STAGING.names).alias("new"))
+    before = old.select("job_id", F.struct(*new.columns).alias("old"))
+    after = new.select("job_id", F.struct(*new.columns).alias("new"))
     return before.join(after, "job_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
 
 

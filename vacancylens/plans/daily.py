@@ -1,6 +1,5 @@
 """The whole chain in one job: ingest, merge, build, check."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +7,18 @@ from pyspark.sql import functions as F
 
 from vacancylens import schemas
 from vacancylens.functions.values import run_name
-from vacancylens.operators.history import merge_runs
 from vacancylens.operators.search import DEFAULT_RULES, SearchRules
 from vacancylens.operators.star import StarSchema
+from vacancylens.plans.history import merge_sightings
 from vacancylens.plans.ingest import ingest_responses
-from vacancylens.plans.warehouse import build_and_check
+from vacancylens.plans.warehouse import build_star, check_star, refresh_star
 from vacancylens.sources.master import MasterStore
+from vacancylens.sources.scratch import materialize
 from vacancylens.sources.snapshots import DEFAULT_SOURCE, SnapshotStore
-from vacancylens.sources.tables import read_pages, read_parquet
+from vacancylens.sources.tables import Vocabulary, load_vocabulary, read_parquet
 from vacancylens.sources.versions import VersionedFolder
 from vacancylens.sources.warehouse import Warehouse
-from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
+from vacancylens.vocabulary import DEFAULT_VOCABULARY
 
 MERGED_RUNS = "_merged_runs"
 
@@ -35,7 +35,7 @@ def daily_refresh(
     responses: str,
     pages: str,
     lake: str,
-    vocabulary: Sequence[Phrase] = DEFAULT_VOCABULARY,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
     seed: str | None = None,
     rules: SearchRules = DEFAULT_RULES,
     source: str = DEFAULT_SOURCE,
@@ -44,22 +44,27 @@ def daily_refresh(
 
     A stage that fails raises, so the later ones do not run. A run is skipped if it was merged before
     with the same rules and no page of it has been fetched since. The merge takes the runs just
-    landed and all newer ones: reprocessing an old day must not turn back ``last_seen``.
+    landed and all newer ones: reprocessing an old day must not turn back ``last_seen``. The warehouse
+    gets only the changed vacancies, with their languages. If nothing has changed since a call that
+    finished, nothing is written.
     """
     snapshots, master, warehouse = (f"{lake}/{n}" for n in ("snapshots", "master", "warehouse"))
     progress, fingerprints = VersionedFolder(spark, f"{lake}/{MERGED_RUNS}"), _fingerprints(spark, responses, rules)
-    merged_before = progress.current.facts.get("runs", {})
+    merged_before, phrases = progress.current.facts.get("runs", {}), load_vocabulary(spark, vocabulary)
     unchanged = [run for run, fingerprint in fingerprints.items() if merged_before.get(run) == fingerprint]
-    landed = ingest_responses(spark, responses, snapshots, rules, source, unchanged).runs
 
-    raw, history = SnapshotStore(spark, snapshots), MasterStore(spark, master, seed)
-    pending = raw.sightings([run for run in raw.runs() if landed and run >= landed[0]])
-    merged = merge_runs(history.read_tracked(), pending, read_pages(spark, pages), vocabulary)
-    history.publish_merge(*merged, source)
-    progress.publish([], runs={**merged_before, **fingerprints})
+    history = MasterStore(spark, master, seed)
+    if len(unchanged) < len(fingerprints) or not history.manifest():
+        landed = ingest_responses(spark, responses, snapshots, rules, source, unchanged).runs
+        if landed or not history.manifest():
+            raw = SnapshotStore(spark, snapshots)
+            pending = raw.sightings([run for run in raw.runs() if landed and run >= landed[0]])
+            merge_sightings(history, materialize(pending, "sightings"), pages, phrases, source)
+        progress.publish([], runs={**merged_before, **fingerprints})
 
-    checks = build_and_check(spark, master, warehouse)
-    return Refreshed(Warehouse(spark, warehouse).star(), checks)
+    update = refresh_star if Warehouse(spark, warehouse).is_built() else build_star
+    update(spark, master, warehouse, pages, phrases)
+    return Refreshed(Warehouse(spark, warehouse).star(), check_star(spark, warehouse))
 
 
 def _fingerprints(spark: SparkSession, responses: str, rules: SearchRules) -> dict[str, str]:

@@ -1,15 +1,43 @@
 """Jobs that keep the history up to date."""
 
-from collections.abc import Sequence
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vacancylens import schemas
 from vacancylens.operators import history
-from vacancylens.sources.master import MasterStore, existing_master, import_master
+from vacancylens.operators.fetches import missing_pages
+from vacancylens.operators.relational import keep_first
+from vacancylens.sources.filesystem import Location
+from vacancylens.sources.master import MasterStore, existing_master, import_master, read_history_document
+from vacancylens.sources.pages import PageStore
+from vacancylens.sources.scratch import materialize
 from vacancylens.sources.snapshots import DEFAULT_SOURCE, read_sightings
-from vacancylens.sources.tables import empty_table, read_pages
-from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
+from vacancylens.sources.tables import Vocabulary, empty_table, load_vocabulary
+from vacancylens.sources.versions import publish_table
+from vacancylens.vocabulary import DEFAULT_VOCABULARY
+
+log = logging.getLogger(__name__)
+
+
+def plan_fetches(
+    spark: SparkSession,
+    snapshots: str,
+    master: str,
+    pages: str,
+    output: str,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+) -> DataFrame:
+    """Publish the page collector's work list for the newest snapshot, replacing the previous one.
+
+    Fails if there is no snapshot. A missing history or page store is empty.
+    """
+    snapshot = history.latest_snapshot(read_sightings(spark, snapshots, skip_old_runs=True))
+    snapshot = materialize(snapshot.select("link", "external_url"), "snapshot")
+    new = history.new_postings(snapshot, MasterStore(spark, master).lookup(snapshot))
+    stored = PageStore(spark, pages, missing_ok=True)
+    return publish_table(missing_pages(new, stored, load_vocabulary(spark, vocabulary)), output)
 
 
 def merge_latest(
@@ -17,22 +45,26 @@ def merge_latest(
     snapshots: str,
     pages: str,
     master: str,
-    vocabulary: Sequence[Phrase] = DEFAULT_VOCABULARY,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
     seed: str | None = None,
     rebuild: bool = False,
     source: str = DEFAULT_SOURCE,
 ) -> DataFrame:
     """The daily upsert: merge the newest snapshot into the history and publish it.
 
+    The work follows the snapshot: of dormant postings only the hashes of their links are read.
     ``seed`` is a plain Parquet history to start from while ``master`` is still empty. With
     ``rebuild``, earlier history is discarded and every posting is enriched afresh. Fails if there
     is no snapshot.
     """
     snapshot = history.latest_snapshot(read_sightings(spark, snapshots, skip_old_runs=True))
-    store = MasterStore(spark, master, seed)
-    before = empty_table(spark, schemas.TRACKED_MASTER) if rebuild else store.read_tracked()
-    merged = history.merge_snapshot(before, snapshot, read_pages(spark, pages), vocabulary)
-    store.publish_merge(*merged, source)
+    store, reading = MasterStore(spark, master, seed), (PageStore(spark, pages), load_vocabulary(spark, vocabulary))
+    if rebuild:
+        nothing = empty_table(spark, schemas.TRACKED_MASTER)
+        store.publish(history.merge_snapshot(nothing, snapshot, *reading).added, source)
+    else:
+        snapshot = materialize(snapshot, "snapshot")
+        store.merge(*history.merge_snapshot(store.lookup(snapshot), snapshot, *reading), source)
     return store.read()
 
 
@@ -41,28 +73,51 @@ def backfill(
     snapshots: str,
     pages: str,
     master: str,
-    vocabulary: Sequence[Phrase] = DEFAULT_VOCABULARY,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
     seed: str | None = None,
     source: str = DEFAULT_SOURCE,
 ) -> DataFrame:
     """Catch up after an outage: publish the history as if every run had been merged on its day."""
     store = MasterStore(spark, master, seed)
-    sightings = read_sightings(spark, snapshots)
-    merged = history.merge_runs(store.read_tracked(), sightings, read_pages(spark, pages), vocabulary)
-    store.publish_merge(*merged, source)
+    merge_sightings(store, read_sightings(spark, snapshots), pages, vocabulary, source)
     return store.read()
 
 
-def adopt_history(
-    spark: SparkSession, exported: str, master: str, source: str = DEFAULT_SOURCE
-) -> DataFrame:
-    """Publish a history that was kept as JSON, so that the merges can continue from it."""
+def merge_sightings(store: MasterStore, sightings: DataFrame, pages: str, vocabulary: Vocabulary, source: str) -> None:
+    """Merge the runs of ``sightings`` into the history, oldest first, and publish it once."""
+    spark = sightings.sparkSession
+    reading = PageStore(spark, pages), load_vocabulary(spark, vocabulary)
+    store.merge(*history.merge_runs(store.lookup(sightings), sightings, *reading), source)
+
+
+def migrate_document(spark: SparkSession, document: str, master: str, source: str | None = None) -> DataFrame:
+    """Publish a history that was kept as one JSON document of any size. A corrupt one publishes nothing.
+
+    Jobs without a link are dropped, and of jobs that share one the last wins whole. The manifest
+    records under ``migration`` how many were declared, read, dropped and kept. ``source`` defaults
+    to the one that the document names.
+    """
+    jobs, named_source, declared = read_history_document(spark, document)
+    read, kept = jobs.agg(F.count("*"), F.count_distinct(F.nullif("link", F.lit("")))).first()
+    report = {"declared": declared, "read": read, "dropped": read - kept, "kept": kept}
+    log.log(logging.INFO if declared in (None, read) else logging.WARNING, "jobs in %s: %s", document, report)
+
+    store = MasterStore(spark, master)
+    records = keep_first(history.drop_keyless(jobs), ["link"], [F.desc("position")]).drop("position")
+    store.publish(records, source or named_source or DEFAULT_SOURCE, migration=report)
+    return store.read()
+
+
+def adopt_history(spark: SparkSession, exported: str, master: str, source: str | None = None) -> DataFrame:
+    """Publish a history that was kept as JSON lines or as one document, so that the merges can continue from it."""
+    if Location(spark, exported).is_file():
+        return migrate_document(spark, exported, master, source)
     store = MasterStore(spark, master)
-    store.publish(history.one_per_link(import_master(spark, exported)), source)
+    store.publish(history.one_per_link(import_master(spark, exported)), source or DEFAULT_SOURCE)
     return store.read()
 
 
-def bucket_history(spark: SparkSession, master: str, buckets: int) -> None:
-    """Republish the history bucketed by link. From then on, no merge has to shuffle it."""
-    store = MasterStore(spark, master, buckets=buckets)
-    store.publish(existing_master(spark, master).read_tracked(), store.source())
+def compact_history(spark: SparkSession, master: str) -> None:
+    """Republish the history in evenly filled partitions and without patches. Every merge adds a small one."""
+    store = existing_master(spark, master)
+    store.publish(store.read_tracked(), store.source())

@@ -4,6 +4,7 @@ A page selects its postings once, stores the few columns that its panels need, a
 panel from that.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,8 @@ from vacancylens.sources.warehouse import Warehouse
 
 
 def _select(spark: SparkSession, warehouse: str, as_of: date, filters: Filters) -> Selection:
-    return select_from_star(Warehouse(spark, warehouse).star(), as_of, filters)
+    tables = Warehouse(spark, warehouse)
+    return select_from_star(tables.star(filters.role), as_of, replace(filters, role=None), tables.period())
 
 
 def _panel(name: str, rows: DataFrame, value: str, **labels: str) -> DataFrame:
@@ -72,7 +74,7 @@ def market_overview(
 def language_panel(
     spark: SparkSession, warehouse: str, as_of: date, filters: Filters = NO_FILTERS
 ) -> DataFrame:
-    """The overview's ``language, mentions``. Empty unless the warehouse was built with languages."""
+    """The overview's ``language, mentions``. Empty unless a build was given pages to read them from."""
     return overview.bridge_languages(_select(spark, warehouse, as_of, filters))
 
 

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from vacancylens import schemas
 from vacancylens.operators import corrections
-from vacancylens.operators.enrichment import enrich_postings
+from vacancylens.operators.enrichment import enrich_postings, page_addresses
 from vacancylens.operators.history import drop_keyless, first_sightings, new_postings
 from vacancylens.operators.snapshot_documents import corrupt_files, explode_jobs, parse_once
 from vacancylens.plans.ingest import QUARANTINE
 from vacancylens.sources.document_files import read_archive
 from vacancylens.sources.master import MasterStore, existing_master
-from vacancylens.sources.scratch import materialize, scratch_scope
+from vacancylens.sources.pages import PageStore
+from vacancylens.sources.scratch import materialize, scratch_folder, scratch_scope
 from vacancylens.sources.snapshots import read_sightings
-from vacancylens.sources.tables import read_pages, read_parquet, read_vocabulary
+from vacancylens.sources.tables import read_parquet, read_vocabulary
 from vacancylens.sources.versions import VersionedFolder, publish_table
 from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
 
@@ -50,7 +51,7 @@ def retag_history(
     """
     store = existing_master(spark, master, seed)
     old, new = (read_vocabulary(spark, path) for path in (old_vocabulary, new_vocabulary))
-    changes = materialize(corrections.retag_postings(store.read(), read_pages(spark, pages), old, new), "retagged")
+    changes = materialize(corrections.retag_postings(store.read(), PageStore(spark, pages), old, new), "retagged")
     labels = publish_table(corrections.label_changes(changes), f"{master}/{LABEL_REPORT}")
     store.publish(corrections.apply_corrections(store.read_tracked(), changes, "technologies"), store.source())
 
@@ -81,7 +82,7 @@ class EnrichmentBacklog:
     """Enriches the sighted links that the history lacks, saving finished records at ``progress``.
 
     A save counts once its manifest is written, so a job that stops loses at most the part that it
-    was working on. Every part scans the stored pages once.
+    was working on. An attempt reads the pages that it needs once, and sets them aside by part.
     """
 
     def __init__(
@@ -100,7 +101,8 @@ class EnrichmentBacklog:
 
     def saved(self) -> DataFrame:
         """The full history records saved so far, each with the ``attempt`` that saved it."""
-        return self._read(self._progress.current.folders)
+        schema = schemas.record(schemas.MASTER, attempt=schemas.INT)
+        return read_parquet(self._spark, self._progress.current.folders, schema)
 
     def attempts(self) -> list[dict]:
         """For each start so far, how many links it ``found_saved`` and ``enriched``."""
@@ -119,16 +121,21 @@ class EnrichmentBacklog:
 
         sighted = first_sightings(read_sightings(self._spark, self._snapshots))
         pending = new_postings(new_postings(sighted, MasterStore(self._spark, self._master).read()), self.saved())
-        pending = materialize(pending.withColumn("part", F.pmod(F.xxhash64("link"), F.lit(parts))), "backlog")
-        pages = read_pages(self._spark, self._pages)
-        for (part,) in sorted(pending.select("part").distinct().collect()):
-            folder = self._progress.new_folder()
+        pending = self._by_part(pending.withColumn("part", F.pmod(F.xxhash64("link"), F.lit(parts))))
+        sizes = sorted(pending.groupBy("part").count().collect())
+        wanted = page_addresses(pending, "part").drop("is_outside").distinct()
+        pages = self._by_part(PageStore(self._spark, self._pages).holding(wanted).join(wanted, "url"))
+        for part, size in sizes:
+            folder, in_part = self._progress.new_folder(), F.col("part") == part
             with scratch_scope():
-                records = enrich_postings(pending.where(F.col("part") == part), pages, self._vocabulary)
+                records = enrich_postings(pending.where(in_part), pages.where(in_part), self._vocabulary)
                 records.withColumn("attempt", F.lit(len(earlier) + 1)).write.parquet(folder)
-            attempt["enriched"] += self._read([folder]).count()
+            attempt["enriched"] += size
             self._progress.publish([*self._progress.current.folders, folder], attempts=[*earlier, attempt])
             yield attempt["enriched"]
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        return read_parquet(self._spark, folders, schemas.record(schemas.MASTER, attempt=schemas.INT))
+    def _by_part(self, rows: DataFrame) -> DataFrame:
+        """The rows, stored so that each part can be read alone."""
+        folder = f"{scratch_folder(self._spark, 'backlog')}/rows"
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        return read_parquet(self._spark, folder, rows.schema)

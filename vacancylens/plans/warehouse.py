@@ -1,7 +1,14 @@
-"""Jobs that build, update and load the warehouse."""
+"""Jobs that build, update and load the warehouse.
 
+The history does not hold languages. A job that is given the ``pages``, and a ``vocabulary`` with
+language phrases, reads them from the page of every vacancy that it writes. A job without these warns
+and carries the published language rows over for the vacancies whose page is still the same; the next
+job that can read languages then reads all of them anew.
+"""
+
+import hashlib
 import logging
-from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +19,19 @@ from vacancylens.operators.enrichment import language_rows
 from vacancylens.operators.quality import check_staging
 from vacancylens.operators.staging import stage_master, staging_source, type_loads
 from vacancylens.operators.star import diff_staging, fact_changes
-from vacancylens.sources.master import export_master, import_master, read_existing_master
+from vacancylens.sources.keyed import KeySet, with_hash
+from vacancylens.sources.master import MasterStore, existing_master, export_master, import_master, read_existing_master
+from vacancylens.sources.pages import PageStore
 from vacancylens.sources.scratch import materialize
-from vacancylens.sources.tables import read_pages, read_parquet
-from vacancylens.sources.versions import publish_table
-from vacancylens.sources.warehouse import Warehouse
-from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
+from vacancylens.sources.tables import Vocabulary, load_vocabulary, read_parquet
+from vacancylens.sources.versions import VersionedFolder, publish_table, read_published
+from vacancylens.sources.warehouse import MoreRequirements, Warehouse
+from vacancylens.vocabulary import DEFAULT_VOCABULARY, LANGUAGE_CATEGORY, language_phrases
 
 log = logging.getLogger(__name__)
 
-CHECK_REPORT, QUARANTINE = "_check_report", "_quarantine"
+CHECK_REPORT, LANGUAGE_PANEL, QUARANTINE = "_check_report", "_language_panel", "_quarantine"
+_CARRIED_OVER = "carried over"
 
 
 class Loaded(NamedTuple):
@@ -31,59 +41,141 @@ class Loaded(NamedTuple):
     rejected: DataFrame
 
 
-def build_star(spark: SparkSession, master: str, target: str) -> Warehouse:
-    """Model the history as staging, a fact table and two bridges, replacing all of them."""
-    warehouse = Warehouse(spark, target)
-    warehouse.rebuild(stage_master(read_existing_master(spark, master)))
-    return warehouse
+class _Languages(NamedTuple):
+    """How a job finds language rows, and a text that changes with the phrases behind them."""
 
+    rows: MoreRequirements | None = None
+    edition: str | None = None
 
-def build_with_languages(
-    spark: SparkSession, master: str, pages: str, target: str, vocabulary: Sequence[Phrase] = DEFAULT_VOCABULARY
-) -> Warehouse:
-    """Like ``build_star``, with each vacancy's languages read from its page into the requirement bridge.
 
-    The history does not hold languages, so a later plain build or refresh writes its rows without them.
-    """
-    history, warehouse = read_existing_master(spark, master), Warehouse(spark, target)
-    staging = stage_master(history)
-    warehouse.rebuild(staging, language_rows(staging, history, read_pages(spark, pages), vocabulary))
+def build_star(
+    spark: SparkSession,
+    master: str,
+    target: str,
+    pages: str | None = None,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+) -> Warehouse:
+    """Model the history as staging, a fact table and two bridges, replacing all of them."""
+    history, warehouse = existing_master(spark, master), Warehouse(spark, target)
+    languages, staging = _languages(spark, warehouse, pages, vocabulary), _stage(history.read())
+    warehouse.rebuild(staging, languages.rows, history=history.edition(), languages=languages.edition)
+    _report_languages(warehouse, target)
     return warehouse
 
 
-def build_and_check(spark: SparkSession, master: str, target: str) -> DataFrame:
-    """Build the star schema, then check its staging rows and publish the report.
-
-    A failed build raises before any check runs. A failed check leaves the tables published.
-    """
-    staging = build_star(spark, master, target).staging()
-    report = publish_table(check_staging(staging), f"{target}/{CHECK_REPORT}")
+def check_star(spark: SparkSession, target: str) -> DataFrame:
+    """Check the published staging rows and publish the report, unless this version has one."""
+    warehouse, location = Warehouse(spark, target), f"{target}/{CHECK_REPORT}"
+    if VersionedFolder(spark, location).current.facts.get("checked") == warehouse.version():
+        return read_published(spark, location)
+    checks = check_staging(warehouse.staging(), warehouse.manifest().get("tallies"))
+    report = publish_table(checks, location, checked=warehouse.version())
     for check in report.collect():
         level = logging.INFO if check.passed else logging.WARNING
         log.log(level, "%s: %d failures in %d rows", check.check_name, check.failures, check.rows_checked)
     return report
 
 
-def refresh_star(spark: SparkSession, master: str, target: str, max_patches: int = 7) -> DataFrame:
+def build_and_check(
+    spark: SparkSession,
+    master: str,
+    target: str,
+    pages: str | None = None,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+) -> DataFrame:
+    """Build the star schema, then check its staging rows and publish the report.
+
+    A failed build raises before any check runs. A failed check leaves the tables published.
+    """
+    build_star(spark, master, target, pages, vocabulary)
+    return check_star(spark, target)
+
+
+def refresh_star(
+    spark: SparkSession,
+    master: str,
+    target: str,
+    pages: str | None = None,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    max_patches: int = 7,
+) -> DataFrame:
     """Bring the star schema in line with the history, and return the fact rows that changed.
 
-    Only the vacancies whose staging row differs are written. After ``max_patches`` such upserts
-    the tables are rebuilt instead, which keeps reading them cheap.
+    Only the vacancies whose staging row differs are written. If the tables come from an earlier
+    version of this history, only the vacancies that its merges have touched since are compared. The
+    tables are rebuilt instead if the language phrases have changed, and after ``max_patches`` upserts,
+    which keeps reading them cheap.
     """
-    warehouse = Warehouse(spark, target)
-    staging = stage_master(read_existing_master(spark, master))
-    diff = materialize(diff_staging(warehouse.staging(), staging), "changes")
-    if not warehouse.is_built():
-        warehouse.rebuild(staging)
-    elif diff.isEmpty():
+    history, warehouse = existing_master(spark, master), Warehouse(spark, target)
+    languages, staging = _languages(spark, warehouse, pages, vocabulary), _stage(history.read())
+    reread = languages.edition not in (_CARRIED_OVER, warehouse.manifest().get("languages"))
+    if not reread and history.edition() and history.edition() == warehouse.manifest().get("history"):
+        return fact_changes(diff_staging(staging.limit(0), staging.limit(0)))
+
+    diff = materialize(_differences(history, warehouse), "changes")
+    if warehouse.is_built() and not reread and diff.isEmpty():
         log.info("%s is up to date", target)
-    elif warehouse.patches() >= max_patches:
-        warehouse.rebuild(staging)
+        warehouse.confirm(history=history.edition())
+        return fact_changes(diff)
+    facts = {"history": history.edition(), "languages": languages.edition}
+    if reread or not warehouse.is_built() or warehouse.patches() >= max_patches:
+        warehouse.rebuild(staging, languages.rows, **facts)
     else:
-        warehouse.upsert(diff, diff.where(F.col("new").isNotNull()).select("new.*"))
+        warehouse.upsert(diff, diff.where(F.col("new").isNotNull()).select("new.*"), languages.rows, **facts)
+    _report_languages(warehouse, target)
     return fact_changes(diff)
 
 
+def published_languages(warehouse: Warehouse) -> DataFrame:
+    """The language rows of the requirement bridge."""
+    return warehouse.star().requirements.where(F.col("requirement_category") == LANGUAGE_CATEGORY)
+
+
+def _stage(records: DataFrame) -> DataFrame:
+    return stage_master(records, keep=["resolved_url"])
+
+
+def _differences(history: MasterStore, warehouse: Warehouse) -> DataFrame:
+    changed = history.changed_since(warehouse.manifest().get("history"))
+    if changed is None:
+        return diff_staging(warehouse.staging(), _stage(history.read()))
+    vacancies = KeySet(with_hash(staging_source(changed), "job_id"))
+
+    def touched(rows: DataFrame) -> DataFrame:
+        return vacancies.filter(with_hash(rows, "job_id")).select(*rows.columns)
+
+    # An unchanged record may win its vacancy back, so all records of a touched vacancy compete.
+    rivals = materialize(touched(staging_source(history.read())).selectExpr("job_link AS link"), "links")
+    return diff_staging(touched(warehouse.staging()), touched(_stage(history.lookup(rivals))))
+
+
+def _languages(spark: SparkSession, warehouse: Warehouse, pages: str | None, vocabulary: Vocabulary) -> _Languages:
+    phrases = sorted(set(language_phrases(load_vocabulary(spark, vocabulary))))
+    if pages and phrases:
+        read = partial(language_rows, pages=PageStore(spark, pages), vocabulary=phrases)
+        return _Languages(read, hashlib.sha256(repr(phrases).encode()).hexdigest())
+    if not warehouse.manifest().get("languages"):
+        log.log(logging.WARNING if pages else logging.INFO, "no pages or no language phrases: no language rows")
+        return _Languages()
+
+    log.warning("no pages or no language phrases: keeping the published language rows, and finding no new ones")
+    described = warehouse.staging().selectExpr("job_id", "job_link AS link", "coalesce(resolved_url, job_link) AS url")
+    published = published_languages(warehouse).join(described, "job_id")
+
+    def carry_over(vacancies: DataFrame) -> DataFrame:
+        return vacancies.withColumn("url", F.coalesce("resolved_url", "link")).join(published, described.columns)
+
+    return _Languages(carry_over, _CARRIED_OVER)
+
+
+def _report_languages(warehouse: Warehouse, target: str) -> None:
+    """Publish the ``mentions`` of each ``language`` among all vacancies beside the tables, and log them."""
+    if warehouse.manifest().get("languages"):
+        by_name = published_languages(warehouse).groupBy(F.col("requirement_name").alias("language"))
+        panel = publish_table(by_name.agg(F.count("*").alias("mentions")), f"{target}/{LANGUAGE_PANEL}")
+        log.info("languages in %s: %s", target, dict(panel.collect()))
+
+
 def hand_over(spark: SparkSession, master: str, export: str) -> DataFrame:
     """Export the history as JSON and load that export as the typed staging source."""
     export_master(read_existing_master(spark, master), export)

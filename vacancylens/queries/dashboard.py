@@ -10,7 +10,7 @@ from vacancylens.analytics import deep_dive, overview, selection, weekly
 from vacancylens.analytics.selection import Baseline, Filters, Status
 from vacancylens.operators.star import with_bridge_sizes
 from vacancylens.plans import reports
-from vacancylens.plans.warehouse import build_with_languages
+from vacancylens.plans.warehouse import build_star
 from vacancylens.queries.presets import (
     AS_OF,
     FOCUS_ROLE,
@@ -33,7 +33,7 @@ def market_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def overview_language_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The languages that the selected postings ask for, from a warehouse built with language rows."""
     tables, warehouse = Tables(spark, data_dir), scratch_folder(spark, "warehouse")
-    build_with_languages(spark, tables.path("job_master"), tables.path("job_pages"), warehouse, tables.vocabulary())
+    build_star(spark, tables.path("job_master"), warehouse, tables.path("job_pages"), tables.path("keyword_phrases"))
     return reports.language_panel(spark, warehouse, AS_OF)
 
 

@@ -5,14 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from vacancylens import schemas
 from vacancylens.analytics import audits, employers, sightings
 from vacancylens.operators import enrichment, history
-from vacancylens.plans.history import backfill, merge_latest
+from vacancylens.plans.history import backfill, merge_latest, plan_fetches
 from vacancylens.plans.upkeep import EnrichmentBacklog, repair_dates, retag_history
-from vacancylens.queries.presets import merge_arguments
+from vacancylens.queries.presets import BACKLOG_PARTS, merge_arguments
 from vacancylens.sources.scratch import scratch_folder
 from vacancylens.sources.tables import Tables
 from vacancylens.vocabulary import REQUIREMENT_PARTS
 
 
+def plan_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that the newest snapshot's new postings need and the page store lacks."""
+    tables = Tables(spark, data_dir)
+    inputs = map(tables.path, ("job_snapshots", "job_master", "job_pages"))
+    return plan_fetches(spark, *inputs, scratch_folder(spark, "work-list"), tables.path("keyword_phrases"))
+
+
 def merge_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the daily upsert of the newest snapshot."""
     return merge_latest(spark, **merge_arguments(Tables(spark, data_dir)))
@@ -43,11 +50,11 @@ def repair_master_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backlog of new postings, enriched by a job that is stopped half-way and started again."""
+    """The backlog of new postings, enriched by a job that is stopped after one part and started again."""
     tables = Tables(spark, data_dir)
     locations = *map(tables.path, ("job_snapshots", "job_pages", "job_master")), scratch_folder(spark, "progress")
-    next(EnrichmentBacklog(spark, *locations, tables.vocabulary()).saves(parts=2), None)
-    saved = EnrichmentBacklog(spark, *locations, tables.vocabulary()).run(parts=2)
+    next(EnrichmentBacklog(spark, *locations, tables.vocabulary()).saves(BACKLOG_PARTS), None)
+    saved = EnrichmentBacklog(spark, *locations, tables.vocabulary()).run(BACKLOG_PARTS)
     findings = "resolved_url", "experience_level", "salary_extracted", "technologies", *REQUIREMENT_PARTS
     return saved.select("link", "title", "company", *findings, "first_seen", "attempt")
 

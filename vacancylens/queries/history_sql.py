@@ -37,14 +37,15 @@ FROM (SELECT * REPLACE (coalesce(nullif(title, ''), 'Data Professional') AS titl
       FROM ({resolved(postings)}))"""
 
 
-def merged(sightings: str) -> str:
-    """The history after the statement ``sightings``, which has one row per run and link."""
-    firsts = f"""SELECT * FROM sighted WHERE {_NEW}
+def merged(sightings: str, history: str = "SELECT * EXCLUDE (processed_at) FROM job_master") -> str:
+    """The statement ``history`` after the statement ``sightings``, which has one row per run and link."""
+    firsts = """SELECT * FROM sighted WHERE link NOT IN (SELECT link FROM so_far)
         QUALIFY row_number() OVER (PARTITION BY link ORDER BY extracted_at) = 1"""
     return f"""
-WITH sighted AS MATERIALIZED ({sightings}),
+WITH so_far AS MATERIALIZED ({history}),
+sighted AS MATERIALIZED ({sightings}),
 known AS (
-    SELECT * EXCLUDE (processed_at) FROM job_master WHERE link <> ''
+    SELECT * FROM so_far WHERE link <> ''
     UNION ALL BY NAME ({enriched(firsts)})),
 seen AS (
     SELECT link, max(extracted_at)::DATE AS seen_on,
@@ -65,6 +66,17 @@ BACKFILL_MASTER = merged(_PER_RUN)
 
 ENRICH_POSTINGS = enriched(f"SELECT * FROM ({NEWEST_SNAPSHOT}) WHERE {_NEW}")
 
+PLAN_PAGE_FETCHES = f"""
+WITH new AS MATERIALIZED ({resolved(f"SELECT * FROM ({NEWEST_SNAPSHOT}) WHERE {_NEW}")}),
+asked AS (
+    SELECT * FROM (SELECT link AS url, link, false AS outside FROM new WHERE link ^@ 'http'
+                   UNION ALL SELECT external_url, link, true FROM new WHERE needs_external)
+    WHERE url NOT IN (SELECT url FROM job_pages))
+SELECT url, count(DISTINCT link) AS postings, bool_or(outside) AS all_frames,
+       CASE WHEN url NOT IN (SELECT link FROM new) AND bool_and(link IN (SELECT url FROM asked))
+            THEN 2 ELSE 1 END AS fetch_round
+FROM asked GROUP BY url"""
+
 _BACKLOG = f"""SELECT * FROM job_snapshots WHERE link <> '' AND {_NEW}
 QUALIFY row_number() OVER (PARTITION BY link ORDER BY extracted_at, row_id DESC) = 1"""
 

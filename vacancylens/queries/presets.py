@@ -14,6 +14,7 @@ from vacancylens.sources.tables import Tables
 # The jobs, analyses and models take all of these as arguments.
 AS_OF = date(2024, 3, 30)
 FOCUS_ROLE = "Data Engineer"
+BACKLOG_PARTS = 4
 FIRST_HELD_OUT_DAY = date(2024, 3, 10)
 FORECAST_TRAINING_DAYS = (date(2024, 1, 2), date(2024, 3, 16))
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vacancylens.sources.pages import PageStore
 from vacancylens.sources.scratch import scratch_folder
 from vacancylens.sources.tables import Tables, spread
 from vacancylens.streaming.demand import NewTechDemand
@@ -19,12 +20,13 @@ def _sightings(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
 
 
 def stream_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after folding in every snapshot as it landed."""
-    tables = Tables(spark, data_dir)
+    """The history after folding in every snapshot as it landed, with the pages laid out for lookups."""
+    tables, pages = Tables(spark, data_dir), scratch_folder(spark, "pages")
+    PageStore(spark, pages, missing_ok=True).add(tables.pages())
     job = LiveHistory(
         spark,
         scratch_folder(spark, "master"),
-        pages=tables.path("job_pages"),
+        pages=pages,
         vocabulary=tables.vocabulary(),
         seed=tables.master_path(),
     )

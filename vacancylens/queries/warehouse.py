@@ -12,7 +12,8 @@ from vacancylens.plans.history import merge_latest
 from vacancylens.queries.presets import merge_arguments, published_warehouse
 from vacancylens.sources.scratch import scratch_folder
 from vacancylens.sources.tables import Tables
-from vacancylens.vocabulary import EXPERIENCE_LEVELS
+from vacancylens.sources.warehouse import Warehouse
+from vacancylens.vocabulary import EXPERIENCE_LEVELS, LANGUAGE_CATEGORY
 
 
 def _master(spark: SparkSession, data_dir: str) -> str:
@@ -55,17 +56,40 @@ def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole chain from search responses, and return the facts with their bridge sizes."""
+    """Run the whole chain from search responses, and return the facts with their bridge sizes.
+
+    Language rows come from pages rather than from the history, and are not counted.
+    """
     tables = Tables(spark, data_dir)
     refreshed = daily.daily_refresh(
         spark,
         responses=tables.path("search_responses"),
         pages=tables.path("job_pages"),
         lake=scratch_folder(spark, "lake"),
-        vocabulary=tables.vocabulary(),
+        vocabulary=tables.path("keyword_phrases"),
         seed=tables.master_path(),
     )
-    return refreshed.star.fact_with_bridge_sizes()
+    formal = refreshed.star.requirements.where(F.col("requirement_category") != LANGUAGE_CATEGORY)
+    return refreshed.star._replace(requirements=formal).fact_with_bridge_sizes()
+
+
+def maintain_language_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language rows of one warehouse after a build, after a merge and refresh, and after the daily job."""
+    tables, lake = Tables(spark, data_dir), scratch_folder(spark, "lake")
+    master, target = f"{lake}/master", f"{lake}/warehouse"
+    pages, vocabulary = tables.path("job_pages"), tables.path("keyword_phrases")
+
+    def read_back(stage: str) -> DataFrame:
+        rows = warehouse.published_languages(Warehouse(spark, target))
+        return rows.select(F.lit(stage).alias("stage"), "job_id", F.col("requirement_name").alias("language"))
+
+    warehouse.build_and_check(spark, _master(spark, data_dir), target, pages, vocabulary)
+    built = read_back("build")
+    merge_latest(spark, tables.path("job_snapshots"), pages, master, vocabulary, tables.master_path())
+    warehouse.refresh_star(spark, master, target, pages, vocabulary)
+    refreshed = read_back("refresh")
+    daily.daily_refresh(spark, tables.path("search_responses"), pages, lake, vocabulary)
+    return union_all([built, refreshed, read_back("daily")])
 
 
 def load_master_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:

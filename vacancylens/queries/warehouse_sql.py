@@ -4,6 +4,7 @@ from vacancylens import vocabulary as V
 from vacancylens.queries.common_sql import city, first_label, leading_date, postal_code, quoted
 from vacancylens.queries.history_sql import MERGE_MASTER, merged
 from vacancylens.queries.ingest_sql import INGEST_SEARCH_RUNS
+from vacancylens.queries.text_sql import labels_from, record_texts
 
 _FLAGS = ", ".join(V.REQUIREMENT_NAMES)
 
@@ -45,6 +46,12 @@ JOIN (VALUES {names}) AS named(flag, requirement_name, requirement_category) USI
 WHERE asked"""
 
 
+def _languages(stage: str, master: str) -> str:
+    winners = f"SELECT job_id, link, resolved_url FROM ({staging(master)}) JOIN {master} ON link = job_link"
+    labels = labels_from("SELECT * FROM keyword_phrases WHERE contains(upper(kind), 'LANG')")
+    return f"SELECT '{stage}' AS stage, job_id, unnest({labels}) AS language FROM ({record_texts(winners)})"
+
+
 LOAD_MASTER_TO_STAGING = staging_source("job_master")
 
 STG_JOBS = staging("job_master")
@@ -81,6 +88,13 @@ WHERE a IS DISTINCT FROM b"""
 DAILY_REFRESH = f"""
 SELECT {FACT_COLUMNS}, {BRIDGE_SIZES} FROM ({staging(f"({merged(INGEST_SEARCH_RUNS)})")})"""
 
+MAINTAIN_LANGUAGE_BRIDGE = f"""
+WITH refreshed AS MATERIALIZED ({MERGE_MASTER}),
+latest AS MATERIALIZED ({merged(INGEST_SEARCH_RUNS, "SELECT * FROM refreshed")})
+{_languages("build", "job_master")}
+UNION ALL {_languages("refresh", "refreshed")}
+UNION ALL {_languages("daily", "latest")}"""
+
 LOAD_STAGED_JOBS = f"""
 WITH readable AS MATERIALIZED (
     SELECT * FROM staged_jobs

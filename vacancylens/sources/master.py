@@ -1,21 +1,27 @@
 """The history ("master"): one row per link, with the days it was first and last seen."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+import uuid
+from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vacancylens import schemas
-from vacancylens.functions.documents import parse_json
 from vacancylens.operators.relational import keep_first, union_all
-from vacancylens.sources.buckets import read_bucketed, write_bucketed
+from vacancylens.sources import keyed
 from vacancylens.sources.json_lines import read_json_lines, write_json_lines
+from vacancylens.sources.keyed import KeySet, Partition
+from vacancylens.sources.large_document import CorruptDocumentError, read_large_document
+from vacancylens.sources.scratch import materialize_observed
 from vacancylens.sources.snapshots import DEFAULT_SOURCE
 from vacancylens.sources.tables import empty_table, read_parquet
 from vacancylens.sources.versions import VersionedFolder
 
+OPEN, DORMANT, PATCH = "open", "dormant", "patch"
+
 
 class CorruptMasterError(RuntimeError):
     """Something is stored where the history should be, but it is no history."""
@@ -25,30 +31,39 @@ def _manifest(source: str, total: int) -> dict:
     return {"source": source, "last_updated_at": datetime.now(UTC).isoformat(), "total_jobs": total}
 
 
+def _kind(newest: date | None) -> Column:
+    return F.when(F.col("last_seen") == F.lit(newest), OPEN).otherwise(DORMANT)
+
+
+def _versioned(schema: StructType) -> StructType:
+    return schemas.record(schema, written_in=schemas.INT)
+
+
+def _newest_per_link(records: DataFrame) -> DataFrame:
+    return keep_first(records, ["link"], [F.desc("written_in")]).drop("written_in")
+
+
 class MasterStore:
     """The published history at ``location``.
 
     Until the first version is published, the history is a plain Parquet table at ``location`` if
     there is one, else the one at ``seed``, else empty. Damaged data is never taken for empty.
 
-    With ``buckets``, the history is stored bucketed by link, and later merges shuffle only the
-    snapshot instead of the whole history. The choice is remembered in the manifest.
-
-    A version is one whole history, followed by patches whose records replace those of their links.
+    The records are partitioned by the hash of their link, with the *open* postings, which the newest
+    run saw, apart from the *dormant* ones. A merge replaces only the partitions that it largely
+    supersedes. The few other records that it changes, such as postings that come back, go to a
+    *patch*, which overrides the partitions.
     """
 
+    partition_rows = 1_000_000
+    # A partition is replaced once this share of its records is out of date.
+    stale_share = 0.1
     max_patches = 16
 
-    def __init__(
-        self, spark: SparkSession, location: str, seed: str | None = None, buckets: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, location: str, seed: str | None = None):
         self._spark = spark
         self._seed = seed
         self._versions = VersionedFolder(spark, location)
-        self.buckets = buckets or self._stored_buckets()
-
-    def _stored_buckets(self) -> int | None:
-        return self._versions.current.facts.get("buckets")
 
     def exists(self) -> bool:
         return bool(self._versions.current or self._seed) or self._versions.holds_plain_files()
@@ -61,32 +76,120 @@ class MasterStore:
         """Source, update time and size of the published version."""
         return dict(self._versions.current.facts)
 
+    def edition(self) -> dict | None:
+        """Names the published version. None for a plain table, which may change unnoticed."""
+        current = self._versions.current
+        return {"lineage": current.facts["lineage"], "version": current.number} if current else None
+
+    def changed_since(self, edition: dict | None) -> DataFrame | None:
+        """The records written since an earlier edition, or None if the history was replaced whole in between."""
+        if not edition or edition["lineage"] != self.manifest().get("lineage"):
+            return None
+        records = keyed.read_partitions(self._spark, self.partitions(), _versioned(schemas.MASTER))
+        return records.where(F.col("written_in") > edition["version"]).drop("written_in")
+
+    def partitions(self, *kinds: str) -> list[Partition]:
+        """The published partitions of these kinds, or all."""
+        found = map(Partition.at, self._versions.current.folders)
+        return [partition for partition in found if partition.kind in kinds or not kinds]
+
     def read(self, schema: StructType = schemas.MASTER) -> DataFrame:
         """The current history. Columns of ``schema`` beyond the 26 fields are null if not stored."""
-        base, patches = self._base(schema), self._versions.current.folders[1:]
-        if not patches:
-            return base
-        unpatched = base.join(read_parquet(self._spark, patches, schema), "link", "left_anti")
-        return unpatched.unionByName(self._by_bucket(self._newest_records(patches, schema)))
+        if not self._versions.current:
+            return self._plain(schema)
+        records = keyed.read_partitions(self._spark, self.partitions(OPEN, DORMANT), schema)
+        if not self.partitions(PATCH):
+            return records
+        patches = self._patches(schema)
+        return records.join(patches, "link", "left_anti").unionByName(_newest_per_link(patches))
 
     def read_tracked(self) -> DataFrame:
         """The current history with its tracking columns. Every job that republishes it starts here."""
         return self.read(schemas.TRACKED_MASTER)
 
-    def _newest_records(self, patches: Sequence[str], schema: StructType) -> DataFrame:
-        layers = [
-            read_parquet(self._spark, folder, schema).withColumn("patch", F.lit(number))
-            for number, folder in enumerate(patches)
-        ]
-        newest = keep_first(union_all(layers), ["link"], [F.desc("patch")]) if layers[1:] else layers[0]
-        return newest.drop("patch")
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The tracked records of each wanted ``link``, and at most a stray other one that shares a hash."""
+        links, schema = KeySet(keyed.with_hash(wanted, "link")), _versioned(schemas.TRACKED_MASTER)
+        if not self._versions.current:
+            return links.filter(keyed.with_hash(self.read_tracked(), "link")).drop(keyed.HASH)
+        searches = [(links, self.partitions())]
+        if links.needs_shuffle():
+            dormant = self.partitions(DORMANT)
+            searches = [(links, self.partitions(OPEN, PATCH)), (links.within(dormant), dormant)]
+        records = union_all([keys.lookup(partitions, schema) for keys, partitions in searches])
+        return _newest_per_link(records) if self.partitions(PATCH) else records.drop("written_in")
+
+    def publish(self, master: DataFrame, source: str = DEFAULT_SOURCE, **facts: Any) -> None:
+        """Replace the history whole. ``master`` may be derived from ``read()``."""
+        days = dict(master.groupBy("last_seen").count().collect())
+        total, newest = sum(days.values()), max(filter(None, days), default=None)
+        still_open = days[newest] if newest else 0
+        written = self._write(master, _kind(newest), {OPEN: still_open, DORMANT: total - still_open})
+        self._publish(written, source, total, lineage=uuid.uuid4().hex, **facts)
+
+    def merge(self, known: DataFrame, added: DataFrame, source: str = DEFAULT_SOURCE) -> None:
+        """Publish new tracked records of ``known`` links and of ``added`` ones, folding in the patches.
+
+        The first merge into a plain table lays all of it out, and drops its rows without a link.
+        """
+        changed = known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+        if self.partitions(PATCH):
+            patched = self._patches(schemas.TRACKED_MASTER).withColumn("is_new", F.lit(False))
+            changed = _newest_per_link(self._stamped(changed).unionByName(patched))
+        changed, found = materialize_observed(
+            changed, "records", rows=F.count("*"), new=F.count_if("is_new"), days=F.collect_set("last_seen")
+        )
+        changed = changed.drop("is_new").withColumn("kind", _kind(max(found["days"], default=None)))
+        sizes = {OPEN: found["rows"], DORMANT: 0 if len(found["days"]) == 1 else found["rows"]}
 
-    def _base(self, schema: StructType) -> DataFrame:
         if self._versions.current:
-            folder = self._versions.current.folders[0]
-            if buckets := self._stored_buckets():
-                return read_bucketed(self._spark, folder, schema, "link", buckets)
-            return read_parquet(self._spark, folder, schema)
+            changed, stale, sizes[PATCH] = self._supersede(changed, found["rows"])
+            before, total = keyed.read_partitions(self._spark, list(stale), schemas.TRACKED_MASTER), self._total()
+            sizes[DORMANT] += sum(stale.values())
+        else:
+            before, stale = self.read_tracked().where(F.col("link") != ""), {}
+            total = before.count()
+            sizes[DORMANT] += total
+        rest = before.join(changed, "link", "left_anti").withColumn("kind", F.lit(DORMANT))
+        written = self._write(changed.unionByName(rest), F.col("kind"), sizes)
+        untouched = [partition for partition in self.partitions(OPEN, DORMANT) if partition not in stale]
+        self._publish(untouched + written, source, total + found["new"])
+
+    def upsert(self, records: DataFrame, links: int, new_links: int, source: str = DEFAULT_SOURCE) -> None:
+        """Add a patch with the tracked records of at most ``links`` links to a published history.
+
+        This writes nothing else, until there are more than ``max_patches`` patches to merge.
+        """
+        written = self._write(records, F.lit(PATCH), {PATCH: links})
+        self._publish(self.partitions() + written, source, self._total() + new_links)
+        if len({patch.folder.rpartition("/")[0] for patch in self.partitions(PATCH)}) > self.max_patches:
+            nothing = empty_table(self._spark, schemas.TRACKED_MASTER)
+            self.merge(nothing, nothing, source)
+
+    def _supersede(self, changed: DataFrame, count: int) -> tuple[DataFrame, dict[Partition, int], int]:
+        """Decide which partitions to replace, and mark the changed records that must stay in a patch.
+
+        Also gives the unchanged records in each partition to replace, and the changed ones in all others.
+        """
+        hashed = keyed.with_hash(changed, "link")
+        links = KeySet(hashed)
+        hits = links.holders(self.partitions(OPEN, DORMANT))
+        sizes = keyed.partition_sizes(self._spark, list(hits))
+        stale = {part: size - hits[part] for part, size in sizes.items() if hits[part] >= self.stale_share * size}
+        kept = [part for part in hits if part not in stale]
+        if not stale and count < self.stale_share * self.partition_rows:
+            return changed.withColumn("kind", F.lit(PATCH)), stale, count
+        marked = hashed.join(links.held_in(kept).withColumn("overrides", F.lit(PATCH)), keyed.HASH, "left")
+        marked = marked.withColumn("kind", F.coalesce("overrides", "kind")).select(*changed.columns)
+        return marked, stale, sum(hits[part] for part in kept)
+
+    def _total(self) -> int:
+        return self.manifest()["total_jobs"]
+
+    def _patches(self, schema: StructType) -> DataFrame:
+        return keyed.read_partitions(self._spark, self.partitions(PATCH), _versioned(schema))
+
+    def _plain(self, schema: StructType) -> DataFrame:
         plain = str(self._versions.root) if self._versions.holds_plain_files() else self._seed
         if plain is None:
             return empty_table(self._spark, schema)
@@ -95,48 +198,17 @@ class MasterStore:
             raise CorruptMasterError(f"{plain} lacks the columns {', '.join(missing)}")
         return read_parquet(self._spark, plain, schema)
 
-    def publish(self, master: DataFrame, source: str = DEFAULT_SOURCE) -> None:
-        """Replace the history whole. ``master`` may be derived from ``read()``."""
-        self._write(self._by_bucket(master), source)
+    def _stamped(self, records: DataFrame) -> DataFrame:
+        return records.withColumn("written_in", F.lit(self._versions.current.number + 1))
 
-    def publish_merge(self, known: DataFrame, added: DataFrame, source: str = DEFAULT_SOURCE) -> None:
-        """Like ``publish``, for ``known`` rows that come from ``read()`` and so need no shuffle."""
-        if self.buckets == self._stored_buckets():
-            self._write(known.unionByName(self._by_bucket(added)), source)
-        else:
-            self.publish(known.unionByName(added), source)
-
-    def upsert(self, records: DataFrame, new_links: int, source: str = DEFAULT_SOURCE) -> None:
-        """Replace or add tracked records in a published history, writing only those.
+    def _write(self, records: DataFrame, kind: Column, sizes: Mapping[str, int]) -> list[Partition]:
+        slots = {name: keyed.slots_for(size, self.partition_rows) for name, size in sizes.items()}
+        rows = self._stamped(records).withColumn("kind", kind)
+        return keyed.write_partitions(rows, "link", slots, self._versions.new_folder())
 
-        More than ``max_patches`` patches are merged into one. The whole history is rewritten only
-        once that one is half its size, so over time the writes stay in proportion to the changes.
-        """
-        current, patch = self._versions.current, self._versions.new_folder()
-        records.write.parquet(patch)
-        facts = {"buckets": self._stored_buckets(), **_manifest(source, current.facts["total_jobs"] + new_links)}
-        self._versions.publish([*current.folders, patch], **facts)
-
-        base, *patches = self._versions.current.folders
-        if len(patches) > self.max_patches:
-            merged, folder = self._newest_records(patches, schemas.TRACKED_MASTER), self._versions.new_folder()
-            if 2 * merged.count() > facts["total_jobs"]:
-                self.publish(self.read_tracked(), source)
-            else:
-                merged.write.parquet(folder)
-                self._versions.publish([base, folder], **facts)
-
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.buckets, "link") if self.buckets else rows
-
-    def _write(self, master: DataFrame, source: str) -> None:
-        folder = self._versions.new_folder()
-        if self.buckets:
-            write_bucketed(master, folder, "link", self.buckets)
-        else:
-            master.write.parquet(folder)
-        total = read_parquet(self._spark, folder, schemas.MASTER).count()
-        self._versions.publish([folder], buckets=self.buckets, **_manifest(source, total))
+    def _publish(self, partitions: Sequence[Partition], source: str, total: int, **facts: Any) -> None:
+        facts = {"lineage": self.manifest().get("lineage", uuid.uuid4().hex), **_manifest(source, total), **facts}
+        self._versions.publish([partition.folder for partition in partitions], **facts)
 
 
 def existing_master(spark: SparkSession, location: str, seed: str | None = None) -> MasterStore:
@@ -153,29 +225,44 @@ def read_existing_master(spark: SparkSession, location: str) -> DataFrame:
 
 def export_master(master: DataFrame, location: str, source: str = DEFAULT_SOURCE) -> None:
     """Publish the history as JSON lines, for a warehouse to load."""
-    spark = master.sparkSession
-    versions = VersionedFolder(spark, location)
+    versions, written = VersionedFolder(master.sparkSession, location), Observation()
     folder = versions.new_folder()
-    write_json_lines(master.selectExpr(*schemas.MASTER.names), folder)
-    versions.publish([folder], **_manifest(source, spark.read.text(folder).count()))
+    write_json_lines(master.selectExpr(*schemas.MASTER.names).observe(written, F.count("*").alias("rows")), folder)
+    versions.publish([folder], **_manifest(source, written.get["rows"]))
+
+
+class HistoryDocument(NamedTuple):
+    """Every job of a one-document history with its ``position``, and what its metadata declares."""
+
+    jobs: DataFrame
+    source: str | None
+    declared_jobs: int | None
+
+
+def read_history_document(spark: SparkSession, path: str) -> HistoryDocument:
+    """Read a single file of any size that holds an object with a ``jobs`` array and perhaps ``metadata``."""
+    try:
+        parts = read_large_document(spark, path, schemas.MASTER_DOCUMENT)
+    except CorruptDocumentError as error:
+        raise CorruptMasterError(f"{path} is no history document: {error}") from error
+
+    def last(name: str) -> Column:
+        return F.max_by(f"metadata.{name}", F.when(F.col(f"metadata.{name}").isNotNull(), F.col("position")))
+
+    arrays, *declared = parts.agg(F.count("jobs.link"), last("source"), last("total_jobs").try_cast("long")).first()
+    if not arrays:
+        raise CorruptMasterError(f"{path} has no jobs array")
+    return HistoryDocument(parts.select("position", F.inline("jobs")), *declared)
 
 
 def import_master(spark: SparkSession, location: str) -> DataFrame:
-    """Read a history from JSON: an export, a folder of JSON lines, or one document.
+    """Read a history from JSON: an export, a folder of JSON lines, or a single file that is one document.
 
-    A single file is taken for a document with a ``jobs`` array. It cannot be split, so it suits
-    a one-time migration. Corrupt JSON fails the job that reads it.
+    Corrupt JSON fails the job that reads it.
     """
     versions = VersionedFolder(spark, location)
-    if not versions.root.is_file():
-        records = read_json_lines(spark, versions.current.folders or [location], schemas.MASTER)
-        no_record = F.raise_error(f"{location} holds a line that is no history record")
-        return records.withColumn("link", F.coalesce("link", no_record))
-    text = spark.read.text(location, wholetext=True)
-    if text.isEmpty():
-        raise CorruptMasterError(f"{location} is empty")
-    jobs = F.coalesce(
-        parse_json("value", schemas.MASTER_DOCUMENT)["jobs"],
-        F.raise_error(f"{location} is no well-formed document with a jobs array"),
-    )
-    return text.select(F.inline(jobs))
+    if versions.root.is_file():
+        return read_history_document(spark, location).jobs.drop("position")
+    records = read_json_lines(spark, versions.current.folders or [location], schemas.MASTER)
+    no_record = F.raise_error(f"{location} holds a line that is no history record")
+    return records.withColumn("link", F.coalesce("link", no_record))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from vacancylens.sources.filesystem import TemporaryFolder
 
@@ -55,3 +55,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_observed(rows: DataFrame, purpose: str, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and the named aggregates of the rows, taken while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), purpose)
+    return stored, observation.get

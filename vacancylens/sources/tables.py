@@ -14,6 +14,9 @@ from vacancylens.vocabulary import Phrase
 # A vocabulary travels with every task, so a table beyond this size is taken for a mistake.
 MAX_PHRASES = 200_000
 
+# Phrases, or the location of a table of them.
+Vocabulary = Sequence[Phrase] | str
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets Spark drop every join against it while planning."""
@@ -53,6 +56,10 @@ def read_vocabulary(spark: SparkSession, path: str) -> list[Phrase]:
     return sorted({Phrase(*row) for row in rows})
 
 
+def load_vocabulary(spark: SparkSession, vocabulary: Vocabulary) -> Sequence[Phrase]:
+    return read_vocabulary(spark, vocabulary) if isinstance(vocabulary, str) else vocabulary
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds each input table as ``<name>.parquet``."""

@@ -1,31 +1,53 @@
 """The published star schema: staging, one fact table and two bridges."""
 
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from vacancylens import schemas
+from vacancylens.functions.titles import job_role
+from vacancylens.operators.quality import staging_tallies
 from vacancylens.operators.star import StarSchema
 from vacancylens.sources.tables import read_parquet
 from vacancylens.sources.versions import VersionedFolder
+from vacancylens.vocabulary import ALL_ROLES
 
 STAGING_TABLE = "stg_jobs"
 STAR_TABLES = ("fact_job_postings", "dim_job_technologies", "dim_job_requirements")
 _REPLACED_IDS = "replaced_ids"
+_ROLE = "job_role"
 
-_SCHEMAS = {
-    STAGING_TABLE: schemas.STAGING,
-    **dict(zip(STAR_TABLES, (schemas.FACT, schemas.TECHNOLOGY_BRIDGE, schemas.REQUIREMENT_BRIDGE))),
+_STAR_SCHEMAS = dict(zip(STAR_TABLES, (schemas.FACT, schemas.TECHNOLOGY_BRIDGE, schemas.REQUIREMENT_BRIDGE)))
+_STORED_SCHEMAS = {
+    STAGING_TABLE: schemas.STORED_STAGING,
     _REPLACED_IDS: schemas.record(job_id=schemas.STRING),
+    **{
+        name: schema if _ROLE in schema.names else schemas.record(schema, **{_ROLE: schemas.STRING})
+        for name, schema in _STAR_SCHEMAS.items()
+    },
 }
 
+# From vacancies with their ``link`` and ``resolved_url``, to the same with further requirements added.
+MoreRequirements = Callable[[DataFrame], DataFrame]
+
+
+def _tallies() -> list[Column]:
+    days = {"first_seen": F.min("first_seen"), "last_seen": F.max("last_seen")}
+    return [*staging_tallies(), *(day.cast("string").alias(name) for name, day in days.items())]
+
 
 class Warehouse:
     """All tables at one location. They share a manifest, so readers see them change together.
 
     A version is one full build followed by any number of patches. A patch holds the ids of the
     vacancies that it replaces and their new rows, so an upsert writes only what changed.
+
+    The fact table and both bridges have a folder per role, and the facts are sorted by city, so the
+    dashboard's filters skip files and row groups.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -35,56 +57,91 @@ class Warehouse:
     def is_built(self) -> bool:
         return bool(self._versions.current)
 
+    def version(self) -> int:
+        return self._versions.current.number
+
+    def manifest(self) -> Mapping[str, Any]:
+        """The ``tallies`` of staging, and the facts that the last writer recorded."""
+        return self._versions.current.facts
+
     def patches(self) -> int:
         """The number of upserts since the last full build. Each costs readers one anti-join."""
         return len(self._versions.current.folders[1:])
 
     def staging(self) -> DataFrame:
-        return self._table(STAGING_TABLE)
-
-    def star(self) -> StarSchema:
-        """The published tables, or three plain Parquet folders that another tool wrote here."""
-        if self.is_built():
-            return StarSchema(*map(self._table, STAR_TABLES))
-        root = self._versions.root
-        return StarSchema.conformed(*(self._spark.read.parquet(f"{root}/{t}") for t in STAR_TABLES))
-
-    def rebuild(self, staging: DataFrame, more_requirements: DataFrame | None = None) -> None:
-        """Replace every table with the model of ``staging``, and any further rows of the requirement bridge."""
-        self._versions.publish([self._write(staging, {}, more_requirements)])
-
-    def upsert(self, job_ids: DataFrame, staging: DataFrame) -> None:
+        return self._table(self._versions.current.folders, STAGING_TABLE)
+
+    def star(self, role: str | None = None) -> StarSchema:
+        """The published tables, or three plain Parquet folders that another tool wrote here.
+
+        With a ``role``, all three hold only the vacancies of that role.
+        """
+        wanted = None if role in (None, ALL_ROLES) else F.col(_ROLE) == role
+        if not self.is_built():
+            star = StarSchema.conformed(*(self._spark.read.parquet(f"{self._versions.root}/{t}") for t in STAR_TABLES))
+            return star if wanted is None else star.restricted_to(star.fact.where(wanted))
+        tables = (self._table(self._versions.current.folders, name) for name in STAR_TABLES)
+        chosen = (rows if wanted is None else rows.where(wanted) for rows in tables)
+        return StarSchema(*(rows.selectExpr(*schema.names) for rows, schema in zip(chosen, _STAR_SCHEMAS.values())))
+
+    def period(self) -> DataFrame:
+        """Rows whose ``first_seen`` and ``last_seen`` span those of all vacancies. No table of ours is read."""
+        if not self.is_built():
+            return self.star().fact
+        tallies = self.manifest()["tallies"]
+        days = (F.lit(tallies[name]).cast("date").alias(name) for name in ("first_seen", "last_seen"))
+        return self._spark.sql("VALUES (0)").select(*days)
+
+    def rebuild(self, staging: DataFrame, more_requirements: MoreRequirements | None = None, **facts: Any) -> None:
+        """Replace every table with the model of ``staging``, whose tallies are taken while it is written."""
+        observed = Observation()
+        folder = self._write(staging.observe(observed, *_tallies()), more_requirements)
+        self._versions.publish([folder], tallies=observed.get, **facts)
+
+    def upsert(
+        self, job_ids: DataFrame, staging: DataFrame, more_requirements: MoreRequirements | None = None, **facts: Any
+    ) -> None:
         """In every table, replace the rows of ``job_ids`` with the model of ``staging``."""
-        patch = self._write(staging, {_REPLACED_IDS: job_ids.select("job_id")})
-        self._versions.publish([*self._versions.current.folders, patch])
+        folders = [*self._versions.current.folders, self._write(staging, more_requirements, job_ids)]
+        tallies = self._table(folders, STAGING_TABLE).agg(*_tallies()).first().asDict()
+        self._versions.publish(folders, tallies=tallies, **facts)
+
+    def confirm(self, **facts: Any) -> None:
+        """Record new facts about the unchanged tables."""
+        if any(self.manifest().get(name) != value for name, value in facts.items()):
+            self._versions.publish(self._versions.current.folders, **{**self.manifest(), **facts})
 
-    def _read(self, folders: tuple[str, ...], table: str) -> DataFrame:
-        return read_parquet(self._spark, [f"{f}/{table}" for f in folders], _SCHEMAS[table])
+    def _read(self, folders: Sequence[str], table: str) -> DataFrame:
+        return read_parquet(self._spark, [f"{folder}/{table}" for folder in folders], _STORED_SCHEMAS[table])
 
-    def _table(self, table: str) -> DataFrame:
-        folders = self._versions.current.folders
+    def _table(self, folders: Sequence[str], table: str) -> DataFrame:
         rows = self._read(folders[:1], table)
         for patch in folders[1:]:
-            unchanged = rows.join(self._read((patch,), _REPLACED_IDS), "job_id", "left_anti")
-            rows = unchanged.unionByName(self._read((patch,), table))
+            unchanged = rows.join(self._read([patch], _REPLACED_IDS), "job_id", "left_anti")
+            rows = unchanged.unionByName(self._read([patch], table))
         return rows
 
     def _write(
-        self, staging: DataFrame, extra: dict[str, DataFrame], more_requirements: DataFrame | None = None
+        self, staging: DataFrame, more_requirements: MoreRequirements | None, replaced: DataFrame | None = None
     ) -> str:
-        """Write staging once; the other tables are shuffle-free scans of it, run side by side."""
+        """Write staging once; the other tables are scans of it, run side by side."""
         folder = self._versions.new_folder()
         staging.write.parquet(f"{folder}/{STAGING_TABLE}")
-        star = StarSchema.from_staging(self._read((folder,), STAGING_TABLE))
-        if more_requirements is not None:
-            star = star._replace(requirements=star.requirements.unionByName(more_requirements))
-        tables = dict(zip(STAR_TABLES, star)) | extra
-        with ThreadPoolExecutor(len(tables)) as pool:
+        staged = self._read([folder], STAGING_TABLE)
+        fact, technologies, requirements = StarSchema.from_staging(staged, _ROLE)
+        if more_requirements:
+            role, link = job_role("job_title").alias(_ROLE), F.col("job_link").alias("link")
+            more = more_requirements(staged.select("job_id", role, link, "resolved_url"))
+            requirements = requirements.unionByName(more.select(*requirements.columns))
+
+        tables = zip(STAR_TABLES, (fact.sortWithinPartitions(_ROLE, "location"), technologies, requirements))
+        writers = {name: rows.write.partitionBy(_ROLE) for name, rows in tables}
+        if replaced is not None:
+            writers[_REPLACED_IDS] = replaced.select("job_id").write
+        with ThreadPoolExecutor(len(writers)) as pool:
             writes = [
-                pool.submit(
-                    inheritable_thread_target(self._spark)(rows.write.parquet), f"{folder}/{name}"
-                )
-                for name, rows in tables.items()
+                pool.submit(inheritable_thread_target(self._spark)(writer.parquet), f"{folder}/{name}")
+                for name, writer in writers.items()
             ]
         for write in writes:
             write.result()

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from vacancylens import schemas
 from vacancylens.operators.enrichment import enrich_postings
 from vacancylens.operators.history import REFRESHED, drop_keyless, group_by_link
-from vacancylens.operators.relational import broadcast_if_small
 from vacancylens.sources.master import MasterStore
-from vacancylens.sources.scratch import materialize, scratch_scope
-from vacancylens.sources.tables import read_pages
+from vacancylens.sources.pages import PageStore
+from vacancylens.sources.scratch import materialize, materialize_observed, scratch_scope
 from vacancylens.streaming.runtime import start_stream
 from vacancylens.vocabulary import DEFAULT_VOCABULARY, Phrase
 
@@ -48,7 +47,7 @@ def apply_seen(records: DataFrame) -> DataFrame:
     return records.where(changed).withColumns(updates).selectExpr(*schemas.TRACKED_MASTER.names)
 
 
-def _first_records(unseen: DataFrame, pages: DataFrame, vocabulary: Sequence[Phrase]) -> DataFrame:
+def _first_records(unseen: DataFrame, pages: PageStore, vocabulary: Sequence[Phrase]) -> DataFrame:
     """Enriched records of new links, with the fields that ``apply_seen`` fills still empty."""
     empty = ("last_seen", *REFRESHED, *schemas.SET_BY.values())
     blanks = {name: F.lit(None).cast(schemas.TRACKED_MASTER[name].dataType) for name in empty}
@@ -59,7 +58,8 @@ def _first_records(unseen: DataFrame, pages: DataFrame, vocabulary: Sequence[Phr
 class LiveHistory:
     """Publishes a new version of the history at ``location`` after every batch of sightings.
 
-    A batch writes only the records that it adds or changes, and reads pages only if a link is new.
+    A batch reads only the partitions that hold its links, and writes only the records that it adds or
+    changes. If ``pages`` is a ``PageStore``, it reads only the pages of its new links.
     The history never expires, so it is its own state: there is no watermark and no state store.
     """
 
@@ -90,13 +90,14 @@ class LiveHistory:
         if not store.manifest():
             store.publish(drop_keyless(store.read_tracked()))
         with scratch_scope():
-            # For a small batch the semi-join is a filter on the scan, and the history is not shuffled.
-            touched = broadcast_if_small(arrivals.select("link").distinct())
-            stored = store.read_tracked().join(touched, "link", "left_semi").select("link", F.struct("*").alias("stored"))
-            links = materialize(summarize_arrivals(arrivals).join(stored, "link", "left"), "arrivals")
-            unseen = links.where(F.col("stored.link").isNull())
-            patch = apply_seen(links.where(F.col("stored.link").isNotNull()).select("stored.*", "seen"))
-            if new_links := unseen.count():
-                pages = read_pages(self._spark, self._pages)
-                patch = patch.unionByName(apply_seen(_first_records(unseen, pages, self._vocabulary)))
-            store.upsert(patch, new_links, store.source())
+            sighted = materialize(summarize_arrivals(arrivals), "arrivals")
+            stored = store.lookup(sighted).select("link", F.struct("*").alias("stored"))
+            is_new = F.col("stored.link").isNull()
+            links, found = materialize_observed(
+                sighted.join(stored, "link", "left"), "links", links=F.count("*"), new_links=F.count_if(is_new)
+            )
+            patch = apply_seen(links.where(~is_new).select("stored.*", "seen"))
+            if found["new_links"]:
+                pages = PageStore(self._spark, self._pages)
+                patch = patch.unionByName(apply_seen(_first_records(links.where(is_new), pages, self._vocabulary)))
+            store.upsert(patch, **found, source=store.source())

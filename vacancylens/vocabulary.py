@@ -206,10 +206,20 @@ TECHNOLOGY_PARTS = {
 # Those phrases that hide inside everyday words ("digital", "Welt") and so count only on their own.
 WHOLE_WORD_PARTS = ("git", "aws", "rds", "glue", "iam", "vpc", "etl", "elt", "ml", "rag")
 
+# The German name of each language that advertisements tend to ask for, and the English one.
+LANGUAGE_NAMES = {
+    "Deutsch": "German", "Englisch": "English", "Französisch": "French", "Italienisch": "Italian",
+    "Spanisch": "Spanish",
+}
+
 DEFAULT_VOCABULARY = tuple(
     Phrase(TECHNOLOGY_KIND, label, part, part in WHOLE_WORD_PARTS)
     for label, parts in TECHNOLOGY_PARTS.items()
     for part in parts
+) + tuple(
+    Phrase("language", label, word.lower(), whole_word=True)
+    for label, english in LANGUAGE_NAMES.items()
+    for word in (label, f"{label}kenntnisse", english)
 )
 REQUIREMENT_PHRASES = tuple(
     Phrase("requirement", flag, part) for flag, parts in REQUIREMENT_PARTS.items() for part in parts
