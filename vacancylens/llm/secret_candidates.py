@@ -9,10 +9,9 @@ from typing import NamedTuple
 # How the keys of widely used services begin.
 KEY_PREFIXES = ("-----BEGIN", "AIza", "AKIA", "eyJ", "ghp_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-")
 
-# Words that announce a credential, and words that announce another kind of random string.
-SECRET_WORDS = frozenset("""
-    apikey auth authorization bearer credential credentials key pass passphrase passwd password pwd secret token
-""".split())
+# Words that announce a password, any credential, and another kind of random string.
+PASSWORD_WORDS = frozenset("pass passphrase passwd password pwd".split())
+SECRET_WORDS = PASSWORD_WORDS.union("apikey auth authorization bearer credential credentials key secret token".split())
 HARMLESS_WORDS = frozenset("""
     build checksum commit digest etag fingerprint guid hash id integrity md public request revision sha trace uuid
 """.split())
@@ -42,6 +41,7 @@ _WITHOUT_AN_END = (
     rf"(?:{_LINE_BREAK}[A-Za-z-]++: [^\n\\]*+)*+(?:(?:{_LINE_BREAK}| )?[A-Za-z0-9+/=]{{16,}}+)*+"
     rf"(?:{_LINE_BREAK}[A-Za-z0-9+/=]++(?! ))?"
 )
+_ASSIGNMENT = r"[=:]={0,2}+(?!//)>?+[ \t]*+"
 _QUOTED = "|".join(rf"{quote}{{1,3}}+(?=((?:[^{quote}\\\n]++|\\.)++){quote})" for quote in "\"'`")
 # The last two letters rule out most words before the whole ones are tried.
 _AFTER_A_SECRET_WORD = "(?i:(?<=(?:{}) )(?:{}))".format(
@@ -55,8 +55,9 @@ _BARE = rf"(?:[^\s{_STOPS}]++|[{_STOPS}]++(?=\S)(?![\w.-]++(?: \w++)?=))++"
 _RULES = {
     "private_key": re.compile(f"({_KEY_LINE.format('BEGIN')}(?:{_UP_TO_ITS_END}|{_WITHOUT_AN_END}))"),
     "url_password": re.compile(r"://[^\s:/@]*+:([^\s/]+)@"),
-    "quoted_value": re.compile(rf'[=:]>?[ \t]*+(?!""[^"]|\'\'[^\'])(?:{_QUOTED}|\\"(?=([^"\n]+)\\"))'),
-    "bare_value": re.compile(rf"""[=:](?!//)>?[ \t]*+\\?["'`]*+({_BARE})"""),
+    "quoted_value": re.compile(rf'{_ASSIGNMENT}(?!""[^"]|\'\'[^\'])(?:{_QUOTED}|\\"(?=([^"\n]+)\\"))'),
+    "element_value": re.compile(r">([^<>\s]++)</"),
+    "bare_value": re.compile(rf"""{_ASSIGNMENT}\\?["'`]*+({_BARE})"""),
     "announced_value": re.compile(rf""" {_AFTER_A_SECRET_WORD}(?:is )?+["'`]*+({_BARE})"""),
     "random_token": re.compile(r"([A-Za-z0-9_+/-]{20,}+(?:\.[A-Za-z0-9_-]{10,}+)*+={0,2})"),
 }
@@ -84,6 +85,7 @@ class Features(NamedTuple):
     in_url: float
     settings_path: float
     sample_path: float
+    password_word_before: float
     secret_word_before: float
     harmless_word_before: float
     nearer_word_before: float
@@ -128,6 +130,7 @@ def describe(text: str, path: str | None, start: int, end: int) -> Features:
         in_url=text[start - 1 : start] + text[end : end + 1] == ":@",
         settings_path=bool(path_words & SETTINGS_PATH_WORDS),
         sample_path=bool(path_words & SAMPLE_PATH_WORDS),
+        password_word_before=_nearness(before, PASSWORD_WORDS),
         secret_word_before=_nearness(before, SECRET_WORDS),
         harmless_word_before=_nearness(before, HARMLESS_WORDS),
         nearer_word_before=_nearness(before, SECRET_WORDS) - _nearness(before, HARMLESS_WORDS),

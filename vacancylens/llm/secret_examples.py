@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from vacancylens.llm.invented import Inventor
-from vacancylens.llm.secret_candidates import DICTIONARY, HARMLESS_WORDS, KEY_PREFIXES, SECRET_WORDS
+from vacancylens.llm.secret_candidates import DICTIONARY, HARMLESS_WORDS, KEY_PREFIXES, PASSWORD_WORDS, SECRET_WORDS
 
 _BASE62 = string.ascii_letters + string.digits
 _SETTINGS_PATHS = (".env", "config/prod.yml", "deploy/secrets.json", "app/settings.py")
@@ -36,17 +36,19 @@ def _secret(invent: Inventor) -> tuple[tuple[str, str], str, tuple]:
         invent.code(_BASE62, 3, 5) + invent.code(string.digits + "!#$%*&;", 1, 2) + invent.code(_BASE62, 1),
         invent.pick(invent.word(), invent.word().title()) + invent.digits(1, 4) + invent.pick("", "!"),
     )
-    passphrase = invent.pick(" ".join(invent.word() + invent.word() for _ in range(4)), f"{password} {invent.code(_BASE62, 6)}")
+    words = " ".join(invent.word() + invent.word() for _ in range(4))
+    weak = invent.pick(invent.word() + invent.word(), invent.code(string.ascii_lowercase + "@$!", 3, 9))
+    passphrase = invent.pick(words, f"{password} {invent.code(_BASE62, 6)}")
     options = [
         (_announced(invent, SECRET_WORDS), _random_string(invent), anywhere),
         (_announced(invent, SECRET_WORDS), invent.pick(password, password, password, service_key), anywhere),
-        (_announced(invent, SECRET_WORDS, quotes="\"'"), passphrase, anywhere),
+        (_announced(invent, PASSWORD_WORDS, quotes="\"'"), invent.pick(passphrase, weak, weak), anywhere),
         (_announced(invent, frozenset(DICTIONARY) | HARMLESS_WORDS), invent.pick(service_key, private_key), anywhere),
         (("", ""), invent.pick(service_key, service_key, private_key), anywhere),
         (_in_url(invent), password, anywhere),
         (_announced(invent, frozenset([invent.word()])), _random_string(invent), _SETTINGS_PATHS),
     ]
-    return invent.choices(options, [6, 8, 1, 2, 3, 2, 1])[0]
+    return invent.choices(options, [6, 8, 4, 2, 3, 2, 1])[0]
 
 
 def _private_key(invent: Inventor) -> str:
@@ -80,16 +82,17 @@ def _lookalike(invent: Inventor) -> tuple[tuple[str, str], str, tuple]:
         invent.pick(invent.digits(1, 6), invent.hex(1, 7), f"+{invent.digits(1, 2)}", invent.prose(2, 9)),
     )
     setting = invent.pick(*words, words[0].title(), " ".join(words).capitalize(), invent.digits(1, 3), *"-*?")
+    unquoted = invent.pick(invent.prose(1, 1).strip(), invent.word(), invent.fill("##%", "#.#", f"{invent.word()}[#"))
     options = [
         (_announced(invent, HARMLESS_WORDS), _random_string(invent), anywhere),
         (_announced(invent, SECRET_WORDS), invent.pick(placeholder, placeholder, setting), anywhere),
-        (_announced(invent, SECRET_WORDS, quotes=[""]), invent.prose(1, 1).strip(), anywhere),
+        (_announced(invent, SECRET_WORDS, quotes=[""]), unquoted, anywhere),
         (_announced(invent, frozenset(DICTIONARY) - SECRET_WORDS), invent.pick(placeholder, ordinary), anywhere),
         (("", ""), invent.pick(placeholder, ordinary, _random_string(invent)), elsewhere),
         (_in_url(invent), invent.pick("password", "pass", "secret", placeholder), anywhere),
         (_announced(invent, frozenset([invent.word()])), invent.pick(_random_string(invent), ordinary), elsewhere),
     ]
-    return invent.choices(options, [4, 7, 1, 4, 3, 1, 4])[0]
+    return invent.choices(options, [4, 8, 2, 4, 3, 1, 4])[0]
 
 
 def _random_string(invent: Inventor) -> str:
