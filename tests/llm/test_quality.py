@@ -27,7 +27,7 @@ LABELS = "doc_id long, quality int"
 
 def labelled_text(number: int) -> tuple[str, int]:
     words = prose(number, 30 + number % 70).split()
-    junk = [" ".join(words).upper(), "### ".join(words), " ".join(words[:2] * 30), " ".join(map(str, range(number, 900)))]
+    junk = [" ".join(words).upper(), "### ".join(words), " ".join(words[:2] * 30), str([*range(number, 900)])]
     return (junk[number % 8], 0) if number % 8 < len(junk) else (" ".join(words).capitalize() + ".", 1)
 
 
@@ -70,7 +70,7 @@ def test_statistics_worked_out_by_hand(spark):
 
 
 def test_every_path_of_a_tree_is_a_rule():
-    nodes = {"feature": [0, 0, 0, 0, 0], "threshold": [9, 0, 20, 0, 0], "left": [1, 1, 3, 3, 4], "right": [2, 1, 4, 3, 4]}
+    nodes = {"feature": [0] * 5, "threshold": [9, 0, 20, 0, 0], "left": [1, 1, 3, 3, 4], "right": [2, 1, 4, 3, 4]}
     forest = Forest(np.array([0, 0]), **{name: np.array(values) for name, values in nodes.items()}, positive_share=None)
     limits = [(-math.inf, 9), (9, 20), (9, math.inf), (20, math.inf)]
     assert extract_rules(forest) == [(Condition("characters", *pair),) for pair in limits]

@@ -87,8 +87,7 @@ def train_rules(
     smoothed share of label 1, which is one half without any example.
     """
     usable = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label"))
-    usable = usable.dropna().where(F.col("label").isin(0, 1)).distinct()
-    chosen = broadcast_if_small(usable.orderBy(F.xxhash64("id"), "id", "label").limit(max_examples))
+    chosen = broadcast_if_small(_lowest_hashes(usable.dropna().where(F.col("label").isin(0, 1)), max_examples))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id")
     examples = store(texts.select("id", "label", text_statistics("text").alias("statistics")), "examples")
     # Repeated ids could exceed the bound. The fixed order also makes the trees independent of the input's layout.
@@ -154,6 +153,13 @@ def keep_good(docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD
     return score_quality(docs, model, text, verdict).where(F.col(verdict)["score"] >= threshold).drop(verdict)
 
 
+def _lowest_hashes(labels: DataFrame, count: int) -> DataFrame:
+    """The distinct labels whose ids hash lowest. A generous threshold first spares the final task most rows."""
+    ids = labels.agg(F.approx_count_distinct("id")).first()[0]
+    fraction = F.xxhash64("id") / 2.0**64 + 0.5
+    return labels.where(fraction * ids <= 2 * count + 1000).distinct().orderBy(fraction, "id", "label").limit(count)
+
+
 def _grow_rules(examples: DataFrame, settings: RuleSettings) -> list[Rule]:
     forest = RandomForestClassifier(
         numTrees=settings.trees,
