@@ -109,8 +109,9 @@ def test_the_deduplication_queries_worked_out_by_hand(spark, tmp_path):
 
     removed = sorted(queries.repeated_passages(spark, folder).collect())
     assert removed[:3] == [(1, 302, 300, 1, sha256("é")), (2, 603, 600, 2, sha256("|x|")), (3, 0, 0, 0, sha256(""))]
+    grouped = sorted(queries.near_duplicates(spark, folder).collect())
     hello = xxhash.xxh64_hexdigest(b"hello world", 42)
-    assert sorted(queries.near_duplicates(spark, folder).collect())[2:] == [(3, "0" * 16, 3), (4, hello, 4), (5, hello, 4)]
+    assert grouped[2:] == [(3, "0" * 16, 3), (4, hello, 4), (5, hello, 4)]
 
 
 def test_benchmark_overlap_equals_its_statement(spark, sample_tables):

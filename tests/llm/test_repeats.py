@@ -137,9 +137,11 @@ def test_a_run_of_one_byte_gives_no_more_fragments_than_prose():
 @pytest.mark.parametrize("length, max_bucket_fragments", [(12, 2), (200, 1024)])
 def test_periodic_stretches_equal_brute_force(spark, length, max_bucket_fragments):
     choose, units = random.Random(length), ["-", "\0", "ab", "é", "0123456", prose(1, 9), prose(2, 20)]
-    rows = [
-        (i, "".join(f"{prose(9 * i + n, 2)}{(unit * 900)[: choose.randrange(4 * length)]}" for n in range(choose.randint(1, 3))))
-        for i, unit in enumerate(units * 2 + [chr(0x100 + n) * choose.randint(1, 3) + "." for n in range(30)])
-    ]
+    units = units * 2 + [chr(0x100 + n) * choose.randint(1, 3) + "." for n in range(30)]
+
+    def stretch(unit: str) -> str:
+        return prose(choose.randrange(999), 2) + (unit * 900)[: choose.randrange(4 * length)]
+
+    rows = [(i, "".join(stretch(unit) for _ in range(choose.randint(1, 3)))) for i, unit in enumerate(units)]
     result = remove_repeats(documents(spark, rows), length, max_bucket_fragments=max_bucket_fragments).collect()
     assert removal(result) == removal_by_brute_force(rows, length)

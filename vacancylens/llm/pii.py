@@ -169,7 +169,7 @@ def _annotate(examples: Sequence[Example], max_tokens: int) -> tuple[Tokens, dic
     """The tokens of the examples, and the kind of each learnable span by its first token and end."""
     laid_out, text_starts = lay_out([text for text, _ in examples], max_tokens)
     (tokens,) = token_slabs(laid_out, max_tokens, len(laid_out))
-    first_at, last_at = ({place: number for number, place in enumerate(at.tolist())} for at in (tokens.start, tokens.end))
+    first_at, last_at = ({at: n for n, at in enumerate(places.tolist())} for places in (tokens.start, tokens.end))
     entities, reach = {}, 0
     for offset, (text, spans) in zip(text_starts, examples):
         for kind, start, end in sorted((span for span in spans if None not in span), key=lambda span: span[1:]):

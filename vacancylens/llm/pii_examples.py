@@ -73,7 +73,8 @@ def _birth_date(invent: Inventor) -> tuple[str, str]:
 
 def _address(invent: Inventor) -> tuple[str, str]:
     name, number, town = _capitalised(invent, 1, 1), invent.digits(1, 3), _capitalised(invent, 1, 1)
-    english = f"{invent.digits(1, 4)} {_capitalised(invent, 1, 2)} {invent.pick('Street', 'Avenue', 'Road', 'Lane', 'Drive')}"
+    street = invent.pick("Street", "Avenue", "Road", "Lane", "Drive")
+    english = f"{invent.digits(1, 4)} {_capitalised(invent, 1, 2)} {street}"
     continental = invent.pick(
         f"{name}{invent.pick('straße', 'strasse', 'weg', 'platz', 'gasse', 'allee')} {number}",
         f"{name}{invent.pick('straße', 'er Straße', 'str.')} {number}",

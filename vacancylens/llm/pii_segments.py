@@ -91,7 +91,7 @@ def _describe(char: str) -> tuple[int, int]:
 
 
 class _Words:
-    """Where the tokens of a text ``start`` and ``end``, and a hash of each that ignores case and which digits it has."""
+    """Where the tokens of a text ``start`` and ``end``, and a hash of each that ignores case and the digits' values."""
 
     def __init__(self, text: str):
         self.points = np.frombuffer(text.encode("utf-32-le"), np.int32)
