@@ -365,7 +365,7 @@ def test_hand_typed_names_find_the_employer_that_their_address_reveals(spark, sa
 
 def test_a_name_two_edits_away_is_no_typo(spark):
     def ads(*names: str):
-        rows = [{"link": str(n), "company": name, "title": "Analyst", "location": "Wien"} for n, name in enumerate(names)]
+        rows = [{"link": str(n), "company": name, "title": "BI", "location": "Wien"} for n, name in enumerate(names)]
         return table(spark, schemas.MASTER, rows)
 
     # Made-up employers.

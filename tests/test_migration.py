@@ -27,7 +27,7 @@ def migrate(spark, tmp_path):
     return run
 
 
-@pytest.mark.parametrize("layout", [{"indent": 4, "ensure_ascii": False}, {"separators": (",", ":"), "sort_keys": True}])
+@pytest.mark.parametrize("layout", [{"indent": 4, "ensure_ascii": False}, {"separators": ",:", "sort_keys": True}])
 def test_a_history_survives_the_trip_in_any_layout(awkward_tables, migrate, layout):
     choose, jobs = random.Random(1), read_rows(awkward_tables, "job_master")
     for job in jobs[::2]:
@@ -42,9 +42,10 @@ def test_the_last_job_of_a_link_wins_and_the_merge_continues_from_there(spark, t
     jobs = [{"link": "a", "title": "first", "last_seen": "2024-01-09"}, {"link": ""}, {}, None]
     jobs += [{"link": "No Link"}, {"link": "a", "company": "last"}, {"link": "A"}]
     metadata = '"metadata": {"source": "made-up board", "total_jobs": 99}'
-    store = migrate(f'﻿ \n{{"jobs": [{{"link": "superseded"}}], {metadata}, "\\u006aobs": {json.dumps(jobs)}}}\n')
+    store = migrate(f'\ufeff \n{{"jobs": [{{"link": "old"}}], {metadata}, "\\u006aobs": {json.dumps(jobs)}}}\n')
 
-    assert tuples(store.read(), "link", "title", "company") == [("A", None, None), ("No Link", None, None), ("a", None, "last")]
+    records = tuples(store.read(), "link", "title", "company")
+    assert records == [("A", None, None), ("No Link", None, None), ("a", None, "last")]
     assert (store.source(), store.manifest()["total_jobs"]) == ("made-up board", 3)
     assert store.manifest()["migration"] == {"declared": 99, "read": 7, "dropped": 4, "kept": 3}
 

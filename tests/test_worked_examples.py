@@ -267,13 +267,15 @@ UNUSUAL_ANSWERS = {
     "filter_relevant_titles": [(run(1), 2, 1, 0, "BI"), (run(1), 3, 1, 0, 'ML "firma": 1')],
     "audit_snapshot_files": [("repeated", "no_manifest", None, 4, 3, 1), ("extreme", "ok", 1, 1, 0, 1)]
     + [("odd parts", "no_manifest", None, 0, 0, 0)],
-    "read_snapshot_files": [("repeated", 0, None, "y", None, "a", *[None] * 9), ("extreme", 0, *[None] * 3, "d", *[None] * 9)]
+    "read_snapshot_files": [("repeated", 0, None, "y", None, "a", *[None] * 9)]
+    + [("extreme", 0, *[None] * 3, "d", *[None] * 9)]
     + [("repeated", position, *[None] * 13) for position in (1, 2, 3)],
 }
 
 DEEP = {"search_responses": [response(1, 1, 1, '{"":' * 12_000 + "1" + "}" * 12_000)]}
 DEEP_ANSWERS = {
-    "audit_response_fields": [(run(1), "$" + "." * n, "object" if n < 12_000 else "number", 1, 1) for n in range(1, 12_001)]
+    "audit_response_fields": [(run(1), "$" + "." * depth, "object", 1, 1) for depth in range(1, 12_000)]
+    + [(run(1), "$" + "." * 12_000, "number", 1, 1)]
 }
 
 FETCHES = {

@@ -3,7 +3,7 @@
 A *sighting* is a raw posting with the ``extracted_at`` of its run and a ``row_id`` that orders the
 rows of that run. A link is enriched once, when it is first seen. From then on only ``last_seen``
 and the two ``REFRESHED`` fields change, and a link that disappears stays as it was. A merge
-therefore needs only the records of the sighted links, and gives back as much of the history as it got.
+therefore needs, and gives back, only the records of the sighted links.
 """
 
 from collections.abc import Sequence
@@ -29,7 +29,7 @@ class NoSnapshotError(RuntimeError):
 
 
 class Merged(NamedTuple):
-    """The tracked history after a merge, in two parts: the links that it knew, and the new ones."""
+    """The tracked records that a merge writes: those of the known links that it saw, and the new ones."""
 
     known: DataFrame
     added: DataFrame
@@ -110,12 +110,12 @@ def _updates(sightings: DataFrame) -> DataFrame:
 
 def _apply_updates(master: DataFrame, updates: DataFrame) -> DataFrame:
     fields = [name for name in updates.columns if name in master.columns and name != "link"]
-    joined = master.join(updates.select("link", F.struct(*fields).alias("update")), "link", "left")
+    joined = master.join(updates.select("link", F.struct(*fields).alias("update")), "link")
     return joined.withColumns({name: F.coalesce(f"update.{name}", name) for name in fields}).drop("update")
 
 
 def refresh_seen(master: DataFrame, seen: DataFrame) -> DataFrame:
-    """Apply one sighting per link to the history. A null or empty value overwrites nothing.
+    """The records that are seen again, after their one sighting each. A null or empty value overwrites nothing.
 
     A history that has the tracking columns gets them updated too.
     """
@@ -133,14 +133,14 @@ def _new_records(
 def merge_snapshot(
     master: DataFrame, snapshot: DataFrame, pages: Pages, vocabulary: Sequence[Phrase]
 ) -> Merged:
-    """The tracked history after one snapshot, which has one row per link."""
-    return Merged(refresh_seen(drop_keyless(master), snapshot), _new_records(snapshot, master, pages, vocabulary))
+    """The records after one snapshot, which has one row per link."""
+    return Merged(refresh_seen(master, snapshot), _new_records(snapshot, master, pages, vocabulary))
 
 
 def merge_runs(
     master: DataFrame, sightings: DataFrame, pages: Pages, vocabulary: Sequence[Phrase]
 ) -> Merged:
-    """The tracked history after merging every run in turn, computed in one go.
+    """The records after merging every run in turn, computed in one go.
 
     Of all that the runs say about a link, only its first sighting and the last non-empty value of
     each refreshed field leave a trace. The history is therefore joined once, not once per run.
@@ -151,7 +151,7 @@ def merge_runs(
         *(F.max_by(name, set_by).alias(name) for name, set_by in schemas.SET_BY.items()),
         *(F.max(set_by).alias(set_by) for set_by in schemas.SET_BY.values()),
     )
-    return Merged(_apply_updates(drop_keyless(master), updates), _apply_updates(added, updates))
+    return Merged(_apply_updates(master, updates), _apply_updates(added, updates))
 
 
 def merge_counts(sightings: DataFrame, master: DataFrame) -> DataFrame:

@@ -145,7 +145,7 @@ def _differences(history: MasterStore, warehouse: Warehouse) -> DataFrame:
         return vacancies.filter(with_hash(rows, "job_id")).select(*rows.columns)
 
     # An unchanged record may win its vacancy back, so all records of a touched vacancy compete.
-    rivals = materialize(touched(staging_source(history.read())).selectExpr("job_link AS link"), "links")
+    rivals = touched(staging_source(history.read())).selectExpr("job_link AS link")
     return diff_staging(touched(warehouse.staging()), touched(_stage(history.lookup(rivals))))
 
 

@@ -13,7 +13,7 @@ from vacancylens.queries.presets import merge_arguments, published_warehouse
 from vacancylens.sources.scratch import scratch_folder
 from vacancylens.sources.tables import Tables
 from vacancylens.sources.warehouse import Warehouse
-from vacancylens.vocabulary import EXPERIENCE_LEVELS, LANGUAGE_CATEGORY
+from vacancylens.vocabulary import EXPERIENCE_LEVELS, technology_phrases
 
 
 def _master(spark: SparkSession, data_dir: str) -> str:
@@ -58,7 +58,7 @@ def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from search responses, and return the facts with their bridge sizes.
 
-    Language rows come from pages rather than from the history, and are not counted.
+    The bridges hold only what the history records: the job is given no language phrases.
     """
     tables = Tables(spark, data_dir)
     refreshed = daily.daily_refresh(
@@ -66,11 +66,10 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         responses=tables.path("search_responses"),
         pages=tables.path("job_pages"),
         lake=scratch_folder(spark, "lake"),
-        vocabulary=tables.path("keyword_phrases"),
+        vocabulary=technology_phrases(tables.vocabulary()),
         seed=tables.master_path(),
     )
-    formal = refreshed.star.requirements.where(F.col("requirement_category") != LANGUAGE_CATEGORY)
-    return refreshed.star._replace(requirements=formal).fact_with_bridge_sizes()
+    return refreshed.star.fact_with_bridge_sizes()
 
 
 def maintain_language_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

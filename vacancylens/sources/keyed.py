@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from vacancylens.schemas import LONG, record
 from vacancylens.sources.filesystem import Location
-from vacancylens.sources.scratch import materialize
+from vacancylens.sources.scratch import materialize_observed
 from vacancylens.sources.tables import read_parquet
 
 HASH = "key_hash"
@@ -79,13 +79,13 @@ def partition_sizes(spark: SparkSession, partitions: Sequence[Partition]) -> dic
 class KeySet:
     """Wanted keys, known by their hashes. Another key may share a hash, so join exactly on what is found.
 
-    ``rows`` has the column that ``with_hash`` adds. It is read several times and should be stored.
+    ``rows`` has the column that ``with_hash`` adds.
     """
 
     def __init__(self, rows: DataFrame):
         self._spark = rows.sparkSession
-        self._hashes = rows.select(HASH).distinct()
-        self.size = self._hashes.count()
+        self._hashes, found = materialize_observed(rows.select(HASH).distinct(), "keys", size=F.count("*"))
+        self.size = found["size"]
         self._few = [row[0] for row in self._hashes.collect()] if self.size <= MAX_PUSHED_KEYS else None
 
     def needs_shuffle(self) -> bool:
@@ -98,6 +98,10 @@ class KeySet:
             return rows.where(f"{HASH} IN ({', '.join(f'{value}L' for value in self._few)})" if self._few else "false")
         return rows.join(self._hashes if self.needs_shuffle() else F.broadcast(self._hashes), HASH, "left_semi")
 
+    def thin_out(self, rows: DataFrame) -> DataFrame:
+        """The rows without their hash, filtered unless the exact join that follows would shuffle them again."""
+        return (rows if self.needs_shuffle() else self.filter(rows)).drop(HASH)
+
     def candidates(self, partitions: Sequence[Partition]) -> list[Partition]:
         """The partitions that could hold one of the keys, judged without opening any."""
         finest = max((partition.slots for partition in partitions), default=1)
@@ -121,12 +125,12 @@ class KeySet:
 
     def within(self, partitions: Sequence[Partition]) -> "KeySet":
         """The same as a set, which may be small enough to spare the partitions a shuffle."""
-        return KeySet(materialize(self.held_in(partitions), "keys"))
+        return KeySet(self.held_in(partitions))
 
     def lookup(self, partitions: Sequence[Partition], schema: StructType) -> DataFrame:
-        """The rows with one of the hashes, read only from the partitions that hold any."""
+        """Rows among which are all with one of the keys, read only from the partitions that hold any."""
         rows = read_partitions(self._spark, list(self.holders(partitions)), record(schema, **{HASH: LONG}))
-        return self.filter(rows).drop(HASH)
+        return self.thin_out(rows)
 
 
 def _hashes(spark: SparkSession, partitions: Sequence[Partition]) -> DataFrame:

@@ -7,6 +7,7 @@ each bracket and comma of the object's own arrays and objects. A fragment is one
 parsed on its own, or a piece of the small *skeleton* around the elements.
 """
 
+import codecs
 import json
 import sys
 from collections.abc import Iterator, Mapping
@@ -35,7 +36,6 @@ MAX_SKELETON_BYTES = 64 << 20
 
 # Lines end at this byte, which never lies inside an escape or a longer character.
 _SEPARATOR = b"{"
-_BYTE_ORDER_MARK = "﻿".encode()
 _IS_MARK = np.isin(np.arange(256), list(b'"[]{},'))
 _DEPTH_STEP = np.isin(np.arange(256), list(b"[{")).astype(np.int8) - np.isin(np.arange(256), list(b"]}"))
 _EFFECTS = pa.schema(dict.fromkeys(("split", "size", "quotes", "steps_if_outside", "steps_if_inside"), pa.int64()))
@@ -93,7 +93,7 @@ def _cut_file(spark: SparkSession, path: str) -> DataFrame:
 
         # The last line has been given a separator that a sound file does not have.
         unread = [size + 1 - state.position for (size,) in file.select("_metadata.file_size").head(1)]
-        if state.in_string or state.depth != 1 or unread not in ([0], [len(_BYTE_ORDER_MARK)]):
+        if state.in_string or state.depth != 1 or unread not in ([0], [len(codecs.BOM_UTF8)]):
             raise CorruptDocumentError("it is empty, cut off or unbalanced")
         cut = partial(_cut_splits, spark.sparkContext.broadcast(states))
         return materialize(lines.mapInArrow(cut, from_arrow_schema(_PIECES)), "fragments")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vacancylens import schemas
-from vacancylens.operators.relational import keep_first, union_all
+from vacancylens.operators.relational import keep_first
 from vacancylens.sources import keyed
 from vacancylens.sources.json_lines import read_json_lines, write_json_lines
 from vacancylens.sources.keyed import KeySet, Partition
@@ -43,6 +43,19 @@ def _newest_per_link(records: DataFrame) -> DataFrame:
     return keep_first(records, ["link"], [F.desc("written_in")]).drop("written_in")
 
 
+def _overlay(records: DataFrame, patches: DataFrame) -> DataFrame:
+    return records.join(patches, "link", "left_anti").unionByName(_newest_per_link(patches))
+
+
+class _Pending(NamedTuple):
+    """The records that a merge has to place, one per link, each with its ``kind``."""
+
+    records: DataFrame
+    rows: int
+    most_dormant: int
+    new_links: int
+
+
 class MasterStore:
     """The published history at ``location``.
 
@@ -98,26 +111,24 @@ class MasterStore:
         if not self._versions.current:
             return self._plain(schema)
         records = keyed.read_partitions(self._spark, self.partitions(OPEN, DORMANT), schema)
-        if not self.partitions(PATCH):
-            return records
-        patches = self._patches(schema)
-        return records.join(patches, "link", "left_anti").unionByName(_newest_per_link(patches))
+        return _overlay(records, self._patches(schema)) if self.partitions(PATCH) else records
 
     def read_tracked(self) -> DataFrame:
         """The current history with its tracking columns. Every job that republishes it starts here."""
         return self.read(schemas.TRACKED_MASTER)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The tracked records of each wanted ``link``, and at most a stray other one that shares a hash."""
-        links, schema = KeySet(keyed.with_hash(wanted, "link")), _versioned(schemas.TRACKED_MASTER)
+        """Tracked records among which is the current one of each wanted ``link``. Join on that to pick them."""
+        links, schema = KeySet(keyed.with_hash(wanted, "link")), schemas.TRACKED_MASTER
         if not self._versions.current:
-            return links.filter(keyed.with_hash(self.read_tracked(), "link")).drop(keyed.HASH)
-        searches = [(links, self.partitions())]
+            return links.thin_out(keyed.with_hash(self.read_tracked(), "link"))
         if links.needs_shuffle():
             dormant = self.partitions(DORMANT)
-            searches = [(links, self.partitions(OPEN, PATCH)), (links.within(dormant), dormant)]
-        records = union_all([keys.lookup(partitions, schema) for keys, partitions in searches])
-        return _newest_per_link(records) if self.partitions(PATCH) else records.drop("written_in")
+            records = links.lookup(self.partitions(OPEN), schema).union(links.within(dormant).lookup(dormant, schema))
+        else:
+            records = links.lookup(self.partitions(OPEN, DORMANT), schema)
+        patches = self.partitions(PATCH)
+        return _overlay(records, links.lookup(patches, _versioned(schema))) if patches else records
 
     def publish(self, master: DataFrame, source: str = DEFAULT_SOURCE, **facts: Any) -> None:
         """Replace the history whole. ``master`` may be derived from ``read()``."""
@@ -132,28 +143,21 @@ class MasterStore:
 
         The first merge into a plain table lays all of it out, and drops its rows without a link.
         """
-        changed = known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
-        if self.partitions(PATCH):
-            patched = self._patches(schemas.TRACKED_MASTER).withColumn("is_new", F.lit(False))
-            changed = _newest_per_link(self._stamped(changed).unionByName(patched))
-        changed, found = materialize_observed(
-            changed, "records", rows=F.count("*"), new=F.count_if("is_new"), days=F.collect_set("last_seen")
-        )
-        changed = changed.drop("is_new").withColumn("kind", _kind(max(found["days"], default=None)))
-        sizes = {OPEN: found["rows"], DORMANT: 0 if len(found["days"]) == 1 else found["rows"]}
-
+        pending = self._pending(known, added)
         if self._versions.current:
-            changed, stale, sizes[PATCH] = self._supersede(changed, found["rows"])
-            before, total = keyed.read_partitions(self._spark, list(stale), schemas.TRACKED_MASTER), self._total()
-            sizes[DORMANT] += sum(stale.values())
+            records, stale, overriding = self._supersede(pending.records, pending.rows)
+            before = keyed.read_partitions(self._spark, list(stale), schemas.TRACKED_MASTER)
+            total, unchanged = self._total(), sum(stale.values())
         else:
-            before, stale = self.read_tracked().where(F.col("link") != ""), {}
-            total = before.count()
-            sizes[DORMANT] += total
-        rest = before.join(changed, "link", "left_anti").withColumn("kind", F.lit(DORMANT))
-        written = self._write(changed.unionByName(rest), F.col("kind"), sizes)
+            records, stale, overriding = pending.records, {}, 0
+            before = self.read_tracked().where(F.col("link") != "")
+            total = unchanged = before.count()
+
+        rest = before.join(pending.records, "link", "left_anti").withColumn("kind", F.lit(DORMANT))
+        sizes = {OPEN: pending.rows, DORMANT: pending.most_dormant + unchanged, PATCH: overriding}
+        written = self._write(records.unionByName(rest), F.col("kind"), sizes)
         untouched = [partition for partition in self.partitions(OPEN, DORMANT) if partition not in stale]
-        self._publish(untouched + written, source, total + found["new"])
+        self._publish(untouched + written, source, total + pending.new_links)
 
     def upsert(self, records: DataFrame, links: int, new_links: int, source: str = DEFAULT_SOURCE) -> None:
         """Add a patch with the tracked records of at most ``links`` links to a published history.
@@ -166,6 +170,21 @@ class MasterStore:
             nothing = empty_table(self._spark, schemas.TRACKED_MASTER)
             self.merge(nothing, nothing, source)
 
+    def _pending(self, known: DataFrame, added: DataFrame) -> _Pending:
+        """Store these records and those of the patches that they leave standing, counting them on the way."""
+        tallies = {"rows": F.count("*"), "days": F.collect_set("last_seen")}
+        marked = known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+        marked, merged = materialize_observed(marked, "records", new=F.count_if("is_new"), **tallies)
+        records, left = marked.drop("is_new"), {"rows": 0, "days": []}
+        if self.partitions(PATCH):
+            standing = _newest_per_link(self._patches(schemas.TRACKED_MASTER).join(records, "link", "left_anti"))
+            standing, left = materialize_observed(standing, "records", **tallies)
+            records = records.unionByName(standing)
+
+        kind = _kind(max(merged["days"] or left["days"], default=None))
+        most_dormant = left["rows"] + (merged["rows"] if len(merged["days"]) > 1 else 0)
+        return _Pending(records.withColumn("kind", kind), merged["rows"] + left["rows"], most_dormant, merged["new"])
+
     def _supersede(self, changed: DataFrame, count: int) -> tuple[DataFrame, dict[Partition, int], int]:
         """Decide which partitions to replace, and mark the changed records that must stay in a patch.
 
@@ -179,9 +198,9 @@ class MasterStore:
         kept = [part for part in hits if part not in stale]
         if not stale and count < self.stale_share * self.partition_rows:
             return changed.withColumn("kind", F.lit(PATCH)), stale, count
-        marked = hashed.join(links.held_in(kept).withColumn("overrides", F.lit(PATCH)), keyed.HASH, "left")
-        marked = marked.withColumn("kind", F.coalesce("overrides", "kind")).select(*changed.columns)
-        return marked, stale, sum(hits[part] for part in kept)
+        held, overriding = links.held_in(kept).withColumn("overrides", F.lit(PATCH)), sum(map(hits.get, kept))
+        marked = hashed.join(F.broadcast(held) if overriding <= keyed.MAX_BROADCAST_KEYS else held, keyed.HASH, "left")
+        return marked.withColumn("kind", F.coalesce("overrides", "kind")).select(*changed.columns), stale, overriding
 
     def _total(self) -> int:
         return self.manifest()["total_jobs"]
