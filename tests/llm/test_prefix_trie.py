@@ -76,7 +76,7 @@ def test_the_trie_equals_a_plain_one(spark):
     assert bag(result) == bag(plain_trie(plain_conversations(rows) | {-9: (), 5000: ()}))
 
 
-@pytest.mark.parametrize("branch_conversations, block_turns", [(3, 1000), (20, 4)])
+@pytest.mark.parametrize("branch_conversations, block_turns", [(3, 1000), (30, 4)])
 def test_splitting_crowds_and_long_conversations_changes_nothing(spark, branch_conversations, block_turns):
     rows = random_turns()
     trie = build_trie(documents(spark, rows, TURNS), branch_conversations=branch_conversations, block_turns=block_turns)

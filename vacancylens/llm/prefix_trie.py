@@ -4,9 +4,9 @@ The trie is built by truncation peeling. From the greatest depth down, the conve
 a depth are merged with the nodes that survive from below; then the last turn is stripped and what
 is left is regrouped. Each node is thereby discovered with all its totals complete.
 
-Below the deepest prefix that a crowd shares, every branch is small, and one task peels it through
-all its levels. From there to the root, each level is an aggregation that combines before it shuffles.
-The number of shuffles thus does not grow with the length of the conversations.
+A prefix is *crowded* if more distinct conversations share it than one task should hold. Below the deepest
+such prefix, one task peels a branch through all its levels. From there to the root, each level is an
+aggregation that combines before it shuffles. Long conversations thus cost no further shuffles.
 """
 
 import hashlib
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vacancylens.llm.shuffles import number_rows, set_crowds_aside, store
-from vacancylens.operators.relational import totals_before, union_all
+from vacancylens.operators.relational import shuffle_partitions, totals_before, union_all
 
-BRANCH_CONVERSATIONS = 1000
+BRANCH_CONVERSATIONS = 10_000
 BLOCK_TURNS = 16_384
 
 _ORDER = ["turn", "role", "text"]
@@ -33,6 +33,7 @@ _NODES = pa.schema(
     | dict.fromkeys(("depth", "tokens", "conv_id", "parent_conv_id", *_TOTALS), pa.int64())
 )
 _BATCH_ROWS = 10_000
+_FEW_CONVERSATIONS = 32
 # A prefix is known by the sums of this many 32-bit hashes of its numbered turns, which can be added up in blocks.
 _LANES = 4
 
@@ -79,8 +80,9 @@ def build_trie(
     ends = paths.groupBy("conv_id").agg(F.max(F.struct("depth", "node", "tokens_so_far")).alias("end"))
     ends = store(ends, "ends")
 
-    walks = store(_distinct_walks(paths, ends), "walks")
-    crowds = walks.groupBy("node", "depth").count().where(F.col("count") > branch_conversations)
+    walks = store(_distinct_walks(paths, ends).sortWithinPartitions("depth"), "walks")
+    fair_share = max(ends.count() // shuffle_partitions(ends), _FEW_CONVERSATIONS)
+    crowds = walks.groupBy("node", "depth").count().where(F.col("count") > min(fair_share, branch_conversations))
     crowded_depth = crowds.agg(F.max("depth")).first()[0] or 0
 
     levels = [store(_peel_branches(walks, crowded_depth + 1, block_turns), "nodes")]
