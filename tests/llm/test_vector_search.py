@@ -2,8 +2,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import settings
 from tests.llm.corpus import documents, with_clashing_columns
-from vacancylens.llm.pruned_graph import GraphSettings, beam_search, build_graph, insertion_order, robust_prune, scaled
+from vacancylens.llm.pruned_graph import (
+    GraphSettings,
+    beam_search,
+    build_graph,
+    directions,
+    insertion_order,
+    robust_prune,
+    scaled,
+)
 from vacancylens.llm.vector_search import build_index, exact_search, recall, search
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -16,7 +25,7 @@ def test_pruning_keeps_diverse_edges_first():
     assert robust_prune(points, node, candidates, GraphSettings(4, relaxation=1.2)).tolist() == [[1, 4, 3, 5]]
 
 
-@pytest.mark.parametrize("shape", ["sphere", "uneven lengths", "tight clusters"])
+@pytest.mark.parametrize("shape", ["sphere", "uneven lengths", "tight clusters", "outliers"])
 def test_the_graph_finds_nearly_all_neighbours(shape):
     random, count = np.random.default_rng(0), 3000
     vectors = random.normal(size=(count, 48))
@@ -25,10 +34,12 @@ def test_the_graph_finds_nearly_all_neighbours(shape):
         vectors *= random.lognormal(0, 0.7, (count, 1))
     if shape == "tight clusters":
         vectors += 20 * vectors[random.integers(40, size=count)]
-    queries, vectors = vectors[:100], vectors[insertion_order(vectors)]
+    if shape == "outliers":
+        vectors[:3] *= [[1e38], [1e300], [1e-300]]
+    queries, vectors = directions(vectors[:100]), vectors[insertion_order(vectors)]
 
     edges = np.pad(build_graph(vectors, GraphSettings()), ((0, 1), (0, 0)), constant_values=count)
-    found = beam_search(scaled(vectors), edges, scaled(queries, axis=1), 128)
+    found = beam_search(scaled(vectors), edges, queries, 128)
     nearest = np.argsort(-queries @ vectors.T, axis=1)[:, :20]
     assert np.mean([np.isin(true, beam) for true, beam in zip(nearest, found)]) > 0.95
 
@@ -37,7 +48,7 @@ def test_shards_and_blocks_together_come_close_to_brute_force(spark):
     matrix = np.random.default_rng(1).normal(size=(3000, 24)).astype(np.float32).astype(float)
     matrix[::3] = matrix[0]
     vectors = documents(spark, list(enumerate(matrix.tolist())), VECTORS)
-    index, queries = build_index(vectors, shard_rows=1000), vectors.where(F.col("vec_id") % 50 == 0)
+    index, queries = build_index(vectors, shard_bytes=50_000), vectors.where(F.col("vec_id") % 50 == 0)
     assert sorted(row[0] for row in index.select(F.explode("vec_ids")).collect()) == list(range(3000))
 
     expected = []
@@ -47,7 +58,9 @@ def test_shards_and_blocks_together_come_close_to_brute_force(spark):
         expected += [(query, rank, i, scores[i]) for rank, i in enumerate(nearest, 1)]
     exact = exact_search(index, queries, 10)
     assert sorted(map(tuple, exact.collect())) == expected
-    assert recall(search(index, queries, 10, block_queries=25), exact) > 0.97
+    with settings(spark, {"execution.arrow.maxRecordsPerBatch": "25"}):
+        assert recall(search(index, queries, 10), exact) > 0.97
+    assert recall(search(build_index(vectors, min_shards=1), queries, 10), exact) > 0.97
 
 
 def test_odd_vectors(spark):

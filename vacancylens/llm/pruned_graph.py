@@ -19,6 +19,7 @@ BATCH = 256
 
 _ENTRY_POINTS = 256
 _EXPANDED_AT_ONCE = 4
+_QUERIES_IN_CACHE = 8
 
 
 @dataclass(frozen=True)
@@ -33,14 +34,27 @@ class GraphSettings:
     relaxation: float = 1.2
 
 
-def scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """In single precision, with 1 as the largest component overall, or along ``axis``."""
-    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
+def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's direction, and its length relative to the median, kept within what single precision can hold."""
+    peaks = np.abs(vectors).max(axis=1, keepdims=True)
+    norms = np.linalg.norm(vectors / peaks, axis=1, keepdims=True)
+    magnitudes = np.log10(peaks) + np.log10(norms)
+    return vectors / peaks / norms, 10 ** np.clip(magnitudes - np.median(magnitudes), -8, 30)
+
+
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """In single precision, each with length 1."""
+    return _polar(vectors)[0].astype(np.float32)
+
+
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """In single precision, with 1 as the median length, so that an outlier costs the others no precision."""
+    return np.multiply(*_polar(vectors)).astype(np.float32)
 
 
 def insertion_order(vectors: np.ndarray) -> np.ndarray:
     """A shuffle, but with the longest vectors as half of the first ones, where searches start."""
-    by_length = np.argsort(-np.linalg.norm(scaled(vectors), axis=1), kind="stable")
+    by_length = np.argsort(-_polar(vectors)[1].ravel(), kind="stable")
     np.random.default_rng(0).shuffle(by_length[_ENTRY_POINTS // 2 :])
     return by_length
 
@@ -50,8 +64,7 @@ def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
 
     Every point also leads to its successor, so all can be reached however the pruning went.
     """
-    points = scaled(vectors)
-    points /= np.maximum(np.square(points).sum(axis=1, keepdims=True), 1e-12)
+    points = np.divide(*_polar(vectors)).astype(np.float32)
     # With one more component each, a larger inner product of these two means a smaller distance.
     targets = np.column_stack([points, -np.square(points).sum(axis=1) / 2])
     probes = np.pad(points, ((0, 0), (0, 1)), constant_values=1)
@@ -137,14 +150,20 @@ def beam_search(
 
         steps = [_expand_best(edges, seen, rows, nodes, unexpanded) for _ in range(_EXPANDED_AT_ONCE)]
         reached, fresh = map(np.hstack, zip(*steps))
-        pairs = np.flatnonzero(fresh)
-        asked = queries.take(rows.take(pairs // fresh.shape[1]), axis=0)
-        reached_costs = np.full(fresh.shape, np.inf, np.float32)
-        reached_costs.ravel()[pairs] = -np.einsum("pd,pd->p", points.take(reached.take(pairs), axis=0), asked)
+        reached_costs = np.where(fresh, -_products(points, reached, queries[rows]), np.float32(np.inf))
         nodes, costs = np.hstack([nodes, reached]), np.hstack([costs, reached_costs])
         unexpanded = np.hstack([unexpanded, fresh])
 
 
+def _products(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Each query's inner products with its row of nodes, for so few at a time that the points stay in the cache."""
+    products = np.empty((*nodes.shape, 1), np.float32)
+    for first in range(0, len(nodes), _QUERIES_IN_CACHE):
+        few = slice(first, first + _QUERIES_IN_CACHE)
+        np.matmul(points.take(nodes[few], axis=0, mode="clip"), queries[few, :, None], out=products[few])
+    return products[..., 0]
+
+
 def _expand_best(
     edges: np.ndarray, seen: np.ndarray, rows: np.ndarray, nodes: np.ndarray, unexpanded: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,47 +1,65 @@
 """Approximate nearest neighbours by inner product, over shards that each have a pruned search graph.
 
 Vectors are dealt to shards of bounded size by hash, so neither a cluster nor a group of copies can
-crowd one. Queries are dealt to blocks. One task searches one shard for one block, and only its best
-``k`` per query are shuffled to be merged.
+crowd one. A search visits a smaller share of a larger shard, so shards are as large as a task can hold.
+A task loads its shard once, the queries stream through it in blocks, and only its best ``k`` per query
+are shuffled to be merged.
 
 A row takes no part if its id is null, or if its vector is null, empty, zero, or holds a null or
 non-finite component. Repeated rows count once. Only vectors of equal length are compared.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.llm.arrays import offsets_of, ranges, run_starts
-from vacancylens.llm.pruned_graph import BATCH, GraphSettings, beam_search, build_graph, insertion_order, scaled
+from vacancylens.llm.pruned_graph import (
+    BATCH,
+    GraphSettings,
+    beam_search,
+    build_graph,
+    directions,
+    insertion_order,
+    scaled,
+)
 from vacancylens.llm.shuffles import store
 from vacancylens.operators.relational import broadcast_if_small, rank_within, shuffle_partitions
 
-SHARD_ROWS = 8192
-BLOCK_QUERIES = 8192
+SHARD_BYTES = 64 << 20
+MIN_SHARDS = 4
 BEAM = 128
 
+# In a shard with more nodes, the beam widens by the cube root of their number, which keeps up the recall.
+_BEAM_NODES = 16_384
 _NODES = "dimension int, shard long, node long, vec_ids array<long>, vector array<double>, edges array<int>"
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def build_index(
     vectors: DataFrame,
-    shard_rows: int = SHARD_ROWS,
+    shard_bytes: int = SHARD_BYTES,
+    min_shards: int = MIN_SHARDS,
     settings: GraphSettings = GraphSettings(),
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
     """Index every usable row. The result, one row per graph node, can be kept as an ordinary table.
 
-    Shards hold about ``shard_rows`` rows. Equal vectors of a shard share a node.
+    A shard holds at most about ``shard_bytes`` of vectors in double precision, and a task needs some eight
+    times that to build it. Equal vectors of a shard share a node.
     """
-    rows = _deal(_usable(vectors, vec_id, vector), shard_rows, "shard")
-    shards = _one_group_per_task(rows, F.col("shard")).groupBy("task", "dimension")
+    rows = _usable(vectors, vec_id, vector)
+    needed = F.greatest(F.ceil(8 * F.sum("dimension") / shard_bytes), F.lit(min_shards))
+    dealt = rows.distinct().join(broadcast_if_small(rows.groupBy("dimension").agg(needed.alias("shard"))), "dimension")
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), "shard"))
+    shards = _by_shard(dealt).groupBy("task", "dimension")
     return store(shards.applyInArrow(lambda shard: _index_shard(shard, settings), _NODES), "vector-index")
 
 
@@ -50,7 +68,6 @@ def search(
     queries: DataFrame,
     k: int,
     beam: int = BEAM,
-    block_queries: int = BLOCK_QUERIES,
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
@@ -61,14 +78,14 @@ def search(
     A wider ``beam`` raises the recall.
     """
     shortlist = partial(_walk_graph, max(beam, 2 * k))
-    return _search_shards(index, _usable(queries, vec_id, vector), k, block_queries, shortlist)
+    return _search_shards(index, _usable(queries, vec_id, vector), k, shortlist)
 
 
 def exact_search(
     index: DataFrame, queries: DataFrame, k: int, vec_id: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
     """What ``search`` approximates, by scoring each block of queries against every row."""
-    return _search_shards(index, _usable(queries, vec_id, vector), k, BLOCK_QUERIES, partial(_score_all, 2 * k))
+    return _search_shards(index, _usable(queries, vec_id, vector), k, partial(_score_all, 2 * k))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -86,33 +103,18 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return rows.where(usable).withColumn("dimension", F.size("vector"))
 
 
-def _deal(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Number the distinct rows of each dimension into groups of about ``size`` at most."""
-    groups = rows.groupBy("dimension").agg(F.ceil(F.count("*") / size).alias(name))
-    dealt = rows.distinct().join(broadcast_if_small(groups), "dimension")
-    return dealt.withColumn(name, F.pmod(F.xxhash64("id", "vector"), F.col(name)))
+def _by_shard(rows: DataFrame) -> DataFrame:
+    """Deal the shards to tasks in turn. Hashing so few, so costly groups would double some up."""
+    return rows.withColumn("task", F.col("shard").cast("int")).repartitionById(shuffle_partitions(rows), "task")
 
 
-def _one_group_per_task(rows: DataFrame, number: Column) -> DataFrame:
-    """Deal numbered groups to tasks in turn. Hashing so few, so costly groups would double some up."""
-    return rows.withColumn("task", number.cast("int")).repartitionById(shuffle_partitions(rows), "task")
-
-
-def _search_shards(index: DataFrame, queries: DataFrame, k: int, block_queries: int, shortlist: Callable) -> DataFrame:
-    blocks = store(_deal(queries, block_queries, "block"), "query-blocks")
-    last_shard = index.groupBy("dimension").agg(F.max("shard").alias("last_shard"))
-    last_block = blocks.groupBy("dimension").agg(F.max("block").alias("last_block"))
-    grid = broadcast_if_small(last_shard.join(last_block, "dimension"))
-
-    def copied_to_each(rows: DataFrame, name: str) -> GroupedData:
-        copies = rows.join(grid, "dimension").withColumn(name, F.explode(F.sequence(F.lit(0), f"last_{name}")))
-        number = F.col("block") * (F.col("last_shard") + 1) + F.col("shard")
-        return _one_group_per_task(copies, number).select("task", *rows.columns).groupBy("task", "dimension")
-
-    tasks = copied_to_each(index, "block").cogroup(copied_to_each(blocks, "shard"))
-    matches = tasks.applyInArrow(
-        lambda nodes, block: _search_shard(nodes, block, k, shortlist), "query_id long, vec_id long, score double"
-    )
+def _search_shards(index: DataFrame, queries: DataFrame, k: int, shortlist: Callable) -> DataFrame:
+    shards = broadcast_if_small(index.groupBy("dimension").agg(F.collect_set("shard").alias("shard")))
+    visits = queries.distinct().join(shards, "dimension").withColumn("shard", F.explode("shard"))
+    rows = _by_shard(index.unionByName(visits, allowMissingColumns=True))
+    # A node has no query id, so each shard's nodes come first.
+    rows = rows.sortWithinPartitions("dimension", "shard", "id")
+    matches = rows.mapInArrow(partial(_search_task, k, shortlist), "query_id long, vec_id long, score double")
     ranked = rank_within(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -158,7 +160,8 @@ class _Shard:
 
 
 def _walk_graph(width: int, shard: _Shard, queries: np.ndarray) -> np.ndarray:
-    return beam_search(shard.points, shard.edges, scaled(queries, axis=1), width)
+    widening = max(1, len(shard.points) / _BEAM_NODES) ** (1 / 3)
+    return beam_search(shard.points, shard.edges, directions(queries), round(width * widening))
 
 
 def _score_all(width: int, shard: _Shard, queries: np.ndarray) -> np.ndarray:
@@ -166,11 +169,23 @@ def _score_all(width: int, shard: _Shard, queries: np.ndarray) -> np.ndarray:
     return by_id[np.argsort(-(queries @ shard.vectors[by_id].T), axis=1, kind="stable")[:, :width]]
 
 
-def _search_shard(nodes: pa.Table, block: pa.Table, k: int, shortlist: Callable) -> pa.Table:
-    if not len(nodes) or not len(block):
-        return _MATCHES.empty_table()
-    shard, batches = _Shard(nodes), [block.slice(first, BATCH) for first in range(0, len(block), BATCH)]
-    return pa.concat_tables(_best_rows(shard, batch, shortlist(shard, _matrix(batch)), k) for batch in batches)
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """The stretches of a sorted batch that hold only nodes, or only queries, of one shard."""
+    keys = np.column_stack([batch["dimension"], batch["shard"], batch["id"].is_null()])
+    starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+    return ((keys[first].tolist(), batch[first:end]) for first, end in pairwise([*starts, len(batch)]))
+
+
+def _search_task(k: int, shortlist: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Load each shard once, and let all queries stream through it."""
+    for (*_, are_nodes), runs in groupby(chain.from_iterable(map(_runs, batches)), itemgetter(0)):
+        if are_nodes:
+            shard = _Shard(pa.Table.from_batches([run for _, run in runs]))
+            continue
+        for _, run in runs:
+            for first in range(0, len(run), BATCH):
+                queries = pa.table(run[first : first + BATCH])
+                yield from _best_rows(shard, queries, shortlist(shard, _matrix(queries)), k).to_batches()
 
 
 def _best_rows(shard: _Shard, queries: pa.Table, nodes: np.ndarray, k: int) -> pa.Table:
