@@ -69,14 +69,17 @@ def page_store(spark, tmp_path_factory) -> str:
 
 
 def test_a_small_delta_reads_a_small_share_of_the_page_files(spark, page_store, any_number_of_keys):
+    def page_files(frames) -> int:
+        return sum("part=pages" in path for path in frames.inputFiles())
+
     store = PageStore(spark, page_store)
-    assert len(store.read().inputFiles()) == 33
+    assert page_files(store.read()) == 33
 
     scattered = store.holding(urls(spark, 5, 6, 7, *range(9000, 9100)))
-    assert {(link(n),) for n in (5, 6, 7)} <= set(tuples(scattered, "url")) and len(scattered.inputFiles()) <= 3
+    assert {(link(n),) for n in (5, 6, 7)} <= set(tuples(scattered, "url")) and page_files(scattered) <= 3
     recent = store.holding(urls(spark, *range(4000, 4200)))
-    assert (recent.count(), len(recent.inputFiles())) == (200, 1)
-    assert store.holding(urls(spark)).inputFiles() == []
+    assert (recent.count(), page_files(recent)) == (200, 1)
+    assert page_files(store.holding(urls(spark))) == 0
 
 
 def test_bloom_filters_spare_the_read_for_a_page_that_is_not_stored(spark, tmp_path):
@@ -84,8 +87,10 @@ def test_bloom_filters_spare_the_read_for_a_page_that_is_not_stored(spark, tmp_p
     store.add(numbered(spark, schemas.PAGES, 0, 40_000, text=F.lit("")))
     absent = urls(spark, *range(50_000, 50_008))
 
-    filtered = bytes_read(spark, lambda: store.holding(absent))
-    assert filtered < bytes_read(spark, lambda: store.holding(absent), {"parquet.filter.bloom.enabled": "false"}) / 3
+    def look_up() -> None:
+        assert store.holding(absent).collect() == []
+
+    assert bytes_read(spark, look_up) < bytes_read(spark, look_up, {"parquet.filter.bloom.enabled": "false"}) / 3
 
 
 def test_the_page_store_gives_the_same_records_as_the_plain_table(spark, awkward_tables, tmp_path):

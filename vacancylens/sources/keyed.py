@@ -27,6 +27,8 @@ HASH = "key_hash"
 MAX_PUSHED_KEYS = 1000
 MAX_BROADCAST_KEYS = 2_000_000
 
+# Among so few, a scan of the hashes costs about as much as it can save.
+_FEW_PARTITIONS = 2
 _WRITE_OPTIONS = {
     f"parquet.bloom.filter.enabled#{HASH}": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -98,10 +100,6 @@ class KeySet:
             return rows.where(f"{HASH} IN ({', '.join(f'{value}L' for value in self._few)})" if self._few else "false")
         return rows.join(self._hashes if self.needs_shuffle() else F.broadcast(self._hashes), HASH, "left_semi")
 
-    def thin_out(self, rows: DataFrame) -> DataFrame:
-        """The rows without their hash, filtered unless the exact join that follows would shuffle them again."""
-        return (rows if self.needs_shuffle() else self.filter(rows)).drop(HASH)
-
     def candidates(self, partitions: Sequence[Partition]) -> list[Partition]:
         """The partitions that could hold one of the keys, judged without opening any."""
         finest = max((partition.slots for partition in partitions), default=1)
@@ -129,8 +127,11 @@ class KeySet:
 
     def lookup(self, partitions: Sequence[Partition], schema: StructType) -> DataFrame:
         """Rows among which are all with one of the keys, read only from the partitions that hold any."""
-        rows = read_partitions(self._spark, list(self.holders(partitions)), record(schema, **{HASH: LONG}))
-        return self.thin_out(rows)
+        candidates = self.candidates(partitions)
+        chosen = list(self.holders(candidates)) if len(candidates) > _FEW_PARTITIONS else candidates
+        rows = read_partitions(self._spark, chosen, record(schema, **{HASH: LONG}))
+        # A filter that shuffles is left to the exact join that follows.
+        return (rows if self.needs_shuffle() else self.filter(rows)).drop(HASH)
 
 
 def _hashes(spark: SparkSession, partitions: Sequence[Partition]) -> DataFrame:

@@ -119,9 +119,9 @@ class MasterStore:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """Tracked records among which is the current one of each wanted ``link``. Join on that to pick them."""
-        links, schema = KeySet(keyed.with_hash(wanted, "link")), schemas.TRACKED_MASTER
         if not self._versions.current:
-            return links.thin_out(keyed.with_hash(self.read_tracked(), "link"))
+            return self.read_tracked()
+        links, schema = KeySet(keyed.with_hash(wanted, "link")), schemas.TRACKED_MASTER
         if links.needs_shuffle():
             dormant = self.partitions(DORMANT)
             records = links.lookup(self.partitions(OPEN), schema).union(links.within(dormant).lookup(dormant, schema))
