@@ -1,6 +1,7 @@
 """Importing a history that was kept as one JSON document. All jobs are made up."""
 
 import json
+import pickle
 import random
 
 import pytest
@@ -69,6 +70,13 @@ def test_no_task_holds_more_than_one_job_as_a_row(spark, tmp_path):
     assert tuple(pieces.selectExpr("max(length(data)) < 200", "count_if(starts)").first()) == (True, len(jobs) + 2)
 
 
+def test_the_broadcast_loads_where_the_package_is_not_installed(spark, migrate, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    migrate('{"jobs": []}')
+    assert sent and b"vacancylens" not in pickle.dumps(sent)
+
+
 # Deliberately corrupted documents.
 @pytest.mark.parametrize(
     "content",

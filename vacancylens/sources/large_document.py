@@ -88,7 +88,7 @@ def _cut_file(spark: SparkSession, path: str) -> DataFrame:
     with default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
         states, state = {}, _State()
         for split, size, quotes, *steps in sorted(lines.mapInArrow(_survey, from_arrow_schema(_EFFECTS)).collect()):
-            states[split] = state
+            states[split] = tuple(state)
             state = _State(state.position + size, (state.in_string + quotes) % 2, state.depth + steps[state.in_string])
 
         # The last line has been given a separator that a sound file does not have.
