@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, tuples
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from vacancylens.llm.prefix_trie import build_trie, with_last_turn
+from vacancylens.llm.prefix_trie import build_trie, digest_ends, with_last_turn
 from vacancylens.llm.queries import shared_prefixes
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -80,7 +80,8 @@ def test_the_trie_equals_a_plain_one(spark):
 def test_splitting_crowds_and_long_conversations_changes_nothing(spark, branch_conversations, block_turns):
     rows = random_turns()
     trie = build_trie(documents(spark, rows, TURNS), branch_conversations=branch_conversations, block_turns=block_turns)
-    assert bag(trie.nodes.select(*TOTALS)) == bag(node[:-1] for node in plain_trie(plain_conversations(rows)))
+    nodes = trie.nodes.join(digest_ends(trie, chunk_ids=2), "node", "left").fillna(hashlib.sha256().hexdigest())
+    assert bag(nodes.select(*TOTALS, "ends_sha256")) == bag(plain_trie(plain_conversations(rows)))
 
 
 def test_a_small_trie_worked_out_by_hand(spark):

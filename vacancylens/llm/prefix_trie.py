@@ -108,21 +108,26 @@ def with_last_turn(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
     return trie.nodes.join(number_turns(turns), ["conv_id", "depth"], "left")
 
 
-def digest_ends(trie: PrefixTrie) -> DataFrame:
+def digest_ends(trie: PrefixTrie, chunk_ids: int = 1024) -> DataFrame:
     """Per ``node`` at which any conversation ends, ``ends_sha256`` of their ascending, comma-joined ids.
 
-    A digest cannot be computed in parts, so a node's ids stream past one task, which holds none of them.
+    Many tasks sort the ids and join them in chunks. A digest cannot be computed in parts, so a node's
+    chunks then stream past one task.
     """
     schema = pa.schema({"node": pa.binary(), "ends_sha256": pa.string()})
 
-    def digests(ends: Iterable[dict]) -> Iterator[dict]:
-        for node, members in groupby(ends, itemgetter("node")):
-            digest = hashlib.sha256(b"%d" % next(members)["conv_id"])
-            for member in members:
-                digest.update(b",%d" % member["conv_id"])
+    def digests(chunks: Iterable[dict]) -> Iterator[dict]:
+        for node, own in groupby(chunks, itemgetter("node")):
+            digest = hashlib.sha256(next(own)["ids"])
+            for chunk in own:
+                digest.update(b"," + chunk["ids"])
             yield {"node": node, "ends_sha256": digest.hexdigest()}
 
-    return _map_rows(trie.ends.repartition("node").sortWithinPartitions("node", "conv_id"), digests, schema)
+    ordered = trie.ends.repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
+    numbered = ordered.withColumn("chunk", F.expr(f"monotonically_increasing_id() DIV {chunk_ids}"))
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").cast("binary")
+    chunks = numbered.groupBy("node", "chunk").agg(ids.alias("ids"))
+    return _map_rows(chunks.repartition("node").sortWithinPartitions("node", "chunk"), digests, schema)
 
 
 def _clean(turns: DataFrame) -> DataFrame:
