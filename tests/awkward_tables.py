@@ -68,7 +68,6 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     vocabulary = [
         *V.DEFAULT_VOCABULARY,
         V.Phrase("technology", "Time Series", "(s)arima", True),
-        V.Phrase("language", "Deutsch", "deutsch", True),
         V.Phrase("Foreign Language", "Englisch", "english"),
         V.Phrase("other", "Spark", "spark"),
     ]

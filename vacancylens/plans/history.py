@@ -52,7 +52,7 @@ def merge_latest(
 ) -> DataFrame:
     """The daily upsert: merge the newest snapshot into the history and publish it.
 
-    The work follows the snapshot: of dormant postings only the hashes of their links are read.
+    The work follows the snapshot: of a partition without a sighted link, only the hashes are read.
     ``seed`` is a plain Parquet history to start from while ``master`` is still empty. With
     ``rebuild``, earlier history is discarded and every posting is enriched afresh. Fails if there
     is no snapshot.

@@ -87,7 +87,7 @@ def _cut_file(spark: SparkSession, path: str) -> DataFrame:
     # Both passes must see the same splits, even if executors come or go in between.
     with default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
         states, state = {}, _State()
-        for split, size, quotes, *steps in sorted(lines.mapInArrow(_survey, from_arrow_schema(_EFFECTS)).collect()):
+        for split, size, quotes, *steps in sorted(lines.mapInArrow(_measure, from_arrow_schema(_EFFECTS)).collect()):
             states[split] = tuple(state)
             state = _State(state.position + size, (state.in_string + quotes) % 2, state.depth + steps[state.in_string])
 
@@ -116,7 +116,7 @@ def _marks(chunk: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, values[places], np.cumsum(values[places] == ord('"'))
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for split, chunks in _splits(batches):
         size, quotes, steps = 0, 0, np.zeros(2, np.int64)
         for chunk in chunks:
