@@ -60,7 +60,7 @@ def test_the_work_list_empties_as_pages_are_added(spark, tmp_path, cli):
     assert tuples(read_published(spark, f"{tmp_path}/list")) == [("http://a", 1, False, 1), ("http://out", 1, True, 2)]
 
     land(tmp_path / "fetched", schemas.PAGES, [page("http://a", "Kafka")])
-    assert cli("add-pages --fetched @fetched --pages @store") == cli(plan) == 0
+    assert cli("add-pages --fetched @fetched --pages @store") == cli("compact-pages --pages @store") == cli(plan) == 0
     assert read_published(spark, f"{tmp_path}/list").isEmpty()
 
 

@@ -105,6 +105,51 @@ def test_the_page_store_gives_the_same_records_as_the_plain_table(spark, awkward
     assert bag(from_store) == bag(from_plain) and not from_store.where("resolved_text != ''").isEmpty()
 
 
+def test_compacting_leaves_one_file_to_open_for_all_older_additions(spark, tmp_path):
+    store = PageStore(spark, str(tmp_path), missing_ok=True)
+    for start in (0, 50, 100):
+        store.add(numbered(spark, schemas.PAGES, start, start + 50))
+    frames, newest = bag(store.read()), store.partitions()[-1]
+
+    store.partition_bytes = 1 << 12
+    store.compact()
+    compacted = PageStore(spark, str(tmp_path)).partitions()
+    assert bag(store.read()) == frames and compacted[-1] == newest and len(compacted) > 3
+    assert len(keyed.KeySet(keyed.with_hash(urls(spark, 7), "url")).candidates(compacted)) == 2
+    assert tuples(store.holding(urls(spark, 7, 70, 120, 999)), "url") == sorted((link(n),) for n in (7, 70, 120))
+
+    store.compact()
+    assert store.partitions() == compacted
+
+
+def test_a_few_dozen_addresses_read_a_small_share_of_one_large_file(spark, tmp_path):
+    store = PageStore(spark, str(tmp_path), missing_ok=True)
+    noise = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(n)), 512) for n in range(8)))
+    store.add(numbered(spark, schemas.PAGES, 0, 40_000, text=noise))
+    stored, numbers = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")), range(0, 36_000, 1000)
+
+    def look_up() -> None:
+        assert {row.url for row in store.holding(urls(spark, *numbers)).collect()} == set(map(link, numbers))
+
+    assert bytes_read(spark, look_up) < stored / 3
+
+
+def test_a_large_lookup_seeks_in_the_partitions_that_hold_few_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_SOUGHT_KEYS", 16)
+    noise = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(n)), 512) for n in range(8)))
+    old, recent = (numbered(spark, schemas.PAGES, *bounds, text=noise) for bounds in ((0, 40_000), (40_000, 41_200)))
+    rows = old.withColumn("kind", F.lit("old")).union(recent.withColumn("kind", F.lit("recent")))
+    partitions = keyed.write_partitions(rows, "url", {"old": 4, "recent": 1}, str(tmp_path / "rows"), run_rows=100)
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    wanted = numbered(spark, schemas.PAGES, 39_970, 41_300, text=noise)
+
+    def look_up() -> None:
+        found = keyed.KeySet(keyed.with_hash(wanted, "url")).lookup(partitions, schemas.PAGES)
+        assert bag(found) == bag(numbered(spark, schemas.PAGES, 39_970, 41_200, text=noise))
+
+    assert bytes_read(spark, look_up) < stored / 3
+
+
 def test_a_one_link_batch_reads_no_more_of_a_history_ten_times_larger(spark, tmp_path, page_store, monkeypatch):
     monkeypatch.setattr(MasterStore, "partition_rows", 2000)
 

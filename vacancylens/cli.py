@@ -162,6 +162,12 @@ def _add_pages(spark: SparkSession, args: Arguments) -> None:
     print(f"{added} frames added")
 
 
+@_command("compact-pages", "--pages")
+def _compact_pages(spark: SparkSession, args: Arguments) -> None:
+    """Gather a page store's older additions, so that lookups open fewer files."""
+    PageStore(spark, args.pages).compact()
+
+
 @_command("merge", f"--snapshots --master {_MERGE} --rebuild --source")
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge the newest snapshot into the history."""

@@ -6,29 +6,37 @@ in three steps:
 
 1. The hashes tell which partition of each write could hold the keys.
 2. A scan of the hash column alone tells which of those do.
-3. Only these are read in full width. For a few keys, Parquet skips to the pages that hold them.
+3. Only these are read in full width. Where a partition holds few of the keys, however many are wanted
+   in all, Parquet skips to the short runs of rows around them.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vacancylens.operators.relational import union_all
 from vacancylens.schemas import LONG, record
 from vacancylens.sources.filesystem import Location
-from vacancylens.sources.scratch import materialize_observed
+from vacancylens.sources.scratch import materialize, materialize_observed
 from vacancylens.sources.tables import read_parquet
 
 HASH = "key_hash"
 # Up to the first number, hashes become a filter that reaches the files. Up to the second, they are broadcast.
 MAX_PUSHED_KEYS = 1000
 MAX_BROADCAST_KEYS = 2_000_000
+# A run is the rows of one Parquet page. A scan for up to so many keys reads only the runs that hold them.
+RUN_ROWS = 1000
+MAX_SOUGHT_KEYS = 80
 
 # Among so few, a scan of the hashes costs about as much as it can save.
 _FEW_PARTITIONS = 2
+# Spark hands Parquet a list up to this length as single equalities.
+_SHORT_LIST = 10
 _WRITE_OPTIONS = {
     f"parquet.bloom.filter.enabled#{HASH}": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -50,6 +58,47 @@ class Partition(NamedTuple):
             raise ValueError(f"{folder} is not laid out by key")
         return cls(folder, name[1], int(name[2]), int(name[3]))
 
+    @property
+    def write(self) -> str:
+        """The folder of the write that made this partition."""
+        return self.folder.rpartition("/")[0]
+
+    @property
+    def place(self) -> str:
+        """The last two names of the folder, which are the same however its path is spelled."""
+        return "/".join(self.folder.split("/")[-2:])
+
+
+class Hits(NamedTuple):
+    """The ``place`` and hash of each stored row with a wanted key, and their ``counts`` per partition."""
+
+    rows: DataFrame
+    counts: dict[Partition, int]
+
+    def hashes_in(self, partitions: Collection[Partition]) -> DataFrame:
+        return self._rows_in(partitions).select(HASH).distinct()
+
+    def sparsest(self, most_hits: int) -> list[Partition]:
+        """As many partitions as have at most ``most_hits`` between them."""
+        ordered = sorted(self.counts, key=self.counts.get)
+        return [part for part, total in zip(ordered, accumulate(map(self.counts.get, ordered))) if total <= most_hits]
+
+    def seeks(self) -> list[tuple[list[Partition], list[int]]]:
+        """The partitions that hold few keys, in bundles whose hashes one scan can seek."""
+        sparse = {part.place: part for part in self.sparsest(MAX_PUSHED_KEYS) if self.counts[part] <= MAX_SOUGHT_KEYS}
+        held = self._rows_in(sparse.values()).groupBy("place").agg(F.collect_set(HASH)).collect() if sparse else []
+        bundles = []
+        for place, hashes in sorted(held):
+            if not bundles or len(bundles[-1][1]) + len(hashes) > MAX_SOUGHT_KEYS:
+                bundles.append(([], []))
+            partitions, sought = bundles[-1]
+            partitions.append(sparse[place])
+            sought.extend(hashes)
+        return bundles
+
+    def _rows_in(self, partitions: Collection[Partition]) -> DataFrame:
+        return self.rows.where(F.col("place").isin([partition.place for partition in partitions]))
+
 
 def slots_for(size: int, partition_size: int) -> int:
     """The smallest power of two that cuts ``size`` into parts of at most ``partition_size``."""
@@ -60,12 +109,15 @@ def with_hash(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(HASH, F.xxhash64(key))
 
 
-def write_partitions(rows: DataFrame, key: str, slots: Mapping[str, int], folder: str) -> list[Partition]:
+def write_partitions(
+    rows: DataFrame, key: str, slots: Mapping[str, int], folder: str, run_rows: int = RUN_ROWS
+) -> list[Partition]:
     """Write the rows of each value of the column ``kind`` into its ``slots``. Returns the partitions that got any."""
     count = F.create_map(*(F.lit(value) for entry in slots.items() for value in entry))[F.col("kind")]
     named = with_hash(rows, key).withColumn("part", F.concat_ws("-", "kind", F.pmod(HASH, count), F.lit("of"), count))
     dealt = named.drop("kind").repartition("part").sortWithinPartitions("part", HASH)
-    dealt.write.options(**_WRITE_OPTIONS).partitionBy("part").parquet(folder)
+    options = {**_WRITE_OPTIONS, "parquet.page.row.count.limit": run_rows}
+    dealt.write.options(**options).partitionBy("part").parquet(folder)
     return [Partition.at(f"{folder}/{child}") for child in Location(rows.sparkSession, folder).children()]
 
 
@@ -97,7 +149,7 @@ class KeySet:
     def filter(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the hashes."""
         if self._few is not None:
-            return rows.where(f"{HASH} IN ({', '.join(f'{value}L' for value in self._few)})" if self._few else "false")
+            return rows.where(_among(self._few))
         return rows.join(self._hashes if self.needs_shuffle() else F.broadcast(self._hashes), HASH, "left_semi")
 
     def candidates(self, partitions: Sequence[Partition]) -> list[Partition]:
@@ -112,35 +164,64 @@ class KeySet:
         wanted = {slots: {value % slots for value in values} for slots in {partition.slots for partition in partitions}}
         return [partition for partition in partitions if partition.slot in wanted[partition.slots]]
 
-    def holders(self, partitions: Sequence[Partition]) -> dict[Partition, int]:
-        """The partitions that do hold one of the keys, each with its number of such rows."""
+    def locate(self, partitions: Sequence[Partition]) -> Hits:
+        """Where the keys are, from one scan of the hashes."""
         candidates = self.candidates(partitions)
-        return _count_by_partition(self.filter(_hashes(self._spark, candidates)), candidates)
+        found = self.filter(_hashes(self._spark, candidates))
+        # For a few keys or partitions, scanning again costs less than storing the result.
+        if self.size > MAX_SOUGHT_KEYS and len(candidates) > _FEW_PARTITIONS:
+            found = materialize(found, "hits")
+        return Hits(found, _count_by_partition(found, candidates))
+
+    def lookup(self, partitions: Sequence[Partition], schema: StructType) -> DataFrame:
+        """Rows among which are all with one of the keys, read only from the partitions that hold any.
 
-    def held_in(self, partitions: Sequence[Partition]) -> DataFrame:
-        """Those of the hashes that occur in the partitions."""
-        return self.filter(_hashes(self._spark, self.candidates(partitions)).select(HASH)).distinct()
+        Keys that are too many to push or to broadcast usually lie in a few recent partitions. The other
+        partitions are then filtered by only the keys that they hold.
+        """
 
-    def within(self, partitions: Sequence[Partition]) -> "KeySet":
-        """The same as a set, which may be small enough to spare the partitions a shuffle."""
-        return KeySet(self.held_in(partitions))
+        def read(some: Collection[Partition]) -> DataFrame:
+            return read_partitions(self._spark, sorted(some), record(schema, **{HASH: LONG}))
 
-    def lookup(self, partitions: Sequence[Partition], schema: StructType) -> DataFrame:
-        """Rows among which are all with one of the keys, read only from the partitions that hold any."""
         candidates = self.candidates(partitions)
-        chosen = list(self.holders(candidates)) if len(candidates) > _FEW_PARTITIONS else candidates
-        rows = read_partitions(self._spark, chosen, record(schema, **{HASH: LONG}))
+        if len(candidates) <= _FEW_PARTITIONS and not self.needs_shuffle():
+            return self.filter(read(candidates)).drop(HASH)
+        hits = self.locate(candidates)
+        if not hits.counts or (self._few is not None and self.size <= MAX_SOUGHT_KEYS):
+            return self.filter(read(hits.counts)).drop(HASH)
+
+        seeks = hits.seeks()
+        parts = [read(bundle).where(_among(hashes)) for bundle, hashes in seeks]
+        rest = set(hits.counts).difference(*(bundle for bundle, _ in seeks))
+        if broadcast := rest.intersection(hits.sparsest(MAX_BROADCAST_KEYS)):
+            parts.append(read(broadcast).join(F.broadcast(hits.hashes_in(broadcast)), HASH, "left_semi"))
         # A filter that shuffles is left to the exact join that follows.
-        return (rows if self.needs_shuffle() else self.filter(rows)).drop(HASH)
+        if dense := rest - broadcast:
+            parts.append(read(dense))
+        return union_all(parts).selectExpr(*schema.names)
+
+
+def _among(hashes: Sequence[int]) -> str:
+    """A predicate for the hashes. Up to ``MAX_SOUGHT_KEYS``, it lets Parquet skip every run without one.
+
+    Parquet judges a run by only the least and the greatest value of a long list, between which nearly
+    all hashes lie. The list is therefore halved into short ones, which is also a binary search per row.
+    For more keys, such a predicate costs more time than it saves.
+    """
+    if not _SHORT_LIST < len(hashes) <= MAX_SOUGHT_KEYS:
+        return f"{HASH} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"
+    ordered, half = sorted(hashes), len(hashes) // 2
+    lower, upper, pivot = _among(ordered[:half]), _among(ordered[half:]), ordered[half]
+    return f"({HASH} < {pivot}L AND {lower} OR {HASH} >= {pivot}L AND {upper})"
 
 
 def _hashes(spark: SparkSession, partitions: Sequence[Partition]) -> DataFrame:
-    """The hash of each row, and the last two names in the path of its partition as ``place``."""
+    """The hash of each row, and the ``place`` of its partition."""
     path = F.col("_metadata.file_path") if partitions else F.lit("")
     place = F.substring_index(F.substring_index(path, "/", -3), "/", 2)
     return read_partitions(spark, partitions, record(**{HASH: LONG})).withColumn("place", place)
 
 
 def _count_by_partition(hashes: DataFrame, partitions: Sequence[Partition]) -> dict[Partition, int]:
-    by_place = {"/".join(partition.folder.split("/")[-2:]): partition for partition in partitions}
+    by_place = {partition.place: partition for partition in partitions}
     return {by_place[place]: rows for place, rows in sorted(hashes.groupBy("place").count().collect())}

@@ -122,12 +122,7 @@ class MasterStore:
         if not self._versions.current:
             return self.read_tracked()
         links, schema = KeySet(keyed.with_hash(wanted, "link")), schemas.TRACKED_MASTER
-        if links.needs_shuffle():
-            dormant = self.partitions(DORMANT)
-            records = links.lookup(self.partitions(OPEN), schema).union(links.within(dormant).lookup(dormant, schema))
-        else:
-            records = links.lookup(self.partitions(OPEN, DORMANT), schema)
-        patches = self.partitions(PATCH)
+        records, patches = links.lookup(self.partitions(OPEN, DORMANT), schema), self.partitions(PATCH)
         return _overlay(records, links.lookup(patches, _versioned(schema))) if patches else records
 
     def publish(self, master: DataFrame, source: str = DEFAULT_SOURCE, **facts: Any) -> None:
@@ -166,7 +161,7 @@ class MasterStore:
         """
         written = self._write(records, F.lit(PATCH), {PATCH: links})
         self._publish(self.partitions() + written, source, self._total() + new_links)
-        if len({patch.folder.rpartition("/")[0] for patch in self.partitions(PATCH)}) > self.max_patches:
+        if len({patch.write for patch in self.partitions(PATCH)}) > self.max_patches:
             nothing = empty_table(self._spark, schemas.TRACKED_MASTER)
             self.merge(nothing, nothing, source)
 
@@ -191,14 +186,13 @@ class MasterStore:
         Also gives the unchanged records in each partition to replace, and the changed ones in all others.
         """
         hashed = keyed.with_hash(changed, "link")
-        links = KeySet(hashed)
-        hits = links.holders(self.partitions(OPEN, DORMANT))
-        sizes = keyed.partition_sizes(self._spark, list(hits))
+        found = KeySet(hashed).locate(self.partitions(OPEN, DORMANT))
+        hits, sizes = found.counts, keyed.partition_sizes(self._spark, list(found.counts))
         stale = {part: size - hits[part] for part, size in sizes.items() if hits[part] >= self.stale_share * size}
         kept = [part for part in hits if part not in stale]
         if not stale and count < self.stale_share * self.partition_rows:
             return changed.withColumn("kind", F.lit(PATCH)), stale, count
-        held, overriding = links.held_in(kept).withColumn("overrides", F.lit(PATCH)), sum(map(hits.get, kept))
+        held, overriding = found.hashes_in(kept).withColumn("overrides", F.lit(PATCH)), sum(map(hits.get, kept))
         marked = hashed.join(F.broadcast(held) if overriding <= keyed.MAX_BROADCAST_KEYS else held, keyed.HASH, "left")
         return marked.withColumn("kind", F.coalesce("overrides", "kind")).select(*changed.columns), stale, overriding
 

@@ -1,6 +1,9 @@
 """The stored web pages, laid out so that a job reads only those that it asks for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import chain, groupby
+from operator import attrgetter
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens import schemas
@@ -13,6 +16,10 @@ from vacancylens.sources.versions import VersionedFolder
 _FRAME = ["url", "frame_index"]
 
 
+def _total_bytes() -> Column:
+    return F.sum(sum(F.coalesce(F.octet_length(name), F.lit(0)).cast("long") for name in ("url", "html", "text")))
+
+
 class PageStore:
     """The pages at ``location``: partitions by the hash of the address, or a plain Parquet table.
 
@@ -22,6 +29,8 @@ class PageStore:
     """
 
     partition_bytes = 512 << 20
+    # Frames are large, so a lookup should read few of them beside each that it wants.
+    run_frames = 100
 
     def __init__(self, spark: SparkSession, location: str, missing_ok: bool = False):
         self._spark = spark
@@ -51,18 +60,34 @@ class PageStore:
             raise ValueError(f"{self._versions.root} is a plain table; add its pages to a new location")
         frames = fetched.selectExpr(*schemas.PAGES.names).dropna(subset=_FRAME)
         unknown = frames.join(self.holding(frames).select(*_FRAME), _FRAME, "left_anti")
-        size = sum(F.coalesce(F.octet_length(name), F.lit(0)).cast("long") for name in ("url", "html", "text"))
         new, found = materialize_observed(
-            keep_first(unknown, _FRAME, [F.xxhash64("html", "text")]), "pages", frames=F.count("*"), size=F.sum(size)
+            keep_first(unknown, _FRAME, [F.xxhash64("html", "text")]), "pages", frames=F.count("*"), size=_total_bytes()
         )
-        slots = {"pages": slots_for(found["size"] or 0, self.partition_bytes)}
         if found["frames"] or not self._versions.current:
-            folder = self._versions.new_folder()
-            written = write_partitions(new.withColumn("kind", F.lit("pages")), "url", slots, folder)
-            total = self._versions.current.facts.get("frames", 0) + found["frames"]
-            self._versions.publish([partition.folder for partition in self.partitions() + written], frames=total)
+            self._publish(self.partitions() + self._write(new, found["size"]), found["frames"])
         return found["frames"]
 
+    def compact(self, keep_recent: int = 1) -> None:
+        """Gather all additions but the ``keep_recent`` newest, from which the next merge reads, into one.
+
+        A lookup opens one file per addition and address, so it slows down as daily additions pile up.
+        With fewer than two additions to gather, nothing is written.
+        """
+        additions = [list(own) for _, own in groupby(self.partitions(), attrgetter("write"))]
+        if len(additions) - keep_recent < 2:
+            return
+        old = list(chain.from_iterable(additions[: len(additions) - keep_recent]))
+        frames = read_partitions(self._spark, old, schemas.PAGES)
+        self._publish(self._write(frames, frames.agg(_total_bytes()).first()[0]) + self.partitions()[len(old) :])
+
+    def _write(self, frames: DataFrame, size: int | None) -> list[Partition]:
+        slots, folder = {"pages": slots_for(size or 0, self.partition_bytes)}, self._versions.new_folder()
+        return write_partitions(frames.withColumn("kind", F.lit("pages")), "url", slots, folder, self.run_frames)
+
+    def _publish(self, partitions: list[Partition], new_frames: int = 0) -> None:
+        total = self._versions.current.facts.get("frames", 0) + new_frames
+        self._versions.publish([partition.folder for partition in partitions], frames=total)
+
 
 Pages = DataFrame | PageStore
 
