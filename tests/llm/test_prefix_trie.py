@@ -84,6 +84,19 @@ def test_splitting_crowds_and_long_conversations_changes_nothing(spark, branch_c
     assert bag(nodes.select(*TOTALS, "ends_sha256")) == bag(plain_trie(plain_conversations(rows)))
 
 
+def test_a_long_shared_opening_costs_no_more_jobs_than_a_short_one(spark):
+    def jobs(shared_turns: int) -> int:
+        texts = [[f"line {n}" for n in range(shared_turns)] + [f"side {c % 2}", f"end {c}"] for c in range(12)]
+        rows = [(c, n, "user", text) for c, own in enumerate([*texts, texts[0][:1]]) for n, text in enumerate(own)]
+        tracker = spark.sparkContext.statusTracker()
+        before = max(tracker.getJobIdsForGroup(), default=0)
+        nodes = build_trie(documents(spark, rows, TURNS), branch_conversations=3).nodes
+        assert bag(nodes.select(*TOTALS)) == bag([node[:-1] for node in plain_trie(plain_conversations(rows))])
+        return max(tracker.getJobIdsForGroup()) - before
+
+    assert jobs(200) < 1.2 * jobs(2)
+
+
 def test_a_small_trie_worked_out_by_hand(spark):
     rows = [(1, 0, "user", "a b c"), (2, 0, "user", "a b c"), (3, 0, "user", "a b c")]
     rows += [(2, 1, "assistant", "yes"), (3, 1, "assistant", "no")]

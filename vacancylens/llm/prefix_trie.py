@@ -4,9 +4,11 @@ The trie is built by truncation peeling. From the greatest depth down, the conve
 a depth are merged with the nodes that survive from below; then the last turn is stripped and what
 is left is regrouped. Each node is thereby discovered with all its totals complete.
 
-A prefix is *crowded* if more distinct conversations share it than one task should hold. Below the deepest
-such prefix, one task peels a branch through all its levels. From there to the root, each level is an
-aggregation that combines before it shuffles. Long conversations thus cost no further shuffles.
+One task peels a *branch*, a connected part of the trie, through all its levels. A prefix is *crowded* if
+more distinct conversations share it than one task should hold, and each subtree below the crowded prefixes
+is a branch. The crowded prefixes, the *trunk*, are cut into branches by their *tier*, the logarithm of
+their crowd, which bounds the width of those as well. What a branch hands up is combined before it is
+shuffled. The number of passes thus follows the logarithm of the largest crowd, and not the depth.
 """
 
 import hashlib
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vacancylens.llm.shuffles import number_rows, set_crowds_aside, store
-from vacancylens.operators.relational import shuffle_partitions, totals_before, union_all
+from vacancylens.operators.relational import broadcast_if_small, shuffle_partitions, totals_before, union_all
 
 BRANCH_CONVERSATIONS = 10_000
 BLOCK_TURNS = 16_384
@@ -71,6 +73,8 @@ def build_trie(
     Without any conversation there is no node. The last two parameters bound what one task holds and
     do not change the result.
     """
+    if branch_conversations < 2:
+        raise ValueError("branch_conversations must be at least 2")
     paths = _paths(turns, F.length("text") if tokens is None else tokens, block_turns)
     if conversations is not None:
         ids = conversations.select(F.col("conv_id").cast("long")).dropna()
@@ -80,17 +84,15 @@ def build_trie(
     ends = paths.groupBy("conv_id").agg(F.max(F.struct("depth", "node", "tokens_so_far")).alias("end"))
     ends = store(ends, "ends")
 
-    walks = store(_distinct_walks(paths, ends).sortWithinPartitions("depth"), "walks")
+    walks = store(_distinct_walks(paths, ends), "walks")
     fair_share = max(ends.count() // shuffle_partitions(ends), _FEW_CONVERSATIONS)
-    crowds = walks.groupBy("node", "depth").count().where(F.col("count") > min(fair_share, branch_conversations))
-    crowded_depth = crowds.agg(F.max("depth")).first()[0] or 0
+    trunk, off_trunk = _split_at_trunk(walks.where(F.col("depth") > 0), min(fair_share, branch_conversations))
 
-    levels = [store(_peel_branches(walks, crowded_depth + 1, block_turns), "nodes")]
-    for depth in range(crowded_depth, -1, -1):
-        survivors = _strip_last_turn(levels[-1].where(F.col("depth") == depth + 1))
-        arrived = walks.where(F.col("depth") == depth).unionByName(survivors, allowMissingColumns=True)
-        levels.append(store(_regroup(arrived), "nodes"))
-    return PrefixTrie(_name_parents(union_all(levels)), ends.select("conv_id", "end.node"))
+    nodes = store(_peel_branches(off_trunk, block_turns), "nodes")
+    for (tier,) in sorted(trunk.select("tier").distinct().collect()):
+        nodes = nodes.unionByName(store(_peel_tier(trunk.where(F.col("tier") == tier), nodes), "nodes"))
+    nodes = nodes.unionByName(store(_root(walks, nodes), "nodes"))
+    return PrefixTrie(_name_parents(nodes), ends.select("conv_id", "end.node"))
 
 
 def number_turns(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
@@ -182,7 +184,27 @@ def _distinct_walks(paths: DataFrame, ends: DataFrame) -> DataFrame:
     return walks.drop("end", "tokens_so_far")
 
 
-def _strip_last_turn(nodes: DataFrame) -> DataFrame:
+def _split_at_trunk(walks: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """The crowded nodes with their ``tier`` and ``branch``, and the rest of each walk, from the depth ``top`` on.
+
+    Crowds only shrink along a walk, so its nodes of one tier are consecutive, and the first names their branch.
+    The crowds of a tier differ by less than the factor ``width``, so no level of a branch has more nodes.
+    """
+    crowds = walks.groupBy("node").count().where(F.col("count") > width)
+    tiers = store(crowds.select("node", F.ceil(F.log(float(width), "count")).alias("tier")), "tiers")
+    on_trunk = walks.join(broadcast_if_small(tiers), "node")
+    stretches = on_trunk.groupBy("conv_id", "tier").agg(
+        F.min_by("node", "depth").alias("branch"), F.max("depth").alias("last")
+    )
+    stretches = store(stretches, "stretches")
+
+    nodes = _combine(on_trunk, "parent", "tokens", "tier").join(stretches.drop("last"), ["conv_id", "tier"])
+    exits = store(stretches.groupBy("conv_id").agg((F.max("last") + 1).alias("top")), "exits")
+    rest = walks.join(exits, "conv_id", "left").fillna(1, "top").where(F.col("depth") >= F.col("top"))
+    return store(nodes, "trunk"), store(rest, "walks")
+
+
+def _strip_last_turn(nodes: DataFrame, *kept: str) -> DataFrame:
     """What each node brings to its parent."""
     return nodes.selectExpr(
         "parent AS node",
@@ -193,34 +215,44 @@ def _strip_last_turn(nodes: DataFrame) -> DataFrame:
         "1L AS n_children",
         "n_leaves",
         "saved_tokens",
+        *kept,
     )
 
 
-def _regroup(arrived: DataFrame) -> DataFrame:
-    """The nodes of one level, from the turns at that depth and the survivors of the level below."""
-    merged = arrived.groupBy("node", "depth").agg(
-        F.max("parent").alias("parent"),
-        F.coalesce(F.max("tokens"), F.lit(0)).alias("tokens"),
-        F.min("conv_id").alias("conv_id"),
-        *(F.sum(name).alias(name) for name in _TOTALS),
-    )
-    return merged.withColumns(
+def _combine(parts: DataFrame, *shared: str) -> DataFrame:
+    """Add up the parts of each node, which agree in the ``shared`` columns."""
+    totals = (F.sum(name).alias(name) for name in _TOTALS)
+    return parts.groupBy("node", "depth", *shared).agg(F.min("conv_id").alias("conv_id"), *totals)
+
+
+def _root(walks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The last level: the conversations without turns, and the survivors of the first turn."""
+    survivors = _strip_last_turn(nodes.where(F.col("depth") == 1))
+    root = _combine(walks.where(F.col("depth") == 0).unionByName(survivors, allowMissingColumns=True))
+    return root.withColumns(
         {
+            "parent": F.lit(None).cast("binary"),
             "parent_conv_id": F.lit(None).cast("long"),
+            "tokens": F.lit(0).cast("long"),
             "n_leaves": F.greatest("n_leaves", F.lit(1)),
-            "saved_tokens": F.col("saved_tokens") + (F.col("n_convs") - 1) * F.col("tokens"),
         }
     )
 
 
-def _peel_branches(walks: DataFrame, top: int, block_turns: int) -> DataFrame:
-    """All nodes from depth ``top`` on, with one task for each node at that depth.
+def _peel_tier(tier: DataFrame, below: DataFrame) -> DataFrame:
+    """The nodes of one tier of the trunk, from their own turns and the tops of the branches peeled so far."""
+    survivors = _combine(_strip_last_turn(below.where(F.col("parent_conv_id").isNull())))
+    arrived = survivors.join(tier.select("node", "branch"), "node")
+    return _peel_in_tasks(tier.drop("tier").unionByName(arrived, allowMissingColumns=True))
+
+
+def _peel_branches(deep: DataFrame, block_turns: int) -> DataFrame:
+    """All nodes below the trunk, with one task for each subtree.
 
     Where a very long conversation goes on alone, what survives from below is known beforehand. That
     stretch is cut into blocks, each a branch of its own.
     """
-    block = F.expr(f"(depth - {top}) DIV {block_turns}").alias("block")
-    deep = walks.where(F.col("depth") >= top)
+    top, block = F.col("top"), F.expr(f"(depth - top) DIV {block_turns}").alias("block")
     heads = deep.where((F.col("depth") - top) % block_turns == 0).withColumns(
         {
             "alone": F.count("*").over(Window.partitionBy("node")) == 1,
@@ -231,13 +263,16 @@ def _peel_branches(walks: DataFrame, top: int, block_turns: int) -> DataFrame:
     lone_ends = heads.where(F.col("alone") & (F.col("depth") > top)).withColumns(
         {"n_convs": F.col("copies"), "n_leaves": F.lit(1), "saved_tokens": F.expr("(copies - 1) * tokens_ahead")}
     )
-    rows = deep.unionByName(_strip_last_turn(lone_ends), allowMissingColumns=True).select("*", block)
-    rows = rows.join(branches, ["conv_id", "block"]).drop("block", "copies", "tokens_ahead")
+    rows = deep.unionByName(_strip_last_turn(lone_ends, "top"), allowMissingColumns=True).select("*", block)
+    return _peel_in_tasks(rows.join(branches, ["conv_id", "block"]).drop("block", "top", "copies", "tokens_ahead"))
+
+
+def _peel_in_tasks(rows: DataFrame) -> DataFrame:
     return _map_rows(rows.repartition("branch").sortWithinPartitions("branch", F.desc("depth")), _peel, _NODES)
 
 
 def _peel(rows: Iterable[dict]) -> Iterator[dict]:
-    """``_strip_last_turn`` and ``_regroup`` inside a task, which holds one level of one branch at a time."""
+    """Merge, strip the last turn and regroup inside a task, which holds one level of one branch at a time."""
     for _, branch in groupby(rows, itemgetter("branch")):
         survivors = []
         for _, level in groupby(branch, itemgetter("depth")):
