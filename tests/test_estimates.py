@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.helpers import day, page, read_rows, run_sql, sighting, table, tuples, write_tables
+from tests.helpers import day, final_plan, page, read_rows, run_sql, sighting, table, tuples, write_tables
 from vacancylens import schemas
 from vacancylens.analytics.technologies import frequent_stacks
 from vacancylens.models import clusters, employer_names, features, forecast, peers, roles, salaries, skills
@@ -373,3 +373,15 @@ def test_a_name_two_edits_away_is_no_typo(spark):
     assert dict(tuples(employer_names.match_typed_names(ads(*meant), ads(*board)), "company", "employer")) == meant
     resolved = dict(tuples(employer_names.resolve_names(ads(*board, *meant)), "company", "employer"))
     assert all(resolved[name] == (employer or name) for name, employer in meant.items())
+
+
+def test_the_variants_of_names_are_never_broadcast(spark):
+    def ads(*names: str):
+        rows = [{"link": str(n), "company": name, "title": "BI", "location": "Wien"} for n, name in enumerate(names)]
+        return table(spark, schemas.MASTER, rows)
+
+    # Made-up employers.
+    matched = employer_names.match_typed_names(ads("Velbra AG", "Kap"), ads("Velbre AG", "KAP SE"))
+    joins = [line for line in final_plan(matched).splitlines() if "Join [variant#" in line]
+    assert joins and not any("Broadcast" in join for join in joins)
+    assert tuples(matched, "company", "employer") == [("Kap", "KAP SE"), ("Velbra AG", "Velbre AG")]

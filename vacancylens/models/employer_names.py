@@ -102,6 +102,21 @@ def _variants(key: Column) -> Column:
     return F.array_union(shortened, F.array(F.xxhash64(F.regexp_replace(key, "([aou])e", "$1"))))
 
 
+def _with_variants(keys: DataFrame, key: Column) -> DataFrame:
+    """Each distinct key once per ``variant``. Keys multiply, so Spark must not size the tasks by the keys alone."""
+    dealt = keys.select(key).repartition(shuffle_partitions(keys), key).distinct()
+    return dealt.withColumn("variant", F.explode(_variants(key)))
+
+
+def _shuffled(names: DataFrame) -> DataFrame:
+    """Keep the next join from broadcasting either side.
+
+    Spark judges names by their compressed size, and their variants by that of the names, so it would
+    collect a table on the driver that is up to a hundred times larger than it expects.
+    """
+    return names.hint("merge")
+
+
 def _one_typo_apart(one: Column, other: Column) -> Column:
     """Whether a letter was added, dropped or replaced, two neighbours were swapped, or umlauts were lost."""
 
@@ -130,7 +145,7 @@ def _typo_edges(ads: DataFrame, spellings: DataFrame, dominance: int) -> DataFra
 
     offers = ads.select("company", "title", "location").distinct()
     evidence = (
-        offers.join(spellings.select("company", key).join(suspects, "key"), "company")
+        offers.join(_shuffled(spellings.select("company", key)).join(suspects, "key"), "company")
         .withColumns({"title": F.lower("title"), "city": clean_city("location")})
         .drop("company", "location")
     )
@@ -164,10 +179,8 @@ def match_typed_names(typed: DataFrame, *board: DataFrame, min_shared: float = 0
     spellings = materialize(spellings.withColumn("key", name_key("company")), "spellings")
 
     key, meant = F.col("key"), F.col("meant")
-    unknown = spellings.join(employers, key == meant, "left_anti").select(key).distinct()
-    near = unknown.withColumn("variant", F.explode(_variants(key))).join(
-        employers.select(meant, F.explode(_variants(meant)).alias("variant")), "variant"
-    )
+    unknown = spellings.join(_shuffled(employers), key == meant, "left_anti")
+    near = _with_variants(unknown, key).join(_shuffled(_with_variants(employers, meant)), "variant")
     near = near.where(_one_typo_apart(key, meant)).select(key, meant).distinct()
     claims = offers(typed).toDF("key", "title", "city").join(near, "key")
     advertised = offers(*board).toDF("meant", "title", "city").withColumn("shared", F.lit(True))
@@ -177,7 +190,7 @@ def match_typed_names(typed: DataFrame, *board: DataFrame, min_shared: float = 0
 
     match = F.when(F.col("share").isNotNull(), "typo").when(F.col("employer").isNotNull(), "same_key")
     matched = spellings.join(typos, "key", "left").withColumn("meant", F.coalesce(meant, key))
-    return matched.join(employers, "meant", "left").select(
+    return matched.join(_shuffled(employers), "meant", "left").select(
         "company", "employer", match.alias("match"), F.col("count").alias("postings")
     )
 
