@@ -258,3 +258,18 @@ def test_a_one_role_report_opens_no_file_of_another_role(spark, awkward_tables):
 
     report = reports.market_overview(spark, location, presets.AS_OF, filters)
     assert ("overview_kpis", "total_postings", postings) in bag(report) and postings and len(others) > len(files) / 2
+
+
+def test_every_file_of_a_history_is_small_and_has_its_own_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(MasterStore, "partition_rows", 1000)
+    store, records = MasterStore(spark, str(tmp_path)), numbered(spark, schemas.MASTER, 0, 3200)
+    store.file_rows = 250
+    store.publish(records)
+
+    stored = spark.read.parquet(*(partition.folder for partition in store.partitions()))
+    files = stored.groupBy("_metadata.file_path").count().collect()
+    tasks = {Path(path).name.split("-")[1] for path, _ in files}
+    assert (len(store.partitions()), len(files), len(tasks)) == (4, 16, 16)
+    assert max(rows for _, rows in files) <= 250
+    assert bag(store.read()) == bag(records)
+    assert tuples(store.lookup(numbered(spark, schemas.MASTER, 7, 9)), "link") == [(link(7),), (link(8),)]

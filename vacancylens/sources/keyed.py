@@ -1,6 +1,6 @@
 """Parquet laid out by the hash of a key, so that reading a few keys costs little however large the table is.
 
-A write deals its rows to *partitions*: folders with one file of bounded size, named like
+A write deals its rows to *partitions*: folders with a few files of bounded size, named like
 ``part=open-3-of-8``. The hash is stored as a sorted column with a Bloom filter. A lookup then narrows
 in three steps:
 
@@ -11,11 +11,12 @@ in three steps:
 """
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import accumulate
+from operator import mul
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,12 +111,30 @@ def with_hash(rows: DataFrame, key: str) -> DataFrame:
 
 
 def write_partitions(
-    rows: DataFrame, key: str, slots: Mapping[str, int], folder: str, run_rows: int = RUN_ROWS
+    rows: DataFrame,
+    key: str,
+    slots: Mapping[str, int],
+    folder: str,
+    run_rows: int = RUN_ROWS,
+    files: Mapping[str, int] | None = None,
 ) -> list[Partition]:
-    """Write the rows of each value of the column ``kind`` into its ``slots``. Returns the partitions that got any."""
-    count = F.create_map(*(F.lit(value) for entry in slots.items() for value in entry))[F.col("kind")]
+    """Write the rows of each value of the column ``kind`` into its ``slots``. Returns the partitions that got any.
+
+    A partition is cut into as many ranges of hashes as ``files`` gives for its kind, by default one.
+    Each file gets a task of its own: dealt by the hash of their names, several would meet in one.
+    """
+
+    def of_kind(values: Iterable[int]) -> Column:
+        return F.create_map(*(F.lit(value) for entry in zip(slots, values) for value in entry))[F.col("kind")]
+
+    cuts = [files[kind] if files else 1 for kind in slots]
+    *first_tasks, tasks = accumulate(map(mul, slots.values(), cuts), initial=0)
+    count, ranges = of_kind(slots.values()), of_kind(cuts)
+    own_range = F.shiftright((F.shiftright(HASH, 32) + 2**31) * ranges, 32)
+    task = of_kind(first_tasks) + F.pmod(HASH, count) * ranges + own_range
+
     named = with_hash(rows, key).withColumn("part", F.concat_ws("-", "kind", F.pmod(HASH, count), F.lit("of"), count))
-    dealt = named.drop("kind").repartition("part").sortWithinPartitions("part", HASH)
+    dealt = named.repartitionById(tasks, task.cast("int")).drop("kind").sortWithinPartitions("part", HASH)
     options = {**_WRITE_OPTIONS, "parquet.page.row.count.limit": run_rows}
     dealt.write.options(**options).partitionBy("part").parquet(folder)
     return [Partition.at(f"{folder}/{child}") for child in Location(rows.sparkSession, folder).children()]

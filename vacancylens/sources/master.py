@@ -69,6 +69,8 @@ class MasterStore:
     """
 
     partition_rows = 1_000_000
+    # One task sorts and writes about so many records at most.
+    file_rows = 250_000
     # A partition is replaced once this share of its records is out of date.
     stale_share = 0.1
     max_patches = 16
@@ -216,8 +218,9 @@ class MasterStore:
 
     def _write(self, records: DataFrame, kind: Column, sizes: Mapping[str, int]) -> list[Partition]:
         slots = {name: keyed.slots_for(size, self.partition_rows) for name, size in sizes.items()}
+        files = {name: keyed.slots_for(size // slots[name], self.file_rows) for name, size in sizes.items()}
         rows = self._stamped(records).withColumn("kind", kind)
-        return keyed.write_partitions(rows, "link", slots, self._versions.new_folder())
+        return keyed.write_partitions(rows, "link", slots, self._versions.new_folder(), files=files)
 
     def _publish(self, partitions: Sequence[Partition], source: str, total: int, **facts: Any) -> None:
         facts = {"lineage": self.manifest().get("lineage", uuid.uuid4().hex), **_manifest(source, total), **facts}
