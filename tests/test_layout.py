@@ -273,3 +273,48 @@ def test_every_file_of_a_history_is_small_and_has_its_own_task(spark, tmp_path,
     assert max(rows for _, rows in files) <= 250
     assert bag(store.read()) == bag(records)
     assert tuples(store.lookup(numbered(spark, schemas.MASTER, 7, 9)), "link") == [(link(7),), (link(8),)]
+
+
+def broadcast_rows(rows) -> int:
+    """Run the query, and count the rows that its broadcasts collected on the driver."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "BroadcastExchange":
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_a_large_lookup_broadcasts_far_fewer_rows_than_it_has_keys(spark, tmp_path):
+    stored = numbered(spark, schemas.PAGES, 0, 120_000, text=F.lit("")).withColumn("kind", F.lit("pages"))
+    partitions = keyed.write_partitions(stored, "url", {"pages": 4}, str(tmp_path / "rows"))
+    wanted = numbered(spark, schemas.PAGES, 80_000, 130_000).select("url")
+    keys = keyed.KeySet(keyed.with_hash(wanted, "url"))
+
+    assert sum(keys.locate(partitions).counts.values()) == 40_000
+    for found in (keys.lookup(partitions, schemas.PAGES), keys.filter(keyed.with_hash(stored, "url"))):
+        assert 0 < broadcast_rows(found.select("url")) <= 50_000 / 8
+        assert found.join(wanted, "url").count() == 40_000 <= found.count() < 44_000
+
+
+def test_neither_large_patches_nor_findings_on_pages_are_broadcast(spark, tmp_path, page_store, monkeypatch):
+    monkeypatch.setattr("vacancylens.sources.master.MAX_BROADCAST_ROWS", 100, raising=False)
+    store = MasterStore(spark, str(tmp_path))
+    store.publish(numbered(spark, schemas.MASTER, 0, 300, last_seen=F.lit(day(1))))
+    patch = numbered(spark, schemas.TRACKED_MASTER, 200, 400, last_seen=F.lit(day(2)))
+    store.upsert(patch, links=200, new_links=100)
+
+    assert broadcast_rows(store.read()) == broadcast_rows(store.lookup(patch)) == 0
+    assert bag(store.read().select("last_seen")) == {(day(1),): 200, (day(2),): 200}
+    assert bag(store.lookup(patch)) == bag(patch)
+
+    postings = patch.select("link", "external_url")
+    attached = enrichment.attach_pages(postings, PageStore(spark, page_store), DEFAULT_VOCABULARY)
+    assert broadcast_rows(attached) == 0 and attached.where("own IS NOT NULL").count() == 200

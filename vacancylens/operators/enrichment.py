@@ -103,8 +103,9 @@ def attach_pages(
     """Add the findings on each posting's ``own`` and ``outside`` page; null where there is none."""
     postings = materialize(postings, "postings")
     read = materialize(_read_pages(postings, pages, vocabulary, keep_text), "findings")
-    own = read.where("NOT is_outside").selectExpr("url AS link", "findings AS own")
-    outside = read.where("is_outside").selectExpr("url AS external_url", "findings AS outside")
+    # Findings grow with the postings, but compress so well that Spark would broadcast them.
+    own = read.where("NOT is_outside").selectExpr("url AS link", "findings AS own").hint("merge")
+    outside = read.where("is_outside").selectExpr("url AS external_url", "findings AS outside").hint("merge")
     return salted_lookup(postings, outside, ["external_url"], "link").join(own, "link", "left")
 
 

@@ -27,7 +27,7 @@ from vacancylens.sources.scratch import materialize, materialize_observed
 from vacancylens.sources.tables import read_parquet
 
 HASH = "key_hash"
-# Up to the first number, hashes become a filter that reaches the files. Up to the second, they are broadcast.
+# Up to the first number, hashes become a filter that reaches the files. Up to the second, a broadcast sieve.
 MAX_PUSHED_KEYS = 1000
 MAX_BROADCAST_KEYS = 2_000_000
 # A run is the rows of one Parquet page. A scan for up to so many keys reads only the runs that hold them.
@@ -38,6 +38,9 @@ MAX_SOUGHT_KEYS = 80
 _FEW_PARTITIONS = 2
 # Spark hands Parquet a list up to this length as single equalities.
 _SHORT_LIST = 10
+# A sieve is a Bloom filter of 64-bit words. With so many keys to a word, about 3% of all other keys pass it.
+_KEYS_PER_WORD = 8
+_MIN_WORDS = 4096
 _WRITE_OPTIONS = {
     f"parquet.bloom.filter.enabled#{HASH}": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -166,10 +169,10 @@ class KeySet:
         return self._few is None and self.size > MAX_BROADCAST_KEYS
 
     def filter(self, rows: DataFrame) -> DataFrame:
-        """The rows with one of the hashes."""
+        """The rows with one of the hashes, and perhaps a few more. Rows with equal hashes stay or go together."""
         if self._few is not None:
             return rows.where(_among(self._few))
-        return rows.join(self._hashes if self.needs_shuffle() else F.broadcast(self._hashes), HASH, "left_semi")
+        return self._matching(rows) if self.needs_shuffle() else _sift(rows, self._hashes, self.size)
 
     def candidates(self, partitions: Sequence[Partition]) -> list[Partition]:
         """The partitions that could hold one of the keys, judged without opening any."""
@@ -187,6 +190,8 @@ class KeySet:
         """Where the keys are, from one scan of the hashes."""
         candidates = self.candidates(partitions)
         found = self.filter(_hashes(self._spark, candidates))
+        if self._few is None and not self.needs_shuffle():
+            found = self._matching(found)
         # For a few keys or partitions, scanning again costs less than storing the result.
         if self.size > MAX_SOUGHT_KEYS and len(candidates) > _FEW_PARTITIONS:
             found = materialize(found, "hits")
@@ -213,12 +218,29 @@ class KeySet:
         parts = [read(bundle).where(_among(hashes)) for bundle, hashes in seeks]
         rest = set(hits.counts).difference(*(bundle for bundle, _ in seeks))
         if broadcast := rest.intersection(hits.sparsest(MAX_BROADCAST_KEYS)):
-            parts.append(read(broadcast).join(F.broadcast(hits.hashes_in(broadcast)), HASH, "left_semi"))
+            parts.append(_sift(read(broadcast), hits.hashes_in(broadcast), sum(map(hits.counts.get, broadcast))))
         # A filter that shuffles is left to the exact join that follows.
         if dense := rest - broadcast:
             parts.append(read(dense))
         return union_all(parts).selectExpr(*schema.names)
 
+    def _matching(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows with one of the hashes. Unhinted, Spark would send a million hashes through the driver."""
+        return rows.join(self._hashes.hint("merge"), HASH, "left_semi")
+
+
+def _sift(rows: DataFrame, hashes: DataFrame, count: int) -> DataFrame:
+    """The rows with one of about ``count`` hashes, and a few others, without shuffling the rows.
+
+    Each hash sets four bits in one word of a sieve. Tasks put the words together, so only these pass
+    through the driver. The low bits of a hash are not used, since a partition's keys share them.
+    """
+    word = F.pmod(F.shiftrightunsigned(HASH, 40), F.lit(max(count // _KEYS_PER_WORD, _MIN_WORDS)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({HASH}, {shift}) & 63))" for shift in range(16, 40, 6)))
+    sieve = hashes.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
 
 def _among(hashes: Sequence[int]) -> str:
     """A predicate for the hashes. Up to ``MAX_SOUGHT_KEYS``, it lets Parquet skip every run without one.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vacancylens import schemas
-from vacancylens.operators.relational import keep_first
+from vacancylens.operators.relational import MAX_BROADCAST_ROWS, keep_first
 from vacancylens.sources import keyed
 from vacancylens.sources.json_lines import read_json_lines, write_json_lines
 from vacancylens.sources.keyed import KeySet, Partition
@@ -43,8 +43,10 @@ def _newest_per_link(records: DataFrame) -> DataFrame:
     return keep_first(records, ["link"], [F.desc("written_in")]).drop("written_in")
 
 
-def _overlay(records: DataFrame, patches: DataFrame) -> DataFrame:
-    return records.join(patches, "link", "left_anti").unionByName(_newest_per_link(patches))
+def _overlay(records: DataFrame, patches: DataFrame, patch_rows: int) -> DataFrame:
+    """The records as at most ``patch_rows`` patches leave them. Spark takes even millions of links for a few."""
+    links = patches if patch_rows <= MAX_BROADCAST_ROWS else patches.hint("merge")
+    return records.join(links, "link", "left_anti").unionByName(_newest_per_link(patches))
 
 
 class _Pending(NamedTuple):
@@ -113,7 +115,10 @@ class MasterStore:
         if not self._versions.current:
             return self._plain(schema)
         records = keyed.read_partitions(self._spark, self.partitions(OPEN, DORMANT), schema)
-        return _overlay(records, self._patches(schema)) if self.partitions(PATCH) else records
+        if not self.partitions(PATCH):
+            return records
+        patches = self._patches(schema)
+        return _overlay(records, patches, patches.count())
 
     def read_tracked(self) -> DataFrame:
         """The current history with its tracking columns. Every job that republishes it starts here."""
@@ -125,7 +130,8 @@ class MasterStore:
             return self.read_tracked()
         links, schema = KeySet(keyed.with_hash(wanted, "link")), schemas.TRACKED_MASTER
         records, patches = links.lookup(self.partitions(OPEN, DORMANT), schema), self.partitions(PATCH)
-        return _overlay(records, links.lookup(patches, _versioned(schema))) if patches else records
+        most_rows = links.size * len({patch.write for patch in patches})
+        return _overlay(records, links.lookup(patches, _versioned(schema)), most_rows) if patches else records
 
     def publish(self, master: DataFrame, source: str = DEFAULT_SOURCE, **facts: Any) -> None:
         """Replace the history whole. ``master`` may be derived from ``read()``."""
