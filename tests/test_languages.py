@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.helpers import day, land, listing, page, response, tuples, write_table
+from tests.helpers import day, final_plan, land, listing, page, response, settings, table, tuples, write_table
 from vacancylens import schemas
+from vacancylens.operators.enrichment import language_rows
 from vacancylens.plans import reports
 from vacancylens.plans import warehouse as jobs
 from vacancylens.plans.daily import daily_refresh
@@ -80,3 +81,13 @@ def test_the_daily_job_patches_the_warehouse_and_writes_nothing_when_idle(spark,
     written = set(lake.rglob("*"))
     assert tuples(daily().checks) == checks
     assert set(lake.rglob("*")) == written
+
+
+def test_vacancies_meet_their_languages_in_one_join(spark):
+    rows = [{"link": A}, {"link": "without a page"}, *({"link": f"agency {n}", "resolved_url": C} for n in (1, 2))]
+    vacancies = table(spark, schemas.MASTER, rows).select("link", "resolved_url")
+    with settings(spark, {"autoBroadcastJoinThreshold": "-1"}):
+        found = language_rows(vacancies, table(spark, schemas.PAGES, PAGES), DEFAULT_VOCABULARY)
+        assert final_plan(found).count("Exchange hashpartitioning") == 2
+    expected = [("agency 1", "Italienisch"), ("agency 2", "Italienisch"), (A, "Deutsch"), (A, "Englisch")]
+    assert tuples(found, "link", "requirement_name") == expected

@@ -31,6 +31,7 @@ from vacancylens.sources.scratch import materialize
 # An outside page of at most this many characters is a cookie wall or an error, not an advertisement.
 MAX_STUB_LENGTH = 200
 
+_PAGE = ["url", "is_outside"]
 _PLACEHOLDER = [V.Phrase("placeholder", V.PLACEHOLDER_WORD, V.PLACEHOLDER_WORD)]
 
 
@@ -89,12 +90,20 @@ def reread_pages(records: DataFrame, pages: Pages, analyse: Callable[[str], Colu
     ``records`` has ``link`` and ``resolved_url``. Findings are null where that page is missing or
     empty. Each page is analysed once, however many records point to it.
     """
+    addressed = _with_source_page(records)
+    findings = _analyse_pages(addressed, pages, analyse)
+    return salted_lookup(addressed, findings, _PAGE, "link").select(*records.columns, "findings")
+
+
+def _with_source_page(records: DataFrame) -> DataFrame:
     url = F.coalesce("resolved_url", "link")
-    addressed = records.withColumns({"url": url, "is_outside": url != F.col("link")})
-    page = ["url", "is_outside"]
-    texts = _page_texts(addressed.select(*page).distinct(), pages).where(F.col("text") != "")
-    findings = materialize(texts.select(*page, analyse("text").alias("findings")), "findings")
-    return salted_lookup(addressed, findings, page, "link").select(*records.columns, "findings")
+    return records.withColumns({"url": url, "is_outside": url != F.col("link")})
+
+
+def _analyse_pages(addressed: DataFrame, pages: Pages, analyse: Callable[[str], Column]) -> DataFrame:
+    """The ``findings`` on each distinct page that the rows name, unless it is missing or empty."""
+    texts = _page_texts(addressed.select(*_PAGE).distinct(), pages).where(F.col("text") != "")
+    return materialize(texts.select(*_PAGE, analyse("text").alias("findings")), "findings")
 
 
 def attach_pages(
@@ -181,7 +190,10 @@ def language_rows(vacancies: DataFrame, pages: Pages, vocabulary: Sequence[V.Phr
 
     ``vacancies`` has the ``link`` and ``resolved_url`` of each one's winning record.
     """
-    read = reread_pages(vacancies, pages, lambda text: match_phrases(text, found=V.language_phrases(vocabulary)))
+    addressed = _with_source_page(vacancies)
+    findings = _analyse_pages(addressed, pages, lambda text: match_phrases(text, found=V.language_phrases(vocabulary)))
+    # Both sides are plain scans, so Spark itself splits a page that many vacancies share: no salt is needed.
+    read = addressed.join(findings.where(F.size("findings.found") > 0).hint("shuffle_hash"), _PAGE)
     language = F.explode("findings.found").alias("requirement_name")
     return read.select(*vacancies.columns, language, F.lit(V.LANGUAGE_CATEGORY).alias("requirement_category"))
 

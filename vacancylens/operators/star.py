@@ -41,11 +41,14 @@ def _requirements() -> Column:
 
 
 def market_from_staging(staging: DataFrame) -> DataFrame:
-    """The fact columns plus the arrays ``technologies`` (trimmed) and ``requirements``."""
+    """The fact columns plus the arrays ``technologies`` (trimmed) and ``requirements``.
+
+    Titles are classified unless the rows bring their ``job_role`` along.
+    """
     return staging.withColumns(
         {
             "location": F.col("clean_city"),
-            "job_role": job_role("job_title"),
+            "job_role": F.col("job_role") if "job_role" in staging.columns else job_role("job_title"),
             "posting_count": F.lit(1),
             "technologies": trimmed("technologies"),
             "requirements": _requirements(),

@@ -30,6 +30,7 @@ _STORED_SCHEMAS = {
         for name, schema in _STAR_SCHEMAS.items()
     },
 }
+_CLASSIFIED_STAGING = schemas.record(schemas.STORED_STAGING, **{_ROLE: schemas.STRING})
 
 # From vacancies with their ``link`` and ``resolved_url``, to the same with further requirements added.
 MoreRequirements = Callable[[DataFrame], DataFrame]
@@ -124,14 +125,13 @@ class Warehouse:
     def _write(
         self, staging: DataFrame, more_requirements: MoreRequirements | None, replaced: DataFrame | None = None
     ) -> str:
-        """Write staging once; the other tables are scans of it, run side by side."""
+        """Write staging once, with the role that all other tables need; these are scans of it, run side by side."""
         folder = self._versions.new_folder()
-        staging.write.parquet(f"{folder}/{STAGING_TABLE}")
-        staged = self._read([folder], STAGING_TABLE)
+        staging.withColumn(_ROLE, job_role("job_title")).write.parquet(f"{folder}/{STAGING_TABLE}")
+        staged = read_parquet(self._spark, f"{folder}/{STAGING_TABLE}", _CLASSIFIED_STAGING)
         fact, technologies, requirements = StarSchema.from_staging(staged, _ROLE)
         if more_requirements:
-            role, link = job_role("job_title").alias(_ROLE), F.col("job_link").alias("link")
-            more = more_requirements(staged.select("job_id", role, link, "resolved_url"))
+            more = more_requirements(staged.select("job_id", _ROLE, F.col("job_link").alias("link"), "resolved_url"))
             requirements = requirements.unionByName(more.select(*requirements.columns))
 
         tables = zip(STAR_TABLES, (fact.sortWithinPartitions(_ROLE, "location"), technologies, requirements))
